@@ -1,0 +1,71 @@
+"""From raw responses to notifications in one job, without a broker in between."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelftide.operators.catalog import followers, live_products
+from shelftide.operators.drop_alerts import alert_records
+from shelftide.operators.inbox import price_drop_notifications
+from shelftide.operators.joins import fan_out
+from shelftide.operators.merge import with_new_ids
+from shelftide.plans.alerts.firing import fire_default_alerts
+from shelftide.plans.crawl.ingest import OUTCOMES, PRICE_SOURCES, ingest
+from shelftide.sources.keyed import KeyedTable
+from shelftide.sources.schemas import ALERTS_TOPIC
+from shelftide.sources.store import Store
+
+ALERTS = "crawl_alerts"
+COOLDOWNS = KeyedTable("crawl_alert_cooldowns", ["product_id"])
+# The alert (fetch_id, recency) that each notification (id) written by this job stems from.
+NOTIFICATION_SOURCES = "crawl_notification_sources"
+
+
+def crawl_to_notification(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Save new responses, alert the followers of products whose price has dropped, and notify them.
+
+    Each of the three stages commits on its own and takes up whatever the one before has left, so
+    a run that stopped anywhere is finished by the next. Returns all notifications made this way.
+    """
+    store = Store.for_job(spark, source, target)
+    ingest(store, store.read("crawl_responses"))
+    raise_alerts(store)
+    notify(store)
+    return (
+        store.read(NOTIFICATION_SOURCES)
+        .join(store.read("notifications"), "id")
+        .select("fetch_id", "recency", "user_id", "product_id", "message", "delivered_at")
+    )
+
+
+def raise_alerts(store: Store) -> None:
+    """Let each newly saved document inspect its product's latest price changes, and commit the alerts."""
+    outcomes = store.unread(OUTCOMES, "alerting")
+    if outcomes is None:
+        return
+    saved = outcomes.where("outcome IN ('inserted', 'updated')")
+    updates = saved.join(live_products(store.read("products"), "external_id"), "external_id").selectExpr(
+        "product_id", "true AS is_crawled", "fetched_at AS at", "fetch_id", "fetch_id AS id"
+    )
+    # A document sees the whole imported history, and of the crawled changes those up to its own.
+    history = store.read("price_histories").join(store.read(PRICE_SOURCES), "id", "left")
+    history = history.withColumn("is_crawled", F.col("fetch_id").isNotNull())
+    fired = fire_default_alerts(store, COOLDOWNS, updates, history, order=("is_crawled", "at", "fetch_id"))
+
+    as_crawled = saved.selectExpr("fetch_id", "name AS product_name", "url AS product_url")
+    named = fired.withColumnRenamed("update_id", "fetch_id").join(as_crawled, "fetch_id")
+    alerts = fan_out(named, followers(store.read("user_favorites")), ["product_id"])
+    store.commit(append={ALERTS: alerts, ALERTS_TOPIC: alert_records(alerts, "at")})
+
+
+def notify(store: Store) -> None:
+    """Commit an unread notification for each alert that has none yet."""
+    alerts = store.unread(ALERTS, "notifying")
+    if alerts is None:
+        return
+    numbered = with_new_ids(alerts, store.highest_id("notifications"), ["fetch_id", "recency", "user_id"])
+    store.commit(
+        append={
+            "notifications": price_drop_notifications(numbered, "at"),
+            NOTIFICATION_SOURCES: numbered.select("id", "fetch_id", "recency"),
+        }
+    )
