@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelftide.operators.joins import lookup
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import live
 
@@ -30,6 +31,16 @@ def deleted_products(products: DataFrame, column: str) -> DataFrame:
     return materialize(products.where("deleted_at IS NOT NULL").select(F.col("external_id").alias(column)))
 
 
+def without_deleted_products(rows: DataFrame, products: DataFrame, column: str = "id") -> DataFrame:
+    """Leave out the rows whose ``column`` is the external id of a soft-deleted product."""
+    return lookup(rows, deleted_products(products, column), column, "left_anti")
+
+
+def of_live_products(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """The rows whose ``product_id`` is that of a live product."""
+    return lookup(rows, live_products(products), "product_id", "left_semi")
+
+
 def followers(favorites: DataFrame) -> DataFrame:
     """Each user with a live favorite of a product, once, and since when (``followed_at``)."""
     return live(favorites).groupBy("product_id", "user_id").agg(F.min("created_at").alias("followed_at"))

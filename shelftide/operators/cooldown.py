@@ -7,18 +7,19 @@ once lists the admitted times in a number of joins that is logarithmic in their
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.functions.times import just_after
-from shelftide.operators.joins import union_all
+from shelftide.operators.joins import lookup, union_all
 from shelftide.operators.timeline import with_next_event
-from shelftide.session import hot_key_rows
+from shelftide.session import hot_key_rows, side_by_side
 from shelftide.sources.scratch import materialize
 
-# A key is folded once per start. This many folds over an array of the largest size are still cheap.
-_FULL_FOLDS = 50
+# A key is folded once per start. A step of a fold over bare times costs a small fraction of a row in a window.
+_FOLD_STEPS_PER_ROW = 50
 
 
 def admitted_times(times: DataFrame, key: Sequence[str], gap: Column, starts: DataFrame | None = None) -> DataFrame:
@@ -35,17 +36,16 @@ def admitted_times(times: DataFrame, key: Sequence[str], gap: Column, starts: Da
     else:
         rows, folds, origins = union_all([times, starts]), F.count("since"), F.collect_list("since")
 
-    limit = hot_key_rows(times.sparkSession)
-    is_crowded = (F.count("at") > limit) | (F.count("at").cast("double") * folds > limit * _FULL_FOLDS)
+    is_crowded = F.count("at").cast("double") * folds > hot_key_rows(times.sparkSession) * _FOLD_STEPS_PER_ROW
     crowded = materialize(rows.groupBy(*key).agg(is_crowded.alias("is_crowded")).where("is_crowded").select(*key))
     if crowded.isEmpty():
         return _by_folding(rows, origins, key, gap)
 
-    times = materialize(times.distinct().join(crowded, key, "left_semi"))
+    times = materialize(lookup(times, crowded, key, "left_semi").distinct())
     if starts is None:
         starts = times.groupBy(*key).agg(F.min("at").alias("since"))
-    doubled = _by_doubling(times, starts.join(crowded, key, "left_semi"), key, gap)
-    return _by_folding(rows.join(crowded, key, "left_anti"), origins, key, gap).unionByName(doubled)
+    doubled = _by_doubling(times, lookup(starts, crowded, key, "left_semi"), key, gap)
+    return _by_folding(lookup(rows, crowded, key, "left_anti"), origins, key, gap).unionByName(doubled)
 
 
 def _by_folding(rows: DataFrame, origins: Column, key: list[str], gap: Column) -> DataFrame:
@@ -70,6 +70,7 @@ def _by_doubling(times: DataFrame, starts: DataFrame, key: list[str], gap: Colum
     pointers = materialize(ends.select(*key, "since", "next.at"))
     found = [materialize(starts.withColumn("at", F.col("since")))]
     while not pointers.isEmpty():
-        found.append(follow(union_all(found), pointers))
-        pointers = follow(pointers, pointers)
+        steps = (partial(follow, rows, pointers) for rows in (union_all(found), pointers))
+        further, pointers = side_by_side(times.sparkSession, *steps)
+        found.append(further)
     return union_all(found)

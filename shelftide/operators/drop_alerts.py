@@ -11,7 +11,7 @@ from shelftide.functions import json
 from shelftide.functions.measures import is_drop
 from shelftide.functions.text import alert_key
 from shelftide.functions.times import hours
-from shelftide.operators.catalog import live_products, live_variants
+from shelftide.operators.catalog import live_products, live_variants, of_live_products
 from shelftide.operators.cooldown import admitted_times
 from shelftide.operators.joins import lookup, union_all
 from shelftide.operators.timeline import Timeline, count_before
@@ -31,8 +31,7 @@ def live_drops(
 ) -> DataFrame:
     """The price drops of at least ``threshold`` percent whose product and variant still exist, timed by ``at``."""
     drops = live(history).where(is_drop(threshold)).select("product_id", F.col("created_at").alias("at"), *_drop_fields())
-    of_live_variants = drops.join(live_variants(variants), "variant_id", "left_semi")
-    return of_live_variants.join(live_products(products), "product_id", "left_semi")
+    return of_live_products(drops.join(live_variants(variants), "variant_id", "left_semi"), products)
 
 
 def announced_updates(messages: DataFrame, products: DataFrame) -> DataFrame:
@@ -94,6 +93,11 @@ class Inspection:
         )
         return cls(materialize(firsts), drops)
 
+    def at_least(self, threshold: float) -> "Inspection":
+        """The same inspection for a higher threshold."""
+        deep_enough = self.updates.where(F.col("deepest") >= threshold)
+        return Inspection(deep_enough, self.drops.where(F.col("discount_percent") >= threshold))
+
     def fired_drops(self) -> DataFrame:
         """The drops seen by the updates that pass their product's cooldown, with that update's ``update_id`` and ``at``.
 

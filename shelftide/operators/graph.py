@@ -1,7 +1,7 @@
 """Connected components and PageRank. Nodes have a column ``node``; links have ``source`` and ``target``.
 
 Both use only aggregates and many-to-one joins, so a node with a third of all links is no
-problem, and both write out each step, so a lost executor costs at most that step.
+problem, and both write out their progress, so a lost executor costs only the last few steps.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from shelftide.operators.joins import lookup, union_all
 from shelftide.sources.scratch import materialize
 
+# The name of PageRank's extra node. No real node may have it.
+_BASE = ""
+_ITERATIONS_PER_WRITE = 5
+
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to each node its ``component``: the smallest node it is connected with, in either direction.
@@ -42,19 +46,35 @@ def _are_stars(edges: DataFrame) -> bool:
 def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each node's ``score`` after a fixed number of iterations over distinct links. Scores add up to 1.
 
-    A node without outgoing links shares its score among all nodes.
+    Every node gets the same base amount, which includes the scores of the nodes without outgoing
+    links. That amount is kept as the score of one extra node, so that an iteration is a single
+    join and aggregate and needs no total of the one before.
     """
     degrees = union_all([nodes.select("node"), links.select(F.col("source").alias("node"), "target")])
     degrees = materialize(degrees.groupBy("node").agg(F.count("target").alias("out_links")))
-    node_count = max(degrees.count(), 1)
-    ranks = degrees.withColumn("score", F.lit(1 / node_count))
-    for _ in range(iterations):
-        unlinked = ranks.where("out_links = 0").agg(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
-        base = degrees.withColumn("score", (1 - damping + damping * unlinked) / node_count)
-        shares = ranks.where("out_links > 0").select(
-            F.col("node").alias("source"), (damping * F.col("score") / F.col("out_links")).alias("score")
-        )
-        passed = links.join(shares, "source").select(F.col("target").alias("node"), "score")
-        summed = union_all([base, passed]).groupBy("node")
-        ranks = materialize(summed.agg(F.max("out_links").alias("out_links"), F.sum("score").alias("score")))
-    return ranks.select("node", "score")
+    node_count, dead_ends = degrees.agg(F.count("*"), F.count_if(F.col("out_links") == 0)).first()
+    even = 1 / max(node_count, 1)
+    flows = materialize(_flows(links, degrees, damping, even))
+
+    first_base = (1 - damping + damping * dead_ends * even) * even
+    scores = degrees.select("node", F.lit(even).alias("score"))
+    scores = scores.union(nodes.sparkSession.range(1).select(F.lit(_BASE), F.lit(first_base)))
+    restarts = F.when(F.col("target") == _BASE, (1 - damping) * even).otherwise(0.0)
+    received = (F.sum(F.col("score") * F.col("weight")) + restarts).alias("score")
+    for iteration in range(1, iterations + 1):
+        passed = lookup(flows, scores.withColumnRenamed("node", "source"), "source", "inner")
+        scores = passed.groupBy("target").agg(received).withColumnRenamed("target", "node")
+        if iteration % _ITERATIONS_PER_WRITE == 0:
+            scores = materialize(scores)
+    return scores.where(F.col("node") != _BASE)
+
+
+def _flows(links: DataFrame, degrees: DataFrame, damping: float, even: float) -> DataFrame:
+    """The share (``weight``) of its score that each source passes to each target in one iteration."""
+    along_links = links.join(degrees.withColumnRenamed("node", "source"), "source")
+    along_links = along_links.select("source", "target", (damping / F.col("out_links")).alias("weight"))
+    flows = along_links.union(degrees.select(F.lit(_BASE), "node", F.lit(1.0)))
+    # What reaches a dead end now is part of the base amount of the next iteration.
+    returning = F.when(F.col("out_links") == 0, F.col("weight") * damping * even).otherwise(0.0)
+    arrivals = flows.join(degrees.withColumnRenamed("node", "target"), "target")
+    return flows.union(arrivals.groupBy("source").agg(F.lit(_BASE), F.sum(returning)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelftide import rules
 from shelftide.functions.text import price_drop_message
 from shelftide.functions.times import days, moment
-from shelftide.operators.catalog import followers, live_products
+from shelftide.operators.catalog import followers, of_live_products
 from shelftide.operators.joins import fan_out
 from shelftide.operators.timeline import with_next_event
 from shelftide.sources.scratch import materialize
@@ -33,9 +33,8 @@ def restock_notices(stock_history: DataFrame, favorites: DataFrame, products: Da
     restocks = restocks.select(
         F.col("id").alias("history_id"), "product_id", "variant_id", "new_stock", F.col("created_at").alias("delivered_at")
     )
-    restocks = restocks.join(live_products(products), "product_id", "left_semi")
-    notices = fan_out(restocks, followers(favorites), ["product_id"]).where("followed_at <= delivered_at")
-    return notices.withColumn("notification_type", F.lit(BACK_IN_STOCK)).drop("followed_at")
+    notices = fan_out(of_live_products(restocks, products), followers(favorites), ["product_id"])
+    return notices.where("followed_at <= delivered_at").withColumn("notification_type", F.lit(BACK_IN_STOCK)).drop("followed_at")
 
 
 def check_single_marks(notifications: DataFrame, requests: DataFrame) -> DataFrame:

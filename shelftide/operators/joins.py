@@ -18,13 +18,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows that may have a hot key to a computed table with few rows per key.
+    """Join rows that may have a hot key to a table with few rows per key, so that Spark is free to split that key.
 
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle, which a
-    side that ends in an aggregate does not. Giving it a shuffle of its own also shows Spark its
-    true size, so it is broadcast exactly when it is small enough.
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle and nothing
+    afterwards counts on the join's partitioning. So the join is cut off from the partitioning of
+    its neighbors. The dimension's own shuffle also shows its true size, and Spark broadcasts it
+    exactly if that is small enough.
     """
-    return rows.join(dimension.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    on = [on] if isinstance(on, str) else list(on)
+    # greatest(k, k) is k, but Spark does not see that, and forgets how the rows are partitioned.
+    recomputed = {key: F.expr(f"greatest({key}, {key})") for key in on}
+    return rows.join(dimension.withColumns(recomputed), on, how).withColumns(recomputed)
 
 
 def fan_out(events: DataFrame, audience: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -40,8 +44,8 @@ def fan_out(events: DataFrame, audience: DataFrame, on: Sequence[str]) -> DataFr
     if crowds.isEmpty():
         return lookup(events, audience, on, "inner")
     blocks = F.coalesce("_blocks", F.lit(1))
-    audience = audience.join(crowds, on, "left").withColumn("_block", F.pmod(F.xxhash64("user_id"), blocks))
-    events = events.join(crowds, on, "left").withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    audience = lookup(audience, crowds, on).withColumn("_block", F.pmod(F.xxhash64("user_id"), blocks))
+    events = lookup(events, crowds, on).withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     # Spreading the events keeps the work parallel even if the audience turns out small enough to broadcast.
     events = events.drop("_blocks").repartition(shuffle_partitions(spark))
     return events.join(audience.drop("_blocks"), [*on, "_block"]).drop("_block")

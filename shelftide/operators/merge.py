@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftide.session import shuffle_partitions
@@ -33,13 +33,12 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], highest_i
     key = list(key)
     replaced = [column for column in incoming.columns if column not in key]
     matched = stored.join(incoming.select(*key, F.struct(*replaced).alias("_new")), key, "left")
-    is_updated = F.col("_new").isNotNull() & F.col("deleted_at").isNull()
-    values = {
-        column: F.when(is_updated, F.col("_new")[column]).otherwise(F.col(column) if column in stored.columns else None)
-        for column in replaced
-    }
+
+    def updated(new: str, old: str) -> Column:
+        return F.expr(f"IF(_new IS NOT NULL AND deleted_at IS NULL, {new}, {old})")
+
+    values = {column: updated(f"_new.{column}", column if column in stored.columns else "NULL") for column in replaced}
     values["created_at"] = F.coalesce("created_at", "_new.created_at")
-    outcome = F.when(is_updated, "updated").otherwise("kept")
-    known = matched.withColumns({**values, "stored_id": F.col("id"), "outcome": outcome}).drop("_new")
+    known = matched.withColumns({**values, "stored_id": F.col("id"), "outcome": updated("'updated'", "'kept'")}).drop("_new")
     unknown = with_new_ids(incoming.join(stored.select(*key), key, "left_anti"), highest_id, key)
     return known.unionByName(unknown.withColumn("outcome", F.lit("inserted")), allowMissingColumns=True)

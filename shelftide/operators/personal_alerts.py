@@ -1,21 +1,23 @@
-"""Alerts with users' own thresholds, which come and go, so that every user needs a cooldown of their own.
+"""Alerts with users' own thresholds, which come and go, so that a user may need a cooldown of their own.
 
-For most products either the alerts or the updates are few, and matching them directly costs a
-bounded multiple of the input. A product that has many of both is never matched pair by pair.
-Instead every alert looks up its next matching update, once per firing, which is at most once a day.
+Users who never changed a product's default alert share one cooldown. For the others, either the
+alerts or the updates of a product are mostly few, and matching them directly costs a bounded
+multiple of the input. A product that has many of both is never matched pair by pair. Instead every
+alert looks up its next matching update, once per firing, which is at most once a day.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelftide import rules
 from shelftide.functions.times import just_after
 from shelftide.operators.alert_book import ALERT_AGE, PAIR
 from shelftide.operators.cooldown import admitted_times
 from shelftide.operators.drop_alerts import Inspection, cooldown
-from shelftide.operators.joins import lookup, union_all
+from shelftide.operators.joins import fan_out, lookup, union_all
 from shelftide.operators.ranges import BLOCK, blocks_of_point, blocks_of_range
 from shelftide.operators.timeline import Timeline, count_after, count_before, with_next_event
-from shelftide.session import hot_key_rows
+from shelftide.session import hot_key_rows, side_by_side
 from shelftide.sources.scratch import materialize
 
 # A product with more alerts and more updates than this is busy.
@@ -28,13 +30,30 @@ def personal_alerts(lifetimes: DataFrame, inspection: Inspection) -> DataFrame:
     Of a user's alerts in force, the oldest that matches fires. It starts a cooldown for all of the
     user's alerts on that product, present and future.
     """
-    alerts = materialize(lifetimes.select(*PAIR, *ALERT_AGE, "removed_at", F.col("discount_percent").alias("threshold")))
-    fired = _firing_times(alerts, inspection.updates.select("product_id", "at", "deepest"))
-    matching = fired.join(inspection.updates, ["product_id", "at"]).join(alerts, PAIR).where(_matches())
-    firings = matching.groupBy(*PAIR, "at", "update_id", "seen").agg(
-        F.min_by("threshold", F.struct(*ALERT_AGE)).alias("threshold")
+    alerts = lifetimes.select(*PAIR, *ALERT_AGE, "removed_at", F.col("discount_percent").alias("threshold"))
+    is_default = F.expr("created_at IS NULL AND removed_at IS NULL") & (F.col("threshold") == rules.DEFAULT_THRESHOLD)
+    customized = alerts.where(~is_default).select(*PAIR, F.lit(True).alias("is_custom")).distinct()
+    alerts = materialize(lookup(alerts, customized, PAIR))
+    shared, personal = side_by_side(
+        alerts.sparkSession,
+        lambda: _under_shared_cooldown(alerts.where("is_custom IS NULL"), inspection),
+        lambda: _under_own_cooldown(alerts.where("is_custom"), inspection),
     )
-    return lookup(firings, inspection.drops, ["product_id", "seen"], "inner").where("discount_percent >= threshold")
+    return shared.unionByName(personal)
+
+
+def _under_shared_cooldown(alerts: DataFrame, inspection: Inspection) -> DataFrame:
+    fired = inspection.at_least(rules.DEFAULT_THRESHOLD).fired_drops()
+    return fan_out(fired, alerts.select(*PAIR, "threshold").distinct(), ["product_id"])
+
+
+def _under_own_cooldown(alerts: DataFrame, inspection: Inspection) -> DataFrame:
+    fired = _firing_times(alerts, inspection.updates.select("product_id", "at", "deepest"))
+    matching = lookup(alerts, fired.join(inspection.updates, ["product_id", "at"]), PAIR, "inner").where(_matches())
+    oldest = F.min_by("threshold", F.struct(*ALERT_AGE)).alias("threshold")
+    firings = matching.groupBy(*PAIR, "at", "update_id", "seen").agg(oldest)
+    drops = lookup(firings, inspection.drops, ["product_id", "seen"], "inner")
+    return drops.where("discount_percent >= threshold").drop("seen")
 
 
 def _matches() -> Column:
@@ -48,11 +67,11 @@ def _firing_times(alerts: DataFrame, updates: DataFrame) -> DataFrame:
     sizes = union_all([alerts, updates]).groupBy("product_id").agg(smaller_side)
     busy = materialize(sizes.where(F.col("rows") > limit).select("product_id"))
 
-    calm_updates = updates.join(busy, "product_id", "left_anti")
+    calm_updates = lookup(updates, busy, "product_id", "left_anti")
     candidates = lookup(alerts, calm_updates, "product_id", "inner").where(_matches())
     fired = [admitted_times(materialize(candidates.select(*PAIR, "at")), PAIR, cooldown()).drop("since")]
     if not busy.isEmpty():
-        fired += _step_by_step(*(rows.join(busy, "product_id", "left_semi") for rows in (alerts, updates)))
+        fired += _step_by_step(*(lookup(rows, busy, "product_id", "left_semi") for rows in (alerts, updates)))
     return union_all(fired)
 
 

@@ -98,14 +98,14 @@ class Timeline:
         materialized result. Rows that are equal in key and order stay in one slice: drop copies first.
         """
         cuts = _cut_points(rows, key, order)
-        most_cuts = cuts and cuts.agg(F.max(F.size("_cuts"))).first()[0]
-        if not most_cuts:
+        hottest = cuts and cuts.select(F.size("_cuts").alias("cuts")).orderBy(F.desc("cuts")).first()
+        if not hottest:
             return cls(rows, key, order, False)
         # There are fewer cut points than slices, whose number the shuffle width fixes.
         sliced = rows.withColumn("_key", F.struct(*key)).join(F.broadcast(cuts), "_key", "left")
         # A binary search for the number of cut points at or before each row.
         sliced = sliced.withColumn("_slice", F.lit(0))
-        for bit in reversed(range(most_cuts.bit_length())):
+        for bit in reversed(range(hottest.cuts.bit_length())):
             is_past = F.get("_cuts", F.col("_slice") + (2**bit - 1)) <= F.struct(*order)
             sliced = sliced.withColumn("_slice", F.col("_slice") + F.when(is_past, 2**bit).otherwise(0))
         return cls(sliced.select(*rows.columns, *_SLICE), key, order, True)

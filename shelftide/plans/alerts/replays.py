@@ -13,8 +13,9 @@ from shelftide.operators.joins import fan_out, lookup, union_all
 from shelftide.operators.personal_alerts import personal_alerts
 from shelftide.operators.timeline import with_next_event
 from shelftide.plans.alerts.subscriptions import replay_new_requests
+from shelftide.session import side_by_side
 from shelftide.sources.schemas import UPDATES_TOPIC
-from shelftide.sources.scratch import materialize
+from shelftide.sources.scratch import materialize, materialize_all
 from shelftide.sources.store import Store
 from shelftide.sources.topics import good_messages
 
@@ -23,8 +24,12 @@ def custom_threshold_alerts(spark: SparkSession, source: str) -> DataFrame:
     """Replay the product updates against the alerts that were in force at each of them, with users' own thresholds."""
     store = Store(spark, source)
     updates = announced_updates(good_messages(store.read("topic_messages"), UPDATES_TOPIC), store.read("products"))
-    inspection = Inspection.of(updates, store.read("price_histories"), store.read("variants"), threshold=0.0)
-    return personal_alerts(replay_new_requests(store).lifetimes(), inspection).select(
+    book, inspection = side_by_side(
+        spark,
+        lambda: replay_new_requests(store),
+        lambda: Inspection.of(updates, store.read("price_histories"), store.read("variants"), threshold=0.0),
+    )
+    return personal_alerts(book.lifetimes(), inspection).select(
         F.col("update_id").alias("msg_offset"),
         *("user_id", "history_id", "product_id", "threshold", "discount_percent"),
         F.col("at").alias("published_at"),
@@ -38,9 +43,11 @@ def drop_alert_backfill(spark: SparkSession, source: str) -> DataFrame:
     same two drops share one.
     """
     store = Store(spark, source)
-    drops = materialize(live_drops(store.read("price_histories"), store.read("products"), store.read("variants")))
+    drops, arrivals = materialize_all(
+        live_drops(store.read("price_histories"), store.read("products"), store.read("variants")),
+        followers(store.read("user_favorites")).withColumnRenamed("followed_at", "at"),
+    )
     drop_times = materialize(drops.select("product_id", "at").distinct())
-    arrivals = materialize(followers(store.read("user_favorites")).withColumnRenamed("followed_at", "at"))
     cohorts = with_next_event(arrivals, drop_times, ["product_id"], "at", "first_drop").where("first_drop IS NOT NULL")
     cohorts = materialize(cohorts.select("product_id", F.col("first_drop.at").alias("since"), "user_id"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftide.operators import changes, normalize
-from shelftide.operators.catalog import deleted_products
+from shelftide.operators.catalog import without_deleted_products
 from shelftide.operators.timeline import Timeline, last_before
 from shelftide.plans.crawl.documents import read_documents
 from shelftide.sources.responses import CRAWL_ORDER
@@ -54,6 +54,6 @@ def product_field_changes(spark: SparkSession, source: str) -> DataFrame:
 def _detected_changes(spark: SparkSession, source: str) -> DataFrame:
     store = Store(spark, source)
     products = store.read("products")
-    docs = read_documents(spark, source).join(deleted_products(products, "id"), "id", "left_anti")
+    docs = without_deleted_products(read_documents(spark, source), products)
     states = changes.stored_states(products, store.read("variants"))
     return changes.detect_changes(normalize.variant_sightings(docs), states)

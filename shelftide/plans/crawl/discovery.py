@@ -9,7 +9,7 @@ from shelftide.operators.timeline import with_next_event
 from shelftide.plans.crawl.upserts import merged_table
 from shelftide.sources.requests import requests_to
 from shelftide.sources.responses import CRAWL_ORDER, accepted, decode_responses, keep_decoded, newly_refused
-from shelftide.sources.scratch import materialize
+from shelftide.sources.scratch import materialize, materialize_all
 from shelftide.sources.store import Store
 
 FETCH_QUEUE = "fetch_queue"
@@ -88,7 +88,7 @@ def on_demand_crawl(spark: SparkSession, source: str, target: str | None = None)
         F.col("received_at").alias("at"),
     )
     fetches = responses.where("target_id IS NOT NULL").select("kind", "target_id", F.col("fetched_at").alias("at"), "fetch_id")
-    served = with_next_event(materialize(asked), materialize(fetches.distinct()), ["kind", "target_id"], "at", "next")
+    served = with_next_event(*materialize_all(asked, fetches.distinct()), ["kind", "target_id"], "at", "next")
     served = materialize(served.withColumn("fetch_id", F.when(F.col("is_valid"), F.col("next.fetch_id"))))
 
     # Only the few responses that serve a request are decoded.

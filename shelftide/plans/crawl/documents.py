@@ -85,7 +85,7 @@ def product_attribute_links(spark: SparkSession, source: str) -> DataFrame:
 def variant_attribute_links(spark: SparkSession, source: str) -> DataFrame:
     """The attribute values that each variant has had, and whether its product has had the same value itself."""
     uses = normalize.attribute_uses(read_documents(spark, source))
-    uses = materialize(uses.select("product_external_id", "variant_external_id", "value_key"))
+    uses = materialize(uses.select("product_external_id", "variant_external_id", "value_key").distinct())
     own = uses.where("variant_external_id IS NULL").select("product_external_id", "value_key", F.lit(True).alias("own"))
     links = uses.where("variant_external_id IS NOT NULL").join(own, ["product_external_id", "value_key"], "left")
     return links.select(*uses.columns, F.col("own").isNotNull().alias("shared_with_product"))

@@ -1,14 +1,16 @@
 """The crawler's main job: save product responses, record what changed and announce it."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftide.functions import json
 from shelftide.operators import changes, normalize
-from shelftide.operators.catalog import deleted_products
-from shelftide.operators.joins import lookup
+from shelftide.operators.catalog import deleted_products, without_deleted_products
 from shelftide.operators.merge import with_new_ids
 from shelftide.plans.crawl.upserts import ids_of, merged_children, merged_table, merged_variants, stage_products
+from shelftide.session import side_by_side
 from shelftide.sources.responses import CRAWL_ORDER, accepted, decode_responses, keep_decoded, newly_refused
 from shelftide.sources.schemas import LINKS, UPDATES_TOPIC
 from shelftide.sources.scratch import materialize
@@ -21,6 +23,9 @@ OUTCOMES = "crawl_outcomes"
 PRICE_SOURCES = "price_history_sources"
 QUARANTINE = "refused_product_responses"
 
+# The exported entities that this job adds rows to.
+_GROWING = ("categories", "products", "variants", "images", "price_histories", "stock_histories")
+
 
 def product_crawl_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Save the product responses that the store has not seen yet.
@@ -36,8 +41,7 @@ def product_update_records(spark: SparkSession, source: str, target: str | None
     """Announce every savable document without saving it, for instance to fill a new topic. Returns the records."""
     store = Store.for_job(spark, source, target)
     docs = normalize.documents(store.read("crawl_responses"))
-    docs = docs.join(deleted_products(store.read("products"), "id"), "id", "left_anti")
-    docs = materialize(docs.select("id", "name", "isInStock", *CRAWL_ORDER).distinct())
+    docs = materialize(without_deleted_products(_announced(docs), store.read("products")))
     store.commit(append={UPDATES_TOPIC: store.unseen(_update_records(docs), UPDATES_TOPIC, ["payload"])})
     return docs.select(
         "fetch_id",
@@ -57,41 +61,74 @@ def ingest(store: Store, responses: DataFrame) -> None:
             return
         responses = responses.join(new_ids, "fetch_id", "left_semi")
 
-    known_products = store.read("products")
-    decoded = keep_decoded(_refusing_deleted(decode_responses(responses, "product"), known_products))
+    products, variants = store.read("products"), store.read("variants")
+    decoded, *_ = side_by_side(
+        store.spark, lambda: _decode(responses, products), *(partial(store.highest_id, table) for table in _GROWING)
+    )
     docs = accepted(decoded)
-    states = changes.stored_states(known_products, store.read("variants"))
-    changed = materialize(changes.detect_changes(normalize.variant_sightings(docs), states))
-    attribute_uses = materialize(normalize.attribute_uses(docs))
+    changed, attribute_uses, *_ = side_by_side(
+        store.spark,
+        lambda: _stage_outcomes(store, decoded, products, variants),
+        lambda: _stage_attributes(store, docs),
+        lambda: _stage_catalog(store, docs),
+        lambda: store.stage(replace={"brands": merged_table(store, "brands", normalize.brands(docs))}),
+        lambda: store.stage(replace={"sellers": merged_table(store, "sellers", normalize.sellers(docs))}),
+        lambda: store.stage(append={UPDATES_TOPIC: _update_records(_announced(docs))}),
+        lambda: store.stage(append={QUARANTINE: newly_refused(store, QUARANTINE, decoded)}),
+    )
+    # Links and histories point to the ids that the entities have just been given.
+    store.commit(append={**_new_links(store, docs, attribute_uses), **_history_rows(store, changed)})
+
 
+def _decode(responses: DataFrame, products: DataFrame) -> DataFrame:
+    deleted = deleted_products(products, "id").withColumn("deletion", F.lit("deleted_product"))
+    decoded = decode_responses(responses, "product").join(deleted, "id", "left")
+    return keep_decoded(decoded.withColumn("reason", F.coalesce("reason", "deletion")).drop("deletion"))
+
+
+def _stage_catalog(store: Store, docs: DataFrame) -> None:
     stage_products(store, docs)
-    store.stage(replace=_other_entities(store, docs, attribute_uses))
-    store.commit(
-        append={
-            **_new_links(store, docs, attribute_uses),
-            **_history_rows(store, changed),
-            UPDATES_TOPIC: _update_records(docs.select("id", "name", "isInStock", *CRAWL_ORDER).distinct()),
-            QUARANTINE: newly_refused(store, QUARANTINE, decoded),
-            OUTCOMES: _outcomes(decoded, known_products, changed),
-        }
+    side_by_side(
+        store.spark,
+        lambda: store.stage(replace={"variants": merged_variants(store, docs)}),
+        lambda: store.stage(replace={"images": merged_children(store, "images", normalize.images(docs))}),
+        lambda: store.stage(replace={"videos": merged_children(store, "videos", normalize.videos(docs))}),
     )
 
 
-def _refusing_deleted(decoded: DataFrame, products: DataFrame) -> DataFrame:
-    deleted = deleted_products(products, "id").withColumn("deletion", F.lit("deleted_product"))
-    return decoded.join(deleted, "id", "left").withColumn("reason", F.coalesce("reason", "deletion")).drop("deletion")
+def _stage_attributes(store: Store, docs: DataFrame) -> DataFrame:
+    """Stage the attributes and their values, and return where they are used."""
+    uses = materialize(normalize.attribute_uses(docs))
+    store.stage(
+        replace={
+            "attributes": merged_table(store, "attributes", normalize.attributes(uses)),
+            "attribute_values": merged_table(store, "attribute_values", normalize.attribute_values(uses)),
+        }
+    )
+    return uses
 
 
-def _other_entities(store: Store, docs: DataFrame, attribute_uses: DataFrame) -> Tables:
-    return {
-        "variants": merged_variants(store, docs),
-        "images": merged_children(store, "images", normalize.images(docs)),
-        "videos": merged_children(store, "videos", normalize.videos(docs)),
-        "brands": merged_table(store, "brands", normalize.brands(docs).drop("product_count")),
-        "sellers": merged_table(store, "sellers", normalize.sellers(docs).drop("product_count")),
-        "attributes": merged_table(store, "attributes", normalize.attributes(attribute_uses)),
-        "attribute_values": merged_table(store, "attribute_values", normalize.attribute_values(attribute_uses)),
-    }
+def _stage_outcomes(store: Store, decoded: DataFrame, products: DataFrame, variants: DataFrame) -> DataFrame:
+    """Stage what became of each response, given the catalog before this run, and return the changes it brought."""
+    sightings = normalize.variant_sightings(accepted(decoded))
+    changed = materialize(changes.detect_changes(sightings, changes.stored_states(products, variants)))
+    counts = changed.groupBy("fetch_id").agg(
+        F.expr("count_if(previous_price != new_price) AS price_changes"),
+        F.expr("count_if(previous_stock != new_stock) AS stock_changes"),
+    )
+    external_id = F.expr("IF(reason IS NULL OR reason = 'deleted_product', id, NULL) AS external_id")
+    responses = decoded.select(*CRAWL_ORDER, external_id, "name", "url", "reason").distinct()
+    first = F.min_by("fetch_id", F.struct(*CRAWL_ORDER)).alias("fetch_id")
+    first_saves = accepted(decoded).groupBy(F.col("id").alias("external_id")).agg(first)
+    inserts = first_saves.join(products, "external_id", "left_anti").selectExpr("fetch_id", "'inserted' AS insertion")
+    outcomes = (
+        responses.join(inserts, "fetch_id", "left")
+        .join(counts, "fetch_id", "left")
+        .withColumn("outcome", F.coalesce("reason", "insertion", F.lit("updated")))
+        .fillna({"price_changes": 0, "stock_changes": 0})
+    )
+    store.stage(append={OUTCOMES: outcomes.drop("reason", "insertion")})
+    return changed
 
 
 def _new_links(store: Store, docs: DataFrame, attribute_uses: DataFrame) -> Tables:
@@ -139,6 +176,10 @@ def _with_variant_ids(store: Store, rows: DataFrame) -> DataFrame:
     return rows.join(variants.join(ids_of(store, "products", "product"), "product_id"), list(changes.VARIANT))
 
 
+def _announced(docs: DataFrame) -> DataFrame:
+    return docs.select("id", "name", "isInStock", *CRAWL_ORDER).distinct()
+
+
 def _update_fields() -> list[Column]:
     return [F.col("name"), F.col("isInStock").alias("is_active"), F.col("fetched_at").alias("last_updated")]
 
@@ -149,26 +190,3 @@ def _update_payload() -> Column:
 
 def _update_records(docs: DataFrame) -> DataFrame:
     return to_records(docs, UPDATES_TOPIC, F.col("id"), _update_payload(), F.col("fetched_at"))
-
-
-def _outcomes(decoded: DataFrame, known_products: DataFrame, changed: DataFrame) -> DataFrame:
-    names_product = F.col("reason").isNull() | (F.col("reason") == "deleted_product")
-    external_id = F.when(names_product, F.col("id")).alias("external_id")
-    responses = decoded.select(*CRAWL_ORDER, external_id, "name", "url", "reason").distinct()
-    first_saves = (
-        responses.where("reason IS NULL")
-        .groupBy("external_id")
-        .agg(F.min_by("fetch_id", F.struct(*CRAWL_ORDER)).alias("fetch_id"))
-    )
-    inserts = first_saves.join(known_products, "external_id", "left_anti")
-    counts = changed.groupBy("fetch_id").agg(
-        F.expr("count_if(previous_price != new_price) AS price_changes"),
-        F.expr("count_if(previous_stock != new_stock) AS stock_changes"),
-    )
-    return (
-        lookup(responses, inserts.select("fetch_id", F.lit("inserted").alias("insertion")), "fetch_id")
-        .join(counts, "fetch_id", "left")
-        .withColumn("outcome", F.coalesce("reason", "insertion", F.lit("updated")))
-        .fillna({"price_changes": 0, "stock_changes": 0})
-        .drop("reason", "insertion")
-    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shelftide.operators import normalize
-from shelftide.operators.catalog import deleted_products
+from shelftide.operators.catalog import without_deleted_products
 from shelftide.operators.merge import upsert, with_new_ids
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store
@@ -92,7 +92,7 @@ def merged_variants(store: Store, docs: DataFrame) -> DataFrame:
 def _savable_documents(store: Store, *lists: str) -> DataFrame:
     docs = normalize.documents(store.read("crawl_responses"))
     unused = [field.name for field in docs.schema if isinstance(field.dataType, ArrayType) and field.name not in lists]
-    return materialize(docs.drop(*unused).join(deleted_products(store.read("products"), "id"), "id", "left_anti"))
+    return materialize(without_deleted_products(docs.drop(*unused), store.read("products")))
 
 
 def _with_external_id(merged: DataFrame, store: Store, table: str, role: str) -> DataFrame:

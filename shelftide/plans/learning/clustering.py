@@ -1,5 +1,7 @@
 """Kinds of pricing behavior."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +44,8 @@ def pricing_behavior_clusters(spark: SparkSession, source: str, target: str | No
     if points.isEmpty():
         assigned = points.withColumn("cluster_id", F.lit(0))
     else:
-        models = side_by_side(spark, lambda seed: KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(points), _SEEDS)
+        attempts = [KMeans(k=clusters, seed=seed, predictionCol="cluster_id") for seed in _SEEDS]
+        models = side_by_side(spark, *(partial(attempt.fit, points) for attempt in attempts))
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
     products = stage_results(store, CLUSTERS, assigned.select("product_id", *FEATURES, "cluster_id"))

@@ -1,10 +1,13 @@
 """An archive of both histories in plain ``measure=.../change_date=...`` folders, for any engine to read."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from shelftide.operators.joins import union_all
+from shelftide.session import side_by_side
 from shelftide.sources.files import Folder
 from shelftide.sources.schemas import TABLES
 from shelftide.sources.scratch import scratch_path
@@ -45,14 +48,18 @@ def history_daily_archive(spark: SparkSession, source: str, target: str | None =
     The newest range is the one that rows are still arriving in, so it is loaded once more at the end.
     """
     archive = Archive(spark, target or scratch_path(spark, "archive"))
-    for measure, table in HISTORIES.items():
-        low, high = Store(spark, source).read(table).agg(F.min("id"), F.max("id")).first()
-        width = ((high or 0) - (low or 0)) // loads + 1
-        starts = [(low or 0) + load * width for load in range(loads)]
-        ranges = [F.col("id").between(start, start + width - 1) for start in starts]
-        for ids in (*ranges, F.col("id") >= starts[-1]):
-            archive.load(measure, Store(spark, source).read(table).where(ids))
 
+    def bring_up_to_date(measure: str) -> None:
+        def rows() -> DataFrame:
+            return Store(spark, source).read(HISTORIES[measure])
+
+        low, high = (end or 0 for end in rows().agg(F.min("id"), F.max("id")).first())
+        width = (high - low) // loads + 1
+        for load in range(loads):
+            archive.load(measure, rows().where(F.col("id").between(low + load * width, low + (load + 1) * width - 1)))
+        archive.load(measure, rows().where(F.col("id") >= low + (loads - 1) * width))
+
+    side_by_side(spark, *(partial(bring_up_to_date, measure) for measure in HISTORIES))
     archived = union_all(archive.read(measure).withColumn("measure", F.lit(measure)) for measure in HISTORIES)
     return archived.groupBy("measure", "change_date").agg(
         F.count("*").alias("row_count"),

@@ -3,12 +3,13 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, partial
 from tempfile import TemporaryDirectory
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelftide.session import side_by_side
 from shelftide.sources.files import Folder
 
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
@@ -31,6 +32,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent results side by side."""
+    return side_by_side(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
+
+
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Discard at the end of the block what was materialized in it, so that an endless stream fills no disk."""

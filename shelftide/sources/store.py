@@ -11,7 +11,7 @@ and appending to them copies nothing.
 
 import json
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 from uuid import uuid4
 
@@ -133,7 +133,7 @@ class Store:
         """Write tables side by side. Only this object sees them until the next commit."""
         append = append or {}
         writes = {**(replace or {}), **append}
-        written = side_by_side(self.spark, lambda name: self._write(name, writes[name]), writes)
+        written = side_by_side(self.spark, *(partial(self._write, name, rows) for name, rows in writes.items()))
         for name, table in zip(writes, written):
             if name in append and self.has(name):
                 table["paths"] = self._table(name)["paths"] + table["paths"]

@@ -110,7 +110,7 @@ def _to_followers(store: Store, drops: DataFrame) -> DataFrame:
 
 
 def _store_notifications(store: Store, messages: DataFrame) -> None:
-    alerts = messages.where("reason IS NULL").drop("reason", "topic", "msg_key", "payload", "product_url").distinct()
+    alerts = messages.where("reason IS NULL").dropDuplicates(["msg_offset"])
     alerts = store.unseen(alerts, NOTIFIED_OFFSETS, ["msg_offset"])
     numbered = with_new_ids(alerts, store.highest_id("notifications"), ["msg_offset"])
     store.stage(

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from shelftide.functions.measures import is_true
 from shelftide.functions.times import moment, seconds
 from shelftide.operators import normalize
-from shelftide.operators.catalog import deleted_products, live_products
+from shelftide.operators.catalog import live_products, without_deleted_products
 from shelftide.operators.changes import VARIANT, detect_changes, stored_states
-from shelftide.operators.joins import union_all
+from shelftide.operators.joins import lookup, union_all
 from shelftide.operators.timeline import with_next_event
 from shelftide.sources.keyed import KeyedTable
 from shelftide.sources.responses import CRAWL_ORDER
@@ -67,11 +67,11 @@ def stream_unannounced_changes(
 
 def _track_variants(store: Store, sightings: DataFrame) -> None:
     products = store.read("products")
-    sightings = sightings.join(deleted_products(products, "product_external_id"), "product_external_id", "left_anti")
+    sightings = without_deleted_products(sightings, products, "product_external_id")
     states = stored_states(products, store.read("variants"))
     if store.has(VARIANT_STATES.name):
         known = materialize(VARIANT_STATES.read(store, among=sightings))
-        placed = sightings.join(known.select(*VARIANT, "seen"), list(VARIANT), "left")
+        placed = lookup(sightings, known.select(*VARIANT, "seen"), VARIANT)
         store.stage(append={LATE_SIGHTINGS: placed.where(F.struct(*CRAWL_ORDER) < F.col("seen")).drop("seen").distinct()})
         sightings = placed.where(F.col("seen").isNull() | (F.struct(*CRAWL_ORDER) > F.col("seen"))).drop("seen")
         states = _overlaid(states, known)

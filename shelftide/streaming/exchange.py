@@ -1,5 +1,7 @@
 """Moving entity tables and messages between a store and the systems that the services run on."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +45,7 @@ def database_and_broker_exchange(
     broker = KafkaBroker(spark, brokers) if brokers else FolderBroker(spark, stand_ins)
 
     ours = {table: store.read(table) for table in EXPORTED}
-    side_by_side(spark, lambda table: push_table(database, table, ours[table]), ours)
+    side_by_side(spark, *(partial(push_table, database, table, rows) for table, rows in ours.items()))
     store.commit(replace={table: database.read(table) for table in EXPORTED})
     store = receive_messages(send_messages(store, broker), broker)
 

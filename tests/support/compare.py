@@ -29,6 +29,12 @@ def run_sql(folder, sql):
     return connection.sql(sql).to_arrow_table()
 
 
+def sql_records(folder, name, columns=None):
+    """The rows of a plain SQL statement, or some of its columns, as dictionaries."""
+    table = run_sql(folder, plain_sql.statement(name))
+    return table.select(columns or table.schema.names).to_pylist()
+
+
 def assert_matches_sql(frame, folder, name):
     """A result has the columns, types and rows of the plain SQL statement of that name."""
     actual, expected = frame.toArrow(), run_sql(folder, plain_sql.statement(name))
