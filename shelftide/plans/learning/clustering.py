@@ -41,7 +41,8 @@ def pricing_behavior_clusters(spark: SparkSession, source: str, target: str | No
     )
     points = materialize(behavior.where(F.col("changes") >= _MIN_CHANGES))
     points = points.withColumn("features", array_to_vector(F.array(*FEATURES)))
-    if points.isEmpty():
+    if points.select(*FEATURES).distinct().limit(2).count() < 2:
+        # Spark's k-means fails unless there are two different points.
         assigned = points.withColumn("cluster_id", F.lit(0))
     else:
         attempts = [KMeans(k=clusters, seed=seed, predictionCol="cluster_id") for seed in _SEEDS]

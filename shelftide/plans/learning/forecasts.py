@@ -1,10 +1,13 @@
-"""Forecasts per product, made at a *cut* for the days that follow it.
+"""Forecasts per product, made at a *cut* for the weeks that follow it.
 
-A model learns from snapshots: the same question asked at earlier moments, early enough for the
+A model learns from snapshots: the same question asked some weeks earlier, early enough for the
 answer to be known before the cut. What happened after the cut serves only to score the forecast.
+
+The features are a product's daily rates over its whole recorded life. Most products change so
+rarely that shorter windows are mostly noise.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelftide import rules
 from shelftide.functions.measures import is_drop, units_sold
-from shelftide.functions.times import days, moment
+from shelftide.functions.times import days, moment, seconds_between
 from shelftide.plans.learning.results import commit_with_quality, stage_results
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store
@@ -23,11 +26,14 @@ from shelftide.sources.store import Store
 DROP_FORECASTS = "price_drop_forecasts"
 DEMAND_FORECASTS = "stock_demand_forecasts"
 
-# The default cuts leave exactly one horizon before the default last day, so that a forecast can be scored.
-DROP_CUT, DROP_HORIZON_DAYS = datetime(2025, 6, 24), 7
-DEMAND_CUT, DEMAND_HORIZON_DAYS = datetime(2025, 6, 3), 28
+# The default cuts leave exactly one horizon up to the default last day, so that a forecast can be scored.
+DROP_CUT = datetime(2025, 6, 24)
+DEMAND_CUT = datetime(2025, 6, 3)
 
+# Every rate starts from half an event in two weeks, so that a new product does not look extreme.
+_PRIOR_AMOUNT, _PRIOR_DAYS = 0.5, 14
 _REGULARIZATION = 0.001
+_DAY_SECONDS = 24 * 3600
 
 
 def price_drop_forecast(
@@ -35,20 +41,30 @@ def price_drop_forecast(
 ) -> DataFrame:
     """The probability that each product has an alert-worthy price drop in the week from the cut, and whether it did.
 
-    A logistic regression on how often the price has lately dropped, jumped and moved at all.
+    A logistic regression on how often the price moves, up or down and by much or little.
     """
     store = Store.for_job(spark, source, target)
-    kinds = [is_drop(), F.col("change_percent") >= rules.DEFAULT_THRESHOLD, F.lit(True)]
-    features = [F.count_if(_in_days_before(span) & kind) for span in (7, 21, 49) for kind in kinds]
-    label = F.max((_in_days_from(DROP_HORIZON_DAYS) & is_drop()).cast("int"))
-    snapshots = _snapshots(store, "price_histories", cut, range(7, 42, 7), features, label)
-
-    predicted = _predict(snapshots, "binomial", F.col("label"))
-    forecasts = predicted.select("product_id", F.col("prediction").alias("probability"), (F.col("label") > 0).alias("dropped"))
-    forecasts = stage_results(store, DROP_FORECASTS, forecasts)
+    change = F.col("change_percent")
+    is_jump = change >= rules.DEFAULT_THRESHOLD
+    kinds = {
+        "drops": is_drop(),
+        "jumps": is_jump,
+        "small_cuts": (change < 0) & ~is_drop(),
+        "small_raises": (change > 0) & ~is_jump,
+        "changes": F.lit(True),
+    }
+    amounts = {name: condition.cast("int") for name, condition in kinds.items()}
+    snapshots = _snapshots(store, "price_histories", amounts, "drops", cut, horizon_weeks=1, weeks_earlier=range(1, 6))
+
+    dropped = (F.col("coming") > 0).alias("dropped")
+    predicted = _predict(snapshots, "binomial", dropped)
+    probability = F.col("prediction").alias("probability")
+    forecasts = stage_results(store, DROP_FORECASTS, predicted.select("product_id", probability, dropped))
+
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", metricName="areaUnderROC")
     area = evaluator.evaluate(forecasts.withColumn("label", F.col("dropped").cast("double")))
-    commit_with_quality(store, DROP_FORECASTS, forecasts.agg(F.count("*").alias("products"), F.lit(area).alias("roc_area")))
+    quality = forecasts.agg(F.count("*").alias("products"), F.lit(area).alias("roc_area"))
+    commit_with_quality(store, DROP_FORECASTS, quality)
     return forecasts
 
 
@@ -57,18 +73,22 @@ def stock_demand_forecast(
 ) -> DataFrame:
     """The units that each product is expected to sell in the four weeks from the cut, and those it did sell.
 
-    A linear regression on recent sales and restocks, all as logarithms, so that bestsellers do not drown out the rest.
+    A linear regression on the pace of sales and restocks. It works on logarithms, so that
+    bestsellers do not drown out the rest.
     """
     store = Store.for_job(spark, source, target)
-    amounts = [units_sold(), (units_sold() > 0).cast("int"), F.greatest("change_quantity", F.lit(0))]
-    features = [F.sum(F.when(_in_days_before(span), amount)) for span in (7, 28) for amount in amounts]
-    label = F.sum(F.when(_in_days_from(DEMAND_HORIZON_DAYS), units_sold()))
-    snapshots = _snapshots(store, "stock_histories", cut, [DEMAND_HORIZON_DAYS], features, label)
-
-    predicted = _predict(snapshots, "gaussian", F.log1p("label"))
-    units = F.expm1(F.greatest("prediction", F.lit(0.0)))
-    forecasts = predicted.select("product_id", units.alias("predicted_units"), F.col("label").alias("actual_units"))
+    amounts = {
+        "units_sold": units_sold(),
+        "sales": (F.col("change_quantity") < 0).cast("int"),
+        "restocks": (F.col("change_quantity") > 0).cast("int"),
+    }
+    snapshots = _snapshots(store, "stock_histories", amounts, "units_sold", cut, horizon_weeks=4, weeks_earlier=[4])
+
+    predicted = _predict(snapshots, "gaussian", F.log1p("coming"))
+    units = F.expm1(F.greatest("prediction", F.lit(0.0))).alias("predicted_units")
+    forecasts = predicted.select("product_id", units, F.col("coming").alias("actual_units"))
     forecasts = stage_results(store, DEMAND_FORECASTS, forecasts)
+
     quality = forecasts.agg(
         F.count("*").alias("products"),
         F.sqrt(F.avg((F.log1p("predicted_units") - F.log1p("actual_units")) ** 2)).alias("log_error"),
@@ -78,40 +98,53 @@ def stock_demand_forecast(
     return forecasts
 
 
-def _in_days_before(count: int) -> Column:
-    return (F.col("created_at") >= F.col("taken_at") - days(count)) & (F.col("created_at") < F.col("taken_at"))
-
-
-def _in_days_from(count: int) -> Column:
-    return (F.col("created_at") >= F.col("taken_at")) & (F.col("created_at") < F.col("taken_at") + days(count))
-
-
 def _snapshots(
-    store: Store, history: str, cut: datetime, days_earlier: Sequence[int], features: Sequence[Column], label: Column
+    store: Store,
+    history: str,
+    amounts: Mapping[str, Column],
+    forecast: str,
+    cut: datetime,
+    horizon_weeks: int,
+    weeks_earlier: Sequence[int],
 ) -> DataFrame:
-    """Features and label of each product at the cut, and at some days before it for training."""
+    """Each product at the cut and some weeks earlier: its rates until then, and the ``forecast`` amount ``coming``."""
+    week = F.floor(seconds_between(moment(cut), F.col("created_at")) / (7 * _DAY_SECONDS))
+    # The weeks before the first snapshot need not be told apart.
+    weekly = materialize(
+        store.live(history)
+        .where(F.col("created_at") < moment(cut) + days(7 * horizon_weeks))
+        .groupBy("product_id", F.greatest(week, F.lit(-max(weeks_earlier) - 1)).alias("week"))
+        .agg(F.min("created_at").alias("first_at"), *(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    )
+
+    def total(name: str, weeks: str) -> Column:
+        return F.expr(f"sum({name}) FILTER (WHERE week + weeks_earlier {weeks})")
 
-    def at_each_moment(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("days_earlier", F.explode(F.lit([0, *days_earlier])))
-        return rows.withColumn("taken_at", moment(cut) - days(F.col("days_earlier")))
+    key, each_snapshot = ["product_id", "weeks_earlier"], F.explode(F.lit([0, *weeks_earlier]))
+    past = (total(name, "< 0").alias(name) for name in amounts)
+    coming = total(forecast, f"BETWEEN 0 AND {horizon_weeks - 1}").alias("coming")
+    measured = weekly.withColumn("weeks_earlier", each_snapshot).groupBy(*key).agg(coming, *past)
 
-    key = ["product_id", "days_earlier"]
-    measured = at_each_moment(store.live(history)).groupBy(*key).agg(F.array(*features).alias("counts"), label.alias("label"))
-    products = at_each_moment(store.read("products").withColumnRenamed("id", "product_id")).where("created_at < taken_at")
-    logarithms = (F.log1p(F.coalesce(F.get("counts", index), F.lit(0))) for index in range(len(features)))
+    taken_at = moment(cut) - days(7 * F.col("weeks_earlier"))
+    products = store.read("products").withColumnRenamed("id", "product_id").withColumn("weeks_earlier", each_snapshot)
+    recorded_since = F.greatest("created_at", weekly.where("week < 0").agg(F.min("first_at")).scalar())
+    recorded_days = F.greatest(seconds_between(recorded_since, taken_at) / _DAY_SECONDS, F.lit(0))
+    rates = (F.log((F.col(name) + _PRIOR_AMOUNT) / (F.col("recorded_days") + _PRIOR_DAYS)) for name in amounts)
     return materialize(
-        products.join(measured, key, "left").select(
-            *key, "deleted_at", F.array(*logarithms).alias("features"), F.coalesce("label", F.lit(0)).alias("label")
-        )
+        products.where(F.col("created_at") < taken_at)
+        .withColumn("recorded_days", recorded_days)
+        .join(measured, key, "left")
+        .fillna(0, ["coming", *amounts])
+        .select(*key, "deleted_at", F.array(*rates).alias("features"), "coming")
     )
 
 
-def _predict(snapshots: DataFrame, family: str, outcome: Column) -> DataFrame:
-    """Learn ``outcome`` from the earlier snapshots, and add a ``prediction`` to those of live products at the cut."""
-    snapshots = snapshots.withColumns({"features": array_to_vector("features"), "outcome": outcome.cast("double")})
-    training, current = snapshots.where("days_earlier > 0"), snapshots.where("days_earlier = 0 AND deleted_at IS NULL")
-    lowest, highest = training.agg(F.min("outcome"), F.max("outcome")).first()
+def _predict(snapshots: DataFrame, family: str, label: Column) -> DataFrame:
+    """Learn a label from the earlier snapshots, and add a ``prediction`` to those of live products at the cut."""
+    snapshots = snapshots.withColumns({"features": array_to_vector("features"), "label": label.cast("double")})
+    training = snapshots.where("weeks_earlier > 0")
+    current = snapshots.where("weeks_earlier = 0 AND deleted_at IS NULL")
+    lowest, highest = training.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         return current.withColumn("prediction", F.lit(lowest or 0.0))
-    model = GeneralizedLinearRegression(family=family, labelCol="outcome", regParam=_REGULARIZATION).fit(training)
-    return model.transform(current)
+    return GeneralizedLinearRegression(family=family, regParam=_REGULARIZATION).fit(training).transform(current)

@@ -1,49 +1,50 @@
-"""Products that a user may want to follow next."""
+"""Products that a user may want to follow next.
+
+Every product stands on three nested *shelves*: the whole catalog, its category, and its *circle*,
+the products of that category that users follow along with the same more popular one. A user is
+taken to visit shelves as often as their favorites lie on them, and there to pick what everybody
+picks. Only the top of a visited shelf can win, so the best products are found exactly with work
+that grows with the number of favorites, not with users times products.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelftide.operators.catalog import followers, live_products
-from shelftide.operators.joins import lookup, union_all
+from shelftide.operators.joins import lookup
 from shelftide.operators.timeline import Timeline, count_before
 from shelftide.plans.learning.results import commit_with_quality, stage_results
-from shelftide.sources.scratch import materialize
+from shelftide.sources.scratch import materialize, materialize_all
 from shelftide.sources.store import Store
 
 RECOMMENDATIONS = "favorite_recommendations"
 
 # A user with this many favorites has the latest one held out, to test the model on.
 _FAVORITES_TO_HOLD_OUT = 3
-# The shelf that holds the whole catalog, and how many favorites' worth of interest everybody has in it.
-_WHOLE_CATALOG, _GENERAL_INTEREST = "all", 1.0
+# A favorite counts as one visit to its category and this much of one to its circle. The catalog gets one in all.
+_CIRCLE_WEIGHT = 0.3
+_RANKS_PER_PIECE = 1000
 
+_PAIR = ["user_id", "product_id"]
 
-def favorite_recommendations(spark: SparkSession, source: str, target: str | None = None, count: int = 10) -> DataFrame:
-    """For every user with a favorite, the ``count`` products they are most likely to add, best first.
 
-    The model is a mixture: a user goes to a *shelf* (one of their categories, as often as they have
-    before, or now and then the whole catalog) and picks as everybody does there. ``score`` is the
-    resulting probability. Only the top of each of a user's shelves can win, so the work grows with
-    the number of favorites, not with users times products.
-    """
+def favorite_recommendations(spark: SparkSession, source: str, target: str | None = None, count: int = 10) -> DataFrame:
+    """For every user with a favorite, the ``count`` products they are most likely to add, best first."""
     store = Store.for_job(spark, source, target)
     pairs = _pairs_with_holdout(store)
-    training = pairs.where("NOT is_held_out")
-    candidates = materialize(_scored_candidates(training, count))
+    candidates = materialize(_scored_candidates(pairs.where("NOT is_held_out"), count))
     best = _best(candidates, "score", count).select("user_id", "place", "product_id", "score")
     recommended = stage_results(store, RECOMMENDATIONS, best)
 
-    def hits(recommendations: DataFrame, name: str) -> DataFrame:
-        return recommendations.select("user_id", "product_id", F.lit(1).alias(name))
-
+    most_popular = _best(candidates, "followers", count)
     quality = (
         pairs.where("is_held_out")
-        .join(hits(recommended, "by_model"), ["user_id", "product_id"], "left")
-        .join(hits(_best(candidates, "followers", count), "by_popularity"), ["user_id", "product_id"], "left")
+        .join(recommended.select(*_PAIR, "score"), _PAIR, "left")
+        .join(most_popular.select(*_PAIR, "followers"), _PAIR, "left")
         .agg(
             F.count("*").alias("held_out"),
-            F.try_divide(F.count("by_model"), F.count("*")).alias("hit_rate"),
-            F.try_divide(F.count("by_popularity"), F.count("*")).alias("hit_rate_of_most_popular"),
+            F.try_divide(F.count("score"), F.count("*")).alias("hit_rate"),
+            F.try_divide(F.count("followers"), F.count("*")).alias("hit_rate_of_most_popular"),
         )
     )
     commit_with_quality(store, RECOMMENDATIONS, quality)
@@ -51,41 +52,56 @@ def favorite_recommendations(spark: SparkSession, source: str, target: str | Non
 
 
 def _pairs_with_holdout(store: Store) -> DataFrame:
-    shelf = F.concat_ws(" ", F.lit("category"), "category_id").alias("shelf")
-    pairs = followers(store.read("user_favorites")).join(live_products(store.read("products"), shelf), "product_id")
-    pairs = materialize(pairs)
+    products = live_products(store.read("products"), _shelf("category", F.col("category_id")).alias("category"))
+    pairs = materialize(followers(store.read("user_favorites")).join(products, "product_id"))
     latest = F.max_by("product_id", F.struct("followed_at", "product_id"))
     held_out = pairs.groupBy("user_id").agg(F.when(F.count("*") >= _FAVORITES_TO_HOLD_OUT, latest).alias("held_out"))
     is_held_out = F.col("product_id").eqNullSafe(F.col("held_out")).alias("is_held_out")
-    return materialize(lookup(pairs, held_out, "user_id").select("user_id", "product_id", "shelf", is_held_out))
+    return materialize(lookup(pairs, held_out, "user_id").select(*_PAIR, "category", is_held_out))
+
+
+def _shelved_products(training: DataFrame) -> DataFrame:
+    """Each product once per ``shelf``, with its number of ``followers``."""
+    popularity = training.groupBy("product_id").agg(F.count("*").alias("followers"))
+    anchors = lookup(training, popularity, "product_id").groupBy("user_id", "category")
+    anchors = anchors.agg(F.max(F.struct("followers", "product_id")).alias("anchor"))
+    circle = _shelf("circle", F.max("anchor")["product_id"]).alias("circle")
+    products = lookup(training, anchors, ["user_id", "category"]).groupBy("product_id", "category")
+    products = materialize(products.agg(F.count("*").alias("followers"), circle))
+    shelves = F.array(_shelf("catalog", F.lit(None)), "category", "circle")
+    return products.select("product_id", "followers", F.explode(shelves).alias("shelf"))
 
 
 def _scored_candidates(training: DataFrame, count: int) -> DataFrame:
-    """Per user and shelf, the most followed products that the user lacks: at least ``count``, if there are as many."""
-    both_shelves = F.explode(F.array("shelf", F.lit(_WHOLE_CATALOG)))
-    products = training.groupBy("product_id", "shelf").agg(F.count("*").alias("followers"))
-    products = materialize(lookup(products, training.groupBy("shelf").agg(F.count("*").alias("on_shelf")), "shelf"))
-    shelved = products.withColumns({"own_shelf": F.col("shelf"), "unpopularity": -F.col("followers")})
-    shelves = Timeline.of(shelved.withColumn("shelf", both_shelves), ["shelf"], ["unpopularity", "product_id"])
-    ranked = materialize(shelves.add(rank=count_before()).rows)
-
-    visits = materialize(training.withColumn("shelf", both_shelves).groupBy("user_id", "shelf").agg(F.count("*").alias("visits")))
-    offered = _top_ranks(visits, F.col("visits") + count).join(ranked, ["shelf", "rank"])
-    offered = offered.select("user_id", "product_id", F.col("own_shelf").alias("shelf"), "followers", "on_shelf").distinct()
-    new = offered.join(training, ["user_id", "product_id"], "left_anti").join(visits, ["user_id", "shelf"], "left")
-    totals = visits.where(F.col("shelf") == _WHOLE_CATALOG).select("user_id", F.col("visits").alias("all_visits"))
-
-    everybody = products.agg(F.sum("followers")).scalar()
-    interest = F.coalesce("visits", F.lit(0)) / F.col("on_shelf") + _GENERAL_INTEREST / everybody
-    score = F.col("followers") * interest / (F.col("all_visits") + _GENERAL_INTEREST)
-    return new.join(totals, "user_id").select("user_id", "product_id", "followers", score.alias("score"))
-
-
-def _top_ranks(rows: DataFrame, how_many: Column) -> DataFrame:
-    """Repeat each user's shelf for its first ranks. Long runs are spread in pieces before they are unrolled."""
-    piece = 1000
-    pieces = rows.withColumn("from_rank", F.explode(F.sequence(F.lit(0), how_many - 1, F.lit(piece)))).hint("rebalance")
-    ranks = F.sequence("from_rank", F.least(F.col("from_rank") + piece, how_many) - 1)
+    """Per user and visited shelf, the most followed products that the user lacks: ``count`` or more, if there are."""
+    shelved = _shelved_products(training)
+    sizes = shelved.groupBy("shelf").agg(F.sum("followers").alias("all_followers"))
+    owned = lookup(training, shelved, "product_id").groupBy("user_id", "shelf").agg(F.count("*").alias("owned"))
+    visits = (
+        F.when(F.col("shelf.kind") == "catalog", 1.0)
+        .when(F.col("shelf.kind") == "circle", F.col("owned") * _CIRCLE_WEIGHT)
+        .otherwise(F.col("owned"))
+    )
+    by_popularity = Timeline.of(shelved.withColumn("lack", -F.col("followers")), ["shelf"], ["lack", "product_id"])
+    ranked, interests = materialize_all(
+        by_popularity.add(rank=count_before()).rows,
+        lookup(owned, sizes, "shelf").withColumn("pull", visits / F.col("all_followers")),
+    )
+    offered = lookup(_top_ranks(interests, F.col("owned") + count), ranked, ["shelf", "rank"], "inner")
+    new = offered.select(*_PAIR).distinct().join(training, _PAIR, "left_anti")
+    pulls = lookup(lookup(new, shelved, "product_id"), interests, ["user_id", "shelf"], "inner")
+    return pulls.groupBy(*_PAIR, "followers").agg((F.col("followers") * F.sum("pull")).alias("score"))
+
+
+def _shelf(kind: str, number: Column) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), number.cast("bigint").alias("number"))
+
+
+def _top_ranks(interests: DataFrame, how_many: Column) -> DataFrame:
+    """Repeat each user's shelf for its first ranks. A long run is spread in pieces before it is unrolled."""
+    starts = F.explode(F.sequence(F.lit(0), how_many - 1, F.lit(_RANKS_PER_PIECE)))
+    pieces = interests.withColumn("start", starts).hint("rebalance")
+    ranks = F.sequence("start", F.least(F.col("start") + _RANKS_PER_PIECE, how_many) - 1)
     return pieces.select("user_id", "shelf", F.explode(ranks).alias("rank"))
 
 

@@ -10,21 +10,23 @@ from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.shelftide.hotKeyRows"
 
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# What the command line asks for. Results do not depend on any of it, only speed and memory do.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Jobs consist of many steps and streams repeat them, so compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(app_name: str = "shelftide") -> SparkSession:
     """Start or join a session. Master, memory and ``spark.checkpoint.dir`` come from the deployment."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK)
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
 def hot_key_rows(spark: SparkSession) -> int:

@@ -8,17 +8,24 @@ from pyspark.sql import SparkSession
 from shelftide.session import HOT_KEY_ROWS
 from tests.support.exports import Export
 
+# The tests run thousands of tiny Spark jobs, whose cost lies in compiling and describing plans.
+_QUICK_TINY_JOBS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "10000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=_QUICK_TINY_JOBS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        # Thousands of tiny jobs never repay the JVM's optimizing compiler.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         # Far from UTC and not a whole hour, so that any reliance on the session's zone shows.

@@ -30,7 +30,7 @@ def comparisons(request, spark, data_dir, tmp_path_factory):
         assert_matches_sql(COMMANDS[name](session, source), source, name)
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {(test["name"], test["kind"]): pool.submit(compare, **test) for test in selected}
     pool.shutdown(cancel_futures=True)
 
