@@ -13,6 +13,11 @@ def live_products(products: DataFrame, *columns: str | Column) -> DataFrame:
     return live(products).select(F.col("id").alias("product_id"), *columns)
 
 
+def named_products(products: DataFrame) -> DataFrame:
+    """The live products with what a notice shows of them: ``product_name`` and ``product_url``."""
+    return live_products(products, F.col("name").alias("product_name"), F.col("url").alias("product_url"))
+
+
 def live_variants(variants: DataFrame, *columns: str | Column) -> DataFrame:
     """The live variants as ``variant_id`` and the given columns."""
     return live(variants).select(F.col("id").alias("variant_id"), *columns)

@@ -30,7 +30,8 @@ def live_drops(
     history: DataFrame, products: DataFrame, variants: DataFrame, threshold: float = rules.DEFAULT_THRESHOLD
 ) -> DataFrame:
     """The price drops of at least ``threshold`` percent whose product and variant still exist, timed by ``at``."""
-    drops = live(history).where(is_drop(threshold)).select("product_id", F.col("created_at").alias("at"), *_drop_fields())
+    drops = live(history).where(is_drop(threshold))
+    drops = drops.select("product_id", F.col("created_at").alias("at"), *_drop_fields())
     return of_live_products(drops.join(live_variants(variants), "variant_id", "left_semi"), products)
 
 
@@ -99,7 +100,7 @@ class Inspection:
         return Inspection(deep_enough, self.drops.where(F.col("discount_percent") >= threshold))
 
     def fired_drops(self) -> DataFrame:
-        """The drops seen by the updates that pass their product's cooldown, with that update's ``update_id`` and ``at``.
+        """The drops seen by the updates that pass their product's cooldown, each with ``update_id`` and ``at``.
 
         Followers who all have the default alert share one cooldown, so it runs once per product,
         before the rows are multiplied by users.

@@ -40,7 +40,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether each node that has a smaller neighbor has no other neighbor."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    return ends.groupBy("node").agg((F.max("is_high") & (F.count("*") > 1)).alias("is_inner")).where("is_inner").isEmpty()
+    is_inner = (F.max("is_high") & (F.count("*") > 1)).alias("is_inner")
+    return ends.groupBy("node").agg(is_inner).where("is_inner").isEmpty()
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float) -> DataFrame:

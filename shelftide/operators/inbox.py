@@ -30,11 +30,9 @@ def price_drop_notifications(alerts: DataFrame, delivered_at: str) -> DataFrame:
 def restock_notices(stock_history: DataFrame, favorites: DataFrame, products: DataFrame) -> DataFrame:
     """One row per stock change from exactly zero upwards and user who followed its product by then."""
     restocks = live(stock_history).where("previous_stock = 0 AND new_stock > 0")
-    restocks = restocks.select(
-        F.col("id").alias("history_id"), "product_id", "variant_id", "new_stock", F.col("created_at").alias("delivered_at")
-    )
+    restocks = restocks.withColumnsRenamed({"id": "history_id", "created_at": "delivered_at"})
     notices = fan_out(of_live_products(restocks, products), followers(favorites), ["product_id"])
-    return notices.where("followed_at <= delivered_at").withColumn("notification_type", F.lit(BACK_IN_STOCK)).drop("followed_at")
+    return notices.where("followed_at <= delivered_at").withColumn("notification_type", F.lit(BACK_IN_STOCK))
 
 
 def check_single_marks(notifications: DataFrame, requests: DataFrame) -> DataFrame:
@@ -64,7 +62,8 @@ def apply_read_marks(notifications: DataFrame, marks: DataFrame) -> DataFrame:
     """The notification table after :func:`read_marks`."""
     marked = notifications.join(marks.withColumnRenamed("notification_id", "id"), "id", "left")
     is_read = F.when(F.col("marked_at").isNotNull(), True).otherwise(F.col("is_read"))
-    return marked.withColumns({"is_read": is_read, "updated_at": F.greatest("updated_at", "marked_at")}).drop("marked_at")
+    updated_at = F.greatest("updated_at", "marked_at")
+    return marked.withColumns({"is_read": is_read, "updated_at": updated_at}).drop("marked_at")
 
 
 def expire(notifications: DataFrame, as_of: datetime, retention_days: int = rules.RETENTION_DAYS) -> DataFrame:

@@ -39,6 +39,7 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], highest_i
 
     values = {column: updated(f"_new.{column}", column if column in stored.columns else "NULL") for column in replaced}
     values["created_at"] = F.coalesce("created_at", "_new.created_at")
-    known = matched.withColumns({**values, "stored_id": F.col("id"), "outcome": updated("'updated'", "'kept'")}).drop("_new")
+    values |= {"stored_id": F.col("id"), "outcome": updated("'updated'", "'kept'")}
+    known = matched.withColumns(values).drop("_new")
     unknown = with_new_ids(incoming.join(stored.select(*key), key, "left_anti"), highest_id, key)
     return known.unionByName(unknown.withColumn("outcome", F.lit("inserted")), allowMissingColumns=True)

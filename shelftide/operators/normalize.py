@@ -47,7 +47,8 @@ def products(docs: DataFrame) -> DataFrame:
 
 def brands(docs: DataFrame) -> DataFrame:
     """The brands that documents name, with the number of products that ever did."""
-    return _named_by_products(docs, "brandId", F.col("brandName").alias("name"), F.col("brandLogoUrl").alias("logo_url"))
+    fields = F.col("brandName").alias("name"), F.col("brandLogoUrl").alias("logo_url")
+    return _named_by_products(docs, "brandId", *fields)
 
 
 def sellers(docs: DataFrame) -> DataFrame:

@@ -96,6 +96,7 @@ def _step_by_step(alerts: DataFrame, updates: DataFrame) -> list[DataFrame]:
         reached = materialize(offered.where("next IS NOT NULL AND (removed_at IS NULL OR removed_at > next.at)"))
         due = reached.groupBy(*PAIR).agg(F.min("next.at").alias("fired_at"))
         fired.append(due.withColumnRenamed("fired_at", "at"))
-        resumed = lookup(reached, due, PAIR).withColumn("at", F.greatest("at", just_after(F.col("fired_at") + cooldown())))
+        rested_at = just_after(F.col("fired_at") + cooldown())
+        resumed = lookup(reached, due, PAIR).withColumn("at", F.greatest("at", rested_at))
         waiting = materialize(resumed.select(*waiting.columns))
     return fired

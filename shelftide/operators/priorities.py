@@ -26,7 +26,8 @@ def standing_priorities(products: DataFrame, favorites: DataFrame, listed: DataF
     known = live_products(products, "external_id").join(followed_products(favorites), "product_id", "left")
     is_ranked = is_followed = F.col("is_followed").isNotNull()
     if listed is not None:
-        known = known.join(listed.select("external_id", F.lit(True).alias("is_listed")).distinct(), "external_id", "left")
+        listed = listed.select("external_id", F.lit(True).alias("is_listed")).distinct()
+        known = known.join(listed, "external_id", "left")
         is_ranked = is_followed | F.col("is_listed")
     return known.where(is_ranked).select(
         "external_id",
@@ -87,7 +88,8 @@ def schedule(priorities: DataFrame, responses: DataFrame, batch_size: int = rule
     """
     tiered = priorities.withColumn("tier", tier()).withColumn("interval_minutes", tier_minutes(F.col("tier") == "high"))
     fetches = responses.where("kind = 'product'").groupBy(F.col("target_id").alias("external_id"))
-    waiting = tiered.where("tier = 'regular'").join(fetches.agg(F.max("fetched_at").alias("tried_at")), "external_id", "left")
+    last_tries = fetches.agg(F.max("fetched_at").alias("tried_at"))
+    waiting = tiered.where("tier = 'regular'").join(last_tries, "external_id", "left")
     batch = waiting.orderBy(F.asc_nulls_first("tried_at"), F.desc("priority"), "external_id").limit(batch_size)
     flagged = tiered.join(F.broadcast(batch.select("external_id", F.lit(True).alias("is_due"))), "external_id", "left")
     return flagged.withColumn("in_next_batch", F.expr("tier = 'high' OR is_due IS TRUE")).drop("is_due")

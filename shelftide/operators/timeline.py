@@ -94,18 +94,17 @@ class Timeline:
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "Timeline":
         """Order rows by the ``order`` columns, ascending with nulls first, within each ``key``.
 
-        The rows are counted and sampled here and read again later, so pass a table scan or a
-        materialized result. Rows that are equal in key and order stay in one slice: drop copies first.
+        The rows are sampled here and read again later, so pass a table scan or a materialized
+        result. Rows that are equal in key and order stay in one slice: drop copies first.
         """
-        cuts = _cut_points(rows, key, order)
-        hottest = cuts and cuts.select(F.size("_cuts").alias("cuts")).orderBy(F.desc("cuts")).first()
-        if not hottest:
+        slice_rows, most_slices = _plan_slices(rows, key)
+        if most_slices < 2:
             return cls(rows, key, order, False)
         # There are fewer cut points than slices, whose number the shuffle width fixes.
-        sliced = rows.withColumn("_key", F.struct(*key)).join(F.broadcast(cuts), "_key", "left")
+        cuts = F.broadcast(_cut_points(rows, key, order, slice_rows))
+        sliced = rows.withColumn("_key", F.struct(*key)).join(cuts, "_key", "left").withColumn("_slice", F.lit(0))
         # A binary search for the number of cut points at or before each row.
-        sliced = sliced.withColumn("_slice", F.lit(0))
-        for bit in reversed(range(hottest.cuts.bit_length())):
+        for bit in range(most_slices.bit_length(), -1, -1):
             is_past = F.get("_cuts", F.col("_slice") + (2**bit - 1)) <= F.struct(*order)
             sliced = sliced.withColumn("_slice", F.col("_slice") + F.when(is_past, 2**bit).otherwise(0))
         return cls(sliced.select(*rows.columns, *_SLICE), key, order, True)
@@ -157,16 +156,21 @@ def with_next_event(probes: DataFrame, events: DataFrame, key: Sequence[str], at
     return timeline.rows.where("NOT _is_event").select(*probes.columns, name)
 
 
-def _cut_points(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """For each key of about two slices or more, the ascending points at which to cut it."""
+def _plan_slices(rows: DataFrame, key: Sequence[str]) -> tuple[float, int]:
+    """How many rows a slice is to hold, and about how many slices that makes of the largest key."""
     spark = rows.sparkSession
-    total = rows.count()
+    fraction = min(1.0, _SAMPLES_PER_SLICE / hot_key_rows(spark))
+    sizes = rows.sample(fraction, seed=1).groupBy(*key).agg((F.count("*") / fraction).alias("rows"))
+    total, largest = (size or 0 for size in sizes.agg(F.sum("rows"), F.max("rows")).first())
     slice_rows = max(hot_key_rows(spark), total / (_SLICES_PER_PARTITION * shuffle_partitions(spark)))
-    if total < 2 * slice_rows:
-        return None
+    return slice_rows, int(largest / slice_rows)
+
+
+def _cut_points(rows: DataFrame, key: Sequence[str], order: Sequence[str], slice_rows: float) -> DataFrame:
+    """For each key of about two slices or more, the ascending points at which to cut it."""
     step = min(_SAMPLES_PER_SLICE, int(slice_rows))
-    sample = rows.select(F.struct(*key).alias("_key"), F.struct(*order).alias("point")).sample(step / slice_rows, 0)
-    points = sample.groupBy("_key").agg(F.sort_array(F.collect_list("point")).alias("points"))
+    sample = rows.sample(step / slice_rows, seed=1).groupBy(F.struct(*key).alias("_key"))
+    points = sample.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("points"))
     return materialize(
         points.where(F.size("points") >= 2 * step).select(
             "_key",

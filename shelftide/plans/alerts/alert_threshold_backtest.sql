@@ -15,7 +15,9 @@ admitted AS (
 ),
 alerts AS (
     SELECT *
-    FROM drops JOIN admitted USING (threshold, cooldown_hours, product_id, created_at) JOIN {{followers}} USING (product_id)
+    FROM drops
+    JOIN admitted USING (threshold, cooldown_hours, product_id, created_at)
+    JOIN {{followers}} USING (product_id)
 )
 SELECT threshold, cooldown_hours, count(DISTINCT (product_id, created_at)) FILTER (user_id IS NOT NULL) AS firings,
        count(user_id) AS alerts, count(DISTINCT user_id) AS users_reached

@@ -1,7 +1,9 @@
 WITH RECURSIVE in_force AS (
-    SELECT user_id, product_id, received_at, superseded_at, unnest(alerts) AS alert, generate_subscripts(alerts, 1) AS age
+    SELECT user_id, product_id, received_at, superseded_at,
+           unnest(alerts) AS alert, generate_subscripts(alerts, 1) AS age
     FROM (
-        SELECT *, lead(received_at, 1, 'infinity') OVER (PARTITION BY user_id, product_id ORDER BY step) AS superseded_at
+        SELECT *,
+               lead(received_at, 1, 'infinity') OVER (PARTITION BY user_id, product_id ORDER BY step) AS superseded_at
         FROM {{alert_queues}}
     )
 ),

@@ -1,5 +1,6 @@
 WITH RECURSIVE due AS (
-    SELECT user_id, id AS history_id, product_id, variant_id, -change_percent AS discount_percent, created_at AS alerted_at
+    SELECT user_id, id AS history_id, product_id, variant_id, -change_percent AS discount_percent,
+           created_at AS alerted_at
     FROM {{live_price_changes}} JOIN {{followers}} USING (product_id)
     WHERE change_percent <= -10 AND created_at >= followed_at
 ),

@@ -25,9 +25,8 @@ def restart_state_rebuild(spark: SparkSession, source: str, target: str | None =
     """
     store = Store.for_job(spark, source, target)
     favorites, products = store.read("user_favorites"), store.read("products")
-    store.commit(
-        replace={"price_alerts": default_alerts(favorites), "crawl_priorities": standing_priorities(products, favorites)}
-    )
+    priorities = standing_priorities(products, favorites)
+    store.commit(replace={"price_alerts": default_alerts(favorites), "crawl_priorities": priorities})
     ranked = live_products(products, "external_id", F.lit(rules.FAVORITE_PRIORITY).alias("priority"))
     return (
         store.read("price_alerts")
@@ -51,12 +50,13 @@ def alert_request_job(spark: SparkSession, source: str, target: str | None = Non
         .join(added.select("request_id", F.lit(True).alias("favorite_added")), "request_id", "left")
         .fillna({"favorite_added": False})
     )
+    refused = book.outcomes().where("outcome NOT IN ('created', 'deleted')")
     store.commit(
         replace={"price_alerts": book.remaining()},
         append={
             "user_favorites": with_new_ids(favorites, store.highest_id("user_favorites"), ["request_id"]),
             OUTCOMES: outcomes,
-            REFUSED: book.outcomes().where("outcome NOT IN ('created', 'deleted')").withColumnRenamed("outcome", "reason"),
+            REFUSED: refused.withColumnRenamed("outcome", "reason"),
         },
     )
     return store.read(OUTCOMES).select("request_id", "outcome", "favorite_added", "alerts_after")

@@ -33,6 +33,7 @@ from shelftide.plans.analysis.statistics import (
 )
 from shelftide.plans.analysis.trends import (
     category_brand_price_trends,
+    category_price_index,
     daily_price_trend,
     daily_stock_trend,
     product_price_history,
@@ -46,6 +47,7 @@ __all__ = [
     "approx_rolling_repriced_variants",
     "biggest_price_drops",
     "category_brand_price_trends",
+    "category_price_index",
     "daily_inventory_value",
     "daily_price_trend",
     "daily_stock_trend",

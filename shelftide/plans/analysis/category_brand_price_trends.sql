@@ -1,6 +1,6 @@
 WITH changes AS (
-    SELECT date_trunc('week', h.created_at)::DATE AS week_start, category_id, brand_external_id, product_id, change_percent,
-           unnest(['category_brand', 'category', 'brand', 'all']) AS grain
+    SELECT date_trunc('week', h.created_at)::DATE AS week_start, category_id, brand_external_id, product_id,
+           change_percent, unnest(['category_brand', 'category', 'brand', 'all']) AS grain
     FROM price_histories h JOIN products p ON p.id = h.product_id
     WHERE h.deleted_at IS NULL AND p.deleted_at IS NULL AND change_percent IS NOT NULL
 )

@@ -72,7 +72,8 @@ def approx_rolling_repriced_variants(
     """Store one sketch of the repriced variants per day, and estimate from these how many each span of days saw."""
     store = Store.for_job(spark, source, target)
     by_day = store.live("price_histories").groupBy(F.to_date("created_at").alias("change_date"))
-    sketches = by_day.agg(F.count("*").alias("change_count"), F.hll_sketch_agg("variant_id", _SKETCH_BITS).alias("variants"))
+    variants = F.hll_sketch_agg("variant_id", _SKETCH_BITS).alias("variants")
+    sketches = by_day.agg(F.count("*").alias("change_count"), variants)
     store.commit(replace={DAILY_SKETCHES: sketches})
     return rolling_estimates(store.read(DAILY_SKETCHES), spans)
 

@@ -77,7 +77,8 @@ def analyze(store: Store, as_of: datetime) -> None:
         return
     products = materialize(_movements(store, as_of))
     lists = {name: finding.strongest(products) for name, finding in MOVEMENTS.items()}
-    lists["trending"] = TRENDING.strongest(products.where("is_active")).withColumn("priority", F.lit(rules.TRENDING_PRIORITY))
+    trending = TRENDING.strongest(products.where("is_active"))
+    lists["trending"] = trending.withColumn("priority", F.lit(rules.TRENDING_PRIORITY))
     findings = materialize(
         union_all(rows.select(now.alias("as_of"), F.lit(name).alias("finding"), "*") for name, rows in lists.items())
     )
@@ -104,5 +105,5 @@ def _movements(store: Store, as_of: datetime) -> DataFrame:
         F.avg("change_quantity").alias("avg_stock_change"),
         F.max(F.when(is_recent, F.col("change_quantity"))).alias("largest_recent_restock"),
     )
-    products = store.read("products").select(F.col("id").alias("product_id"), "external_id", "is_active", "favorite_count")
+    products = store.read("products").selectExpr("id AS product_id", "external_id", "is_active", "favorite_count")
     return products.join(prices, "product_id", "left").join(stocks, "product_id", "left")

@@ -1,4 +1,5 @@
-SELECT id AS history_id, variant_id, new_price, median_price, if(new_price > 5 * median_price, 'high', 'low') AS direction
+SELECT id AS history_id, variant_id, new_price, median_price,
+       if(new_price > 5 * median_price, 'high', 'low') AS direction
 FROM (
     SELECT *, median(new_price) OVER (PARTITION BY variant_id) AS median_price
     FROM price_histories

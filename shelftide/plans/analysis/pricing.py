@@ -29,7 +29,7 @@ def variant_price_intervals(spark: SparkSession, source: str) -> DataFrame:
         .add(price_before=last_before("new_price"))
         .where("NOT price_before <=> new_price")
         .add(valid_to=first_after("created_at"))
-        .rows.select("variant_id", F.col("created_at").alias("valid_from"), "valid_to", F.col("new_price").alias("price"))
+        .rows.selectExpr("variant_id", "created_at AS valid_from", "valid_to", "new_price AS price")
     )
 
 
@@ -77,7 +77,8 @@ def discount_claim_audit(
         .groupBy("variant_id")
         .agg(F.min(F.least(*charged)).alias("lowest_price"), F.max(F.greatest(*charged)).alias("highest_price"))
     )
-    claims = live_variants(store.read("variants"), "price", "original_price").where("original_price > price AND price > 0")
+    variants = live_variants(store.read("variants"), "price", "original_price")
+    claims = variants.where("original_price > price AND price > 0")
     return (
         claims.join(extremes, "variant_id", "left")
         .withColumn("lowest_price", F.least("lowest_price", "price"))
@@ -101,7 +102,8 @@ def price_glitches(spark: SparkSession, source: str, factor: float = 5.0, min_ch
     """
     history = Store(spark, source).live("price_histories").where("new_price IS NOT NULL")
     counts = materialize(history.groupBy("variant_id", "new_price").agg(F.count("*").alias("same")))
-    ranked = Timeline.of(counts, ["variant_id"], ["new_price"]).add(lower=sum_before("same"), higher=sum_after("same")).rows
+    by_price = Timeline.of(counts, ["variant_id"], ["new_price"])
+    ranked = by_price.add(lower=sum_before("same"), higher=sum_after("same")).rows
     total = F.col("lower") + F.col("same") + F.col("higher")
     middle = ranked.where((total >= min_changes) & (2 * F.greatest("lower", "higher") <= total))
     medians = middle.groupBy("variant_id").agg(F.avg("new_price").alias("median_price"))

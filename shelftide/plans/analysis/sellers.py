@@ -14,8 +14,9 @@ def seller_scorecard(spark: SparkSession, source: str) -> DataFrame:
     """Each seller's range, rating (weighted by the number of ratings), availability, audience and pricing."""
     store = Store(spark, source)
     products = live_products(store.read("products"), SELLER, "rating", "rating_count").where(F.col(SELLER).isNotNull())
+    is_sold_out = F.col("stock_count") <= 0
     variants = store.live("variants").groupBy("product_id")
-    variants = variants.agg(F.count("*").alias("variant_count"), F.count_if(F.col("stock_count") <= 0).alias("sold_out_count"))
+    variants = variants.agg(F.count("*").alias("variant_count"), F.count_if(is_sold_out).alias("sold_out_count"))
     is_sudden = F.col("change_percent") < rules.SUDDEN_DROP_PERCENT
     moves = store.live("price_histories").groupBy("product_id")
     moves = moves.agg(F.count("*").alias("price_changes"), F.count_if(is_sudden).alias("sudden_drops"))

@@ -43,8 +43,11 @@ def price_stats(spark: SparkSession, source: str) -> DataFrame:
 
 def favorite_stats(spark: SparkSession, source: str) -> DataFrame:
     """The number of favorites and of users who have any."""
-    favorites = Store(spark, source).live("user_favorites")
-    return favorites.agg(F.count("*").alias("total_favorites"), F.count_distinct("user_id").alias("users_with_favorites"))
+    return (
+        Store(spark, source)
+        .live("user_favorites")
+        .agg(F.count("*").alias("total_favorites"), F.count_distinct("user_id").alias("users_with_favorites"))
+    )
 
 
 def biggest_price_drops(

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelftide import rules
 from shelftide.functions import times
 from shelftide.functions.measures import is_drop, trend_summary
-from shelftide.operators.catalog import live_products
+from shelftide.operators.catalog import live_products, live_variants
 from shelftide.operators.timeline import Timeline, count_after
 from shelftide.sources.store import Store
 
@@ -55,7 +55,11 @@ def category_brand_price_trends(spark: SparkSession, source: str) -> DataFrame:
         store.live("price_histories")
         .where("change_percent IS NOT NULL")
         .groupBy("product_id", times.week_start("created_at").alias("week_start"))
-        .agg(F.count("*").alias("changes"), F.count_if(is_drop()).alias("drops"), F.sum("change_percent").alias("percents"))
+        .agg(
+            F.count("*").alias("changes"),
+            F.count_if(is_drop()).alias("drops"),
+            F.sum("change_percent").alias("percents"),
+        )
     )
     week, category, brand = "week_start", "category_id", "brand_external_id"
     grains = {"category_brand": [category, brand], "category": [category], "brand": [brand], "all": []}
@@ -75,6 +79,31 @@ def category_brand_price_trends(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def category_price_index(spark: SparkSession, source: str) -> DataFrame:
+    """Each category's price level at the close of every day with a change, where 100 is the level before the first.
+
+    It is the geometric mean over the category's live variants, changed or not. Unlike a mean of
+    percentages it comes back to where it was when a promotion ends or a mistyped price is corrected.
+    """
+    store = Store(spark, source)
+    products = live_products(store.read("products"), "category_id").where("category_id IS NOT NULL")
+    basket = live_variants(store.read("variants"), "product_id").join(products, "product_id").drop("product_id")
+    moves = (
+        store.live("price_histories")
+        .where("previous_price > 0 AND new_price > 0")
+        .select("variant_id", "created_at", "previous_price", "new_price")
+        .distinct()
+        .join(basket, "variant_id")
+        .groupBy("category_id", F.to_date("created_at").alias("index_date"))
+        .agg(F.count("*").alias("change_count"), F.expr("sum(ln(new_price / previous_price)) AS growth"))
+    )
+    sizes = basket.groupBy("category_id").agg(F.count("*").alias("variant_count"))
+    # A category has at most one row per day by now.
+    growth = F.sum("growth").over(Window.partitionBy("category_id").orderBy("index_date"))
+    level = (100 * F.exp(growth / F.col("variant_count"))).alias("price_index")
+    return moves.join(sizes, "category_id").select("category_id", "index_date", "variant_count", "change_count", level)
+
+
 def _newest_first(history: DataFrame, product_ids: Sequence[int], *values: str) -> DataFrame:
     if product_ids:
         history = history.where(F.col("product_id").isin(*product_ids))

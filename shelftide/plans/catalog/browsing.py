@@ -16,7 +16,7 @@ def category_directory(spark: SparkSession, source: str) -> DataFrame:
     """Every live category with the name of its parent and the ids of its children."""
     categories = Store(spark, source).live("categories")
     parents = categories.select(F.col("id").alias("parent_id"), F.col("name").alias("parent_name"))
-    children = categories.where("parent_id IS NOT NULL").select(F.col("id").alias("child"), F.col("parent_id").alias("id"))
+    children = categories.where("parent_id IS NOT NULL").selectExpr("id AS child", "parent_id AS id")
     children = children.groupBy("id").agg(F.sort_array(F.collect_list("child")).alias("child_ids"))
     return (
         categories.join(parents, "parent_id", "left")
@@ -83,8 +83,9 @@ def product_detail(spark: SparkSession, source: str) -> DataFrame:
         return store.live(table).groupBy("product_id").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(table))
 
     def documented_ids(items: str, name: str) -> DataFrame:
-        named = docs.select(F.col("id").alias("external_id"), F.explode(f"{items}.id").alias("item")).where("item != ''")
-        return named.groupBy("external_id").agg(F.sort_array(F.collect_set("item")).alias(name))
+        named = docs.select(F.col("id").alias("external_id"), F.explode(f"{items}.id").alias("item"))
+        distinct = named.where("item != ''").distinct()
+        return distinct.groupBy("external_id").agg(F.sort_array(F.collect_list("item")).alias(name))
 
     def names(entities: DataFrame, role: str) -> DataFrame:
         return entities.select(F.col("external_id").alias(f"{role}_external_id"), F.col("name").alias(f"{role}_name"))

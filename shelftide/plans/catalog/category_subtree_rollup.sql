@@ -1,5 +1,5 @@
 WITH walks AS {{category_walks}},
-members AS (SELECT top_id, p.id AS product_id FROM walks JOIN products p USING (category_id) WHERE p.deleted_at IS NULL),
+members AS (SELECT top_id, id AS product_id FROM walks JOIN products USING (category_id) WHERE deleted_at IS NULL),
 fans AS (SELECT top_id, user_id FROM members JOIN {{followers}} USING (product_id)),
 moves AS (SELECT top_id, change_percent FROM members JOIN price_histories USING (product_id) WHERE deleted_at IS NULL)
 SELECT id AS category_id,

@@ -11,7 +11,7 @@ SELECT p.id AS product_id, p.external_id, p.name,
              WHERE i.product_id = p.id AND i.deleted_at IS NULL ORDER BY i.id) AS images,
        ARRAY(SELECT {id: v.id, external_id: v.external_id, price: v.price, stock_count: v.stock_count} FROM variants v
              WHERE v.product_id = p.id AND v.deleted_at IS NULL ORDER BY v.id) AS variants,
-       ARRAY(SELECT x.id FROM video_ids x WHERE x.product = p.external_id AND x.id != '' ORDER BY x.id) AS video_ids,
-       ARRAY(SELECT x.id FROM attribute_ids x WHERE x.product = p.external_id AND x.id != '' ORDER BY x.id) AS attribute_ids
+       ARRAY(SELECT x.id FROM video_ids x WHERE product = p.external_id AND x.id != '' ORDER BY 1) AS video_ids,
+       ARRAY(SELECT x.id FROM attribute_ids x WHERE product = p.external_id AND x.id != '' ORDER BY 1) AS attribute_ids
 FROM products p
 WHERE p.deleted_at IS NULL

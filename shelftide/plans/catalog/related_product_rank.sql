@@ -12,7 +12,8 @@ ranks AS (
            0.15::DOUBLE / r.n + 0.85::DOUBLE * coalesce(passed.score, 0)
                + 0.85::DOUBLE / r.n * sum(if(r.out_links = 0, r.score, 0)) OVER ()
     FROM ranks r
-    LEFT JOIN (SELECT b, sum(score / out_links) AS score FROM ranks JOIN links ON a = node GROUP BY b) passed ON b = r.node
+    LEFT JOIN (SELECT b, sum(score / out_links) AS score FROM ranks JOIN links ON a = node GROUP BY b) passed
+        ON b = r.node
     WHERE r.step < 20
 )
 SELECT node AS external_id, in_links, score FROM ranks WHERE step = 20

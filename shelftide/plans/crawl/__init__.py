@@ -1,6 +1,11 @@
 """From raw marketplace responses to the catalog, and what to fetch next."""
 
-from shelftide.plans.crawl.changes import price_change_detection, product_field_changes, stock_change_detection
+from shelftide.plans.crawl.changes import (
+    price_change_detection,
+    product_field_changes,
+    stock_change_detection,
+    vanished_variants,
+)
 from shelftide.plans.crawl.cycle import scheduled_crawl_feedback
 from shelftide.plans.crawl.discovery import category_sync, listing_discovery, on_demand_crawl
 from shelftide.plans.crawl.documents import (
@@ -14,7 +19,7 @@ from shelftide.plans.crawl.documents import (
     variant_attribute_links,
 )
 from shelftide.plans.crawl.ingest import product_crawl_ingest, product_update_records
-from shelftide.plans.crawl.monitoring import crawl_freshness, crawl_health_hourly
+from shelftide.plans.crawl.monitoring import crawl_freshness, crawl_health_hourly, crawl_retry_queue
 from shelftide.plans.crawl.scheduling import crawl_priority_schedule, priority_request_validation
 from shelftide.plans.crawl.upserts import image_upsert, product_upsert, variant_upsert
 
@@ -26,6 +31,7 @@ __all__ = [
     "crawl_freshness",
     "crawl_health_hourly",
     "crawl_priority_schedule",
+    "crawl_retry_queue",
     "image_upsert",
     "listing_discovery",
     "on_demand_crawl",
@@ -41,6 +47,7 @@ __all__ = [
     "scheduled_crawl_feedback",
     "seller_dimension",
     "stock_change_detection",
+    "vanished_variants",
     "variant_attribute_links",
     "variant_upsert",
 ]

@@ -13,7 +13,8 @@ SELECT c.external_id, c.id AS stored_id, 'kept' AS outcome, c.name, c.descriptio
 FROM categories c LEFT JOIN categories parent ON parent.id = c.parent_id
 WHERE c.deleted_at IS NOT NULL OR c.external_id NOT IN (SELECT external_id FROM listed)
 UNION ALL
-SELECT external_id, c.id, if(c.id IS NULL, 'inserted', 'updated'), coalesce(json_extract_string(item, '$.name'), ''), '',
+SELECT external_id, c.id, if(c.id IS NULL, 'inserted', 'updated'),
+       coalesce(json_extract_string(item, '$.name'), ''), '',
        json_extract_string(item, '$.parentId'), coalesce(json_extract_string(item, '$.level')::INT, 0), true
 FROM listed LEFT JOIN categories c USING (external_id)
 WHERE c.deleted_at IS NULL

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftide.operators import changes, normalize
-from shelftide.operators.catalog import without_deleted_products
+from shelftide.operators.catalog import live_products, live_variants, without_deleted_products
 from shelftide.operators.timeline import Timeline, last_before
 from shelftide.plans.crawl.documents import read_documents
 from shelftide.sources.responses import CRAWL_ORDER
@@ -51,6 +51,30 @@ def product_field_changes(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def vanished_variants(spark: SparkSession, source: str) -> DataFrame:
+    """The live variants that their product's latest document no longer lists, and when the crawl last saw them.
+
+    Upserts leave such variants as they are, so their price and stock go stale unless someone retires them.
+    """
+    store = Store(spark, source)
+    turn = F.struct(*CRAWL_ORDER).alias("turn")
+    # Each document is a sighting of each of its variants, and (as null) of the product itself.
+    sighted = F.explode(F.array_append("variants.id", F.lit(None))).alias("variant_external_id")
+    sightings = read_documents(spark, source).select(F.col("id").alias("product_external_id"), sighted, turn)
+    last_seen = materialize(sightings.groupBy(*changes.VARIANT).agg(F.max("turn").alias("seen")))
+
+    crawls = last_seen.where("variant_external_id IS NULL").selectExpr("product_external_id", "seen AS crawled")
+    products = live_products(store.read("products"), F.col("external_id").alias("product_external_id"))
+    external_id = F.col("external_id").alias("variant_external_id")
+    variants = live_variants(store.read("variants"), "product_id", external_id, "price", "stock_count")
+    return (
+        variants.join(products.join(crawls, "product_external_id"), "product_id")
+        .join(last_seen, list(changes.VARIANT), "left")
+        .where("seen IS DISTINCT FROM crawled")
+        .selectExpr(*variants.columns, "seen.fetched_at AS last_seen_at", "crawled.fetched_at AS last_crawled_at")
+    )
+
+
 def _detected_changes(spark: SparkSession, source: str) -> DataFrame:
     store = Store(spark, source)
     products = store.read("products")

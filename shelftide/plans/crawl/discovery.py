@@ -31,8 +31,9 @@ def category_sync(spark: SparkSession, source: str, target: str | None = None) -
     by_external_id = merged.select(F.col("external_id").alias("parent_external_id"), F.col("id").alias("listed_parent"))
     by_id = merged.select(F.col("id").alias("parent_id"), F.col("external_id").alias("stored_parent"))
     parent_id = F.when(F.col("outcome") == "kept", F.col("parent_id")).otherwise(F.col("listed_parent"))
+    linked = merged.join(by_external_id, "parent_external_id", "left").withColumn("parent_id", parent_id)
     store.commit(
-        replace={"categories": merged.join(by_external_id, "parent_external_id", "left").withColumn("parent_id", parent_id)},
+        replace={"categories": linked},
         append={REFUSED_CATEGORY_LISTS: newly_refused(store, REFUSED_CATEGORY_LISTS, lists)},
     )
     parent = F.coalesce("parent_external_id", F.when(F.col("outcome") == "kept", F.col("stored_parent")))
@@ -87,7 +88,7 @@ def on_demand_crawl(spark: SparkSession, source: str, target: str | None = None)
         F.col("external_id").alias("target_id"),
         F.col("received_at").alias("at"),
     )
-    fetches = responses.where("target_id IS NOT NULL").select("kind", "target_id", F.col("fetched_at").alias("at"), "fetch_id")
+    fetches = responses.where("target_id IS NOT NULL").selectExpr("kind", "target_id", "fetched_at AS at", "fetch_id")
     served = with_next_event(*materialize_all(asked, fetches.distinct()), ["kind", "target_id"], "at", "next")
     served = materialize(served.withColumn("fetch_id", F.when(F.col("is_valid"), F.col("next.fetch_id"))))
 
@@ -112,5 +113,6 @@ def on_demand_crawl(spark: SparkSession, source: str, target: str | None = None)
         )
     )
     yielded = answers.select("fetch_id", "product_ids").distinct()
-    store.commit(replace={REQUESTED_PRODUCTS: yielded.select("fetch_id", F.explode("product_ids").alias("external_id"))})
+    to_save = yielded.select("fetch_id", F.explode("product_ids").alias("external_id"))
+    store.commit(replace={REQUESTED_PRODUCTS: to_save})
     return answers

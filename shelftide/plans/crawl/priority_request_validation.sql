@@ -6,6 +6,7 @@ WITH checked AS (
     FROM api_requests
     WHERE route = 'set_priority'
 )
-SELECT request_id, external_id, priority, outcome, outcome = 'accepted'
-       AND row_number() OVER (PARTITION BY external_id, outcome ORDER BY received_at DESC, request_id DESC) = 1 AS is_last
+SELECT request_id, external_id, priority, outcome,
+       row_number() OVER (PARTITION BY external_id, outcome ORDER BY received_at DESC, request_id DESC) = 1
+           AND outcome = 'accepted' AS is_last
 FROM checked

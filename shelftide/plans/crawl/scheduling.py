@@ -63,7 +63,8 @@ def plan_crawls(store: Store, tiers: Sequence[str], until: datetime | None = Non
     requests = requests_to(log("api_requests", "received_at"), "set_priority")
     requests = priorities.check_priority_requests(requests, products)
 
-    settings = [priorities.message_priorities(messages.where("reason IS NULL")), priorities.request_priorities(requests)]
+    readable = messages.where("reason IS NULL")
+    settings = [priorities.message_priorities(readable), priorities.request_priorities(requests)]
     if store.has(PRIORITIES_TOPIC):
         # What this store's own analysis has published counts at once, without a detour through the broker.
         published = log(PRIORITIES_TOPIC, "published_at").withColumn("msg_offset", F.lit(None).cast("bigint"))

@@ -31,7 +31,8 @@ def category_classifier(spark: SparkSession, source: str, target: str | None = N
 
     sightings = _words(training).groupBy("word", "category_id").agg(F.count("*").alias("products"))
     exclusiveness = F.max("products") / (F.sum("products") + _DOUBT)
-    votes = sightings.groupBy("word").agg(_top("category_id", "products").alias("choice"), (exclusiveness**2).alias("weight"))
+    choice = _top("category_id", "products").alias("choice")
+    votes = sightings.groupBy("word").agg(choice, (exclusiveness**2).alias("weight"))
     # Decimals add up the same in any order, so equal texts always get the same category.
     tallies = (
         lookup(_words(asked), votes, "word", "inner")

@@ -21,7 +21,9 @@ _MIN_CHANGES = 5
 _SEEDS = (1, 2, 3)
 
 
-def pricing_behavior_clusters(spark: SparkSession, source: str, target: str | None = None, clusters: int = 4) -> DataFrame:
+def pricing_behavior_clusters(
+    spark: SparkSession, source: str, target: str | None = None, clusters: int = 4
+) -> DataFrame:
     """Group the products with enough history by how often their price rises, how often it drops, and how far it moves.
 
     All three features lie between 0 and 1, since a move counts as 100% at most.

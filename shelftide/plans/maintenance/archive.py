@@ -32,14 +32,15 @@ class Archive:
         """Add those history rows that the archive lacks, so a load may be repeated or may have stopped halfway."""
         rows = rows.withColumn("change_date", F.to_date("created_at"))
         if self._folder.has(f"measure={measure}"):
-            low, high, first, last = rows.agg(F.min("id"), F.max("id"), F.min("change_date"), F.max("change_date")).first()
-            # The dates prune folders and the ids prune row groups, so little of the archive is read.
-            nearby = self.read(measure).where(F.col("id").between(low, high) & F.col("change_date").between(first, last))
-            rows = rows.join(nearby.select("id"), "id", "left_anti")
+            # The span of dates prunes folders and that of ids prunes row groups, so little of the archive is read.
+            spans = rows.agg(F.min("id"), F.max("id"), F.min("change_date"), F.max("change_date")).first()
+            is_nearby = F.col("id").between(*spans[:2]) & F.col("change_date").between(*spans[2:])
+            rows = rows.join(self.read(measure).where(is_nearby).select("id"), "id", "left_anti")
         writer = rows.hint("rebalance", "change_date").write.mode("append").partitionBy("change_date")
         # Tasks publish their own files. Otherwise those of a stopped load would stay hidden from
         # the comparison above, and then be published along with the next load's.
-        writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(self._folder.path(f"measure={measure}"))
+        writer = writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+        writer.parquet(self._folder.path(f"measure={measure}"))
 
 
 def history_daily_archive(spark: SparkSession, source: str, target: str | None = None, loads: int = 2) -> DataFrame:

@@ -33,7 +33,8 @@ def history_chain_audit(spark: SparkSession, source: str) -> DataFrame:
     suspects = chained.withColumn("link", link).where("link IS NOT NULL OR later = 0")
 
     variants = live_variants(store.read("variants"), F.struct("price", "stock_count").alias("variant"))
-    is_stale = "later = 0 AND variant IS NOT NULL AND NOT IF(measure = 'price', variant.price, variant.stock_count) <=> new"
+    shown = "IF(measure = 'price', variant.price, variant.stock_count)"
+    is_stale = f"later = 0 AND variant IS NOT NULL AND {shown} IS DISTINCT FROM new"
     problems = F.array_compact(F.array("link", F.when(F.expr(is_stale), "stale_variant")))
     broken = suspects.join(variants, "variant_id", "left").withColumn("problem", F.explode(problems))
     incomplete = changes.where(~is_complete).withColumn("problem", F.lit("incomplete"))
@@ -45,14 +46,15 @@ def store_integrity_audit(spark: SparkSession, source: str) -> DataFrame:
     store = Store(spark, source)
     relations = {f"{table}.{column}": (table, column, target) for table, column, target in FOREIGN_KEYS}
     pointers = union_all(
-        store.live(table).select(F.lit(name).alias("relation"), F.lit(target).alias("target"), F.col(column).alias("id"))
+        store.live(table).selectExpr(f"'{name}' AS relation", f"'{target}' AS target", f"{column} AS id")
         for name, (table, column, target) in relations.items()
     )
     targets = union_all(
         store.read(target).select(F.lit(target).alias("target"), "id", F.col("deleted_at").isNull().alias("is_live"))
         for target in sorted({target for _, _, target in FOREIGN_KEYS})
     )
-    followed = pointers.groupBy("relation", "target", "id").agg(F.count("*").alias("rows")).join(targets, ["target", "id"], "left")
+    counted = pointers.groupBy("relation", "target", "id").agg(F.count("*").alias("rows"))
+    followed = counted.join(targets, ["target", "id"], "left")
     cases = {
         "live_rows": "true",
         "null_refs": "id IS NULL",

@@ -3,6 +3,7 @@
 from shelftide.plans.notifications.feeds import (
     back_in_stock_notifications,
     new_product_notifications,
+    notification_fatigue,
     notification_feed,
     notification_pages,
     unread_counts,
@@ -13,6 +14,7 @@ __all__ = [
     "back_in_stock_notifications",
     "new_product_notifications",
     "notification_cleanup_job",
+    "notification_fatigue",
     "notification_feed",
     "notification_pages",
     "notification_read_job",

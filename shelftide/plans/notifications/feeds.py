@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelftide.functions.text import query_number
 from shelftide.operators import inbox, normalize, paging
-from shelftide.operators.catalog import cover_images, live_products, live_users
+from shelftide.operators.catalog import cover_images, live_products, live_users, named_products
 from shelftide.operators.joins import fan_out, lookup
 from shelftide.sources.requests import requests_to
 from shelftide.sources.scratch import materialize
@@ -22,7 +22,11 @@ def notification_pages(spark: SparkSession, source: str) -> DataFrame:
     )
     requests = requests_to(store.read("api_requests"), "list_notifications", "list_unread").where("user_id IS NOT NULL")
     requests = requests.select(
-        "request_id", "user_id", unread_only.alias("unread_only"), paging.page_size().alias("page_size"), skipped.alias("skipped")
+        "request_id",
+        "user_id",
+        unread_only.alias("unread_only"),
+        paging.page_size().alias("page_size"),
+        skipped.alias("skipped"),
     )
     lists = F.explode(F.expr("IF(NOT is_read, array(false, true), array(false))")).alias("unread_only")
     items = store.live("notifications").select("user_id", lists, "delivered_at", "id")
@@ -38,6 +42,30 @@ def unread_counts(spark: SparkSession, source: str) -> DataFrame:
     return live_users(store.read("users")).join(unread, "user_id", "left").fillna({"unread_count": 0})
 
 
+def notification_fatigue(spark: SparkSession, source: str) -> DataFrame:
+    """How the share of notifications read, and of repeats, varies with how many a user gets in a day.
+
+    Days are grouped by doubling loads (1, 2 to 3, 4 to 7, ...). A read rate that falls with the
+    load argues for a longer cooldown. A repeat has the text of another one to that user that day.
+    """
+    user_day = ["user_id", "delivery_date"]
+    texts = (
+        Store(spark, source)
+        .live("notifications")
+        .withColumn("delivery_date", F.to_date("delivered_at"))
+        .groupBy(*user_day, "message")
+        .agg(F.count("*").alias("sent"), F.count_if("is_read").alias("read"))
+    )
+    repeats = F.expr("sum(IF(message IS NULL, 0, sent - 1)) AS repeats")
+    loads = texts.groupBy(*user_day).agg(F.sum("sent").alias("sent"), F.sum("read").alias("read"), repeats)
+    return loads.groupBy(F.expr("shiftleft(1L, length(bin(sent)) - 1) AS daily_load_from")).agg(
+        F.count("*").alias("user_days"),
+        F.sum("sent").alias("notifications"),
+        (F.sum("read") / F.sum("sent")).alias("read_share"),
+        (F.sum("repeats") / F.sum("sent")).alias("repeat_share"),
+    )
+
+
 def back_in_stock_notifications(spark: SparkSession, source: str) -> DataFrame:
     """A notice to a product's followers each time one of its sold-out variants came back."""
     return _restock_notices(Store(spark, source)).select(
@@ -49,10 +77,9 @@ def notification_feed(spark: SparkSession, source: str) -> DataFrame:
     """Price-drop and back-in-stock notices in one feed, each with the name, address and picture of its product."""
     store = Store(spark, source)
     columns = ["notification_type", "source_id", "user_id", "product_id", "is_read", "delivered_at"]
-    drops = store.live("notifications").withColumns({"notification_type": F.lit(inbox.PRICE_DROP), "source_id": F.col("id")})
+    drops = store.live("notifications").selectExpr("*", f"'{inbox.PRICE_DROP}' AS notification_type", "id AS source_id")
     restocks = _restock_notices(store).withColumns({"source_id": F.col("history_id"), "is_read": F.lit(False)})
-    products = live_products(store.read("products"), F.col("name").alias("product_name"), F.col("url").alias("product_url"))
-    summaries = products.join(cover_images(store.read("images")), "product_id", "left")
+    summaries = named_products(store.read("products")).join(cover_images(store.read("images")), "product_id", "left")
     feed = lookup(drops.select(columns).union(restocks.select(columns)), summaries, "product_id")
     return feed.select(*columns, "product_name", "product_url", "image_url")
 

@@ -53,8 +53,8 @@ def notification_cleanup_job(
 def clean_up(store: Store, as_of: datetime) -> DataFrame:
     """Commit the notifications with the old ones expired, and return them with their ``outcome``."""
     notifications = inbox.expire(store.read("notifications"), as_of)
-    summary = notifications.agg(moment(as_of).alias("as_of"), F.count_if(F.col("outcome") == "expired").alias("expired"))
-    summary = materialize(summary)
+    expired = F.count_if(F.col("outcome") == "expired").alias("expired")
+    summary = materialize(notifications.agg(moment(as_of).alias("as_of"), expired))
     store.commit(replace={"notifications": notifications}, append={CLEANUPS: summary})
     _log.info("Expired %d notifications", summary.first().expired)
     return notifications

@@ -23,9 +23,13 @@ class KafkaBroker:
 
     def stream(self, topics: Sequence[str], batch_limit: int | None = None) -> DataFrame:
         """Messages from the earliest offset on, or from where the query's checkpoint has come to."""
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": ",".join(topics), "startingOffsets": "earliest"}
-        # A topic may have a single partition, which must not mean a single task.
-        options["minPartitions"] = str(self.spark.sparkContext.defaultParallelism)
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": ",".join(topics),
+            "startingOffsets": "earliest",
+            # A topic may have a single partition, which must not mean a single task.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+        }
         if batch_limit:
             options["maxOffsetsPerTrigger"] = str(batch_limit)
         return from_kafka_rows(self.spark.readStream.format("kafka").options(**options).load())

@@ -20,8 +20,8 @@ class Folder:
         """The full location of something in this folder."""
         return f"{self.uri}/{name}"
 
-    def names(self, subfolder: str) -> list[str]:
-        """The files and folders directly inside a subfolder."""
+    def names(self, subfolder: str = "") -> list[str]:
+        """The files and folders directly inside this folder or one of its subfolders."""
         if not self.has(subfolder):
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path(self.path(subfolder)))]

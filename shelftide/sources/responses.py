@@ -13,6 +13,7 @@ from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store
 
 OK = 200
+NOT_FOUND = 404
 THROTTLED = 429
 
 # The order in which responses count as fetched.

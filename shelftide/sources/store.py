@@ -5,14 +5,15 @@ folder that jobs write to. They put new rows in fresh folders (``NAME/<random>``
 one small JSON file under ``_commits`` that lists the folders of each table. Until then readers see
 the old tables, so a stopped job leaves no trace, and no file is ever changed or removed.
 
-A store is laid over a *base*, usually an export: tables it has not written are read from there,
-and appending to them copies nothing.
+A job lays its store over a *source*, usually an export: tables that the store has not written are
+read from there, and appending to them copies nothing. The store remembers where these tables
+are, so it can be read on its own, and a later source need only hold what is new.
 """
 
 import json
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
-from typing import Any
+from typing import Any, NotRequired, TypedDict
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,12 @@ Tables = Mapping[str, DataFrame]
 _COMMIT_ATTEMPTS = 10
 
 
+class _Table(TypedDict):
+    paths: list[str]
+    # Needed only for a table that has no declared schema.
+    schema: NotRequired[str]
+
+
 class CommitConflict(RuntimeError):
     """Another job changed the same table meanwhile. Nothing was committed, so the job can be run again."""
 
@@ -46,27 +53,31 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 class Store:
     """The tables of an export or store as they were when it was opened, plus what this object has staged."""
 
-    def __init__(self, spark: SparkSession, folder: str, base: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, source: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, folder)
+        self._source = Store(spark, source) if source else None
         _, self._committed = self._latest_commit()
-        self._staged: dict[str, dict[str, Any]] = {}
+        self._staged: dict[str, _Table] = {}
         self._marks: dict[str, Any] = {}
-        base = base or self._committed["base"]
-        self._base = Store(spark, base) if base and Folder(spark, base).uri != self.folder.uri else None
+        # The tables that lie outside this store's own commits. The newest place of each counts.
+        self._linked = self._committed["linked"] | self._exported() | (self._source._tables() if source else {})
 
     @classmethod
     def for_job(cls, spark: SparkSession, source: str, target: str | None) -> "Store":
         """The store ``target`` laid over ``source``. Without a target the job is a trial run in a scratch folder."""
-        return cls(spark, target or scratch_path(spark, "store"), base=source)
+        store = cls(spark, target or scratch_path(spark, "store"), source)
+        if not store._source._tables():
+            raise FileNotFoundError(f"There are no tables in {source}")
+        return store
 
     def reopen(self) -> "Store":
         """The same store at its latest commit."""
-        return Store(self.spark, self.folder.uri, self._base and self._base.folder.uri)
+        return Store(self.spark, self.folder.uri, self._source and self._source.folder.uri)
 
     def has(self, name: str) -> bool:
-        """Whether the table exists here or in the base."""
-        return self._table(name) is not None
+        """Whether the table exists, here or in a source."""
+        return name in self._tables()
 
     def owns(self, name: str) -> bool:
         """Whether the table has been written here."""
@@ -74,12 +85,11 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """All rows of a table. To a job, a declared table that nobody has written yet is empty."""
-        table = self._table(name)
-        if table:
-            return self._scan(name, table["paths"])
-        if self._base and name in schemas.TABLES and name not in schemas.LOGS:
+        if self.has(name):
+            return self._scan(name, self._paths(name))
+        if self._source and name in schemas.TABLES and name not in schemas.LOGS:
             return no_rows(self.spark, schemas.TABLES[name])
-        raise FileNotFoundError(f"There is no table {name} in {(self._base or self).folder.uri}")
+        raise FileNotFoundError(f"There is no table {name} in {(self._source or self).folder.uri}")
 
     def live(self, name: str) -> DataFrame:
         """The rows of an entity that are not soft-deleted."""
@@ -87,13 +97,15 @@ class Store:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """An exported table as a stream of the files that are in it or get added to it."""
-        if self._base:
-            return self._base.stream(name, files_per_batch)
+        paths = self._linked.get(name, {}).get("paths", [])
+        if len(paths) != 1:
+            raise FileNotFoundError(f"There is no exported table {name} in {(self._source or self).folder.uri}")
         reader = self.spark.readStream.schema(schemas.TABLES[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source accepts a single file only if it is given as a pattern.
-        return reader.parquet(self.folder.path("{" + name + ".parquet}"))
+        parent, last = paths[0].rsplit("/", 1)
+        return reader.parquet(parent + "/{" + last + "}")
 
     def unseen(self, rows: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose key a table does not hold yet. Appending only these makes a rerun harmless."""
@@ -101,7 +113,7 @@ class Store:
 
     def unread(self, name: str, reader: str) -> DataFrame | None:
         """The rows written since ``reader`` last asked, or None. They count as read from the next commit on."""
-        paths = self._table(name)["paths"] if self.has(name) else []
+        paths = self._paths(name)
         cursor = f"{reader} read {name} to"
         if self.mark(cursor) in paths:
             paths = paths[paths.index(self.mark(cursor)) + 1 :]
@@ -135,8 +147,8 @@ class Store:
         writes = {**(replace or {}), **append}
         written = side_by_side(self.spark, *(partial(self._write, name, rows) for name, rows in writes.items()))
         for name, table in zip(writes, written):
-            if name in append and self.has(name):
-                table["paths"] = self._table(name)["paths"] + table["paths"]
+            if name in append:
+                table["paths"] = self._paths(name) + table["paths"]
             self._staged[name] = table
 
     def commit(self, replace: Tables | None = None, append: Tables | None = None) -> None:
@@ -148,8 +160,8 @@ class Store:
                 if latest["tables"].get(name) != self._committed["tables"].get(name):
                     raise CommitConflict(f"Another job changed {name} in {self.folder.uri}")
             merged = {
-                "base": self._base and self._base.folder.uri,
                 "tables": latest["tables"] | self._staged,
+                "linked": latest["linked"] | self._linked,
                 "marks": latest["marks"] | self._marks,
             }
             if self.folder.publish_text(f"_commits/{version + 1:010d}.json", json.dumps(merged, indent=1)):
@@ -160,22 +172,24 @@ class Store:
     def _latest_commit(self) -> tuple[int, dict[str, Any]]:
         commits = [name for name in self.folder.names("_commits") if name.endswith(".json")]
         if not commits:
-            return 0, {"base": None, "tables": {}, "marks": {}}
+            return 0, {"tables": {}, "linked": {}, "marks": {}}
         return int(max(commits).removesuffix(".json")), json.loads(self.folder.read_text(f"_commits/{max(commits)}"))
 
-    def _table(self, name: str) -> dict[str, Any] | None:
-        if self.owns(name):
-            return self._staged.get(name) or self._committed["tables"][name]
-        if self._base:
-            return self._base._table(name)
-        exported = f"{name}.parquet"
-        return {"paths": [self.folder.path(exported)]} if name in schemas.TABLES and self.folder.has(exported) else None
+    def _exported(self) -> dict[str, _Table]:
+        files = {f"{name}.parquet": name for name in schemas.TABLES}
+        return {files[file]: {"paths": [self.folder.path(file)]} for file in self.folder.names() if file in files}
+
+    def _tables(self) -> dict[str, _Table]:
+        return self._linked | self._committed["tables"] | self._staged
+
+    def _paths(self, name: str) -> list[str]:
+        return self._tables()[name]["paths"] if self.has(name) else []
 
     def _scan(self, name: str, paths: list[str]) -> DataFrame:
-        schema = schemas.TABLES.get(name) or StructType.fromJson(json.loads(self._table(name)["schema"]))
+        schema = schemas.TABLES.get(name) or StructType.fromJson(json.loads(self._tables()[name]["schema"]))
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _write(self, name: str, rows: DataFrame) -> dict[str, Any]:
+    def _write(self, name: str, rows: DataFrame) -> _Table:
         if name in schemas.TABLES:
             rows = schemas.conform(rows, schemas.TABLES[name])
         path = self.folder.path(f"{name}/{uuid4().hex}")

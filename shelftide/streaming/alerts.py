@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelftide.functions.measures import is_drop
 from shelftide.functions.text import alert_key
-from shelftide.operators.catalog import followers, live_products
+from shelftide.operators.catalog import followers, live_products, named_products
 from shelftide.operators.cooldown import admitted_times
 from shelftide.operators.drop_alerts import alert_records, announced_updates, cooldown, live_drops
 from shelftide.operators.inbox import price_drop_notifications
@@ -52,7 +52,9 @@ def stream_drop_cooldown(spark: SparkSession, source: str, target: str | None =
     return run_stream(store, DROP_ALERTS, drops, _alert_on_drops, feed).read(DROP_ALERTS)
 
 
-def notification_ingest_job(spark: SparkSession, source: str, target: str | None = None, feed: Feed = Feed()) -> DataFrame:
+def notification_ingest_job(
+    spark: SparkSession, source: str, target: str | None = None, feed: Feed = Feed()
+) -> DataFrame:
     """Word each alert message and store it as an unread notification. Returns all that were stored this way."""
     store = Store.for_job(spark, source, target)
     alerts = decode_messages(feed.messages(store, ALERTS_TOPIC), ALERTS_TOPIC)
@@ -68,8 +70,8 @@ def _alert_on_updates(store: Store, messages: DataFrame) -> None:
     products = store.read("products")
     updates = announced_updates(messages.where("reason IS NULL"), products)
     alerts = _to_followers(store, fire_default_alerts(store, UPDATE_COOLDOWNS, updates, store.read("price_histories")))
-    unknown = F.when(F.col("product_id").isNull(), "unknown_product")
-    checked = messages.join(live_products(products, "external_id"), "external_id", "left")
+    reason = F.coalesce("reason", F.when(F.col("product_id").isNull(), "unknown_product"))
+    checked = messages.join(live_products(products, "external_id"), "external_id", "left").withColumn("reason", reason)
     store.stage(
         append={
             UPDATE_ALERTS: alerts.select(
@@ -79,7 +81,7 @@ def _alert_on_updates(store: Store, messages: DataFrame) -> None:
                 F.col("at").alias("published_at"),
             ),
             ALERTS_TOPIC: alert_records(alerts, "at"),
-            REFUSED_UPDATES: newly_refused(store, REFUSED_UPDATES, checked.withColumn("reason", F.coalesce("reason", unknown))),
+            REFUSED_UPDATES: newly_refused(store, REFUSED_UPDATES, checked),
         }
     )
 
@@ -89,7 +91,8 @@ def _alert_on_drops(store: Store, history: DataFrame) -> None:
     drops = materialize(with_last_firing(store, DROP_COOLDOWNS, drops))
     admitted = admitted_times(drops.where("is_rested"), ["product_id"], cooldown())
     # The drops of one moment fire together, even if a micro-batch ends among them.
-    fired = materialize(drops.join(admitted, ["product_id", "at"], "left_semi").unionByName(drops.where("at = fired_at")))
+    continued = drops.where("at = fired_at")
+    fired = materialize(drops.join(admitted, ["product_id", "at"], "left_semi").unionByName(continued))
     remember_firings(store, DROP_COOLDOWNS, fired)
     alerts = _to_followers(store, fired)
     store.stage(
@@ -104,8 +107,8 @@ def _alert_on_drops(store: Store, history: DataFrame) -> None:
 
 
 def _to_followers(store: Store, drops: DataFrame) -> DataFrame:
-    names = live_products(store.read("products"), F.col("name").alias("product_name"), F.col("url").alias("product_url"))
-    alerts = fan_out(drops.join(names, "product_id"), followers(store.read("user_favorites")), ["product_id"])
+    named = drops.join(named_products(store.read("products")), "product_id")
+    alerts = fan_out(named, followers(store.read("user_favorites")), ["product_id"])
     return alerts.withColumn("record_key", alert_key())
 
 

@@ -36,7 +36,9 @@ ANNOUNCED_SINCE = datetime(2025, 6, 17)
 ANNOUNCEMENT_SECONDS = 60
 
 
-def stream_variant_changes(spark: SparkSession, source: str, target: str | None = None, feed: Feed = Feed()) -> DataFrame:
+def stream_variant_changes(
+    spark: SparkSession, source: str, target: str | None = None, feed: Feed = Feed()
+) -> DataFrame:
     """Append a row whenever a crawled variant's price or stock differs from what was last known of it.
 
     A sighting that arrives after a newer one has been handled would turn time back, so it is set
@@ -72,7 +74,8 @@ def _track_variants(store: Store, sightings: DataFrame) -> None:
     if store.has(VARIANT_STATES.name):
         known = materialize(VARIANT_STATES.read(store, among=sightings))
         placed = lookup(sightings, known.select(*VARIANT, "seen"), VARIANT)
-        store.stage(append={LATE_SIGHTINGS: placed.where(F.struct(*CRAWL_ORDER) < F.col("seen")).drop("seen").distinct()})
+        late = placed.where(F.struct(*CRAWL_ORDER) < F.col("seen")).drop("seen")
+        store.stage(append={LATE_SIGHTINGS: late.distinct()})
         sightings = placed.where(F.col("seen").isNull() | (F.struct(*CRAWL_ORDER) > F.col("seen"))).drop("seen")
         states = _overlaid(states, known)
 
@@ -81,7 +84,7 @@ def _track_variants(store: Store, sightings: DataFrame) -> None:
         *("previous_price", "new_price", "previous_stock", "new_stock", "changed_at"),
     )
     store.stage(append={VARIANT_CHANGES: changed})
-    state = F.struct(F.struct(*CRAWL_ORDER).alias("seen"), F.col("new_price").alias("price"), F.col("new_stock").alias("stock"))
+    state = F.expr("struct(struct(fetched_at, fetch_id) AS seen, new_price AS price, new_stock AS stock)")
     VARIANT_STATES.update(store, sightings.groupBy(*VARIANT).agg(F.max(state).alias("last")).select(*VARIANT, "last.*"))
 
 
@@ -99,7 +102,8 @@ def _match_announcements(store: Store, batch: DataFrame, change_columns: list[st
     changes = batch.where("history_id IS NOT NULL").join(products, "product_id", "left_semi").select(change_columns)
     changes = materialize(with_kept(AWAITING_ANNOUNCEMENT, changes))
     updates = batch.where("history_id IS NULL").select("external_id", F.col("published_at").alias("at"))
-    updates = materialize(with_kept(RECENT_ANNOUNCEMENTS, updates.join(products, "external_id").drop("external_id")).distinct())
+    updates = updates.join(products, "external_id").drop("external_id")
+    updates = materialize(with_kept(RECENT_ANNOUNCEMENTS, updates).distinct())
     times = with_kept(ANNOUNCEMENT_CLOCKS, batch.select("created_at", "published_at"))
     store.stage(replace={ANNOUNCEMENT_CLOCKS: times.agg(*(F.max(name).alias(name) for name in times.columns))})
 

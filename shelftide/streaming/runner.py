@@ -59,7 +59,8 @@ def run_stream(
                 current.commit()
 
     trigger = {"processingTime": feed.every} if feed.every else {"availableNow": True}
-    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", store.folder.path(f"_streams/{name}"))
+    checkpoint = store.folder.path(f"_streams/{name}")
+    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer.foreachBatch(commit_batch).trigger(**trigger).start().awaitTermination()
     if store.reopen().mark(progress) is None:
         # Nothing has ever arrived. An empty batch creates the job's tables all the same.

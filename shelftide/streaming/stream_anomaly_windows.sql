@@ -6,7 +6,8 @@ FROM (
         SELECT 'sudden_drop' AS finding, product_id, created_at, change_percent AS value
         FROM price_histories WHERE change_percent < -30
         UNION ALL
-        SELECT 'sudden_restock', product_id, created_at, change_quantity FROM stock_histories WHERE change_quantity > 100
+        SELECT 'sudden_restock', product_id, created_at, change_quantity
+        FROM stock_histories WHERE change_quantity > 100
     )
 )
 WHERE created_at > window_end - INTERVAL 24 HOURS AND created_at <= window_end

@@ -23,7 +23,8 @@ def stream_daily_trends(spark: SparkSession, source: str, target: str | None = N
     def replace_table(current: Store, trends: DataFrame) -> None:
         current.stage(replace={DAILY_TRENDS: trends})
 
-    return run_stream(store, DAILY_TRENDS, by_day.agg(*trend_summary("value")), replace_table, feed, "complete").read(DAILY_TRENDS)
+    trends = by_day.agg(*trend_summary("value"))
+    return run_stream(store, DAILY_TRENDS, trends, replace_table, feed, "complete").read(DAILY_TRENDS)
 
 
 def stream_anomaly_windows(
@@ -50,7 +51,8 @@ def stream_anomaly_windows(
         .agg(F.count("*").alias("anomaly_count"), F.max_by("value", F.abs("value")).alias("extreme"))
         .select("finding", utc_time(F.col("window.end")).alias("window_end"), "product_id", "anomaly_count", "extreme")
     )
-    return ANOMALY_WINDOWS.read(run_stream(store, ANOMALY_WINDOWS.name, windows, ANOMALY_WINDOWS.update, feed, "update"))
+    store = run_stream(store, ANOMALY_WINDOWS.name, windows, ANOMALY_WINDOWS.update, feed, "update")
+    return ANOMALY_WINDOWS.read(store)
 
 
 def _changes(store: Store, feed: Feed) -> DataFrame:

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shelftide.session import HOT_KEY_ROWS
+from shelftide.sources.files import Folder
 from tests.support.exports import Export
+from tests.support.failures import with_planned_stops
 
 # The tests run thousands of tiny Spark jobs, whose cost lies in compiling and describing plans.
 _QUICK_TINY_JOBS = {
@@ -41,6 +43,13 @@ def data_dir():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_commits():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "publish_text", with_planned_stops(Folder.publish_text))
+        yield
+
+
 @pytest.fixture
 def hot_keys(spark):
     """Makes a handful of rows count as a hot key, so that small input takes the paths meant for huge keys."""

@@ -17,7 +17,8 @@ _TEXTS = ["", " ", "Red", "red", "50% \"off\"\nnow", "a b*~+/", "café", "café
 _PRICES = [0.0, 0.125, 2.675, 9.0, 10.0, 10.0, 20.0, 1000.0]
 _PERCENTS = [-100.0, -50.0, -30.0, -20.0, -10.0, -10.0, -9.75, -7.25, -5.0, 0.0, 5.0, 12.5, 250.0]
 _STOCKS = [-3, 0, 0, 1, 5, 120]
-_PARAMETERS = ["", "0", "1", "2", "+3", "-1", "05", "7", "60", "99", "100", "101", " 5", "5\n", "ten", "999999999", "1234567890"]
+_NUMBERS = ["", "0", "1", "2", "+3", "-1", "05", "7", "60", "99", "100", "101"]
+_PARAMETERS = [*_NUMBERS, " 5", "5\n", "ten", "999999999", "1234567890"]
 
 
 def awkward_tables(seed):
@@ -53,7 +54,8 @@ class _Marketplace:
         def entity(row_id):
             created_at = self.time()
             audit = {"created_at": created_at, "updated_at": self.pick([created_at, self.time()])}
-            return {"id": row_id, "deleted_at": self.maybe(self.time(), 0.12 if row_id > 1 else 0)} | audit | make(row_id)
+            deleted_at = self.maybe(self.time(), 0.12 if row_id > 1 else 0)
+            return {"id": row_id, "deleted_at": deleted_at} | audit | make(row_id)
 
         return [entity(row_id) for row_id in range(1, count + 1)]
 
@@ -95,10 +97,11 @@ class _Marketplace:
         }
 
     def product(self, _):
+        counts = ("rating_count", "favorite_count", "comment_count")
         return {
             **{column: self.some(_TEXTS) for column in ("description", "url")},
             **{column: self.some(["", "x", "X", "y"]) for column in ("brand_external_id", "seller_external_id")},
-            **{column: self.some([0, 3, 100, 101, 500]) for column in ("rating_count", "favorite_count", "comment_count")},
+            **{column: self.some([0, 3, 100, 101, 500]) for column in counts},
             "name": self.pick(_TEXTS),
             "is_active": self.flag(),
             "category_id": self.maybe(self.key("categories")),
@@ -140,11 +143,9 @@ class _Marketplace:
         return f"{table[0]}{self.key(table)}" if self.random.random() < 0.93 else ""
 
     def attributes(self):
-        return self.items(lambda: {"id": self.pick(["", "1", "2", "1-a"]), "name": self.pick(_TEXTS), "value": self.value()})
-
-    def value(self):
-        # With the ids above, "a-b" and "b" give two different values the same key.
-        return self.pick([*_TEXTS, "a-b", "b"])
+        # Id "1" with "a-b" and id "1-a" with "b" are different values with the same key.
+        ids, values = ["", "1", "2", "1-a"], [*_TEXTS, "a-b", "b"]
+        return self.items(lambda: {"id": self.pick(ids), "name": self.pick(_TEXTS), "value": self.pick(values)})
 
     def document(self):
         product = self.key("products")
@@ -162,6 +163,7 @@ class _Marketplace:
         def medium():
             return {"id": self.external_id("images"), "url": self.pick(_TEXTS), "isMain": self.flag()}
 
+        related = [f"p{product + 4}", f"p{product - 4}", f"p{product}", ""]
         texts = ("name", "description", "url", "categoryName", "brandName", "brandLogoUrl", "sellerName")
         return {
             "id": f"p{product}",
@@ -175,16 +177,18 @@ class _Marketplace:
             "videos": self.items(medium, 2),
             "variants": self.items(variant, 6),
             "attributes": self.attributes(),
-            "relatedProductIds": self.items(lambda: self.pick([f"p{product + 4}", f"p{product - 4}", f"p{product}", ""]), 2),
+            "relatedProductIds": self.items(lambda: self.pick(related), 2),
         }
 
+    def listed_category(self):
+        return {"name": self.pick(_TEXTS)} | {field: self.key("categories") for field in ("id", "parentId", "level")}
+
     def response(self, fetch_id):
         kind = self.pick(["product"] * 12 + ["listing"] * 3 + ["categories", "sitemap"])
         if kind == "listing":
             content = {"products": self.items(lambda: {"id": self.external_id("products")}), "totalCount": 3}
         elif kind == "categories":
-            numbers = ("id", "parentId", "level")
-            content = {"categories": self.items(lambda: {"name": self.pick(_TEXTS)} | {n: self.key("categories") for n in numbers})}
+            content = {"categories": self.items(self.listed_category)}
         else:
             content = self.document()
         return {
@@ -201,10 +205,12 @@ class _Marketplace:
         stamp = self.pick(["2025-06-30T12:00:00Z", "2025-06-30T12:00:00.123456789+03:00"] * 6 + ["yesterday", ""])
         content = {"external_id": self.external_id("products"), "last_updated": stamp}
         if topic == PRIORITIES_TOPIC:
-            content = {"product_id": self.pick(["p1", "p2", "p3", "other", ""]), "priority": self.pick([-1, 0, 4, 5, 99])}
+            product = self.pick(["p1", "p2", "p3", "other", ""])
+            content = {"product_id": product, "priority": self.pick([-1, 0, 4, 5, 99])}
         elif topic == ALERTS_TOPIC:
             prices = {field: self.pick(_PRICES) for field in ("previous_price", "new_price")}
-            content = self.pair() | prices | {"discount_percent": -self.pick(_PERCENTS), "product_name": self.pick(_TEXTS)}
+            content = self.pair() | prices
+            content |= {"discount_percent": -self.pick(_PERCENTS), "product_name": self.pick(_TEXTS)}
         envelope = {"msg_offset": offset, "topic": topic, "msg_key": self.some(_TEXTS), "published_at": self.time()}
         return envelope | {"payload": self.as_json(content)}
 
@@ -216,7 +222,7 @@ class _Marketplace:
             "variant_id": self.pick([0, -1, self.key("variants")]),
             "notification_id": self.key("notifications"),
             "category_id": self.maybe(self.key("categories"), 0.3),
-            "external_id": str(self.key("categories")) if "category" in route else f"p{self.key('products') // 2 * 2 + 1}",
+            "external_id": str(self.key("categories")) if "category" in route else self.external_id("products"),
             "discount_percent": self.pick([-5.0, 0.0, 5.0, 7.25, 10.0, 30.0, 50.0, 100.0, 150.0]),
             "priority": self.pick([-1, 0, 4, 5, 10, 11]),
             "brand_param": self.pick(["", "", "x", "X"]),
@@ -227,7 +233,8 @@ class _Marketplace:
 
     def as_json(self, content):
         text = json.dumps(self.frayed(content) or {}, ensure_ascii=self.pick([True, False]))
-        return self.pick([text] * 50 + [text[:-1], text[: len(text) // 2], f"[{text}]", "<html>", "null", " ", "", None])
+        broken = [text[:-1], text[: len(text) // 2], f"[{text}]", "<html>", "null", " ", "", None]
+        return self.pick([text] * 50 + broken)
 
     def frayed(self, value):
         """Leaves out some fields, nulls others, and once in a while gives one the wrong type."""

@@ -46,7 +46,8 @@ def _completed(table, row):
     label = f"{table[0]}{row['id']}"
     created_at = row.get("created_at", LONG_AGO)
     times = dict.fromkeys(("created_at", "updated_at", "delivered_at"), created_at)
-    return {"external_id": label, "name": label, "url": label, "email": f"{label}@example.com", "level": 1} | times | row
+    labels = {"external_id": label, "name": label, "url": label, "email": f"{label}@example.com"}
+    return {"level": 1} | labels | times | row
 
 
 def response(fetch_id, body, fetched_at=None, kind="product", status=200, target_id=None):
@@ -63,7 +64,8 @@ def response(fetch_id, body, fetched_at=None, kind="product", status=200, target
 
 def message(offset, topic, payload, published_at=None):
     """A row of the message log. A payload that is not text is sent as JSON."""
-    return {"msg_offset": offset, "topic": topic, "payload": _as_text(payload), "published_at": published_at or at(offset)}
+    envelope = {"msg_offset": offset, "topic": topic, "published_at": published_at or at(offset)}
+    return envelope | {"payload": _as_text(payload)}
 
 
 def request(request_id, route, received_at=None, **arguments):
@@ -74,7 +76,8 @@ def request(request_id, route, received_at=None, **arguments):
 def price_change(row_id, percent, created_at, product_id=1, variant_id=1, **others):
     """A price history row that moves a price of 100 by some percent."""
     prices = {"previous_price": 100.0, "new_price": 100.0 + percent, "change_percent": float(percent)}
-    return {"id": row_id, "product_id": product_id, "variant_id": variant_id, "created_at": created_at} | prices | others
+    keys = {"id": row_id, "product_id": product_id, "variant_id": variant_id}
+    return keys | {"created_at": created_at} | prices | others
 
 
 def _as_text(content):

@@ -5,21 +5,29 @@ from itertools import count
 
 import pytest
 
-from shelftide.sources.files import Folder
+_planned_stops = {}
 
 
 @contextmanager
-def stopping_at_commit(number, after_publishing=False):
-    """Expects the block to fail at its nth commit: when all files are written, or just after they became visible."""
-    publish, commits = Folder.publish_text, count(1)
+def stopping_at_commit(target, number=1, after_publishing=False):
+    """Expects the block to fail at its nth commit to a store: with all files written, or just after they show."""
+    _planned_stops[f"file:{target}"] = count(1), number, after_publishing
+    try:
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+    finally:
+        del _planned_stops[f"file:{target}"]
+
+
+def with_planned_stops(publish_text):
+    """Wraps the method that makes a commit visible, so that :func:`stopping_at_commit` takes effect."""
 
     def publish_or_stop(folder, name, text):
+        commits, number, after_publishing = _planned_stops.get(folder.uri, (count(), None, False))
         if next(commits) != number:
-            return publish(folder, name, text)
+            return publish_text(folder, name, text)
         if after_publishing:
-            publish(folder, name, text)
+            publish_text(folder, name, text)
         raise RuntimeError("stopped on purpose")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-        patch.setattr(Folder, "publish_text", publish_or_stop)
-        yield
+    return publish_or_stop

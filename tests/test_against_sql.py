@@ -1,13 +1,12 @@
 """Every query whose result can be stated exactly is held against that statement, on three kinds of input."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from shelftide import plain_sql
 from shelftide.cli import COMMANDS
 from shelftide.session import HOT_KEY_ROWS
 from tests.support.awkward import awkward_tables
+from tests.support.background import start_selected
 from tests.support.compare import assert_matches_sql
 from tests.support.exports import Export
 
@@ -15,13 +14,13 @@ STATED = [name for name in COMMANDS if name in plain_sql.names()]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir, tmp_path_factory):
-    """Runs the selected comparisons a few at a time, since one alone leaves most cores idle."""
+def compare_with_sql(request, spark, data_dir, tmp_path_factory):
     eager_to_split = spark.newSession()
     eager_to_split.conf.set(HOT_KEY_ROWS, "3")
+    awkward = Export.create(tmp_path_factory.mktemp("awkward"), **awkward_tables(1))
     inputs = {
         "sample_tables": (spark, str(data_dir / "sf0.01")),
-        "awkward_rows_with_hot_keys": (eager_to_split, Export.create(tmp_path_factory.mktemp("rows"), **awkward_tables(1))),
+        "awkward_rows_with_hot_keys": (eager_to_split, awkward),
         "no_rows": (spark, Export.create(tmp_path_factory.mktemp("empty"))),
     }
 
@@ -29,13 +28,10 @@ def comparisons(request, spark, data_dir, tmp_path_factory):
         session, source = inputs[kind]
         assert_matches_sql(COMMANDS[name](session, source), source, name)
 
-    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    pool = ThreadPoolExecutor(6)
-    yield {(test["name"], test["kind"]): pool.submit(compare, **test) for test in selected}
-    pool.shutdown(cancel_futures=True)
+    yield from start_selected(request, compare)
 
 
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("kind", ["sample_tables", "awkward_rows_with_hot_keys", "no_rows"])
-def test_query_equals_its_plain_sql(comparisons, name, kind):
-    comparisons[name, kind].result()
+def test_query_equals_its_plain_sql(compare_with_sql, name, kind):
+    compare_with_sql(name=name, kind=kind)

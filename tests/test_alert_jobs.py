@@ -71,7 +71,7 @@ def test_a_crawled_drop_is_notified_once_wherever_the_job_stops(spark, export, t
     source = export(**ONE_FOLLOWED_PRODUCT, crawl_responses=[crawl(1, 80)])
     # The first attempt gets through saving, the second through alerting.
     for _ in range(2):
-        with stopping_at_commit(2):
+        with stopping_at_commit(target, 2):
             alerts.crawl_to_notification(spark, source, target)
     source.add(crawl_responses=[crawl(1, 80), crawl(25, 78), crawl(26, 78)])
     notified = alerts.crawl_to_notification(spark, source, target)

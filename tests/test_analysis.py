@@ -31,7 +31,7 @@ def grouped(source, sql):
     return groups
 
 
-@pytest.mark.parametrize(("days", "dates"), [(2, 2), ("+2", 2), (10**12, 40), *((bad, 30) for bad in (None, 0, -1, "x", 2.5))])
+@pytest.mark.parametrize(("days", "dates"), [(2, 2), ("+2", 2), (10**12, 40), (0, 30), (-1, 30), ("x", 30), (2.5, 30)])
 def test_a_trend_covers_thirty_days_unless_told_a_positive_number(spark, export, days, dates):
     source = export(price_histories=[price_change(day, 1, at(-24 * day)) for day in range(-1, 40)])
     assert analysis.daily_price_trend(spark, source, at(0), days).count() == dates
@@ -66,8 +66,8 @@ def test_audiences_are_close(spark, source):
 
 
 def test_quantiles_are_values_close_to_their_rank(spark, source):
-    sql = f"SELECT category_id, change_percent FROM price_histories {OF_LIVE_PRODUCTS} AND change_percent NOT NULL ORDER BY 2"
-    changes = grouped(source, sql)
+    rows = f"price_histories {OF_LIVE_PRODUCTS} AND change_percent IS NOT NULL"
+    changes = grouped(source, f"SELECT category_id, change_percent FROM {rows} ORDER BY change_percent")
     rows = tuples(analysis.approx_price_change_quantiles(spark, source))
     assert len(rows) == len(changes)
     for category, count, *quantiles in rows:

@@ -34,7 +34,8 @@ def test_each_key_may_have_its_own_gap(spark, either_path):
 
 def test_each_start_runs_a_cooldown_of_its_own(spark, either_path):
     chance = random.Random(1)
-    times = {key: sorted({at(chance.randrange(200)) for _ in range(count)}) for key, count in {1: 90, 2: 6, 3: 5}.items()}
+    sizes = {1: 90, 2: 6, 3: 5}
+    times = {key: sorted({at(chance.randrange(200)) for _ in range(size)}) for key, size in sizes.items()}
     starts = [(key, since) for key in (1, 2) for since in times[key][1::3]]
     admitted = admitted_times(
         frame(spark, "key int, at timestamp_ntz", [(key, time) for key in times for time in times[key]]),
@@ -43,6 +44,8 @@ def test_each_start_runs_a_cooldown_of_its_own(spark, either_path):
         frame(spark, "key int, since timestamp_ntz", starts),
     )
     expected = [
-        (key, since, time) for key, since in starts for time in admit_one_by_one([t for t in times[key] if t >= since], 24)
+        (key, since, time)
+        for key, since in starts
+        for time in admit_one_by_one([time for time in times[key] if time >= since], 24)
     ]
     assert tuples(admitted, "key", "since", "at") == expected

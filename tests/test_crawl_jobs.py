@@ -24,7 +24,7 @@ def ingested(spark, tmp_path_factory):
     target = str(tmp_path_factory.mktemp("store"))
     crawl.product_crawl_ingest(spark, source, target)
     source.add(crawl_responses=responses[120:])
-    with stopping_at_commit(1):
+    with stopping_at_commit(target):
         crawl.product_crawl_ingest(spark, source, target)
     crawl.product_crawl_ingest(spark, source, target)
     return source, Store(spark, target), crawl.product_crawl_ingest(spark, source, target)
@@ -86,7 +86,8 @@ def test_ingest_records_each_change_announcement_and_refusal_once(ingested):
         assert_same_records(records(appended), sql_records(source, f"{measure}_change_detection", columns))
     is_saved = outcomes.outcome.isin("inserted", "updated")
     assert tuples(store.read(UPDATES_TOPIC), "msg_key") == tuples(outcomes.where(is_saved), "external_id")
-    assert tuples(store.read(ingest.QUARANTINE), "fetch_id", "reason") == tuples(outcomes.where(~is_saved), "fetch_id", "outcome")
+    refused = tuples(outcomes.where(~is_saved), "fetch_id", "outcome")
+    assert tuples(store.read(ingest.QUARANTINE), "fetch_id", "reason") == refused
 
 
 def test_merging_the_same_documents_again_changes_nothing(spark, export, target):
@@ -106,7 +107,7 @@ def test_merging_the_same_documents_again_changes_nothing(spark, export, target)
 
 def test_update_records_decode_to_their_documents_and_are_written_once(spark, export, target):
     name, time = 'a "b"\n\\ \U0001f9fa', at(seconds=0.000123)
-    documents = [response(1, {"id": "p1", "name": name}, time)] * 2 + [response(2, {"id": "p2"}), response(3, {"id": "p3"})]
+    documents = [response(1, {"id": "p1", "name": name}, time)] * 2 + [response(n, {"id": f"p{n}"}) for n in (2, 3)]
     source = export(products=[{"id": 2, "deleted_at": LONG_AGO}], crawl_responses=documents)
     crawl.product_update_records(spark, source, target)
     first, third = records(crawl.product_update_records(spark, source, target))
@@ -143,7 +144,7 @@ def test_listing_discovery_queues_new_products_and_keeps_existing_priorities(spa
         topic_messages=[message(0, PRIORITIES_TOPIC, {"product_id": "p3", "priority": 7})],
     )
     crawl.crawl_priority_schedule(spark, source, target)
-    source.add(crawl_responses=[response(1, listing, kind="listing"), response(2, {"totalCount": "many"}, kind="listing")])
+    source.add(crawl_responses=[response(1, listing, kind="listing"), response(2, "[]", kind="listing")])
     crawl.listing_discovery(spark, source, target)
     store = Store(spark, target)
     assert tuples(store.read("crawl_priorities"), "external_id", "priority") == [("p1", 1), ("p2", 10), ("p3", 7)]
@@ -163,7 +164,8 @@ def test_the_priority_list_equals_its_plain_sql(spark, export, target):
     schedule = crawl.crawl_priority_schedule(spark, source, target)
     assert_matches_sql(schedule.drop("in_next_batch"), source, "priorities_in_force")
     store = Store(spark, target)
-    assert set(tuples(store.read(scheduling.REFUSED_REQUESTS), "outcome")) == {("bad_priority",), ("product_not_found",)}
+    reasons = {reason for (reason,) in tuples(store.read(scheduling.REFUSED_REQUESTS), "outcome")}
+    assert reasons == {"bad_priority", "product_not_found"}
     assert not store.read(scheduling.REFUSED_MESSAGES).isEmpty()
 
 
@@ -171,13 +173,15 @@ def test_the_regular_batch_holds_the_hundred_products_that_waited_longest(spark,
     levels = {f"p{n}": 4 for n in range(130)} | {f"h{n}": 5 for n in range(110)}
     source = export(
         topic_messages=[
-            message(n, PRIORITIES_TOPIC, {"product_id": name, "priority": levels[name]}) for n, name in enumerate(levels)
+            message(offset, PRIORITIES_TOPIC, {"product_id": name, "priority": level})
+            for offset, (name, level) in enumerate(levels.items())
         ],
         crawl_responses=[response(n, None, status=404, target_id=f"p{n}") for n in range(40)],
     )
     schedule = crawl.crawl_priority_schedule(spark, source, target, tiers=["regular"])
     store = Store(spark, target)
-    assert set(tuples(store.read("next_regular_batch"), "external_id")) == {(f"p{n}",) for n in (*range(10), *range(40, 130))}
+    batch = {name for (name,) in tuples(store.read("next_regular_batch"), "external_id")}
+    assert batch == {f"p{n}" for n in (*range(10), *range(40, 130))}
     assert schedule.where("in_next_batch").count() == 210 and not store.has("next_high_batch")
     with pytest.raises(ValueError, match="urgent"):
         crawl.crawl_priority_schedule(spark, source, target, tiers=["urgent"])
@@ -194,12 +198,13 @@ def test_a_crawled_rise_in_popularity_feeds_back_into_the_next_batches(spark, ex
     )
 
     def cycle(as_of):
-        return tuples(crawl.scheduled_crawl_feedback(spark, source, target, as_of), "external_id", "origin", "tier", "queued_at")
+        schedule = crawl.scheduled_crawl_feedback(spark, source, target, as_of)
+        return tuples(schedule, "external_id", "origin", "tier", "queued_at")
 
-    five_past = timedelta(minutes=5)
+    five_past_one = at(1) + timedelta(minutes=5)
     assert cycle(at(0)) == [("p1", "listing", "regular", at(0)), ("p2", "listing", "regular", at(0))]
     assert cycle(at(1)) == [("p1", "analysis", "high", at(1)), ("p2", "listing", "regular", at(1))]
-    assert cycle(at(1) + five_past) == [("p1", "analysis", "high", at(1) + five_past), ("p2", "listing", "regular", None)]
+    assert cycle(five_past_one) == [("p1", "analysis", "high", five_past_one), ("p2", "listing", "regular", None)]
     store = Store(spark, target)
     assert tuples(store.read(SUMMARIES), "as_of", "trending") == [(at(0), 0), (at(1), 1)]
     assert tuples(store.read(CLEANUPS)) == [(at(0), 1)]

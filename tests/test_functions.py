@@ -31,7 +31,8 @@ def test_only_one_well_typed_object_decodes(spark):
 
 
 def test_absent_and_null_fields_read_as_empty_values_at_every_depth(spark):
-    (row,) = decoded(spark, ['{"name": null, "images": [null], "variants": [{"attributes": [{}]}]}'], BODIES["product"]).values()
+    text = '{"name": null, "images": [null], "variants": [{"attributes": [{}]}]}'
+    row = decoded(spark, [text], BODIES["product"])[text]
     assert (row["id"], row["name"], row["rating"], row["isInStock"], row["videos"]) == ("", "", 0.0, False, [])
     assert row["images"] == [{"id": "", "url": "", "isMain": False}]
     assert row["variants"][0]["attributes"] == [{"name": "", "id": "", "value": ""}]
@@ -68,7 +69,7 @@ def test_numbers_are_written_as_printf_does(spark):
     numbers = [7.25, 0.125, 2.675, 0.005, -0.0, -0.001, 1e21, 1234567890123456.75, -8796093022208.998]
     numbers += [step / 1000 for step in range(0, 3000, 5)] + [chance.uniform(-1, 1) * 10**power for power in range(19)]
     rows = frame(spark, "i int, number double", list(enumerate(numbers)))
-    written = tuples(rows, "i", fixed_point(F.col("number"), 2).alias("two"), fixed_point(F.col("number"), 1).alias("one"))
+    written = tuples(rows, "i", *(fixed_point(F.col("number"), decimals).alias(f"{decimals}") for decimals in (2, 1)))
     assert written == [(i, f"{number:.2f}", f"{number:.1f}") for i, number in enumerate(numbers)]
 
 

@@ -34,14 +34,16 @@ def test_page_rank_equals_the_matrix_iteration(spark, dead_ends):
     for _ in range(7):
         expected = 0.2 / size + 0.8 * expected @ (moves / moves.sum(axis=1, keepdims=True))
 
-    ranked = page_rank(*graph(spark, map(str, range(size)), [(str(a), str(b)) for a, b in links]), iterations=7, damping=0.8)
+    named = graph(spark, map(str, range(size)), [(str(source), str(target)) for source, target in links])
+    ranked = page_rank(*named, iterations=7, damping=0.8)
     assert dict(tuples(ranked)) == pytest.approx({str(node): score for node, score in enumerate(expected)}, rel=1e-12)
 
 
 @pytest.fixture(scope="module")
 def parents():
     """A chain of 40, a branch below a missing parent, a node that is its own parent, and a cycle with a tail."""
-    return {1: None, **{n: n - 1 for n in range(2, 41)}, 50: 999, 51: 50, 60: 60, 70: 72, 71: 70, 72: 71, 73: 72, 74: 73}
+    chain = {1: None} | {n: n - 1 for n in range(2, 41)}
+    return chain | {50: 999, 51: 50} | {60: 60} | {70: 72, 71: 70, 72: 71, 73: 72, 74: 73}
 
 
 @pytest.fixture

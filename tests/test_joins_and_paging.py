@@ -19,7 +19,8 @@ def miniature_cluster(spark):
 
 
 def test_a_lookup_splits_a_hot_key_even_between_two_aggregates(miniature_cluster):
-    facts = miniature_cluster.range(0, 60000, numPartitions=8).selectExpr("IF(id % 10 > 0, 0, id) AS key", "id AS amount")
+    numbers = miniature_cluster.range(0, 60000, numPartitions=8)
+    facts = numbers.selectExpr("IF(id % 10 > 0, 0, id) AS key", "id AS amount")
     weights = miniature_cluster.range(60000).groupBy(F.col("id").alias("key")).agg(F.count("*").alias("weight"))
     totals = lookup(facts, weights, "key").groupBy("key").agg(F.sum(F.col("amount") * F.col("weight")))
     assert "skew=true" in final_plan(totals)
@@ -29,7 +30,8 @@ def test_a_lookup_splits_a_hot_key_even_between_two_aggregates(miniature_cluster
 def test_fan_out_reaches_each_member_once(spark, either_path):
     events = [(1, "a"), (1, "b"), (2, "c"), (3, "unheard")]
     audience = [(1, user) for user in range(50)] + [(2, 7), (4, 7)]
-    sent = fan_out(frame(spark, "key int, event string", events), frame(spark, "key int, user_id int", audience), ["key"])
+    frames = frame(spark, "key int, event string", events), frame(spark, "key int, user_id int", audience)
+    sent = fan_out(*frames, ["key"])
     expected = [(key, event, user) for key, event in events for followed, user in audience if followed == key]
     assert tuples(sent) == expected
 

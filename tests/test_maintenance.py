@@ -33,7 +33,8 @@ def test_migration_adds_the_columns_that_an_older_export_lacks(spark, tmp_path,
 def test_migration_refuses_missing_and_repeated_keys(spark, export, target):
     # The address is made up for this test.
     users = [{"id": n, "email": "twin@example.com"} for n in (1, 2)]
-    source = export(users=users, products=[{"id": 1, "external_id": None}], images=[{"id": 3}, {"id": 3, "external_id": "b"}])
+    images = [{"id": 3}, {"id": 3, "external_id": "other"}]
+    source = export(users=users, images=images, products=[{"id": 1, "external_id": None}])
     with pytest.raises(BrokenKeys, match=r"images.id in 2 rows.*products.external_id in 1 rows.*users.email in 2 rows"):
         maintenance.store_migration(spark, source, target)
     assert not Path(target).exists()

@@ -29,7 +29,8 @@ def test_read_marks_are_stored_and_a_rerun_changes_nothing(spark, export, target
     for _ in range(2):
         result = tuples(notifications.notification_read_job(spark, source, target))
         store = Store(spark, target)
-        states.append((result, records(store.read("notifications")), tuples(store.read(upkeep.NOT_FOUND), "request_id")))
+        not_found = tuples(store.read(upkeep.NOT_FOUND), "request_id")
+        states.append((result, records(store.read("notifications")), not_found))
     result, stored, not_found = states[0]
     assert result == [(1, 1, True, at(5)), (2, 1, False, None), (4, 1, None, None)]
     assert stored[1:] == records(Store(spark, source).read("notifications"))[1:]
@@ -41,9 +42,9 @@ def test_cleanup_changes_only_deleted_at_and_survives_a_stop(spark, export, targ
     limit = at(0) - timedelta(days=30)
     source = export(notifications=[notification(1, limit - timedelta(microseconds=1)), notification(2, limit)])
     old, kept = records(Store(spark, source).read("notifications"))
-    with stopping_at_commit(1):
+    with stopping_at_commit(target):
         notifications.notification_cleanup_job(spark, source, target, at(0))
-    assert records(Store(spark, target, base=source).read("notifications")) == [old, kept]
+    assert records(Store(spark, target, source).read("notifications")) == [old, kept]
 
     for _ in range(2):
         notifications.notification_cleanup_job(spark, source, target, at(0))
@@ -57,7 +58,7 @@ def test_fans_of_a_brand_get_one_notice_a_day_about_its_new_products(spark, expo
         return response(hour, {"id": product, "name": product.title(), "brandId": brand, "favoriteCount": favorites})
 
     source = export(
-        products=[{"id": 1, "brand_external_id": "x"}, {"id": 2, "brand_external_id": "x"}, {"id": 3, "brand_external_id": ""}],
+        products=[{"id": n, "brand_external_id": brand} for n, brand in {1: "x", 2: "x", 3: ""}.items()],
         user_favorites=[
             *({"id": product, "user_id": 7, "product_id": product} for product in (1, 2, 3)),
             {"id": 4, "user_id": 8, "product_id": 1, "deleted_at": LONG_AGO},

@@ -31,7 +31,12 @@ def test_three_ordered_scans_share_one_shuffle(spark, source, either_path):
 
 @pytest.mark.parametrize(
     "report",
-    [catalog.product_list_pages, analysis.favorite_price_since_added, analysis.price_drop_stock_response, analysis.daily_inventory_value],
+    [
+        catalog.product_list_pages,
+        analysis.favorite_price_since_added,
+        analysis.price_drop_stock_response,
+        analysis.daily_inventory_value,
+    ],
 )
 def test_optional_filters_and_time_ranges_need_no_pairing_of_all_rows(spark, source, report):
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", final_plan(report(spark, source)))

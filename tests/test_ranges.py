@@ -26,8 +26,11 @@ def test_a_huge_range_takes_few_blocks(spark):
 def test_the_lowest_current_value_equals_a_look_at_every_series(spark, either_path):
     chance = random.Random(0)
     owners = {series: chance.choice([1, 1, 1, 2]) for series in range(12)}
-    steps = [(chance.choice([0, 0, *owners]), at(chance.randrange(5, 40)), chance.choice([None, float(i)])) for i in range(150)]
-    steps = [(owners[series], series, time, i, value) for i, (series, time, value) in enumerate(steps)]
+    movers = chance.choices([0, 0, *owners], k=150)
+    steps = [
+        (owners[series], series, at(chance.randrange(5, 40)), serial, chance.choice([None, float(serial)]))
+        for serial, series in enumerate(movers)
+    ]
     probes = [(chance.choice([1, 1, 2, 3]), at(chance.randrange(45)), i) for i in range(120)]
     lowest = lowest_current_value(
         frame(spark, "key int, series int, at timestamp_ntz, serial int, value double", steps),

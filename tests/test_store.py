@@ -30,7 +30,7 @@ def test_staged_tables_appear_together_at_the_commit(spark, store, target):
 
     store.commit()
     later = Store(spark, target)
-    assert (ids(later.read("users")), ids(later.read("notes")), ids(later.read("user_favorites"))) == ([1, 5, 7], [0, 1], [1])
+    assert [ids(later.read(table)) for table in ("users", "notes", "user_favorites")] == [[1, 5, 7], [0, 1], [1]]
 
 
 def test_a_failed_write_commits_nothing(spark, store):
@@ -73,13 +73,29 @@ def test_the_highest_id_covers_dangling_keys_and_later_rows(spark, store):
     assert store.highest_id("brands") == 0
 
 
-def test_a_missing_table_is_an_error_except_for_entities_that_a_job_starts(spark, tmp_path, target):
+def test_a_mistyped_source_is_an_error(spark, tmp_path, target):
     with pytest.raises(FileNotFoundError, match="products"):
         Store(spark, str(tmp_path / "typo")).read("products")
-    first_run = Store.for_job(spark, str(tmp_path / "typo"), target)
+    with pytest.raises(FileNotFoundError, match="typo"):
+        Store.for_job(spark, str(tmp_path / "typo"), target)
+
+
+def test_a_job_can_start_without_entities_but_not_without_its_log(spark, tmp_path, target):
+    spark.range(1).write.parquet(str(tmp_path / "users.parquet"))
+    first_run = Store.for_job(spark, str(tmp_path), target)
     assert first_run.read("products").isEmpty()
-    with pytest.raises(FileNotFoundError, match="crawl_responses"):
-        first_run.read("crawl_responses")
+    for reading in (first_run.read, first_run.stream):
+        with pytest.raises(FileNotFoundError, match="crawl_responses"):
+            reading("crawl_responses")
+
+
+def test_a_store_keeps_the_tables_of_earlier_sources(spark, store, tmp_path, target):
+    store.commit()
+    spark.range(3).write.parquet(str(tmp_path / "next" / "images.parquet"))
+    Store.for_job(spark, str(tmp_path / "next"), target).commit()
+    Store.for_job(spark, target, target).commit()
+    later = Store(spark, target)
+    assert (ids(later.read("users")), ids(later.read("images"))) == ([1, 5], [0, 1, 2])
 
 
 def test_a_keyed_table_shows_the_last_value_across_rewrites(spark, store, monkeypatch):

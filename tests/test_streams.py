@@ -1,4 +1,4 @@
-"""However a stream's input is cut into batches, and wherever it is stopped, it ends with the result of its plain SQL."""
+"""However a stream's input is cut into batches, and wherever it is stopped, it ends with the same result."""
 
 import json
 from operator import itemgetter
@@ -11,8 +11,9 @@ from shelftide.sources.store import Store
 from shelftide.streaming import alerts, changes, messages
 from shelftide.streaming.runner import Feed
 from tests.support.awkward import awkward_tables
+from tests.support.background import start_selected
 from tests.support.compare import assert_matches_sql, tuples
-from tests.support.exports import at, message, price_change, response
+from tests.support.exports import Export, at, message, price_change, response
 from tests.support.failures import stopping_at_commit
 
 TIME_ORDER = {
@@ -35,24 +36,39 @@ TAKE_ANY_ORDER = {
 }
 
 
-@pytest.mark.parametrize("name", NEED_TIME_ORDER | TAKE_ANY_ORDER)
-def test_cuts_and_restarts_do_not_change_the_result(spark, export, target, name):
-    tables = awkward_tables(8)
+def cut_into_arrivals(tables, name):
+    """Takes a job's streamed tables out of ``tables``, in three parts. Of two, first one leads, then the other."""
     arrivals = [{}, {}, {}]
-    # With two inputs, first one is ahead and then the other.
     for table, shares in zip((NEED_TIME_ORDER | TAKE_ANY_ORDER)[name], [(0, 0.5, 0.6, 1), (0, 0.3, 0.8, 1)]):
         rows = sorted(tables.pop(table), key=TIME_ORDER[table]) if name in NEED_TIME_ORDER else tables.pop(table)
         for arrival, start, end in zip(arrivals, shares, shares[1:]):
             arrival[table] = rows[int(start * len(rows)) : int(end * len(rows))]
-    source, job = export(**tables, **arrivals[0]), getattr(streaming, name)
+    return arrivals
+
+
+@pytest.fixture(scope="module")
+def run_with_stops(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("streams")
+
+    def run(name):
+        tables = awkward_tables(8)
+        first, second, third = cut_into_arrivals(tables, name)
+        source, target = Export.create(folder / name / "source", **tables, **first), str(folder / name / "store")
+        job = getattr(streaming, name)
+        with stopping_at_commit(target, after_publishing=True):
+            job(spark, source, target)
+        source.add(**second)
+        with stopping_at_commit(target):
+            job(spark, source, target)
+        source.add(**third)
+        assert_matches_sql(job(spark, source, target), source, name)
 
-    with stopping_at_commit(1, after_publishing=True):
-        job(spark, source, target)
-    source.add(**arrivals[1])
-    with stopping_at_commit(1):
-        job(spark, source, target)
-    source.add(**arrivals[2])
-    assert_matches_sql(job(spark, source, target), source, name)
+    yield from start_selected(request, run)
+
+
+@pytest.mark.parametrize("name", NEED_TIME_ORDER | TAKE_ANY_ORDER)
+def test_cuts_and_restarts_do_not_change_the_result(run_with_stops, name):
+    run_with_stops(name=name)
 
 
 def test_a_stream_that_has_had_no_file_yet_has_an_empty_result(spark, tmp_path):
@@ -86,12 +102,14 @@ def test_the_alert_job_publishes_records_and_quarantines_what_it_cannot_use(spar
     store = Store(spark, target)
     [(key, payload)] = tuples(store.read(ALERTS_TOPIC), "msg_key", "payload")
     assert key == "price-drop-7-1" and list(json.loads(payload)) == PAYLOADS[ALERTS_TOPIC].names
-    assert tuples(store.read(alerts.REFUSED_UPDATES), "msg_offset", "reason") == [(1, "unknown_product"), (2, "malformed")]
+    refused = tuples(store.read(alerts.REFUSED_UPDATES), "msg_offset", "reason")
+    assert refused == [(1, "unknown_product"), (2, "malformed")]
 
 
 def test_ingested_notifications_get_ids_of_their_own(spark, export, target):
     alert = {"user_id": 7, "product_id": 1}
-    source = export(notifications=[{"id": 40, **alert}], topic_messages=[message(n, ALERTS_TOPIC, alert) for n in range(3)])
+    first = [message(n, ALERTS_TOPIC, alert) for n in range(3)]
+    source = export(notifications=[{"id": 40, **alert}], topic_messages=first)
     source.add(topic_messages=[message(n, ALERTS_TOPIC, alert) for n in range(2, 5)])
     streaming.notification_ingest_job(spark, source, target, Feed(batch_limit=1))
     ids = tuples(Store(spark, target).read("notifications"), "id")

@@ -17,9 +17,9 @@ COLUMNS = "id int, key string, time int, value int"
 def rows():
     """Two hot keys, one of them null, with many equal times and long runs without a value."""
     chance = random.Random(0)
-    keys = ["hot"] * 6 + [None] * 4 + ["warm"]
+    keys = ["hot"] * 240 + [None] * 160 + ["warm"] * 40 + [f"cold{n}" for n in range(40)]
     return [
-        (i, chance.choice([*keys, f"cold{i % 40}"]), chance.choice([None, 1, 1, 1, i]), chance.choice([None] * 12 + [-i, i]))
+        (i, chance.choice(keys), chance.choice([None, 1, 1, 1, i]), chance.choice([None] * 12 + [-i, i]))
         for i in range(900)
     ]
 
@@ -53,7 +53,9 @@ def test_a_scan_can_build_on_an_earlier_one_and_on_a_filter(spark, rows, either_
     numbered = Timeline.of(frame(spark, COLUMNS, rows), ["key"], ["time", "id"]).add(index=timeline.count_before())
     sparse = numbered.where("index % 100 = 0").add(total=timeline.sum_before("index"))
     expected = [
-        (row[0], sum(range(0, 100 * step, 100))) for group in in_timelines(rows) for step, row in enumerate(group[::100])
+        (row[0], sum(range(0, 100 * step, 100)))
+        for group in in_timelines(rows)
+        for step, row in enumerate(group[::100])
     ]
     assert tuples(sparse.rows, "id", "total") == sorted(expected)
 
