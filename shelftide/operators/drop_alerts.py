@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftide import rules
@@ -11,9 +11,9 @@ from shelftide.functions import json
 from shelftide.functions.measures import is_drop
 from shelftide.functions.text import alert_key
 from shelftide.functions.times import hours
-from shelftide.operators.catalog import live_products, live_variants, of_live_products
+from shelftide.operators.catalog import followers, live_products, live_variants, of_live_products
 from shelftide.operators.cooldown import admitted_times
-from shelftide.operators.joins import lookup, union_all
+from shelftide.operators.joins import fan_out, lookup, union_all
 from shelftide.operators.timeline import Timeline, count_before
 from shelftide.sources.schemas import ALERTS_TOPIC, PAYLOADS
 from shelftide.sources.scratch import materialize
@@ -74,7 +74,7 @@ class Inspection:
         drop = F.when(is_drop(threshold), F.struct(*_drop_fields())).alias("drop")
         changes = live(history).withColumnRenamed("created_at", "at")
         changes = changes.select("product_id", *order, "id", F.lit(False).alias("is_update"), drop)
-        changes = materialize(lookup(changes, updates.select("product_id").distinct(), "product_id", "left_semi"))
+        changes = materialize(_within_reach(changes, updates, order))
 
         timeline = Timeline.of(union_all([changes, updates]), ["product_id"], [*order, "is_update", "id"])
         counted = timeline.add(seen=count_before(~F.col("is_update"))).rows
@@ -110,12 +110,30 @@ class Inspection:
         return fired.join(self.drops, ["product_id", "seen"]).drop("seen", "deepest")
 
 
+def to_followers(drops: DataFrame, favorites: DataFrame) -> DataFrame:
+    """Each drop once per follower of its product. The drops are read more than once."""
+    concerned = lookup(favorites, drops.select("product_id").distinct(), "product_id", "left_semi")
+    return fan_out(drops, materialize(followers(concerned).drop("followed_at")), ["product_id"])
+
+
 def alert_records(alerts: DataFrame, published_at: str) -> DataFrame:
     """Alerts as keyed JSON records for the notification service. They need every field of that topic."""
     payload = json.encode(*PAYLOADS[ALERTS_TOPIC].names)
     return to_records(alerts, ALERTS_TOPIC, alert_key(), payload, F.col(published_at))
 
 
+def _within_reach(changes: DataFrame, updates: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The changes that any of the updates can see: those among them, and the last few before the first."""
+    moment = F.struct(*order)
+    spans = updates.groupBy("product_id").agg(F.min(moment).alias("first"), F.max(moment).alias("last"))
+    placed = lookup(changes, spans, "product_id", "inner")
+    # Spark keeps the top rows of each task before it shuffles, so the bulk of the history never moves.
+    newest_first = Window.partitionBy("product_id").orderBy(*map(F.desc, (*order, "id")))
+    earlier = placed.where(moment < F.col("first")).withColumn("age", F.row_number().over(newest_first))
+    earlier = earlier.where(F.col("age") <= rules.CHANGES_INSPECTED)
+    return union_all([earlier, placed.where(moment.between(F.col("first"), F.col("last")))]).select(changes.columns)
+
+
 def _drop_fields() -> list[Column | str]:
     discount = (-F.col("change_percent")).alias("discount_percent")
     return [F.col("id").alias("history_id"), "variant_id", "previous_price", "new_price", discount]

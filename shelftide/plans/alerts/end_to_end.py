@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftide.operators.catalog import followers, live_products
-from shelftide.operators.drop_alerts import alert_records
+from shelftide.operators.catalog import live_products
+from shelftide.operators.drop_alerts import alert_records, to_followers
 from shelftide.operators.inbox import price_drop_notifications
-from shelftide.operators.joins import fan_out
 from shelftide.operators.merge import with_new_ids
 from shelftide.plans.alerts.firing import fire_default_alerts
 from shelftide.plans.crawl.ingest import OUTCOMES, PRICE_SOURCES, ingest
@@ -52,8 +51,8 @@ def raise_alerts(store: Store) -> None:
     fired = fire_default_alerts(store, COOLDOWNS, updates, history, order=("is_crawled", "at", "fetch_id"))
 
     as_crawled = saved.selectExpr("fetch_id", "name AS product_name", "url AS product_url")
-    named = fired.withColumnRenamed("update_id", "fetch_id").join(as_crawled, "fetch_id")
-    alerts = fan_out(named, followers(store.read("user_favorites")), ["product_id"])
+    named = fired.withColumnRenamed("update_id", "fetch_id").join(as_crawled, "fetch_id", "left")
+    alerts = to_followers(named, store.read("user_favorites"))
     store.commit(append={ALERTS: alerts, ALERTS_TOPIC: alert_records(alerts, "at")})
 
 

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftide.operators.catalog import followed_products
 from shelftide.operators.drop_alerts import Inspection, cooldown
 from shelftide.operators.joins import lookup
 from shelftide.sources.keyed import KeyedTable
@@ -16,8 +15,7 @@ from shelftide.sources.store import Store
 def fire_default_alerts(
     store: Store, cooldowns: KeyedTable, updates: DataFrame, history: DataFrame, order: Sequence[str] = ("at",)
 ) -> DataFrame:
-    """The drops that updates of followed products alert about. Stages the cooldowns that this starts."""
-    updates = lookup(updates, followed_products(store.read("user_favorites")), "product_id", "left_semi")
+    """The drops that product updates alert about. Stages the cooldowns that this starts."""
     ready = with_last_firing(store, cooldowns, updates).where("is_rested")
     fired = materialize(Inspection.of(ready, history, store.read("variants"), order=order).fired_drops())
     remember_firings(store, cooldowns, fired)

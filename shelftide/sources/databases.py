@@ -1,72 +1,95 @@
-"""Where the services keep their entity tables: in a SQL database, or in a plain export folder."""
+"""Where the services keep their entity tables: in a SQL database, or in another store."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 
-from shelftide.sources.files import Folder
 from shelftide.sources.schemas import ENTITIES, conform
-from shelftide.sources.store import Store, no_rows
+from shelftide.sources.store import Store, Tables, no_rows
 
 
 @dataclass(frozen=True)
 class SqlDatabase:
-    """Entity tables behind a JDBC URL, read and written over at most ``connections`` connections at once."""
+    """Entity tables behind a JDBC URL, each read and written over at most ``connections`` connections at once.
+
+    The database must know standard ``MERGE`` and double-quoted names, as PostgreSQL 15 and later does.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
     connections: int = 10
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def create(self, table: str) -> None:
-        """Create a table by its declared schema, unless it exists."""
-        self._write(table, no_rows(self.spark, ENTITIES[table]), "ignore")
-
     def read(self, table: str) -> DataFrame:
-        """A table, read in parallel ranges of ids. Filters and column choices reach the database."""
-        whole = self._reader(table).load()
-        ends = [whole.select("id").orderBy(order("id")).first() for order in (F.asc, F.desc)]
-        if ends[0] is not None:
-            ranges = {"partitionColumn": "id", "lowerBound": ends[0].id, "upperBound": ends[1].id}
-            whole = self._reader(table).options(**ranges, numPartitions=self.connections).load()
-        return conform(whole, ENTITIES[table])
-
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Insert rows, in batches."""
-        self._write(table, conform(rows, ENTITIES[table]), "append")
+        """A table, created empty if need be, in parallel ranges of ids. Filters and columns reach the database."""
+        self._write(no_rows(self.spark, ENTITIES[table]), table, "ignore")
+        low, high = self._reader(f'(SELECT MIN("id") AS low, MAX("id") AS high FROM {table}) ends').load().first()
+        ranges = {"lowerBound": low or 0, "upperBound": high or 0, "numPartitions": self.connections}
+        return conform(self._reader(table).options(partitionColumn="id", **ranges).load(), ENTITIES[table])
+
+    def upsert(self, tables: Tables) -> None:
+        """Insert rows, or replace those with the same id.
+
+        Spark can only insert, so its tasks fill a table made for the purpose, and one statement
+        merges that in. A table therefore changes as a whole or not at all.
+        """
+        for table, rows in tables.items():
+            incoming = f"incoming_{uuid4().hex}"
+            names = [f'"{name}"' for name in ENTITIES[table].names]
+            merge = f"""
+                MERGE INTO {table} t USING {incoming} s ON t."id" = s."id"
+                WHEN MATCHED THEN UPDATE SET {", ".join(f"{name} = s.{name}" for name in names[1:])}
+                WHEN NOT MATCHED THEN INSERT ({", ".join(names)}) VALUES ({", ".join(f"s.{name}" for name in names)})
+            """
+            self._write(no_rows(self.spark, ENTITIES[table]), incoming, "errorifexists")
+            try:
+                self._write(conform(rows, ENTITIES[table]), incoming, "append")
+                self._execute(merge)
+            finally:
+                self._execute(f"DROP TABLE {incoming}")
 
     def _reader(self, table: str) -> DataFrameReader:
         settings = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.options}
         return self.spark.read.format("jdbc").options(url=self.url, dbtable=table, **settings)
 
-    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         settings = {"numPartitions": str(self.connections), "batchsize": "10000", **self.options}
         rows.write.format("jdbc").options(url=self.url, dbtable=table, **settings).mode(mode).save()
 
+    def _execute(self, statement: str) -> None:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.options))
+        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.createStatement().execute(statement)
+        finally:
+            connection.close()
+
 
 @dataclass(frozen=True)
 class FolderDatabase:
-    """Entity tables as the ``NAME.parquet`` folders of an export."""
+    """Entity tables in a store of their own."""
 
     spark: SparkSession
     folder: str
 
-    def create(self, table: str) -> None:
-        """Create a table by its declared schema, unless it exists."""
-        no_rows(self.spark, ENTITIES[table]).write.mode("ignore").parquet(self._path(table))
-
     def read(self, table: str) -> DataFrame:
-        """A table as it is now."""
-        return Store(self.spark, self.folder).read(table)
+        """A table as it is now; empty if it has never been written."""
+        store = Store(self.spark, self.folder)
+        return store.read(table) if store.has(table) else no_rows(self.spark, ENTITIES[table])
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows."""
-        conform(rows, ENTITIES[table]).write.mode("append").parquet(self._path(table))
-
-    def _path(self, table: str) -> str:
-        return Folder(self.spark, self.folder).path(f"{table}.parquet")
+    def upsert(self, tables: Tables) -> None:
+        """Insert rows, or replace those with the same id."""
+        merged = {table: overlaid(self.read(table), rows) for table, rows in tables.items()}
+        Store(self.spark, self.folder).commit(replace=merged)
 
 
 Database = SqlDatabase | FolderDatabase
+
+
+def overlaid(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """An entity table with the given rows added, or in place of those with the same id."""
+    return table.join(rows, "id", "left_anti").unionByName(rows)

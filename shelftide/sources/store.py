@@ -109,7 +109,11 @@ class Store:
 
     def unseen(self, rows: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose key a table does not hold yet. Appending only these makes a rerun harmless."""
-        return rows.join(self.read(name).select(*key), list(key), "left_anti") if self.has(name) else rows
+        if not self.has(name):
+            return rows
+        # Ids and offsets grow with time, so their span spares new rows a comparison with all old ones.
+        low, high = (rows.agg(end(key[-1])).scalar() for end in (F.min, F.max))
+        return rows.join(self.read(name).select(*key).where(F.col(key[-1]).between(low, high)), list(key), "left_anti")
 
     def unread(self, name: str, reader: str) -> DataFrame | None:
         """The rows written since ``reader`` last asked, or None. They count as read from the next commit on."""

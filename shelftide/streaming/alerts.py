@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from shelftide.functions.measures import is_drop
 from shelftide.functions.text import alert_key
-from shelftide.operators.catalog import followers, live_products, named_products
+from shelftide.operators.catalog import live_products, named_products
 from shelftide.operators.cooldown import admitted_times
-from shelftide.operators.drop_alerts import alert_records, announced_updates, cooldown, live_drops
+from shelftide.operators.drop_alerts import alert_records, announced_updates, cooldown, live_drops, to_followers
 from shelftide.operators.inbox import price_drop_notifications
-from shelftide.operators.joins import fan_out
 from shelftide.operators.merge import with_new_ids
 from shelftide.plans.alerts.firing import fire_default_alerts, remember_firings, with_last_firing
 from shelftide.sources.keyed import KeyedTable
@@ -69,7 +68,7 @@ def notification_ingest_job(
 def _alert_on_updates(store: Store, messages: DataFrame) -> None:
     products = store.read("products")
     updates = announced_updates(messages.where("reason IS NULL"), products)
-    alerts = _to_followers(store, fire_default_alerts(store, UPDATE_COOLDOWNS, updates, store.read("price_histories")))
+    alerts = _alerts_about(store, fire_default_alerts(store, UPDATE_COOLDOWNS, updates, store.read("price_histories")))
     reason = F.coalesce("reason", F.when(F.col("product_id").isNull(), "unknown_product"))
     checked = messages.join(live_products(products, "external_id"), "external_id", "left").withColumn("reason", reason)
     store.stage(
@@ -94,7 +93,7 @@ def _alert_on_drops(store: Store, history: DataFrame) -> None:
     continued = drops.where("at = fired_at")
     fired = materialize(drops.join(admitted, ["product_id", "at"], "left_semi").unionByName(continued))
     remember_firings(store, DROP_COOLDOWNS, fired)
-    alerts = _to_followers(store, fired)
+    alerts = _alerts_about(store, fired)
     store.stage(
         append={
             DROP_ALERTS: alerts.select(
@@ -106,10 +105,9 @@ def _alert_on_drops(store: Store, history: DataFrame) -> None:
     )
 
 
-def _to_followers(store: Store, drops: DataFrame) -> DataFrame:
-    named = drops.join(named_products(store.read("products")), "product_id")
-    alerts = fan_out(named, followers(store.read("user_favorites")), ["product_id"])
-    return alerts.withColumn("record_key", alert_key())
+def _alerts_about(store: Store, drops: DataFrame) -> DataFrame:
+    named = drops.join(named_products(store.read("products")), "product_id", "left")
+    return to_followers(named, store.read("user_favorites")).withColumn("record_key", alert_key())
 
 
 def _store_notifications(store: Store, messages: DataFrame) -> None:

@@ -68,7 +68,10 @@ def stream_unannounced_changes(
 
 
 def _track_variants(store: Store, sightings: DataFrame) -> None:
-    products = store.read("products")
+    # Once the batch's few products are settled, the stored variants can be filtered where they lie.
+    sighted = sightings.select(F.col("product_external_id").alias("external_id")).distinct()
+    products = store.read("products").select("id", "external_id", "deleted_at")
+    products = materialize(products.join(sighted, "external_id", "left_semi"))
     sightings = without_deleted_products(sightings, products, "product_external_id")
     states = stored_states(products, store.read("variants"))
     if store.has(VARIANT_STATES.name):

@@ -1,17 +1,18 @@
 """Moving entity tables and messages between a store and the systems that the services run on."""
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelftide.functions.measures import is_true
 from shelftide.operators.joins import union_all
 from shelftide.session import side_by_side
 from shelftide.sources.brokers import Broker, FolderBroker, KafkaBroker
-from shelftide.sources.databases import Database, FolderDatabase, SqlDatabase
+from shelftide.sources.databases import Database, FolderDatabase, SqlDatabase, overlaid
 from shelftide.sources.schemas import EXPORTED, PAYLOADS
-from shelftide.sources.scratch import materialize
-from shelftide.sources.store import Store
+from shelftide.sources.scratch import materialize, materialize_all
+from shelftide.sources.store import Store, Tables
 from shelftide.sources.topics import MESSAGE_ID
 from shelftide.streaming.runner import Feed, run_stream
 
@@ -30,45 +31,47 @@ def database_and_broker_exchange(
     database_url: str | None = None,
     brokers: str | None = None,
 ) -> DataFrame:
-    """Send the database the rows it lacks and the broker the messages it has not had, then read both back.
+    """Bring the store and the database level, send the broker what it has not had, and read the topics back.
 
-    Rows are matched by id, and for one that both sides have the database's version counts. Messages
-    are those of the source's log and those that jobs have queued in the store; sending and
-    receiving each resume where they last committed. A folder in the store stands in for a database
-    or broker that is not named.
+    Messages are those of the source's log and those that jobs have queued in the store. Sending
+    and receiving each resume where they last committed. A folder in the store stands in for a
+    database or broker that is not named.
 
-    Returns, per table and topic, how many rows went each way and whether their contents agree.
+    Returns, per table and topic with any rows, how many either side has and whether their contents agree.
     """
     store = Store.for_job(spark, source, target)
     stand_ins = store.folder.path(_STAND_INS)
     database = SqlDatabase(spark, database_url) if database_url else FolderDatabase(spark, stand_ins)
     broker = KafkaBroker(spark, brokers) if brokers else FolderBroker(spark, stand_ins)
-
-    ours = {table: store.read(table) for table in EXPORTED}
-    side_by_side(spark, *(partial(push_table, database, table, rows) for table, rows in ours.items()))
-    store.commit(replace={table: database.read(table) for table in EXPORTED})
+    sync_tables(store, database, list(EXPORTED))
     store = receive_messages(send_messages(store, broker), broker)
 
-    logged = store.read("topic_messages").distinct()
-    queued = [store.read(topic) for topic in PAYLOADS if store.has(topic)]
-    sent = _fingerprints(ours, union_all([logged, *queued]), "sent")
-    received = _fingerprints({table: store.read(table) for table in EXPORTED}, store.read(RECEIVED), "received")
+    sent = [store.read("topic_messages").distinct(), *(store.read(topic) for topic in PAYLOADS if store.has(topic))]
+    ours = _fingerprints({table: store.read(table) for table in EXPORTED}, union_all(sent), "ours")
+    theirs = _fingerprints({table: database.read(table) for table in EXPORTED}, store.read(RECEIVED), "theirs")
     return (
-        union_all([sent, received])
+        union_all([ours, theirs])
         .groupBy("kind", "name")
         .agg(
-            F.count("sent").alias("rows_sent"),
-            F.count("received").alias("rows_received"),
-            F.sum("sent").eqNullSafe(F.sum("received")).alias("contents_match"),
+            F.count("ours").alias("rows_here"),
+            F.count("theirs").alias("rows_there"),
+            F.sum("ours").eqNullSafe(F.sum("theirs")).alias("contents_match"),
         )
     )
 
 
-def push_table(database: Database, table: str, rows: DataFrame) -> None:
-    """Insert the rows whose id the database lacks, into a table that is created if need be."""
-    database.create(table)
-    # Settled first, so that a task that is run again does not compare with a half-filled table.
-    database.append(table, materialize(rows.join(database.read(table).select("id"), "id", "left_anti")))
+def sync_tables(store: Store, database: Database, tables: Sequence[str]) -> None:
+    """Give each side the rows that it lacks, or that the other side has changed or deleted more recently."""
+    ours = {table: store.read(table) for table in tables}
+    theirs = dict(zip(tables, materialize_all(*map(database.read, tables))))
+
+    def news(side: Tables, other: Tables) -> Tables:
+        newer = {table: _newer_rows(side[table], other[table]) for table in tables}
+        are_empty = side_by_side(store.spark, *(rows.isEmpty for rows in newer.values()))
+        return {table: rows for (table, rows), is_empty in zip(newer.items(), are_empty) if not is_empty}
+
+    database.upsert(news(ours, theirs))
+    store.commit(replace={table: overlaid(ours[table], rows) for table, rows in news(theirs, ours).items()})
 
 
 def send_messages(store: Store, broker: Broker) -> Store:
@@ -99,9 +102,15 @@ def receive_messages(store: Store, broker: Broker) -> Store:
     return run_stream(store, RECEIVED, broker.stream(list(PAYLOADS)), keep, Feed())
 
 
-def _fingerprints(tables: dict[str, DataFrame], messages: DataFrame, direction: str) -> DataFrame:
+def _newer_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
+    changed_at = F.greatest("updated_at", "deleted_at")
+    compared = rows.join(others.select("id", changed_at.alias("other_changed_at")), "id", "left")
+    return compared.where(~is_true(changed_at <= F.col("other_changed_at"))).select(rows.columns)
+
+
+def _fingerprints(tables: Tables, messages: DataFrame, side: str) -> DataFrame:
     """One hash per row. Their sum does not depend on the order of rows."""
     channels = [rows.select(F.lit("table"), F.lit(table), F.xxhash64(*rows.columns)) for table, rows in tables.items()]
     channels.append(messages.select(F.lit("topic"), "topic", F.xxhash64("msg_key", "payload")))
-    hashes = union_all(channel.toDF("kind", "name", direction) for channel in channels)
-    return hashes.withColumn(direction, F.col(direction).cast("decimal(38,0)"))
+    hashes = union_all(channel.toDF("kind", "name", side) for channel in channels)
+    return hashes.withColumn(side, F.col(side).cast("decimal(38,0)"))

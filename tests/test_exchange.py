@@ -4,11 +4,11 @@ import pytest
 
 from shelftide.plans.analysis import hourly_analysis_job
 from shelftide.sources.brokers import from_kafka_rows, to_kafka_rows
-from shelftide.sources.databases import SqlDatabase
+from shelftide.sources.databases import FolderDatabase, SqlDatabase
 from shelftide.sources.schemas import ALERTS_TOPIC, PRIORITIES_TOPIC
 from shelftide.sources.store import Store
 from shelftide.streaming import database_and_broker_exchange
-from shelftide.streaming.exchange import RECEIVED, push_table
+from shelftide.streaming.exchange import RECEIVED, sync_tables
 from tests.support.awkward import awkward_tables
 from tests.support.compare import records, tuples
 from tests.support.exports import at, message
@@ -22,15 +22,33 @@ def database(spark, tmp_path):
     return SqlDatabase(spark, f"jdbc:derby:memory:{tmp_path.name};create=true", connections=3)
 
 
-def test_tables_come_back_from_a_sql_database_unchanged_and_once(spark, export, database):
-    exported = Store(spark, export(**awkward_tables(9)))
-    for table in ("products", "price_histories"):
-        push_table(database, table, exported.read(table).where("id % 2 = 0"))
-        push_table(database, table, exported.read(table))
-        assert records(database.read(table)) == records(exported.read(table))
+def test_awkward_rows_come_back_from_a_sql_database_unchanged(spark, export, target, database):
+    store = Store.for_job(spark, export(**awkward_tables(9)), target)
+    tables = ["products", "price_histories"]
+    sync_tables(store, database, tables)
+    for table in tables:
+        assert records(database.read(table)) == records(store.read(table))
         assert database.read(table).rdd.getNumPartitions() == 3
 
 
+@pytest.mark.parametrize("kind", ["sql", "folder"])
+def test_the_later_change_of_a_row_wins_on_both_sides(spark, export, target, database, kind):
+    def products(*rows):
+        return export(products=[{"id": n, "name": name, "updated_at": at(t), **more} for n, name, t, more in rows])
+
+    database = database if kind == "sql" else FolderDatabase(spark, f"{target}-database")
+    theirs = products((1, "stale", 0, {}), (2, "renamed there", 2, {}), (3, "only there", 0, {}), (5, "gone", 0, {}))
+    sync_tables(Store.for_job(spark, theirs, None), database, ["products"])
+    deletion = {"deleted_at": at(1)}
+    ours = products((1, "renamed here", 1, {}), (2, "stale", 1, {}), (4, "only here", 0, {}), (5, "gone", 0, deletion))
+    store = Store.for_job(spark, ours, target)
+    sync_tables(store, database, ["products"])
+
+    names = [(1, "renamed here"), (2, "renamed there"), (3, "only there"), (4, "only here")]
+    assert tuples(store.live("products"), "id", "name") == names
+    assert records(database.read("products")) == records(store.read("products"))
+
+
 def test_an_exchange_resumes_and_relays_what_jobs_have_queued(spark, export, target):
     source = export(
         products=[{"id": 1, "favorite_count": 500, "is_active": True}],
