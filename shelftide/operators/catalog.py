@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.operators.joins import lookup
-from shelftide.sources.scratch import materialize
 from shelftide.sources.store import live
 
 
@@ -29,14 +28,11 @@ def live_users(users: DataFrame, *columns: str | Column) -> DataFrame:
 
 
 def deleted_products(products: DataFrame, column: str) -> DataFrame:
-    """The external ids, as ``column``, of soft-deleted products, which crawling must not bring back.
+    """The external ids, as ``column``, of soft-deleted products, which crawling must not bring back."""
+    return products.where("deleted_at IS NOT NULL").select(F.col("external_id").alias(column))
 
-    They are materialized so that Spark sees how few they are and need not shuffle the documents.
-    """
-    return materialize(products.where("deleted_at IS NOT NULL").select(F.col("external_id").alias(column)))
 
-
-def without_deleted_products(rows: DataFrame, products: DataFrame, column: str = "id") -> DataFrame:
+def without_deleted_products(rows: DataFrame, products: DataFrame, column: str) -> DataFrame:
     """Leave out the rows whose ``column`` is the external id of a soft-deleted product."""
     return lookup(rows, deleted_products(products, column), column, "left_anti")
 

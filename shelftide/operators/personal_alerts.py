@@ -68,8 +68,8 @@ def _firing_times(alerts: DataFrame, updates: DataFrame) -> DataFrame:
     busy = materialize(sizes.where(F.col("rows") > limit).select("product_id"))
 
     calm_updates = lookup(updates, busy, "product_id", "left_anti")
-    candidates = lookup(alerts, calm_updates, "product_id", "inner").where(_matches())
-    fired = [admitted_times(materialize(candidates.select(*PAIR, "at")), PAIR, cooldown()).drop("since")]
+    candidates = lookup(alerts, calm_updates, "product_id", "inner").where(_matches()).select(*PAIR, "at")
+    fired = [admitted_times(materialize(candidates.distinct()), PAIR, cooldown()).drop("since")]
     if not busy.isEmpty():
         fired += _step_by_step(*(lookup(rows, busy, "product_id", "left_semi") for rows in (alerts, updates)))
     return union_all(fired)

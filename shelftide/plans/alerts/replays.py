@@ -31,7 +31,7 @@ def custom_threshold_alerts(spark: SparkSession, source: str) -> DataFrame:
     )
     return personal_alerts(book.lifetimes(), inspection).select(
         F.col("update_id").alias("msg_offset"),
-        *("user_id", "history_id", "product_id", "threshold", "discount_percent"),
+        "user_id", "history_id", "product_id", "threshold", "discount_percent",
         F.col("at").alias("published_at"),
     )
 

@@ -60,7 +60,7 @@ def biggest_price_drops(
     names = store.read("products").select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
     named = drops.join(names, "product_id").select(
         F.col("id").alias("history_id"),
-        *("product_id", "product_name", "variant_id", "previous_price", "new_price", "change_percent"),
+        "product_id", "product_name", "variant_id", "previous_price", "new_price", "change_percent",
     )
     return leaderboard(named, size, lowest=[F.col("change_percent"), F.col("history_id")])
 

@@ -23,7 +23,7 @@ def category_directory(spark: SparkSession, source: str) -> DataFrame:
         .join(children, "id", "left")
         .select(
             F.col("id").alias("category_id"),
-            *("external_id", "name", "level", "is_active", "parent_name"),
+            "external_id", "name", "level", "is_active", "parent_name",
             _or_empty("child_ids"),
         )
     )
@@ -100,7 +100,7 @@ def product_detail(spark: SparkSession, source: str) -> DataFrame:
         .join(stored_list("images", "id", "url", "is_main"), "product_id", "left")
         .join(stored_list("variants", "id", "external_id", "price", "stock_count"), "product_id", "left")
         .select(
-            *("product_id", "external_id", "name", "category_name", "brand_name", "seller_name"),
+            "product_id", "external_id", "name", "category_name", "brand_name", "seller_name",
             *map(_or_empty, ("images", "variants", "video_ids", "attribute_ids")),
         )
     )
@@ -120,8 +120,8 @@ def user_favorite_products(spark: SparkSession, source: str) -> DataFrame:
     products = live_products(store.read("products"), "external_id", "name").join(offers, "product_id", "left")
     pairs = followers(store.read("user_favorites")).join(live_users(store.read("users")), "user_id", "left_semi")
     return lookup(pairs, products, "product_id", "inner").select(
-        *("user_id", "product_id", F.col("followed_at").alias("favorited_at")),
-        *("external_id", "name", "lowest_price", is_true(F.col("most_stock") > 0).alias("in_stock")),
+        "user_id", "product_id", F.col("followed_at").alias("favorited_at"),
+        "external_id", "name", "lowest_price", is_true(F.col("most_stock") > 0).alias("in_stock"),
     )
 
 

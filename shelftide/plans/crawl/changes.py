@@ -78,6 +78,6 @@ def vanished_variants(spark: SparkSession, source: str) -> DataFrame:
 def _detected_changes(spark: SparkSession, source: str) -> DataFrame:
     store = Store(spark, source)
     products = store.read("products")
-    docs = without_deleted_products(read_documents(spark, source), products)
-    states = changes.stored_states(products, store.read("variants"))
-    return changes.detect_changes(normalize.variant_sightings(docs), states)
+    sightings = normalize.variant_sightings(read_documents(spark, source))
+    changed = changes.detect_changes(sightings, changes.stored_states(products, store.read("variants")))
+    return without_deleted_products(changed, products, "product_external_id")

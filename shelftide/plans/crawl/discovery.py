@@ -38,8 +38,8 @@ def category_sync(spark: SparkSession, source: str, target: str | None = None) -
     )
     parent = F.coalesce("parent_external_id", F.when(F.col("outcome") == "kept", F.col("stored_parent")))
     return merged.join(by_id, "parent_id", "left").select(
-        *("external_id", "stored_id", "outcome", "name", "description"),
-        *(parent.alias("parent_external_id"), "level", "is_active"),
+        "external_id", "stored_id", "outcome", "name", "description",
+        parent.alias("parent_external_id"), "level", "is_active",
     )
 
 
@@ -93,7 +93,7 @@ def on_demand_crawl(spark: SparkSession, source: str, target: str | None = None)
     served = materialize(served.withColumn("fetch_id", F.when(F.col("is_valid"), F.col("next.fetch_id"))))
 
     # Only the few responses that serve a request are decoded.
-    chosen = responses.join(materialize(served.select("fetch_id").distinct()), "fetch_id", "left_semi")
+    chosen = lookup(responses, materialize(served.select("fetch_id").distinct()), "fetch_id", "left_semi")
     ids_by_kind = {"listing": normalize.listed_product_ids(), "product": F.array_remove(F.array("id"), "")}
     is_failed = F.expr("(reason IN ('http_error', 'malformed')) IS TRUE")
     yields = union_all(

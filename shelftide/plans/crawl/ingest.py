@@ -41,7 +41,7 @@ def product_update_records(spark: SparkSession, source: str, target: str | None
     """Announce every savable document without saving it, for instance to fill a new topic. Returns the records."""
     store = Store.for_job(spark, source, target)
     docs = normalize.documents(store.read("crawl_responses"))
-    docs = materialize(without_deleted_products(_announced(docs), store.read("products")))
+    docs = materialize(without_deleted_products(_announced(docs), store.read("products"), "id"))
     store.commit(append={UPDATES_TOPIC: store.unseen(_update_records(docs), UPDATES_TOPIC, ["payload"])})
     return docs.select(
         "fetch_id",
@@ -81,7 +81,8 @@ def ingest(store: Store, responses: DataFrame) -> None:
 
 
 def _decode(responses: DataFrame, products: DataFrame) -> DataFrame:
-    deleted = deleted_products(products, "id").withColumn("deletion", F.lit("deleted_product"))
+    # Seeing how few the deleted products are, Spark need not shuffle the responses.
+    deleted = materialize(deleted_products(products, "id")).withColumn("deletion", F.lit("deleted_product"))
     decoded = decode_responses(responses, "product").join(deleted, "id", "left")
     return keep_decoded(decoded.withColumn("reason", F.coalesce("reason", "deletion")).drop("deletion"))
 

@@ -66,7 +66,7 @@ def crawl_freshness(spark: SparkSession, source: str, as_of: datetime = rules.DE
     )
     is_fresh = seconds_between(F.col("last_refresh_at"), moment(as_of)) <= F.col("interval_minutes") * 60
     report = products.join(rhythm, "external_id", "left").select(
-        *("product_id", "interval_minutes", "refreshes", "last_refresh_at", "longest_gap_minutes"),
+        "product_id", "interval_minutes", "refreshes", "last_refresh_at", "longest_gap_minutes",
         F.expr("IF(is_followed, late_for_high, late_for_regular)").alias("late_gaps"),
         (~is_true(is_fresh)).alias("is_overdue"),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shelftide.operators import normalize
-from shelftide.operators.catalog import without_deleted_products
+from shelftide.operators.catalog import deleted_products
 from shelftide.operators.merge import upsert, with_new_ids
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store
@@ -23,9 +23,9 @@ def product_upsert(spark: SparkSession, source: str, target: str | None = None)
     merged = stage_products(store, _savable_documents(store))
     store.commit()
     return _with_external_id(merged, store, "categories", "category").select(
-        *("external_id", "stored_id", "outcome", "name", "description", "url", "is_active"),
-        *("category_external_id", "brand_external_id", "seller_external_id"),
-        *("rating", "rating_count", "favorite_count", "comment_count", "created_at", "last_updated"),
+        "external_id", "stored_id", "outcome", "name", "description", "url", "is_active",
+        "category_external_id", "brand_external_id", "seller_external_id",
+        "rating", "rating_count", "favorite_count", "comment_count", "created_at", "last_updated",
     )
 
 
@@ -41,9 +41,9 @@ def variant_upsert(spark: SparkSession, source: str, target: str | None = None)
     store.commit(replace={"variants": merged})
     owned = _with_external_id(merged, store, "products", "product").where("product_external_id IS NOT NULL")
     return owned.select(
-        *("product_external_id", F.col("external_id").alias("variant_external_id"), "stored_id", "outcome"),
-        *("price", "original_price", "discount_rate", "stock_count", "is_active"),
-        *("available", "max_months", "bank_options"),
+        "product_external_id", F.col("external_id").alias("variant_external_id"), "stored_id", "outcome",
+        "price", "original_price", "discount_rate", "stock_count", "is_active",
+        "available", "max_months", "bank_options",
     )
 
 
@@ -92,7 +92,9 @@ def merged_variants(store: Store, docs: DataFrame) -> DataFrame:
 def _savable_documents(store: Store, *lists: str) -> DataFrame:
     docs = normalize.documents(store.read("crawl_responses"))
     unused = [field.name for field in docs.schema if isinstance(field.dataType, ArrayType) and field.name not in lists]
-    return materialize(without_deleted_products(docs.drop(*unused), store.read("products")))
+    # Seeing how few the deleted products are, Spark need not shuffle the documents.
+    deleted = materialize(deleted_products(store.read("products"), "id"))
+    return materialize(docs.drop(*unused).join(deleted, "id", "left_anti"))
 
 
 def _with_external_id(merged: DataFrame, store: Store, table: str, role: str) -> DataFrame:

@@ -42,16 +42,21 @@ def pricing_behavior_clusters(
         )
     )
     points = materialize(behavior.where(F.col("changes") >= _MIN_CHANGES))
-    points = points.withColumn("features", array_to_vector(F.array(*FEATURES)))
-    if points.select(*FEATURES).distinct().limit(2).count() < 2:
-        # Spark's k-means fails unless there are two different points.
-        assigned = points.withColumn("cluster_id", F.lit(0))
-    else:
-        attempts = [KMeans(k=clusters, seed=seed, predictionCol="cluster_id") for seed in _SEEDS]
-        models = side_by_side(spark, *(partial(attempt.fit, points) for attempt in attempts))
-        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
-
-    products = stage_results(store, CLUSTERS, assigned.select("product_id", *FEATURES, "cluster_id"))
+    clustered = _clustered(points, clusters).select("product_id", *FEATURES, "cluster_id")
+    products = stage_results(store, CLUSTERS, clustered)
     means = (F.avg(feature).alias(feature) for feature in FEATURES)
     commit_with_quality(store, CLUSTERS, products.groupBy("cluster_id").agg(F.count("*").alias("products"), *means))
     return products
+
+
+def _clustered(points: DataFrame, clusters: int) -> DataFrame:
+    """Add a ``cluster_id``. Clusters are numbered by their centers, so the numbers keep their meaning across runs."""
+    if points.select(*FEATURES).distinct().limit(2).count() < 2:
+        # Spark's k-means fails unless there are two different points.
+        return points.withColumn("cluster_id", F.lit(0))
+    points = points.withColumn("features", array_to_vector(F.array(*FEATURES)))
+    attempts = (partial(KMeans(k=clusters, seed=seed).fit, points) for seed in _SEEDS)
+    best = min(side_by_side(points.sparkSession, *attempts), key=lambda model: model.summary.trainingCost)
+    centers = [tuple(center) for center in best.clusterCenters()]
+    numbers = F.lit([sorted(centers).index(center) for center in centers])
+    return best.transform(points).withColumn("cluster_id", F.get(numbers, "prediction"))

@@ -141,10 +141,15 @@ def _snapshots(
 
 def _predict(snapshots: DataFrame, family: str, label: Column) -> DataFrame:
     """Learn a label from the earlier snapshots, and add a ``prediction`` to those of live products at the cut."""
-    snapshots = snapshots.withColumns({"features": array_to_vector("features"), "label": label.cast("double")})
     training = snapshots.where("weeks_earlier > 0")
+    training = training.select(array_to_vector("features").alias("features"), label.cast("double").alias("label"))
     current = snapshots.where("weeks_earlier = 0 AND deleted_at IS NULL")
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         return current.withColumn("prediction", F.lit(lowest or 0.0))
-    return GeneralizedLinearRegression(family=family, regParam=_REGULARIZATION).fit(training).transform(current)
+
+    model = GeneralizedLinearRegression(family=family, regParam=_REGULARIZATION).fit(training)
+    # The last digits of a fit vary with the order of the rows. Without them, a rerun gives the same forecast.
+    intercept, *weights = (round(float(weight), 6) for weight in (model.intercept, *model.coefficients))
+    score = sum((weight * F.col("features")[index] for index, weight in enumerate(weights)), F.lit(intercept))
+    return current.withColumn("prediction", 1 / (1 + F.exp(-score)) if family == "binomial" else score)

@@ -25,6 +25,7 @@ _FAVORITES_TO_HOLD_OUT = 3
 _CIRCLE_WEIGHT = 0.3
 _RANKS_PER_PIECE = 1000
 
+_SHELF_KINDS = ("catalog", "category", "circle")
 _PAIR = ["user_id", "product_id"]
 
 
@@ -90,7 +91,9 @@ def _scored_candidates(training: DataFrame, count: int) -> DataFrame:
     offered = lookup(_top_ranks(interests, F.col("owned") + count), ranked, ["shelf", "rank"], "inner")
     new = offered.select(*_PAIR).distinct().join(training, _PAIR, "left_anti")
     pulls = lookup(lookup(new, shelved, "product_id"), interests, ["user_id", "shelf"], "inner")
-    return pulls.groupBy(*_PAIR, "followers").agg((F.col("followers") * F.sum("pull")).alias("score"))
+    # Adding the three in a fixed order keeps equal scores equal, and so ties the same in every run.
+    pull = sum(F.sum(F.when(F.col("shelf.kind") == kind, F.col("pull")).otherwise(0.0)) for kind in _SHELF_KINDS)
+    return pulls.groupBy(*_PAIR, "followers").agg((F.col("followers") * pull).alias("score"))
 
 
 def _shelf(kind: str, number: Column) -> Column:

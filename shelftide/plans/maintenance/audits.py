@@ -20,7 +20,7 @@ def history_chain_audit(spark: SparkSession, source: str) -> DataFrame:
     store = Store(spark, source)
     changes = union_all(
         store.live(f"{measure}_histories").select(
-            *(F.lit(measure).alias("measure"), F.col("id").alias("history_id"), "variant_id", "created_at"),
+            F.lit(measure).alias("measure"), F.col("id").alias("history_id"), "variant_id", "created_at",
             F.col(f"previous_{measure}").cast("double").alias("old"),
             F.col(f"new_{measure}").cast("double").alias("new"),
         )

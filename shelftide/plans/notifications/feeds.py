@@ -102,7 +102,7 @@ def new_product_notifications(spark: SparkSession, source: str) -> DataFrame:
     liked = store.live("user_favorites").join(live_products(store.read("products"), brand), "product_id")
     others = F.when(F.col("new_products") > 1, F.format_string(" and %d more", F.col("new_products") - 1)).otherwise("")
     return fan_out(launches, materialize(liked.select(brand, "user_id").distinct()), [brand]).select(
-        *("user_id", brand, "launch_date", F.lit(inbox.NEW_PRODUCT).alias("notification_type"), "new_products"),
+        "user_id", brand, "launch_date", F.lit(inbox.NEW_PRODUCT).alias("notification_type"), "new_products",
         F.col("featured.external_id").alias("product_external_id"),
         F.format_string("New from a brand you follow: %s%s", "featured.name", others).alias("message"),
         "delivered_at",

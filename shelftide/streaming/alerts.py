@@ -75,8 +75,8 @@ def _alert_on_updates(store: Store, messages: DataFrame) -> None:
         append={
             UPDATE_ALERTS: alerts.select(
                 F.col("update_id").alias("msg_offset"),
-                *("history_id", "user_id", "product_id", "variant_id", "previous_price", "new_price"),
-                *("discount_percent", "product_name", "product_url", "record_key"),
+                "history_id", "user_id", "product_id", "variant_id", "previous_price", "new_price",
+                "discount_percent", "product_name", "product_url", "record_key",
                 F.col("at").alias("published_at"),
             ),
             ALERTS_TOPIC: alert_records(alerts, "at"),
@@ -97,7 +97,7 @@ def _alert_on_drops(store: Store, history: DataFrame) -> None:
     store.stage(
         append={
             DROP_ALERTS: alerts.select(
-                *("history_id", "user_id", "product_id", "variant_id", "discount_percent", "record_key"),
+                "history_id", "user_id", "product_id", "variant_id", "discount_percent", "record_key",
                 F.col("at").alias("alerted_at"),
             ),
             ALERTS_TOPIC: alert_records(alerts, "at"),

@@ -72,7 +72,6 @@ def _track_variants(store: Store, sightings: DataFrame) -> None:
     sighted = sightings.select(F.col("product_external_id").alias("external_id")).distinct()
     products = store.read("products").select("id", "external_id", "deleted_at")
     products = materialize(products.join(sighted, "external_id", "left_semi"))
-    sightings = without_deleted_products(sightings, products, "product_external_id")
     states = stored_states(products, store.read("variants"))
     if store.has(VARIANT_STATES.name):
         known = materialize(VARIANT_STATES.read(store, among=sightings))
@@ -82,9 +81,9 @@ def _track_variants(store: Store, sightings: DataFrame) -> None:
         sightings = placed.where(F.col("seen").isNull() | (F.struct(*CRAWL_ORDER) > F.col("seen"))).drop("seen")
         states = _overlaid(states, known)
 
-    changed = detect_changes(sightings, states).select(
-        *("fetch_id", "variant_external_id", "product_external_id"),
-        *("previous_price", "new_price", "previous_stock", "new_stock", "changed_at"),
+    changed = without_deleted_products(detect_changes(sightings, states), products, "product_external_id").select(
+        "fetch_id", "variant_external_id", "product_external_id",
+        "previous_price", "new_price", "previous_stock", "new_stock", "changed_at",
     )
     store.stage(append={VARIANT_CHANGES: changed})
     state = F.expr("struct(struct(fetched_at, fetch_id) AS seen, new_price AS price, new_stock AS stock)")

@@ -64,8 +64,8 @@ def test_fans_of_a_brand_get_one_notice_a_day_about_its_new_products(spark, expo
             {"id": 4, "user_id": 8, "product_id": 1, "deleted_at": LONG_AGO},
         ],
         crawl_responses=[
-            *(launch(1, "lamp", "x", favorites=9), launch(2, "desk", "x"), launch(3, "p1", "x"), launch(4, "rug", "")),
-            *(launch(30, "lamp", "x", favorites=9), launch(31, "sofa", "x"), launch(32, "bed", "y")),
+            launch(1, "lamp", "x", favorites=9), launch(2, "desk", "x"), launch(3, "p1", "x"), launch(4, "rug", ""),
+            launch(30, "lamp", "x", favorites=9), launch(31, "sofa", "x"), launch(32, "bed", "y"),
         ],
     )
     assert tuples(notifications.new_product_notifications(spark, source), "user_id", "delivered_at", "message") == [
