@@ -24,14 +24,20 @@ from shelftide.sources.scratch import materialize
 _DIRECT_MATCHES_PER_ROW = 500
 
 
-def personal_alerts(lifetimes: DataFrame, inspection: Inspection) -> DataFrame:
+def personal_alerts(lifetimes: DataFrame, inspection: Inspection, last_firings: DataFrame | None = None) -> DataFrame:
     """One row per update, user it fires for, and drop that reaches the ``threshold`` of the firing alert.
 
     Of a user's alerts in force, the oldest that matches fires. It starts a cooldown for all of the
-    user's alerts on that product, present and future.
+    user's alerts on that product, present and future. ``last_firings`` (user, product, ``fired_at``)
+    holds the cooldowns that are still running from before these updates.
     """
-    alerts = lifetimes.select(*PAIR, *ALERT_AGE, "removed_at", F.col("discount_percent").alias("threshold"))
-    is_default = F.expr("created_at IS NULL AND removed_at IS NULL") & (F.col("threshold") == rules.DEFAULT_THRESHOLD)
+    concerned = lookup(lifetimes, inspection.updates.select("product_id").distinct(), "product_id", "left_semi")
+    alerts = concerned.selectExpr(
+        *PAIR, *ALERT_AGE, "removed_at", "discount_percent AS threshold", "created_at AS armed_at"
+    )
+    if last_firings is not None:
+        alerts = _rearmed(alerts, last_firings, "armed_at")
+    is_default = F.expr("armed_at IS NULL AND removed_at IS NULL") & (F.col("threshold") == rules.DEFAULT_THRESHOLD)
     customized = alerts.where(~is_default).select(*PAIR, F.lit(True).alias("is_custom")).distinct()
     alerts = materialize(lookup(alerts, customized, PAIR))
     shared, personal = side_by_side(
@@ -57,7 +63,7 @@ def _under_own_cooldown(alerts: DataFrame, inspection: Inspection) -> DataFrame:
 
 
 def _matches() -> Column:
-    in_force = "(created_at IS NULL OR created_at <= at) AND (removed_at IS NULL OR removed_at > at)"
+    in_force = "(armed_at IS NULL OR armed_at <= at) AND (removed_at IS NULL OR removed_at > at)"
     return F.expr(f"deepest >= threshold AND {in_force}")
 
 
@@ -88,7 +94,7 @@ def _step_by_step(alerts: DataFrame, updates: DataFrame) -> list[DataFrame]:
     offers = materialize(blocks_of_range(ladder.where(~is_threshold), F.lit(0), F.col("below")).select(*key, "at"))
     placed = alerts.join(ladder.where(is_threshold).drop("at"), ["product_id", "threshold"])
     waiting = blocks_of_point(placed, F.col("below"), F.col("below") + 1 + F.col("above"))
-    waiting = materialize(waiting.select(*key, "user_id", "removed_at", F.col("created_at").alias("at")))
+    waiting = materialize(waiting.select(*key, "user_id", "removed_at", F.col("armed_at").alias("at")))
 
     fired = []
     while not waiting.isEmpty():
@@ -96,7 +102,11 @@ def _step_by_step(alerts: DataFrame, updates: DataFrame) -> list[DataFrame]:
         reached = materialize(offered.where("next IS NOT NULL AND (removed_at IS NULL OR removed_at > next.at)"))
         due = reached.groupBy(*PAIR).agg(F.min("next.at").alias("fired_at"))
         fired.append(due.withColumnRenamed("fired_at", "at"))
-        rested_at = just_after(F.col("fired_at") + cooldown())
-        resumed = lookup(reached, due, PAIR).withColumn("at", F.greatest("at", rested_at))
-        waiting = materialize(resumed.select(*waiting.columns))
+        waiting = materialize(_rearmed(reached, due, "at").select(waiting.columns))
     return fired
+
+
+def _rearmed(alerts: DataFrame, firings: DataFrame, column: str) -> DataFrame:
+    """Put off the time from which each alert may fire until its user's cooldown is over."""
+    rested_at = just_after(F.col("fired_at") + cooldown())
+    return lookup(alerts, firings, PAIR).withColumn(column, F.greatest(column, rested_at)).drop("fired_at")

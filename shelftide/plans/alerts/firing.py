@@ -32,5 +32,5 @@ def with_last_firing(store: Store, cooldowns: KeyedTable, rows: DataFrame) -> Da
 
 
 def remember_firings(store: Store, cooldowns: KeyedTable, fired: DataFrame) -> None:
-    """Stage each product's last firing for the runs to come."""
-    cooldowns.update(store, fired.groupBy("product_id").agg(F.max("at").alias("fired_at")))
+    """Stage the last firing of each key for the runs to come."""
+    cooldowns.update(store, fired.groupBy(*cooldowns.key).agg(F.max("at").alias("fired_at")))

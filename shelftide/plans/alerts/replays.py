@@ -12,7 +12,7 @@ from shelftide.operators.drop_alerts import Inspection, announced_updates, coold
 from shelftide.operators.joins import fan_out, lookup, union_all
 from shelftide.operators.personal_alerts import personal_alerts
 from shelftide.operators.timeline import with_next_event
-from shelftide.plans.alerts.subscriptions import replay_new_requests
+from shelftide.plans.alerts.subscriptions import alert_lifetimes
 from shelftide.session import side_by_side
 from shelftide.sources.schemas import UPDATES_TOPIC
 from shelftide.sources.scratch import materialize, materialize_all
@@ -24,12 +24,12 @@ def custom_threshold_alerts(spark: SparkSession, source: str) -> DataFrame:
     """Replay the product updates against the alerts that were in force at each of them, with users' own thresholds."""
     store = Store(spark, source)
     updates = announced_updates(good_messages(store.read("topic_messages"), UPDATES_TOPIC), store.read("products"))
-    book, inspection = side_by_side(
+    lifetimes, inspection = side_by_side(
         spark,
-        lambda: replay_new_requests(store),
+        lambda: alert_lifetimes(store),
         lambda: Inspection.of(updates, store.read("price_histories"), store.read("variants"), threshold=0.0),
     )
-    return personal_alerts(book.lifetimes(), inspection).select(
+    return personal_alerts(lifetimes, inspection).select(
         F.col("update_id").alias("msg_offset"),
         "user_id", "history_id", "product_id", "threshold", "discount_percent",
         F.col("at").alias("published_at"),

@@ -15,6 +15,8 @@ from shelftide.sources.store import Store
 # One row per request ever applied. It is also what keeps a request from being applied twice.
 OUTCOMES = "alert_request_outcomes"
 REFUSED = "refused_alert_requests"
+# The alerts that have been deleted, and when, so that the past can still be replayed.
+REMOVED = "removed_price_alerts"
 
 
 def restart_state_rebuild(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -42,7 +44,7 @@ def alert_request_job(spark: SparkSession, source: str, target: str | None = Non
     Returns the outcome of every request applied so far.
     """
     store = Store.for_job(spark, source, target)
-    book = replay_new_requests(store)
+    book = _replay_new_requests(store)
     added = materialize(book.implied_favorites(store.read("user_favorites")))
     favorites = added.withColumns(dict.fromkeys(("created_at", "updated_at"), F.col("received_at")))
     outcomes = (
@@ -56,6 +58,7 @@ def alert_request_job(spark: SparkSession, source: str, target: str | None = Non
         append={
             "user_favorites": with_new_ids(favorites, store.highest_id("user_favorites"), ["request_id"]),
             OUTCOMES: outcomes,
+            REMOVED: book.lifetimes().where("removed_at IS NOT NULL"),
             REFUSED: refused.withColumnRenamed("outcome", "reason"),
         },
     )
@@ -67,14 +70,20 @@ def user_price_alerts(spark: SparkSession, source: str) -> DataFrame:
     store = Store(spark, source)
     names = live_products(store.read("products"), F.col("name").alias("product_name"))
     return (
-        replay_new_requests(store)
+        _replay_new_requests(store)
         .remaining()
         .join(names, "product_id")
         .select("origin", "origin_id", "user_id", "product_id", "product_name", "variant_id", "discount_percent")
     )
 
 
-def replay_new_requests(store: Store) -> AlertBook:
+def alert_lifetimes(store: Store) -> DataFrame:
+    """Every alert there has been, with the times it came and went, whether or not its requests have been applied."""
+    lifetimes = _replay_new_requests(store).lifetimes()
+    return lifetimes.unionByName(store.read(REMOVED)) if store.has(REMOVED) else lifetimes
+
+
+def _replay_new_requests(store: Store) -> AlertBook:
     """The store's alerts (at first, those of its favorites) after the logged requests that it has not applied."""
     alerts = store.read("price_alerts") if store.has("price_alerts") else default_alerts(store.read("user_favorites"))
     requests = requests_to(store.read("api_requests"), "create_alert", "delete_alert")

@@ -6,7 +6,12 @@ Spark's streaming aggregation. Those that do run the batch operators on each mic
 their state in store tables, so a hot key is split in a stream exactly as it is in a batch.
 """
 
-from shelftide.streaming.alerts import notification_ingest_job, price_drop_alert_job, stream_drop_cooldown
+from shelftide.streaming.alerts import (
+    notification_ingest_job,
+    price_drop_alert_job,
+    stream_custom_alerts,
+    stream_drop_cooldown,
+)
 from shelftide.streaming.changes import stream_unannounced_changes, stream_variant_changes
 from shelftide.streaming.exchange import database_and_broker_exchange
 from shelftide.streaming.messages import stream_current_priorities, stream_dead_letters
@@ -18,6 +23,7 @@ __all__ = [
     "price_drop_alert_job",
     "stream_anomaly_windows",
     "stream_current_priorities",
+    "stream_custom_alerts",
     "stream_daily_trends",
     "stream_dead_letters",
     "stream_drop_cooldown",

@@ -5,12 +5,23 @@ from pyspark.sql import functions as F
 
 from shelftide.functions.measures import is_drop
 from shelftide.functions.text import alert_key
+from shelftide.operators.alert_book import PAIR
 from shelftide.operators.catalog import live_products, named_products
 from shelftide.operators.cooldown import admitted_times
-from shelftide.operators.drop_alerts import alert_records, announced_updates, cooldown, live_drops, to_followers
+from shelftide.operators.drop_alerts import (
+    Inspection,
+    alert_records,
+    announced_updates,
+    cooldown,
+    live_drops,
+    to_followers,
+)
 from shelftide.operators.inbox import price_drop_notifications
 from shelftide.operators.merge import with_new_ids
+from shelftide.operators.personal_alerts import personal_alerts
 from shelftide.plans.alerts.firing import fire_default_alerts, remember_firings, with_last_firing
+from shelftide.plans.alerts.subscriptions import alert_lifetimes
+from shelftide.session import side_by_side
 from shelftide.sources.keyed import KeyedTable
 from shelftide.sources.schemas import ALERTS_TOPIC, UPDATES_TOPIC
 from shelftide.sources.scratch import materialize
@@ -22,6 +33,9 @@ UPDATE_ALERTS = "update_alerts"
 UPDATE_COOLDOWNS = KeyedTable("update_alert_cooldowns", ["product_id"])
 REFUSED_UPDATES = "refused_update_messages"
 
+CUSTOM_ALERTS = "custom_alerts"
+CUSTOM_COOLDOWNS = KeyedTable("custom_alert_cooldowns", PAIR)
+
 DROP_ALERTS = "drop_alerts"
 DROP_COOLDOWNS = KeyedTable("drop_alert_cooldowns", ["product_id"])
 
@@ -41,6 +55,16 @@ def price_drop_alert_job(spark: SparkSession, source: str, target: str | None =
     return run_stream(store, UPDATE_ALERTS, updates, _alert_on_updates, feed).read(UPDATE_ALERTS)
 
 
+def stream_custom_alerts(spark: SparkSession, source: str, target: str | None = None, feed: Feed = Feed()) -> DataFrame:
+    """As :func:`price_drop_alert_job`, but for the alerts that users have at that moment, with their own thresholds.
+
+    Cooldowns are kept per user and product.
+    """
+    store = Store.for_job(spark, source, target)
+    updates = decode_messages(feed.messages(store, UPDATES_TOPIC), UPDATES_TOPIC)
+    return run_stream(store, CUSTOM_ALERTS, updates, _alert_by_own_thresholds, feed).read(CUSTOM_ALERTS)
+
+
 def stream_drop_cooldown(spark: SparkSession, source: str, target: str | None = None, feed: Feed = Feed()) -> DataFrame:
     """Alert followers straight from the price history: no drop twice, and no product twice within 24 hours.
 
@@ -66,23 +90,42 @@ def notification_ingest_job(
 
 
 def _alert_on_updates(store: Store, messages: DataFrame) -> None:
+    updates = announced_updates(messages.where("reason IS NULL"), store.read("products"))
+    alerts = _alerts_about(store, fire_default_alerts(store, UPDATE_COOLDOWNS, updates, store.read("price_histories")))
+    log = alerts.selectExpr(
+        "update_id AS msg_offset", "history_id", "user_id", "product_id", "variant_id", "previous_price", "new_price",
+        "discount_percent", "product_name", "product_url", "record_key", "at AS published_at",
+    )
+    refused = _refused_updates(store, messages)
+    store.stage(append={UPDATE_ALERTS: log, ALERTS_TOPIC: alert_records(alerts, "at"), REFUSED_UPDATES: refused})
+
+
+def _alert_by_own_thresholds(store: Store, messages: DataFrame) -> None:
     products = store.read("products")
     updates = announced_updates(messages.where("reason IS NULL"), products)
-    alerts = _alerts_about(store, fire_default_alerts(store, UPDATE_COOLDOWNS, updates, store.read("price_histories")))
-    reason = F.coalesce("reason", F.when(F.col("product_id").isNull(), "unknown_product"))
-    checked = messages.join(live_products(products, "external_id"), "external_id", "left").withColumn("reason", reason)
-    store.stage(
-        append={
-            UPDATE_ALERTS: alerts.select(
-                F.col("update_id").alias("msg_offset"),
-                "history_id", "user_id", "product_id", "variant_id", "previous_price", "new_price",
-                "discount_percent", "product_name", "product_url", "record_key",
-                F.col("at").alias("published_at"),
-            ),
-            ALERTS_TOPIC: alert_records(alerts, "at"),
-            REFUSED_UPDATES: newly_refused(store, REFUSED_UPDATES, checked),
-        }
+    lifetimes, inspection = side_by_side(
+        store.spark,
+        lambda: alert_lifetimes(store),
+        lambda: Inspection.of(updates, store.read("price_histories"), store.read("variants"), threshold=0.0),
+    )
+    running = None
+    if store.has(CUSTOM_COOLDOWNS.name):
+        first_update = inspection.updates.agg(F.min("at")).scalar()
+        running = CUSTOM_COOLDOWNS.read(store).where(F.col("fired_at") + cooldown() >= first_update)
+    fired = materialize(personal_alerts(lifetimes, inspection, running))
+    remember_firings(store, CUSTOM_COOLDOWNS, fired)
+    log = fired.selectExpr(
+        "update_id AS msg_offset", "user_id", "history_id", "product_id",
+        "threshold", "discount_percent", "at AS published_at",
     )
+    records = alert_records(fired.join(named_products(products), "product_id"), "at")
+    store.stage(append={CUSTOM_ALERTS: log, ALERTS_TOPIC: records, REFUSED_UPDATES: _refused_updates(store, messages)})
+
+
+def _refused_updates(store: Store, messages: DataFrame) -> DataFrame:
+    resolved = messages.join(live_products(store.read("products"), "external_id"), "external_id", "left")
+    reason = F.coalesce("reason", F.when(F.col("product_id").isNull(), "unknown_product"))
+    return newly_refused(store, REFUSED_UPDATES, resolved.withColumn("reason", reason))
 
 
 def _alert_on_drops(store: Store, history: DataFrame) -> None:

@@ -25,7 +25,8 @@ def test_applying_requests_in_parts_equals_one_run(spark, export, target):
     source.add(api_requests=requests[350:])
     outcomes = alerts.alert_request_job(spark, source, target)
     assert_matches_sql(outcomes, source, "alert_request_job")
-    assert_matches_sql(alerts.user_price_alerts(spark, target), source, "user_price_alerts")
+    for report in ("user_price_alerts", "custom_threshold_alerts"):
+        assert_matches_sql(getattr(alerts, report)(spark, target), source, report)
 
     store = Store(spark, target)
     favorite_ids = tuples(store.read("user_favorites"), "id")

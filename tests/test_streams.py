@@ -23,6 +23,7 @@ TIME_ORDER = {
 }
 NEED_TIME_ORDER = {
     "price_drop_alert_job": ["topic_messages"],
+    "stream_custom_alerts": ["topic_messages"],
     "stream_drop_cooldown": ["price_histories"],
     "stream_variant_changes": ["crawl_responses"],
     "stream_unannounced_changes": ["price_histories", "topic_messages"],
