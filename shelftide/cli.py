@@ -36,6 +36,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     command = COMMANDS[arguments["command"]]
     options = {option.name: _value(option, arguments) for option in _options(command)}
     result = command(build_session(f"shelftide {arguments['command']}"), arguments["source"], **options)
+    if arguments["where"]:
+        result = result.where(arguments["where"])
     if arguments["output"]:
         result.write.parquet(arguments["output"])
     else:
@@ -50,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("source", help="an export or store folder")
+        command.add_argument("--where", help="a SQL condition that picks rows of the result")
         command.add_argument("--output", help="a new folder to write the result to, as Parquet")
         for option in _options(function):
             _add_option(command, option)

@@ -126,8 +126,8 @@ def _within_reach(changes: DataFrame, updates: DataFrame, order: Sequence[str])
     """The changes that any of the updates can see: those among them, and the last few before the first."""
     moment = F.struct(*order)
     spans = updates.groupBy("product_id").agg(F.min(moment).alias("first"), F.max(moment).alias("last"))
-    placed = lookup(changes, spans, "product_id", "inner")
-    # Spark keeps the top rows of each task before it shuffles, so the bulk of the history never moves.
+    placed = lookup(changes, materialize(spans), "product_id", "inner")
+    # Spark applies this limit within each task before the shuffle, so a hot product is no burden.
     newest_first = Window.partitionBy("product_id").orderBy(*map(F.desc, (*order, "id")))
     earlier = placed.where(moment < F.col("first")).withColumn("age", F.row_number().over(newest_first))
     earlier = earlier.where(F.col("age") <= rules.CHANGES_INSPECTED)

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.operators.joins import lookup, union_all
+from shelftide.session import shuffle_partitions
 from shelftide.sources.scratch import materialize
 
 # The name of PageRank's extra node. No real node may have it.
 _BASE = ""
+_LANES_PER_PARTITION = 4
 _ITERATIONS_PER_WRITE = 5
 
 
@@ -55,7 +57,11 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     degrees = materialize(degrees.groupBy("node").agg(F.count("target").alias("out_links")))
     node_count, dead_ends = degrees.agg(F.count("*"), F.count_if(F.col("out_links") == 0)).first()
     even = 1 / max(node_count, 1)
-    flows = materialize(_flows(links, degrees, damping, even))
+    # The extra node links to all others, so its flows are salted into lanes and its score is sent to each.
+    lanes = _LANES_PER_PARTITION * shuffle_partitions(nodes.sparkSession)
+    lane_count = F.when(F.col("source") == _BASE, lanes).otherwise(1)
+    flows = materialize(_flows(links, degrees, damping, even).withColumn("lane", F.pmod(F.hash("target"), lane_count)))
+    each_lane = F.explode(F.sequence(F.lit(0), lane_count - 1))
 
     first_base = (1 - damping + damping * dead_ends * even) * even
     scores = degrees.select("node", F.lit(even).alias("score"))
@@ -63,7 +69,8 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     restarts = F.when(F.col("target") == _BASE, (1 - damping) * even).otherwise(0.0)
     received = (F.sum(F.col("score") * F.col("weight")) + restarts).alias("score")
     for iteration in range(1, iterations + 1):
-        passed = lookup(flows, scores.withColumnRenamed("node", "source"), "source", "inner")
+        senders = scores.withColumnRenamed("node", "source").withColumn("lane", each_lane)
+        passed = lookup(flows, senders, ["source", "lane"], "inner")
         scores = passed.groupBy("target").agg(received).withColumnRenamed("target", "node")
         if iteration % _ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelftide.operators.timeline import Timeline, count_before
 from shelftide.session import shuffle_partitions
 
 _LANES_PER_PARTITION = 4
@@ -14,13 +15,17 @@ def with_new_ids(rows: DataFrame, above: int, key: Sequence[str], order: Sequenc
     """Give each row an ``id`` above a given one. Among rows of equal ``key`` the ids follow ``order``.
 
     Key and order together must identify a row. Rows are hashed into lanes that count on their
-    own and take turns in the id space. That leaves a few gaps, but needs no global sort, and a
-    task that is run again hands out the same ids.
+    own and take turns in the id space. That leaves gaps, but needs no global sort, and a task
+    that is run again hands out the same ids. With an ``order``, the rows are read more than once.
     """
     lanes = _LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*key, *order)).cast("bigint") - 1
     in_lanes = rows.withColumn("_lane", F.pmod(F.xxhash64(*key), F.lit(lanes)))
-    return in_lanes.withColumn("id", turn * lanes + F.col("_lane") + (above + 1)).drop("_lane")
+    if order:
+        # A key may then be hot, and with it its lane.
+        counted = Timeline.of(in_lanes, ["_lane"], [*key, *order]).add(_turn=count_before()).rows
+    else:
+        counted = in_lanes.withColumn("_turn", F.row_number().over(Window.partitionBy("_lane").orderBy(*key)) - 1)
+    return counted.withColumn("id", F.expr(f"bigint(_turn) * {lanes} + _lane + {above + 1}")).drop("_lane", "_turn")
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], highest_id: int) -> DataFrame:

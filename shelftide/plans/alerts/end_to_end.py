@@ -8,7 +8,7 @@ from shelftide.operators.drop_alerts import alert_records, to_followers
 from shelftide.operators.inbox import price_drop_notifications
 from shelftide.operators.merge import with_new_ids
 from shelftide.plans.alerts.firing import fire_default_alerts
-from shelftide.plans.crawl.ingest import OUTCOMES, PRICE_SOURCES, ingest
+from shelftide.plans.crawl.ingest import OUTCOMES, PRICE_SOURCES, ingest, is_saved
 from shelftide.sources.keyed import KeyedTable
 from shelftide.sources.schemas import ALERTS_TOPIC
 from shelftide.sources.store import Store
@@ -41,7 +41,7 @@ def raise_alerts(store: Store) -> None:
     outcomes = store.unread(OUTCOMES, "alerting")
     if outcomes is None:
         return
-    saved = outcomes.where("outcome IN ('inserted', 'updated')")
+    saved = outcomes.where(is_saved())
     updates = saved.join(live_products(store.read("products"), "external_id"), "external_id").selectExpr(
         "product_id", "true AS is_crawled", "fetched_at AS at", "fetch_id", "fetch_id AS id"
     )

@@ -9,7 +9,7 @@ from shelftide.operators.catalog import followers, live_products, live_users
 from shelftide.operators.joins import lookup, union_all
 from shelftide.sources.requests import requests_to
 from shelftide.sources.scratch import materialize
-from shelftide.sources.store import Store
+from shelftide.sources.store import Store, live
 
 
 def category_directory(spark: SparkSession, source: str) -> DataFrame:
@@ -44,6 +44,11 @@ def catalog_lookups(spark: SparkSession, source: str) -> DataFrame:
 def product_list_pages(spark: SparkSession, source: str) -> DataFrame:
     """The answer to each request for a page of products, filtered by category, brand or activity, in id order."""
     store = Store(spark, source)
+    return answer_product_lists(requests_to(store.read("api_requests"), "list_products"), store.read("products"))
+
+
+def answer_product_lists(requests: DataFrame, products: DataFrame) -> DataFrame:
+    """:func:`product_list_pages` for any given requests."""
     # A selection is a value for each filter, with null for "any".
     filters = ["category_id", "brand_external_id", "is_active"]
     wanted = [
@@ -51,7 +56,7 @@ def product_list_pages(spark: SparkSession, source: str) -> DataFrame:
         F.nullif("brand_param", F.lit("")),
         F.nullif("active_param", F.lit("")) == "true",
     ]
-    requests = requests_to(store.read("api_requests"), "list_products").select(
+    requests = requests.select(
         "request_id",
         F.struct(*(value.alias(name) for name, value in zip(filters, wanted))).alias("selection"),
         paging.page_number().alias("page_no"),
@@ -60,7 +65,7 @@ def product_list_pages(spark: SparkSession, source: str) -> DataFrame:
     requests = requests.withColumn("skipped", paging.rows_before_page(F.col("page_no"), F.col("page_size")))
 
     # A product is in at most eight selections, which turns optional filters into an equi-join.
-    products = store.live("products").select("id", *filters)
+    products = live(products).select("id", *filters)
     for name in filters:
         products = products.withColumn(name, F.explode(F.array_distinct(F.array(F.lit(None), name))))
     items = products.select("id", F.struct(*filters).alias("selection"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelftide.functions import json
 from shelftide.operators import changes, normalize
 from shelftide.operators.catalog import deleted_products, without_deleted_products
+from shelftide.operators.joins import lookup
 from shelftide.operators.merge import with_new_ids
 from shelftide.plans.crawl.upserts import ids_of, merged_children, merged_table, merged_variants, stage_products
 from shelftide.session import side_by_side
@@ -31,6 +32,9 @@ def product_crawl_ingest(spark: SparkSession, source: str, target: str | None =
     """Save the product responses that the store has not seen yet.
 
     Returns the outcome of every response handled so far, and how many prices and stocks it changed.
+    A saved response is *inserted* or *updated*. The others are quarantined as *http_error*,
+    *malformed*, *missing_id*, *deleted_product*, or *outdated* if an earlier run has saved a newer
+    document of the product.
     """
     store = Store.for_job(spark, source, target)
     ingest(store, store.read("crawl_responses"))
@@ -51,6 +55,11 @@ def product_update_records(spark: SparkSession, source: str, target: str | None
     )
 
 
+def is_saved() -> Column:
+    """Whether a row of the table of outcomes stands for a document that was saved."""
+    return F.col("outcome").isin("inserted", "updated")
+
+
 def ingest(store: Store, responses: DataFrame) -> None:
     """Save new product responses in crawl order. Entities, links, histories and records are one commit."""
     responses = responses.where("kind = 'product'")
@@ -62,9 +71,8 @@ def ingest(store: Store, responses: DataFrame) -> None:
         responses = responses.join(new_ids, "fetch_id", "left_semi")
 
     products, variants = store.read("products"), store.read("variants")
-    decoded, *_ = side_by_side(
-        store.spark, lambda: _decode(responses, products), *(partial(store.highest_id, table) for table in _GROWING)
-    )
+    id_scans = (partial(store.highest_id, table) for table in _GROWING)
+    decoded, *_ = side_by_side(store.spark, lambda: _decode(store, responses), *id_scans)
     docs = accepted(decoded)
     changed, attribute_uses, *_ = side_by_side(
         store.spark,
@@ -80,11 +88,22 @@ def ingest(store: Store, responses: DataFrame) -> None:
     store.commit(append={**_new_links(store, docs, attribute_uses), **_history_rows(store, changed)})
 
 
-def _decode(responses: DataFrame, products: DataFrame) -> DataFrame:
-    # Seeing how few the deleted products are, Spark need not shuffle the responses.
-    deleted = materialize(deleted_products(products, "id")).withColumn("deletion", F.lit("deleted_product"))
-    decoded = decode_responses(responses, "product").join(deleted, "id", "left")
-    return keep_decoded(decoded.withColumn("reason", F.coalesce("reason", "deletion")).drop("deletion"))
+def _decode(store: Store, responses: DataFrame) -> DataFrame:
+    """The responses with their fields, and the ``reason`` why they cannot be saved, if any."""
+    # Both lookups are materialized: seeing how small they are, Spark need not shuffle the responses.
+    deleted = materialize(deleted_products(store.read("products"), "id").withColumn("is_deleted", F.lit(True)))
+    decoded = lookup(decode_responses(responses, "product"), deleted, "id")
+    refusal = F.when(F.col("is_deleted"), "deleted_product")
+    if store.has(OUTCOMES):
+        saves = store.read(OUTCOMES).where(is_saved() & (F.col("fetched_at") >= _earliest_fetch(responses)))
+        newest = saves.groupBy(F.col("external_id").alias("id")).agg(F.max(F.struct(*CRAWL_ORDER)).alias("newest"))
+        decoded = lookup(decoded, materialize(newest), "id")
+        refusal = refusal.when(F.struct(*CRAWL_ORDER) < F.col("newest"), "outdated")
+    return keep_decoded(decoded.withColumn("reason", F.coalesce("reason", refusal)).drop("is_deleted", "newest"))
+
+
+def _earliest_fetch(responses: DataFrame) -> Column:
+    return responses.agg(F.min("fetched_at")).scalar()
 
 
 def _stage_catalog(store: Store, docs: DataFrame) -> None:
@@ -117,7 +136,7 @@ def _stage_outcomes(store: Store, decoded: DataFrame, products: DataFrame, varia
         F.expr("count_if(previous_price != new_price) AS price_changes"),
         F.expr("count_if(previous_stock != new_stock) AS stock_changes"),
     )
-    external_id = F.expr("IF(reason IS NULL OR reason = 'deleted_product', id, NULL) AS external_id")
+    external_id = F.expr("IF(reason IN ('http_error', 'malformed', 'missing_id'), NULL, id) AS external_id")
     responses = decoded.select(*CRAWL_ORDER, external_id, "name", "url", "reason").distinct()
     first = F.min_by("fetch_id", F.struct(*CRAWL_ORDER)).alias("fetch_id")
     first_saves = accepted(decoded).groupBy(F.col("id").alias("external_id")).agg(first)
@@ -154,12 +173,13 @@ def _new_links(store: Store, docs: DataFrame, attribute_uses: DataFrame) -> Tabl
 
 
 def _history_rows(store: Store, changed: DataFrame) -> Tables:
+    # Readers order a product's history by time and id, so ids must follow the crawl within one time.
+    changed = with_new_ids(changed, 0, ["product_external_id", "changed_at"], ["fetch_id", "position"])
     times = dict.fromkeys(("created_at", "updated_at"), F.col("changed_at"))
     changed = _with_variant_ids(store, changed).withColumns(times)
 
     def numbered(table: str, rows: DataFrame) -> DataFrame:
-        # Readers order a product's history by time and id, so ids must follow the crawl within one time.
-        return with_new_ids(rows, store.highest_id(table), ["product_id", "created_at"], ["fetch_id", "position"])
+        return rows.withColumn("id", F.col("id") + store.highest_id(table))
 
     prices = numbered("price_histories", changes.price_changes(changed))
     stocks = numbered("stock_histories", changes.stock_changes(changed))

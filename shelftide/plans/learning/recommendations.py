@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelftide.operators.catalog import followers, live_products
-from shelftide.operators.joins import lookup
+from shelftide.operators.joins import lookup, union_all
 from shelftide.operators.timeline import Timeline, count_before
 from shelftide.plans.learning.results import commit_with_quality, stage_results
 from shelftide.sources.scratch import materialize, materialize_all
@@ -25,7 +25,6 @@ _FAVORITES_TO_HOLD_OUT = 3
 _CIRCLE_WEIGHT = 0.3
 _RANKS_PER_PIECE = 1000
 
-_SHELF_KINDS = ("catalog", "category", "circle")
 _PAIR = ["user_id", "product_id"]
 
 
@@ -62,7 +61,7 @@ def _pairs_with_holdout(store: Store) -> DataFrame:
 
 
 def _shelved_products(training: DataFrame) -> DataFrame:
-    """Each product once per ``shelf``, with its number of ``followers``."""
+    """Each product with its number of ``followers``, once per ``shelf``, which is part of an ``outer`` one."""
     popularity = training.groupBy("product_id").agg(F.count("*").alias("followers"))
     anchors = lookup(training, popularity, "product_id").groupBy("user_id", "category")
     anchors = anchors.agg(F.max(F.struct("followers", "product_id")).alias("anchor"))
@@ -70,14 +69,16 @@ def _shelved_products(training: DataFrame) -> DataFrame:
     products = lookup(training, anchors, ["user_id", "category"]).groupBy("product_id", "category")
     products = materialize(products.agg(F.count("*").alias("followers"), circle))
     shelves = F.array(_shelf("catalog", F.lit(None)), "category", "circle")
-    return products.select("product_id", "followers", F.explode(shelves).alias("shelf"))
+    shelved = products.select("*", F.posexplode(shelves).alias("depth", "shelf"))
+    return shelved.select("product_id", "followers", "shelf", F.get(shelves, F.col("depth") - 1).alias("outer"))
 
 
 def _scored_candidates(training: DataFrame, count: int) -> DataFrame:
     """Per user and visited shelf, the most followed products that the user lacks: ``count`` or more, if there are."""
     shelved = _shelved_products(training)
     sizes = shelved.groupBy("shelf").agg(F.sum("followers").alias("all_followers"))
-    owned = lookup(training, shelved, "product_id").groupBy("user_id", "shelf").agg(F.count("*").alias("owned"))
+    owned = lookup(training, shelved, "product_id").groupBy("user_id", "shelf", "outer")
+    owned = owned.agg(F.count("*").alias("owned"))
     visits = (
         F.when(F.col("shelf.kind") == "catalog", 1.0)
         .when(F.col("shelf.kind") == "circle", F.col("owned") * _CIRCLE_WEIGHT)
@@ -88,12 +89,20 @@ def _scored_candidates(training: DataFrame, count: int) -> DataFrame:
         by_popularity.add(rank=count_before()).rows,
         lookup(owned, sizes, "shelf").withColumn("pull", visits / F.col("all_followers")),
     )
-    offered = lookup(_top_ranks(interests, F.col("owned") + count), ranked, ["shelf", "rank"], "inner")
-    new = offered.select(*_PAIR).distinct().join(training, _PAIR, "left_anti")
-    pulls = lookup(lookup(new, shelved, "product_id"), interests, ["user_id", "shelf"], "inner")
-    # Adding the three in a fixed order keeps equal scores equal, and so ties the same in every run.
-    pull = sum(F.sum(F.when(F.col("shelf.kind") == kind, F.col("pull")).otherwise(0.0)) for kind in _SHELF_KINDS)
-    return pulls.groupBy(*_PAIR, "followers").agg((F.col("followers") * pull).alias("score"))
+    wanted = _top_ranks(_with_outer_pulls(interests), F.col("owned") + count)
+    offered = lookup(wanted, ranked, ["shelf", "rank"], "inner").groupBy(*_PAIR)
+    scored = offered.agg(F.max("followers").alias("followers"), F.expr("max(followers * pull) AS score"))
+    return scored.join(training, _PAIR, "left_anti")
+
+
+def _with_outer_pulls(interests: DataFrame) -> DataFrame:
+    """A product on a shelf is also on the shelves around it, so add their pull to the shelf's own."""
+    levels = [interests.where("shelf.kind = 'catalog'")]
+    for kind in ("category", "circle"):
+        outer = levels[-1].select("user_id", F.col("shelf").alias("outer"), F.col("pull").alias("outer_pull"))
+        inner = lookup(interests.where(F.col("shelf.kind") == kind), outer, ["user_id", "outer"])
+        levels.append(inner.withColumn("pull", F.col("pull") + F.col("outer_pull")))
+    return union_all(levels)
 
 
 def _shelf(kind: str, number: Column) -> Column:
@@ -105,7 +114,7 @@ def _top_ranks(interests: DataFrame, how_many: Column) -> DataFrame:
     starts = F.explode(F.sequence(F.lit(0), how_many - 1, F.lit(_RANKS_PER_PIECE)))
     pieces = interests.withColumn("start", starts).hint("rebalance")
     ranks = F.sequence("start", F.least(F.col("start") + _RANKS_PER_PIECE, how_many) - 1)
-    return pieces.select("user_id", "shelf", F.explode(ranks).alias("rank"))
+    return pieces.select("user_id", "shelf", "pull", F.explode(ranks).alias("rank"))
 
 
 def _best(candidates: DataFrame, measure: str, count: int) -> DataFrame:

@@ -9,19 +9,24 @@ from shelftide.operators.catalog import cover_images, live_products, live_users,
 from shelftide.operators.joins import fan_out, lookup
 from shelftide.sources.requests import requests_to
 from shelftide.sources.scratch import materialize
-from shelftide.sources.store import Store
+from shelftide.sources.store import Store, live
 
 
 def notification_pages(spark: SparkSession, source: str) -> DataFrame:
     """The answer to each request for a page of a user's notifications, all or only unread, newest first."""
     store = Store(spark, source)
+    requests = requests_to(store.read("api_requests"), "list_notifications", "list_unread")
+    return answer_notification_lists(requests, store.read("notifications"))
+
+
+def answer_notification_lists(requests: DataFrame, notifications: DataFrame) -> DataFrame:
+    """:func:`notification_pages` for any given requests."""
     unread_only = F.col("route") == "list_unread"
     # The unread list is paged by offset, the full one by page number.
     skipped = F.when(unread_only, F.greatest(query_number("offset_param"), F.lit(0))).otherwise(
         paging.rows_before_page(paging.page_number(), paging.page_size())
     )
-    requests = requests_to(store.read("api_requests"), "list_notifications", "list_unread").where("user_id IS NOT NULL")
-    requests = requests.select(
+    requests = requests.where("user_id IS NOT NULL").select(
         "request_id",
         "user_id",
         unread_only.alias("unread_only"),
@@ -29,7 +34,7 @@ def notification_pages(spark: SparkSession, source: str) -> DataFrame:
         skipped.alias("skipped"),
     )
     lists = F.explode(F.expr("IF(NOT is_read, array(false, true), array(false))")).alias("unread_only")
-    items = store.live("notifications").select("user_id", lists, "delivered_at", "id")
+    items = live(notifications).select("user_id", lists, "delivered_at", "id")
 
     answers = paging.answer_pages(requests, items, ["user_id", "unread_only"], ["delivered_at", "id"], descending=True)
     return answers.select(*requests.columns, "total", F.col("ids").alias("notification_ids"))

@@ -39,15 +39,18 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> bool:
-        """Make a small file appear whole, by renaming a draft. Returns false if the name is taken."""
-        final = self._hadoop_path(self.path(name))
-        draft = final.suffix(f".{uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+        """Make a small file appear whole, in a subfolder of its own. Returns false if someone else was first.
+
+        It is the subfolder that is drafted and renamed: on a local disk, renaming a file would replace a rival's.
+        """
+        file = self._hadoop_path(self.path(name))
+        draft = file.getParent().suffix(f".{uuid4().hex}.draft")
+        stream = self._fs.create(self._hadoop_path(draft, file.getName()), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self._fs.exists(final) and self._fs.rename(draft, final)
+        return self._fs.rename(draft, file.getParent()) and self.read_text(name) == text
 
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:

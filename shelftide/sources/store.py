@@ -168,16 +168,16 @@ class Store:
                 "linked": latest["linked"] | self._linked,
                 "marks": latest["marks"] | self._marks,
             }
-            if self.folder.publish_text(f"_commits/{version + 1:010d}.json", json.dumps(merged, indent=1)):
+            if self.folder.publish_text(_commit_file(version + 1), json.dumps(merged, indent=1)):
                 self._committed, self._staged, self._marks = merged, {}, {}
                 return
         raise CommitConflict(f"Other jobs kept committing to {self.folder.uri}")
 
     def _latest_commit(self) -> tuple[int, dict[str, Any]]:
-        commits = [name for name in self.folder.names("_commits") if name.endswith(".json")]
-        if not commits:
+        version = max((int(name) for name in self.folder.names("_commits") if name.isdigit()), default=0)
+        if not version:
             return 0, {"tables": {}, "linked": {}, "marks": {}}
-        return int(max(commits).removesuffix(".json")), json.loads(self.folder.read_text(f"_commits/{max(commits)}"))
+        return version, json.loads(self.folder.read_text(_commit_file(version)))
 
     def _exported(self) -> dict[str, _Table]:
         files = {f"{name}.parquet": name for name in schemas.TABLES}
@@ -199,3 +199,7 @@ class Store:
         path = self.folder.path(f"{name}/{uuid4().hex}")
         rows.write.parquet(path)
         return {"schema": rows.schema.json(), "paths": [path]}
+
+
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:010d}/commit.json"

@@ -1,13 +1,16 @@
 """Running a stream into a store, so that each micro-batch takes effect exactly once."""
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from shelftide.sources.brokers import KafkaBroker
 from shelftide.sources.scratch import materialize, short_lived_scratch
-from shelftide.sources.store import Store, no_rows
+from shelftide.sources.store import CommitConflict, Store, no_rows
+
+_RETRIES_AFTER_CONFLICT = 3
 
 
 @dataclass(frozen=True)
@@ -43,20 +46,27 @@ def run_stream(
     """Call ``stage_batch`` for each micro-batch of ``rows``, commit what it stages, and return the store afterwards.
 
     Output, state and the number of the micro-batch are one commit. When Spark repeats a
-    micro-batch after a failure, that number shows whether it had already taken effect.
+    micro-batch after a failure, that number shows whether it had already taken effect. One that
+    loses a table to another job is worked out again from that job's result.
     """
     progress = f"{name} batch"
 
     def commit_batch(batch: DataFrame, number: int) -> None:
-        current = store.reopen()
         with short_lived_scratch(store.spark):
             # Even a repeated micro-batch is computed, since that is what moves Spark's own state on.
             # Reading it back in the job's session gives the batch operators adaptive execution.
             arrived = materialize(batch, store.spark)
-            if current.mark(progress) is None or number > current.mark(progress):
-                stage_batch(current, arrived)
-                current.set_mark(progress, number)
-                current.commit()
+            for _ in range(_RETRIES_AFTER_CONFLICT):
+                with suppress(CommitConflict):
+                    return commit_once(arrived, number)
+            commit_once(arrived, number)
+
+    def commit_once(batch: DataFrame, number: int) -> None:
+        current = store.reopen()
+        if current.mark(progress) is None or number > current.mark(progress):
+            stage_batch(current, batch)
+            current.set_mark(progress, number)
+            current.commit()
 
     trigger = {"processingTime": feed.every} if feed.every else {"availableNow": True}
     checkpoint = store.folder.path(f"_streams/{name}")

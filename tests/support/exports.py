@@ -36,7 +36,9 @@ class Export(str):
             folder.mkdir(parents=True, exist_ok=True)
             assert all(set(row) <= set(TABLES[name].names) for row in rows), f"unknown columns in {name}"
             table = pa.Table.from_pylist([_completed(name, row) for row in rows], to_arrow_schema(TABLES[name]))
-            pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+            # A running stream must not see half a file.
+            pq.write_table(table, folder / "_writing")
+            (folder / "_writing").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def _completed(table, row):

@@ -27,6 +27,8 @@ def test_a_report_takes_options_and_writes_its_result(spark, export, target):
 def test_a_stream_takes_a_target_and_a_pace_and_shows_its_result(spark, export, target, capsys):
     source = export(topic_messages=[message(0, PRIORITIES_TOPIC, {"product_id": "lamp"})])
     source.add(topic_messages=[message(1, PRIORITIES_TOPIC, {"product_id": "sofa"})])
-    cli.main(["stream_current_priorities", source, "--target", target, "--batch-limit", "1"])
-    assert "sofa" in capsys.readouterr().out
+    only_sofa = ["--where", "external_id = 'sofa'"]
+    cli.main(["stream_current_priorities", source, "--target", target, "--batch-limit", "1", *only_sofa])
+    shown = capsys.readouterr().out
+    assert "sofa" in shown and "lamp" not in shown
     assert Store(spark, target).mark("current_priorities batch") == 1

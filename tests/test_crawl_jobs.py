@@ -90,6 +90,18 @@ def test_ingest_records_each_change_announcement_and_refusal_once(ingested):
     assert tuples(store.read(ingest.QUARANTINE), "fetch_id", "reason") == refused
 
 
+def test_a_late_document_does_not_turn_the_catalog_back(spark, export, target):
+    def crawled(hour, product):
+        return response(hour, {"id": product, "variants": [{"id": "v", "price": hour}]})
+
+    source = export(crawl_responses=[crawled(5, "p1")])
+    crawl.product_crawl_ingest(spark, source, target)
+    source.add(crawl_responses=[crawled(3, "p1"), crawled(4, "p2")])
+    outcomes = crawl.product_crawl_ingest(spark, source, target)
+    assert tuples(outcomes) == [(3, "p1", "outdated", 0, 0), (4, "p2", "inserted", 0, 0), (5, "p1", "inserted", 0, 0)]
+    assert tuples(Store(spark, target).read("variants"), "price") == [(4,), (5,)]
+
+
 def test_merging_the_same_documents_again_changes_nothing(spark, export, target):
     source = export(
         products=[{"id": 1}],

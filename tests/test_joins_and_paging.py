@@ -56,10 +56,16 @@ def test_a_leaderboard_numbers_its_places(spark):
     assert tuples(leaderboard(rows, 3, [-F.col("points"), F.col("name")])) == [(1, "d", 9), (2, "b", 5), (3, "c", 5)]
 
 
-def test_new_ids_are_unique_ordered_within_a_key_and_independent_of_partitioning(spark):
+def test_new_ids_are_unique_ordered_within_a_key_and_independent_of_partitioning(spark, either_path):
     rows = spark.range(3000).selectExpr("id % 1000 AS key", "id AS serial")
     numbered = tuples(with_new_ids(rows, 500, ["key"], ["serial"]))
     ids = [row_id for _, _, row_id in numbered]
     assert len(set(ids)) == 3000 and 500 < min(ids) and max(ids) < 500 + 2 * 3000
     assert all(a[2] < b[2] for a, b in zip(numbered, numbered[1:]) if a[0] == b[0])
     assert tuples(with_new_ids(rows.repartition(3), 500, ["key"], ["serial"])) == numbered
+
+
+def test_new_ids_follow_the_order_of_a_hot_key(spark, hot_keys):
+    rows = spark.range(500).selectExpr("id DIV 500 AS key", "id AS serial")
+    ids = [row_id for _, row_id in tuples(with_new_ids(rows, 0, ["key"], ["serial"]), "serial", "id")]
+    assert ids == sorted(set(ids))

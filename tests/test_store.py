@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from shelftide.session import side_by_side
 from shelftide.sources import keyed
 from shelftide.sources.keyed import KeyedTable
 from shelftide.sources.scratch import materialize, materialize_all, scratch_path, short_lived_scratch
@@ -56,6 +57,14 @@ def test_jobs_conflict_only_over_the_same_table(spark, store):
     assert ids(store.reopen().read("users")) == [1, 5, 7] and store.reopen().has("notes")
 
 
+def test_no_commit_is_lost_in_a_race(spark, store):
+    racers = [store.reopen() for _ in range(8)]
+    for number, racer in enumerate(racers):
+        racer.set_mark(f"racer {number}", number)
+    side_by_side(spark, *(racer.commit for racer in racers))
+    assert [store.reopen().mark(f"racer {number}") for number in range(8)] == list(range(8))
+
+
 def test_rows_count_as_read_only_once_the_reader_commits(spark, store):
     store.commit(append={"notes": spark.range(2)})
     assert ids(store.reopen().unread("notes", "reader")) == [0, 1]

@@ -1,7 +1,9 @@
 """However a stream's input is cut into batches, and wherever it is stopped, it ends with the same result."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from operator import itemgetter
+from time import monotonic, sleep
 
 import pytest
 
@@ -9,7 +11,7 @@ from shelftide import streaming
 from shelftide.sources.schemas import ALERTS_TOPIC, PAYLOADS, PRIORITIES_TOPIC, UPDATES_TOPIC
 from shelftide.sources.store import Store
 from shelftide.streaming import alerts, changes, messages
-from shelftide.streaming.runner import Feed
+from shelftide.streaming.runner import Feed, run_stream
 from tests.support.awkward import awkward_tables
 from tests.support.background import start_selected
 from tests.support.compare import assert_matches_sql, tuples
@@ -77,6 +79,39 @@ def test_a_stream_that_has_had_no_file_yet_has_an_empty_result(spark, tmp_path):
     assert streaming.stream_current_priorities(spark, str(tmp_path)).isEmpty()
 
 
+def test_a_batch_that_loses_a_table_to_another_job_is_done_again(spark, export, target):
+    store = Store.for_job(spark, export(users=[{"id": 1}]), target)
+    rivals = [store.reopen()]
+
+    def note_users(current, users):
+        current.stage(append={"notes": users.select("id")})
+        if rivals:
+            rivals.pop().commit(append={"notes": spark.range(7, 8)})
+
+    finished = run_stream(store, "noting", Feed().table(store, "users"), note_users, Feed())
+    assert tuples(finished.read("notes")) == [(1,), (7,)]
+
+
+def test_a_stream_with_an_interval_picks_up_files_while_it_runs(spark, export, target):
+    def wait_for_batch(number):
+        deadline = monotonic() + 120
+        while Store(spark, target).mark(f"{messages.CURRENT_PRIORITIES.name} batch") != number:
+            assert monotonic() < deadline and not running.done()
+            sleep(0.2)
+
+    source = export(topic_messages=[message(0, PRIORITIES_TOPIC, {"product_id": "p1", "priority": 1})])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(streaming.stream_current_priorities, spark, source, target, Feed(every="1 second"))
+        try:
+            wait_for_batch(0)
+            source.add(topic_messages=[message(1, PRIORITIES_TOPIC, {"product_id": "p1", "priority": 9})])
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert tuples(running.result(), "priority", "tier") == [(9, "high")]
+
+
 def test_a_sighting_that_comes_too_late_is_set_aside(spark, export, target):
     def sighting(hour, price):
         return response(hour, {"id": "p1", "variants": [{"id": "v1", "price": price}]})
