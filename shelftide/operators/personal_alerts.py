@@ -72,13 +72,15 @@ def _firing_times(alerts: DataFrame, updates: DataFrame) -> DataFrame:
     smaller_side = F.least(F.count("threshold"), F.count("deepest")).alias("rows")
     sizes = union_all([alerts, updates]).groupBy("product_id").agg(smaller_side)
     busy = materialize(sizes.where(F.col("rows") > limit).select("product_id"))
+    if busy.isEmpty():
+        return _directly(alerts, updates)
+    stepped = _step_by_step(*(lookup(rows, busy, "product_id", "left_semi") for rows in (alerts, updates)))
+    return union_all([_directly(alerts, lookup(updates, busy, "product_id", "left_anti")), *stepped])
 
-    calm_updates = lookup(updates, busy, "product_id", "left_anti")
-    candidates = lookup(alerts, calm_updates, "product_id", "inner").where(_matches()).select(*PAIR, "at")
-    fired = [admitted_times(materialize(candidates.distinct()), PAIR, cooldown()).drop("since")]
-    if not busy.isEmpty():
-        fired += _step_by_step(*(lookup(rows, busy, "product_id", "left_semi") for rows in (alerts, updates)))
-    return union_all(fired)
+
+def _directly(alerts: DataFrame, updates: DataFrame) -> DataFrame:
+    candidates = lookup(alerts, updates, "product_id", "inner").where(_matches()).select(*PAIR, "at")
+    return admitted_times(materialize(candidates.distinct()), PAIR, cooldown()).drop("since")
 
 
 def _step_by_step(alerts: DataFrame, updates: DataFrame) -> list[DataFrame]:
