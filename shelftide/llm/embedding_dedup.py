@@ -153,10 +153,11 @@ class _Block:
         """Credit the residents with their links to these vectors, and report on the vectors themselves."""
         nodes = visitors["node"].to_numpy()
         guest, host = self._pairs(_scaled(_matrix(visitors)))
-        differ = nodes[guest] != self._nodes[host]
-        guest, host = guest[differ], host[differ]
         anchors = np.full(len(nodes), -1)
         self._forest.visit(guest, host, anchors)
+        # A resident also meets itself, which ties it to its partners in the forest but is no link.
+        differ = nodes[guest] != self._nodes[host]
+        guest, host = guest[differ], host[differ]
         self._neighbors += np.bincount(host, visitors["copies"].to_numpy()[guest], self.size)
         return _findings(nodes, self._nodes[anchors], np.bincount(guest, self._copies[host], len(nodes)))
 
