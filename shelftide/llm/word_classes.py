@@ -53,7 +53,7 @@ def _gains(pairs: np.ndarray, following: np.ndarray, preceding: np.ndarray, repe
     np.fill_diagonal(in_row, _x_log_x(pairs.diagonal() + following + preceding + repeats) - present.diagonal())
     np.fill_diagonal(in_column, 0)
     gains = in_row.sum(axis=1) + in_column.sum(axis=0)
-    for totals, added in ((pairs.sum(axis=1), following), (pairs.sum(axis=0), preceding)):
+    for totals, added in ((pairs.sum(axis=1) + preceding, following), (pairs.sum(axis=0) + following, preceding)):
         gains -= _x_log_x(totals + added.sum() + repeats) - _x_log_x(totals)
     return gains
 
