@@ -34,8 +34,10 @@ def learn_dictionaries(
     Rows with a null ``lang`` or without a letter teach nothing. More than ``max_languages``
     languages are refused, which bounds what the driver gathers and every task gets.
     """
+    # The middle of a text is the part least likely to be a notice or heading that all languages share.
+    middle = F.greatest(F.shiftright(F.length(whole_text()) - _EXCERPT_CHARACTERS, 1), F.lit(1))
     labelled = docs.where(F.col("lang").isNotNull() & whole_text().rlike(r"\p{L}")).select(
-        "lang", draw("text").alias("draw"), F.left(whole_text(), F.lit(_EXCERPT_CHARACTERS)).alias("excerpt")
+        "lang", draw("text").alias("draw"), F.substring(whole_text(), middle, _EXCERPT_CHARACTERS).alias("excerpt")
     )
     sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("draw")).take(max_languages + 1)
     if len(sizes) > max_languages:
