@@ -27,7 +27,7 @@ def test_odd_rows_match_brute_force(spark, either_join):
     passage = prose(1, 14)
     items = [(10, passage), (9, passage), (9, "two, words!"), (None, "É"), (3, None), (4, "..."), (5, "x " * 12)]
     nine_words = " ".join(passage.split()[:9])
-    texts = [*ODD_TEXTS, passage.upper().replace(" ", "_\n"), nine_words, "é", "x " * 30_000 + passage, passage, passage]
+    texts = [*ODD_TEXTS, passage.upper().replace(" ", "_\n"), nine_words, "é", "x " * 30_000 + passage, *[passage] * 2]
     rows = [(at % 4 or None, text, "x", "y") for at, text in enumerate(texts)]
     marked = mark_contamination(documents(spark, rows, items=pa.string(), _hits=pa.string()), benchmark(spark, items))
     windows = benchmark_windows(items, 10)

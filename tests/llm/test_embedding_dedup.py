@@ -20,7 +20,8 @@ def brute_force(rows, least=0.9):
     ids, embeddings = zip(*rows)
     pairs = cosine_pairs(embeddings, least)
     links = Counter(end for pair in pairs for end in pair)
-    return ordered((ids[at], links[at], first, first == ids[at]) for at, first in enumerate(smallest_reachable(ids, pairs)))
+    firsts = smallest_reachable(ids, pairs)
+    return ordered((ids[at], links[at], first, first == ids[at]) for at, first in enumerate(firsts))
 
 
 def test_sample_vectors_match_brute_force(spark, corpus):
@@ -48,7 +49,8 @@ def test_odd_vectors_and_ids(spark):
 
 def test_a_cosine_exactly_at_the_threshold_links_and_one_just_below_does_not(spark):
     rows = [(1, [1.0, 0.0, 0.0, 0.0]), (2, [9.0, 3.0, 3.0, 1.0]), (3, [9.0, -3.0, -3.0, -1.0 - 1e-12])]
-    assert ordered(embedding_groups(vectors(spark, rows)).collect()) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+    found = embedding_groups(vectors(spark, rows))
+    assert ordered(found.collect()) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
 
 
 def test_no_vectors_give_no_rows(spark):

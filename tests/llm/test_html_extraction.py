@@ -26,12 +26,17 @@ PAGES = {
     f"<nav>{MENU}</nav><footer>{ASIDE}</footer>": "",
     "<p>a &amp;lt; b &#x1F600;&nbsp;c\n\t d<b>e</b><br>f<br> <br>g < h": "a &lt; b 😀 c de f\n\ng < h",
     "<title>t</title><SCRIPT>a='</p>'</Script ><!-- <p>no --><p title='a>b'>yes<style>p{}</style><p": "yes",
-    f"<header><h1>Site</h1>{MENU}</header><div id=cookie-bar><p>{ASIDE}</div><main><article><header><h1>Title</h1></header>"
-    f"<p>{FIRST}<div class='box ad'>{ASIDE}</div><ul><li>One<li>Two</ul><table><tr><td>A<td>B</table><form>{ASIDE}</form>"
-    f"<p hidden>{ASIDE}<p>End.</article><section><p>{ASIDE}</section></main>": f"Title\n\n{FIRST}\n\nOne\n\nTwo\n\nA\n\nB\n\nEnd.",
-    f"<div class=has-sidebar><div>{MENU}</div><div><h2>Title</h2><p>{FIRST} <a href=x>link</a></p><aside>{ASIDE}</aside>"
-    f"<p>{SECOND} <a href=x>link</a></p></div><div class=comments><article><p>{ASIDE}</article></div>"
-    f"<div>{MENU}<div>© Someone</div></div></div>": f"Title\n\n{FIRST} link\n\n{SECOND} link",
+    (
+        f"<header><h1>Site</h1>{MENU}</header><div id=cookie-bar><p>{ASIDE}</div>"
+        f"<main><article><header><h1>Title</h1></header><p>{FIRST}<div class='box ad'>{ASIDE}</div>"
+        f"<ul><li>One<li>Two</ul><table><tr><td>A<td>B</table><form>{ASIDE}</form><p hidden>{ASIDE}<p>End.</article>"
+        f"<section><p>{ASIDE}</section></main>"
+    ): f"Title\n\n{FIRST}\n\nOne\n\nTwo\n\nA\n\nB\n\nEnd.",
+    (
+        f"<div class=has-sidebar><div>{MENU}</div><div><h2>Title</h2><p>{FIRST} <a href=x>link</a></p>"
+        f"<aside>{ASIDE}</aside><p>{SECOND} <a href=x>link</a></p></div>"
+        f"<div class=comments><article><p>{ASIDE}</article></div><div>{MENU}<div>© Someone</div></div></div>"
+    ): f"Title\n\n{FIRST} link\n\n{SECOND} link",
     "<article>" + "<div>" * 20_000 + "<p>deep" * 20_000: "\n\n".join(["deep"] * 20_000),
 }
 
@@ -63,11 +68,12 @@ def test_labels_decide_what_counts_as_content(spark):
 
     def learned(part):
         rows = [(a + b, *[(0, len(a)), (len(a), len(a + b))][part]) for a, b in map(page, range(60))]
-        labelled = table(spark, [*rows, (None, 0, 1)], html=pa.string(), content_start=pa.int64(), content_end=pa.int64())
-        return learn_token_weights(labelled)
+        types = {"html": pa.string(), "content_start": pa.int64(), "content_end": pa.int64()}
+        return learn_token_weights(table(spark, [*rows, (None, 0, 1)], **types))
 
     unseen = pages(spark, ["".join(page(100))])
-    assert [extract_main_text(unseen, learned(part)).first().text for part in (0, 1)] == [prose(100, 12), prose(101, 20)]
+    texts = [extract_main_text(unseen, learned(part)).first().text for part in (0, 1)]
+    assert texts == [prose(100, 12), prose(101, 20)]
 
 
 def test_words_always_score_positive_and_tags_negative():

@@ -20,7 +20,8 @@ def labelled(spark, rows):
 @pytest.fixture(scope="module")
 def dictionaries(spark):
     rows = [(n, speech(n, 60, language), language) for n in range(40) for language in LETTERS]
-    return learn_dictionaries(labelled(spark, [*rows, *rows[:5], (1, "unlabelled", None), (2, "123", "zz"), (3, None, "zz")]))
+    rows += [*rows[:5], (1, "unlabelled", None), (2, "123", "zz"), (3, None, "zz")]
+    return learn_dictionaries(labelled(spark, rows))
 
 
 def test_held_out_sample_documents_are_identified(spark, corpus):
@@ -34,7 +35,7 @@ def test_held_out_sample_documents_are_identified(spark, corpus):
 def test_the_whole_text_decides_and_the_label_does_not(spark, dictionaries):
     texts = [speech(100, 30, "cy").upper(), speech(101, 3000, "aa") + " " + speech(102, 60_000, "bb")]
     judged = identify_language(labelled(spark, [(n, text, "aa") for n, text in enumerate(texts)]), dictionaries)
-    assert [(row.lang_pred, row.rejected) for row in judged.orderBy("doc_id").collect()] == [("cy", False), ("bb", False)]
+    assert ordered(judged.select("doc_id", "lang_pred", "rejected").collect()) == [(0, "cy", False), (1, "bb", False)]
 
 
 def test_texts_without_letters_are_undetermined_and_narrow_margins_are_rejected(spark, dictionaries):

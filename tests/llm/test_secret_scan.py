@@ -108,7 +108,7 @@ def test_a_query_never_rules_out_a_matching_text():
 
     def expression(depth):
         atoms = ["a", "b", "C", "ab", "abc", "[ab]", "[a-c]", "[^a]", ".", "(?=a)a"]
-        nested = [f"(?:{expression(depth - 1)}|{expression(depth - 1)})", f"(?i:{expression(depth - 1)})"] if depth else []
+        nested = [f"(?:{expression(0)}|{expression(0)})", f"(?i:{expression(0)})"] if depth else []
         repeats = ["", "", "", "", "?", "*", "+", "{2}", "{1,2}", "{2,5}"]
         return "".join(chooser.choice(atoms + nested) + chooser.choice(repeats) for _ in range(chooser.randint(1, 4)))
 

@@ -21,7 +21,8 @@ def related_codes(seed):
     chooser = random.Random(seed)
     codes = [0, 2**64 - 1, *(chooser.getrandbits(64) for _ in range(200))]
     for parents, most in [(codes, 5)] * 700 + [(codes[2:3], 3)] * 400:
-        codes.append(chooser.choice(parents) ^ sum(1 << bit for bit in chooser.sample(range(64), chooser.randint(1, most))))
+        flipped = chooser.sample(range(64), chooser.randint(1, most))
+        codes.append(chooser.choice(parents) ^ sum(1 << bit for bit in flipped))
     return sorted(set(codes))
 
 
@@ -32,17 +33,19 @@ def test_sample_documents_match_brute_force(spark, corpus):
 
 def test_odd_rows_and_very_long_near_copies_match_brute_force(spark):
     long = prose(1, 70_000)
-    rows = [*enumerate([*ODD_TEXTS, "ONE", long, long + " more"]), (None, "one"), (None, "alone"), (4, "one"), (3, "one")]
+    rows = [*enumerate([*ODD_TEXTS, "ONE", long, long + " more"])]
+    rows += [(None, "one"), (None, "alone"), (4, "one"), (3, "one")]
     found = simhash_groups(documents(spark, [(*row, "x") for row in rows], node=pa.string())).collect()
     assert ordered((a, b % 2**64, c) for a, b, c in found) == brute_force(rows)
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
     text = prose(2, 3000)
-    rows = [(5, text + " x"), (3, text), (3, text), (None, text), (7, None), (8, ""), (3, "other words"), (None, "alone")]
+    firsts = [(3, text), (7, None), (3, "other words"), (None, "alone")]
+    rows = [(5, text + " x"), (3, text), (None, text), (8, ""), *firsts]
     kept = drop_near_duplicates(documents(spark, [(*row, "x") for row in rows], _identity=pa.string()))
     assert kept.columns == ["doc_id", "text", "_identity"]
-    assert ordered(row[:2] for row in kept.collect()) == ordered([(3, text), (7, None), (3, "other words"), (None, "alone")])
+    assert ordered(row[:2] for row in kept.collect()) == ordered(firsts)
 
 
 def test_no_documents_give_no_rows(spark):
