@@ -23,9 +23,27 @@ def fixed_point(value: Column, decimals: int) -> Column:
         return F.call_function("format_number", number, F.lit("0." + "0" * decimals))
 
     # format_number knows only 17 digits, so a large number's whole part is taken separately.
-    whole = value.try_cast("bigint")
+    whole = F.when(F.abs(value) < 2.0**63, value).cast("bigint")
     exact = whole + formatted(value - whole).cast(f"decimal({decimals + 1},{decimals})")
-    return F.when((F.abs(value) > 1e12) & whole.isNotNull(), exact.cast("string")).otherwise(formatted(value))
+    huge = F.concat(F.when(value < 0, "-").otherwise(""), _all_digits(F.abs(value)), F.lit("." + "0" * decimals))
+    is_large = (F.abs(value) > 1e12) & (F.abs(value) < float("inf"))
+    return F.when(is_large, F.coalesce(exact.cast("string"), huge)).otherwise(formatted(value))
+
+
+def _all_digits(value: Column) -> Column:
+    """The exact digits of a double beyond bigint: its leading bits, doubled again and again in groups of 18 digits."""
+    group = 10**18
+
+    def doubled(groups: Column, _: Column) -> Column:
+        def carry(at: Column) -> Column:
+            return F.when(F.get(groups, at + 1) >= group // 2, 1).otherwise(0)
+
+        return F.transform(groups, lambda digits, at: 2 * digits % group + carry(at))
+
+    doublings = F.log2(value).cast("int") - 55
+    leading = F.array_append(F.array_repeat(F.lit(0).cast("bigint"), 17), (value / F.pow(2, doublings)).cast("bigint"))
+    groups = F.aggregate(F.sequence(F.lit(1), doublings), leading, doubled)
+    return F.regexp_replace(F.array_join(F.transform(groups, lambda digits: F.lpad(digits, 18, "0")), ""), "^0+", "")
 
 
 def price_drop_message() -> Column:

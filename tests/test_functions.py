@@ -68,6 +68,7 @@ def test_numbers_are_written_as_printf_does(spark):
     chance = random.Random(0)
     numbers = [7.25, 0.125, 2.675, 0.005, -0.0, -0.001, 1e21, 1234567890123456.75, -8796093022208.998]
     numbers += [step / 1000 for step in range(0, 3000, 5)] + [chance.uniform(-1, 1) * 10**power for power in range(19)]
+    numbers += [1e23, 2.0**63, -(2.0**63), 2.0**63 - 1024, 2.0**100, -1.2345e150, 1.7976931348623157e308]
     rows = frame(spark, "i int, number double", list(enumerate(numbers)))
     written = tuples(rows, "i", *(fixed_point(F.col("number"), decimals).alias(f"{decimals}") for decimals in (2, 1)))
     assert written == [(i, f"{number:.2f}", f"{number:.1f}") for i, number in enumerate(numbers)]
