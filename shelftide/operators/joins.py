@@ -17,6 +17,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def among(rows: DataFrame, column: str, ids: Sequence[int]) -> DataFrame:
+    """The rows with one of these ids, or all if none is given. Use it on scans: no filter passes a :func:`lookup`."""
+    return rows.where(F.col(column).isin(*ids)) if ids else rows
+
+
 def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join rows that may have a hot key to a table with few rows per key, so that Spark is free to split that key.
 

@@ -1,5 +1,6 @@
 """What the price history says about single variants and favorites."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from shelftide import rules
 from shelftide.functions.measures import percent_change
 from shelftide.functions.times import on_last_days
 from shelftide.operators.catalog import live_products, live_variants
-from shelftide.operators.joins import lookup, union_all
+from shelftide.operators.joins import among, lookup, union_all
 from shelftide.operators.ranges import lowest_current_value
 from shelftide.operators.timeline import Timeline, first_after, last_before, sum_after, sum_before
 from shelftide.sources.scratch import materialize
@@ -94,13 +95,16 @@ def discount_claim_audit(
     )
 
 
-def price_glitches(spark: SparkSession, source: str, factor: float = 5.0, min_changes: int = 5) -> DataFrame:
+def price_glitches(
+    spark: SparkSession, source: str, factor: float = 5.0, min_changes: int = 5, variant_ids: Sequence[int] = ()
+) -> DataFrame:
     """Recorded prices that are more than ``factor`` away from their variant's median, such as a lost decimal point.
 
     The median is exact. It is read off running counts, since an aggregate would have to hold all
-    prices of a variant in memory.
+    prices of a variant in memory. With ``variant_ids``, only those variants are read.
     """
     history = Store(spark, source).live("price_histories").where("new_price IS NOT NULL")
+    history = among(history, "variant_id", variant_ids)
     counts = materialize(history.groupBy("variant_id", "new_price").agg(F.count("*").alias("same")))
     by_price = Timeline.of(counts, ["variant_id"], ["new_price"])
     ranked = by_price.add(lower=sum_before("same"), higher=sum_after("same")).rows

@@ -1,12 +1,14 @@
 """What a visitor of the catalog sees. Logged requests are answered all at once, from the stored state."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftide.functions.measures import is_true
 from shelftide.operators import normalize, paging
 from shelftide.operators.catalog import followers, live_products, live_users
-from shelftide.operators.joins import lookup, union_all
+from shelftide.operators.joins import among, lookup, union_all
 from shelftide.sources.requests import requests_to
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store, live
@@ -111,19 +113,21 @@ def product_detail(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def user_favorite_products(spark: SparkSession, source: str) -> DataFrame:
-    """Each user's favorite products with their lowest price and whether any variant is in stock."""
+def user_favorite_products(spark: SparkSession, source: str, product_ids: Sequence[int] = ()) -> DataFrame:
+    """Each user's favorites among all or some products, with their lowest price and whether any variant is in stock."""
     store = Store(spark, source)
     offers = (
-        store.live("variants")
+        among(store.live("variants"), "product_id", product_ids)
         .groupBy("product_id")
         .agg(
             F.min(F.when(F.col("price") > 0, F.col("price"))).alias("lowest_price"),
             F.max("stock_count").alias("most_stock"),
         )
     )
-    products = live_products(store.read("products"), "external_id", "name").join(offers, "product_id", "left")
-    pairs = followers(store.read("user_favorites")).join(live_users(store.read("users")), "user_id", "left_semi")
+    products = live_products(among(store.read("products"), "id", product_ids), "external_id", "name")
+    products = products.join(offers, "product_id", "left")
+    favorites = among(store.read("user_favorites"), "product_id", product_ids)
+    pairs = followers(favorites).join(live_users(store.read("users")), "user_id", "left_semi")
     return lookup(pairs, products, "product_id", "inner").select(
         "user_id", "product_id", F.col("followed_at").alias("favorited_at"),
         "external_id", "name", "lowest_price", is_true(F.col("most_stock") > 0).alias("in_stock"),

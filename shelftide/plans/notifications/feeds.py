@@ -1,12 +1,14 @@
 """What users find in their inbox."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftide.functions.text import query_number
 from shelftide.operators import inbox, normalize, paging
 from shelftide.operators.catalog import cover_images, live_products, live_users, named_products
-from shelftide.operators.joins import fan_out, lookup
+from shelftide.operators.joins import among, fan_out, lookup
 from shelftide.sources.requests import requests_to
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store, live
@@ -78,13 +80,18 @@ def back_in_stock_notifications(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def notification_feed(spark: SparkSession, source: str) -> DataFrame:
-    """Price-drop and back-in-stock notices in one feed, each with the name, address and picture of its product."""
+def notification_feed(spark: SparkSession, source: str, product_ids: Sequence[int] = ()) -> DataFrame:
+    """Price-drop and back-in-stock notices of all or some products, each with its product's name, address and image."""
     store = Store(spark, source)
+
+    def table(name: str, key: str = "product_id") -> DataFrame:
+        return among(store.live(name), key, product_ids)
+
     columns = ["notification_type", "source_id", "user_id", "product_id", "is_read", "delivered_at"]
-    drops = store.live("notifications").selectExpr("*", f"'{inbox.PRICE_DROP}' AS notification_type", "id AS source_id")
-    restocks = _restock_notices(store).withColumns({"source_id": F.col("history_id"), "is_read": F.lit(False)})
-    summaries = named_products(store.read("products")).join(cover_images(store.read("images")), "product_id", "left")
+    drops = table("notifications").selectExpr("*", f"'{inbox.PRICE_DROP}' AS notification_type", "id AS source_id")
+    restocks = inbox.restock_notices(table("stock_histories"), table("user_favorites"), table("products", "id"))
+    restocks = restocks.withColumns({"source_id": F.col("history_id"), "is_read": F.lit(False)})
+    summaries = named_products(table("products", "id")).join(cover_images(table("images")), "product_id", "left")
     feed = lookup(drops.select(columns).union(restocks.select(columns)), summaries, "product_id")
     return feed.select(*columns, "product_name", "product_url", "image_url")
 
