@@ -51,7 +51,7 @@ class Inspection:
     """
 
     #: The updates that see a drop: product_id, at, update_id, seen, and the ``deepest`` discount.
-    #: Of a product's updates at one time only the first is here, since the cooldown silences the others.
+    #: Of a product's updates at one time that see the same, only the first is here: the cooldown silences the others.
     updates: DataFrame
     #: Each drop once per value of ``seen`` that it is visible at, with its ``recency`` (1 is the latest change).
     drops: DataFrame
@@ -68,7 +68,8 @@ class Inspection:
         """Inspect the price history at each update (``product_id``, ``at``, ``id``).
 
         A change is at its ``created_at``. An update sees the changes that are not after it in
-        ``order``. All changes use up the ten places, but only drops of live variants are found.
+        ``order``. All changes use up the ten places, but only drops of live variants are found, and
+        those that the order knows as ``is_crawled``, whose variants have just been seen.
         """
         updates = materialize(updates.select("product_id", *order, "id", F.lit(True).alias("is_update")))
         drop = F.when(is_drop(threshold), F.struct(*_drop_fields())).alias("drop")
@@ -80,18 +81,19 @@ class Inspection:
         counted = timeline.add(seen=count_before(~F.col("is_update"))).rows
         counted = materialize(counted.where("is_update OR drop IS NOT NULL"))
 
+        is_crawled = F.col("is_crawled") if "is_crawled" in order else F.lit(False)
         drops = (
             counted.where("NOT is_update")
-            .select("product_id", "seen", "drop.*")
-            .join(live_variants(variants), "variant_id", "left_semi")
+            .select("product_id", "seen", "drop.*", is_crawled.alias("is_crawled"))
+            .join(live_variants(variants, F.lit(True).alias("is_live")), "variant_id", "left")
+            .where("is_live OR is_crawled")
+            .drop("is_live", "is_crawled")
             .withColumn("recency", F.explode(F.sequence(F.lit(1), F.lit(rules.CHANGES_INSPECTED))))
             .withColumn("seen", F.col("seen") + F.col("recency"))
         )
         depths = drops.groupBy("product_id", "seen").agg(F.max("discount_percent").alias("deepest"))
         finding = lookup(counted.where("is_update"), depths, ["product_id", "seen"], "inner")
-        firsts = finding.groupBy("product_id", "at").agg(
-            F.min("id").alias("update_id"), *(F.min_by(name, "id").alias(name) for name in ("seen", "deepest"))
-        )
+        firsts = finding.groupBy("product_id", "at", "seen", "deepest").agg(F.min("id").alias("update_id"))
         return cls(materialize(firsts), drops)
 
     def at_least(self, threshold: float) -> "Inspection":
@@ -106,8 +108,10 @@ class Inspection:
         before the rows are multiplied by users.
         """
         admitted = admitted_times(self.updates, ["product_id"], cooldown())
-        fired = self.updates.join(admitted, ["product_id", "at"], "left_semi")
-        return fired.join(self.drops, ["product_id", "seen"]).drop("seen", "deepest")
+        earliest = (F.min(name).alias(name) for name in ("update_id", "seen"))
+        firsts = self.updates.groupBy("product_id", "at").agg(*earliest)
+        fired = firsts.join(admitted, ["product_id", "at"], "left_semi")
+        return fired.join(self.drops, ["product_id", "seen"]).drop("seen")
 
 
 def to_followers(drops: DataFrame, favorites: DataFrame) -> DataFrame:

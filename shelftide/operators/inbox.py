@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftide import rules
@@ -59,18 +59,22 @@ def read_marks(notifications: DataFrame, single_marks: DataFrame, mark_all_reque
 
 
 def apply_read_marks(notifications: DataFrame, marks: DataFrame) -> DataFrame:
-    """The notification table after :func:`read_marks`."""
-    marked = notifications.join(marks.withColumnRenamed("notification_id", "id"), "id", "left")
-    is_read = F.when(F.col("marked_at").isNotNull(), True).otherwise(F.col("is_read"))
+    """The notifications that :func:`read_marks` name, as they are afterwards."""
+    marked = notifications.join(marks.withColumnRenamed("notification_id", "id"), "id")
     updated_at = F.greatest("updated_at", "marked_at")
-    return marked.withColumns({"is_read": is_read, "updated_at": updated_at}).drop("marked_at")
+    return marked.withColumns({"is_read": F.lit(True), "updated_at": updated_at}).drop("marked_at")
+
+
+def is_expiring(as_of: datetime, retention_days: int = rules.RETENTION_DAYS) -> Column:
+    """Whether a notification is live and older than the retention."""
+    return F.col("deleted_at").isNull() & (F.col("delivered_at") < moment(as_of) - days(retention_days))
 
 
 def expire(notifications: DataFrame, as_of: datetime, retention_days: int = rules.RETENTION_DAYS) -> DataFrame:
     """Soft-delete what is older than the retention. ``outcome`` is expired, kept or already_deleted."""
     outcome = (
         F.when(F.col("deleted_at").isNotNull(), "already_deleted")
-        .when(F.col("delivered_at") < moment(as_of) - days(retention_days), "expired")
+        .when(is_expiring(as_of, retention_days), "expired")
         .otherwise("kept")
     )
     deleted_at = F.when(F.col("outcome") == "expired", moment(as_of)).otherwise(F.col("deleted_at"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelftide.operators.timeline import Timeline, count_before
 from shelftide.session import shuffle_partitions
+from shelftide.sources.store import overlaid
 
 _LANES_PER_PARTITION = 4
 
@@ -28,23 +29,30 @@ def with_new_ids(rows: DataFrame, above: int, key: Sequence[str], order: Sequenc
     return counted.withColumn("id", F.expr(f"bigint(_turn) * {lanes} + _lane + {above + 1}")).drop("_lane", "_turn")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], highest_id: int) -> DataFrame:
-    """Merge incoming rows, one per key, into an entity table.
+def upserted_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str], highest_id: int) -> DataFrame:
+    """Merge incoming rows, one per key, into an entity table, and return the rows that have one of their keys.
 
-    A live row takes every incoming column except ``created_at`` and keeps its id. A soft-deleted
-    row is never revived, and an unknown key becomes a new row. The result is the whole table with
-    an ``outcome`` (updated, kept or inserted) and the ``stored_id`` that each row had before.
+    A live row takes every incoming column except ``created_at`` and keeps its id, unless it was
+    ``last_seen`` in a newer response than the incoming one. A soft-deleted row is never revived,
+    and an unknown key becomes a new row. Each row gets an ``outcome`` (updated, kept or inserted)
+    and, unless it is new, the ``stored_id`` that it had and the ``incoming`` values that it met.
     """
     key = list(key)
     replaced = [column for column in incoming.columns if column not in key]
-    matched = stored.join(incoming.select(*key, F.struct(*replaced).alias("_new")), key, "left")
+    matched = stored.join(incoming.select(*key, F.struct(*replaced).alias("incoming")), key)
 
     def updated(new: str, old: str) -> Column:
-        return F.expr(f"IF(_new IS NOT NULL AND deleted_at IS NULL, {new}, {old})")
+        is_news = "last_seen IS NULL OR last_seen <= incoming.last_seen"
+        return F.expr(f"IF(deleted_at IS NULL AND ({is_news}), {new}, {old})")
 
-    values = {column: updated(f"_new.{column}", column if column in stored.columns else "NULL") for column in replaced}
-    values["created_at"] = F.coalesce("created_at", "_new.created_at")
+    values = {name: updated(f"incoming.{name}", name if name in stored.columns else "NULL") for name in replaced}
+    values["created_at"] = F.coalesce("created_at", "incoming.created_at")
     values |= {"stored_id": F.col("id"), "outcome": updated("'updated'", "'kept'")}
-    known = matched.withColumns(values).drop("_new")
+    known = matched.withColumns(values)
     unknown = with_new_ids(incoming.join(stored.select(*key), key, "left_anti"), highest_id, key)
     return known.unionByName(unknown.withColumn("outcome", F.lit("inserted")), allowMissingColumns=True)
+
+
+def with_kept_rows(stored: DataFrame, upserted: DataFrame) -> DataFrame:
+    """The whole table after an upsert: the :func:`upserted_rows`, and all others with the outcome kept."""
+    return overlaid(stored.withColumns({"stored_id": F.col("id"), "outcome": F.lit("kept")}), upserted)

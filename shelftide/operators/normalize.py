@@ -2,7 +2,8 @@
 
 A *document* is a product response that succeeded, decodes and names its product. Functions that
 return an entity give one row per external id, described as it was last seen, with ``created_at``
-and ``updated_at`` set to its first and last sighting. Copies and row order do not affect them.
+and ``updated_at`` set to its first and last sighting, and the response it was ``last_seen`` in.
+Copies and row order do not affect them.
 """
 
 from collections.abc import Sequence
@@ -92,7 +93,7 @@ def videos(docs: DataFrame) -> DataFrame:
 
 
 def variants(docs: DataFrame) -> DataFrame:
-    """The documented variants. A variant's id is only unique within its product."""
+    """The documented variants, once per product that lists them, with the response they were ``first_seen`` in."""
     fields = [
         "item.price",
         F.col("item.originalPrice").alias("original_price"),
@@ -102,7 +103,8 @@ def variants(docs: DataFrame) -> DataFrame:
         F.col("installmentCount").alias("max_months"),
     ]
     key = [F.col("id").alias("product_external_id"), F.col("item.id").alias("external_id")]
-    latest = _last_seen(_items(docs, "variants").where("item.id != ''"), key, fields, _LIST_ORDER)
+    first = F.min(F.struct(*CRAWL_ORDER)).alias("first_seen")
+    latest = _last_seen(_items(docs, "variants").where("item.id != ''"), key, fields, _LIST_ORDER, [first])
     return latest.withColumns({"available": F.col("max_months") > 0, "bank_options": F.lit(0)})
 
 
@@ -148,16 +150,18 @@ def attribute_uses(docs: DataFrame) -> DataFrame:
 
 
 def attributes(uses: DataFrame) -> DataFrame:
-    """The attributes among :func:`attribute_uses`."""
+    """The attributes among :func:`attribute_uses`. Only a product's own wording counts as ``last_seen``."""
+    last_seen = F.expr("max(IF(naming.is_own, struct(naming.fetched_at, naming.fetch_id), NULL)) AS last_seen")
     return uses.groupBy(F.col("attribute_id").alias("external_id")).agg(
-        F.max("naming")["name"].alias("name"), *_sighting_times("created_at", "updated_at")
+        F.max("naming")["name"].alias("name"), last_seen, *_sighting_times("created_at", "updated_at")
     )
 
 
 def attribute_values(uses: DataFrame) -> DataFrame:
     """The attribute values among :func:`attribute_uses`."""
+    last_seen = F.expr("max(struct(naming.fetched_at, naming.fetch_id)) AS last_seen")
     return uses.groupBy(F.col("value_key").alias("external_id")).agg(
-        F.max("attribute_value").alias("value"), *_sighting_times("created_at", "updated_at")
+        F.max("attribute_value").alias("value"), last_seen, *_sighting_times("created_at", "updated_at")
     )
 
 
@@ -217,7 +221,7 @@ def _last_seen(
     order: Sequence[str] = CRAWL_ORDER,
     also: Sequence[Column] = (),
 ) -> DataFrame:
-    last = F.max_by(F.struct(*fields), F.struct(*order)).alias("_last")
+    last = F.max_by(F.struct(*fields, F.struct(*CRAWL_ORDER).alias("last_seen")), F.struct(*order)).alias("_last")
     return rows.groupBy(*key).agg(last, *_sighting_times(), *also).select("*", "_last.*").drop("_last")
 
 

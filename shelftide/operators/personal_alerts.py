@@ -54,10 +54,10 @@ def _under_shared_cooldown(alerts: DataFrame, inspection: Inspection) -> DataFra
 
 
 def _under_own_cooldown(alerts: DataFrame, inspection: Inspection) -> DataFrame:
-    fired = _firing_times(alerts, inspection.updates.select("product_id", "at", "deepest"))
+    fired = _firing_times(alerts, inspection.updates.groupBy("product_id", "at").agg(F.max("deepest").alias("deepest")))
     matching = lookup(alerts, fired.join(inspection.updates, ["product_id", "at"]), PAIR, "inner").where(_matches())
-    oldest = F.min_by("threshold", F.struct(*ALERT_AGE)).alias("threshold")
-    firings = matching.groupBy(*PAIR, "at", "update_id", "seen").agg(oldest)
+    first = F.min_by(F.struct("update_id", "seen", "threshold"), F.struct("update_id", *ALERT_AGE)).alias("first")
+    firings = matching.groupBy(*PAIR, "at").agg(first).select(*PAIR, "at", "first.*")
     drops = lookup(firings, inspection.drops, ["product_id", "seen"], "inner")
     return drops.where("discount_percent >= threshold").drop("seen")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelftide import rules
 from shelftide.operators.catalog import followed_products, live_products
-from shelftide.operators.joins import union_all
+from shelftide.sources.store import overlaid
 
 
 def tier() -> Column:
@@ -69,27 +69,29 @@ def request_priorities(checked_requests: DataFrame) -> DataFrame:
     )
 
 
-def resolve(standing: DataFrame, *settings: DataFrame) -> DataFrame:
-    """The priority in force for each product.
+def as_setting(settings: DataFrame) -> DataFrame:
+    """Priorities that were set, each as one ``setting``, of which the greatest wins.
 
-    What was set last wins, a person's request over a message of the same time. Standing priorities
-    have no time, so they count only where nothing was set.
+    That is the one set last, and a person's request over a message of the same time.
     """
-    precedence = F.struct("set_at", F.col("origin") == "request", "serial", "priority", "origin")
-    winners = union_all([standing, *settings]).groupBy("external_id").agg(F.max(precedence).alias("winner"))
-    return winners.select("external_id", "winner.priority", "winner.origin")
+    precedence = F.struct("set_at", (F.col("origin") == "request").alias("is_manual"), "serial", "priority", "origin")
+    return settings.select("external_id", precedence.alias("setting"))
 
 
-def schedule(priorities: DataFrame, responses: DataFrame, batch_size: int = rules.REGULAR_BATCH_SIZE) -> DataFrame:
+def resolve(standing: DataFrame, settings: DataFrame) -> DataFrame:
+    """The priority in force for each product: its last ``setting``, or else its standing priority."""
+    settled = settings.where("setting IS NOT NULL").select("external_id", "setting.priority", "setting.origin")
+    return overlaid(standing, settled, ["external_id"])
+
+
+def schedule(priorities: DataFrame, last_tries: DataFrame, batch_size: int = rules.REGULAR_BATCH_SIZE) -> DataFrame:
     """Add each product's ``tier``, its ``interval_minutes``, and whether it is ``in_next_batch``.
 
     The high tier is crawled whole. The regular tier gets one batch per run: the products whose last
-    fetch, successful or not, is longest ago, so that each gets its turn.
+    fetch (``tried_at``), successful or not, is longest ago, so that each gets its turn.
     """
     tiered = priorities.withColumn("tier", tier()).withColumn("interval_minutes", tier_minutes(F.col("tier") == "high"))
-    fetches = responses.where("kind = 'product'").groupBy(F.col("target_id").alias("external_id"))
-    last_tries = fetches.agg(F.max("fetched_at").alias("tried_at"))
     waiting = tiered.where("tier = 'regular'").join(last_tries, "external_id", "left")
-    batch = waiting.orderBy(F.asc_nulls_first("tried_at"), F.desc("priority"), "external_id").limit(batch_size)
+    batch = waiting.orderBy(F.asc_nulls_first("tried_at"), "external_id").limit(batch_size)
     flagged = tiered.join(F.broadcast(batch.select("external_id", F.lit(True).alias("is_due"))), "external_id", "left")
     return flagged.withColumn("in_next_batch", F.expr("tier = 'high' OR is_due IS TRUE")).drop("is_due")

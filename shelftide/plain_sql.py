@@ -17,7 +17,11 @@ def names() -> set[str]:
 
 def statement(name: str) -> str:
     """A statement with the parts it refers to filled in."""
-    text = _files()[name].read_text(encoding="utf-8")
+    return filled_in(_files()[name].read_text(encoding="utf-8"))
+
+
+def filled_in(text: str) -> str:
+    """SQL with the statements that it refers to filled in."""
     return re.sub(r"\{\{(\w+)\}\}", lambda part: f"(\n{statement(part[1])})", text)
 
 

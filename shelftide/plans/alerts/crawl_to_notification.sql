@@ -1,24 +1,4 @@
-WITH RECURSIVE docs AS (
-    SELECT fetch_id, fetched_at, d.name, p.id AS product_id, row_number() OVER (ORDER BY fetched_at, fetch_id) AS turn
-    FROM {{product_documents}} d JOIN products p ON p.external_id = d.product AND p.deleted_at IS NULL
-),
-changes AS (
-    SELECT product_id, 0 AS turn, row_number() OVER (ORDER BY created_at, id) AS position, previous_price, new_price,
-           change_percent, variant_id IN (SELECT id FROM variants WHERE deleted_at IS NULL) AS can_match
-    FROM price_histories
-    WHERE deleted_at IS NULL
-    UNION ALL
-    SELECT product_id, turn, position, previous_price, new_price,
-           if(previous_price = 0, 0, ((new_price - previous_price) / previous_price) * 100), true
-    FROM {{compared_entries}} JOIN docs USING (fetch_id)
-    WHERE previous_price != new_price
-),
-matches AS (
-    SELECT d.*, previous_price, new_price, change_percent,
-           row_number() OVER (PARTITION BY fetch_id ORDER BY c.turn DESC, position DESC)::INT AS recency
-    FROM docs d JOIN changes c ON c.product_id = d.product_id AND c.turn <= d.turn
-    QUALIFY recency <= 10 AND can_match AND change_percent <= -10
-),
+WITH RECURSIVE matches AS (SELECT * FROM {{document_inspections}} WHERE change_percent <= -10),
 fired AS (
     SELECT product_id, min(turn) AS turn, min(fetched_at) AS fetched_at FROM matches GROUP BY ALL
     UNION ALL
@@ -27,8 +7,5 @@ fired AS (
     WHERE m.fetched_at > f.fetched_at + INTERVAL 24 HOURS
     GROUP BY ALL
 )
-SELECT fetch_id, recency, user_id, product_id,
-       printf('Price drop alert: %s is now %.2f (was %.2f, %.1f%% discount)',
-              name, coalesce(new_price, 0), coalesce(previous_price, 0), -change_percent) AS message,
-       fetched_at AS delivered_at
+SELECT fetch_id, recency, user_id, product_id, message, fetched_at AS delivered_at
 FROM matches SEMI JOIN fired USING (turn) JOIN {{followers}} USING (product_id)

@@ -1,16 +1,7 @@
-WITH RECURSIVE in_force AS (
-    SELECT user_id, product_id, received_at, superseded_at,
-           unnest(alerts) AS alert, generate_subscripts(alerts, 1) AS age
-    FROM (
-        SELECT *,
-               lead(received_at, 1, 'infinity') OVER (PARTITION BY user_id, product_id ORDER BY step) AS superseded_at
-        FROM {{alert_queues}}
-    )
-),
-matches AS (
+WITH RECURSIVE matches AS (
     SELECT msg_offset, user_id, c.id AS history_id, product_id, alert.discount_percent AS threshold,
            -change_percent AS discount_percent, published_at
-    FROM {{inspected_changes}} c JOIN in_force USING (product_id)
+    FROM {{inspected_changes}} c JOIN {{alert_periods}} USING (product_id)
     WHERE received_at <= published_at AND published_at < superseded_at AND change_percent <= -alert.discount_percent
     QUALIFY age = min(age) OVER (PARTITION BY msg_offset, user_id)
 ),

@@ -1,5 +1,7 @@
 """From raw responses to notifications in one job, without a broker in between."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,15 +10,17 @@ from shelftide.operators.drop_alerts import alert_records, to_followers
 from shelftide.operators.inbox import price_drop_notifications
 from shelftide.operators.merge import with_new_ids
 from shelftide.plans.alerts.firing import fire_default_alerts
-from shelftide.plans.crawl.ingest import OUTCOMES, PRICE_SOURCES, ingest, is_saved
+from shelftide.plans.crawl.ingest import OUTCOMES, ingest, is_saved
+from shelftide.sources.arrivals import on_time
 from shelftide.sources.keyed import KeyedTable
 from shelftide.sources.schemas import ALERTS_TOPIC
 from shelftide.sources.store import Store
 
 ALERTS = "crawl_alerts"
 COOLDOWNS = KeyedTable("crawl_alert_cooldowns", ["product_id"])
-# The alert (fetch_id, recency) that each notification (id) written by this job stems from.
-NOTIFICATION_SOURCES = "crawl_notification_sources"
+
+# A document sees the whole imported history, and of the crawled changes those up to its own.
+DOCUMENT_ORDER = ("is_crawled", "at", "fetch_id")
 
 
 def crawl_to_notification(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -26,45 +30,46 @@ def crawl_to_notification(spark: SparkSession, source: str, target: str | None =
     a run that stopped anywhere is finished by the next. Returns all notifications made this way.
     """
     store = Store.for_job(spark, source, target)
+
+    def alert_followers(updates: DataFrame) -> DataFrame:
+        fired = fire_default_alerts(store, COOLDOWNS, updates, DOCUMENT_ORDER)
+        return to_followers(fired, store.read("user_favorites"))
+
     ingest(store, store.read("crawl_responses"))
-    raise_alerts(store)
-    notify(store)
-    return (
-        store.read(NOTIFICATION_SOURCES)
-        .join(store.read("notifications"), "id")
-        .select("fetch_id", "recency", "user_id", "product_id", "message", "delivered_at")
-    )
+    raise_alerts(store, ALERTS, alert_followers)
+    notify(store, ALERTS)
+    return notified(store, ALERTS).select("fetch_id", "recency", "user_id", "product_id", "message", "delivered_at")
+
 
+def raise_alerts(store: Store, alerts_table: str, fire: Callable[[DataFrame], DataFrame]) -> None:
+    """Let each newly saved document ``fire`` for its product's latest price changes, and commit the alerts.
 
-def raise_alerts(store: Store) -> None:
-    """Let each newly saved document inspect its product's latest price changes, and commit the alerts."""
-    outcomes = store.unread(OUTCOMES, "alerting")
+    A document that comes after a newer one of its product is recorded as late and alerts nobody.
+    """
+    outcomes = store.unread(OUTCOMES, alerts_table)
     if outcomes is None:
         return
     saved = outcomes.where(is_saved())
     updates = saved.join(live_products(store.read("products"), "external_id"), "external_id").selectExpr(
         "product_id", "true AS is_crawled", "fetched_at AS at", "fetch_id", "fetch_id AS id"
     )
-    # A document sees the whole imported history, and of the crawled changes those up to its own.
-    history = store.read("price_histories").join(store.read(PRICE_SOURCES), "id", "left")
-    history = history.withColumn("is_crawled", F.col("fetch_id").isNotNull())
-    fired = fire_default_alerts(store, COOLDOWNS, updates, history, order=("is_crawled", "at", "fetch_id"))
-
+    fired = fire(on_time(store, f"{alerts_table}_documents", updates, ["product_id"]))
     as_crawled = saved.selectExpr("fetch_id", "name AS product_name", "url AS product_url")
-    named = fired.withColumnRenamed("update_id", "fetch_id").join(as_crawled, "fetch_id", "left")
-    alerts = to_followers(named, store.read("user_favorites"))
-    store.commit(append={ALERTS: alerts, ALERTS_TOPIC: alert_records(alerts, "at")})
+    store.stage(append={alerts_table: fired.withColumnRenamed("update_id", "fetch_id").join(as_crawled, "fetch_id")})
+    records = alert_records(store.last_written(alerts_table), "at")
+    store.commit(append={ALERTS_TOPIC: records.withColumn("is_handled", F.lit(True))})
 
 
-def notify(store: Store) -> None:
+def notify(store: Store, alerts_table: str) -> None:
     """Commit an unread notification for each alert that has none yet."""
-    alerts = store.unread(ALERTS, "notifying")
+    alerts = store.unread(alerts_table, "notifying")
     if alerts is None:
         return
     numbered = with_new_ids(alerts, store.highest_id("notifications"), ["fetch_id", "recency", "user_id"])
-    store.commit(
-        append={
-            "notifications": price_drop_notifications(numbered, "at"),
-            NOTIFICATION_SOURCES: numbered.select("id", "fetch_id", "recency"),
-        }
-    )
+    causes = numbered.select(*(name for name in ("id", "fetch_id", "recency", "threshold") if name in numbered.columns))
+    store.commit(append={"notifications": price_drop_notifications(numbered, "at"), f"notified_{alerts_table}": causes})
+
+
+def notified(store: Store, alerts_table: str) -> DataFrame:
+    """The notifications that :func:`notify` has made, each with the document and change it stems from."""
+    return store.read(f"notified_{alerts_table}").join(store.read("notifications"), "id")

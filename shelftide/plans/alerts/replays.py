@@ -12,7 +12,7 @@ from shelftide.operators.drop_alerts import Inspection, announced_updates, coold
 from shelftide.operators.joins import fan_out, lookup, union_all
 from shelftide.operators.personal_alerts import personal_alerts
 from shelftide.operators.timeline import with_next_event
-from shelftide.plans.alerts.subscriptions import alert_lifetimes
+from shelftide.plans.alerts.subscriptions import alert_lifetimes, new_requests
 from shelftide.session import side_by_side
 from shelftide.sources.schemas import UPDATES_TOPIC
 from shelftide.sources.scratch import materialize, materialize_all
@@ -26,7 +26,7 @@ def custom_threshold_alerts(spark: SparkSession, source: str) -> DataFrame:
     updates = announced_updates(good_messages(store.read("topic_messages"), UPDATES_TOPIC), store.read("products"))
     lifetimes, inspection = side_by_side(
         spark,
-        lambda: alert_lifetimes(store),
+        lambda: alert_lifetimes(store, pending=new_requests(store, store.read("api_requests"))),
         lambda: Inspection.of(updates, store.read("price_histories"), store.read("variants"), threshold=0.0),
     )
     return personal_alerts(lifetimes, inspection).select(

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from shelftide import rules
 from shelftide.operators.alert_book import AlertBook, check_requests, default_alerts
 from shelftide.operators.catalog import live_products
+from shelftide.operators.joins import union_all
 from shelftide.operators.merge import with_new_ids
-from shelftide.operators.priorities import standing_priorities
+from shelftide.plans.crawl.scheduling import priorities_in_force
 from shelftide.sources.requests import requests_to
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store
@@ -17,21 +18,23 @@ OUTCOMES = "alert_request_outcomes"
 REFUSED = "refused_alert_requests"
 # The alerts that have been deleted, and when, so that the past can still be replayed.
 REMOVED = "removed_price_alerts"
+# The favorites that requests have added. They imply no alert, since the request has made one.
+REQUESTED_FAVORITES = "requested_favorites"
+
+ALERT_ROUTES = ("create_alert", "delete_alert")
 
 
 def restart_state_rebuild(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Reset alerts and crawl priorities to what the favorites imply: for a first start, or when both are lost.
+    """Write the alerts and crawl priorities that the favorites imply, for a start of the services.
 
-    Alerts with thresholds of their own do not survive this. Returns each alert with the priority
-    that its product gets.
+    What users and operators have set in this store stays in force: own thresholds, deletions and
+    priorities. Returns each favorite's default alert with the priority that it gives its product.
     """
     store = Store.for_job(spark, source, target)
-    favorites, products = store.read("user_favorites"), store.read("products")
-    priorities = standing_priorities(products, favorites)
-    store.commit(replace={"price_alerts": default_alerts(favorites), "crawl_priorities": priorities})
-    ranked = live_products(products, "external_id", F.lit(rules.FAVORITE_PRIORITY).alias("priority"))
+    store.commit(replace={"price_alerts": _alerts_in_force(store), "crawl_priorities": priorities_in_force(store)})
+    ranked = live_products(store.read("products"), "external_id", F.lit(rules.FAVORITE_PRIORITY).alias("priority"))
     return (
-        store.read("price_alerts")
+        default_alerts(store.read("user_favorites"))
         .join(ranked, "product_id", "left")
         .withColumnRenamed("origin_id", "favorite_id")
         .select("favorite_id", "user_id", "product_id", "variant_id", "discount_percent", "external_id", "priority")
@@ -44,50 +47,70 @@ def alert_request_job(spark: SparkSession, source: str, target: str | None = Non
     Returns the outcome of every request applied so far.
     """
     store = Store.for_job(spark, source, target)
-    book = _replay_new_requests(store)
-    added = materialize(book.implied_favorites(store.read("user_favorites")))
-    favorites = added.withColumns(dict.fromkeys(("created_at", "updated_at"), F.col("received_at")))
+    stage_requests(store, new_requests(store, store.read("api_requests")))
+    store.commit()
+    return store.read(OUTCOMES).select("request_id", "outcome", "favorite_added", "alerts_after")
+
+
+def user_price_alerts(spark: SparkSession, source: str) -> DataFrame:
+    """Every alert in force on a live product, once all logged requests are applied."""
+    store = Store(spark, source)
+    names = live_products(store.read("products"), F.col("name").alias("product_name"))
+    return (
+        _replay(store, new_requests(store, store.read("api_requests")))
+        .remaining()
+        .join(names, "product_id")
+        .select("origin", "origin_id", "user_id", "product_id", "product_name", "variant_id", "discount_percent")
+    )
+
+
+def new_requests(store: Store, log: DataFrame) -> DataFrame:
+    """The requests of a log to create and delete alerts that the store has not applied."""
+    return store.unseen(requests_to(log, *ALERT_ROUTES), OUTCOMES, ["request_id"])
+
+
+def stage_requests(store: Store, requests: DataFrame) -> None:
+    """Stage the alerts, favorites and outcomes that follow from :func:`new_requests`."""
+    book = _replay(store, requests)
+    added = book.implied_favorites(store.read("user_favorites"))
+    added = materialize(with_new_ids(added, store.highest_id("user_favorites"), ["request_id"]))
     outcomes = (
         book.outcomes()
         .join(added.select("request_id", F.lit(True).alias("favorite_added")), "request_id", "left")
         .fillna({"favorite_added": False})
     )
     refused = book.outcomes().where("outcome NOT IN ('created', 'deleted')")
-    store.commit(
+    store.stage(
         replace={"price_alerts": book.remaining()},
         append={
-            "user_favorites": with_new_ids(favorites, store.highest_id("user_favorites"), ["request_id"]),
+            "user_favorites": added.withColumns(dict.fromkeys(("created_at", "updated_at"), F.col("received_at"))),
+            REQUESTED_FAVORITES: added.select("id", "user_id", "product_id"),
             OUTCOMES: outcomes,
             REMOVED: book.lifetimes().where("removed_at IS NOT NULL"),
             REFUSED: refused.withColumnRenamed("outcome", "reason"),
         },
     )
-    return store.read(OUTCOMES).select("request_id", "outcome", "favorite_added", "alerts_after")
 
 
-def user_price_alerts(spark: SparkSession, source: str) -> DataFrame:
-    """Every alert in force on a live product, once all logged requests are applied."""
-    store = Store(spark, source)
-    names = live_products(store.read("products"), F.col("name").alias("product_name"))
-    return (
-        _replay_new_requests(store)
-        .remaining()
-        .join(names, "product_id")
-        .select("origin", "origin_id", "user_id", "product_id", "product_name", "variant_id", "discount_percent")
-    )
+def alert_lifetimes(store: Store, pending: DataFrame | None = None) -> DataFrame:
+    """Every alert there has been, with the times it came and went, after the applied and any ``pending`` requests."""
+    if pending is None:
+        lifetimes = _alerts_in_force(store).withColumn("removed_at", F.lit(None).cast("timestamp_ntz"))
+    else:
+        lifetimes = _replay(store, pending).lifetimes()
+    return lifetimes.unionByName(store.read(REMOVED)) if store.has(REMOVED) else lifetimes
 
 
-def alert_lifetimes(store: Store) -> DataFrame:
-    """Every alert there has been, with the times it came and went, whether or not its requests have been applied."""
-    lifetimes = _replay_new_requests(store).lifetimes()
-    return lifetimes.unionByName(store.read(REMOVED)) if store.has(REMOVED) else lifetimes
+def _alerts_in_force(store: Store) -> DataFrame:
+    """The alerts after the applied requests. Those of favorites follow the favorites, whenever these come or go."""
+    favorites = store.read("user_favorites")
+    if not store.has(OUTCOMES):
+        return default_alerts(favorites)
+    favorites = favorites.join(store.read(REQUESTED_FAVORITES), ["id", "user_id", "product_id"], "left_anti")
+    implied = default_alerts(favorites).join(store.read(REMOVED), ["origin", "origin_id"], "left_anti")
+    return union_all([store.read("price_alerts").where("origin = 'request'"), implied])
 
 
-def _replay_new_requests(store: Store) -> AlertBook:
-    """The store's alerts (at first, those of its favorites) after the logged requests that it has not applied."""
-    alerts = store.read("price_alerts") if store.has("price_alerts") else default_alerts(store.read("user_favorites"))
-    requests = requests_to(store.read("api_requests"), "create_alert", "delete_alert")
-    requests = store.unseen(requests, OUTCOMES, ["request_id"])
-    return AlertBook.replay(
-        alerts, check_requests(requests, store.read("products"), store.read("users"), store.read("variants"))
-    )
+def _replay(store: Store, requests: DataFrame) -> AlertBook:
+    checked = check_requests(requests, store.read("products"), store.read("users"), store.read("variants"))
+    return AlertBook.replay(_alerts_in_force(store), checked)

@@ -18,6 +18,7 @@ from shelftide.plans.crawl.documents import (
     seller_dimension,
     variant_attribute_links,
 )
+from shelftide.plans.crawl.fetch_list import next_fetch_list
 from shelftide.plans.crawl.ingest import product_crawl_ingest, product_update_records
 from shelftide.plans.crawl.monitoring import crawl_freshness, crawl_health_hourly, crawl_retry_queue
 from shelftide.plans.crawl.scheduling import crawl_priority_schedule, priority_request_validation
@@ -34,6 +35,7 @@ __all__ = [
     "crawl_retry_queue",
     "image_upsert",
     "listing_discovery",
+    "next_fetch_list",
     "on_demand_crawl",
     "price_change_detection",
     "priority_request_validation",

@@ -9,9 +9,11 @@ from shelftide import rules
 from shelftide.functions.times import as_utc, moment
 from shelftide.operators.catalog import live_products
 from shelftide.plans.analysis.findings import analyze
+from shelftide.plans.crawl.discovery import sync_categories
+from shelftide.plans.crawl.fetch_list import plan_fetches
 from shelftide.plans.crawl.ingest import ingest
-from shelftide.plans.crawl.scheduling import plan_crawls
 from shelftide.plans.notifications.upkeep import clean_up
+from shelftide.sources.arrivals import new_rows
 from shelftide.sources.store import Store
 
 
@@ -20,11 +22,12 @@ def scheduled_crawl_feedback(
 ) -> DataFrame:
     """Do what is due at ``as_of``, by default the end of the crawl log.
 
-    Every run saves what was fetched since the last. Once an hour the fresh catalog is analyzed,
-    which raises the priority of trending products; once a day old notifications expire; and each
-    tier gets its next batch once per its period, from priorities that include the analysis. The
-    fetcher closes the loop by turning batches into new responses. Periods are remembered in the
-    store, so a missed start is made up for and a repeated one does nothing twice.
+    Every run saves the categories and products fetched since the last. Once an hour the fresh
+    catalog is analyzed, which raises the priority of trending products, and once a day old
+    notifications expire. Each tier gets its next batch once per its period, from priorities that
+    include the analysis. The fetch list holds those batches and the new, requested and failed
+    products, and the fetcher closes the loop by turning it into responses. Periods are remembered
+    in the store, so a missed start is made up for and a repeated one does nothing twice.
 
     Returns the priority list with each product's last crawl and whether this run queued it.
     """
@@ -32,14 +35,19 @@ def scheduled_crawl_feedback(
     responses = store.read("crawl_responses")
     as_of = as_utc(as_of or responses.agg(F.max("fetched_at")).first()[0] or rules.DEFAULT_AS_OF)
 
-    ingest(store, responses.where(F.col("fetched_at") <= moment(as_of)))
+    responses = responses.where(F.col("fetched_at") <= moment(as_of))
+    category_lists, handled = new_rows(store, "category_lists", responses.where("kind = 'categories'"), "fetch_id")
+    if not category_lists.isEmpty():
+        store.stage(append=handled)
+        sync_categories(store, category_lists)
+    ingest(store, responses)
     if _begins_period(store, "analysis", timedelta(hours=1), as_of):
         analyze(store, as_of)
     if _begins_period(store, "cleanup", timedelta(days=1), as_of):
         clean_up(store, as_of)
     periods = {tier: timedelta(minutes=minutes) for tier, minutes in rules.TIER_MINUTES.items()}
     tiers = [tier for tier, period in periods.items() if _begins_period(store, f"{tier} tier", period, as_of)]
-    schedule = plan_crawls(store, tiers, until=as_of)
+    schedule = plan_fetches(store, tiers, as_of)
 
     crawled = live_products(store.read("products"), "external_id", F.col("last_updated").alias("last_crawled_at"))
     queued_at = F.when(F.col("in_next_batch") & F.col("tier").isin(tiers), moment(as_of))

@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 
 from shelftide.operators import normalize, priorities
 from shelftide.operators.joins import lookup, union_all
+from shelftide.operators.merge import upserted_rows, with_kept_rows
 from shelftide.operators.timeline import with_next_event
-from shelftide.plans.crawl.upserts import merged_table
+from shelftide.plans.crawl.scheduling import REFUSED_LISTINGS
 from shelftide.sources.requests import requests_to
 from shelftide.sources.responses import CRAWL_ORDER, accepted, decode_responses, keep_decoded, newly_refused
 from shelftide.sources.scratch import materialize, materialize_all
-from shelftide.sources.store import Store
+from shelftide.sources.store import Store, live
 
 FETCH_QUEUE = "fetch_queue"
 REQUESTED_PRODUCTS = "requested_products"
 REFUSED_CATEGORY_LISTS = "refused_category_lists"
-REFUSED_LISTINGS = "refused_listings"
 
 
 def category_sync(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -25,15 +25,22 @@ def category_sync(spark: SparkSession, source: str, target: str | None = None) -
     stored nor listed shows in the result but cannot be stored, since it has no id.
     """
     store = Store.for_job(spark, source, target)
-    lists = keep_decoded(decode_responses(store.read("crawl_responses"), "categories"))
-    merged = materialize(merged_table(store, "categories", normalize.listed_categories(accepted(lists))))
+    return sync_categories(store, store.read("crawl_responses"))
+
+
+def sync_categories(store: Store, responses: DataFrame) -> DataFrame:
+    """Commit the category lists among some responses, and return what :func:`category_sync` does."""
+    lists, stored = keep_decoded(decode_responses(responses, "categories")), store.read("categories", tracked=True)
+    listed = normalize.listed_categories(accepted(lists))
+    merged = upserted_rows(stored, listed, ["external_id"], store.highest_id("categories"))
+    merged = materialize(with_kept_rows(stored, merged.drop("incoming")))
 
     by_external_id = merged.select(F.col("external_id").alias("parent_external_id"), F.col("id").alias("listed_parent"))
     by_id = merged.select(F.col("id").alias("parent_id"), F.col("external_id").alias("stored_parent"))
     parent_id = F.when(F.col("outcome") == "kept", F.col("parent_id")).otherwise(F.col("listed_parent"))
     linked = merged.join(by_external_id, "parent_external_id", "left").withColumn("parent_id", parent_id)
     store.commit(
-        replace={"categories": linked},
+        change={"categories": linked.where("outcome != 'kept'")},
         append={REFUSED_CATEGORY_LISTS: newly_refused(store, REFUSED_CATEGORY_LISTS, lists)},
     )
     parent = F.coalesce("parent_external_id", F.when(F.col("outcome") == "kept", F.col("stored_parent")))
@@ -77,9 +84,17 @@ def on_demand_crawl(spark: SparkSession, source: str, target: str | None = None)
     category_not_found, pending, failed or done.
     """
     store = Store.for_job(spark, source, target)
-    responses = store.read("crawl_responses")
     requests = requests_to(store.read("api_requests"), "crawl_category", "crawl_product")
-    known = store.live("categories").select("external_id", F.lit(True).alias("is_category"))
+    answers = serve_requests(requests, store.read("crawl_responses"), store.read("categories")).drop("served_at")
+    yielded = answers.select("fetch_id", "product_ids").distinct()
+    to_save = yielded.select("fetch_id", F.explode("product_ids").alias("external_id"))
+    store.commit(replace={REQUESTED_PRODUCTS: to_save})
+    return answers
+
+
+def serve_requests(requests: DataFrame, responses: DataFrame, categories: DataFrame) -> DataFrame:
+    """Each crawl request's ``outcome``, and its response's ``fetch_id``, ``product_ids`` and ``served_at``."""
+    known = live(categories).select("external_id", F.lit(True).alias("is_category"))
     asked = requests.join(known, "external_id", "left").select(
         "request_id",
         "route",
@@ -107,12 +122,6 @@ def on_demand_crawl(spark: SparkSession, source: str, target: str | None = None)
         .otherwise("done")
     )
     product_ids = F.coalesce("product_ids", F.array()).alias("product_ids")
-    answers = materialize(
-        lookup(served, yields.distinct(), "fetch_id").select(
-            "request_id", "route", outcome.alias("outcome"), "fetch_id", product_ids
-        )
-    )
-    yielded = answers.select("fetch_id", "product_ids").distinct()
-    to_save = yielded.select("fetch_id", F.explode("product_ids").alias("external_id"))
-    store.commit(replace={REQUESTED_PRODUCTS: to_save})
-    return answers
+    answers = lookup(served, yields.distinct(), "fetch_id")
+    answers = answers.withColumns({"outcome": outcome, "served_at": F.col("next.at")})
+    return materialize(answers.select("request_id", "route", "outcome", "fetch_id", product_ids, "served_at"))

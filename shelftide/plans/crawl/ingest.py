@@ -10,7 +10,8 @@ from shelftide.operators import changes, normalize
 from shelftide.operators.catalog import deleted_products, without_deleted_products
 from shelftide.operators.joins import lookup
 from shelftide.operators.merge import with_new_ids
-from shelftide.plans.crawl.upserts import ids_of, merged_children, merged_table, merged_variants, stage_products
+from shelftide.plans.crawl import upserts
+from shelftide.plans.crawl.tracking import RECORDED, track_variants
 from shelftide.session import side_by_side
 from shelftide.sources.responses import CRAWL_ORDER, accepted, decode_responses, keep_decoded, newly_refused
 from shelftide.sources.schemas import LINKS, UPDATES_TOPIC
@@ -23,6 +24,8 @@ OUTCOMES = "crawl_outcomes"
 # The response (fetch_id) that each price history row (id) written by this job stems from.
 PRICE_SOURCES = "price_history_sources"
 QUARANTINE = "refused_product_responses"
+# The true difference of each stock history row (id) whose change_quantity is null because it does not fit.
+OVERSIZED_STOCK_CHANGES = "oversized_stock_changes"
 
 # The exported entities that this job adds rows to.
 _GROWING = ("categories", "products", "variants", "images", "price_histories", "stock_histories")
@@ -33,8 +36,8 @@ def product_crawl_ingest(spark: SparkSession, source: str, target: str | None =
 
     Returns the outcome of every response handled so far, and how many prices and stocks it changed.
     A saved response is *inserted* or *updated*. The others are quarantined as *http_error*,
-    *malformed*, *missing_id*, *deleted_product*, or *outdated* if an earlier run has saved a newer
-    document of the product.
+    *malformed*, *missing_id* or *deleted_product*. A document that arrives after a newer one adds
+    what is new in it, but turns no value back and counts no change of a variant seen since.
     """
     store = Store.for_job(spark, source, target)
     ingest(store, store.read("crawl_responses"))
@@ -74,56 +77,58 @@ def ingest(store: Store, responses: DataFrame) -> None:
     id_scans = (partial(store.highest_id, table) for table in _GROWING)
     decoded, *_ = side_by_side(store.spark, lambda: _decode(store, responses), *id_scans)
     docs = accepted(decoded)
-    changed, attribute_uses, *_ = side_by_side(
+    changed, attribute_uses, variant_ids, *_ = side_by_side(
         store.spark,
         lambda: _stage_outcomes(store, decoded, products, variants),
         lambda: _stage_attributes(store, docs),
         lambda: _stage_catalog(store, docs),
-        lambda: store.stage(replace={"brands": merged_table(store, "brands", normalize.brands(docs))}),
-        lambda: store.stage(replace={"sellers": merged_table(store, "sellers", normalize.sellers(docs))}),
+        lambda: upserts.stage_upsert(store, "brands", normalize.brands(docs)),
+        lambda: upserts.stage_upsert(store, "sellers", normalize.sellers(docs)),
         lambda: store.stage(append={UPDATES_TOPIC: _update_records(_announced(docs))}),
         lambda: store.stage(append={QUARANTINE: newly_refused(store, QUARANTINE, decoded)}),
     )
     # Links and histories point to the ids that the entities have just been given.
-    store.commit(append={**_new_links(store, docs, attribute_uses), **_history_rows(store, changed)})
+    links = _new_links(store, docs, attribute_uses, variant_ids.where("is_own"))
+    store.commit(append={**links, **_history_rows(store, changed, variant_ids)})
 
 
 def _decode(store: Store, responses: DataFrame) -> DataFrame:
     """The responses with their fields, and the ``reason`` why they cannot be saved, if any."""
-    # Both lookups are materialized: seeing how small they are, Spark need not shuffle the responses.
+    # Seeing how few the deleted products are, Spark need not shuffle the responses.
     deleted = materialize(deleted_products(store.read("products"), "id").withColumn("is_deleted", F.lit(True)))
     decoded = lookup(decode_responses(responses, "product"), deleted, "id")
-    refusal = F.when(F.col("is_deleted"), "deleted_product")
-    if store.has(OUTCOMES):
-        saves = store.read(OUTCOMES).where(is_saved() & (F.col("fetched_at") >= _earliest_fetch(responses)))
-        newest = saves.groupBy(F.col("external_id").alias("id")).agg(F.max(F.struct(*CRAWL_ORDER)).alias("newest"))
-        decoded = lookup(decoded, materialize(newest), "id")
-        refusal = refusal.when(F.struct(*CRAWL_ORDER) < F.col("newest"), "outdated")
-    return keep_decoded(decoded.withColumn("reason", F.coalesce("reason", refusal)).drop("is_deleted", "newest"))
+    reason = F.coalesce("reason", F.when(F.col("is_deleted"), "deleted_product"))
+    return keep_decoded(decoded.withColumn("reason", reason).drop("is_deleted"))
 
 
-def _earliest_fetch(responses: DataFrame) -> Column:
-    return responses.agg(F.min("fetched_at")).scalar()
+def _stage_catalog(store: Store, docs: DataFrame) -> DataFrame:
+    """Stage products, variants and media. Returns each listed variant's ids, and if it ``is_own`` there."""
+    upserts.stage_products(store, docs)
 
+    def stage_variants() -> DataFrame:
+        claims = upserts.variant_claims(store, docs)
+        upserts.stage_variants(store, claims)
+        return claims
 
-def _stage_catalog(store: Store, docs: DataFrame) -> None:
-    stage_products(store, docs)
-    side_by_side(
+    claims, *_ = side_by_side(
         store.spark,
-        lambda: store.stage(replace={"variants": merged_variants(store, docs)}),
-        lambda: store.stage(replace={"images": merged_children(store, "images", normalize.images(docs))}),
-        lambda: store.stage(replace={"videos": merged_children(store, "videos", normalize.videos(docs))}),
+        stage_variants,
+        lambda: upserts.stage_children(store, "images", normalize.images(docs)),
+        lambda: upserts.stage_children(store, "videos", normalize.videos(docs)),
+    )
+    saved = store.last_written("variants").groupBy("external_id").agg(F.min("id").alias("id"))
+    return claims.join(saved, "external_id", "left").selectExpr(
+        *changes.VARIANT, "product_id", "coalesce(id, known_id) AS variant_id", "NOT is_refused AS is_own"
     )
 
 
 def _stage_attributes(store: Store, docs: DataFrame) -> DataFrame:
     """Stage the attributes and their values, and return where they are used."""
     uses = materialize(normalize.attribute_uses(docs))
-    store.stage(
-        replace={
-            "attributes": merged_table(store, "attributes", normalize.attributes(uses)),
-            "attribute_values": merged_table(store, "attribute_values", normalize.attribute_values(uses)),
-        }
+    side_by_side(
+        store.spark,
+        lambda: upserts.stage_upsert(store, "attributes", normalize.attributes(uses)),
+        lambda: upserts.stage_upsert(store, "attribute_values", normalize.attribute_values(uses)),
     )
     return uses
 
@@ -131,7 +136,7 @@ def _stage_attributes(store: Store, docs: DataFrame) -> DataFrame:
 def _stage_outcomes(store: Store, decoded: DataFrame, products: DataFrame, variants: DataFrame) -> DataFrame:
     """Stage what became of each response, given the catalog before this run, and return the changes it brought."""
     sightings = normalize.variant_sightings(accepted(decoded))
-    changed = materialize(changes.detect_changes(sightings, changes.stored_states(products, variants)))
+    changed = track_variants(store, RECORDED, sightings, changes.stored_states(products, variants))
     counts = changed.groupBy("fetch_id").agg(
         F.expr("count_if(previous_price != new_price) AS price_changes"),
         F.expr("count_if(previous_stock != new_stock) AS stock_changes"),
@@ -151,52 +156,52 @@ def _stage_outcomes(store: Store, decoded: DataFrame, products: DataFrame, varia
     return changed
 
 
-def _new_links(store: Store, docs: DataFrame, attribute_uses: DataFrame) -> Tables:
+def _new_links(store: Store, docs: DataFrame, attribute_uses: DataFrame, variant_ids: DataFrame) -> Tables:
     """Links only ever accumulate: a document that omits one does not remove it."""
     uses = attribute_uses.withColumnsRenamed(
         {"attribute_id": "attribute_external_id", "value_key": "attribute_value_external_id"}
     )
-    products = ids_of(store, "products", "product")
-    attributes = ids_of(store, "attributes", "attribute")
-    values = ids_of(store, "attribute_values", "attribute_value")
-    own = uses.where("variant_external_id IS NULL").select("product_external_id", "attribute_external_id").distinct()
+    attributes = upserts.ids_of(store.last_written("attributes"), "attribute")
+    values = upserts.ids_of(store.last_written("attribute_values"), "attribute_value")
+    own = upserts.with_product_ids(store, uses.where("variant_external_id IS NULL"))
+    own = own.join(attributes, "attribute_external_id")
     catalog = uses.select("attribute_external_id", "attribute_value_external_id").distinct()
+    carried = uses.join(variant_ids, list(changes.VARIANT)).select("variant_id", "attribute_value_external_id")
+    related = normalize.relations(docs).where("target IS NOT NULL")
+    related = related.selectExpr("source AS product_external_id", "target AS related_external_id")
     links = {
-        "product_attributes": own.join(products, "product_external_id").join(attributes, "attribute_external_id"),
+        "product_attributes": own.select("product_id", "attribute_id").distinct(),
+        "product_attribute_values": own.withColumnRenamed("attribute_value", "value"),
         "attribute_value_links": catalog.join(values, "attribute_value_external_id").join(
             attributes, "attribute_external_id"
         ),
-        "variant_attribute_values": _with_variant_ids(store, uses).join(values, "attribute_value_external_id"),
-        "product_relations": normalize.related_products(docs, store.read("products")),
+        "variant_attribute_values": carried.distinct().join(values, "attribute_value_external_id"),
+        "product_relations": upserts.with_product_ids(store, related),
     }
     return {table: store.unseen(rows, table, LINKS[table].names) for table, rows in links.items()}
 
 
-def _history_rows(store: Store, changed: DataFrame) -> Tables:
+def _history_rows(store: Store, changed: DataFrame, variant_ids: DataFrame) -> Tables:
     # Readers order a product's history by time and id, so ids must follow the crawl within one time.
     changed = with_new_ids(changed, 0, ["product_external_id", "changed_at"], ["fetch_id", "position"])
     times = dict.fromkeys(("created_at", "updated_at"), F.col("changed_at"))
-    changed = _with_variant_ids(store, changed).withColumns(times)
+    changed = changed.join(variant_ids, list(changes.VARIANT)).withColumns(times)
 
     def numbered(table: str, rows: DataFrame) -> DataFrame:
         return rows.withColumn("id", F.col("id") + store.highest_id(table))
 
     prices = numbered("price_histories", changes.price_changes(changed))
     stocks = numbered("stock_histories", changes.stock_changes(changed))
+    fitted = F.col("change_quantity").try_cast("int")
+    oversized = stocks.where(fitted.isNull()).selectExpr("id", "change_quantity", "'beyond_int' AS reason")
     return {
         "price_histories": prices,
-        "stock_histories": stocks.withColumn("change_quantity", F.col("change_quantity").try_cast("int")),
-        PRICE_SOURCES: prices.select("id", "fetch_id"),
+        "stock_histories": stocks.withColumn("change_quantity", fitted),
+        PRICE_SOURCES: prices.select("id", "fetch_id", "created_at"),
+        OVERSIZED_STOCK_CHANGES: oversized,
     }
 
 
-def _with_variant_ids(store: Store, rows: DataFrame) -> DataFrame:
-    variants = store.read("variants").select(
-        "product_id", F.col("id").alias("variant_id"), F.col("external_id").alias("variant_external_id")
-    )
-    return rows.join(variants.join(ids_of(store, "products", "product"), "product_id"), list(changes.VARIANT))
-
-
 def _announced(docs: DataFrame) -> DataFrame:
     return docs.select("id", "name", "isInStock", *CRAWL_ORDER).distinct()
 

@@ -10,19 +10,15 @@ from shelftide.functions import json
 from shelftide.functions.measures import is_true
 from shelftide.functions.times import hour_start, moment, seconds_between
 from shelftide.operators.catalog import followed_products, live_products
-from shelftide.operators.joins import lookup
 from shelftide.operators.priorities import tier_minutes
+from shelftide.operators.retries import judged_fetches, retry_plan
 from shelftide.operators.timeline import Timeline, last_before
-from shelftide.sources.responses import CRAWL_ORDER, NOT_FOUND, OK, THROTTLED
+from shelftide.sources.responses import OK, THROTTLED
 from shelftide.sources.schemas import BODIES, UPDATES_TOPIC
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store
 from shelftide.sources.topics import good_messages
 
-FIRST_RETRY_MINUTES = 5
-LONGEST_RETRY_MINUTES = 24 * 60
-MISSES_UNTIL_GONE = 3
-
 
 def crawl_health_hourly(spark: SparkSession, source: str) -> DataFrame:
     """Per hour and kind of request: how many responses came, came again, failed, were throttled or were unreadable."""
@@ -76,23 +72,8 @@ def crawl_freshness(spark: SparkSession, source: str, as_of: datetime = rules.DE
 def crawl_retry_queue(spark: SparkSession, source: str) -> DataFrame:
     """The products and categories whose latest fetches all failed, and when to try each again.
 
-    The wait doubles with every failure in a row, up to a day. A target that was reported missing
-    several times in that run ``is_gone``, and is better retired than retried.
+    A body that cannot be used is a failure too. The wait doubles with every failure in a row, up
+    to a day. A target that was reported missing several times in that run ``is_gone``, and is
+    better retired than retried.
     """
-    responses = Store(spark, source).read("crawl_responses").where("target_id IS NOT NULL")
-    fetches = responses.select("kind", "target_id", "http_status", F.struct(*CRAWL_ORDER).alias("turn")).distinct()
-    target = ["kind", "target_id"]
-    successes = fetches.where(F.col("http_status") == OK).groupBy(*target).agg(F.max("turn").alias("last_success"))
-    failing = lookup(fetches.where(~F.col("http_status").eqNullSafe(OK)), successes, target)
-    wait = F.least(FIRST_RETRY_MINUTES * F.pow(2, F.col("failures") - 1), F.lit(LONGEST_RETRY_MINUTES))
-    return (
-        failing.where("last_success IS NULL OR turn > last_success")
-        .groupBy(*target)
-        .agg(
-            F.count("*").alias("failures"),
-            F.max_by("http_status", "turn").alias("last_status"),
-            F.max("turn.fetched_at").alias("last_tried_at"),
-            (F.count_if(F.col("http_status") == NOT_FOUND) >= MISSES_UNTIL_GONE).alias("is_gone"),
-        )
-        .withColumn("retry_at", F.col("last_tried_at") + F.make_dt_interval(mins=wait.cast("int")))
-    )
+    return retry_plan(materialize(judged_fetches(Store(spark, source).read("crawl_responses"))))

@@ -9,15 +9,23 @@ from pyspark.sql import functions as F
 from shelftide import rules
 from shelftide.functions.times import moment
 from shelftide.operators import normalize, priorities
-from shelftide.sources import topics
+from shelftide.operators.joins import union_all
+from shelftide.session import side_by_side
+from shelftide.sources import responses, topics
+from shelftide.sources.arrivals import new_rows
+from shelftide.sources.keyed import KeyedTable
 from shelftide.sources.requests import requests_to
-from shelftide.sources.responses import good_responses
 from shelftide.sources.schemas import PRIORITIES_TOPIC
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store
 
+# What the logs have said of each product: its last priority ``setting``, and when it was last listed and tried.
+CRAWL_FACTS = KeyedTable("crawl_facts", ["external_id"])
 REFUSED_MESSAGES = "refused_priority_messages"
 REFUSED_REQUESTS = "refused_priority_requests"
+REFUSED_LISTINGS = "refused_listings"
+
+_LOG_TIMES = {"crawl_responses": "fetched_at", "api_requests": "received_at"}
 
 
 def batch_table(tier: str) -> str:
@@ -30,10 +38,13 @@ def crawl_priority_schedule(
 ) -> DataFrame:
     """Work out every product's crawl priority and write the next batch of the given tiers.
 
-    Run it for the high tier every 5 minutes and for the regular tier every 15. Returns the
-    priority list with the origin of each entry.
+    Run it for the high tier every 5 minutes and for the regular tier every 15. Only new rows of the
+    logs are decoded; the store remembers the rest. Returns the priority list with each entry's origin.
     """
-    return plan_crawls(Store.for_job(spark, source, target), tiers)
+    store = Store.for_job(spark, source, target)
+    schedule = stage_schedule(store, tiers)
+    store.commit()
+    return schedule
 
 
 def priority_request_validation(spark: SparkSession, source: str) -> DataFrame:
@@ -48,37 +59,76 @@ def priority_request_validation(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def plan_crawls(store: Store, tiers: Sequence[str], until: datetime | None = None) -> DataFrame:
-    """Commit the priority list and the batches of ``tiers``, from the logs as a whole or up to a time."""
+def stage_schedule(store: Store, tiers: Sequence[str], until: datetime | None = None) -> DataFrame:
+    """Stage and return the priority list, and stage the batches of ``tiers``, from the logs up to a time or whole."""
     if unknown := set(tiers) - set(rules.TIER_MINUTES):
         raise ValueError(f"Unknown tiers {sorted(unknown)}; choose from {list(rules.TIER_MINUTES)}")
+    _stage_facts(store, until)
+    store.stage(replace={"crawl_priorities": priorities_in_force(store)})
+    last_tries = CRAWL_FACTS.read(store).select("external_id", "tried_at")
+    schedule = materialize(priorities.schedule(store.read("crawl_priorities"), last_tries))
+    due = schedule.where("in_next_batch").drop("in_next_batch")
+    store.stage(replace={batch_table(tier): due.where(F.col("tier") == tier) for tier in tiers})
+    return schedule
+
+
+def priorities_in_force(store: Store) -> DataFrame:
+    """The priorities that follow from the favorites and from what the store has taken in of the logs."""
+    products, favorites = store.read("products"), store.read("user_favorites")
+    listed = store.read("crawl_priorities").where("origin = 'listing'")
+    if not store.has(CRAWL_FACTS.name):
+        return priorities.standing_priorities(products, favorites, listed)
+    facts = CRAWL_FACTS.read(store)
+    listed = union_all([listed, facts.where("listed_at IS NOT NULL")])
+    return priorities.resolve(priorities.standing_priorities(products, favorites, listed), facts)
+
 
-    def log(name: str, time: str) -> DataFrame:
-        return store.read(name).where(F.col(time) <= moment(until)) if until else store.read(name)
+def log_until(store: Store, name: str, until: datetime | None) -> DataFrame:
+    """A log or queue up to a time, or whole."""
+    log = store.read(name)
+    return log.where(F.col(_LOG_TIMES.get(name, "published_at")) <= moment(until)) if until else log
 
-    products = store.read("products")
-    responses = log("crawl_responses", "fetched_at")
-    listed = good_responses(responses, "listing").select(F.explode(normalize.listed_product_ids()).alias("external_id"))
-    messages = topics.decode_messages(log("topic_messages", "published_at"), PRIORITIES_TOPIC)
-    requests = requests_to(log("api_requests", "received_at"), "set_priority")
-    requests = priorities.check_priority_requests(requests, products)
+
+def _stage_facts(store: Store, until: datetime | None) -> None:
+    fetches, messages, requests = (
+        log_until(store, "crawl_responses", until),
+        log_until(store, "topic_messages", until).where(F.col("topic") == PRIORITIES_TOPIC),
+        requests_to(log_until(store, "api_requests", until), "set_priority"),
+    )
+    (fetches, fetched), (messages, received), (requests, asked) = side_by_side(
+        store.spark,
+        lambda: new_rows(store, "scheduled_fetches", fetches, "fetch_id"),
+        lambda: new_rows(store, "priority_messages", messages, "msg_offset"),
+        lambda: new_rows(store, "priority_requests", requests, "request_id"),
+    )
+    listings, messages, requests = side_by_side(
+        store.spark,
+        lambda: responses.keep_decoded(responses.decode_responses(fetches, "listing")),
+        lambda: materialize(topics.decode_messages(messages, PRIORITIES_TOPIC)),
+        lambda: materialize(priorities.check_priority_requests(requests, store.read("products"))),
+    )
 
     readable = messages.where("reason IS NULL")
     settings = [priorities.message_priorities(readable), priorities.request_priorities(requests)]
-    if store.has(PRIORITIES_TOPIC):
+    if (published := store.unread(PRIORITIES_TOPIC, "scheduling")) is not None:
         # What this store's own analysis has published counts at once, without a detour through the broker.
-        published = log(PRIORITIES_TOPIC, "published_at").withColumn("msg_offset", F.lit(None).cast("bigint"))
-        own = priorities.message_priorities(topics.good_messages(published, PRIORITIES_TOPIC))
-        settings.append(own.withColumn("origin", F.lit("analysis")))
-    standing = priorities.standing_priorities(products, store.read("user_favorites"), listed)
-    store.stage(
-        replace={"crawl_priorities": priorities.resolve(standing, *settings)},
-        append={
-            REFUSED_MESSAGES: topics.newly_refused(store, REFUSED_MESSAGES, messages),
-            REFUSED_REQUESTS: store.unseen(requests.where("outcome != 'accepted'"), REFUSED_REQUESTS, ["request_id"]),
-        },
+        own = topics.good_messages(published.withColumn("msg_offset", F.lit(None).cast("bigint")), PRIORITIES_TOPIC)
+        settings.append(priorities.message_priorities(own).withColumn("origin", F.lit("analysis")))
+    listed = responses.accepted(listings).withColumn("external_id", F.explode(normalize.listed_product_ids()))
+    news = union_all(
+        [
+            priorities.as_setting(union_all(settings)),
+            listed.selectExpr("external_id", "fetched_at AS listed_at"),
+            fetches.where("kind = 'product'").selectExpr("target_id AS external_id", "fetched_at AS tried_at"),
+        ]
+    ).where("external_id IS NOT NULL")
+    refused = {
+        REFUSED_LISTINGS: responses.newly_refused(store, REFUSED_LISTINGS, listings),
+        REFUSED_MESSAGES: topics.newly_refused(store, REFUSED_MESSAGES, messages),
+        REFUSED_REQUESTS: requests.where("outcome != 'accepted'"),
+    }
+    side_by_side(
+        store.spark,
+        lambda: CRAWL_FACTS.fold(store, news, *(F.max(name).alias(name) for name in news.columns[1:])),
+        lambda: store.stage(append={**refused, **fetched, **received, **asked}),
     )
-    schedule = materialize(priorities.schedule(store.read("crawl_priorities"), responses))
-    due = schedule.where("in_next_batch").drop("in_next_batch")
-    store.commit(replace={batch_table(tier): due.where(F.col("tier") == tier) for tier in tiers})
-    return schedule

@@ -1,7 +1,7 @@
 """Jobs that merge one kind of entity from the crawl log into a store, and the steps they share.
 
 Each is a function of the whole log, so running it again changes nothing. They record no history:
-that takes :func:`~shelftide.plans.crawl.ingest.product_crawl_ingest`.
+that takes :func:`~shelftide.plans.crawl.ingest.product_crawl_ingest`, which may run before or after them.
 """
 
 from collections.abc import Sequence
@@ -12,15 +12,20 @@ from pyspark.sql.types import ArrayType
 
 from shelftide.operators import normalize
 from shelftide.operators.catalog import deleted_products
-from shelftide.operators.merge import upsert, with_new_ids
+from shelftide.operators.changes import VARIANT, stored_states
+from shelftide.operators.joins import lookup, union_all
+from shelftide.operators.merge import upserted_rows, with_kept_rows, with_new_ids
+from shelftide.plans.crawl.tracking import hold_history
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store
 
+REFUSED_VARIANTS = "refused_variants"
+
 
 def product_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Bring the products up to their latest documents. Returns every product with what happened to it."""
     store = Store.for_job(spark, source, target)
-    merged = stage_products(store, _savable_documents(store))
+    merged = with_kept_rows(store.read("products"), stage_products(store, _savable_documents(store)))
     store.commit()
     return _with_external_id(merged, store, "categories", "category").select(
         "external_id", "stored_id", "outcome", "name", "description", "url", "is_active",
@@ -30,17 +35,24 @@ def product_upsert(spark: SparkSession, source: str, target: str | None = None)
 
 
 def variant_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Bring the variants, and their products, up to date. Returns every variant that has a product.
+    """Bring the variants, and their products, up to date. Returns every variant of a product, stored or documented.
 
-    A variant that documents no longer list stays as it is, since it may come back.
+    A variant that documents no longer list stays as it is, since it may come back. One whose id
+    belongs to another product is *refused* and quarantined, so that external ids stay unique.
     """
     store = Store.for_job(spark, source, target)
-    docs = _savable_documents(store, "variants")
+    docs, stored = _savable_documents(store, "variants"), store.read("variants")
+    states = stored_states(store.read("products"), stored)
     stage_products(store, docs)
-    merged = merged_variants(store, docs)
-    store.commit(replace={"variants": merged})
-    owned = _with_external_id(merged, store, "products", "product").where("product_external_id IS NOT NULL")
-    return owned.select(
+    claims = variant_claims(store, docs)
+    hold_history(store, claims, states)
+    saved = stage_variants(store, claims)
+    store.commit()
+    kept = _with_external_id(with_kept_rows(stored, saved), store, "products", "product")
+    # A soft-deleted variant without a product stays so, but is reported under the product that listed it.
+    kept = kept.withColumn("product_external_id", F.coalesce("product_external_id", "incoming.product_external_id"))
+    refused = claims.where("is_refused").withColumn("outcome", F.lit("refused"))
+    return union_all([kept.where("product_external_id IS NOT NULL"), refused]).select(
         "product_external_id", F.col("external_id").alias("variant_external_id"), "stored_id", "outcome",
         "price", "original_price", "discount_rate", "stock_count", "is_active",
         "available", "max_months", "bank_options",
@@ -50,43 +62,70 @@ def variant_upsert(spark: SparkSession, source: str, target: str | None = None)
 def image_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Bring the images, and their products, up to date. Returns every image with what happened to it."""
     store = Store.for_job(spark, source, target)
-    docs = _savable_documents(store, "images")
+    docs, stored = _savable_documents(store, "images"), store.read("images")
     stage_products(store, docs)
-    merged = merged_children(store, "images", normalize.images(docs))
-    store.commit(replace={"images": merged})
+    merged = with_kept_rows(stored, stage_children(store, "images", normalize.images(docs)))
+    store.commit()
     return _with_external_id(merged, store, "products", "product").select(
         "external_id", "stored_id", "outcome", "product_external_id", "url", "is_main"
     )
 
 
-def ids_of(store: Store, table: str, role: str) -> DataFrame:
-    """An entity's ids and external ids as the columns ``ROLE_id`` and ``ROLE_external_id``."""
-    return store.read(table).select(F.col("id").alias(f"{role}_id"), F.col("external_id").alias(f"{role}_external_id"))
+def ids_of(entities: DataFrame, role: str) -> DataFrame:
+    """Ids and external ids as the columns ``ROLE_id`` and ``ROLE_external_id``."""
+    return entities.select(F.col("id").alias(f"{role}_id"), F.col("external_id").alias(f"{role}_external_id"))
 
 
-def merged_table(store: Store, table: str, incoming: DataFrame, key: Sequence[str] = ("external_id",)) -> DataFrame:
-    """An entity table as it is after an upsert of ``incoming``."""
-    return upsert(store.read(table), incoming, key, store.highest_id(table))
+def stage_upsert(store: Store, table: str, incoming: DataFrame, key: Sequence[str] = ("external_id",)) -> DataFrame:
+    """Stage the rows of an entity that ``incoming`` touches, and no others. Returns them with their outcome."""
+    touched = upserted_rows(store.read(table, tracked=True), incoming, key, store.highest_id(table))
+    store.stage(change={table: touched})
+    return touched
 
 
 def stage_products(store: Store, docs: DataFrame) -> DataFrame:
-    """Stage the merged products and stubs for their unknown categories. Returns the former with their outcome."""
-    stubs = normalize.category_stubs(docs, store.read("categories"))
+    """Stage the documents' products and stubs for their unknown categories. Returns the former with their outcome."""
+    stubs = normalize.category_stubs(docs, store.read("categories")).drop("last_seen")
     store.stage(append={"categories": with_new_ids(stubs, store.highest_id("categories"), ["external_id"])})
-    incoming = normalize.products(docs).join(ids_of(store, "categories", "category"), "category_external_id", "left")
-    merged = merged_table(store, "products", incoming)
-    store.stage(replace={"products": merged})
-    return merged
+    categories = ids_of(store.read("categories"), "category")
+    return stage_upsert(store, "products", normalize.products(docs).join(categories, "category_external_id", "left"))
+
 
+def stage_children(store: Store, table: str, incoming: DataFrame) -> DataFrame:
+    """As :func:`stage_upsert`, for rows that belong to the products which have just been staged."""
+    return stage_upsert(store, table, with_product_ids(store, incoming))
 
-def merged_children(store: Store, table: str, incoming: DataFrame, key: Sequence[str] = ("external_id",)) -> DataFrame:
-    """As :func:`merged_table`, for rows that belong to a product which has been staged."""
-    return merged_table(store, table, incoming.join(ids_of(store, "products", "product"), "product_external_id"), key)
 
+def with_product_ids(store: Store, rows: DataFrame) -> DataFrame:
+    """Add the ``product_id`` to rows that name one of the products which have just been staged."""
+    return rows.join(ids_of(store.last_written("products"), "product"), "product_external_id")
 
-def merged_variants(store: Store, docs: DataFrame) -> DataFrame:
-    """The variant table after an upsert of the documents, whose products have been staged."""
-    return merged_children(store, "variants", normalize.variants(docs), ("product_id", "external_id"))
+
+def variant_claims(store: Store, docs: DataFrame) -> DataFrame:
+    """Each variant of each of the products just staged, as last documented there, and whether it ``is_refused``.
+
+    A variant's id belongs to the stored product that it is stored under, or else to the product
+    that listed it first. ``known_id`` is the id of the stored variant, whoever has it.
+    """
+    entries = with_product_ids(store, normalize.variants(docs))
+    entries = materialize(entries.withColumn("variant_external_id", F.col("external_id")))
+    stored = store.read("variants").join(entries, "external_id", "left_semi")
+    products = store.read("products").selectExpr("id AS product_id", "id AS stored_owner")
+    stored = stored.join(products, "product_id", "left").select("external_id", "id", "stored_owner")
+    owner = F.coalesce(F.min("stored_owner"), F.min_by("product_id", "first_seen")).alias("owner")
+    owners = union_all([stored, entries]).groupBy("external_id").agg(owner, F.min("id").alias("known_id"))
+    claims = lookup(entries, owners, "external_id").withColumn("is_refused", F.expr("product_id != owner"))
+    return materialize(claims.drop("owner", "first_seen"))
+
+
+def stage_variants(store: Store, claims: DataFrame) -> DataFrame:
+    """Stage the :func:`variant_claims` that hold, and quarantine the others. Returns the former with their outcome."""
+    stored = store.read("variants", tracked=True)
+    touched = upserted_rows(stored, claims.where("NOT is_refused"), ["external_id"], store.highest_id("variants"))
+    refused = claims.where("is_refused").selectExpr(*VARIANT, "last_seen.*", "'belongs_to_other_product' AS reason")
+    refused = store.unseen(refused, REFUSED_VARIANTS, VARIANT)
+    store.stage(change={"variants": touched}, append={REFUSED_VARIANTS: refused})
+    return touched
 
 
 def _savable_documents(store: Store, *lists: str) -> DataFrame:
@@ -100,5 +139,5 @@ def _savable_documents(store: Store, *lists: str) -> DataFrame:
 def _with_external_id(merged: DataFrame, store: Store, table: str, role: str) -> DataFrame:
     """Rows that no document touched know their parent only by id: look up its external id."""
     column = f"{role}_external_id"
-    stored = ids_of(store, table, role).withColumnRenamed(column, "_stored")
+    stored = ids_of(store.read(table), role).withColumnRenamed(column, "_stored")
     return merged.join(stored, f"{role}_id", "left").withColumn(column, F.coalesce(column, "_stored"))

@@ -19,7 +19,7 @@ def store_migration(spark: SparkSession, source: str, target: str | None = None)
     repeated, nothing is written. Returns the size of each entity as measured on the store.
     """
     store = Store.for_job(spark, source, target)
-    missing = {name: store.read(name) for name in ENTITIES if not store.owns(name)}
+    missing = {name: store.read(name) for name in ENTITIES if name not in store.owned()}
     if missing:
         check_keys(missing)
         store.commit(replace=missing)

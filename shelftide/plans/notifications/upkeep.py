@@ -32,7 +32,7 @@ def notification_read_job(spark: SparkSession, source: str, target: str | None =
     marks = materialize(inbox.read_marks(notifications, singles, requests_to(log, "mark_all_read")))
     not_found = store.unseen(singles.where("NOT is_found").drop("is_found"), NOT_FOUND, ["request_id"])
     store.commit(
-        replace={"notifications": inbox.apply_read_marks(notifications, marks)},
+        change={"notifications": inbox.apply_read_marks(notifications, marks)},
         append={READ_MARKS: marks, NOT_FOUND: not_found},
     )
     return (
@@ -51,10 +51,10 @@ def notification_cleanup_job(
 
 
 def clean_up(store: Store, as_of: datetime) -> DataFrame:
-    """Commit the notifications with the old ones expired, and return them with their ``outcome``."""
-    notifications = inbox.expire(store.read("notifications"), as_of)
-    expired = F.count_if(F.col("outcome") == "expired").alias("expired")
-    summary = materialize(notifications.agg(moment(as_of).alias("as_of"), expired))
-    store.commit(replace={"notifications": notifications}, append={CLEANUPS: summary})
-    _log.info("Expired %d notifications", summary.first().expired)
-    return notifications
+    """Commit the notifications that expire, and return all of them with their ``outcome``."""
+    notifications = store.read("notifications")
+    store.stage(change={"notifications": inbox.expire(notifications.where(inbox.is_expiring(as_of)), as_of)})
+    summary = store.last_written("notifications").agg(moment(as_of).alias("as_of"), F.count("*").alias("expired"))
+    store.commit(append={CLEANUPS: summary})
+    _log.info("Expired %d notifications", store.last_written(CLEANUPS).first().expired)
+    return inbox.expire(notifications, as_of)

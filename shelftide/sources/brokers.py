@@ -1,4 +1,4 @@
-"""Where topics live: on Kafka, or in a folder for deployments that have no broker."""
+"""Topics on Kafka."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftide.functions.times import utc_time
-from shelftide.operators.timeline import Timeline, count_before
-from shelftide.sources.scratch import materialize
-from shelftide.sources.store import Store
 
-_LOG = "topic_messages"
+# The header that carries the time of what a record announces. Kafka itself only knows when it was sent.
+_TIME_HEADER = "published_at"
 
 
 @dataclass(frozen=True)
@@ -27,6 +25,7 @@ class KafkaBroker:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": ",".join(topics),
             "startingOffsets": "earliest",
+            "includeHeaders": "true",
             # A topic may have a single partition, which must not mean a single task.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
         }
@@ -39,46 +38,22 @@ class KafkaBroker:
         to_kafka_rows(records).write.format("kafka").option("kafka.bootstrap.servers", self.servers).save()
 
 
-@dataclass(frozen=True)
-class FolderBroker:
-    """Topics as the ``topic_messages`` log of a folder. It takes one publisher at a time."""
-
-    spark: SparkSession
-    folder: str
-
-    def stream(self, topics: Sequence[str], batch_limit: int | None = None) -> DataFrame:
-        """The log, file by file. Topics share its files, so readers pick their own rows, whatever ``topics`` says."""
-        return Store(self.spark, self.folder).stream(_LOG, batch_limit)
-
-    def publish(self, records: DataFrame) -> None:
-        """Append records to the log. Each topic's offsets go on in the order of publication."""
-        store = Store(self.spark, self.folder)
-        timeline = Timeline.of(materialize(records), ["topic"], ["published_at", "msg_key", "payload"])
-        messages = timeline.add(msg_offset=count_before()).rows
-        if store.has(_LOG):
-            ends = store.read(_LOG).groupBy("topic").agg((F.max("msg_offset") + 1).alias("end"))
-            offset = F.col("msg_offset") + F.coalesce("end", F.lit(0))
-            messages = messages.join(materialize(ends), "topic", "left").withColumn("msg_offset", offset).drop("end")
-        messages.write.mode("append").parquet(store.folder.path(f"{_LOG}.parquet"))
-
-
-Broker = KafkaBroker | FolderBroker
-
-
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as messages."""
     # Kafka counts per partition. With the partition in the high bits, an offset is unique in its topic.
     offset = F.shiftleft(F.col("partition").cast("bigint"), 48) + F.col("offset")
+    header = F.get(F.filter("headers", lambda each: each["key"] == _TIME_HEADER), 0)["value"]
     return rows.select(
         offset.alias("msg_offset"),
         "topic",
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("payload"),
-        utc_time(F.col("timestamp")).alias("published_at"),
+        F.coalesce(header.cast("string").try_cast("timestamp_ntz"), utc_time(F.col("timestamp"))).alias("published_at"),
     )
 
 
 def to_kafka_rows(records: DataFrame) -> DataFrame:
-    """Records as rows for Spark's Kafka sink, each task's in the order of publication."""
-    in_order = records.sortWithinPartitions("published_at")
-    return in_order.select("topic", F.col("msg_key").alias("key"), F.col("payload").alias("value"))
+    """Records as rows for Spark's Kafka sink. Those of one key are sent by one task, in the order of publication."""
+    in_order = records.repartition("topic", "msg_key").sortWithinPartitions("published_at")
+    time = F.struct(F.lit(_TIME_HEADER).alias("key"), F.expr("binary(string(published_at)) AS value"))
+    return in_order.select("topic", "msg_key", "payload", F.array(time)).toDF("topic", "key", "value", "headers")

@@ -1,4 +1,4 @@
-"""Where the services keep their entity tables: in a SQL database, or in another store."""
+"""Entity tables in a SQL database."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from shelftide.sources.schemas import ENTITIES, conform
-from shelftide.sources.store import Store, Tables, no_rows
+from shelftide.sources.store import Tables, no_rows
 
 
 @dataclass(frozen=True)
@@ -67,29 +67,3 @@ class SqlDatabase:
             connection.createStatement().execute(statement)
         finally:
             connection.close()
-
-
-@dataclass(frozen=True)
-class FolderDatabase:
-    """Entity tables in a store of their own."""
-
-    spark: SparkSession
-    folder: str
-
-    def read(self, table: str) -> DataFrame:
-        """A table as it is now; empty if it has never been written."""
-        store = Store(self.spark, self.folder)
-        return store.read(table) if store.has(table) else no_rows(self.spark, ENTITIES[table])
-
-    def upsert(self, tables: Tables) -> None:
-        """Insert rows, or replace those with the same id."""
-        merged = {table: overlaid(self.read(table), rows) for table, rows in tables.items()}
-        Store(self.spark, self.folder).commit(replace=merged)
-
-
-Database = SqlDatabase | FolderDatabase
-
-
-def overlaid(table: DataFrame, rows: DataFrame) -> DataFrame:
-    """An entity table with the given rows added, or in place of those with the same id."""
-    return table.join(rows, "id", "left_anti").unionByName(rows)

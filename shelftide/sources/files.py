@@ -1,6 +1,6 @@
 """The few file operations that the library needs, on whatever file system Spark can reach."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -30,6 +30,11 @@ class Folder:
         """Whether a file or folder of this name exists."""
         return self._fs.exists(self._hadoop_path(self.path(name)))
 
+    def size(self) -> int:
+        """The bytes in this folder, or in the file that it names."""
+        path = self._hadoop_path(self.uri)
+        return self._fs.getContentSummary(path).getLength() if self._fs.exists(path) else 0
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._hadoop_path(self.path(name)))
@@ -52,6 +57,13 @@ class Folder:
             stream.close()
         return self._fs.rename(draft, file.getParent()) and self.read_text(name) == text
 
+    def publish_folder(self, name: str, write: Callable[[str], None]) -> None:
+        """Let ``write`` fill a subfolder, which gets its name only once it is complete."""
+        draft = self.path(f"_draft-{uuid4().hex}")
+        write(draft)
+        if not self._fs.rename(self._hadoop_path(draft), self._hadoop_path(self.path(name))):
+            raise OSError(f"Could not rename {draft} to {name}")
+
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Make a subfolder with a new random name, and remove that subfolder at the end of the block."""

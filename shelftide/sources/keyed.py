@@ -3,17 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from shelftide.sources.store import Store
 
-_REVISIONS_PER_REWRITE = 16
+_UPDATES_PER_REWRITE = 64
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """An update appends only the changed rows. Now and then the table is rewritten without the superseded ones."""
+    """A job's state. An update writes only the changed rows, and now and then the table is compacted."""
 
     name: str
     key: Sequence[str]
@@ -21,22 +20,16 @@ class KeyedTable:
     def read(self, store: Store, among: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those whose key occurs in ``among``."""
         rows = store.read(self.name)
-        if among is not None:
-            rows = rows.join(among.select(*self.key).distinct(), list(self.key), "left_semi")
-        if store.mark(self._revision_mark) == 0:
-            return rows.drop("_revision")
-        current = F.max_by(F.struct(*rows.drop(*self.key, "_revision").columns), "_revision")
-        return rows.groupBy(*self.key).agg(current.alias("current")).select(*self.key, "current.*")
+        return rows if among is None else rows.join(among.select(*self.key).distinct(), list(self.key), "left_semi")
 
     def update(self, store: Store, rows: DataFrame) -> None:
         """Stage new values, at most one row per key, for the store's next commit."""
-        revision = store.mark(self._revision_mark, -1) + 1
-        store.stage(append={self.name: rows.withColumn("_revision", F.lit(revision))})
-        store.set_mark(self._revision_mark, revision)
-        if revision == _REVISIONS_PER_REWRITE:
-            store.stage(replace={self.name: self.read(store).withColumn("_revision", F.lit(0))})
-            store.set_mark(self._revision_mark, 0)
-
-    @property
-    def _revision_mark(self) -> str:
-        return f"{self.name} revision"
+        if store.writes(self.name) % _UPDATES_PER_REWRITE == _UPDATES_PER_REWRITE - 1:
+            store.compact(self.name)
+        store.stage(change={self.name: rows}, key=self.key)
+
+    def fold(self, store: Store, rows: DataFrame, *aggregates: Column) -> None:
+        """Stage, for each key in ``rows``, aggregates over those rows and the key's current one."""
+        if store.has(self.name):
+            rows = rows.unionByName(self.read(store, among=rows), allowMissingColumns=True)
+        self.update(store, rows.groupBy(*self.key).agg(*aggregates))

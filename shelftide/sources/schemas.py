@@ -86,12 +86,13 @@ CRAWLED = {
 
 ENTITIES = EXPORTED | CRAWLED
 
-# Many-to-many links between entities.
+# Many-to-many links between entities. A related product is named by its external id, as it may be crawled later.
 LINKS = {
     "product_attributes": _record(product_id=LONG, attribute_id=LONG),
     "attribute_value_links": _record(attribute_id=LONG, attribute_value_id=LONG),
     "variant_attribute_values": _record(variant_id=LONG, attribute_value_id=LONG),
-    "product_relations": _record(product_id=LONG, related_product_id=LONG),
+    "product_attribute_values": _record(value=TEXT, attribute_id=LONG, product_id=LONG),
+    "product_relations": _record(related_external_id=TEXT, product_id=LONG),
 }
 
 # What the services remember between runs. An alert that stems from a favorite has no created_at.
@@ -132,7 +133,23 @@ LOGS = {
     ),
 }
 
-TABLES = ENTITIES | LINKS | STATE | LOGS
+UPDATES_TOPIC = "product-updates"
+PRIORITIES_TOPIC = "product-priorities"
+ALERTS_TOPIC = "user-notifications"
+
+# The records that jobs queue for each topic. One that ``is_handled`` has had its effect on this store already.
+QUEUES = dict.fromkeys(
+    (UPDATES_TOPIC, PRIORITIES_TOPIC, ALERTS_TOPIC),
+    _record(topic=TEXT, msg_key=TEXT, payload=TEXT, published_at=TIME, is_handled=BOOL),
+)
+
+TABLES = ENTITIES | LINKS | STATE | LOGS | QUEUES
+
+# The response that a crawled entity's values stem from. It is stored beside the declared columns.
+LAST_SEEN = StructField("last_seen", _record(fetched_at=TIME, fetch_id=LONG))
+
+# The tables that are kept by day, and the time that says which.
+DATED = {"price_histories": "created_at", "stock_histories": "created_at", "notifications": "delivered_at"}
 
 # Columns that identify a row of their entity.
 UNIQUE_COLUMNS = ("id", "external_id", "email")
@@ -198,10 +215,6 @@ BODIES = {
     "categories": _record(categories=ArrayType(_CATEGORY)),
 }
 
-UPDATES_TOPIC = "product-updates"
-PRIORITIES_TOPIC = "product-priorities"
-ALERTS_TOPIC = "user-notifications"
-
 # The fields that a reader of each topic relies on.
 PAYLOADS = {
     UPDATES_TOPIC: _record(external_id=TEXT, last_updated=TIME),

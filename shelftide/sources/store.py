@@ -1,19 +1,20 @@
 """A folder of Parquet tables that jobs change all at once or not at all.
 
 An *export* is a plain folder with one ``NAME.parquet`` file or folder per table. A *store* is a
-folder that jobs write to. They put new rows in fresh folders (``NAME/<random>``) and then publish
-one small JSON file under ``_commits`` that lists the folders of each table. Until then readers see
-the old tables, so a stopped job leaves no trace, and no file is ever changed or removed.
+folder that jobs write to. They put new or changed rows in fresh folders (``NAME/<random>``) and
+then publish one small JSON file under ``_commits`` that lists the folders of each table. Until then
+readers see the old tables, so a stopped job leaves no trace, and no file is ever changed or removed.
 
-A job lays its store over a *source*, usually an export: tables that the store has not written are
-read from there, and appending to them copies nothing. The store remembers where these tables
+A job lays its store over a *source*, usually an export: what the store has not written is read
+from there, and adding or changing rows copies nothing. The store remembers where these tables
 are, so it can be read on its own, and a later source need only hold what is new.
 """
 
 import json
 from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import partial, reduce
-from typing import Any, NotRequired, TypedDict
+from typing import Any, TypedDict
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +31,22 @@ Tables = Mapping[str, DataFrame]
 _COMMIT_ATTEMPTS = 10
 
 
-class _Table(TypedDict):
-    paths: list[str]
+class _Table(TypedDict, total=False):
+    # An exported table, or all rows as of the last rewrite. That may have one subfolder per day.
+    base: str
+    by_day: bool
+    # The folders written since, and those of them whose rows supersede older ones of the same key.
+    parts: list[str]
+    changes: list[str]
+    key: list[str]
+    # How many parts were written before the last rewrite, and the commit that still lists them.
+    earlier_parts: int
+    earlier_commit: int
+    # The source's table of the same name, and what that was like when the base took in its rows.
+    under: "_Table"
+    absorbed: str
     # Needed only for a table that has no declared schema.
-    schema: NotRequired[str]
+    schema: str
 
 
 class CommitConflict(RuntimeError):
@@ -50,6 +63,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return schemas.conform(spark.range(1).select().limit(0), schema)
 
 
+def overlaid(table: DataFrame, rows: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
+    """A table with the given rows added, or in place of those with the same key."""
+    return rows.unionByName(table.join(rows.select(*key), list(key), "left_anti"), allowMissingColumns=True)
+
+
 class Store:
     """The tables of an export or store as they were when it was opened, plus what this object has staged."""
 
@@ -57,11 +75,13 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, folder)
         self._source = Store(spark, source) if source else None
-        _, self._committed = self._latest_commit()
+        self._version, self._committed = self._latest_commit()
         self._staged: dict[str, _Table] = {}
         self._marks: dict[str, Any] = {}
         # The tables that lie outside this store's own commits. The newest place of each counts.
-        self._linked = self._committed["linked"] | self._exported() | (self._source._tables() if source else {})
+        self._linked = self._committed["linked"] | self._exported()
+        if len(self.layers()) > 1:
+            self._linked |= self._source._tables()
 
     @classmethod
     def for_job(cls, spark: SparkSession, source: str, target: str | None) -> "Store":
@@ -75,37 +95,39 @@ class Store:
         """The same store at its latest commit."""
         return Store(self.spark, self.folder.uri, self._source and self._source.folder.uri)
 
+    def layers(self) -> list["Store"]:
+        """This store, and its source if that is another folder."""
+        return [self, self._source] if self._source and self._source.folder.uri != self.folder.uri else [self]
+
     def has(self, name: str) -> bool:
         """Whether the table exists, here or in a source."""
         return name in self._tables()
 
-    def owns(self, name: str) -> bool:
-        """Whether the table has been written here."""
-        return name in self._staged or name in self._committed["tables"]
+    def owned(self) -> list[str]:
+        """The tables that have been written here."""
+        return sorted(self._committed["tables"] | self._staged)
 
-    def read(self, name: str) -> DataFrame:
-        """All rows of a table. To a job, a declared table that nobody has written yet is empty."""
-        if self.has(name):
-            return self._scan(name, self._paths(name))
-        if self._source and name in schemas.TABLES and name not in schemas.LOGS:
-            return no_rows(self.spark, schemas.TABLES[name])
-        raise FileNotFoundError(f"There is no table {name} in {(self._source or self).folder.uri}")
+    def read(self, name: str, day: date | None = None, tracked: bool = False) -> DataFrame:
+        """All rows of a table. To a job, a declared table that nobody has written yet is empty.
+
+        ``day`` picks one day of a history or of the notifications. ``tracked`` adds to an entity the
+        response in which each row was ``last_seen``, which is null for a row that no crawl has written.
+        """
+        if not self.has(name) and not (self._source and name in schemas.TABLES and name not in schemas.LOGS):
+            raise FileNotFoundError(f"There is no table {name} in {(self._source or self).folder.uri}")
+        rows = self._rows(self._tables().get(name, {}), self._schema(name, tracked), day)
+        return rows.where(F.to_date(schemas.DATED[name]) == day) if day else rows
 
     def live(self, name: str) -> DataFrame:
         """The rows of an entity that are not soft-deleted."""
         return live(self.read(name))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """An exported table as a stream of the files that are in it or get added to it."""
-        paths = self._linked.get(name, {}).get("paths", [])
-        if len(paths) != 1:
-            raise FileNotFoundError(f"There is no exported table {name} in {(self._source or self).folder.uri}")
-        reader = self.spark.readStream.schema(schemas.TABLES[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # The file source accepts a single file only if it is given as a pattern.
-        parent, last = paths[0].rsplit("/", 1)
-        return reader.parquet(parent + "/{" + last + "}")
+    def exported(self, name: str) -> str | None:
+        """Where the exported table lies that everything written to this table builds on, if there is one."""
+        table = self._tables().get(name, {})
+        while "parts" in table:
+            table = table.get("under", {})
+        return table.get("base")
 
     def unseen(self, rows: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose key a table does not hold yet. Appending only these makes a rerun harmless."""
@@ -115,27 +137,47 @@ class Store:
         low, high = (rows.agg(end(key[-1])).scalar() for end in (F.min, F.max))
         return rows.join(self.read(name).select(*key).where(F.col(key[-1]).between(low, high)), list(key), "left_anti")
 
+    def writes(self, name: str) -> int:
+        """How often rows have been added to or changed in a table here."""
+        return _writes(self._own(name))
+
+    def written_after(self, name: str, writes: int) -> DataFrame | None:
+        """The rows of all but the first so many :meth:`writes`, or None. Rewrites in between make no difference."""
+        table, paths = self._own(name), []
+        while _writes(table) > writes:
+            paths = table["parts"][max(writes - table["earlier_parts"], 0) :] + paths
+            if table["earlier_parts"] <= writes:
+                break
+            table = self._commit_at(table["earlier_commit"])["tables"][name]
+        return self.spark.read.schema(self._schema(name)).parquet(*paths) if paths else None
+
+    def last_written(self, name: str) -> DataFrame:
+        """The rows that were last added to or changed in a table, read back."""
+        return self.written_after(name, self.writes(name) - 1)
+
     def unread(self, name: str, reader: str) -> DataFrame | None:
         """The rows written since ``reader`` last asked, or None. They count as read from the next commit on."""
-        paths = self._paths(name)
         cursor = f"{reader} read {name} to"
-        if self.mark(cursor) in paths:
-            paths = paths[paths.index(self.mark(cursor)) + 1 :]
-        if not paths:
-            return None
-        self.set_mark(cursor, paths[-1])
-        return self._scan(name, paths)
+        read_to = self.mark(cursor)
+        self.set_mark(cursor, self.writes(name))
+        if read_to is None:
+            return self.read(name) if self.has(name) else None
+        return self.written_after(name, read_to)
 
     def highest_id(self, name: str) -> int:
         """The highest id that an entity has or is referred to by, so that no new row adopts another's orphans."""
-        reader = f"{name} ids"
-        columns = [(name, "id"), *((table, column) for table, column, to in schemas.FOREIGN_KEYS if to == name)]
-        fresh = [(self.unread(table, f"{reader} in {column}"), column) for table, column in columns]
-        ids = [rows.select(F.col(column).alias("id")) for rows, column in fresh if rows is not None]
+        mark, ids = f"{name} ids", []
+        for table, column in [(name, "id"), *((t, column) for t, column, to in schemas.FOREIGN_KEYS if to == name)]:
+            reader, stamp = f"{mark} in {table}.{column}", self._stamp(self._linked.get(table, {}))
+            rows = self.unread(table, reader)
+            if self.mark(reader, stamp) != stamp:
+                rows = self.read(table)
+            self.set_mark(reader, stamp)
+            ids += [] if rows is None else [rows.select(F.col(column).alias("id"))]
         if ids:
             found = reduce(DataFrame.union, ids).agg(F.max("id")).first()[0]
-            self.set_mark(reader, max(self.mark(reader, 0), found or 0))
-        return self.mark(reader, 0)
+            self.set_mark(mark, max(self.mark(mark, 0), found or 0))
+        return self.mark(mark, 0)
 
     def mark(self, name: str, default: Any = None) -> Any:
         """A small value that a job keeps with its tables, such as how far it has come."""
@@ -145,19 +187,33 @@ class Store:
         """Change a mark with the next commit."""
         self._marks[name] = value
 
-    def stage(self, replace: Tables | None = None, append: Tables | None = None) -> None:
-        """Write tables side by side. Only this object sees them until the next commit."""
-        append = append or {}
-        writes = {**(replace or {}), **append}
-        written = side_by_side(self.spark, *(partial(self._write, name, rows) for name, rows in writes.items()))
-        for name, table in zip(writes, written):
-            if name in append:
-                table["paths"] = self._paths(name) + table["paths"]
-            self._staged[name] = table
-
-    def commit(self, replace: Tables | None = None, append: Tables | None = None) -> None:
+    def stage(
+        self,
+        replace: Tables | None = None,
+        append: Tables | None = None,
+        change: Tables | None = None,
+        key: Sequence[str] = ("id",),
+    ) -> None:
+        """Write tables side by side. Only this object sees them until the next commit.
+
+        The rows of a ``change``, one per ``key``, are added or take the place of those with that key.
+        """
+        ways = ((self._replace, replace), (self._add, append), (partial(self._add, key=key), change))
+        side_by_side(self.spark, *(partial(way, *table) for way, tables in ways for table in (tables or {}).items()))
+
+    def compact(self, name: str) -> None:
+        """Stage a table as few files without superseded rows, by day if it is dated, unless it is so already."""
+        table = self._own(name)
+        if table["parts"] or name in schemas.DATED and not table["by_day"]:
+            rows = self.read(name, tracked=name in schemas.ENTITIES)
+            if name in schemas.DATED:
+                self._replace(name, rows, by_day=True)
+            else:
+                self._replace(name, rows.hint("rebalance"))
+
+    def commit(self, replace: Tables | None = None, append: Tables | None = None, change: Tables | None = None) -> None:
         """Stage the given tables, then make everything staged visible in one step."""
-        self.stage(replace, append)
+        self.stage(replace, append, change)
         for _ in range(_COMMIT_ATTEMPTS):
             version, latest = self._latest_commit()
             for name in self._staged:
@@ -169,36 +225,97 @@ class Store:
                 "marks": latest["marks"] | self._marks,
             }
             if self.folder.publish_text(_commit_file(version + 1), json.dumps(merged, indent=1)):
-                self._committed, self._staged, self._marks = merged, {}, {}
+                self._version, self._committed, self._staged, self._marks = version + 1, merged, {}, {}
                 return
         raise CommitConflict(f"Other jobs kept committing to {self.folder.uri}")
 
     def _latest_commit(self) -> tuple[int, dict[str, Any]]:
-        version = max((int(name) for name in self.folder.names("_commits") if name.isdigit()), default=0)
+        # Versions have no gaps, so growing and then shrinking steps find the last without listing them all.
+        version, step = 0, 1
+        while step:
+            found = self.folder.has(_commit_file(version + step))
+            version, step = (version + step, 2 * step) if found else (version, step // 2)
+        return version, self._commit_at(version)
+
+    def _commit_at(self, version: int) -> dict[str, Any]:
         if not version:
-            return 0, {"tables": {}, "linked": {}, "marks": {}}
-        return version, json.loads(self.folder.read_text(_commit_file(version)))
+            return {"tables": {}, "linked": {}, "marks": {}}
+        return json.loads(self.folder.read_text(_commit_file(version)))
 
     def _exported(self) -> dict[str, _Table]:
         files = {f"{name}.parquet": name for name in schemas.TABLES}
-        return {files[file]: {"paths": [self.folder.path(file)]} for file in self.folder.names() if file in files}
+        return {files[file]: {"base": self.folder.path(file)} for file in self.folder.names() if file in files}
 
-    def _tables(self) -> dict[str, _Table]:
-        return self._linked | self._committed["tables"] | self._staged
+    def _own(self, name: str) -> _Table:
+        return self._staged.get(name) or self._committed["tables"].get(name, {})
 
-    def _paths(self, name: str) -> list[str]:
-        return self._tables()[name]["paths"] if self.has(name) else []
+    def _tables(self) -> dict[str, _Table]:
+        own = self._committed["tables"] | self._staged
+        return self._linked | {name: table | {"under": self._linked.get(name, {})} for name, table in own.items()}
 
-    def _scan(self, name: str, paths: list[str]) -> DataFrame:
+    def _schema(self, name: str, tracked: bool = False) -> StructType:
         schema = schemas.TABLES.get(name) or StructType.fromJson(json.loads(self._tables()[name]["schema"]))
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _write(self, name: str, rows: DataFrame) -> _Table:
-        if name in schemas.TABLES:
-            rows = schemas.conform(rows, schemas.TABLES[name])
-        path = self.folder.path(f"{name}/{uuid4().hex}")
-        rows.write.parquet(path)
-        return {"schema": rows.schema.json(), "paths": [path]}
+        return StructType([*schema, schemas.LAST_SEEN]) if tracked else schema
+
+    def _stamp(self, table: _Table) -> str:
+        """Something that changes whenever a source's table moves or grows."""
+        if "parts" in table:
+            return f"{table.get('base')} {table['parts'][-1:]} {self._stamp(table['under'])}"
+        return f"{table['base']} {Folder(self.spark, table['base']).size()}" if table else ""
+
+    def _rows(self, table: _Table, schema: StructType, day: date | None) -> DataFrame:
+        scan, under, changes = self.spark.read.schema(schema).parquet, table.get("under"), table.get("changes", [])
+        layers = []
+        if "base" in table:
+            base = scan(table["base"])
+            if table.get("by_day"):
+                base = (base.where(F.col("day") == day) if day and "day" in base.columns else base).drop("day")
+            # What the source has gained since it was copied is taken in.
+            has_grown = "absorbed" in table and table["absorbed"] != self._stamp(under)
+            layers.append(overlaid(self._rows(under, schema, day), base) if has_grown else base)
+        elif under:
+            layers.append(self._rows(under, schema, day))
+        if added := [path for path in table.get("parts", []) if path not in changes]:
+            layers.append(scan(*added))
+        if not changes:
+            return reduce(DataFrame.union, layers) if layers else no_rows(self.spark, schema)
+        changed = scan(*changes) if len(changes) == 1 else self._newest(changes, schema, table["key"])
+        return overlaid(reduce(DataFrame.union, layers), changed, table["key"]) if layers else changed
+
+    def _newest(self, changes: list[str], schema: StructType, key: list[str]) -> DataFrame:
+        revisions = self.spark.read.schema(StructType([*schema]).add("_revision", "integer")).parquet(*changes)
+        newest = F.max_by(F.struct(*(name for name in schema.names if name not in key)), "_revision").alias("_newest")
+        return revisions.groupBy(*key).agg(newest).select(*key, "_newest.*").select(schema.names)
+
+    def _add(self, name: str, rows: DataFrame, key: Sequence[str] | None = None) -> None:
+        table = {"parts": [], "changes": [], "earlier_parts": 0} | self._own(name)
+        rows, path = self._conformed(name, rows), self._new_path(name)
+        (rows.withColumn("_revision", F.lit(_writes(table))) if key else rows).write.parquet(path)
+        if key:
+            table |= {"changes": [*table["changes"], path], "key": list(key)}
+        self._staged[name] = table | {"parts": [*table["parts"], path], "schema": rows.schema.json()}
+
+    def _replace(self, name: str, rows: DataFrame, by_day: bool = False) -> None:
+        rows, path = self._conformed(name, rows), self._new_path(name)
+        table = {"base": path, "by_day": by_day, "parts": [], "changes": [], "schema": rows.schema.json()}
+        table |= {"earlier_parts": _writes(self._committed["tables"].get(name, {})), "earlier_commit": self._version}
+        if name in schemas.ENTITIES and name in self._linked:
+            table["absorbed"] = self._stamp(self._linked[name])
+        if by_day:
+            rows = rows.withColumn("day", F.to_date(schemas.DATED[name])).hint("rebalance", "day")
+        rows.write.parquet(path, partitionBy="day" if by_day else None)
+        self._staged[name] = table
+
+    def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
+        is_tracked = name in schemas.ENTITIES and schemas.LAST_SEEN.name in rows.columns
+        return schemas.conform(rows, self._schema(name, is_tracked)) if name in schemas.TABLES else rows
+
+    def _new_path(self, name: str) -> str:
+        return self.folder.path(f"{name}/{uuid4().hex}")
+
+
+def _writes(table: _Table) -> int:
+    return table.get("earlier_parts", 0) + len(table.get("parts", []))
 
 
 def _commit_file(version: int) -> str:

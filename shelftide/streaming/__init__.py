@@ -12,6 +12,7 @@ from shelftide.streaming.alerts import (
     stream_custom_alerts,
     stream_drop_cooldown,
 )
+from shelftide.streaming.chain import personal_notification_job
 from shelftide.streaming.changes import stream_unannounced_changes, stream_variant_changes
 from shelftide.streaming.exchange import database_and_broker_exchange
 from shelftide.streaming.messages import stream_current_priorities, stream_dead_letters
@@ -20,6 +21,7 @@ from shelftide.streaming.trends import stream_anomaly_windows, stream_daily_tren
 __all__ = [
     "database_and_broker_exchange",
     "notification_ingest_job",
+    "personal_notification_job",
     "price_drop_alert_job",
     "stream_anomaly_windows",
     "stream_current_priorities",

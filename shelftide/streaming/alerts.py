@@ -8,26 +8,18 @@ from shelftide.functions.text import alert_key
 from shelftide.operators.alert_book import PAIR
 from shelftide.operators.catalog import live_products, named_products
 from shelftide.operators.cooldown import admitted_times
-from shelftide.operators.drop_alerts import (
-    Inspection,
-    alert_records,
-    announced_updates,
-    cooldown,
-    live_drops,
-    to_followers,
-)
+from shelftide.operators.drop_alerts import alert_records, announced_updates, cooldown, live_drops, to_followers
 from shelftide.operators.inbox import price_drop_notifications
 from shelftide.operators.merge import with_new_ids
-from shelftide.operators.personal_alerts import personal_alerts
-from shelftide.plans.alerts.firing import fire_default_alerts, remember_firings, with_last_firing
-from shelftide.plans.alerts.subscriptions import alert_lifetimes
-from shelftide.session import side_by_side
+from shelftide.plans.alerts.firing import fire_default_alerts, fire_personal_alerts, remember_firings, with_last_firing
+from shelftide.plans.alerts.subscriptions import alert_lifetimes, new_requests, stage_requests
+from shelftide.sources.arrivals import on_time
 from shelftide.sources.keyed import KeyedTable
 from shelftide.sources.schemas import ALERTS_TOPIC, UPDATES_TOPIC
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store
 from shelftide.sources.topics import decode_messages, newly_refused
-from shelftide.streaming.runner import Feed, run_stream
+from shelftide.streaming.runner import Feed, Stream
 
 UPDATE_ALERTS = "update_alerts"
 UPDATE_COOLDOWNS = KeyedTable("update_alert_cooldowns", ["product_id"])
@@ -48,21 +40,22 @@ def price_drop_alert_job(spark: SparkSession, source: str, target: str | None =
     """On each product update, alert the product's followers to the drops among its ten latest price changes.
 
     A product then stays quiet for 24 hours. A drop that is still among the ten after that is
-    alerted about again. Returns all alerts so far; they are also queued as records for the topic.
+    alerted about again. An update that arrives after a newer one of its product is recorded as late.
+    Returns all alerts so far; they are also queued as records for the topic.
     """
-    store = Store.for_job(spark, source, target)
-    updates = decode_messages(feed.messages(store, UPDATES_TOPIC), UPDATES_TOPIC)
-    return run_stream(store, UPDATE_ALERTS, updates, _alert_on_updates, feed).read(UPDATE_ALERTS)
+    stream = Stream(Store.for_job(spark, source, target), UPDATE_ALERTS, feed, ordered_by=F.col("published_at"))
+    updates = decode_messages(stream.messages(UPDATES_TOPIC), UPDATES_TOPIC)
+    return stream.run(updates, _alert_on_updates).read(UPDATE_ALERTS)
 
 
 def stream_custom_alerts(spark: SparkSession, source: str, target: str | None = None, feed: Feed = Feed()) -> DataFrame:
     """As :func:`price_drop_alert_job`, but for the alerts that users have at that moment, with their own thresholds.
 
-    Cooldowns are kept per user and product.
+    Each batch first applies the logged requests that are new. Cooldowns are kept per user and product.
     """
-    store = Store.for_job(spark, source, target)
-    updates = decode_messages(feed.messages(store, UPDATES_TOPIC), UPDATES_TOPIC)
-    return run_stream(store, CUSTOM_ALERTS, updates, _alert_by_own_thresholds, feed).read(CUSTOM_ALERTS)
+    stream = Stream(Store.for_job(spark, source, target), CUSTOM_ALERTS, feed, ordered_by=F.col("published_at"))
+    updates = decode_messages(stream.messages(UPDATES_TOPIC), UPDATES_TOPIC)
+    return stream.run(updates, _alert_by_own_thresholds).read(CUSTOM_ALERTS)
 
 
 def stream_drop_cooldown(spark: SparkSession, source: str, target: str | None = None, feed: Feed = Feed()) -> DataFrame:
@@ -70,18 +63,16 @@ def stream_drop_cooldown(spark: SparkSession, source: str, target: str | None =
 
     Unlike :func:`price_drop_alert_job` this does not depend on updates being announced.
     """
-    store = Store.for_job(spark, source, target)
-    drops = feed.table(store, "price_histories").where(is_drop())
-    return run_stream(store, DROP_ALERTS, drops, _alert_on_drops, feed).read(DROP_ALERTS)
+    stream = Stream(Store.for_job(spark, source, target), DROP_ALERTS, feed, ordered_by=F.col("created_at"))
+    return stream.run(stream.table("price_histories").where(is_drop()), _alert_on_drops).read(DROP_ALERTS)
 
 
 def notification_ingest_job(
     spark: SparkSession, source: str, target: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Word each alert message and store it as an unread notification. Returns all that were stored this way."""
-    store = Store.for_job(spark, source, target)
-    alerts = decode_messages(feed.messages(store, ALERTS_TOPIC), ALERTS_TOPIC)
-    store = run_stream(store, NOTIFIED_OFFSETS, alerts, _store_notifications, feed)
+    stream = Stream(Store.for_job(spark, source, target), NOTIFIED_OFFSETS, feed)
+    store = stream.run(decode_messages(stream.messages(ALERTS_TOPIC), ALERTS_TOPIC), _store_notifications)
     return (
         store.read(NOTIFIED_OFFSETS)
         .join(store.read("notifications"), "id")
@@ -90,8 +81,8 @@ def notification_ingest_job(
 
 
 def _alert_on_updates(store: Store, messages: DataFrame) -> None:
-    updates = announced_updates(messages.where("reason IS NULL"), store.read("products"))
-    alerts = _alerts_about(store, fire_default_alerts(store, UPDATE_COOLDOWNS, updates, store.read("price_histories")))
+    updates = _updates_on_time(store, UPDATE_ALERTS, messages)
+    alerts = _alerts_about(store, fire_default_alerts(store, UPDATE_COOLDOWNS, updates))
     log = alerts.selectExpr(
         "update_id AS msg_offset", "history_id", "user_id", "product_id", "variant_id", "previous_price", "new_price",
         "discount_percent", "product_name", "product_url", "record_key", "at AS published_at",
@@ -101,27 +92,24 @@ def _alert_on_updates(store: Store, messages: DataFrame) -> None:
 
 
 def _alert_by_own_thresholds(store: Store, messages: DataFrame) -> None:
-    products = store.read("products")
-    updates = announced_updates(messages.where("reason IS NULL"), products)
-    lifetimes, inspection = side_by_side(
-        store.spark,
-        lambda: alert_lifetimes(store),
-        lambda: Inspection.of(updates, store.read("price_histories"), store.read("variants"), threshold=0.0),
-    )
-    running = None
-    if store.has(CUSTOM_COOLDOWNS.name):
-        first_update = inspection.updates.agg(F.min("at")).scalar()
-        running = CUSTOM_COOLDOWNS.read(store).where(F.col("fired_at") + cooldown() >= first_update)
-    fired = materialize(personal_alerts(lifetimes, inspection, running))
-    remember_firings(store, CUSTOM_COOLDOWNS, fired)
+    requests = materialize(new_requests(store, store.read("api_requests")))
+    if not requests.isEmpty():
+        stage_requests(store, requests)
+    updates = _updates_on_time(store, CUSTOM_ALERTS, messages)
+    fired = fire_personal_alerts(store, CUSTOM_COOLDOWNS, updates, alert_lifetimes(store))
     log = fired.selectExpr(
         "update_id AS msg_offset", "user_id", "history_id", "product_id",
         "threshold", "discount_percent", "at AS published_at",
     )
-    records = alert_records(fired.join(named_products(products), "product_id"), "at")
+    records = alert_records(fired.join(named_products(store.read("products")), "product_id"), "at")
     store.stage(append={CUSTOM_ALERTS: log, ALERTS_TOPIC: records, REFUSED_UPDATES: _refused_updates(store, messages)})
 
 
+def _updates_on_time(store: Store, job: str, messages: DataFrame) -> DataFrame:
+    updates = announced_updates(messages.where("reason IS NULL"), store.read("products"))
+    return on_time(store, f"{job}_updates", updates, ["product_id"])
+
+
 def _refused_updates(store: Store, messages: DataFrame) -> DataFrame:
     resolved = messages.join(live_products(store.read("products"), "external_id"), "external_id", "left")
     reason = F.coalesce("reason", F.when(F.col("product_id").isNull(), "unknown_product"))
@@ -130,6 +118,7 @@ def _refused_updates(store: Store, messages: DataFrame) -> DataFrame:
 
 def _alert_on_drops(store: Store, history: DataFrame) -> None:
     drops = live_drops(history, store.read("products"), store.read("variants"))
+    drops = on_time(store, f"{DROP_ALERTS}_changes", drops, ["product_id"], "history_id")
     drops = materialize(with_last_firing(store, DROP_COOLDOWNS, drops))
     admitted = admitted_times(drops.where("is_rested"), ["product_id"], cooldown())
     # The drops of one moment fire together, even if a micro-batch ends among them.

@@ -10,20 +10,21 @@ from shelftide.functions.measures import is_true
 from shelftide.functions.times import moment, seconds
 from shelftide.operators import normalize
 from shelftide.operators.catalog import live_products, without_deleted_products
-from shelftide.operators.changes import VARIANT, detect_changes, stored_states
-from shelftide.operators.joins import lookup, union_all
+from shelftide.operators.changes import VARIANT, stored_states
+from shelftide.operators.joins import union_all
 from shelftide.operators.timeline import with_next_event
+from shelftide.plans.crawl.tracking import track_variants
+from shelftide.sources.arrivals import late_table, on_time
 from shelftide.sources.keyed import KeyedTable
-from shelftide.sources.responses import CRAWL_ORDER
 from shelftide.sources.schemas import UPDATES_TOPIC
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store, live
 from shelftide.sources.topics import good_messages
-from shelftide.streaming.runner import Feed, run_stream
+from shelftide.streaming.runner import Feed, Stream
 
 VARIANT_CHANGES = "variant_changes"
-VARIANT_STATES = KeyedTable("variant_states", VARIANT)
-LATE_SIGHTINGS = "late_variant_sightings"
+LAST_SIGHTINGS = KeyedTable("variant_sightings", VARIANT)
+LATE_SIGHTINGS = late_table(LAST_SIGHTINGS.name)
 
 UNANNOUNCED = "unannounced_changes"
 AWAITING_ANNOUNCEMENT = "changes_awaiting_announcement"
@@ -44,9 +45,9 @@ def stream_variant_changes(
     A sighting that arrives after a newer one has been handled would turn time back, so it is set
     aside in a table of its own.
     """
-    store = Store.for_job(spark, source, target)
-    sightings = normalize.variant_sightings(normalize.documents(feed.table(store, "crawl_responses")))
-    return run_stream(store, VARIANT_CHANGES, sightings, _track_variants, feed).read(VARIANT_CHANGES)
+    stream = Stream(Store.for_job(spark, source, target), VARIANT_CHANGES, feed, ordered_by=F.col("fetched_at"))
+    sightings = normalize.variant_sightings(normalize.documents(stream.table("crawl_responses")))
+    return stream.run(sightings, _track_variants).read(VARIANT_CHANGES)
 
 
 def stream_unannounced_changes(
@@ -57,13 +58,17 @@ def stream_unannounced_changes(
     A change waits until the topic has moved past its minute, and an update is remembered until the
     history has moved past it, so the state holds only the gap between the two streams. Returns the
     changes that are certain to be unannounced and those that are so far.
+
+    A row that arrives after its stream has moved past it is recorded as late. Such a change can no
+    longer be judged, and such an update counts only for changes that are still waiting.
     """
-    store = Store.for_job(spark, source, target)
-    changes = live(feed.table(store, "price_histories")).where(F.col("created_at") >= moment(since))
+    time = F.coalesce("created_at", "published_at")
+    stream = Stream(Store.for_job(spark, source, target), UNANNOUNCED, feed, ordered_by=time)
+    changes = live(stream.table("price_histories")).where(F.col("created_at") >= moment(since))
     changes = changes.select(F.col("id").alias("history_id"), "product_id", "change_percent", "created_at")
-    updates = good_messages(feed.messages(store, UPDATES_TOPIC), UPDATES_TOPIC).select("external_id", "published_at")
+    updates = good_messages(stream.messages(UPDATES_TOPIC), UPDATES_TOPIC)
     match = partial(_match_announcements, change_columns=changes.columns)
-    store = run_stream(store, UNANNOUNCED, union_all([changes, updates]), match, feed)
+    store = stream.run(union_all([changes, updates.select("msg_offset", "external_id", "published_at")]), match)
     return store.read(UNANNOUNCED).unionByName(store.read(AWAITING_ANNOUNCEMENT))
 
 
@@ -72,28 +77,12 @@ def _track_variants(store: Store, sightings: DataFrame) -> None:
     sighted = sightings.select(F.col("product_external_id").alias("external_id")).distinct()
     products = store.read("products").select("id", "external_id", "deleted_at")
     products = materialize(products.join(sighted, "external_id", "left_semi"))
-    states = stored_states(products, store.read("variants"))
-    if store.has(VARIANT_STATES.name):
-        known = materialize(VARIANT_STATES.read(store, among=sightings))
-        placed = lookup(sightings, known.select(*VARIANT, "seen"), VARIANT)
-        late = placed.where(F.struct(*CRAWL_ORDER) < F.col("seen")).drop("seen")
-        store.stage(append={LATE_SIGHTINGS: late.distinct()})
-        sightings = placed.where(F.col("seen").isNull() | (F.struct(*CRAWL_ORDER) > F.col("seen"))).drop("seen")
-        states = _overlaid(states, known)
-
-    changed = without_deleted_products(detect_changes(sightings, states), products, "product_external_id").select(
+    changed = track_variants(store, LAST_SIGHTINGS, sightings, stored_states(products, store.read("variants")))
+    changed = without_deleted_products(changed, products, "product_external_id").select(
         "fetch_id", "variant_external_id", "product_external_id",
         "previous_price", "new_price", "previous_stock", "new_stock", "changed_at",
     )
     store.stage(append={VARIANT_CHANGES: changed})
-    state = F.expr("struct(struct(fetched_at, fetch_id) AS seen, new_price AS price, new_stock AS stock)")
-    VARIANT_STATES.update(store, sightings.groupBy(*VARIANT).agg(F.max(state).alias("last")).select(*VARIANT, "last.*"))
-
-
-def _overlaid(stored: DataFrame, known: DataFrame) -> DataFrame:
-    """Stored states with the values that the stream has seen since. Only the store knows about deletions."""
-    both = stored.join(known.select(*VARIANT, F.struct("price", "stock").alias("known")), list(VARIANT), "full")
-    return both.withColumns({name: F.coalesce(f"known.{name}", name) for name in ("price", "stock")})
 
 
 def _match_announcements(store: Store, batch: DataFrame, change_columns: list[str]) -> None:
@@ -101,10 +90,13 @@ def _match_announcements(store: Store, batch: DataFrame, change_columns: list[st
         return rows.unionByName(store.read(table)) if store.has(table) else rows
 
     products = live_products(store.read("products"), "external_id")
-    changes = batch.where("history_id IS NOT NULL").join(products, "product_id", "left_semi").select(change_columns)
+    changes = batch.where("history_id IS NOT NULL").select(*change_columns, F.col("created_at").alias("at"))
+    changes = on_time(store, "announceable_changes", changes, [], "history_id")
+    changes = changes.join(products, "product_id", "left_semi").select(change_columns)
     changes = materialize(with_kept(AWAITING_ANNOUNCEMENT, changes))
-    updates = batch.where("history_id IS NULL").select("external_id", F.col("published_at").alias("at"))
-    updates = updates.join(products, "external_id").drop("external_id")
+    updates = batch.where("history_id IS NULL").selectExpr("msg_offset", "external_id", "published_at AS at")
+    on_time(store, "announcements", updates.distinct(), [], "msg_offset")
+    updates = updates.join(products, "external_id").select("product_id", "at")
     updates = materialize(with_kept(RECENT_ANNOUNCEMENTS, updates).distinct())
     times = with_kept(ANNOUNCEMENT_CLOCKS, batch.select("created_at", "published_at"))
     store.stage(replace={ANNOUNCEMENT_CLOCKS: times.agg(*(F.max(name).alias(name) for name in times.columns))})

@@ -1,6 +1,6 @@
 """Moving entity tables and messages between a store and the systems that the services run on."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,20 +8,11 @@ from pyspark.sql import functions as F
 from shelftide.functions.measures import is_true
 from shelftide.operators.joins import union_all
 from shelftide.session import side_by_side
-from shelftide.sources.brokers import Broker, FolderBroker, KafkaBroker
-from shelftide.sources.databases import Database, FolderDatabase, SqlDatabase, overlaid
-from shelftide.sources.schemas import EXPORTED, PAYLOADS
-from shelftide.sources.scratch import materialize, materialize_all
+from shelftide.sources.brokers import KafkaBroker
+from shelftide.sources.databases import SqlDatabase
+from shelftide.sources.schemas import EXPORTED, QUEUES
+from shelftide.sources.scratch import materialize_all
 from shelftide.sources.store import Store, Tables
-from shelftide.sources.topics import MESSAGE_ID
-from shelftide.streaming.runner import Feed, run_stream
-
-# The ids of the logged messages that were sent to the broker, and the messages that were read from it.
-SENT = "sent_messages"
-RECEIVED = "received_messages"
-
-# Where a store keeps the stand-ins for a database and a broker that it was not given.
-_STAND_INS = "_exchange"
 
 
 def database_and_broker_exchange(
@@ -31,37 +22,27 @@ def database_and_broker_exchange(
     database_url: str | None = None,
     brokers: str | None = None,
 ) -> DataFrame:
-    """Bring the store and the database level, send the broker what it has not had, and read the topics back.
+    """Bring the store and a SQL database level, and send Kafka the records that jobs have queued since the last time.
 
-    Messages are those of the source's log and those that jobs have queued in the store. Sending
-    and receiving each resume where they last committed. A folder in the store stands in for a
-    database or broker that is not named.
-
-    Returns, per table and topic with any rows, how many either side has and whether their contents agree.
+    The streams read the topics themselves when they are given ``brokers``. Returns how many rows
+    of each table or topic went ``out`` or came ``in``.
     """
+    if not database_url and not brokers:
+        raise ValueError("Name a database_url, brokers, or both.")
     store = Store.for_job(spark, source, target)
-    stand_ins = store.folder.path(_STAND_INS)
-    database = SqlDatabase(spark, database_url) if database_url else FolderDatabase(spark, stand_ins)
-    broker = KafkaBroker(spark, brokers) if brokers else FolderBroker(spark, stand_ins)
-    sync_tables(store, database, list(EXPORTED))
-    store = receive_messages(send_messages(store, broker), broker)
-
-    sent = [store.read("topic_messages").distinct(), *(store.read(topic) for topic in PAYLOADS if store.has(topic))]
-    ours = _fingerprints({table: store.read(table) for table in EXPORTED}, union_all(sent), "ours")
-    theirs = _fingerprints({table: database.read(table) for table in EXPORTED}, store.read(RECEIVED), "theirs")
-    return (
-        union_all([ours, theirs])
-        .groupBy("kind", "name")
-        .agg(
-            F.count("ours").alias("rows_here"),
-            F.count("theirs").alias("rows_there"),
-            F.sum("ours").eqNullSafe(F.sum("theirs")).alias("contents_match"),
-        )
-    )
-
-
-def sync_tables(store: Store, database: Database, tables: Sequence[str]) -> None:
-    """Give each side the rows that it lacks, or that the other side has changed or deleted more recently."""
+    sent, received = sync_tables(store, SqlDatabase(spark, database_url), list(EXPORTED)) if database_url else ({}, {})
+    if brokers:
+        sent = {**sent, **send_queued(store, KafkaBroker(spark, brokers).publish)}
+    moves = {"out": sent, "in": received}
+    counts = [(name, way, rows.count()) for way, tables in moves.items() for name, rows in tables.items()]
+    return spark.createDataFrame(counts, "name string, direction string, row_count bigint")
+
+
+def sync_tables(store: Store, database: SqlDatabase, tables: Sequence[str]) -> tuple[Tables, Tables]:
+    """Give each side the rows that it lacks, or that the other side has changed or deleted more recently.
+
+    Returns the rows that were sent and those that were received.
+    """
     ours = {table: store.read(table) for table in tables}
     theirs = dict(zip(tables, materialize_all(*map(database.read, tables))))
 
@@ -70,47 +51,25 @@ def sync_tables(store: Store, database: Database, tables: Sequence[str]) -> None
         are_empty = side_by_side(store.spark, *(rows.isEmpty for rows in newer.values()))
         return {table: rows for (table, rows), is_empty in zip(newer.items(), are_empty) if not is_empty}
 
-    database.upsert(news(ours, theirs))
-    store.commit(replace={table: overlaid(ours[table], rows) for table, rows in news(theirs, ours).items()})
+    sent, received = news(ours, theirs), news(theirs, ours)
+    database.upsert(sent)
+    store.commit(change=received)
+    return sent, received
 
 
-def send_messages(store: Store, broker: Broker) -> Store:
-    """Publish what is new in the source's log and in the store's queues.
+def send_queued(store: Store, publish: Callable[[DataFrame], None]) -> Tables:
+    """Publish, and return, the records that jobs have queued since the last call.
 
-    A failure between publishing and committing repeats these messages, as at-least-once delivery allows.
+    A failure between publishing and committing repeats these records, as at-least-once delivery allows.
     """
-
-    def send_logged(current: Store, messages: DataFrame) -> None:
-        unsent = materialize(current.unseen(messages.distinct(), SENT, MESSAGE_ID))
-        broker.publish(unsent.drop("msg_offset"))
-        current.stage(append={SENT: unsent.select(*MESSAGE_ID)})
-
-    store = run_stream(store, SENT, Feed().table(store, "topic_messages"), send_logged, Feed())
-    queued = [records for topic in PAYLOADS if (records := store.unread(topic, "broker")) is not None]
+    queued = {topic: records for topic in QUEUES if (records := store.unread(topic, "broker")) is not None}
     if queued:
-        broker.publish(union_all(queued))
+        publish(union_all(queued.values()))
         store.commit()
-    return store
-
-
-def receive_messages(store: Store, broker: Broker) -> Store:
-    """Append the broker's messages to the store, from the offsets of the last commit on."""
-
-    def keep(current: Store, messages: DataFrame) -> None:
-        current.stage(append={RECEIVED: messages})
-
-    return run_stream(store, RECEIVED, broker.stream(list(PAYLOADS)), keep, Feed())
+    return queued
 
 
 def _newer_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
     changed_at = F.greatest("updated_at", "deleted_at")
     compared = rows.join(others.select("id", changed_at.alias("other_changed_at")), "id", "left")
     return compared.where(~is_true(changed_at <= F.col("other_changed_at"))).select(rows.columns)
-
-
-def _fingerprints(tables: Tables, messages: DataFrame, side: str) -> DataFrame:
-    """One hash per row. Their sum does not depend on the order of rows."""
-    channels = [rows.select(F.lit("table"), F.lit(table), F.xxhash64(*rows.columns)) for table, rows in tables.items()]
-    channels.append(messages.select(F.lit("topic"), "topic", F.xxhash64("msg_key", "payload")))
-    hashes = union_all(channel.toDF("kind", "name", side) for channel in channels)
-    return hashes.withColumn(side, F.col(side).cast("decimal(38,0)"))

@@ -9,7 +9,7 @@ from shelftide.sources.keyed import KeyedTable
 from shelftide.sources.schemas import PAYLOADS, PRIORITIES_TOPIC
 from shelftide.sources.store import Store
 from shelftide.sources.topics import good_messages, newly_refused, refusal
-from shelftide.streaming.runner import Feed, run_stream
+from shelftide.streaming.runner import Feed, Stream
 
 CURRENT_PRIORITIES = KeyedTable("current_priorities", ["external_id"])
 DEAD_LETTERS = "dead_letters"
@@ -24,25 +24,25 @@ def stream_current_priorities(
     spark: SparkSession, source: str, target: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Keep a table of the priority last published for each product. A late message never displaces a newer one."""
-    store = Store.for_job(spark, source, target)
-    messages = good_messages(feed.messages(store, PRIORITIES_TOPIC), PRIORITIES_TOPIC).where("product_id != ''")
+    stream = Stream(Store.for_job(spark, source, target), CURRENT_PRIORITIES.name, feed)
+    messages = good_messages(stream.messages(PRIORITIES_TOPIC), PRIORITIES_TOPIC).where("product_id != ''")
     latest = (
         messages.groupBy(F.col("product_id").alias("external_id"))
         .agg(F.max(F.struct("published_at", "msg_offset", "priority")).alias("latest"))
         .select("external_id", "latest.*")
         .select("external_id", "priority", tier().alias("tier"), "published_at", "msg_offset")
     )
-    store = run_stream(store, CURRENT_PRIORITIES.name, latest, CURRENT_PRIORITIES.update, feed, "update")
+    store = stream.run(latest, CURRENT_PRIORITIES.update, "update")
     return CURRENT_PRIORITIES.read(store)
 
 
 def stream_dead_letters(spark: SparkSession, source: str, target: str | None = None, feed: Feed = Feed()) -> DataFrame:
     """Decode all topics into one typed table each. Returns the messages that were set aside, with the reason."""
-    store = Store.for_job(spark, source, target)
-    decoded = json.decode_mixed(feed.messages(store, *PAYLOADS), "payload", "topic", PAYLOADS)
+    stream = Stream(Store.for_job(spark, source, target), DEAD_LETTERS, feed)
+    decoded = json.decode_mixed(stream.messages(*PAYLOADS), "payload", "topic", PAYLOADS)
     judged = decoded.withColumn("reason", refusal(F.col("decodes")))
     evidence = judged.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-    return run_stream(store, DEAD_LETTERS, evidence, _sort_messages, feed).read(DEAD_LETTERS)
+    return stream.run(evidence, _sort_messages).read(DEAD_LETTERS)
 
 
 def _sort_messages(store: Store, messages: DataFrame) -> None:

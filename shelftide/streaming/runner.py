@@ -1,78 +1,168 @@
-"""Running a stream into a store, so that each micro-batch takes effect exactly once."""
+"""Running a stream into a store, so that each row takes effect exactly once, and in time order where that matters."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
+from datetime import datetime
+from functools import partial
+from math import ceil
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from shelftide.functions.times import moment
+from shelftide.operators.joins import union_all
+from shelftide.operators.merge import with_new_ids
+from shelftide.sources import schemas
 from shelftide.sources.brokers import KafkaBroker
+from shelftide.sources.files import Folder
 from shelftide.sources.scratch import materialize, short_lived_scratch
 from shelftide.sources.store import CommitConflict, Store, no_rows
 
+StageBatch = Callable[[Store, DataFrame], None]
+
+_LOG = "topic_messages"
 _RETRIES_AFTER_CONFLICT = 3
+_SECONDS_BETWEEN_RELAYS = 3
+# Records that jobs have queued get offsets far above those of any log, in a range of their own per write.
+_FIRST_QUEUED_OFFSET, _OFFSETS_PER_LAYER, _OFFSETS_PER_WRITE = 1 << 62, 1 << 61, 1 << 36
 
 
 @dataclass(frozen=True)
 class Feed:
     """Where a streaming job gets its input, and at what pace."""
 
-    #: Kafka servers to read topics from. Without them, topics come from the source's ``topic_messages`` log.
+    #: Kafka servers to read topics from. Without them, topics are the source's log and what jobs queue in the store.
     brokers: str | None = None
-    #: The most files, or Kafka messages, in one micro-batch.
+    #: About how many files' worth of rows, or Kafka messages, to handle in one commit. It never changes a result.
     batch_limit: int | None = None
     #: Keep running, with a micro-batch at this interval (such as "30 seconds"). Otherwise stop once caught up.
     every: str | None = None
 
-    def table(self, store: Store, name: str) -> DataFrame:
-        """The rows of a source table as they arrive."""
-        return store.stream(name, self.batch_limit)
 
-    def messages(self, store: Store, *topics: str) -> DataFrame:
-        """Messages as they arrive, among them all of the given topics."""
-        if self.brokers:
-            return KafkaBroker(store.spark, self.brokers).stream(topics, self.batch_limit)
-        return self.table(store, "topic_messages")
-
-
-def run_stream(
-    store: Store,
-    name: str,
-    rows: DataFrame,
-    stage_batch: Callable[[Store, DataFrame], None],
-    feed: Feed,
-    output_mode: str = "append",
-) -> Store:
-    """Call ``stage_batch`` for each micro-batch of ``rows``, commit what it stages, and return the store afterwards.
-
-    Output, state and the number of the micro-batch are one commit. When Spark repeats a
-    micro-batch after a failure, that number shows whether it had already taken effect. One that
-    loses a table to another job is worked out again from that job's result.
+class Stream:
+    """One streaming job on a store. Its inputs are the export's files and the rows that jobs commit.
+
+    Files and offsets say nothing about time. So a job that needs an order names it as ``ordered_by``:
+    it then takes in all that has arrived, and the feed's limit cuts that backlog by this time.
     """
-    progress = f"{name} batch"
 
-    def commit_batch(batch: DataFrame, number: int) -> None:
-        with short_lived_scratch(store.spark):
+    def __init__(self, store: Store, name: str, feed: Feed = Feed(), ordered_by: Column | None = None):
+        self._store, self._name, self._feed, self._time = store, name, feed, ordered_by
+        self._source_limit = feed.batch_limit if ordered_by is None else None
+        self._relays: list[Callable[[Store], None]] = []
+
+    def table(self, name: str) -> DataFrame:
+        """The rows of a table as they arrive."""
+        if name in schemas.LOGS and not self._store.exported(name):
+            raise FileNotFoundError(f"There is no exported table {name} in {self._store.layers()[-1].folder.uri}")
+        return union_all(self._exported(name) + ([] if name in schemas.LOGS else self._committed(name, name)))
+
+    def messages(self, *topics: str) -> DataFrame:
+        """Messages as they arrive, among them all of the given topics."""
+        if self._feed.brokers:
+            return KafkaBroker(self._store.spark, self._feed.brokers).stream(topics, self._source_limit)
+        return union_all(self._exported(_LOG) + [rows for topic in topics for rows in self._committed(topic, _LOG)])
+
+    def run(self, rows: DataFrame, stage_batch: StageBatch, output_mode: str = "append") -> Store:
+        """Call ``stage_batch`` for each batch of ``rows``, commit what it stages, and return the store afterwards.
+
+        Output, state and progress are one commit. When Spark repeats a micro-batch after a
+        failure, the progress shows how much of it had already taken effect. A batch that loses a
+        table to another job is worked out again from that job's result.
+        """
+        if self._cuts_by_time():
+            rows = rows.withColumn("_file", F.input_file_name())
+        handle = partial(self._handle, stage_batch)
+        trigger = {"processingTime": self._feed.every} if self._feed.every else {"availableNow": True}
+        checkpoint = self._store.folder.path(f"_streams/{self._name}")
+        writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+        self._relay()
+        query = writer.foreachBatch(handle).trigger(**trigger).start()
+        while not query.awaitTermination(_SECONDS_BETWEEN_RELAYS):
+            if self._feed.every:
+                self._relay()
+        if self._store.reopen().mark(f"{self._name} batch") is None:
+            # Nothing has ever arrived. An empty batch creates the job's tables all the same.
+            handle(no_rows(self._store.spark, rows.schema), -1)
+        return self._store.reopen()
+
+    def _cuts_by_time(self) -> bool:
+        return self._time is not None and bool(self._feed.batch_limit)
+
+    def _handle(self, stage_batch: StageBatch, batch: DataFrame, number: int) -> None:
+        with short_lived_scratch(self._store.spark):
             # Even a repeated micro-batch is computed, since that is what moves Spark's own state on.
             # Reading it back in the job's session gives the batch operators adaptive execution.
-            arrived = materialize(batch, store.spark)
-            for _ in range(_RETRIES_AFTER_CONFLICT):
-                with suppress(CommitConflict):
-                    return commit_once(arrived, number)
-            commit_once(arrived, number)
-
-    def commit_once(batch: DataFrame, number: int) -> None:
-        current = store.reopen()
-        if current.mark(progress) is None or number > current.mark(progress):
-            stage_batch(current, batch)
-            current.set_mark(progress, number)
-            current.commit()
-
-    trigger = {"processingTime": feed.every} if feed.every else {"availableNow": True}
-    checkpoint = store.folder.path(f"_streams/{name}")
-    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    writer.foreachBatch(commit_batch).trigger(**trigger).start().awaitTermination()
-    if store.reopen().mark(progress) is None:
-        # Nothing has ever arrived. An empty batch creates the job's tables all the same.
-        commit_batch(no_rows(store.spark, rows.schema), -1)
-    return store.reopen()
+            arrived = materialize(batch, self._store.spark)
+            for step, progress in self._steps(arrived, number):
+                for _ in range(_RETRIES_AFTER_CONFLICT):
+                    with suppress(CommitConflict):
+                        self._commit(stage_batch, step, progress)
+                        break
+                else:
+                    self._commit(stage_batch, step, progress)
+
+    def _steps(self, arrived: DataFrame, number: int) -> Iterator[tuple[DataFrame, tuple[str, Any]]]:
+        """What is left to do of a micro-batch: the rows of each commit, and the mark that says they are done."""
+        store, whole, partly = self._store.reopen(), f"{self._name} batch", f"{self._name} batch until"
+        if number <= store.mark(whole, -2):
+            return
+        if self._cuts_by_time():
+            begun, done_until = store.mark(partly, (None, None))
+            if begun == number:
+                arrived = arrived.where(self._time > moment(datetime.fromisoformat(done_until)))
+            for cut in self._cut_points(arrived):
+                yield arrived.where(self._time <= moment(cut)).drop("_file"), (partly, [number, cut.isoformat()])
+                arrived = arrived.where(self._time > moment(cut))
+        yield arrived.drop("_file"), (whole, number)
+
+    def _cut_points(self, arrived: DataFrame) -> list[datetime]:
+        size = arrived.agg(F.count("*") if self._feed.brokers else F.count_distinct("_file")).first()[0]
+        steps = ceil(size / self._feed.batch_limit)
+        shares = [step / steps for step in range(1, steps)]
+        return sorted(set(arrived.agg(F.percentile_approx(self._time, shares)).first()[0] or [])) if shares else []
+
+    def _commit(self, stage_batch: StageBatch, rows: DataFrame, progress: tuple[str, Any]) -> None:
+        current = self._store.reopen()
+        stage_batch(current, rows)
+        current.set_mark(*progress)
+        current.commit()
+
+    def _files(self, table: str, pattern: str) -> DataFrame:
+        reader = self._store.spark.readStream.schema(schemas.TABLES[table])
+        if self._source_limit:
+            reader = reader.option("maxFilesPerTrigger", self._source_limit)
+        return reader.parquet(pattern)
+
+    def _exported(self, table: str) -> list[DataFrame]:
+        parent, _, last = (self._store.exported(table) or "").rpartition("/")
+        # The file source accepts a single file only if it is given as a pattern.
+        return [self._files(table, parent + "/{" + last + "}")] if last else []
+
+    def _committed(self, table: str, shaped_like: str) -> list[DataFrame]:
+        """What jobs commit to a table. Its folder also holds what they gave up, so rows are relayed to an inbox."""
+        inbox = Folder(self._store.spark, self._store.folder.path(f"_inboxes/{self._name}/{table}"))
+        self._relays.append(partial(_fill_inbox, inbox, table))
+        return [self._files(shaped_like, inbox.path("layer-*"))]
+
+    def _relay(self) -> None:
+        current = self._store.reopen()
+        for relay in self._relays:
+            relay(current)
+
+
+def _fill_inbox(inbox: Folder, table: str, store: Store) -> None:
+    """Copy what has been committed since the last time. Each copy's name says how far it reaches."""
+    for depth, layer in enumerate(store.layers()):
+        prefix = f"layer-{depth}-until-"
+        done = max((int(name.removeprefix(prefix)) for name in inbox.names() if name.startswith(prefix)), default=0)
+        rows = layer.written_after(table, done)
+        if rows is None:
+            continue
+        if table in schemas.QUEUES:
+            above = _FIRST_QUEUED_OFFSET + depth * _OFFSETS_PER_LAYER + done * _OFFSETS_PER_WRITE
+            rows = with_new_ids(rows.where("is_handled IS NOT TRUE"), above, ["published_at", "payload"])
+            rows = rows.withColumnRenamed("id", "msg_offset")
+        inbox.publish_folder(f"{prefix}{layer.writes(table)}", rows.write.parquet)

@@ -9,7 +9,7 @@ from shelftide.functions.times import instant, seconds, utc_time
 from shelftide.operators.joins import union_all
 from shelftide.sources.keyed import KeyedTable
 from shelftide.sources.store import Store
-from shelftide.streaming.runner import Feed, run_stream
+from shelftide.streaming.runner import Feed, Stream
 
 DAILY_TRENDS = "daily_trends"
 ANOMALY_WINDOWS = KeyedTable("anomaly_windows", ["finding", "window_end", "product_id"])
@@ -17,48 +17,48 @@ ANOMALY_WINDOWS = KeyedTable("anomaly_windows", ["finding", "window_end", "produ
 
 def stream_daily_trends(spark: SparkSession, source: str, target: str | None = None, feed: Feed = Feed()) -> DataFrame:
     """Keep a table of each day's price and stock trend current. Its state is two rows per day."""
-    store = Store.for_job(spark, source, target)
-    by_day = _changes(store, feed).groupBy("measure", F.to_date("created_at").alias("change_date"))
+    stream = Stream(Store.for_job(spark, source, target), DAILY_TRENDS, feed)
+    by_day = _changes(stream).groupBy("measure", F.to_date("created_at").alias("change_date"))
 
     def replace_table(current: Store, trends: DataFrame) -> None:
         current.stage(replace={DAILY_TRENDS: trends})
 
     trends = by_day.agg(*trend_summary("value"))
-    return run_stream(store, DAILY_TRENDS, trends, replace_table, feed, "complete").read(DAILY_TRENDS)
+    return stream.run(trends, replace_table, "complete").read(DAILY_TRENDS)
 
 
 def stream_anomaly_windows(
-    spark: SparkSession, source: str, target: str | None = None, feed: Feed = Feed(), max_lateness: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """For every full hour, the products with sudden drops or restocks in the 24 hours up to it, and the worst one.
 
-    By default a row counts however late it comes. With ``max_lateness`` (such as "4 days") windows
-    are closed after that time, which bounds the state of a stream that runs for good.
+    The windows live in the result table and not in the stream's memory. So none ever has to be
+    closed, and a row counts however late it comes.
     """
-    store = Store.for_job(spark, source, target)
+    stream = Stream(Store.for_job(spark, source, target), ANOMALY_WINDOWS.name, feed)
     is_price, value = F.col("measure") == "price", F.col("value")
     finding = F.when(is_price & (value < rules.SUDDEN_DROP_PERCENT), "sudden_drop").when(
         ~is_price & (value > rules.SUDDEN_RESTOCK_UNITS), "sudden_restock"
     )
     # Spark's windows hold their start and not their end; a microsecond earlier turns that around.
     event_time = instant(F.col("created_at") - seconds(0.000001))
-    anomalies = _changes(store, feed).where(finding.isNotNull())
+    anomalies = _changes(stream).where(finding.isNotNull())
     anomalies = anomalies.select(finding.alias("finding"), "product_id", "value", event_time.alias("event_time"))
-    if max_lateness:
-        anomalies = anomalies.withWatermark("event_time", max_lateness)
-    windows = (
-        anomalies.groupBy("finding", F.window("event_time", f"{rules.RECENT_HOURS} hours", "1 hour"), "product_id")
-        .agg(F.count("*").alias("anomaly_count"), F.max_by("value", F.abs("value")).alias("extreme"))
-        .select("finding", utc_time(F.col("window.end")).alias("window_end"), "product_id", "anomaly_count", "extreme")
-    )
-    store = run_stream(store, ANOMALY_WINDOWS.name, windows, ANOMALY_WINDOWS.update, feed, "update")
-    return ANOMALY_WINDOWS.read(store)
+    return ANOMALY_WINDOWS.read(stream.run(anomalies, _add_to_windows))
+
+
+def _add_to_windows(store: Store, anomalies: DataFrame) -> None:
+    placed = anomalies.withColumn("window", F.window("event_time", f"{rules.RECENT_HOURS} hours", "1 hour"))
+    placed = placed.withColumn("window_end", utc_time(F.col("window.end")))
+    singles = placed.selectExpr(*ANOMALY_WINDOWS.key, "1L AS anomaly_count", "value AS extreme")
+    totals = F.sum("anomaly_count").alias("anomaly_count"), F.max_by("extreme", F.abs("extreme")).alias("extreme")
+    ANOMALY_WINDOWS.fold(store, singles, *totals)
 
 
-def _changes(store: Store, feed: Feed) -> DataFrame:
+def _changes(stream: Stream) -> DataFrame:
     values = {"price": "change_percent", "stock": "change_quantity"}
     return union_all(
-        feed.table(store, f"{measure}_histories").select(
+        stream.table(f"{measure}_histories").select(
             F.lit(measure).alias("measure"), "product_id", "created_at", F.col(column).cast("double").alias("value")
         )
         for measure, column in values.items()

@@ -1,9 +1,13 @@
 import json
 
+from shelftide import streaming
 from shelftide.plans import alerts
 from shelftide.plans.alerts import subscriptions
+from shelftide.plans.alerts.firing import visible_history
+from shelftide.plans.crawl import variant_upsert
 from shelftide.sources.schemas import ALERTS_TOPIC, UPDATES_TOPIC
 from shelftide.sources.store import Store
+from shelftide.streaming.alerts import UPDATE_COOLDOWNS
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, records, tuples
 from tests.support.exports import at, message, price_change, request, response
@@ -94,3 +98,37 @@ def test_a_crawled_drop_is_notified_once_wherever_the_job_stops(spark, export, t
         "product_name": "Lamp",
         "product_url": "u",
     }
+
+
+def test_an_upsert_before_the_ingest_neither_invents_nor_hides_a_change(spark, export, target):
+    lists = [[{"id": "v1", "price": 100 * n}, {"id": "v2", "price": n}] for n in (1, 2)]
+    rising = [response(hour, {"id": "p1", "variants": variants}) for hour, variants in enumerate(lists)]
+    source = export(**ONE_FOLLOWED_PRODUCT, crawl_responses=rising)
+    variant_upsert(spark, source, target)
+    assert alerts.crawl_to_notification(spark, source, target).isEmpty()
+    assert tuples(Store(spark, target).read("price_histories"), "previous_price", "new_price") == [(1, 2), (100, 200)]
+
+
+def test_a_later_favorite_gets_its_alert_and_an_own_threshold_survives_a_rebuild(spark, export, target):
+    own = request(1, "create_alert", user_id=8, product_id=1, discount_percent=40.0)
+    source = export(**ONE_FOLLOWED_PRODUCT, api_requests=[own, request(2, "delete_alert", user_id=7, product_id=1)])
+    alerts.alert_request_job(spark, source, target)
+    source.add(user_favorites=[{"id": 900, "user_id": 9, "product_id": 1}])
+    expected = [(7, 2, 10.0), (8, 1, 40.0), (9, 900, 10.0)]
+    assert tuples(alerts.user_price_alerts(spark, target), "user_id", "origin_id", "discount_percent") == expected
+    alerts.restart_state_rebuild(spark, source, target)
+    assert tuples(Store(spark, target).read("price_alerts"), "user_id", "origin_id", "discount_percent") == expected
+
+
+def test_later_batches_see_ten_old_changes_per_product_and_old_ones_that_came_since(spark, export, target):
+    def update(hour):
+        return [message(hour, UPDATES_TOPIC, {"external_id": "p1"})]
+
+    old = [price_change(n, -50 if n == 95 else 1, at(n - 1000)) for n in range(100)]
+    source = export(**ONE_FOLLOWED_PRODUCT, price_histories=old, topic_messages=update(0))
+    streaming.price_drop_alert_job(spark, source, target)
+    source.add(price_histories=[price_change(100, -20, at(-500))], topic_messages=update(30))
+    visible = visible_history(Store(spark, target), UPDATE_COOLDOWNS.name, at(30))
+    assert tuples(visible, "id") == [(n,) for n in range(90, 101)]
+    fired = streaming.price_drop_alert_job(spark, source, target)
+    assert tuples(fired, "msg_offset", "history_id") == [(0, 95), (30, 95), (30, 100)]

@@ -1,18 +1,22 @@
 import json
+import re
 from datetime import timedelta
 
 import pytest
 
-from shelftide.plans import crawl
+from shelftide.plans import catalog, crawl
 from shelftide.plans.analysis.findings import SUMMARIES
-from shelftide.plans.crawl import discovery, ingest, scheduling
+from shelftide.plans.crawl import discovery, fetch_list, ingest, scheduling, upserts
+from shelftide.plans.crawl.tracking import RECORDED
 from shelftide.plans.notifications.upkeep import CLEANUPS
+from shelftide.sources.arrivals import late_table
 from shelftide.sources.schemas import CRAWLED, LINKS, PRIORITIES_TOPIC, UPDATES_TOPIC
 from shelftide.sources.store import Store
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, assert_same_records, records, sql_records, tuples
 from tests.support.exports import LONG_AGO, Export, at, message, request, response
 from tests.support.failures import stopping_at_commit
+from tests.support.frames import final_plan
 
 
 @pytest.fixture(scope="module")
@@ -47,9 +51,15 @@ def test_ingest_leaves_the_latest_entities_under_their_old_ids(ingested):
         assert categories.get(stored["category_id"]) == (row["category_external_id"] or None)
         assert all(stored[column] == row[column] for column in stored.keys() & row.keys())
 
-    variants = {(row["product_id"], row["external_id"]): row for row in records(store.read("variants"))}
+    variants = {row["external_id"]: row for row in records(store.read("variants"))}
+    assert len(variants) == store.read("variants").count()
     for row in sql_records(source, "variant_upsert"):
-        stored = variants[products[row["product_external_id"]]["id"], row["variant_external_id"]]
+        stored = variants[row["variant_external_id"]]
+        is_own = stored["product_id"] == products[row["product_external_id"]]["id"]
+        if row["outcome"] == "refused":
+            assert not is_own
+            continue
+        assert is_own or stored["deleted_at"]
         assert row["stored_id"] in (None, stored["id"])
         assert all(stored[column] == row[column] for column in stored.keys() & row.keys())
 
@@ -75,7 +85,7 @@ def test_ingest_repeats_no_id_and_no_link(ingested):
         assert ids and len(ids) == len(set(ids)), table
     for table in LINKS:
         links = tuples(store.read(table))
-        assert links and len(links) == len(set(links)) and all(all(link) for link in links), table
+        assert links and len(links) == len(set(links)) and all(None not in link for link in links), table
 
 
 def test_ingest_records_each_change_announcement_and_refusal_once(ingested):
@@ -90,16 +100,41 @@ def test_ingest_records_each_change_announcement_and_refusal_once(ingested):
     assert tuples(store.read(ingest.QUARANTINE), "fetch_id", "reason") == refused
 
 
-def test_a_late_document_does_not_turn_the_catalog_back(spark, export, target):
-    def crawled(hour, product):
-        return response(hour, {"id": product, "variants": [{"id": "v", "price": hour}]})
-
-    source = export(crawl_responses=[crawled(5, "p1")])
+def test_a_late_document_adds_what_is_new_but_turns_nothing_back(spark, export, target):
+    newer = {"id": "p1", "name": "new", "variants": [{"id": "v", "price": 5}]}
+    late = {
+        "id": "p1",
+        "name": "old",
+        "variants": [{"id": "v", "price": 3}, {"id": "w", "price": 4}],
+        "images": [{"id": "i"}],
+        "relatedProductIds": ["p2"],
+    }
+    source = export(crawl_responses=[response(5, newer)])
     crawl.product_crawl_ingest(spark, source, target)
-    source.add(crawl_responses=[crawled(3, "p1"), crawled(4, "p2")])
+    source.add(crawl_responses=[response(3, late)])
     outcomes = crawl.product_crawl_ingest(spark, source, target)
-    assert tuples(outcomes) == [(3, "p1", "outdated", 0, 0), (4, "p2", "inserted", 0, 0), (5, "p1", "inserted", 0, 0)]
-    assert tuples(Store(spark, target).read("variants"), "price") == [(4,), (5,)]
+    assert tuples(outcomes) == [(3, "p1", "updated", 0, 0), (5, "p1", "inserted", 0, 0)]
+    store = Store(spark, target)
+    assert tuples(store.read("products"), "name", "last_updated") == [("new", at(5))]
+    assert tuples(store.read("variants"), "external_id", "price") == [("v", 5), ("w", 4)]
+    assert tuples(store.read("images"), "external_id") == [("i",)]
+    assert tuples(store.read("product_relations"), "related_external_id") == [("p2",)]
+    assert tuples(store.read(UPDATES_TOPIC), "published_at") == [(at(3),), (at(5),)]
+    assert tuples(store.read(late_table(RECORDED.name)), "fetch_id", "variant_external_id") == [(3, "v")]
+    assert store.read("price_histories").isEmpty()
+
+
+def test_one_response_writes_only_its_own_rows_and_a_huge_stock_change_is_kept(spark, export, target):
+    source = export(
+        products=[{"id": n} for n in range(50)],
+        variants=[{"id": n, "product_id": n, "stock_count": -2} for n in range(50)],
+        crawl_responses=[response(1, {"id": "p7", "variants": [{"id": "v7", "stockCount": 2**31 - 1}]})],
+    )
+    crawl.product_crawl_ingest(spark, source, target)
+    store = Store(spark, target)
+    for table in ("products", "variants"):
+        assert (spark.read.parquet(f"{target}/{table}/*").count(), store.read(table).count()) == (1, 50)
+    assert tuples(store.read(ingest.OVERSIZED_STOCK_CHANGES), "change_quantity") == [(2**31 + 1,)]
 
 
 def test_merging_the_same_documents_again_changes_nothing(spark, export, target):
@@ -114,7 +149,9 @@ def test_merging_the_same_documents_again_changes_nothing(spark, export, target)
     assert once == {table: records(Store(spark, target).read(table)) for table in once}
     assert (once["products"][0]["id"], once["products"][0]["created_at"]) == (1, LONG_AGO)
     # Id 2 is free, but a new product must not get it: a variant still points to it.
-    assert all(product["id"] > 2 for product in once["products"][1:]) and len(once["variants"]) == 4
+    assert all(product["id"] > 2 for product in once["products"][1:]) and len(once["variants"]) == 2
+    refused = Store(spark, target).read(upserts.REFUSED_VARIANTS)
+    assert tuples(refused, "product_external_id", "variant_external_id") == [("p2", "v1"), ("p3", "v1")]
 
 
 def test_update_records_decode_to_their_documents_and_are_written_once(spark, export, target):
@@ -220,3 +257,45 @@ def test_a_crawled_rise_in_popularity_feeds_back_into_the_next_batches(spark, ex
     store = Store(spark, target)
     assert tuples(store.read(SUMMARIES), "as_of", "trending") == [(at(0), 0), (at(1), 1)]
     assert tuples(store.read(CLEANUPS)) == [(at(0), 1)]
+    assert tuples(store.read(fetch_list.FETCH_LIST), "external_id", "reasons") == [("p1", ["high"])]
+
+
+def test_priorities_and_unanswered_calls_outlive_their_source(spark, export, target):
+    def listing(hour, category, *ids):
+        return response(hour, {"products": [{"id": name} for name in ids]}, kind="listing", target_id=category)
+
+    def fetch_at(hour, **logs):
+        source = export(products=[{"id": 1}], categories=[{"id": 1}], **logs)
+        return tuples(crawl.next_fetch_list(spark, source, target, at(hour)))
+
+    first_logs = {
+        "api_requests": [
+            request(1, "set_priority", external_id="p1", priority=9),
+            request(2, "crawl_product", external_id="asked"),
+            request(3, "crawl_category", external_id="c1"),
+            request(9, "crawl_product", external_id="too early"),
+        ],
+        "crawl_responses": [listing(1, "c2", "a", "b", "p1"), response(4, None, status=500, target_id="failed")],
+    }
+    waiting = [("a", ["new"], None, None), ("asked", ["requested"], None, None)]
+    for _ in range(2):
+        assert fetch_at(4, **first_logs) == [*waiting, ("b", ["new"], None, None), ("p1", ["high"], 9, None)]
+    older_message = message(0, PRIORITIES_TOPIC, {"product_id": "p1", "priority": 2})
+    answers = [response(5, {"id": "b"}, target_id="b"), listing(6, "c1", "p1")]
+    assert fetch_at(6, crawl_responses=answers, topic_messages=[older_message]) == [
+        *waiting,
+        ("failed", ["retry"], None, at(4)),
+        ("p1", ["high", "requested"], 9, None),
+    ]
+
+
+def test_a_lookup_answers_from_the_saved_tables_and_its_ids_reach_their_scans(spark, ingested):
+    source, store, _ = ingested
+    expected = next(row for row in sql_records(source, "product_lookup_job") if row["variants"] and row["attributes"])
+    del expected["request_id"], expected["is_found"]
+    commits = store.folder.names("_commits")
+    found = catalog.product_lookup(spark, store.folder.uri, [expected["external_id"], "unknown"])
+    assert records(found) == [expected]
+    assert not any("crawl_responses" in file for file in found.inputFiles())
+    assert re.search(r"PushedFilters: \[[^]]*EqualTo\(product_id", final_plan(found))
+    assert store.folder.names("_commits") == commits

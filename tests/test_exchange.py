@@ -4,11 +4,11 @@ import pytest
 
 from shelftide.plans.analysis import hourly_analysis_job
 from shelftide.sources.brokers import from_kafka_rows, to_kafka_rows
-from shelftide.sources.databases import FolderDatabase, SqlDatabase
+from shelftide.sources.databases import SqlDatabase
 from shelftide.sources.schemas import ALERTS_TOPIC, PRIORITIES_TOPIC
 from shelftide.sources.store import Store
 from shelftide.streaming import database_and_broker_exchange
-from shelftide.streaming.exchange import RECEIVED, sync_tables
+from shelftide.streaming.exchange import send_queued, sync_tables
 from tests.support.awkward import awkward_tables
 from tests.support.compare import records, tuples
 from tests.support.exports import at, message
@@ -31,12 +31,10 @@ def test_awkward_rows_come_back_from_a_sql_database_unchanged(spark, export, tar
         assert database.read(table).rdd.getNumPartitions() == 3
 
 
-@pytest.mark.parametrize("kind", ["sql", "folder"])
-def test_the_later_change_of_a_row_wins_on_both_sides(spark, export, target, database, kind):
+def test_the_later_change_of_a_row_wins_on_both_sides(spark, export, target, database):
     def products(*rows):
         return export(products=[{"id": n, "name": name, "updated_at": at(t), **more} for n, name, t, more in rows])
 
-    database = database if kind == "sql" else FolderDatabase(spark, f"{target}-database")
     theirs = products((1, "stale", 0, {}), (2, "renamed there", 2, {}), (3, "only there", 0, {}), (5, "gone", 0, {}))
     sync_tables(Store.for_job(spark, theirs, None), database, ["products"])
     deletion = {"deleted_at": at(1)}
@@ -49,26 +47,37 @@ def test_the_later_change_of_a_row_wins_on_both_sides(spark, export, target, dat
     assert records(database.read("products")) == records(store.read("products"))
 
 
-def test_an_exchange_resumes_and_relays_what_jobs_have_queued(spark, export, target):
+def test_an_exchange_reports_what_moved_and_needs_a_partner(spark, export, target, database):
+    source = export(users=[{"id": 1}, {"id": 2}])
+    assert tuples(database_and_broker_exchange(spark, source, target, database.url)) == [("users", "out", 2)]
+    with pytest.raises(ValueError, match="database_url"):
+        database_and_broker_exchange(spark, source, target)
+
+
+def test_only_what_jobs_have_queued_is_sent_and_only_once(spark, export, target):
     source = export(
         products=[{"id": 1, "favorite_count": 500, "is_active": True}],
-        topic_messages=[message(n, ALERTS_TOPIC, {"user_id": n}) for n in (0, 1, 1)],
+        topic_messages=[message(0, ALERTS_TOPIC, {"user_id": 1})],
     )
-    database_and_broker_exchange(spark, source, target)
-    source.add(topic_messages=[message(n, ALERTS_TOPIC, {"user_id": n}) for n in (1, 2)])
     hourly_analysis_job(spark, source, target)
-    assert tuples(database_and_broker_exchange(spark, source, target)) == [
-        ("table", "products", 1, 1, True),
-        ("topic", PRIORITIES_TOPIC, 1, 1, True),
-        ("topic", ALERTS_TOPIC, 3, 3, True),
-    ]
-    offsets = tuples(Store(spark, target).read(RECEIVED), "topic", "msg_offset")
-    assert offsets == [(PRIORITIES_TOPIC, 0), *((ALERTS_TOPIC, n) for n in range(3))]
+    sent = []
+    for _ in range(2):
+        send_queued(Store.for_job(spark, source, target), lambda records: sent.extend(tuples(records, "topic")))
+    assert sent == [(PRIORITIES_TOPIC,)]
 
 
-def test_kafka_rows_become_messages_with_unique_offsets_and_back(spark):
+def test_kafka_rows_become_messages_with_unique_offsets(spark):
     columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
     sent_at = at(0).replace(tzinfo=timezone.utc)
-    messages = from_kafka_rows(frame(spark, columns, [(b"k", "é".encode(), "t", n, 5, sent_at) for n in (0, 1)]))
+    rows = frame(spark, columns, [(b"k", "é".encode(), "t", n, 5, sent_at) for n in (0, 1)])
+    messages = from_kafka_rows(rows.selectExpr("*", "CAST(NULL AS array<struct<key:string, value:binary>>) AS headers"))
     assert tuples(messages) == [(5, "t", "k", "é", at(0)), (2**48 + 5, "t", "k", "é", at(0))]
-    assert records(to_kafka_rows(messages)) == [{"topic": "t", "key": "k", "value": "é"}] * 2
+
+
+def test_records_of_one_key_reach_kafka_in_order_and_keep_their_time(spark):
+    queued = [("t", f"k{n % 2}", str(n), at(seconds=n / 1000)) for n in range(40)]
+    columns = "topic string, msg_key string, payload string, published_at timestamp_ntz"
+    sent = to_kafka_rows(frame(spark, columns, queued[::-1]).repartition(5))
+    order = "0 AS partition", "monotonically_increasing_id() AS offset", "current_timestamp() AS timestamp"
+    received = [row[1:] for row in tuples(from_kafka_rows(sent.selectExpr("*", *order)))]
+    assert sorted(received, key=lambda row: row[1]) == queued[::2] + queued[1::2]

@@ -7,11 +7,13 @@ import pytest
 from shelftide.plans import maintenance
 from shelftide.plans.maintenance.archive import Archive
 from shelftide.plans.maintenance.migration import BrokenKeys
-from shelftide.sources.schemas import ENTITIES, EXPORTED
+from shelftide.sources.schemas import ALERTS_TOPIC, ENTITIES, EXPORTED, UPDATES_TOPIC
 from shelftide.sources.store import Store
 from tests.support.awkward import awkward_tables
 from tests.support.compare import records, tuples
-from tests.support.exports import at, price_change
+from tests.support.exports import LONG_AGO, at, message, price_change, request
+from tests.support.failures import stopping_at_commit
+from tests.support.frames import final_plan
 
 
 def test_migration_copies_every_value_and_a_rerun_keeps_the_data(spark, export, target):
@@ -53,3 +55,58 @@ def test_a_late_row_joins_its_own_day_and_touches_no_other(spark, export, target
     assert before <= files() and [file.parent.name for file in files() - before] == ["change_date=2025-06-21"]
     archived = Archive(spark, target).read("price").drop("change_date")
     assert records(archived) == records(Store(spark, source).read("price_histories"))
+
+
+def test_compaction_merges_files_and_drops_superseded_rows_without_changing_a_table(spark, export, target):
+    store = Store.for_job(spark, export(users=[{"id": 1}, {"id": 2, "deleted_at": LONG_AGO}]), target)
+    for run in range(6):
+        change, user = price_change(run, -5, at(8 * run)), {"id": 1, "email": f"{run}"}
+        news = Store(spark, export(price_histories=[change], users=[user]))
+        store.commit(append={"price_histories": news.read("price_histories")}, change={"users": news.read("users")})
+    before = {table: records(store.read(table)) for table in store.owned()}
+    with stopping_at_commit(target):
+        maintenance.store_compaction(spark, target)
+
+    assert tuples(maintenance.store_compaction(spark, target)) == [("price_histories", 7, 2), ("users", 7, 1)]
+    store = Store(spark, target)
+    assert {table: records(store.read(table)) for table in before} == before
+    assert spark.read.parquet(*store.read("users").inputFiles()).count() == 2
+    second_day = store.read("price_histories", day=at(24).date())
+    assert tuples(second_day, "id") == [(3,), (4,), (5,)]
+    assert "PartitionFilters: [isnotnull(day" in final_plan(second_day)
+
+    files = sorted(Path(target).rglob("*.parquet"))
+    maintenance.store_compaction(spark, target)
+    assert sorted(Path(target).rglob("*.parquet")) == files
+
+
+def test_erasure_leaves_no_row_of_a_closed_account_in_any_file(spark, export, target):
+    def alert(offset, key, payload):
+        return message(offset, ALERTS_TOPIC, payload) | {"msg_key": key}
+
+    source = export(
+        users=[{"id": 1, "deleted_at": LONG_AGO}, {"id": 2}, {"id": 3, "deleted_at": at(0)}],
+        user_favorites=[{"id": n, "user_id": n, "product_id": 1, "deleted_at": LONG_AGO} for n in (1, 2, 9)],
+        notifications=[{"id": n, "user_id": n, "product_id": 1} for n in (1, 2)],
+        api_requests=[request(n, "mark_read", notification_id=1, user_id=user) for n, user in enumerate([None, 1, 2])],
+        topic_messages=[
+            *[alert(0, None, {"user_id": 1})] * 2,
+            alert(1, "price-drop-1-5", "{broken"),
+            alert(2, "price-drop-1-5", {"user_id": 2}),
+            alert(3, "price-drop-01-5", {}),
+            message(0, UPDATES_TOPIC, {"user_id": 1}),
+        ],
+    )
+    with stopping_at_commit(target):
+        maintenance.user_erasure_job(spark, source, target)
+    for _ in range(2):
+        receipts = maintenance.user_erasure_job(spark, source, target)
+        assert tuples(receipts) == [(1, LONG_AGO, 1, 1, 2, 3), (3, at(0), 0, 0, 0, 0)]
+    left = {"users": {2}, "user_favorites": {2, 9}, "notifications": {2}, "api_requests": {2}}
+    for table, ids in (left | {"topic_messages": {0, 2, 3}}).items():
+        assert {row[0] for row in spark.read.parquet(f"{target}/{table}/*").collect()} == ids
+    assert Store(spark, target).read("topic_messages").count() == 3
+
+    source.add(users=[{"id": 9, "deleted_at": at(1)}])
+    with pytest.raises(FileExistsError, match="new store"):
+        maintenance.user_erasure_job(spark, source, target)

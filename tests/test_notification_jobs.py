@@ -72,3 +72,16 @@ def test_fans_of_a_brand_get_one_notice_a_day_about_its_new_products(spark, expo
         (7, at(2), "New from a brand you follow: Lamp and 1 more"),
         (7, at(31), "New from a brand you follow: Sofa"),
     ]
+
+
+def test_upkeep_writes_only_the_rows_it_changes_and_sees_those_added_since(spark, export, target):
+    source = export(
+        notifications=[notification(0, LONG_AGO), *(notification(n, at(0)) for n in range(1, 50))],
+        api_requests=[request(1, "mark_read", notification_id=1)],
+    )
+    notifications.notification_read_job(spark, source, target)
+    notifications.notification_cleanup_job(spark, source, target)
+    source.add(notifications=[notification(50, LONG_AGO)])
+    outcomes = notifications.notification_cleanup_job(spark, source, target).where("outcome != 'kept'")
+    assert tuples(outcomes, "notification_id", "outcome") == [(0, "already_deleted"), (50, "expired")]
+    assert tuples(spark.read.parquet(f"{target}/notifications/*"), "id") == [(0,), (1,), (50,)]

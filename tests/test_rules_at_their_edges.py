@@ -101,11 +101,13 @@ def test_back_in_stock_means_from_exactly_zero_but_a_stockout_includes_less(spar
 def test_the_wait_for_a_retry_doubles_and_a_success_ends_it(spark, export):
     statuses = {"recovered": [500, 200], "flaky": [404, 404, 200, 404, None], "gone": [404] * 12}
     fetches = [(name, hour, status) for name in statuses for hour, status in enumerate(statuses[name])]
-    log = [response(n, None, at(hour), status=code, target_id=name) for n, (name, hour, code) in enumerate(fetches)]
+    log = [response(n, {"id": name}, at(h), status=code, target_id=name) for n, (name, h, code) in enumerate(fetches)]
+    log.append(response(99, "<html>", at(0), target_id="unreadable"))
     queue = crawl.crawl_retry_queue(spark, export(crawl_responses=log + log))
-    assert tuples(queue, "target_id", "failures", "is_gone", "retry_at") == [
+    assert tuples(queue, "target_id", "failures", "is_gone", "next_try_at") == [
         ("flaky", 2, False, at(4) + timedelta(minutes=10)),
         ("gone", 12, True, at(11 + 24)),
+        ("unreadable", 1, False, at(0) + timedelta(minutes=5)),
     ]
 
 

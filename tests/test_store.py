@@ -10,6 +10,7 @@ from shelftide.sources import keyed
 from shelftide.sources.keyed import KeyedTable
 from shelftide.sources.scratch import materialize, materialize_all, scratch_path, short_lived_scratch
 from shelftide.sources.store import CommitConflict, Store
+from shelftide.streaming.runner import Stream
 from tests.support.compare import tuples
 from tests.support.frames import frame
 
@@ -75,6 +76,35 @@ def test_rows_count_as_read_only_once_the_reader_commits(spark, store):
     assert resumed.unread("notes", "reader") is None
 
 
+def test_a_reader_gets_each_row_once_across_compactions(spark, store):
+    store.commit(append={"notes": spark.range(1)})
+    store.unread("notes", "reader")
+    for number in (1, 2, 3):
+        store.commit(append={"notes": spark.range(number, number + 1)})
+        if number < 3:
+            store.compact("notes")
+            store.commit()
+    assert ids(store.reopen().unread("notes", "reader")) == [1, 2, 3]
+
+
+def test_a_change_supersedes_rows_and_the_export_may_grow_before_and_after_a_rewrite(spark, export, target):
+    def emails(*rows):
+        return frame(spark, "id bigint, email string", rows)
+
+    source = export(users=[{"id": 1, "email": "old"}, {"id": 2, "email": "kept"}])
+    store = Store.for_job(spark, source, target)
+    store.commit(change={"users": emails((1, "changed"), (3, "new"))})
+    store.commit(change={"users": emails((1, "changed again"))})
+    source.add(users=[{"id": 4, "email": "early"}])
+    store.compact("users")
+    assert store.highest_id("users") == 4
+    store.commit()
+    source.add(users=[{"id": 5, "email": "late"}])
+    found = dict(tuples(store.reopen().read("users"), "id", "email"))
+    assert found == {1: "changed again", 2: "kept", 3: "new", 4: "early", 5: "late"}
+    assert store.reopen().highest_id("users") == 5
+
+
 def test_the_highest_id_covers_dangling_keys_and_later_rows(spark, store):
     assert store.highest_id("users") == 9
     store.commit(append={"users": spark.range(20, 21)})
@@ -93,7 +123,7 @@ def test_a_job_can_start_without_entities_but_not_without_its_log(spark, tmp_pat
     spark.range(1).write.parquet(str(tmp_path / "users.parquet"))
     first_run = Store.for_job(spark, str(tmp_path), target)
     assert first_run.read("products").isEmpty()
-    for reading in (first_run.read, first_run.stream):
+    for reading in (first_run.read, Stream(first_run, "reading").table):
         with pytest.raises(FileNotFoundError, match="crawl_responses"):
             reading("crawl_responses")
 
@@ -108,7 +138,7 @@ def test_a_store_keeps_the_tables_of_earlier_sources(spark, store, tmp_path, tar
 
 
 def test_a_keyed_table_shows_the_last_value_across_rewrites(spark, store, monkeypatch):
-    monkeypatch.setattr(keyed, "_REVISIONS_PER_REWRITE", 2)
+    monkeypatch.setattr(keyed, "_UPDATES_PER_REWRITE", 2)
     table, expected = KeyedTable("levels", ["key"]), {}
     for value, keys in enumerate(["abc", "a", "bd", "a", "e"]):
         table.update(store, frame(spark, "key string, value int", [(key, -value) for key in keys]))

@@ -8,20 +8,23 @@ from time import monotonic, sleep
 import pytest
 
 from shelftide import streaming
+from shelftide.plans import crawl, maintenance
+from shelftide.sources.arrivals import OVERTAKEN, late_table
 from shelftide.sources.schemas import ALERTS_TOPIC, PAYLOADS, PRIORITIES_TOPIC, UPDATES_TOPIC
 from shelftide.sources.store import Store
-from shelftide.streaming import alerts, changes, messages
-from shelftide.streaming.runner import Feed, run_stream
+from shelftide.streaming import alerts, chain, changes, messages
+from shelftide.streaming.runner import Feed, Stream
 from tests.support.awkward import awkward_tables
 from tests.support.background import start_selected
 from tests.support.compare import assert_matches_sql, tuples
-from tests.support.exports import Export, at, message, price_change, response
+from tests.support.exports import Export, at, message, price_change, request, response
 from tests.support.failures import stopping_at_commit
 
 TIME_ORDER = {
     "crawl_responses": itemgetter("fetched_at", "fetch_id"),
     "topic_messages": itemgetter("published_at", "msg_offset"),
     "price_histories": itemgetter("created_at", "id"),
+    "api_requests": itemgetter("received_at", "request_id"),
 }
 NEED_TIME_ORDER = {
     "price_drop_alert_job": ["topic_messages"],
@@ -37,6 +40,16 @@ TAKE_ANY_ORDER = {
     "stream_daily_trends": ["price_histories", "stock_histories"],
     "stream_anomaly_windows": ["price_histories", "stock_histories"],
 }
+ONE_FOLLOWED_PRODUCT = {
+    "products": [{"id": 1}],
+    "variants": [{"id": 1, "product_id": 1, "price": 100.0, "stock_count": 0}],
+    "users": [{"id": 7}, {"id": 8}],
+    "user_favorites": [{"id": 1, "user_id": 7, "product_id": 1}],
+}
+
+
+def priced(hour, price):
+    return response(hour, {"id": "p1", "name": "Lamp", "variants": [{"id": "v1", "price": price}]})
 
 
 def cut_into_arrivals(tables, name):
@@ -74,6 +87,30 @@ def test_cuts_and_restarts_do_not_change_the_result(run_with_stops, name):
     run_with_stops(name=name)
 
 
+@pytest.fixture(scope="module")
+def run_file_by_file(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("unsorted")
+
+    def run(name):
+        tables = awkward_tables(8)
+        streamed = {table: tables.pop(table) for table in NEED_TIME_ORDER.get(name, ["crawl_responses"])}
+        first, *others = ({table: rows[part::3] for table, rows in streamed.items()} for part in range(3))
+        source, target = Export.create(folder / name / "source", **tables, **first), str(folder / name / "store")
+        for files in others:
+            source.add(**files)
+        job = getattr(streaming, name)
+        with stopping_at_commit(target, 2):
+            job(spark, source, target, Feed(batch_limit=1))
+        assert_matches_sql(job(spark, source, target, Feed(batch_limit=1)), source, name)
+
+    yield from start_selected(request, run)
+
+
+@pytest.mark.parametrize("name", [*NEED_TIME_ORDER, "personal_notification_job"])
+def test_a_limit_over_unsorted_files_does_not_change_the_result(run_file_by_file, name):
+    run_file_by_file(name=name)
+
+
 def test_a_stream_that_has_had_no_file_yet_has_an_empty_result(spark, tmp_path):
     (tmp_path / "topic_messages.parquet").mkdir()
     assert streaming.stream_current_priorities(spark, str(tmp_path)).isEmpty()
@@ -88,11 +125,12 @@ def test_a_batch_that_loses_a_table_to_another_job_is_done_again(spark, export,
         if rivals:
             rivals.pop().commit(append={"notes": spark.range(7, 8)})
 
-    finished = run_stream(store, "noting", Feed().table(store, "users"), note_users, Feed())
+    stream = Stream(store, "noting")
+    finished = stream.run(stream.table("users"), note_users)
     assert tuples(finished.read("notes")) == [(1,), (7,)]
 
 
-def test_a_stream_with_an_interval_picks_up_files_while_it_runs(spark, export, target):
+def test_a_stream_with_an_interval_picks_up_files_and_commits_while_it_runs(spark, export, target):
     def wait_for_batch(number):
         deadline = monotonic() + 120
         while Store(spark, target).mark(f"{messages.CURRENT_PRIORITIES.name} batch") != number:
@@ -106,10 +144,14 @@ def test_a_stream_with_an_interval_picks_up_files_while_it_runs(spark, export, t
             wait_for_batch(0)
             source.add(topic_messages=[message(1, PRIORITIES_TOPIC, {"product_id": "p1", "priority": 9})])
             wait_for_batch(1)
+            record = message(2, PRIORITIES_TOPIC, {"product_id": "p2", "priority": 3})
+            queued = Store(spark, export(topic_messages=[record])).read("topic_messages")
+            Store(spark, target).commit(append={PRIORITIES_TOPIC: queued})
+            wait_for_batch(2)
         finally:
             for query in spark.streams.active:
                 query.stop()
-    assert tuples(running.result(), "priority", "tier") == [(9, "high")]
+    assert tuples(running.result(), "priority", "tier") == [(3, "regular"), (9, "high")]
 
 
 def test_a_sighting_that_comes_too_late_is_set_aside(spark, export, target):
@@ -161,10 +203,73 @@ def test_readable_messages_land_in_a_typed_table_per_topic(spark, export, target
     assert tuples(store.read(messages.decoded_table(UPDATES_TOPIC)), "external_id", "last_updated") == [("p2", at(0))]
 
 
-def test_with_a_limit_on_lateness_closed_windows_stay_closed(spark, export, target):
-    source = export(price_histories=[price_change(1, -40, at(0)), price_change(2, -40, at(240))])
-    streaming.stream_anomaly_windows(spark, source, target, max_lateness="1 day")
-    source.add(price_histories=[price_change(3, -90, at(0)), price_change(4, -50, at(240))])
-    windows = streaming.stream_anomaly_windows(spark, source, target, max_lateness="1 day")
-    expected = [(at(hour), 1, -40) for hour in range(24)] + [(at(240 + hour), 2, -50) for hour in range(24)]
+def test_an_anomaly_counts_however_late_it_comes(spark, export, target):
+    source = export(price_histories=[price_change(1, -40, at(0)), price_change(2, -40, at(2400))])
+    streaming.stream_anomaly_windows(spark, source, target)
+    source.add(price_histories=[price_change(3, -90, at(0))])
+    windows = streaming.stream_anomaly_windows(spark, source, target)
+    expected = [(at(hour), 2, -90) for hour in range(24)] + [(at(2400 + hour), 1, -40) for hour in range(24)]
     assert tuples(windows, "window_end", "anomaly_count", "extreme") == expected
+
+
+@pytest.mark.parametrize(
+    "name, step, row_id",
+    [
+        ("price_drop_alert_job", "update_alerts_updates", "id"),
+        ("stream_custom_alerts", "custom_alerts_updates", "id"),
+        ("stream_drop_cooldown", "drop_alerts_changes", "history_id"),
+        ("stream_unannounced_changes", "announceable_changes", "history_id"),
+    ],
+)
+def test_a_row_that_comes_after_its_time_is_recorded_but_a_copy_is_not(spark, export, target, name, step, row_id):
+    def rows_at(*hours):
+        updates = [message(hour, UPDATES_TOPIC, {"external_id": "p1"}) for hour in hours]
+        return {"topic_messages": updates, "price_histories": [price_change(hour, -50, at(hour)) for hour in hours]}
+
+    source = export(**ONE_FOLLOWED_PRODUCT, **rows_at(0, 60))
+    getattr(streaming, name)(spark, source, target)
+    source.add(**rows_at(30, 90))
+    source.add(topic_messages=rows_at(0)["topic_messages"])
+    getattr(streaming, name)(spark, source, target)
+    assert tuples(Store(spark, target).read(late_table(step)), row_id, "reason") == [(30, OVERTAKEN)]
+
+
+def test_streams_consume_what_jobs_commit_across_stops_and_compaction(spark, export, target):
+    source = export(**ONE_FOLLOWED_PRODUCT, crawl_responses=[priced(1, 80)])
+    crawl.product_crawl_ingest(spark, source, target)
+    for job in (streaming.price_drop_alert_job, streaming.notification_ingest_job):
+        for after_publishing in (False, True):
+            with stopping_at_commit(target, after_publishing=after_publishing):
+                job(spark, target, target)
+
+    source.add(crawl_responses=[priced(30, 40)])
+    with stopping_at_commit(target):
+        crawl.product_crawl_ingest(spark, source, target)
+    crawl.product_crawl_ingest(spark, source, target)
+    maintenance.store_compaction(spark, target)
+    streaming.price_drop_alert_job(spark, target, target)
+    first = "Price drop alert: Lamp is now 80.00 (was 100.00, 20.0% discount)"
+    second = "Price drop alert: Lamp is now 40.00 (was 80.00, 50.0% discount)"
+    notified = streaming.notification_ingest_job(spark, target, target)
+    assert tuples(notified, "delivered_at", "message") == [(at(1), first), (at(30), second), (at(30), first)]
+    assert len(tuples(streaming.stream_daily_trends(spark, target), "change_date")) == 2
+
+
+def test_users_are_notified_by_the_alerts_they_have_at_the_time(spark, export, target):
+    def create(number, user, percent):
+        return request(number, "create_alert", user_id=user, product_id=1, discount_percent=percent)
+
+    source = export(**ONE_FOLLOWED_PRODUCT, api_requests=[create(0, 8, 40.0)], crawl_responses=[priced(1, 80)])
+    for commit in (2, 3):
+        with stopping_at_commit(target, commit, after_publishing=True):
+            streaming.personal_notification_job(spark, source, target)
+    delete = request(2, "delete_alert", user_id=7, product_id=1)
+    source.add(api_requests=[delete, create(-1, 7, 90.0)], crawl_responses=[priced(30, 40), priced(0, 1)])
+    notified = streaming.personal_notification_job(spark, source, target)
+    assert tuples(notified, "fetch_id", "recency", "user_id", "threshold") == [(1, 1, 7, 10.0), (30, 1, 8, 40.0)]
+
+    store = Store(spark, target)
+    assert tuples(store.read("price_alerts"), "user_id", "discount_percent") == [(7, 90.0), (8, 40.0)]
+    assert tuples(store.read(chain.LATE_REQUESTS), "request_id") == [(-1,)]
+    assert tuples(store.read(late_table("personal_alerts_documents")), "fetch_id") == [(0,)]
+    assert store.read(ALERTS_TOPIC).count() == 2 and streaming.notification_ingest_job(spark, source, target).isEmpty()
