@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from shelftide.llm.frames import ascii_lower, attach, fits_broadcast, spare_name, whole_text
 from shelftide.sources.scratch import materialize
 
-# All of ASCII but letters and digits.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# All of ASCII but letters and digits. Java looks single characters up in a table, but tries ranges one by one.
+_SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 
 
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
