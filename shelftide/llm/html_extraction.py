@@ -5,9 +5,9 @@ Segmentation" (2009). Spark counts on labelled pages how often each kind of word
 the main content. A word scores that share, which is positive, and a tag its logarithm, which is
 negative. One linear scan then finds the stretch of a page with the highest sum.
 
-A kind is a tag's name, or for a word the link or block around it. On a page that marks its
-article or main part, it also says whether the token is inside that mark. Other pages are scored by
-the names alone.
+A kind is a tag's name, or for a word the link or block around it, and its place. On a page that
+marks its article or main part, the place is inside or outside that mark. On any other page it is
+the core, where the text is densest, or the margin. Labelled pages teach both kinds of place.
 """
 
 from collections import Counter
@@ -22,10 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.llm.frames import hash_sample, whole_text, with_fields
-from shelftide.llm.markup import INLINE, PROSE, UNMARKED, Token, tokenize
-
-_INSIDE, _OUTSIDE, _ANYWHERE = "inside", "outside", "anywhere"
-# A first guess at a share counts as this many labelled tokens.
+from shelftide.llm.markup import INLINE, PROSE, UNMARKED, Page, Token, read_page
+
+# First guesses at the share of content, by place: for words, for the tags of prose, and for links and layout.
+_GUESSES = {
+    "inside": (0.99, 0.99, 0.99),
+    "outside": (0.001, 0.001, 0.001),
+    "core": (0.95, 0.95, 0.5),
+    "margin": (0.15, 0.5, 0.01),
+}
+# A first guess counts as this many labelled tokens.
 _GUESS_TOKENS = 20
 # No single tag may outweigh a sentence.
 _LEAST_TAG_SHARE = 0.01
@@ -44,8 +50,11 @@ class TokenWeights:
     def of(self, kind: Kind) -> float:
         """The score of one word or tag."""
         is_word, name, place = kind
-        is_likely = name != "a" and (is_word or name in INLINE or name in PROSE)
-        guess = {_INSIDE: 0.99, _OUTSIDE: 0.001, _ANYWHERE: 0.8 if is_likely else 0.2}[place]
+        for_words, for_prose, guess = _GUESSES[place]
+        # Outside the core, a table cell is more likely a column of the layout than part of the prose.
+        is_prose = name in INLINE or name in PROSE and (name, place) != ("td", "margin")
+        if name != "a" and (is_word or is_prose):
+            guess = for_words if is_word else for_prose
         content, seen = self.counts.get(kind, (0, 0))
         share = (content + _GUESS_TOKENS * guess) / (seen + _GUESS_TOKENS)
         return share if is_word else log(max(share, _LEAST_TAG_SHARE))
@@ -59,7 +68,7 @@ def label_by_landmarks(pages: DataFrame, sample_pages: int = 5000) -> DataFrame:
 
     @F.arrow_udf("content_start long, content_end long")
     def regions(htmls: pa.Array) -> pa.Array:
-        return pa.array([_marked_region(tokenize(html.as_py())) for html in htmls], _REGION)
+        return pa.array([_marked_region(read_page(html.as_py()).tokens) for html in htmls], _REGION)
 
     sample = hash_sample(pages.select(whole_text("html").alias("html")), ["html"], sample_pages)
     spread = sample.repartition(pages.sparkSession.sparkContext.defaultParallelism)
@@ -91,8 +100,9 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights = TokenWeights())
         for htmls in batches:
             texts = []
             for html in htmls:
-                tokens = tokenize(html.as_py())
-                texts.append(_render(tokens, *best_stretch([weigh(kind) * count for kind, count in _kinds(tokens)])))
+                page = read_page(html.as_py())
+                scores = [weigh(kind) * count for kind, count in _kinds(page, _clearest_landmark(page.tokens))]
+                texts.append(_render(page.tokens, *best_stretch(scores)))
             yield pa.array(texts, pa.string())
 
     return with_fields(pages, F.struct(main_texts(whole_text("html")).alias("text")))
@@ -110,11 +120,17 @@ def best_stretch(scores: Sequence[float]) -> tuple[int, int]:
     return best
 
 
-def _kinds(tokens: list[Token]) -> Iterator[tuple[Kind, int]]:
-    """Each token's kind, and how many words or tags it is."""
-    clearest = max((token.landmark for token in tokens), default=UNMARKED)
-    for name, text, _, landmark, _ in tokens:
-        place = _ANYWHERE if clearest == UNMARKED else _INSIDE if landmark == clearest else _OUTSIDE
+def _clearest_landmark(tokens: list[Token]) -> int:
+    return max((token.landmark for token in tokens), default=UNMARKED)
+
+
+def _kinds(page: Page, mark: int) -> Iterator[tuple[Kind, int]]:
+    """Each token's kind, given which landmark counts as the mark, and how many words or tags it is."""
+    for position, (name, text, _, landmark, _) in enumerate(page.tokens):
+        if mark == UNMARKED:
+            place = "core" if position in page.core else "margin"
+        else:
+            place = "inside" if landmark == mark else "outside"
         yield (text is not None, name, place), 1 if text is None else _word_count(text)
 
 
@@ -125,7 +141,7 @@ def _word_count(text: str) -> int:
 
 
 def _marked_region(tokens: list[Token]) -> tuple[int | None, int | None]:
-    clearest = max((token.landmark for token in tokens), default=UNMARKED)
+    clearest = _clearest_landmark(tokens)
     if clearest == UNMARKED:
         return None, None
     runs = [list(run) for landmark, run in groupby(tokens, lambda token: token.landmark) if landmark == clearest]
@@ -136,12 +152,12 @@ def _marked_region(tokens: list[Token]) -> tuple[int | None, int | None]:
 def _count_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     content, seen = Counter(), Counter()
     for batch in batches:
-        for page in batch.to_pylist():
-            tokens = tokenize(page["html"])
-            for token, (kind, count) in zip(tokens, _kinds(tokens), strict=True):
-                for counted in {kind, (*kind[:2], _ANYWHERE)}:
-                    seen[counted] += count
-                    content[counted] += count * (page["content_start"] <= token.offset < page["content_end"])
+        for row in batch.to_pylist():
+            page = read_page(row["html"])
+            for mark in {UNMARKED, _clearest_landmark(page.tokens)}:
+                for token, (kind, count) in zip(page.tokens, _kinds(page, mark), strict=True):
+                    seen[kind] += count
+                    content[kind] += count * (row["content_start"] <= token.offset < row["content_end"])
     if seen:
         columns = zip(*((*kind, content[kind], seen[kind]) for kind in seen))
         yield pa.record_batch([pa.array(column) for column in columns], ["is_word", "name", "place", "content", "seen"])

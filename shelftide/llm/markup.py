@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
@@ -22,6 +23,8 @@ FURNITURE, OTHER = "furniture", "other"
 # How clearly the markup says that something is the main content.
 UNMARKED, IN_MAIN, IN_ARTICLE = range(3)
 
+_BOXES = LAYOUT | {"td"}
+_OUTER_SHARE = 0.6
 # Elements without content or end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # For elements whose end tag may be left out, the start tags that end them.
@@ -66,25 +69,58 @@ class Token(NamedTuple):
     ends_block: bool
 
 
+class Page(NamedTuple):
+    """The tokens of a page, and the positions of its ``core``.
+
+    That is the element whose own blocks hold the most text, with its siblings of the same start
+    tag and at least half as much: the sections of one piece.
+    """
+
+    tokens: list[Token]
+    core: range
+
+
+@dataclass(slots=True)
+class _Box:
+    """An element that can hold blocks: the tokens within it, and how much text its own blocks have."""
+
+    outer: "_Box | None"
+    tag: str
+    start: int
+    end: int | None = None
+    weight: float = 0
+
+
 class _Element(NamedTuple):
     name: str
+    box: _Box
     holder: str
     landmark: int
     is_furniture: bool
 
 
-def tokenize(html: str) -> list[Token]:
-    """The tokens of a page. Comments, scripts and styles leave none, and an element of furniture leaves one tag."""
+def read_page(html: str) -> Page:
+    """Comments, scripts and styles leave no token, and an element of furniture leaves one tag."""
     tokens: list[Token] = []
-    stack, depths, position = [_Element("", "body", UNMARKED, False)], Counter(), 0
+    boxes, depths, position = [_Box(None, "", 0)], Counter(), 0
+    stack = [_Element("", boxes[0], "body", UNMARKED, False)]
 
     def add_text(end: int) -> None:
-        if end > position and not stack[-1].is_furniture:
-            tokens.append(Token(stack[-1].holder, unescape(html[position:end]), position, stack[-1].landmark, False))
+        _, box, holder, landmark, is_furniture = stack[-1]
+        if end > position and not is_furniture:
+            tokens.append(Token(holder, unescape(html[position:end]), position, landmark, False))
+            size = 0 if holder == "a" else len(tokens[-1].text.strip())
+            box.weight += size
+            # Text that stands directly in a box may just as well be one paragraph of the box around it.
+            if holder in _BOXES and box.outer:
+                box.outer.weight += size * _OUTER_SHARE
 
     def close() -> str:
-        depths[stack[-1].name] -= 1
-        return stack.pop().name
+        closed = stack.pop()
+        depths[closed.name] -= 1
+        if closed.box is not stack[-1].box:
+            closed.box.end = len(tokens)
+        return closed.name
 
     for match in _MARKUP.finditer(html):
         add_text(match.start())
@@ -103,7 +139,10 @@ def tokenize(html: str) -> list[Token]:
             while name in _ENDED_BY.get(stack[-1].name, ()):
                 close()
             outer = stack[-1]
-            is_silent, element = outer.is_furniture, _open(name, attributes, outer)
+            if name in _BOXES:
+                boxes.append(_Box(outer.box, match[0], len(tokens) + 1))
+            element = _open(name, attributes, outer, boxes[-1] if name in _BOXES else outer.box)
+            is_silent = outer.is_furniture
             kind = FURNITURE if element.is_furniture else known
             if name not in _VOID and not (known == OTHER and attributes.endswith("/")):
                 stack.append(element)
@@ -112,19 +151,21 @@ def tokenize(html: str) -> list[Token]:
             ends_block = name in PROSE or name in LAYOUT or name in _ENDED_BY["p"]
             tokens.append(Token(kind, None, match.start(), outer.landmark, ends_block))
     add_text(len(html))
-    return tokens
+    best = max(boxes, key=lambda box: box.weight)
+    core = [box for box in boxes if box.outer is best.outer and box.tag == best.tag and 2 * box.weight >= best.weight]
+    return Page(tokens, range(core[0].start, len(tokens) if core[-1].end is None else core[-1].end))
 
 
-def _open(name: str, attributes: str, outer: _Element) -> _Element:
+def _open(name: str, attributes: str, outer: _Element, box: _Box) -> _Element:
     values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())} if attributes else {}
     landmark = outer.landmark
     if name == "article" or values.get("itemprop") == "articlebody":
         landmark = IN_ARTICLE
     elif name == "main" or values.get("role") == "main":
         # A page has one main part, so whatever is wrapped around it was no furniture after all.
-        return _Element(name, "main", max(landmark, IN_MAIN), False)
+        return _Element(name, box, "main", max(landmark, IN_MAIN), False)
     holder = name if outer.holder != "a" and (name == "a" or name in PROSE or name in LAYOUT) else outer.holder
-    return _Element(name, holder, landmark, outer.is_furniture or _is_furniture(name, values, outer.landmark))
+    return _Element(name, box, holder, landmark, outer.is_furniture or _is_furniture(name, values, outer.landmark))
 
 
 def _is_furniture(name: str, values: dict[str, str], landmark: int) -> bool:

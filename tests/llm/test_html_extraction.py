@@ -37,6 +37,14 @@ PAGES = {
         f"<aside>{ASIDE}</aside><p>{SECOND} <a href=x>link</a></p></div>"
         f"<div class=comments><article><p>{ASIDE}</article></div><div>{MENU}<div>© Someone</div></div></div>"
     ): f"Title\n\n{FIRST} link\n\n{SECOND} link",
+    (
+        f"<div class=a><p>{ASIDE}</p></div><div class=b>{MENU}</div>"
+        f"<div class=c><div class=d><h1>Title</h1><p>{FIRST}<p>{SECOND}<p>End.</div><div class=e><p>{ASIDE}</div></div>"
+        f"<div class=f><h3>3 remarks</h3>{f'<div><b>Name</b><p>{ASIDE}</div>' * 3}</div><div>{ASIDE}</div>"
+    ): f"Title\n\n{FIRST}\n\n{SECOND}\n\nEnd.",
+    f"<table><tr><td>{MENU}<td>{FIRST}<br><br>{SECOND}<td>{ASIDE}</table>": f"{FIRST}\n\n{SECOND}",
+    f"{MENU}<div>{f'<div>{SECOND}</div>' * 3}</div><div><p>{ASIDE}</div>": "\n\n".join([SECOND] * 3),
+    f"<div><p>{ASIDE}</div>" + f"<section>{f'<p>{FIRST}' * 3}</section>" * 2: "\n\n".join([FIRST] * 6),
     "<article>" + "<div>" * 20_000 + "<p>deep" * 20_000: "\n\n".join(["deep"] * 20_000),
 }
 
@@ -78,8 +86,8 @@ def test_labels_decide_what_counts_as_content(spark):
 
 def test_words_always_score_positive_and_tags_negative():
     for counts in [(0, 10**9), (10**9, 10**9)]:
-        weights = TokenWeights({(is_word, "p", "anywhere"): counts for is_word in (True, False)})
-        assert weights.of((False, "p", "anywhere")) < 0 < weights.of((True, "p", "anywhere"))
+        weights = TokenWeights({(is_word, "p", "core"): counts for is_word in (True, False)})
+        assert weights.of((False, "p", "core")) < 0 < weights.of((True, "p", "core"))
 
 
 def test_the_scan_finds_the_highest_sum_and_the_first_of_equals():
