@@ -88,8 +88,8 @@ class Cells:
 def _range_join(nodes: DataFrame, min_cosine: float, cell_rows: int, max_pivots: int) -> DataFrame:
     """Rows that say: ``source`` has this many ``neighbors`` in some block, and is connected with ``target``."""
     points = nodes.selectExpr("node", "copies", "embedding", "size(embedding) AS width", "hash(digest) AS salt")
-    drawn = hash_sample(points, ["salt"], min(max(ceil(nodes.count() / cell_rows), 1), max_pivots)).collect()
-    sample = [_directions(np.array([row.embedding], float)) for row in drawn]
+    drawn = hash_sample(points, ["salt"], min(max(ceil(nodes.count() / cell_rows), 1), max_pivots))
+    sample = [_directions(np.array([row.embedding], float)) for row in drawn.collect()]
     pivots = np.vstack([_fitted(pivot, sample[0].shape[1]) for pivot in sample]) if sample else np.ones((1, 1))
     cells = Cells(pivots, sqrt(max(2 - 2 * min_cosine, 0)))
 

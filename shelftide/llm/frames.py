@@ -35,9 +35,14 @@ def draw(*values: Column | str) -> Column:
 
 
 def hash_sample(rows: DataFrame, by: Sequence[str], size: int) -> DataFrame:
-    """At most ``size`` rows: those with the lowest :func:`draw`. Only about twice as many leave their tasks."""
-    share = 2 * size / max(rows.count(), 1)
-    return rows.where(draw(*by) < share).orderBy(draw(*by)).limit(size)
+    """One row for each of the ``size`` distinct values of some columns that have the lowest :func:`draw`.
+
+    Only their draws are ranked, so the rows themselves never meet in one task.
+    """
+    draws = rows.select(draw(*by).alias("draw"))
+    share = 2 * size / max(draws.agg(F.approx_count_distinct("draw")).first()[0], 1)
+    lowest = draws.where(F.col("draw") < share).distinct().orderBy("draw").limit(size)
+    return rows.where(draw(*by) <= lowest.agg(F.max("draw")).first()[0]).dropDuplicates(list(by))
 
 
 def spare_name(rows: DataFrame, name: str) -> str:

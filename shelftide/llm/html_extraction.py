@@ -71,8 +71,7 @@ def label_by_landmarks(pages: DataFrame, sample_pages: int = 5000) -> DataFrame:
         return pa.array([_marked_region(read_page(html.as_py()).tokens) for html in htmls], _REGION)
 
     sample = hash_sample(pages.select(whole_text("html").alias("html")), ["html"], sample_pages)
-    spread = sample.repartition(pages.sparkSession.sparkContext.defaultParallelism)
-    return with_fields(spread, regions("html")).where("content_start IS NOT NULL")
+    return with_fields(sample, regions("html")).where("content_start IS NOT NULL")
 
 
 def learn_token_weights(labelled: DataFrame) -> TokenWeights:
