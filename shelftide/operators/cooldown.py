@@ -19,7 +19,7 @@ from shelftide.session import hot_key_rows, side_by_side
 from shelftide.sources.scratch import materialize
 
 # A key is folded once per start. A step of a fold over bare times costs a small fraction of a row in a window.
-_FOLD_STEPS_PER_ROW = 50
+FOLD_STEPS_PER_ROW = 50
 
 
 def admitted_times(times: DataFrame, key: Sequence[str], gap: Column, starts: DataFrame | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def admitted_times(times: DataFrame, key: Sequence[str], gap: Column, starts: Da
     else:
         rows, folds, origins = union_all([times, starts]), F.count("since"), F.collect_list("since")
 
-    is_crowded = F.count("at").cast("double") * folds > hot_key_rows(times.sparkSession) * _FOLD_STEPS_PER_ROW
+    is_crowded = F.count("at").cast("double") * folds > hot_key_rows(times.sparkSession) * FOLD_STEPS_PER_ROW
     crowded = materialize(rows.groupBy(*key).agg(is_crowded.alias("is_crowded")).where("is_crowded").select(*key))
     if crowded.isEmpty():
         return _by_folding(rows, origins, key, gap)

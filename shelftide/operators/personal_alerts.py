@@ -1,18 +1,19 @@
 """Alerts with users' own thresholds, which come and go, so that a user may need a cooldown of their own.
 
-Users who never changed a product's default alert share one cooldown. For the others, either the
-alerts or the updates of a product are mostly few, and matching them directly costs a bounded
-multiple of the input. A product that has many of both is never matched pair by pair. Instead every
-alert looks up its next matching update, once per firing, which is at most once a day.
+Users who never changed a product's default alert share one cooldown. Each of the others is one
+row that folds over the product's updates, so alerts are never paired with updates. That needs
+arrays of bounded size. For a product too busy for them, every alert instead looks up its next
+matching update, once per firing, which is at most once a day.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftide import rules
+from shelftide.functions.measures import is_true
 from shelftide.functions.times import just_after
 from shelftide.operators.alert_book import ALERT_AGE, PAIR
-from shelftide.operators.cooldown import admitted_times
+from shelftide.operators.cooldown import FOLD_STEPS_PER_ROW
 from shelftide.operators.drop_alerts import Inspection, cooldown
 from shelftide.operators.joins import fan_out, lookup, union_all
 from shelftide.operators.ranges import BLOCK, blocks_of_point, blocks_of_range
@@ -20,8 +21,9 @@ from shelftide.operators.timeline import Timeline, count_after, count_before, wi
 from shelftide.session import hot_key_rows, side_by_side
 from shelftide.sources.scratch import materialize
 
-# A product with more alerts and more updates than this is busy.
-_DIRECT_MATCHES_PER_ROW = 500
+# A product with more alerts than this is busy once its updates make it a hot key.
+_FEW_ALERTS = 500
+_TERMS = ("threshold", "armed_at", "removed_at")
 
 
 def personal_alerts(lifetimes: DataFrame, inspection: Inspection, last_firings: DataFrame | None = None) -> DataFrame:
@@ -55,32 +57,47 @@ def _under_shared_cooldown(alerts: DataFrame, inspection: Inspection) -> DataFra
 
 def _under_own_cooldown(alerts: DataFrame, inspection: Inspection) -> DataFrame:
     fired = _firing_times(alerts, inspection.updates.groupBy("product_id", "at").agg(F.max("deepest").alias("deepest")))
-    matching = lookup(alerts, fired.join(inspection.updates, ["product_id", "at"]), PAIR, "inner").where(_matches())
+    matching = lookup(alerts, fired.join(inspection.updates, ["product_id", "at"]), PAIR, "inner")
+    matching = matching.where(_matches(F.struct(*_TERMS), F.struct("at", "deepest")))
     first = F.min_by(F.struct("update_id", "seen", "threshold"), F.struct("update_id", *ALERT_AGE)).alias("first")
     firings = matching.groupBy(*PAIR, "at").agg(first).select(*PAIR, "at", "first.*")
     drops = lookup(firings, inspection.drops, ["product_id", "seen"], "inner")
     return drops.where("discount_percent >= threshold").drop("seen")
 
 
-def _matches() -> Column:
-    in_force = "(armed_at IS NULL OR armed_at <= at) AND (removed_at IS NULL OR removed_at > at)"
-    return F.expr(f"deepest >= threshold AND {in_force}")
+def _matches(alert: Column, update: Column) -> Column:
+    is_in_force = ~is_true(alert["armed_at"] > update["at"]) & ~is_true(alert["removed_at"] <= update["at"])
+    return (update["deepest"] >= alert["threshold"]) & is_in_force
 
 
 def _firing_times(alerts: DataFrame, updates: DataFrame) -> DataFrame:
-    limit = min(_DIRECT_MATCHES_PER_ROW, hot_key_rows(alerts.sparkSession))
-    smaller_side = F.least(F.count("threshold"), F.count("deepest")).alias("rows")
-    sizes = union_all([alerts, updates]).groupBy("product_id").agg(smaller_side)
-    busy = materialize(sizes.where(F.col("rows") > limit).select("product_id"))
-    if busy.isEmpty():
-        return _directly(alerts, updates)
-    stepped = _step_by_step(*(lookup(rows, busy, "product_id", "left_semi") for rows in (alerts, updates)))
-    return union_all([_directly(alerts, lookup(updates, busy, "product_id", "left_anti")), *stepped])
-
-
-def _directly(alerts: DataFrame, updates: DataFrame) -> DataFrame:
-    candidates = lookup(alerts, updates, "product_id", "inner").where(_matches()).select(*PAIR, "at")
-    return admitted_times(materialize(candidates.distinct()), PAIR, cooldown()).drop("since")
+    cheap = hot_key_rows(alerts.sparkSession)
+    by_user = union_all([alerts, updates]).groupBy(*PAIR)
+    by_user = by_user.agg(F.count("threshold").alias("alerts"), F.count("deepest").alias("updates"))
+    is_long = F.max("alerts").cast("double") * F.sum("updates") > cheap * FOLD_STEPS_PER_ROW
+    is_wide = (F.sum("updates") > cheap) & (F.sum("alerts") > min(_FEW_ALERTS, cheap))
+    products = by_user.groupBy("product_id").agg((is_long | is_wide).alias("is_busy"), F.max("alerts").alias("alerts"))
+    products = materialize(products.where("alerts > 0"))
+
+    def of_products(condition: str) -> list[DataFrame]:
+        chosen = products.where(condition).select("product_id")
+        return [lookup(rows, chosen, "product_id", "left_semi") for rows in (alerts, updates)]
+
+    stepped = [] if products.where("is_busy").isEmpty() else _step_by_step(*of_products("is_busy"))
+    return union_all([_by_folding(*of_products("NOT is_busy")), *stepped])
+
+
+def _by_folding(alerts: DataFrame, updates: DataFrame) -> DataFrame:
+    def fire(fired: Column, update: Column) -> Column:
+        is_rested = ~is_true(update["at"] <= F.try_element_at(fired, F.lit(-1)) + cooldown())
+        fires = is_rested & F.exists("alerts", lambda alert: _matches(alert, update))
+        return F.when(fires, F.array_append(fired, update["at"])).otherwise(fired)
+
+    users = alerts.groupBy(*PAIR).agg(F.collect_list(F.struct(*_TERMS)).alias("alerts"))
+    in_order = F.sort_array(F.collect_list(F.struct("at", "deepest"))).alias("updates")
+    both = fan_out(updates.groupBy("product_id").agg(in_order), users, ["product_id"])
+    firings = F.aggregate("updates", F.array().cast("array<timestamp_ntz>"), fire)
+    return materialize(both.select(*PAIR, F.explode(firings).alias("at")))
 
 
 def _step_by_step(alerts: DataFrame, updates: DataFrame) -> list[DataFrame]:
