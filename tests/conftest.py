@@ -1,4 +1,6 @@
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from itertools import count
 from pathlib import Path
 
@@ -18,6 +20,7 @@ _QUICK_TINY_JOBS = {
     "spark.sql.codegen.cache.maxEntries": "10000",
     "spark.sql.ui.explainMode": "simple",
 }
+_OUTCOME = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
@@ -68,10 +71,49 @@ def either_path(request):
 @pytest.fixture
 def export(tmp_path):
     """Builds an export from lists of rows. Tables that are not given are empty."""
-    numbers = count()
-    return lambda **tables: Export.create(tmp_path / f"export-{next(numbers)}", **tables)
+    return _exporter(tmp_path)
 
 
 @pytest.fixture
 def target(tmp_path):
     return str(tmp_path / "store")
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """Runs a module's tests that share nothing but the session side by side, since one alone leaves most cores idle."""
+    if not _is_self_contained(pyfuncitem):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        fellows = [item for item in pyfuncitem.session.items if item.module is pyfuncitem.module]
+        with ThreadPoolExecutor(6) as pool:
+            for number, item in enumerate(filter(_is_self_contained, fellows)):
+                folder = pyfuncitem.funcargs["tmp_path"] / str(number)
+                folder.mkdir()
+                given = pyfuncitem.funcargs | _parameters(item)
+                given |= {"export": _exporter(folder), "target": str(folder / "store")}
+                item.stash[_OUTCOME] = pool.submit(item.obj, **{name: given[name] for name in _arguments(item)})
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
+
+def _is_self_contained(item):
+    return {"export"} < _arguments(item) - _parameters(item).keys() <= {"spark", "export", "target"}
+
+
+def _arguments(item):
+    return set(inspect.signature(item.obj).parameters)
+
+
+def _parameters(item):
+    """The values that a test is parametrized with directly. Those that go through a fixture do not count."""
+    marked = {name.strip() for mark in item.iter_markers("parametrize") for name in _names(mark.args[0])}
+    return {name: item.callspec.params[name] for name in marked}
+
+
+def _names(names):
+    return names.split(",") if isinstance(names, str) else names
+
+
+def _exporter(folder):
+    numbers = count()
+    return lambda **tables: Export.create(folder / f"export-{next(numbers)}", **tables)

@@ -138,8 +138,9 @@ def test_a_stream_with_an_interval_picks_up_files_and_commits_while_it_runs(spar
             sleep(0.2)
 
     source = export(topic_messages=[message(0, PRIORITIES_TOPIC, {"product_id": "p1", "priority": 1})])
+    session = spark.newSession()
     with ThreadPoolExecutor() as pool:
-        running = pool.submit(streaming.stream_current_priorities, spark, source, target, Feed(every="1 second"))
+        running = pool.submit(streaming.stream_current_priorities, session, source, target, Feed(every="1 second"))
         try:
             wait_for_batch(0)
             source.add(topic_messages=[message(1, PRIORITIES_TOPIC, {"product_id": "p1", "priority": 9})])
@@ -149,7 +150,7 @@ def test_a_stream_with_an_interval_picks_up_files_and_commits_while_it_runs(spar
             Store(spark, target).commit(append={PRIORITIES_TOPIC: queued})
             wait_for_batch(2)
         finally:
-            for query in spark.streams.active:
+            for query in session.streams.active:
                 query.stop()
     assert tuples(running.result(), "priority", "tier") == [(3, "regular"), (9, "high")]
 
