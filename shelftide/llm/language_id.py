@@ -23,7 +23,7 @@ _PIECE_BYTES = 4096
 # A quick level settles clear cases. Below this margin, a thorough one has the last word.
 _LEVELS, _CLEAR_MARGIN = (5, 13), 0.08
 _LETTERS_ONLY = bytes(code if code >= 128 or chr(code) in ascii_lowercase else ord(" ") for code in range(256))
-_VERDICT = pa.struct({"lang_pred": pa.string(), "margin": pa.float64()})
+_PREDICTION = pa.struct({"lang_pred": pa.string(), "margin": pa.float64()})
 
 
 def learn_dictionaries(
@@ -32,7 +32,7 @@ def learn_dictionaries(
     """A raw-content dictionary for each ``lang``, from excerpts of at most ``sample_texts`` of its distinct texts.
 
     Rows with a null ``lang`` or without a letter teach nothing. More than ``max_languages``
-    languages are refused, which bounds what the driver gathers and every task gets.
+    languages are refused, which bounds what is collected and sent to every task.
     """
     # The middle of a text is the part least likely to be a notice or heading that all languages share.
     middle = F.greatest(F.shiftright(F.length(whole_text()) - _EXCERPT_CHARACTERS, 1), F.lit(1))
@@ -64,13 +64,13 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
     """
 
     @F.arrow_udf("lang_pred string, margin double")
-    def verdicts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def predictions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         classifier = _Classifier(dictionaries)
         for texts in batches:
-            yield pa.array([classifier.judge(text.as_py()) for text in texts], _VERDICT)
+            yield pa.array([classifier.predict(text.as_py()) for text in texts], _PREDICTION)
 
-    judged = with_fields(docs, verdicts(whole_text()))
-    return judged.withColumn("rejected", (F.col("margin") < min_margin) | (F.col("lang_pred") == UNDETERMINED))
+    predicted = with_fields(docs, predictions(whole_text()))
+    return predicted.withColumn("rejected", (F.col("margin") < min_margin) | (F.col("lang_pred") == UNDETERMINED))
 
 
 class _Classifier:
@@ -79,7 +79,7 @@ class _Classifier:
         contents = [dictionaries[language] for language in self._languages] + [b""] * (len(dictionaries) == 1)
         self._compressors = [[_compressor(content, level) for content in contents] for level in _LEVELS]
 
-    def judge(self, text: str) -> tuple[str, float]:
+    def predict(self, text: str) -> tuple[str, float]:
         if not self._languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         letters = memoryview(_letters(text))

@@ -40,7 +40,7 @@ class Training:
     The model learns from at most ``sample_documents`` labelled documents. An n-gram gets its own
     vector if its likelihood-ratio statistic against the label reaches ``min_evidence``; the most
     telling come first, until they make ``max_entries`` (document, n-gram) pairs. These two bounds
-    fix what the driver holds.
+    fix how much is collected for the fit.
     """
 
     sample_documents: int = 40_000
@@ -69,8 +69,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     Null labels and null ids teach nothing. Equal texts count once, and where their labels, or
     those of one id, disagree, with their mean. Without any label, every score stays below 0.5.
     """
-    verdict = F.avg((F.col("toxic").cast("int") != 0).cast("double")).alias("toxic")
-    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(verdict)
+    label = F.avg((F.col("toxic").cast("int") != 0).cast("double")).alias("toxic")
+    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(label)
     chosen = F.broadcast(hash_sample(known, ["doc_id"], training.sample_documents))
     matched = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id")
     sample = materialize(matched.groupBy("text").agg(F.avg("toxic").alias("toxic")))

@@ -13,8 +13,8 @@ ODD_TEXTS = [
     " \t\r\n",
     "one",
     "Two  WORDS",
-    " a\x0bb\x0cc\x1cd e f\x85g ",
-    "İSTANBUL ẞ ΟΔΟΣ K É é é",
+    " a\x0bb\x0cc\x1cd\u00a0e\u2003f\x85g ",
+    "İSTANBUL ẞ ΟΔΟΣ \u212a É é e\u0301",
     "😀 𝒳 日本語 \x00 nul",
     "123 ... ###",
 ]

@@ -50,12 +50,12 @@ def test_texts_without_letters_are_undetermined_and_narrow_margins_are_rejected(
 def test_a_tie_goes_to_the_first_name_and_a_single_language_must_beat_no_dictionary(spark, dictionaries):
     docs = documents(spark, [(1, speech(100, 50, "aa")), (2, speech(100, 50, "cy"))])
 
-    def verdicts(**known):
+    def predictions(**known):
         return [(row.lang_pred, row.rejected) for row in identify_language(docs, known).orderBy("doc_id").collect()]
 
-    assert verdicts(y=dictionaries["aa"], x=dictionaries["aa"]) == [("x", True), ("x", True)]
-    assert verdicts(aa=dictionaries["aa"]) == [("aa", False), ("aa", True)]
-    assert verdicts() == [("und", True), ("und", True)]
+    assert predictions(y=dictionaries["aa"], x=dictionaries["aa"]) == [("x", True), ("x", True)]
+    assert predictions(aa=dictionaries["aa"]) == [("aa", False), ("aa", True)]
+    assert predictions() == [("und", True), ("und", True)]
 
 
 def test_empty_tables_and_too_many_languages(spark, dictionaries):

@@ -28,7 +28,7 @@ def test_each_source_comes_near_its_target_and_reruns_agree(spark, either_join):
 
 
 def test_odd_rows_get_the_targets_of_repeated_sharing(spark, either_path):
-    sources = [None, "", "a", "B", "é", "￿", "😀", *(f"s{n}" for n in range(40))]
+    sources = [None, "", "a", "B", "é", "\uffff", "😀", *(f"s{n}" for n in range(40))]
     rows = [(n % 5 or None, "w " * (n * n % 97), source) for n, source in enumerate(sources, 1)]
     rows += [(1, text, "odd") for text in [*ODD_TEXTS, prose(1, 900)] * 2] + [(2, None, "silent")]
     sizes = Counter()

@@ -18,7 +18,7 @@ TRICKY = [
     f'😀 ToKeN" := x; API_KEY\' :  "{HEX}" {ACCESS} {ACCESS[:-1]} {HEX[:-1]}',
     "token=token: abcdefghij",
     "password=1234567 passwd=12345678 apikey\t=abcdefghij",
-    f"secret={ACCESS}{ACCESS} İ toKen=abcdefghij ſecret=abcdefghij",
+    f"secret={ACCESS}{ACCESS} İ to\u212aen=abcdefghij ſecret=abcdefghij",
     "token=abcdefgh " * 3000,
     "f" * 300_000,
 ]

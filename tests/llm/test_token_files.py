@@ -64,7 +64,7 @@ def test_no_documents_give_no_rows(spark):
 
 def test_encoding_by_words_equals_encoding_whole_texts_even_when_words_are_forgotten():
     chooser = random.Random(3)
-    pieces = [*"aAbs't 1.\n\t\x0b\x1c\x85  Σİﬁ😀한가ཱི̣́̈́", "<|endoftext|>"]
+    pieces = [*"aAbs't 1.\n\t\x0b\x1c\x85\u00a0\u2000Σİﬁ😀한\u1100\u1161\u0301\u0323\u0344\u0f73", "<|endoftext|>"]
     by_word, whole = WordEncoder(WORD_TOKENIZER, remembered_words=50), TextEncoder(WORD_TOKENIZER)
     for _ in range(40):
         texts = pa.array(["".join(chooser.choices(pieces, k=chooser.randrange(30))) for _ in range(100)])
