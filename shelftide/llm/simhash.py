@@ -59,8 +59,10 @@ def drop_near_duplicates(
     firsts = prints.groupBy("node").agg(F.min("identity").alias("identity"))
     grouped = firsts.join(_groups(prints, max_distance, shard_rows), "node")
     key = spare_name(docs, "identity")
-    survivors = materialize(grouped.groupBy("component").agg(F.min("identity").alias(key)).select(key))
-    return docs.withColumn(key, identity).dropDuplicates([key]).join(survivors, key).drop(key)
+    # With a plain string as key, the join keeps the partitioning of the step before it, so texts are shuffled once.
+    survivors = grouped.groupBy("component").agg(F.min("identity").cast("string").alias(key))
+    distinct = docs.withColumn(key, identity.cast("string")).dropDuplicates([key])
+    return distinct.join(materialize(survivors.select(key)), key).drop(key)
 
 
 def fingerprint(text: Column, shingle_words: int) -> Column:
