@@ -31,6 +31,8 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # For each ASCII character, and last for all others, whether it belongs to a word.
 _IN_WORD = np.array([chr(code).isalnum() for code in range(128)] + [True])
 _CHARACTERS_PER_STEP = 1 << 16
+# Every bag starts with the shared vector this many times, so that one n-gram cannot sway a very short text.
+_NEUTRAL_NGRAMS = 500
 
 
 @dataclass(frozen=True)
@@ -45,11 +47,11 @@ class Training:
 
     sample_documents: int = 40_000
     max_entries: int = 500_000
-    min_evidence: float = 20.0
+    min_evidence: float = 12.0
     dimensions: int = 16
     steps: int = 300
     learning_rate: float = 0.2
-    weight_decay: float = 2e-3
+    weight_decay: float = 5e-4
     seed: int = 0
 
 
@@ -123,7 +125,7 @@ class _Bags:
             totals += np.diff(np.searchsorted(owners, np.arange(len(texts) + 1)))
         pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
         owners, rows = pairs >> 32, pairs.astype(np.int32)
-        shares = np.where(rows > 0, counts / np.maximum(totals, 1)[owners], 0.0)
+        shares = np.where(rows > 0, counts / (totals + _NEUTRAL_NGRAMS)[owners], 0.0)
         shares[rows == 0] = 1 - np.bincount(owners, shares)
         return cls(len(texts), owners, rows, shares)
 
