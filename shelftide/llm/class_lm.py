@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelftide.llm.batches import list_array, run_sums, split_words, text_slices
@@ -86,7 +86,9 @@ def train_class_model(docs: DataFrame, shape: Shape = Shape()) -> ClassModel:
     texts = docs.select(whole_text().alias("text"))
     counted = texts.mapInArrow(_count_words, "word string, count long")
     word_counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    units, unit_words = _choose_units(word_counts, shape)
+    short = word_counts.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
+    histogram = sorted(short.groupBy(_band()).count().collect(), reverse=True)
+    units, unit_words = _choose_units(word_counts, _most_frequent(short, histogram, shape.word_units), shape)
 
     cells = texts.mapInArrow(partial(_count_bigrams, units), "cell int, count long")
     cells = cells.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
@@ -100,7 +102,7 @@ def train_class_model(docs: DataFrame, shape: Shape = Shape()) -> ClassModel:
     documents = int(totals[0])
     return ClassModel(
         word_counts=word_counts,
-        common_words=_common_words(word_counts, shape.broadcast_words),
+        common_words=_common_words(short, histogram, shape.broadcast_words),
         documents=documents,
         tokens=int(totals.sum()),
         distinct_tokens=int(unit_words.sum()) + (documents > 0),
@@ -201,10 +203,8 @@ def _neighbors(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.
     return np.roll(tokens, 1), tokens
 
 
-def _choose_units(word_counts: DataFrame, shape: Shape) -> tuple[Units, np.ndarray]:
-    """The most frequent words and the most frequent endings of the others, and how many words each unit holds."""
-    short = word_counts.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
-    words = [row.word for row in short.orderBy(F.desc("count"), "word").limit(shape.word_units).collect()]
+def _choose_units(word_counts: DataFrame, words: list[str], shape: Shape) -> tuple[Units, np.ndarray]:
+    """These words and the most frequent endings of the others, and how many words each unit holds."""
     others = word_counts.where(~F.col("word").isin(words))
     by_ending = others.groupBy(F.right("word", F.lit(_ENDING_CHARACTERS)).alias("ending"))
     by_ending = by_ending.agg(F.sum("count").alias("tokens"), F.count("*").alias("words"))
@@ -214,10 +214,19 @@ def _choose_units(word_counts: DataFrame, shape: Shape) -> tuple[Units, np.ndarr
     return units, np.array([*held, word_counts.count() - sum(held)])
 
 
-def _common_words(word_counts: DataFrame, most: int) -> pa.Table:
-    """At most so many short words, those above some count. A histogram finds that count without sorting them."""
-    band = F.floor(8 * F.log2("count")).alias("band")
-    short = word_counts.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
-    histogram = sorted(short.groupBy(band).agg(F.count("*")).collect(), reverse=True)
+def _band() -> Column:
+    """A class of counts. A histogram of these finds the frequent words without sorting the vocabulary."""
+    return F.floor(8 * F.log2("count"))
+
+
+def _most_frequent(word_counts: DataFrame, histogram: list[Row], size: int) -> list[str]:
+    totals = np.cumsum([words for _, words in histogram])
+    bands = [band for (band, words), total in zip(histogram, totals) if total - words < size]
+    ranked = word_counts.where(_band().isin(bands)).orderBy(F.desc("count"), "word")
+    return [row.word for row in ranked.take(size)]
+
+
+def _common_words(word_counts: DataFrame, histogram: list[Row], most: int) -> pa.Table:
     totals = np.cumsum([words for _, words in histogram])
-    return short.where(band.isin([row.band for row, total in zip(histogram, totals) if total <= most])).toArrow()
+    bands = [band for (band, _), total in zip(histogram, totals) if total <= most]
+    return word_counts.where(_band().isin(bands)).toArrow()
