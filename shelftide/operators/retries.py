@@ -23,8 +23,8 @@ def judged_fetches(responses: DataFrame, kinds: tuple[str, ...] = tuple(BODIES))
 
     def judged(kind: str) -> DataFrame:
         product = F.when(F.col("reason").isNull(), F.col("id")) if kind == "product" else F.lit(None).cast("string")
-        verdict = F.struct(*CRAWL_ORDER).alias("turn"), F.isnull("reason").alias("is_usable"), product.alias("product")
-        return decode_responses(responses, kind).select(*_TARGET, "http_status", *verdict)
+        facts = F.struct(*CRAWL_ORDER).alias("turn"), F.isnull("reason").alias("is_usable"), product.alias("product")
+        return decode_responses(responses, kind).select(*_TARGET, "http_status", *facts)
 
     return union_all(map(judged, kinds)).distinct()
 
