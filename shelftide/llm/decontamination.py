@@ -2,14 +2,17 @@
 
 Texts are normalised to words: runs of ASCII letters, digits and non-ASCII characters, with A to Z
 in lower case. The benchmark's word n-grams form a hash set that is broadcast. Every window of
-every document is hashed and looked up where it is read, and a hit is verified by its words, so
-only true hits are shuffled. A benchmark too large to broadcast is joined by a shuffle instead.
+every document is hashed and looked up where it is read, and a hit is verified by its words.
+
+N-grams are hashed by as many first words as the shortest has, so one scan serves all lengths. The
+set has a bounded size for any benchmark: a larger one only lets more false hits through to the
+verification, which joins by a shuffle if the n-grams themselves are too many to broadcast.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftide.llm.frames import ascii_lower, attach, fits_broadcast, spare_name, whole_text
+from shelftide.llm.frames import ascii_lower, attach, broadcast_rows, fits_broadcast, spare_name, whole_text
 from shelftide.sources.scratch import materialize
 
 # All of ASCII but letters and digits. Java looks single characters up in a table, but tries ranges one by one.
@@ -55,7 +58,7 @@ def _with_hits(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[Data
     """The documents with a struct of their hits (null if clean), and the name of that column."""
     # Hits depend on the text alone, so copies are merged before the shuffle.
     key = F.unhex(F.sha2(whole_text(), 256))
-    found = _verified_hits(docs.select(key.alias("key"), _words()), _ngram_set(benchmark, window), window)
+    found = _verified_hits(docs.select(key.alias("key"), _words()), _ngrams(benchmark, window), window)
     covered = F.collect_set(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("hit_words")
     gathered = found.groupBy("key").agg(covered, F.collect_set("items").alias("items"))
     merged = [F.sort_array(F.array_distinct(F.flatten(name))).alias(name) for name in ("hit_words", "items")]
@@ -64,40 +67,59 @@ def _with_hits(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[Data
     return attach(docs, key, gathered.select("key", F.struct(*merged).alias(hits)), row_bytes), hits
 
 
-def _ngram_set(benchmark: DataFrame, window: int) -> DataFrame:
-    """One row per ``hash``, with a map from the ``ngrams`` that have it to their items, and their ``lengths``."""
+def _ngrams(benchmark: DataFrame, window: int) -> DataFrame:
+    """One row per distinct ``ngram`` of the benchmark, with its ``length`` in words and its ``items``."""
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), _words())
-    windows = _windows(items.withColumn("length", F.least(F.size("words"), F.lit(window))), window)
-    ngrams = windows.groupBy("hash", "length", _ngram().alias("ngram")).agg(F.collect_set("item").alias("items"))
-    by_ngram = F.map_from_entries(F.collect_list(F.struct("ngram", F.sort_array("items")))).alias("ngrams")
-    return materialize(ngrams.groupBy("hash").agg(by_ngram, F.collect_set("length").alias("lengths")))
+    items = items.withColumn("length", F.least(F.size("words"), F.lit(window))).where("length > 0")
+    by_ngram = _with_starts(items, F.col("length")).groupBy(_ngram(), "length")
+    return materialize(by_ngram.agg(F.sort_array(F.collect_set("item")).alias("items")))
 
 
-def _verified_hits(texts: DataFrame, ngram_set: DataFrame, window: int) -> DataFrame:
+def _verified_hits(texts: DataFrame, ngrams: DataFrame, window: int) -> DataFrame:
     """Each occurrence of a benchmark n-gram: the text's ``key``, ``start``, ``length`` and the n-gram's ``items``."""
-    lengths = [row[0] for row in ngram_set.select(F.explode("lengths")).distinct().collect()] or [window]
-    # Passing key and words through the generator makes Spark compute them once per text, not once per use.
-    scans = [F.struct("key", "words", F.lit(length).alias("length")) for length in sorted(lengths)]
-    windows = _windows(texts.select(F.inline(F.array(*scans))), window)
-    if fits_broadcast(ngram_set, 2 * F.octet_length(F.to_json("ngrams"))):
-        candidates = windows.join(F.broadcast(ngram_set), "hash").withColumn("ngram", _ngram())
-    else:
-        candidates = windows.withColumn("ngram", _ngram()).drop("words").join(ngram_set, "hash")
-    items = F.try_element_at("ngrams", "ngram").alias("items")
-    return candidates.select("key", "start", "length", items).where("items IS NOT NULL")
+    shortest = ngrams.agg(F.min("length")).first()[0] or window
+    hashes, slot = _hash_set(ngrams, shortest, window)
+    # Passing key and words through a generator makes Spark compute them once per text, not once per use.
+    windows = _with_starts(texts.select(F.inline(F.array(F.struct("key", "words")))), F.lit(shortest))
+    found = windows.withColumn("hash", _hash(shortest)).withColumn("slot", slot).join(F.broadcast(hashes), "slot")
+    found = found.where(F.col("bits").bitwiseAND(_bits()) == _bits())
+    candidates = found.withColumn("length", F.explode("lengths")).select("key", "start", _ngram())
+    if fits_broadcast(ngrams, 48 + F.octet_length("ngram") + F.octet_length(F.array_join("items", " " * 16))):
+        ngrams = F.broadcast(ngrams)
+    return candidates.join(ngrams, "ngram").drop("ngram")
+
+
+def _hash_set(ngrams: DataFrame, shortest: int, window: int) -> tuple[DataFrame, Column]:
+    """The hashes of the n-grams' first words as a table that may be broadcast, and the ``slot`` of a ``hash`` in it.
+
+    A slot holds the ``bits`` of its hashes and the ``lengths`` of their n-grams. Each hash has its
+    own while they all fit. Beyond that they share slots, which makes the table a Bloom filter.
+    """
+    most = broadcast_rows(ngrams.sparkSession, 32 + 4 * (window - shortest + 1))
+    slot = F.col("hash") if ngrams.count() <= most else F.col("hash").bitwiseAND(2 ** (most.bit_length() - 1) - 1)
+    hashed = ngrams.withColumns({"words": F.split("ngram", " "), "start": F.lit(0)}).withColumn("hash", _hash(shortest))
+    contents = F.bit_or(_bits()).alias("bits"), F.collect_set("length").alias("lengths")
+    return hashed.groupBy(slot.alias("slot")).agg(*contents), slot
+
+
+def _bits() -> Column:
+    """Three of 64 bits, picked by the high end of the ``hash``. Its low end picks the slot."""
+    return F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in (46, 52, 58)))
 
 
 def _words() -> Column:
     return F.regexp_extract_all(ascii_lower(whole_text()), F.lit(f"[^{_SEPARATORS}]+"), 0).alias("words")
 
 
-def _windows(texts: DataFrame, longest: int) -> DataFrame:
-    """One row per run of ``length`` of the ``words``, with its ``start`` and ``hash``."""
-    length, last = F.col("length"), F.size("words") - F.col("length")
-    started = texts.withColumn("start", F.explode(F.when((length > 0) & (last >= 0), F.sequence(F.lit(0), last))))
-    words = [F.when(offset < length, F.get("words", F.col("start") + offset)) for offset in range(longest)]
-    return started.withColumn("hash", F.xxhash64(*words))
+def _with_starts(texts: DataFrame, length: Column) -> DataFrame:
+    """One row for the ``start`` of each run of so many ``words``."""
+    last = F.size("words") - length
+    return texts.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+
+
+def _hash(length: int) -> Column:
+    return F.xxhash64(*(F.get("words", F.col("start") + offset) for offset in range(length)))
 
 
 def _ngram() -> Column:
-    return F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " ")
+    return F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " ").alias("ngram")

@@ -63,8 +63,12 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 def fits_broadcast(table: DataFrame, row_bytes: Column) -> bool:
     """Whether a written table measures no more than ``spark.shelftide.broadcastBytes`` (32 MiB unless set)."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES, str(32 << 20)))
-    return (table.agg(F.sum(row_bytes + _ROW_OVERHEAD_BYTES)).first()[0] or 0) <= limit
+    return (table.agg(F.sum(row_bytes + _ROW_OVERHEAD_BYTES)).first()[0] or 0) <= _broadcast_bytes(table.sparkSession)
+
+
+def broadcast_rows(spark: SparkSession, row_bytes: int) -> int:
+    """How many rows of this size may be broadcast. One always may."""
+    return max(_broadcast_bytes(spark) // (row_bytes + _ROW_OVERHEAD_BYTES), 1)
 
 
 def attach(rows: DataFrame, key: Column, table: DataFrame, row_bytes: Column) -> DataFrame:
@@ -93,6 +97,10 @@ def share(spark: SparkSession, model: Any) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
+def _broadcast_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES, str(32 << 20)))
+
+
 class _WithCode:
     """Unpickles as the object it wraps. Broadcasts use the plain pickler, which would only name that object's class."""
 

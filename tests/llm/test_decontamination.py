@@ -1,9 +1,12 @@
+import random
 from hashlib import sha256
 
 import pyarrow as pa
+import pytest
 
 from shelftide.llm import queries
 from shelftide.llm.decontamination import cut_contaminated_spans, drop_contaminated, mark_contamination
+from shelftide.llm.frames import BROADCAST_BYTES
 from tests.llm.brute_force import benchmark_windows, contamination
 from tests.llm.samples import ODD_TEXTS, documents, ordered, prose, runs_python, stored, table
 
@@ -35,6 +38,24 @@ def test_odd_rows_match_brute_force(spark, either_join):
     assert ordered(found) == ordered((doc_id, text, "y", *contamination(text, windows)) for doc_id, text, *_ in rows)
 
 
+@pytest.fixture(params=[32 << 20, 1000], ids=["own_slots", "shared_slots"])
+def either_hash_set(request, spark):
+    spark.conf.set(BROADCAST_BYTES, str(request.param))
+    yield
+    spark.conf.unset(BROADCAST_BYTES)
+
+
+def test_items_of_all_lengths_that_begin_alike_match_brute_force(spark, either_hash_set):
+    chooser = random.Random(1)
+    items = [(n, " ".join(chooser.choices("abcd", k=3 + n % 11))) for n in range(66)]
+    items += [(100 + n, " ".join(text.split()[:4])) for n, text in items[:11]]
+    texts = [" ".join(chooser.choices("abcd", k=n)) for n in range(60)]
+    texts += [f"e {text[:end]}" for _, text in items for end in (None, -2)]
+    marked = mark_contamination(documents(spark, enumerate(texts)), benchmark(spark, items))
+    windows = benchmark_windows(items, 10)
+    assert ordered(marked.collect()) == [(n, text, *contamination(text, windows)) for n, text in enumerate(texts)]
+
+
 def test_documents_or_just_their_spans_are_removed(spark):
     docs = documents(spark, [(1, " Keep this. A b; C! and this, a b c"), (2, "a b d"), (3, None)])
     items = benchmark(spark, [(1, "z a b c")])
