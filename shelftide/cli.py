@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from shelftide import streaming
 from shelftide.plans import alerts, analysis, catalog, crawl, learning, maintenance, notifications
 from shelftide.session import build_session
+from shelftide.sources.scratch import short_lived_scratch
 
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(package, name)
@@ -28,20 +29,22 @@ _READERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, and write its result to ``--output`` or show its first rows."""
+    """Run one command, and write its result to ``--output`` or show its first rows. It leaves no scratch files."""
     arguments = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("shelftide").setLevel(logging.INFO)
 
     command = COMMANDS[arguments["command"]]
     options = {option.name: _value(option, arguments) for option in _options(command)}
-    result = command(build_session(f"shelftide {arguments['command']}"), arguments["source"], **options)
-    if arguments["where"]:
-        result = result.where(arguments["where"])
-    if arguments["output"]:
-        result.write.parquet(arguments["output"])
-    else:
-        result.show(truncate=40)
+    spark = build_session(f"shelftide {arguments['command']}")
+    with short_lived_scratch(spark):
+        result = command(spark, arguments["source"], **options)
+        if arguments["where"]:
+            result = result.where(arguments["where"])
+        if arguments["output"]:
+            result.write.parquet(arguments["output"])
+        else:
+            result.show(truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -74,6 +74,14 @@ def export(tmp_path):
     return _exporter(tmp_path)
 
 
+@pytest.fixture
+def new_scratch_entries(spark):
+    """Lists what has appeared in the session's scratch folder since the test began."""
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(root.glob("*/*"))
+    return lambda: set(root.glob("*/*")) - before
+
+
 @pytest.fixture
 def target(tmp_path):
     return str(tmp_path / "store")

@@ -4,7 +4,7 @@ from shelftide import cli
 from shelftide.sources.schemas import PRIORITIES_TOPIC
 from shelftide.sources.store import Store
 from tests.support.compare import tuples
-from tests.support.exports import at, message, price_change
+from tests.support.exports import at, message, price_change, request
 
 
 @pytest.fixture(autouse=True)
@@ -24,7 +24,15 @@ def test_a_report_takes_options_and_writes_its_result(spark, export, target):
     assert tuples(spark.read.parquet(target), "change_date") == [(at(-24).date(),), (at(0).date(),)]
 
 
-def test_a_stream_takes_a_target_and_a_pace_and_shows_its_result(spark, export, target, capsys):
+def test_a_job_keeps_its_store_and_leaves_no_scratch_files(spark, export, target, new_scratch_entries):
+    asked = request(1, "create_alert", user_id=7, product_id=1, discount_percent=40.0)
+    source = export(users=[{"id": 7}], products=[{"id": 1}], api_requests=[asked])
+    cli.main(["alert_request_job", source, "--target", target])
+    assert not new_scratch_entries()
+    assert tuples(Store(spark, target).read("price_alerts"), "user_id", "discount_percent") == [(7, 40.0)]
+
+
+def test_a_stream_takes_a_target_and_a_pace_and_shows_its_result(spark, export, target, capsys, new_scratch_entries):
     source = export(topic_messages=[message(0, PRIORITIES_TOPIC, {"product_id": "lamp"})])
     source.add(topic_messages=[message(1, PRIORITIES_TOPIC, {"product_id": "sofa"})])
     only_sofa = ["--where", "external_id = 'sofa'"]
@@ -32,3 +40,4 @@ def test_a_stream_takes_a_target_and_a_pace_and_shows_its_result(spark, export,
     shown = capsys.readouterr().out
     assert "sofa" in shown and "lamp" not in shown
     assert Store(spark, target).mark("current_priorities batch") == 1
+    assert not new_scratch_entries()
