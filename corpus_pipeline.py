@@ -12,7 +12,8 @@ from shelftide.llm.decontamination import drop_contaminated
 from shelftide.llm.language_id import identify_language, learn_dictionaries
 from shelftide.llm.mixing import mix_sources
 from shelftide.llm.simhash import drop_near_duplicates
-from shelftide.sources.scratch import materialize
+from shelftide.llm.token_files import read_token_documents
+from shelftide.sources.scratch import materialize, scratch_path, short_lived_scratch
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +55,13 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     """Apply the stages to the folder's documents. The token files go to ``target``, or to the shared scratch folder.
 
     Each stage's result is written as Parquet and read again, so a lost executor costs one stage at most.
+    These copies of the corpus are discarded at the end; only the token files stay.
     """
     *filters, (_, write) = STAGES
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return write(spark, docs, sf_dir, target)
+    target = target or scratch_path(spark, "tokens")
+    with short_lived_scratch(spark):
+        for _, stage in filters:
+            docs = materialize(stage(spark, docs, sf_dir))
+        write(spark, docs, sf_dir, target)
+    return read_token_documents(spark, target)
