@@ -1,6 +1,7 @@
 import os
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -50,10 +51,12 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, fold
     assert ordered(written.collect()) == token_index([row[:2] for row in kept[3]], tokenizer, 2)
 
 
-def test_a_run_writes_token_files_to_its_target(spark, data_dir, tmp_path):
+def test_a_run_writes_token_files_and_keeps_no_copy_of_the_corpus(spark, data_dir, tmp_path, new_scratch_entries):
     index = corpus_pipeline.run(spark, str(data_dir / "sf0.001"), str(tmp_path / "tokens")).orderBy("start").collect()
     assert [row.start for row in index[1:]] == [row.start + row.n_tokens for row in index[:-1]]
     assert len(index) > 200 and list((tmp_path / "tokens").glob("*.arrow"))
+    left = [file for entry in new_scratch_entries() for file in entry.rglob("*.parquet")]
+    assert not any("text" in pq.read_schema(file).names for file in left)
 
 
 def test_no_documents_pass_through_all_stages(spark, folder):
