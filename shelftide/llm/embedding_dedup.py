@@ -4,12 +4,17 @@ Each distinct vector lives in the cell of its nearest pivot. The triangle inequa
 other cells could hold a neighbor, and the vector visits only those. A crowded cell is split into
 blocks. Every block is joined on its own: it holds its residents and lets its visitors stream past.
 
+Two neighbors on either side of a boundary are together no further from it than the radius. So
+either one side sends all its vectors within the radius, or both sides send those within half of it
+and a link counts where the vector nearer to the boundary is the visitor. Spark counts the visits of
+both ways, and the cheaper one is taken.
+
 The result is exact for any data. The cost depends on the data: vectors in clusters visit few cells,
-while vectors spread evenly over many dimensions lie near every boundary and visit half of them.
+while vectors spread evenly over many dimensions visit a share that falls only slowly with more cells.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from math import ceil, sqrt
 
@@ -27,6 +32,7 @@ from shelftide.sources.scratch import materialize
 # Rounding must never rule out a cell, and distances near zero are only good to about 1e-8.
 _DISTANCE_SLACK = 1e-6
 _COSINE_SLACK = 1e-9
+_TIE_SLACK = 1e-9
 _NUMBERS_PER_STEP = 1 << 21
 
 
@@ -68,10 +74,14 @@ def embedding_groups(
 
 @dataclass(frozen=True)
 class Cells:
-    """The cells around pivots on the unit sphere, for finding pairs no further apart than ``radius``."""
+    """The cells around pivots on the unit sphere, for finding pairs no further apart than ``radius``.
+
+    With ``both_ways``, a point looks only for neighbors that lie further from the boundary than itself.
+    """
 
     pivots: np.ndarray
     radius: float
+    both_ways: bool = False
 
     def locate(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each point's own cell, and for each point and cell whether that cell could hold a neighbor."""
@@ -82,7 +92,13 @@ class Cells:
         by_triangle = distances <= nearest + 2 * reach
         # The way from x to y also crosses the plane midway between p and q.
         spans = _distances(self.pivots[homes], self.pivots)
-        return homes, by_triangle & (distances**2 - nearest**2 <= 2 * reach * spans + _DISTANCE_SLACK)
+        depth = reach / 2 if self.both_ways else reach
+        return homes, by_triangle & (distances**2 - nearest**2 <= 2 * depth * spans + _DISTANCE_SLACK)
+
+    def depths(self, points: np.ndarray, home: int, other: int) -> np.ndarray:
+        """How far points of one cell lie from its boundary with another, in a unit that both cells share."""
+        own, foreign = (_distances(_fitted(points, self.pivots.shape[1]), self.pivots[[home, other]]) ** 2).T
+        return foreign - own
 
 
 def _range_join(nodes: DataFrame, min_cosine: float, cell_rows: int, max_pivots: int) -> DataFrame:
@@ -93,23 +109,40 @@ def _range_join(nodes: DataFrame, min_cosine: float, cell_rows: int, max_pivots:
     pivots = np.vstack([_fitted(pivot, sample[0].shape[1]) for pivot in sample]) if sample else np.ones((1, 1))
     cells = Cells(pivots, sqrt(max(2 - 2 * min_cosine, 0)))
 
-    blocks = np.zeros(len(pivots), int)
-    for cell, size in points.mapInArrow(partial(_homes, cells), "cell long").groupBy("cell").count().collect():
-        blocks[cell] = max(round(size / cell_rows), 1)
+    counted = points.mapInArrow(partial(_census, cells), "cell long, residents long, one_way long, both_ways long")
+    census = np.zeros((3, len(pivots)))
+    for cell, *counts in counted.groupBy("cell").sum("residents", "one_way", "both_ways").collect():
+        census[:, cell] = counts
+    residents, *visitors = census
+    blocks = np.maximum(np.rint(residents / cell_rows), residents > 0).astype(int)
+    cells = replace(cells, both_ways=_is_cheaper_both_ways(blocks, *visitors))
     vector_type = nodes.schema["embedding"].dataType.simpleString()
-    schema = f"node long, copies long, embedding {vector_type}, width int, block long, visits boolean"
+    schema = f"node long, copies long, embedding {vector_type}, width int, home long, block long, visits boolean"
     placed = points.mapInArrow(partial(_placements, cells, blocks), schema)
     by_block = placed.repartition(2 * int(blocks.sum()) + 1, "block").sortWithinPartitions("block", "width", "visits")
-    return by_block.mapInArrow(partial(_join_blocks, min_cosine), "source long, target long, neighbors long")
+    return by_block.mapInArrow(partial(_join_blocks, cells, min_cosine), "source long, target long, neighbors long")
 
 
-def _homes(cells: Cells, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in _steps(batches, len(cells.pivots)):
-        yield pa.record_batch({"cell": cells.locate(_directions(_matrix(piece)))[0]})
+def _census(cells: Cells, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per cell, how many of a task's vectors live in it, and how many others have it within reach either way."""
+    size = len(cells.pivots)
+    counts = {name: np.zeros(size, np.int64) for name in ("residents", "one_way", "both_ways")}
+    for piece in _steps(batches, size):
+        points = _directions(_matrix(piece))
+        for name in ("one_way", "both_ways"):
+            homes, reachable = replace(cells, both_ways=name == "both_ways").locate(points)
+            counts[name] += reachable.sum(axis=0) - np.bincount(homes, minlength=size)
+        counts["residents"] += np.bincount(homes, minlength=size)
+    yield pa.record_batch({"cell": np.arange(size), **counts})
+
+
+def _is_cheaper_both_ways(blocks: np.ndarray, one_way: np.ndarray, both_ways: np.ndarray) -> bool:
+    """A visitor goes to every block of a cell, or one way to every other."""
+    return bool(blocks @ both_ways < blocks @ one_way / 2)
 
 
 def _placements(cells: Cells, blocks: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each vector in its own block, and as a visitor in the blocks within its reach. Of two blocks, one visits."""
+    """Each vector in its own block, and as a visitor in the blocks within its reach."""
     first_blocks = np.cumsum(blocks) - blocks
     for piece in _steps(batches, blocks.sum() * cells.pivots.shape[1]):
         homes, reachable = cells.locate(_directions(_matrix(piece)))
@@ -117,18 +150,21 @@ def _placements(cells: Cells, blocks: np.ndarray, batches: Iterator[pa.RecordBat
         rows, reached = np.nonzero(reachable)
         rows, block = np.repeat(rows, blocks[reached]), ranges(first_blocks[reached], blocks[reached])
         own = own_blocks[rows]
-        # The direction alternates, so that all blocks get about as many visitors.
+        # Where only one of two blocks visits, the direction alternates, so that all get about as many visitors.
         goes = (block == own) | ((own < block) == ((own + block) % 2 == 0))
-        placed = piece.drop_columns("salt").take(rows[goes]).append_column("block", pa.array(block[goes]))
+        if cells.both_ways:
+            goes |= np.repeat(reached, blocks[reached]) != homes[rows]
+        placed = piece.drop_columns("salt").append_column("home", pa.array(homes))
+        placed = placed.take(rows[goes]).append_column("block", pa.array(block[goes]))
         yield placed.append_column("visits", pa.array((block != own)[goes]))
 
 
-def _join_blocks(min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_blocks(cells: Cells, min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, rows in sorted_groups(batches, ["block", "width"]):
         block = None
         for (visits,), pieces in sorted_groups(rows, ["visits"]):
             if not visits:
-                block = _Block(pa.concat_batches(list(pieces)), min_cosine)
+                block = _Block(pa.concat_batches(list(pieces)), cells, min_cosine)
             elif block:
                 yield from map(block.meet, _steps(pieces, block.size))
         if block:
@@ -138,8 +174,9 @@ def _join_blocks(min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterat
 class _Block:
     """The residents of one block, with the links they have found so far."""
 
-    def __init__(self, residents: pa.RecordBatch, min_cosine: float):
+    def __init__(self, residents: pa.RecordBatch, cells: Cells, min_cosine: float):
         self.size = len(residents)
+        self._cells, self._home = cells, residents["home"][0].as_py()
         self._min_cosine = min_cosine
         self._nodes, self._copies = residents["node"].to_numpy(), residents["copies"].to_numpy()
         self._vectors = _scaled(_matrix(residents))
@@ -152,7 +189,11 @@ class _Block:
     def meet(self, visitors: pa.RecordBatch) -> pa.RecordBatch:
         """Credit the residents with their links to these vectors, and report on the vectors themselves."""
         nodes = visitors["node"].to_numpy()
-        guest, host = self._pairs(_scaled(_matrix(visitors)))
+        vectors = _scaled(_matrix(visitors))
+        guest, host = self._pairs(vectors)
+        if self._cells.both_ways:
+            counted = self._counts_here(_directions(vectors), visitors["home"].to_numpy(), guest, host)
+            guest, host = guest[counted], host[counted]
         anchors = np.full(len(nodes), -1)
         self._forest.visit(guest, host, anchors)
         # A resident also meets itself, which ties it to its partners in the forest but is no link.
@@ -176,6 +217,17 @@ class _Block:
         linked[~linked] = (left * right).sum(axis=1) / lengths >= self._min_cosine
         return guest[linked], host[linked]
 
+    def _counts_here(self, points: np.ndarray, homes: np.ndarray, guest: np.ndarray, host: np.ndarray) -> np.ndarray:
+        """Whether the guest of each pair is the one nearer to the boundary. In a tie, that of the lower cell is."""
+        counted, origins = np.ones(len(guest), bool), homes[guest]
+        for home in np.setdiff1d(origins, [self._home]):
+            pairs = np.flatnonzero(origins == home)
+            hosts, places = np.unique(host[pairs], return_inverse=True)
+            host_depths = self._cells.depths(self._directions[hosts], self._home, home)[places]
+            guest_depths = self._cells.depths(points, home, self._home)[guest[pairs]]
+            counted[pairs] = guest_depths - host_depths < (_TIE_SLACK if home < self._home else -_TIE_SLACK)
+        return counted
+
 
 def _findings(nodes: np.ndarray, partners: np.ndarray, neighbors: np.ndarray) -> pa.RecordBatch:
     found = pa.record_batch({"source": nodes, "target": partners, "neighbors": neighbors.astype(np.int64)})

@@ -1,11 +1,12 @@
 from collections import Counter
+from itertools import product
 from math import inf, nan, sqrt
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelftide.llm import queries
+from shelftide.llm import embedding_dedup, queries
 from shelftide.llm.embedding_dedup import Cells, embedding_groups
 from tests.llm.brute_force import cosine_pairs, smallest_reachable
 from tests.llm.samples import ordered, stored, table
@@ -24,13 +25,18 @@ def brute_force(rows, least=0.9):
     return ordered((ids[at], links[at], first, first == ids[at]) for at, first in enumerate(firsts))
 
 
+@pytest.fixture(params=["one_way", "both_ways"])
+def either_way(request, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_is_cheaper_both_ways", lambda *counts: request.param == "both_ways")
+
+
 def test_sample_vectors_match_brute_force(spark, corpus):
     expected = brute_force(stored(corpus, "embeddings", "vec_id", "embedding"))
     assert ordered(queries.embedding_duplicates(spark, corpus).collect()) == expected
 
 
 @pytest.mark.parametrize("width, least, max_pivots", [(3, 0.99, 100), (7, 0.9, 3)])
-def test_no_link_is_lost_at_the_boundaries_of_cells_or_in_a_crowd(spark, width, least, max_pivots):
+def test_no_link_is_lost_at_the_boundaries_of_cells_or_in_a_crowd(spark, either_way, width, least, max_pivots):
     random = np.random.default_rng(width)
     spread = random.normal(size=(400, width))
     crowd = spread[0] + random.normal(size=(150, width)) / 50
@@ -39,7 +45,13 @@ def test_no_link_is_lost_at_the_boundaries_of_cells_or_in_a_crowd(spark, width,
     assert ordered(found.collect()) == brute_force(rows, least)
 
 
-def test_odd_vectors_and_ids(spark):
+@pytest.mark.parametrize("either_way", ["both_ways"], indirect=True)
+def test_links_between_vectors_equally_far_from_a_boundary_count_once(spark, either_way):
+    rows = list(enumerate(map(list, product([-2.0, -1.0, 0.0, 1.0, 2.0], repeat=3))))
+    assert ordered(embedding_groups(vectors(spark, rows), cell_rows=8).collect()) == brute_force(rows)
+
+
+def test_odd_vectors_and_ids(spark, either_way):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [inf, 1.0], [-inf, 1.0]] * 2
     usable = [[1.0, 0.0], [1e300, 1e298], [1e-300, 0.0], [1.0, 0.0, 0.0], [2.0, 0.0, 0.1], [-1.0, 0.0], [5.0]]
     chain = [(40, [0.0, 1.0]), (None, [-0.4, 1.0]), (41, [-0.9, 1.0]), (41, [-0.9, 1.0]), (40, [0.0, -1.0])]
@@ -62,3 +74,11 @@ def test_only_points_near_a_boundary_are_sent_across_it():
     homes, reachable = cells.locate(np.array([[1.0, 0.0], [0.8, 0.6], [0.0, 1.0]]))
     assert homes.tolist() == [0, 0, 1]
     assert reachable.tolist() == [[True, False], [True, True], [False, True]]
+
+
+def test_evenly_spread_points_reach_a_falling_share_of_cells_both_ways():
+    points = np.random.default_rng(0).normal(size=(2200, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    layouts = (Cells(points[:size], sqrt(0.2), both_ways=True) for size in (128, 2048))
+    few, many = (cells.locate(points[2048:])[1].mean() for cells in layouts)
+    assert many < 0.25 < few < 0.55
