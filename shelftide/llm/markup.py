@@ -73,7 +73,7 @@ class Page(NamedTuple):
     """The tokens of a page, and the positions of its ``core``.
 
     That is the element whose own blocks hold the most text, with its siblings of the same start
-    tag and at least half as much: the sections of one piece.
+    tag and build and at least half as much: the sections of one piece.
     """
 
     tokens: list[Token]
@@ -89,6 +89,11 @@ class _Box:
     start: int
     end: int | None = None
     weight: float = 0
+    has_prose: bool = False
+
+    def is_like(self, other: "_Box") -> bool:
+        """Whether two boxes are siblings with one start tag, whose text is bare in both or in neither."""
+        return self.outer is other.outer and (self.tag, self.has_prose) == (other.tag, other.has_prose)
 
 
 class _Element(NamedTuple):
@@ -111,6 +116,7 @@ def read_page(html: str) -> Page:
             tokens.append(Token(holder, unescape(html[position:end]), position, landmark, False))
             size = 0 if holder == "a" else len(tokens[-1].text.strip())
             box.weight += size
+            box.has_prose |= size > 0 and holder not in _BOXES
             # Text that stands directly in a box may just as well be one paragraph of the box around it.
             if holder in _BOXES and box.outer:
                 box.outer.weight += size * _OUTER_SHARE
@@ -152,7 +158,7 @@ def read_page(html: str) -> Page:
             tokens.append(Token(kind, None, match.start(), outer.landmark, ends_block))
     add_text(len(html))
     best = max(boxes, key=lambda box: box.weight)
-    core = [box for box in boxes if box.outer is best.outer and box.tag == best.tag and 2 * box.weight >= best.weight]
+    core = [box for box in boxes if box.is_like(best) and 2 * box.weight >= best.weight]
     return Page(tokens, range(core[0].start, len(tokens) if core[-1].end is None else core[-1].end))
 
 

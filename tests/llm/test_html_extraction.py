@@ -53,15 +53,30 @@ def pages(spark, htmls):
     return table(spark, [(html, 7) for html in htmls], html=pa.string(), text=pa.int64())
 
 
+def article_of(html):
+    blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", html)[1])
+    return "\n\n".join(filter(None, (" ".join(unescape(block).split()) for block in blocks)))
+
+
+def without_marks(html):
+    return re.sub(r"<(/?)(?:article|aside|div|footer|form|header|main|nav)\b[^>]*>", r"<\1div>", html)
+
+
 def test_sample_pages_give_exactly_their_articles(spark, corpus):
     expected = []
     for page_id, url, html in stored(corpus, "pages", "page_id", "url", "html"):
-        blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", html)[1])
-        text = "\n\n".join(filter(None, (" ".join(unescape(block).split()) for block in blocks)))
+        text = article_of(html)
         expected.append((page_id, url, text, len(text)))
     assert ordered(queries.page_texts(spark, corpus).collect()) == expected
 
 
+def test_the_scan_alone_finds_the_articles_of_held_out_pages_whose_parts_are_plain_divs(spark, corpus):
+    htmls = sorted({html for (html,) in stored(corpus, "pages", "html")})
+    weights = learn_token_weights(label_by_landmarks(pages(spark, htmls[::2])))
+    expected = {without_marks(html): article_of(html) for html in htmls[1::2]}
+    assert dict(extract_main_text(pages(spark, expected), weights).collect()) == expected
+
+
 @pytest.mark.parametrize("teacher", ["none", "sample", "themselves"])
 def test_other_layouts_broken_markup_and_repeated_rows(spark, corpus, teacher):
     given = pages(spark, [*PAGES, *PAGES])
