@@ -119,7 +119,9 @@ def _range_join(nodes: DataFrame, min_cosine: float, cell_rows: int, max_pivots:
     vector_type = nodes.schema["embedding"].dataType.simpleString()
     schema = f"node long, copies long, embedding {vector_type}, width int, home long, block long, visits boolean"
     placed = points.mapInArrow(partial(_placements, cells, blocks), schema)
-    by_block = placed.repartition(2 * int(blocks.sum()) + 1, "block").sortWithinPartitions("block", "width", "visits")
+    # Hashing would leave some tasks without a block and give others several.
+    one_each = placed.repartitionById(max(int(blocks.sum()), 1), F.col("block").cast("int"))
+    by_block = one_each.sortWithinPartitions("block", "width", "visits")
     return by_block.mapInArrow(partial(_join_blocks, cells, min_cosine), "source long, target long, neighbors long")
 
 
