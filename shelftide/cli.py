@@ -7,7 +7,7 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from types import UnionType
 from typing import Any, get_args, get_origin
@@ -19,7 +19,9 @@ from shelftide.plans import alerts, analysis, catalog, crawl, learning, maintena
 from shelftide.session import build_session
 from shelftide.sources.scratch import short_lived_scratch
 
-COMMANDS: dict[str, Callable[..., DataFrame]] = {
+Commands = Mapping[str, Callable[..., DataFrame]]
+
+COMMANDS: Commands = {
     name: getattr(package, name)
     for package in (crawl, catalog, analysis, alerts, notifications, maintenance, learning, streaming)
     for name in package.__all__
@@ -28,15 +30,15 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
 _READERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, commands: Commands = COMMANDS, program: str = "shelftide") -> None:
     """Run one command, and write its result to ``--output`` or show its first rows. It leaves no scratch files."""
-    arguments = vars(_parser().parse_args(argv))
+    arguments = vars(_parser(commands, program).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("shelftide").setLevel(logging.INFO)
 
-    command = COMMANDS[arguments["command"]]
+    command = commands[arguments["command"]]
     options = {option.name: _value(option, arguments) for option in _options(command)}
-    spark = build_session(f"shelftide {arguments['command']}")
+    spark = build_session(f"{program} {arguments['command']}")
     with short_lived_scratch(spark):
         result = command(spark, arguments["source"], **options)
         if arguments["where"]:
@@ -47,14 +49,14 @@ def main(argv: Sequence[str] | None = None) -> None:
             result.show(truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelftide", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, function in COMMANDS.items():
+def _parser(commands: Commands, program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run one command on a folder of tables.")
+    choices = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, function in commands.items():
         description = inspect.getdoc(function)
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("source", help="an export or store folder")
+        command = choices.add_parser(name, help=summary, description=description)
+        command.add_argument("source", help="the folder that holds the tables")
         command.add_argument("--where", help="a SQL condition that picks rows of the result")
         command.add_argument("--output", help="a new folder to write the result to, as Parquet")
         for option in _options(function):
