@@ -6,7 +6,8 @@ every document is hashed and looked up where it is read, and a hit is verified b
 
 N-grams are hashed by as many first words as the shortest has, so one scan serves all lengths. The
 set has a bounded size for any benchmark: a larger one only lets more false hits through to the
-verification, which joins by a shuffle if the n-grams themselves are too many to broadcast.
+verification. If the n-grams themselves are too many to broadcast, that joins by a shuffle, and
+only what also passes a second set, of whole n-grams, takes part.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -28,16 +29,18 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     items with such a window, as sorted strings, a null id as the empty string. A null or empty
     document has no words, and an empty benchmark hits nothing.
     """
-    marked, hits = _with_hits(docs, benchmark, window)
+    # Counted before the hits are joined, so that no text is shuffled for a caller who wants only the figures.
+    counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(f"[^{_SEPARATORS}]+")).cast("long"))
+    marked, hits = _with_hits(counted, benchmark, window)
     lists = {name: F.coalesce(F.col(hits)[name], F.array()) for name in ("hit_words", "items")}
-    n_words = F.regexp_count(whole_text(), F.lit(f"[^{_SEPARATORS}]+")).cast("long")
-    return marked.withColumns({"n_words": n_words, **lists}).drop(hits)
+    return marked.withColumns(lists).drop(hits)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The documents in which :func:`mark_contamination` finds nothing, with their columns unchanged."""
-    marked, hits = _with_hits(docs, benchmark, window)
-    return marked.where(F.isnull(hits)).drop(hits)
+    is_hit = spare_name(docs, "is_hit")
+    leaks = _verified_hits(docs, benchmark, window).select("key", F.lit(True).alias(is_hit)).distinct()
+    return attach(docs, _text_key(), leaks, F.octet_length("key")).where(F.isnull(is_hit)).drop(is_hit)
 
 
 def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -56,15 +59,18 @@ def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window: int =
 
 def _with_hits(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, str]:
     """The documents with a struct of their hits (null if clean), and the name of that column."""
-    # Hits depend on the text alone, so copies are merged before the shuffle.
-    key = F.unhex(F.sha2(whole_text(), 256))
-    found = _verified_hits(docs.select(key.alias("key"), _words()), _ngrams(benchmark, window), window)
+    found = _verified_hits(docs, benchmark, window)
     covered = F.collect_set(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("hit_words")
     gathered = found.groupBy("key").agg(covered, F.collect_set("items").alias("items"))
     merged = [F.sort_array(F.array_distinct(F.flatten(name))).alias(name) for name in ("hit_words", "items")]
     hits = spare_name(docs, "hits")
     row_bytes = 96 + 4 * F.size(f"{hits}.hit_words") + F.octet_length(F.array_join(f"{hits}.items", " " * 16))
-    return attach(docs, key, gathered.select("key", F.struct(*merged).alias(hits)), row_bytes), hits
+    return attach(docs, _text_key(), gathered.select("key", F.struct(*merged).alias(hits)), row_bytes), hits
+
+
+def _text_key() -> Column:
+    """Hits depend on the text alone, so copies share a key and are merged before a shuffle."""
+    return F.unhex(F.sha2(whole_text(), 256))
 
 
 def _ngrams(benchmark: DataFrame, window: int) -> DataFrame:
@@ -75,31 +81,35 @@ def _ngrams(benchmark: DataFrame, window: int) -> DataFrame:
     return materialize(by_ngram.agg(F.sort_array(F.collect_set("item")).alias("items")))
 
 
-def _verified_hits(texts: DataFrame, ngrams: DataFrame, window: int) -> DataFrame:
+def _verified_hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     """Each occurrence of a benchmark n-gram: the text's ``key``, ``start``, ``length`` and the n-gram's ``items``."""
-    shortest = ngrams.agg(F.min("length")).first()[0] or window
-    hashes, slot = _hash_set(ngrams, shortest, window)
+    ngrams = _ngrams(benchmark, window)
+    count, shortest = ngrams.agg(F.count("*"), F.coalesce(F.min("length"), F.lit(window))).first()
+    slot = _slot(count, broadcast_rows(docs.sparkSession, 32 + 4 * (window - shortest + 1)))
     # Passing key and words through a generator makes Spark compute them once per text, not once per use.
-    windows = _with_starts(texts.select(F.inline(F.array(F.struct("key", "words")))), F.lit(shortest))
-    found = windows.withColumn("hash", _hash(shortest)).withColumn("slot", slot).join(F.broadcast(hashes), "slot")
-    found = found.where(F.col("bits").bitwiseAND(_bits()) == _bits())
+    texts = docs.select(F.inline(F.array(F.struct(_text_key().alias("key"), _words()))))
+    beginnings = ngrams.withColumns({"words": F.split("ngram", " "), "start": F.lit(0)})
+    found = _in_hash_set(_with_starts(texts, F.lit(shortest)), beginnings, _hash(shortest), slot)
     candidates = found.withColumn("length", F.explode("lengths")).select("key", "start", _ngram())
     if fits_broadcast(ngrams, 48 + F.octet_length("ngram") + F.octet_length(F.array_join("items", " " * 16))):
         ngrams = F.broadcast(ngrams)
+    else:
+        # Where the shortest item has a word or two, first words rule out next to nothing.
+        candidates = _in_hash_set(candidates, ngrams, F.xxhash64("ngram"), slot).drop("lengths")
     return candidates.join(ngrams, "ngram").drop("ngram")
 
 
-def _hash_set(ngrams: DataFrame, shortest: int, window: int) -> tuple[DataFrame, Column]:
-    """The hashes of the n-grams' first words as a table that may be broadcast, and the ``slot`` of a ``hash`` in it.
+def _in_hash_set(rows: DataFrame, ngrams: DataFrame, hashed: Column, slot: Column) -> DataFrame:
+    """The rows that may hash like one of the n-grams, with the ``lengths`` of the n-grams in their slot."""
+    rows, ngrams = (side.withColumn("hash", hashed).withColumn("slot", slot) for side in (rows, ngrams))
+    slots = ngrams.groupBy("slot").agg(F.bit_or(_bits()).alias("bits"), F.collect_set("length").alias("lengths"))
+    found = rows.join(F.broadcast(slots), "slot").where(F.col("bits").bitwiseAND(_bits()) == _bits())
+    return found.drop("hash", "slot", "bits")
 
-    A slot holds the ``bits`` of its hashes and the ``lengths`` of their n-grams. Each hash has its
-    own while they all fit. Beyond that they share slots, which makes the table a Bloom filter.
-    """
-    most = broadcast_rows(ngrams.sparkSession, 32 + 4 * (window - shortest + 1))
-    slot = F.col("hash") if ngrams.count() <= most else F.col("hash").bitwiseAND(2 ** (most.bit_length() - 1) - 1)
-    hashed = ngrams.withColumns({"words": F.split("ngram", " "), "start": F.lit(0)}).withColumn("hash", _hash(shortest))
-    contents = F.bit_or(_bits()).alias("bits"), F.collect_set("length").alias("lengths")
-    return hashed.groupBy(slot.alias("slot")).agg(*contents), slot
+
+def _slot(hashes: int, most_slots: int) -> Column:
+    """Each ``hash`` has a slot of its own while they all fit. Beyond that they share slots, as in a Bloom filter."""
+    return F.col("hash") if hashes <= most_slots else F.col("hash").bitwiseAND(2 ** (most_slots.bit_length() - 1) - 1)
 
 
 def _bits() -> Column:

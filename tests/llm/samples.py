@@ -2,6 +2,8 @@
 
 import random
 import re
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -53,3 +55,10 @@ def plan_of(rows):
 
 def runs_python(rows):
     return bool(re.search("Python|Pandas|Arrow", plan_of(rows)))
+
+
+def shuffled_columns(rows):
+    """The names of all columns that pass through a shuffle."""
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain("formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\d\) Exchange\nInput (.*)", plan.getvalue()))))

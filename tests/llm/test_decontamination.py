@@ -8,7 +8,7 @@ from shelftide.llm import queries
 from shelftide.llm.decontamination import cut_contaminated_spans, drop_contaminated, mark_contamination
 from shelftide.llm.frames import BROADCAST_BYTES
 from tests.llm.brute_force import benchmark_windows, contamination
-from tests.llm.samples import ODD_TEXTS, documents, ordered, prose, runs_python, stored, table
+from tests.llm.samples import ODD_TEXTS, documents, ordered, prose, runs_python, shuffled_columns, stored, table
 
 
 def benchmark(spark, items):
@@ -56,7 +56,7 @@ def test_items_of_all_lengths_that_begin_alike_match_brute_force(spark, either_h
     assert ordered(marked.collect()) == [(n, text, *contamination(text, windows)) for n, text in enumerate(texts)]
 
 
-def test_documents_or_just_their_spans_are_removed(spark):
+def test_documents_or_just_their_spans_are_removed(spark, either_join):
     docs = documents(spark, [(1, " Keep this. A b; C! and this, a b c"), (2, "a b d"), (3, None)])
     items = benchmark(spark, [(1, "z a b c")])
     assert ordered(drop_contaminated(docs, items, window=3).collect()) == [(2, "a b d"), (3, None)]
@@ -68,3 +68,8 @@ def test_empty_tables(spark):
     assert mark_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
     unmarked = mark_contamination(documents(spark, [(1, "a")]), benchmark(spark, []))
     assert ordered(unmarked.collect()) == [(1, "a", 1, [], [])]
+
+
+def test_the_figures_alone_shuffle_no_text(spark, corpus, either_join):
+    shuffled = shuffled_columns(queries.benchmark_overlap(spark, corpus))
+    assert "text" not in shuffled and ("n_words" in shuffled) == (either_join == "shuffle")
