@@ -36,15 +36,14 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     A null or empty text has size 0, and a source without words gets no copies. Null is a source
     like any other. Repeated rows all count, and get the same number of copies.
     """
-    planned, plan = _with_plan(docs, recipe)
-    columns = {name: F.col(plan)[name] for name in ("source_size", "target")}
-    return planned.withColumns({"size": word_count(), **columns, "copies": _copies(plan, recipe)}).drop(plan)
+    planned, plan = _with_plan(docs.withColumn("size", word_count()), recipe)
+    return planned.withColumns({name: F.col(plan)[name] for name in ("source_size", "target", "copies")}).drop(plan)
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix itself: each document, with its columns unchanged, as often as :func:`plan_mix` says."""
     planned, plan = _with_plan(docs, recipe)
-    return planned.withColumn(plan, F.explode(F.array_repeat(F.lit(0), _copies(plan, recipe)))).drop(plan)
+    return planned.withColumn(plan, F.explode(F.array_repeat(F.lit(0), F.col(plan)["copies"]))).drop(plan)
 
 
 def source_targets(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -63,17 +62,16 @@ def word_count() -> Column:
 
 
 def _with_plan(docs: DataFrame, recipe: Recipe) -> tuple[DataFrame, str]:
-    """The documents with their source's figures in one struct, and the name of that column."""
-    plan = spare_name(docs, "plan")
+    """The documents with their source's figures and their ``copies`` in one struct, and the name of that column."""
+    plan, luck = spare_name(docs, "plan"), spare_name(docs, "luck")
     figures = F.struct("source_size", "target", "rate").alias(plan)
     targets = source_targets(docs, recipe).select(F.struct("source").alias("key"), figures)
-    return attach(docs, F.struct("source"), targets, F.coalesce(F.octet_length("key.source"), F.lit(0)) + 64), plan
-
-
-def _copies(plan: str, recipe: Recipe) -> Column:
+    # Drawn before the join, so that a plan alone shuffles no text, however many sources there are.
+    drawn = docs.withColumn(luck, draw(F.lit(recipe.seed), "doc_id", "text"))
+    planned = attach(drawn, F.struct("source"), targets, F.coalesce(F.octet_length("key.source"), F.lit(0)) + 64)
     rate = F.col(plan)["rate"]
-    is_lucky = draw(F.lit(recipe.seed), "doc_id", "text") < rate - F.floor(rate)
-    return F.floor(rate).cast("int") + is_lucky.cast("int")
+    copies = F.floor(rate).cast("int") + (F.col(luck) < rate - F.floor(rate)).cast("int")
+    return planned.withColumn(plan, F.col(plan).withField("copies", copies)).drop(luck), plan
 
 
 def _with_weights(sizes: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:

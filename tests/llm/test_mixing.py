@@ -6,7 +6,7 @@ import pytest
 from shelftide.llm import queries
 from shelftide.llm.mixing import Recipe, mix_sources, plan_mix, source_targets
 from tests.llm.brute_force import mix_targets, spaced_words
-from tests.llm.samples import ODD_TEXTS, documents, ordered, prose, runs_python
+from tests.llm.samples import ODD_TEXTS, documents, ordered, prose, runs_python, shuffled_columns
 
 
 def sourced(spark, rows):
@@ -59,3 +59,8 @@ def test_no_documents_give_no_rows(spark):
 
 def test_no_python_runs_on_executors(spark, corpus):
     assert not runs_python(queries.source_mix(spark, corpus))
+
+
+def test_a_plan_shuffles_no_text(spark, corpus, either_join):
+    shuffled = shuffled_columns(queries.source_mix(spark, corpus))
+    assert "text" not in shuffled and ("size" in shuffled) == (either_join == "shuffle")
