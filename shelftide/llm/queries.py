@@ -140,3 +140,20 @@ def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint in hexadecimal, and the smallest id among its near copies."""
     groups = simhash_groups(read_table(spark, folder, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+COMMANDS = {
+    query.__name__: query
+    for query in (
+        page_texts,
+        document_languages,
+        simhash_duplicates,
+        embedding_duplicates,
+        benchmark_overlap,
+        secret_spans,
+        toxicity_scores,
+        language_model_scores,
+        source_mix,
+        token_file_index,
+    )
+}
