@@ -7,6 +7,7 @@ All but the last return documents with the columns they were given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelftide.cli import main
 from shelftide.llm import queries
 from shelftide.llm.decontamination import drop_contaminated
 from shelftide.llm.language_id import identify_language, learn_dictionaries
@@ -65,3 +66,7 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
             docs = materialize(stage(spark, docs, sf_dir))
         write(spark, docs, sf_dir, target)
     return read_token_documents(spark, target)
+
+
+if __name__ == "__main__":
+    main(commands={"run": run}, program="corpus_pipeline")
