@@ -11,7 +11,7 @@ from shelftide.operators.catalog import deleted_products, without_deleted_produc
 from shelftide.operators.joins import lookup
 from shelftide.operators.merge import with_new_ids
 from shelftide.plans.crawl import upserts
-from shelftide.plans.crawl.tracking import RECORDED, track_variants
+from shelftide.plans.crawl.tracking import RECORDED, named_catalog, track_variants
 from shelftide.session import side_by_side
 from shelftide.sources.responses import CRAWL_ORDER, accepted, decode_responses, keep_decoded, newly_refused
 from shelftide.sources.schemas import LINKS, UPDATES_TOPIC
@@ -73,10 +73,10 @@ def ingest(store: Store, responses: DataFrame) -> None:
             return
         responses = responses.join(new_ids, "fetch_id", "left_semi")
 
-    products, variants = store.read("products"), store.read("variants")
     id_scans = (partial(store.highest_id, table) for table in _GROWING)
     decoded, *_ = side_by_side(store.spark, lambda: _decode(store, responses), *id_scans)
     docs = accepted(decoded)
+    products, variants = named_catalog(store, docs, "id")
     changed, attribute_uses, variant_ids, *_ = side_by_side(
         store.spark,
         lambda: _stage_outcomes(store, decoded, products, variants),
@@ -178,7 +178,14 @@ def _new_links(store: Store, docs: DataFrame, attribute_uses: DataFrame, variant
         "variant_attribute_values": carried.distinct().join(values, "attribute_value_external_id"),
         "product_relations": upserts.with_product_ids(store, related),
     }
-    return {table: store.unseen(rows, table, LINKS[table].names) for table, rows in links.items()}
+    return dict(zip(links, side_by_side(store.spark, *(partial(_unlinked, store, *link) for link in links.items()))))
+
+
+def _unlinked(store: Store, table: str, links: DataFrame) -> DataFrame:
+    if not store.has(table):
+        return links
+    links = materialize(links.select(LINKS[table].names))
+    return links.join(store.read(table, among=links), links.columns, "left_anti")
 
 
 def _history_rows(store: Store, changed: DataFrame, variant_ids: DataFrame) -> Tables:

@@ -16,6 +16,13 @@ from shelftide.sources.store import Store
 RECORDED = KeyedTable("recorded_sightings", VARIANT)
 
 
+def named_catalog(store: Store, rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """The keys of the stored products whose external id is in a column, and the stored variants of those."""
+    named = rows.select(F.col(column).alias("external_id")).distinct()
+    products = materialize(store.read("products", among=named).select("id", "external_id", "deleted_at"))
+    return products, store.read("variants", among=products.selectExpr("id AS product_id"))
+
+
 def track_variants(store: Store, last_sightings: KeyedTable, sightings: DataFrame, states: DataFrame) -> DataFrame:
     """The changes that sightings bring after those of earlier runs, or else after the stored ``states``.
 

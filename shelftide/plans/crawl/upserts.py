@@ -78,7 +78,8 @@ def ids_of(entities: DataFrame, role: str) -> DataFrame:
 
 def stage_upsert(store: Store, table: str, incoming: DataFrame, key: Sequence[str] = ("external_id",)) -> DataFrame:
     """Stage the rows of an entity that ``incoming`` touches, and no others. Returns them with their outcome."""
-    touched = upserted_rows(store.read(table, tracked=True), incoming, key, store.highest_id(table))
+    # Seeing how few the incoming rows are, Spark need not shuffle the stored ones.
+    touched = _upserted(store, table, materialize(incoming) if store.has(table) else incoming, key)
     store.stage(change={table: touched})
     return touched
 
@@ -109,9 +110,11 @@ def variant_claims(store: Store, docs: DataFrame) -> DataFrame:
     """
     entries = with_product_ids(store, normalize.variants(docs))
     entries = materialize(entries.withColumn("variant_external_id", F.col("external_id")))
-    stored = store.read("variants").join(entries, "external_id", "left_semi")
-    products = store.read("products").selectExpr("id AS product_id", "id AS stored_owner")
-    stored = stored.join(products, "product_id", "left").select("external_id", "id", "stored_owner")
+    stored = store.read("variants", among=entries.select("external_id"))
+    stored = materialize(stored.select("external_id", "id", "product_id"))
+    products = store.read("products", among=stored.selectExpr("product_id AS id").distinct())
+    products = products.selectExpr("id AS product_id", "id AS stored_owner")
+    stored = stored.join(products, "product_id", "left").drop("product_id")
     owner = F.coalesce(F.min("stored_owner"), F.min_by("product_id", "first_seen")).alias("owner")
     owners = union_all([stored, entries]).groupBy("external_id").agg(owner, F.min("id").alias("known_id"))
     claims = lookup(entries, owners, "external_id").withColumn("is_refused", F.expr("product_id != owner"))
@@ -120,14 +123,18 @@ def variant_claims(store: Store, docs: DataFrame) -> DataFrame:
 
 def stage_variants(store: Store, claims: DataFrame) -> DataFrame:
     """Stage the :func:`variant_claims` that hold, and quarantine the others. Returns the former with their outcome."""
-    stored = store.read("variants", tracked=True)
-    touched = upserted_rows(stored, claims.where("NOT is_refused"), ["external_id"], store.highest_id("variants"))
+    touched = _upserted(store, "variants", claims.where("NOT is_refused"), ["external_id"])
     refused = claims.where("is_refused").selectExpr(*VARIANT, "last_seen.*", "'belongs_to_other_product' AS reason")
     refused = store.unseen(refused, REFUSED_VARIANTS, VARIANT)
     store.stage(change={"variants": touched}, append={REFUSED_VARIANTS: refused})
     return touched
 
 
+def _upserted(store: Store, table: str, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    stored = store.read(table, tracked=True, among=incoming.select(*key))
+    return upserted_rows(stored, incoming, key, store.highest_id(table))
+
+
 def _savable_documents(store: Store, *lists: str) -> DataFrame:
     docs = normalize.documents(store.read("crawl_responses"))
     unused = [field.name for field in docs.schema if isinstance(field.dataType, ArrayType) and field.name not in lists]

@@ -19,8 +19,7 @@ class KeyedTable:
 
     def read(self, store: Store, among: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those whose key occurs in ``among``."""
-        rows = store.read(self.name)
-        return rows if among is None else rows.join(among.select(*self.key).distinct(), list(self.key), "left_semi")
+        return store.read(self.name, among=None if among is None else among.select(*self.key).distinct())
 
     def update(self, store: Store, rows: DataFrame) -> None:
         """Stage new values, at most one row per key, for the store's next commit."""

@@ -107,15 +107,19 @@ class Store:
         """The tables that have been written here."""
         return sorted(self._committed["tables"] | self._staged)
 
-    def read(self, name: str, day: date | None = None, tracked: bool = False) -> DataFrame:
+    def read(
+        self, name: str, day: date | None = None, tracked: bool = False, among: DataFrame | None = None
+    ) -> DataFrame:
         """All rows of a table. To a job, a declared table that nobody has written yet is empty.
 
         ``day`` picks one day of a history or of the notifications. ``tracked`` adds to an entity the
         response in which each row was ``last_seen``, which is null for a row that no crawl has written.
+        ``among`` picks the rows that agree with one of its own in all of its columns. If it is a
+        small written table, Spark broadcasts it, and the other rows are scanned but never shuffled.
         """
         if not self.has(name) and not (self._source and name in schemas.TABLES and name not in schemas.LOGS):
             raise FileNotFoundError(f"There is no table {name} in {(self._source or self).folder.uri}")
-        rows = self._rows(self._tables().get(name, {}), self._schema(name, tracked), day)
+        rows = _among(self._rows(self._tables().get(name, {}), self._schema(name, tracked), day, among), among)
         return rows.where(F.to_date(schemas.DATED[name]) == day) if day else rows
 
     def live(self, name: str) -> DataFrame:
@@ -263,7 +267,7 @@ class Store:
             return f"{table.get('base')} {table['parts'][-1:]} {self._stamp(table['under'])}"
         return f"{table['base']} {Folder(self.spark, table['base']).size()}" if table else ""
 
-    def _rows(self, table: _Table, schema: StructType, day: date | None) -> DataFrame:
+    def _rows(self, table: _Table, schema: StructType, day: date | None, among: DataFrame | None) -> DataFrame:
         scan, under, changes = self.spark.read.schema(schema).parquet, table.get("under"), table.get("changes", [])
         layers = []
         if "base" in table:
@@ -272,15 +276,15 @@ class Store:
                 base = (base.where(F.col("day") == day) if day and "day" in base.columns else base).drop("day")
             # What the source has gained since it was copied is taken in.
             has_grown = "absorbed" in table and table["absorbed"] != self._stamp(under)
-            layers.append(overlaid(self._rows(under, schema, day), base) if has_grown else base)
+            layers.append(overlaid(self._rows(under, schema, day, among), base) if has_grown else base)
         elif under:
-            layers.append(self._rows(under, schema, day))
+            layers.append(self._rows(under, schema, day, among))
         if added := [path for path in table.get("parts", []) if path not in changes]:
             layers.append(scan(*added))
         if not changes:
             return reduce(DataFrame.union, layers) if layers else no_rows(self.spark, schema)
         changed = scan(*changes) if len(changes) == 1 else self._newest(changes, schema, table["key"])
-        return overlaid(reduce(DataFrame.union, layers), changed, table["key"]) if layers else changed
+        return overlaid(_among(reduce(DataFrame.union, layers), among), changed, table["key"]) if layers else changed
 
     def _newest(self, changes: list[str], schema: StructType, key: list[str]) -> DataFrame:
         revisions = self.spark.read.schema(StructType([*schema]).add("_revision", "integer")).parquet(*changes)
@@ -314,6 +318,10 @@ class Store:
         return self.folder.path(f"{name}/{uuid4().hex}")
 
 
+def _among(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    return rows if keys is None else rows.join(keys, keys.columns, "left_semi").select(rows.columns)
+
+
 def _writes(table: _Table) -> int:
     return table.get("earlier_parts", 0) + len(table.get("parts", []))
 

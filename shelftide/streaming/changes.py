@@ -13,7 +13,7 @@ from shelftide.operators.catalog import live_products, without_deleted_products
 from shelftide.operators.changes import VARIANT, stored_states
 from shelftide.operators.joins import union_all
 from shelftide.operators.timeline import with_next_event
-from shelftide.plans.crawl.tracking import track_variants
+from shelftide.plans.crawl.tracking import named_catalog, track_variants
 from shelftide.sources.arrivals import late_table, on_time
 from shelftide.sources.keyed import KeyedTable
 from shelftide.sources.schemas import UPDATES_TOPIC
@@ -73,11 +73,8 @@ def stream_unannounced_changes(
 
 
 def _track_variants(store: Store, sightings: DataFrame) -> None:
-    # Once the batch's few products are settled, the stored variants can be filtered where they lie.
-    sighted = sightings.select(F.col("product_external_id").alias("external_id")).distinct()
-    products = store.read("products").select("id", "external_id", "deleted_at")
-    products = materialize(products.join(sighted, "external_id", "left_semi"))
-    changed = track_variants(store, LAST_SIGHTINGS, sightings, stored_states(products, store.read("variants")))
+    products, variants = named_catalog(store, sightings, "product_external_id")
+    changed = track_variants(store, LAST_SIGHTINGS, sightings, stored_states(products, variants))
     changed = without_deleted_products(changed, products, "product_external_id").select(
         "fetch_id", "variant_external_id", "product_external_id",
         "previous_price", "new_price", "previous_stock", "new_stock", "changed_at",

@@ -12,7 +12,7 @@ from shelftide.sources.scratch import materialize, materialize_all, scratch_path
 from shelftide.sources.store import CommitConflict, Store
 from shelftide.streaming.runner import Stream
 from tests.support.compare import tuples
-from tests.support.frames import frame
+from tests.support.frames import final_plan, frame
 
 
 @pytest.fixture
@@ -105,6 +105,21 @@ def test_a_change_supersedes_rows_and_the_export_may_grow_before_and_after_a_rew
     assert store.reopen().highest_id("users") == 5
 
 
+def test_rows_are_picked_by_their_current_values_and_once_each(spark, export, target):
+    source = export(variants=[{"id": n, "product_id": product} for n, product in enumerate([7, 7, 8, 8, None])])
+    store = Store.for_job(spark, source, target)
+    for moves in ([(0, 8), (2, 7), (5, 7)], [(5, 9), (6, 7)]):
+        store.commit(change={"variants": frame(spark, "id bigint, product_id bigint", moves)})
+    picked = store.read("variants", among=frame(spark, "product_id bigint", [(7,), (7,), (None,)]))
+    assert tuples(picked, "id", "product_id") == [(1, 7), (2, 7), (6, 7)]
+    assert picked.columns == store.read("variants").columns
+
+
+def test_picking_a_few_rows_shuffles_nothing(spark, data_dir):
+    picked = Store(spark, str(data_dir / "sf0.001")).read("variants", among=materialize(spark.range(3)))
+    assert "Exchange hashpartitioning" not in final_plan(picked)
+
+
 def test_the_highest_id_covers_dangling_keys_and_later_rows(spark, store):
     assert store.highest_id("users") == 9
     store.commit(append={"users": spark.range(20, 21)})
