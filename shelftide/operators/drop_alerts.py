@@ -81,6 +81,8 @@ class Inspection:
         counted = timeline.add(seen=count_before(~F.col("is_update"))).rows
         counted = materialize(counted.where("is_update OR drop IS NOT NULL"))
 
+        # Picking the few variants that have dropped spares all others the shuffle of an outer join.
+        variants = variants.join(counted.selectExpr("drop.variant_id AS id").distinct(), "id", "left_semi")
         is_crawled = F.col("is_crawled") if "is_crawled" in order else F.lit(False)
         drops = (
             counted.where("NOT is_update")

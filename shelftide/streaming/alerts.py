@@ -81,13 +81,14 @@ def notification_ingest_job(
 
 
 def _alert_on_updates(store: Store, messages: DataFrame) -> None:
-    updates = _updates_on_time(store, UPDATE_ALERTS, messages)
-    alerts = _alerts_about(store, fire_default_alerts(store, UPDATE_COOLDOWNS, updates))
+    products = _products_among(store, messages.select("external_id"))
+    updates = _updates_on_time(store, UPDATE_ALERTS, messages, products)
+    alerts = _alerts_about(store, fire_default_alerts(store, UPDATE_COOLDOWNS, updates), products)
     log = alerts.selectExpr(
         "update_id AS msg_offset", "history_id", "user_id", "product_id", "variant_id", "previous_price", "new_price",
         "discount_percent", "product_name", "product_url", "record_key", "at AS published_at",
     )
-    refused = _refused_updates(store, messages)
+    refused = _refused_updates(store, messages, products)
     store.stage(append={UPDATE_ALERTS: log, ALERTS_TOPIC: alert_records(alerts, "at"), REFUSED_UPDATES: refused})
 
 
@@ -95,29 +96,39 @@ def _alert_by_own_thresholds(store: Store, messages: DataFrame) -> None:
     requests = materialize(new_requests(store, store.read("api_requests")))
     if not requests.isEmpty():
         stage_requests(store, requests)
-    updates = _updates_on_time(store, CUSTOM_ALERTS, messages)
+    products = _products_among(store, messages.select("external_id"))
+    updates = _updates_on_time(store, CUSTOM_ALERTS, messages, products)
     fired = fire_personal_alerts(store, CUSTOM_COOLDOWNS, updates, alert_lifetimes(store))
     log = fired.selectExpr(
         "update_id AS msg_offset", "user_id", "history_id", "product_id",
         "threshold", "discount_percent", "at AS published_at",
     )
-    records = alert_records(fired.join(named_products(store.read("products")), "product_id"), "at")
-    store.stage(append={CUSTOM_ALERTS: log, ALERTS_TOPIC: records, REFUSED_UPDATES: _refused_updates(store, messages)})
+    records = alert_records(fired.join(named_products(products), "product_id"), "at")
+    refused = _refused_updates(store, messages, products)
+    store.stage(append={CUSTOM_ALERTS: log, ALERTS_TOPIC: records, REFUSED_UPDATES: refused})
 
 
-def _updates_on_time(store: Store, job: str, messages: DataFrame) -> DataFrame:
-    updates = announced_updates(messages.where("reason IS NULL"), store.read("products"))
+def _products_among(store: Store, keys: DataFrame) -> DataFrame:
+    """A batch's few products, looked up once, so that no later join shuffles the catalog."""
+    products = store.read("products", among=keys.distinct())
+    return materialize(products.select("id", "external_id", "name", "url", "deleted_at"))
+
+
+def _updates_on_time(store: Store, job: str, messages: DataFrame, products: DataFrame) -> DataFrame:
+    updates = announced_updates(messages.where("reason IS NULL"), products)
     return on_time(store, f"{job}_updates", updates, ["product_id"])
 
 
-def _refused_updates(store: Store, messages: DataFrame) -> DataFrame:
-    resolved = messages.join(live_products(store.read("products"), "external_id"), "external_id", "left")
+def _refused_updates(store: Store, messages: DataFrame, products: DataFrame) -> DataFrame:
+    resolved = messages.join(live_products(products, "external_id"), "external_id", "left")
     reason = F.coalesce("reason", F.when(F.col("product_id").isNull(), "unknown_product"))
     return newly_refused(store, REFUSED_UPDATES, resolved.withColumn("reason", reason))
 
 
 def _alert_on_drops(store: Store, history: DataFrame) -> None:
-    drops = live_drops(history, store.read("products"), store.read("variants"))
+    products = _products_among(store, history.selectExpr("product_id AS id"))
+    variants = store.read("variants", among=history.selectExpr("variant_id AS id").distinct())
+    drops = live_drops(history, products, variants)
     drops = on_time(store, f"{DROP_ALERTS}_changes", drops, ["product_id"], "history_id")
     drops = materialize(with_last_firing(store, DROP_COOLDOWNS, drops))
     admitted = admitted_times(drops.where("is_rested"), ["product_id"], cooldown())
@@ -125,7 +136,7 @@ def _alert_on_drops(store: Store, history: DataFrame) -> None:
     continued = drops.where("at = fired_at")
     fired = materialize(drops.join(admitted, ["product_id", "at"], "left_semi").unionByName(continued))
     remember_firings(store, DROP_COOLDOWNS, fired)
-    alerts = _alerts_about(store, fired)
+    alerts = _alerts_about(store, fired, products)
     store.stage(
         append={
             DROP_ALERTS: alerts.select(
@@ -137,8 +148,8 @@ def _alert_on_drops(store: Store, history: DataFrame) -> None:
     )
 
 
-def _alerts_about(store: Store, drops: DataFrame) -> DataFrame:
-    named = drops.join(named_products(store.read("products")), "product_id", "left")
+def _alerts_about(store: Store, drops: DataFrame, products: DataFrame) -> DataFrame:
+    named = drops.join(named_products(products), "product_id", "left")
     return to_followers(named, store.read("user_favorites")).withColumn("record_key", alert_key())
 
 
