@@ -8,7 +8,7 @@ WITH RECURSIVE requests AS (
                 WHEN (user_id IN (SELECT id FROM users WHERE deleted_at IS NULL)) IS NOT TRUE THEN 'user_not_found'
                 WHEN variant_id > 0 AND variant_id NOT IN (SELECT id FROM variants WHERE deleted_at IS NULL)
                     THEN 'variant_not_found'
-                ELSE 'created' END AS verdict
+                ELSE 'created' END AS checked
     FROM (SELECT DISTINCT * FROM api_requests WHERE route IN ('create_alert', 'delete_alert'))
 ),
 pairs AS (
@@ -25,9 +25,9 @@ queues AS (
     GROUP BY user_id, product_id
     UNION ALL
     SELECT q.user_id, q.product_id, r.step, r.request_id, r.received_at,
-           coalesce(r.verdict, if(len(q.alerts) > 0, 'deleted', 'alert_not_found')),
-           CASE WHEN r.verdict IS NULL THEN q.alerts[2:]
-                WHEN r.verdict = 'created' THEN list_append(q.alerts, {
+           coalesce(r.checked, if(len(q.alerts) > 0, 'deleted', 'alert_not_found')),
+           CASE WHEN r.checked IS NULL THEN q.alerts[2:]
+                WHEN r.checked = 'created' THEN list_append(q.alerts, {
                     origin: 'request', origin_id: r.request_id, variant_id: coalesce(r.variant_id, 0),
                     discount_percent: r.discount_percent})
                 ELSE q.alerts END
