@@ -10,16 +10,19 @@ counts how often each hashed n-gram comes with either label. Those that tell som
 of their own, and all others share one.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from shelftide.llm.batches import list_array, text_slices
+from shelftide.llm.batches import list_array, run_sums, text_slices
 from shelftide.llm.frames import hash_sample, share, whole_text, with_fields
 from shelftide.sources.scratch import materialize
 
@@ -33,6 +36,13 @@ _IN_WORD = np.array([chr(code).isalnum() for code in range(128)] + [True])
 _CHARACTERS_PER_STEP = 1 << 16
 # Every bag starts with the shared vector this many times, so that one n-gram cannot sway a very short text.
 _NEUTRAL_NGRAMS = 500
+# A gradient's terms are whole multiples of this, so that they add up to the same sum in any order.
+_GRAIN = 2.0**-36
+_GRADIENTS_PER_SUM = 8
+
+# Some labelled bags: each text's label and number of entries, and each entry's row and share.
+_Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+_Gradient = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -40,13 +50,13 @@ class Training:
     """How to train.
 
     The model learns from at most ``sample_documents`` labelled documents. An n-gram gets its own
-    vector if its likelihood-ratio statistic against the label reaches ``min_evidence``; the most
-    telling come first, until they make ``max_entries`` (document, n-gram) pairs. These two bounds
-    fix how much is collected for the fit.
+    vector if its likelihood-ratio statistic against the label reaches ``min_evidence``.
+    ``block_entries`` is about how many (document, n-gram) pairs one process works on at a time. It
+    only shifts work between the calling process and Spark tasks, and never changes the model.
     """
 
     sample_documents: int = 40_000
-    max_entries: int = 500_000
+    block_entries: int = 2_000_000
     min_evidence: float = 12.0
     dimensions: int = 16
     steps: int = 300
@@ -80,9 +90,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
         sample = materialize(hash_sample(sample, ["text"], training.sample_documents))
 
     buckets = _telling_buckets(sample, training)
-    schema = "place long, toxic double, rows array<int>, shares array<double>"
-    bags = sample.withColumn("place", F.xxhash64("text")).mapInArrow(partial(_bags, buckets), schema)
-    return ToxicityModel(buckets, *_fit(bags.toArrow().sort_by("place"), len(buckets) + 1, training))
+    schema = "toxic double, rows array<int>, shares array<double>"
+    bags = materialize(sample.mapInArrow(partial(_bags, buckets), schema))
+    totals = bags.agg(F.count("*"), F.sum(F.col("toxic").cast("decimal(16, 14)")), F.sum(F.size("rows")))
+    documents, toxic, entries = (float(total or 0) for total in totals.first())
+    with _gradient_over(bags, entries, training.block_entries) as gradient_at:
+        return ToxicityModel(buckets, *_fit(gradient_at, [documents - toxic, toxic], len(buckets) + 1, training))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -133,10 +146,6 @@ class _Bags:
         """Per text, the average of its n-grams' rows of a matrix."""
         return np.column_stack([np.bincount(self.texts, self.shares * v[self.rows], self.size) for v in by_row.T])
 
-    def spread(self, by_text: np.ndarray, row_count: int) -> np.ndarray:
-        """The transpose of :meth:`average`, which carries gradients back to the rows."""
-        return np.column_stack([np.bincount(self.rows, self.shares * v[self.texts], row_count) for v in by_text.T])
-
 
 def _subwords(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The text and the bucket of every character n-gram of every word, the word's two boundaries included."""
@@ -171,9 +180,7 @@ def _telling_buckets(sample: DataFrame, training: Training) -> np.ndarray:
 
     table = entropy_terms(both, having - both, toxic - both, documents - having - toxic + both, documents)
     evidence = 2 * (table - entropy_terms(having, documents - having, toxic, documents - toxic))
-    telling = counts.where(evidence >= training.min_evidence).withColumn("worth", F.round(evidence / having, 6))
-    ranked = telling.toArrow().sort_by([("worth", "descending"), ("bucket", "ascending")])
-    return np.sort(ranked["bucket"].to_numpy()[np.cumsum(ranked["having"].to_numpy()) <= training.max_entries])
+    return np.sort(counts.where(evidence >= training.min_evidence).select("bucket").toArrow()["bucket"].to_numpy())
 
 
 def _label_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +201,7 @@ def _label_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _bags(buckets: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     row_of_bucket = _row_of_bucket(buckets)
     for batch in batches:
-        rest = batch.select(["place", "toxic"])
+        rest = batch.select(["toxic"])
         for texts in text_slices(batch["text"], _CHARACTERS_PER_STEP):
             bags = _Bags.of(texts, row_of_bucket)
             sizes = np.bincount(bags.texts)
@@ -203,26 +210,74 @@ def _bags(buckets: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             yield with_rows.append_column("shares", list_array(bags.shares, sizes))
 
 
-def _fit(examples: pa.Table, row_count: int, training: Training) -> list[np.ndarray]:
+def _blocks(block_entries: int, bags: Iterable[Row]) -> Iterator[_Block]:
+    def packed(held: list[tuple]) -> _Block:
+        toxic, rows, shares = zip(*held, strict=True)
+        return np.array(toxic), np.array([len(own) for own in rows]), np.concatenate(rows), np.concatenate(shares)
+
+    held, entries = [], 0
+    for toxic, rows, shares in bags:
+        held.append((toxic, np.array(rows, np.int32), np.array(shares)))
+        entries += len(rows)
+        if entries >= block_entries:
+            yield packed(held)
+            held, entries = [], 0
+    if held:
+        yield packed(held)
+
+
+def _gradient(blocks: Iterable[_Block], log_odds: np.ndarray) -> np.ndarray:
+    """How the cross-entropy of some texts changes with the log odds of each row, and last with those of the bias."""
+    grains = np.zeros(len(log_odds))
+    for toxic, sizes, rows, shares in blocks:
+        by_text = run_sums(shares * log_odds[rows], sizes) + log_odds[-1]
+        errors = (_softmax(np.outer(by_text, [0, 1]))[:, 1] - toxic) / _GRAIN
+        grains += np.bincount(rows, np.rint(shares * np.repeat(errors, sizes)), len(log_odds))
+        grains[-1] += np.rint(errors).sum()
+    return grains * _GRAIN
+
+
+@contextmanager
+def _gradient_over(bags: DataFrame, entries: float, block_entries: int) -> Iterator[_Gradient]:
+    """The :func:`_gradient` of all bags. One block is collected; more stay with the executors, which sum over them."""
+    if entries <= block_entries:
+        yield partial(_gradient, list(_blocks(block_entries, bags.toLocalIterator())))
+        return
+    context = bags.sparkSession.sparkContext
+    tasks = min(ceil(entries / block_entries), context.defaultParallelism)
+    depth = max(ceil(log(tasks, _GRADIENTS_PER_SUM)), 1)
+    blocks = bags.repartition(tasks).rdd.mapPartitions(partial(_blocks, block_entries))
+
+    def summed(log_odds: np.ndarray) -> np.ndarray:
+        shared = context.broadcast(log_odds)
+        try:
+            return blocks.mapPartitions(lambda own: [_gradient(own, shared.value)]).treeReduce(np.add, depth)
+        finally:
+            shared.destroy()
+
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield summed
+    finally:
+        blocks.unpersist()
+
+
+def _fit(gradient_at: _Gradient, label_totals: list[float], row_count: int, training: Training) -> list[np.ndarray]:
     """Vectors, weights and bias that minimise the cross-entropy, by full-batch Adam with a falling rate."""
-    rows, shares = examples["rows"].combine_chunks(), examples["shares"].combine_chunks()
-    entries = rows.value_parent_indices(), rows.flatten(), shares.flatten()
-    bags = _Bags(len(examples), *(column.to_numpy() for column in entries))
-    toxic = examples["toxic"].to_numpy()
-    wanted = np.column_stack([1 - toxic, toxic])
     random = np.random.default_rng(training.seed)
     vectors = np.zeros((row_count, training.dimensions))
     weights = random.normal(size=(training.dimensions, 2))
-    bias = np.log(wanted.sum(axis=0) + [2, 1])
+    bias = np.log(np.add(label_totals, [2, 1]))
     parameters = [vectors, weights, bias]
     moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
     for step in range(1, training.steps + 1):
-        errors = _softmax(bags.average(vectors @ weights) + bias) - wanted
-        by_row = bags.spread(errors, row_count)
+        # A softmax over two labels depends only on the difference of their logits.
+        by_logit = np.outer(gradient_at(np.vstack([vectors @ weights, bias]) @ [-1, 1]), [-1, 1])
+        by_row, by_bias = by_logit[:-1], by_logit[-1]
         gradients = [
             by_row @ weights.T + training.weight_decay * vectors,
             vectors.T @ by_row + training.weight_decay * weights,
-            errors.sum(axis=0),
+            by_bias,
         ]
         rate = training.learning_rate * (1 - step / (training.steps + 1))
         for values, gradient, (mean, square) in zip(parameters, gradients, moments, strict=True):

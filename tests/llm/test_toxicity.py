@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from shelftide.llm import queries
+from shelftide.llm.frames import hash_sample
 from shelftide.llm.toxicity import Training, score_toxicity, train_toxicity
 from tests.llm.brute_force import fold
 from tests.llm.samples import ODD_TEXTS, documents, prose, stored, table
@@ -72,7 +73,31 @@ def test_training_does_not_depend_on_partitioning_and_keeps_its_bounds(training_
     docs, marks = training_set
     again = train_toxicity(docs.repartition(5), marks.coalesce(1))
     assert np.array_equal(again.buckets, model.buckets) and np.array_equal(again.vectors, model.vectors)
-    assert 0 < len(train_toxicity(docs, marks, Training(sample_documents=400, max_entries=200)).buckets) < 10
+    sampled = train_toxicity(docs, marks, Training(sample_documents=400))
+    drawn = marks.join(hash_sample(marks.dropna(), ["doc_id"], 400), "doc_id", "left_semi")
+    assert len(sampled.buckets) > 0 and not np.array_equal(sampled.bias, model.bias)
+    assert np.array_equal(sampled.vectors, train_toxicity(docs, drawn).vectors)
+
+
+def test_gradients_summed_in_tasks_give_the_same_model(training_set):
+    whole, split = (train_toxicity(*training_set, Training(steps=12, block_entries=size)) for size in (10**6, 300))
+    assert all(np.array_equal(values, vars(split)[name]) for name, values in vars(whole).items())
+
+
+def test_many_toxic_labels_in_one_language_do_not_crowd_out_the_others(spark):
+    # Four languages and their insults, made up for the test. Seven texts in ten are in the first.
+    alphabets = ["abcdefghij", "klmnopqrst", "uvwxyzäöüß", "αβγδεζηθικ"]
+    speller = random.Random(0)
+    insults = {letters: ["".join(speller.choices(letters, k=10)) for _ in range(20)] for letters in alphabets}
+
+    def text(seed, letters, toxic):
+        return " ".join([prose(seed, 40, letters, 300), *random.Random(seed).sample(insults[letters], 16 * toxic)])
+
+    rows = [(n, text(n, alphabets[max(n // 2 % 10 - 6, 0)], n % 2)) for n in range(4000)]
+    model = train_toxicity(documents(spark, rows), labels(spark, [(n, n % 2) for n in range(4000)]))
+    unseen = [text(5000 + n, letters, toxic) for toxic in (0, 1) for letters in alphabets for n in range(10)]
+    clean, toxic = np.reshape(scores(spark, model, unseen), (2, -1))
+    assert toxic.min() > 0.9 and clean.max() < 0.1
 
 
 def test_empty_tables(spark, model):
