@@ -3,16 +3,19 @@
 After Brown et al., "Class-Based n-gram Models of Natural Language" (1992). Tokens are the words
 between ASCII white space, with A to Z in lower case, and then one end token.
 
-All counts cover all training texts. What is clustered is a bounded set of *units*: each frequent
-word is one, and rarer words, which have too few neighbors to be placed alone, move together with
-the words of the same ending. That also gives a class to words never seen. Every word keeps its
-own exact count: the common ones are broadcast, and the others are looked up by a join.
+All counts cover all training texts. First a bounded set of *units* is clustered: each of the most
+frequent words is one, and the others move together with the words of the same ending. Then Spark
+counts the neighbors of those others by class, and each that was seen often enough moves to its own
+best class, however many there are. Only rare and unseen words are left to their ending. Every word
+keeps its exact count and its class: the common ones are broadcast, and the others are looked up by a join.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, pairwise
 from math import log10
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,24 +26,31 @@ from pyspark.sql import functions as F
 
 from shelftide.llm.batches import list_array, run_sums, split_words, text_slices
 from shelftide.llm.frames import share, whole_text
-from shelftide.llm.word_classes import class_bigrams, exchange_clustering
+from shelftide.llm.word_classes import class_bigrams, exchange_clustering, exchanged_class
 from shelftide.operators.joins import lookup
 from shelftide.sources.scratch import materialize
 
 _ENDING_CHARACTERS = 3
 _LONGEST_BROADCAST_WORD = 48
+_MOVES_PER_BATCH = 10_000
 _TEXT_BYTES_PER_STEP = 4 << 20
+# A text's tokens that the broadcast lacks: their place, and the classes assumed for them and their two neighbors.
+_RARE = "rare array<struct<word string, place int, before int, assumed int, after int>>"
 
 
 @dataclass(frozen=True)
 class Shape:
-    """The sizes of a model. ``broadcast_words`` only shifts work between a broadcast and a join."""
+    """The sizes of a model. ``broadcast_words`` only shifts work between a broadcast and a join.
+
+    Every word seen ``min_count`` times is placed by its own neighbors.
+    """
 
     classes: int = 64
     word_units: int = 1280
     ending_units: int = 766
     sweeps: int = 6
     broadcast_words: int = 400_000
+    min_count: int = 20
 
 
 @dataclass(frozen=True)
@@ -64,8 +74,9 @@ class Units:
 class ClassModel:
     """A trained model.
 
-    ``word_counts`` is a written table of (``word``, ``count``), and ``common_words`` its most
-    frequent rows. ``transitions[a, b]`` is P(class b | class a), smoothed towards the classes'
+    ``word_counts`` is a written table of (``word``, ``count``, ``moved_to``), and ``common_words``
+    its most frequent rows. A word's class is ``moved_to``, or where that is null, the one of its unit
+    in ``classes``. ``transitions[a, b]`` is P(class b | class a), smoothed towards the classes'
     frequencies after Witten and Bell. A word's probability in its class is its count plus one over
     ``class_sizes``, which leave room for one unseen word per class.
     """
@@ -86,30 +97,34 @@ def train_class_model(docs: DataFrame, shape: Shape = Shape()) -> ClassModel:
     texts = docs.select(whole_text().alias("text"))
     counted = texts.mapInArrow(_count_words, "word string, count long")
     word_counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    short = word_counts.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
+    is_short = F.octet_length("word") <= _LONGEST_BROADCAST_WORD
+    short = word_counts.where(is_short)
     histogram = sorted(short.groupBy(_band()).count().collect(), reverse=True)
     units, unit_words = _choose_units(word_counts, _most_frequent(short, histogram, shape.word_units), shape)
 
-    cells = texts.mapInArrow(partial(_count_bigrams, units), "cell int, count long")
-    cells = cells.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    bigrams = np.zeros((len(units), len(units)))
-    bigrams.flat[cells["cell"].to_numpy()] = cells["count"].to_numpy()
-
+    bigrams = _bigrams(texts, units.of, len(units))
     classes = np.unique(exchange_clustering(bigrams, shape.classes, shape.sweeps), return_inverse=True)[1]
-    pairs = class_bigrams(bigrams, classes, classes.max() + 1)
+    moves = _moves(texts, units, classes, class_bigrams(bigrams, classes, classes.max() + 1), shape.min_count)
+    word_counts = materialize(word_counts.join(moves.drop("moved_from"), "word", "left"))
+    common_words = _common_words(word_counts.where(is_short), histogram, shape.broadcast_words)
+    class_words = np.bincount(classes, unit_words)
+    for old, new, words in moves.groupBy("moved_from", "moved_to").count().collect():
+        class_words[[old, new]] += -words, words
+
+    pairs = _class_pairs(texts, _Lexicon(units, classes, common_words), moves)
     totals = pairs.sum(axis=1)
     followers = np.count_nonzero(pairs, axis=1)[:, None] + 1
     documents = int(totals[0])
     return ClassModel(
         word_counts=word_counts,
-        common_words=_common_words(short, histogram, shape.broadcast_words),
+        common_words=common_words,
         documents=documents,
         tokens=int(totals.sum()),
         distinct_tokens=int(unit_words.sum()) + (documents > 0),
         units=units,
         classes=classes,
         transitions=(pairs + followers * (totals + 1) / (totals + 1).sum()) / (totals[:, None] + followers),
-        class_sizes=totals + np.bincount(classes, unit_words) + 1,
+        class_sizes=totals + class_words + 1,
     )
 
 
@@ -121,15 +136,19 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     or empty text is an end token alone. Ids may be null or repeat, other columns are ignored, and
     a model trained on nothing still gives finite scores.
     """
-    common = [column.combine_chunks() for column in model.common_words.columns]
     steps = np.log10(model.transitions / model.class_sizes)
-    scorer = _Scorer(model.units, model.classes, steps, common[0], common[1].to_numpy())
-    schema = "doc_id long, n_tokens long, class_part double, known long, counted double, rare array<string>"
+    scorer = _Scorer(_Lexicon(model.units, model.classes, model.common_words), steps)
+    schema = f"doc_id long, n_tokens long, class_part double, known long, counted double, {_RARE}"
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     parts = texts.mapInArrow(partial(_score_batches, share(docs.sparkSession, scorer)), schema)
     parts = materialize(parts.withColumn("row", F.monotonically_increasing_id()))
 
-    rare = lookup(parts.select("row", F.explode("rare").alias("word")), model.word_counts, "word", "inner")
+    rare = lookup(parts.select("row", F.inline("rare")), model.word_counts, "word", "inner")
+    if model.word_counts.where("moved_to IS NOT NULL").count() > len(scorer.lexicon.moved().words):
+        step = F.lit(steps.ravel())
+        change = F.sum((step[F.col("new")] - step[F.col("old")]).cast("decimal(16, 14)")).cast("double")
+        changes = _changed_cells(rare, len(steps)).groupBy("row").agg(change.alias("change"))
+        parts = parts.join(changes, "row", "left").withColumn("class_part", F.expr("class_part + coalesce(change, 0)"))
     # Decimals add up to the same sum in any order.
     rare_counted = F.sum(F.log10(F.col("count") + 1).cast("decimal(16, 14)")).cast("double")
     rare = rare.groupBy("row").agg(F.count("*").alias("rare_known"), rare_counted.alias("rare_counted"))
@@ -146,20 +165,35 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _Scorer:
-    """The bounded part of a model, which scores all but the counts of rare words."""
+class _Lexicon:
+    """The counts and classes that a task knows. It assumes that any other word has stayed with its unit."""
 
     units: Units
     classes: np.ndarray
+    words: pa.Table
+
+    def moved(self) -> "_Lexicon":
+        """A smaller lexicon that gives the same classes."""
+        return _Lexicon(self.units, self.classes, self.words.drop_null())
+
+    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The class of each word, and its count or 0."""
+        found = self.words.drop_columns("word").take(pc.index_in(words, value_set=self.words["word"]))
+        classes = pc.coalesce(found["moved_to"], pa.array(self.classes[self.units.of(words)], pa.int32()))
+        return classes.to_numpy(), found["count"].fill_null(0).to_numpy()
+
+
+@dataclass(frozen=True)
+class _Scorer:
+    """The bounded part of a model, which scores all but the counts and moves of rare words."""
+
+    lexicon: _Lexicon
     steps: np.ndarray
-    common_words: pa.Array
-    common_counts: np.ndarray
 
     def score(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
         distinct, codes, lengths = split_words(pc.ascii_lower(texts))
-        previous, current = _neighbors(self.classes[self.units.of(distinct)].astype(np.int32)[codes], lengths)
-        places = pc.index_in(distinct, value_set=self.common_words).fill_null(-1).to_numpy()
-        counts = np.append(self.common_counts, 0)[places]
+        classes, counts = self.lexicon.look_up(distinct)
+        previous, current = _neighbors(classes[codes], lengths)
         is_common = (counts > 0)[codes]
         known = run_sums(is_common, lengths)
         return {
@@ -167,7 +201,7 @@ class _Scorer:
             "class_part": run_sums(self.steps[previous, current], lengths + 1),
             "known": known,
             "counted": run_sums(np.log10(counts + 1)[codes], lengths),
-            "rare": list_array(distinct.take(codes[~is_common]), lengths - known),
+            "rare": _rare_tokens(distinct, codes, lengths, classes, counts),
         }
 
 
@@ -179,6 +213,103 @@ def _score_batches(scorer: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iter
             doc_ids = doc_ids[len(texts) :]
 
 
+def _rare_tokens(
+    distinct: pa.Array, codes: np.ndarray, lengths: np.ndarray, classes: np.ndarray, counts: np.ndarray
+) -> pa.ListArray:
+    is_rare = (counts == 0)[codes]
+    previous, current = _neighbors(classes[codes], lengths)
+    at = np.flatnonzero(_neighbors(is_rare, lengths)[1]).astype(np.int32)
+    fields = distinct.take(codes[is_rare]), at, previous[at], current[at], current[at + 1]
+    tokens = pa.StructArray.from_arrays(fields, ["word", "place", "before", "assumed", "after"])
+    return list_array(tokens, run_sums(is_rare, lengths))
+
+
+def _rare_batches(lexicon: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for texts in text_slices(batch["text"], _TEXT_BYTES_PER_STEP):
+            distinct, codes, lengths = split_words(pc.ascii_lower(texts))
+            yield pa.record_batch({"rare": _rare_tokens(distinct, codes, lengths, *lexicon.value.look_up(distinct))})
+
+
+def _changed_cells(rare: DataFrame, size: int) -> DataFrame:
+    """Each bigram in which a rare token has moved: its ``row``, and its ``old`` and ``new`` cell of class pairs."""
+    sides = F.expr(
+        "stack(2, place, before, assumed, NULL, moved_to, place + 1, assumed, after, moved_to, NULL)"
+        " AS (bigram, old_left, old_right, new_left, new_right)"
+    )
+    bigrams = rare.where("moved_to IS NOT NULL").select("row", sides).groupBy("row", "bigram", "old_left", "old_right")
+    left, right = (F.coalesce(F.max(f"new_{side}"), f"old_{side}") for side in ("left", "right"))
+    old = F.col("old_left") * size + F.col("old_right")
+    return bigrams.agg((left * size + right).alias("new")).select("row", old.alias("old"), "new")
+
+
+def _class_pairs(texts: DataFrame, lexicon: _Lexicon, moves: DataFrame) -> np.ndarray:
+    """How often each class follows each other after all moves, also those that the lexicon does not hold."""
+    moved, size = lexicon.moved(), int(lexicon.classes.max()) + 1
+    shared = share(texts.sparkSession, moved)
+    pairs = _bigrams(texts, lambda words: shared.value.look_up(words)[0], size)
+    if moves.count() > len(moved.words):
+        rare = texts.mapInArrow(partial(_rare_batches, share(texts.sparkSession, lexicon)), _RARE)
+        rare = materialize(rare.withColumn("row", F.monotonically_increasing_id())).select("row", F.inline("rare"))
+        changed = _changed_cells(lookup(rare, moves, "word", "inner"), size).groupBy("old", "new").count()
+        cells = changed.selectExpr("stack(2, old, -count, new, count) AS (cell, count)")
+        pairs += _matrix(cells, size)
+    return pairs
+
+
+def _moves(texts: DataFrame, units: Units, classes: np.ndarray, pairs: np.ndarray, min_count: int) -> DataFrame:
+    """A written table of the words that leave the class of their ending, by one exchange step for all at once."""
+    schema = "word string, unit int, slots array<int>, counts array<long>"
+    neighbors = texts.mapInArrow(partial(_count_neighbors, units, classes), schema)
+    by_word = neighbors.repartition("word").sortWithinPartitions("word")
+    schema = "word string, moved_from int, moved_to int"
+    return materialize(by_word.mapInArrow(partial(_move_words, classes, pairs, min_count), schema))
+
+
+def _count_neighbors(units: Units, classes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts for each word that shares a unit: a slot per following class, per preceding class, and for repeats."""
+    size = classes.max() + 1
+    width = 2 * size + 1
+    for batch in batches:
+        for texts in text_slices(batch["text"], _TEXT_BYTES_PER_STEP):
+            distinct, codes, lengths = split_words(pc.ascii_lower(texts))
+            unit = np.insert(units.of(distinct), 0, 0)
+            class_of, is_pooled = classes[unit], unit > len(units.words)
+            previous, current = _neighbors(codes + 1, lengths)
+            differs = previous != current
+            following = (previous * width + np.where(differs, class_of[current], 2 * size))[is_pooled[previous]]
+            preceding = (current * width + size + class_of[previous])[is_pooled[current] & differs]
+            cells, counts = np.unique(np.r_[following, preceding], return_counts=True)
+            words, sizes = np.unique(cells // width, return_counts=True)
+            lists = {"slots": list_array((cells % width).astype(np.int32), sizes), "counts": list_array(counts, sizes)}
+            yield pa.record_batch({"word": distinct.take(words - 1), "unit": unit[words], **lists})
+
+
+def _move_words(
+    classes: np.ndarray, pairs: np.ndarray, min_count: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def pieces() -> Iterator[tuple[str, int, np.ndarray]]:
+        for batch in filter(len, batches):
+            runs, old = pc.run_end_encode(batch["word"]), classes[batch["unit"].to_numpy()]
+            last = runs.run_ends.to_numpy() - 1
+            slots, counts = (batch[name].flatten().to_numpy() for name in ("slots", "counts"))
+            spans = pairwise([0, *np.cumsum(batch["slots"].value_lengths().to_numpy())[last].tolist()])
+            for word, own, (start, end) in zip(runs.values.to_pylist(), old[last].tolist(), spans, strict=True):
+                yield word, own, np.bincount(slots[start:end], counts[start:end], 2 * len(pairs) + 1)
+
+    schema, moved = pa.schema({"word": pa.string(), "moved_from": pa.int32(), "moved_to": pa.int32()}), []
+    for (word, old), parts in groupby(pieces(), itemgetter(0, 1)):
+        seen = sum(part[2] for part in parts)
+        following, preceding, repeats = seen[: len(pairs)], seen[len(pairs) : -1], seen[-1]
+        if following.sum() + repeats >= min_count:
+            if (new := exchanged_class(pairs, old, following, preceding, repeats)) != old:
+                moved.append({"word": word, "moved_from": old, "moved_to": new})
+        if len(moved) == _MOVES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(moved, schema)
+            moved = []
+    yield pa.RecordBatch.from_pylist(moved, schema)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in text_slices(batch["text"], _TEXT_BYTES_PER_STEP):
@@ -186,13 +317,26 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": distinct, "count": np.bincount(codes)})
 
 
-def _count_bigrams(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(len(units) ** 2, np.int64)
+def _bigrams(texts: DataFrame, group_of: Callable[[pa.Array], np.ndarray], size: int) -> np.ndarray:
+    return _matrix(texts.mapInArrow(partial(_count_bigrams, group_of, size), "cell int, count long"), size)
+
+
+def _matrix(cells: DataFrame, size: int) -> np.ndarray:
+    summed = cells.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    matrix = np.zeros((size, size))
+    matrix.flat[summed["cell"].to_numpy()] = summed["count"].to_numpy()
+    return matrix
+
+
+def _count_bigrams(
+    group_of: Callable[[pa.Array], np.ndarray], size: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(size**2, np.int64)
     for batch in batches:
         for texts in text_slices(batch["text"], _TEXT_BYTES_PER_STEP):
             distinct, codes, lengths = split_words(pc.ascii_lower(texts))
-            previous, current = _neighbors(units.of(distinct)[codes], lengths)
-            np.add.at(counts, previous * len(units) + current, 1)
+            previous, current = _neighbors(group_of(distinct)[codes], lengths)
+            np.add.at(counts, previous * size + current, 1)
     cells = np.flatnonzero(counts).astype(np.int32)
     yield pa.record_batch({"cell": cells, "count": counts[cells]})
 

@@ -24,21 +24,32 @@ def exchange_clustering(bigrams: np.ndarray, class_count: int, sweeps: int) -> n
             following[old] -= repeats
             preceding[old] -= repeats
             _add(pairs, old, -following, -preceding, -repeats)
-            gains = _gains(pairs, following, preceding, repeats)
-            best = 1 + gains[1:].argmax()
-            classes[unit] = best if gains[best] > gains[old] + 1e-9 * sizes[unit] else old
+            classes[unit] = _best_class(pairs, old, following, preceding, repeats)
             _add(pairs, classes[unit], following, preceding, repeats)
         if np.array_equal(classes, before):
             break
     return classes
 
 
+def exchanged_class(pairs: np.ndarray, old: int, following: np.ndarray, preceding: np.ndarray, repeats: float) -> int:
+    """Where one word of class ``old`` moves if all others stay. Its neighbors by class leave out its own repeats."""
+    without = pairs.copy()
+    _add(without, old, -following, -preceding, -repeats)
+    return _best_class(without, old, following, preceding, repeats)
+
+
 def class_bigrams(bigrams: np.ndarray, classes: np.ndarray, class_count: int) -> np.ndarray:
     """How often each class follows each other."""
     membership = np.eye(class_count)[classes]
     return membership.T @ bigrams @ membership
 
 
+def _best_class(pairs: np.ndarray, old: int, following: np.ndarray, preceding: np.ndarray, repeats: float) -> int:
+    gains = _gains(pairs, following, preceding, repeats)
+    best = 1 + gains[1:].argmax()
+    return best if gains[best] > gains[old] + 1e-9 * (following.sum() + repeats) else old
+
+
 def _add(pairs: np.ndarray, target: int, following: np.ndarray, preceding: np.ndarray, repeats: float) -> None:
     pairs[target] += following
     pairs[:, target] += preceding

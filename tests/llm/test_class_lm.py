@@ -22,7 +22,9 @@ def sentences(seed, count):
 
 
 def classes_of(model, words):
-    return model.classes[model.units.of(pa.array(words, pa.string()))].tolist()
+    moved = {row.word: row.moved_to for row in model.word_counts.dropna().collect()}
+    by_unit = model.classes[model.units.of(pa.array(words, pa.string()))].tolist()
+    return [moved.get(word, own) for word, own in zip(words, by_unit)]
 
 
 def test_sample_documents_match_the_unigram_formula_and_classes_predict_held_out_ones_better(spark, corpus):
@@ -68,6 +70,28 @@ def test_parts_of_speech_become_classes_and_probabilities_add_up(spark):
     assert 20 * fluent.perplexity < backwards.perplexity
 
 
+@pytest.mark.parametrize("broadcast_words", [10, 10_000])
+def test_words_with_one_ending_are_placed_by_their_own_neighbors(spark, broadcast_words):
+    alike = ["thing", "duckling", "seeing"]
+    training = [f"{sentences(n, 20)} thing cat sees a duckling likes the dog seeing" for n in range(30)]
+    training += ["the king sees", "a duckling duckling", " ".join(alike)]
+    shape = Shape(classes=4, word_units=10, broadcast_words=broadcast_words)
+    model = train_class_model(documents(spark, enumerate(training)), shape)
+    texts = [" ".join(alike), " ".join(reversed(alike))]
+    fluent, backwards = score_texts(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+    assert 20 * fluent.perplexity < backwards.perplexity
+
+    counts = Counter(word for text in training for word in [*text.split(), None])
+    words = [*filter(None, counts), "ring"]
+    class_of = dict(zip(words, classes_of(model, words))) | {None: 0}
+    assert [class_of[word] for word in [*alike, "king"]] == [class_of[word] for word in ["the", "cat", "sees", "ring"]]
+    sizes = [1 + sum(count + bool(word) for word, count in counts.items() if class_of[word] == n) for n in range(4)]
+    assert model.class_sizes.tolist() == sizes
+    steps = [(class_of[before], class_of[word], word) for before, word in pairwise([None, *alike, None])]
+    walked = sum(log10(model.transitions[before, now] * (counts[word] + 1) / sizes[now]) for before, now, word in steps)
+    assert fluent.score == pytest.approx(walked)
+
+
 def test_no_single_move_improves_a_finished_clustering():
     bigrams = np.random.default_rng(1).poisson(np.random.default_rng(2).exponential(3, (25, 25))).astype(float)
 
