@@ -16,6 +16,35 @@ def text_slices(texts: pa.Array, most_bytes: int) -> Iterator[pa.Array]:
         yield texts[start:end]
 
 
+def document_slices(batches: Iterable[pa.RecordBatch], most_bytes: int) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """The ``doc_id`` and ``text`` columns of some batches, in :func:`text_slices`."""
+    for batch in filter(len, batches):
+        doc_ids = batch["doc_id"]
+        for texts in text_slices(batch["text"], most_bytes):
+            yield doc_ids[: len(texts)], texts
+            doc_ids = doc_ids[len(texts) :]
+
+
+def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some strings in a row, without a copy, and the offsets at which they begin and the last ends."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The reverse of :func:`raw_bytes`."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def joined_runs(values: pa.Array, lengths: np.ndarray) -> pa.Array:
+    """The bytes of each consecutive run of strings. A run may be empty."""
+    data, offsets = raw_bytes(values)
+    return binary_array(data, offsets[np.r_[0, np.cumsum(lengths)]])
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Split at ASCII white space. Gives the distinct words, each occurrence's index in them, and each text's count."""
     lists = pc.ascii_split_whitespace(texts)

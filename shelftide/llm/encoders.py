@@ -1,5 +1,7 @@
 """From batches of texts to token ids, with a tokenizer of the ``tokenizers`` library."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,6 +11,7 @@ from shelftide.llm.batches import ranges, run_sums, split_words
 
 _SPACING_PROBE = " It's  a\ttest,\r\n\x0bof 12 3\x0cspaces . "
 _WORDS_PER_CALL = 512
+_BYTES_PER_WORD = 48
 
 
 class TextEncoder:
@@ -29,52 +32,68 @@ class TextEncoder:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
-class WordEncoder(TextEncoder):
-    """Gives the same ids much faster, for a tokenizer that drops white space and never looks across it.
+class WordMemory:
+    """The ids of words, each encoded only once.
 
-    Each distinct word is encoded once and remembered. When more than ``remembered_words`` have
-    gathered, the earlier half stays, which is where the common words are.
+    When more than ``capacity`` words have gathered, the earlier half stays, which is where the common ones are.
     """
 
-    def __init__(self, tokenizer_file: str, remembered_words: int = 1_000_000):
-        super().__init__(tokenizer_file)
-        if self._ids(_SPACING_PROBE) != [id_ for word in _SPACING_PROBE.split() for id_ in self._ids(word)]:
-            raise ValueError("This tokenizer encodes white space, so it needs a TextEncoder.")
-        self._remembered_words = remembered_words
+    def __init__(self, capacity: int):
+        self._capacity = capacity
         self._words = pa.array([], pa.large_string())
         self._offsets = np.zeros(1, np.int64)
-        self._word_ids = np.zeros(0, np.uint32)
+        self._ids = np.zeros(0, np.uint32)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        distinct, codes, word_counts = split_words(texts)
-        slots = self._slots(distinct.cast(pa.large_string()))
+    def spell(
+        self, distinct: pa.Array, codes: np.ndarray, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words ``distinct[codes]`` in a row, and how many each has. ``encode`` does so for new ones."""
+        slots = self._slots(distinct.cast(pa.large_string()), encode)
         starts = self._offsets[slots]
         lengths = (self._offsets[slots + 1] - starts)[codes]
-        return self._word_ids[ranges(starts[codes], lengths)], run_sums(lengths, word_counts)
+        return self._ids[ranges(starts[codes], lengths)], lengths
 
-    def _slots(self, distinct: pa.Array) -> np.ndarray:
+    def _slots(self, distinct: pa.Array, encode: Callable) -> np.ndarray:
         """Where each word is remembered, after encoding those that were not."""
-        if len(self._words) > self._remembered_words:
-            half = self._remembered_words // 2
+        if len(self._words) > self._capacity:
+            half = self._capacity // 2
             self._words, self._offsets = self._words[:half], self._offsets[: half + 1]
-            self._word_ids = self._word_ids[: self._offsets[-1]]
+            self._ids = self._ids[: self._offsets[-1]]
+        # Scripts that are written without spaces make few but long words.
+        if self._words.nbytes > self._capacity * _BYTES_PER_WORD:
+            self._words, self._offsets, self._ids = self._words[:0], self._offsets[:1], self._ids[:0]
         positions = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
         slots = np.full(len(distinct), -1)
         slots[positions[positions >= 0]] = np.flatnonzero(positions >= 0)
         unseen = np.flatnonzero(slots < 0)
         slots[unseen] = len(self._words) + np.arange(len(unseen))
-        self._remember(distinct.take(unseen))
+        self._remember(distinct.take(unseen), encode)
         return slots
 
-    def _remember(self, words: pa.Array) -> None:
-        ids, lengths = [self._word_ids], [self._offsets[-1:]]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            encoding = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            spaces = np.cumsum([len(word) + 1 for word in some]) - 1
-            owners = np.searchsorted(spaces, [start for start, _ in encoding.offsets], side="right")
-            lengths.append(np.bincount(owners, minlength=len(some)))
+    def _remember(self, words: pa.Array, encode: Callable) -> None:
+        calls = [encode(words[at : at + _WORDS_PER_CALL].to_pylist()) for at in range(0, len(words), _WORDS_PER_CALL)]
+        ends = np.cumsum(np.concatenate([self._offsets[-1:], *(lengths for _, lengths in calls)]))
         self._words = pa.concat_arrays([self._words, words])
-        self._offsets = np.concatenate([self._offsets[:-1], np.cumsum(np.concatenate(lengths))])
-        self._word_ids = np.concatenate(ids)
+        self._offsets = np.concatenate([self._offsets[:-1], ends])
+        self._ids = np.concatenate([self._ids, *(ids for ids, _ in calls)])
+
+
+class WordEncoder(TextEncoder):
+    """Gives the same ids much faster, for a tokenizer that drops white space and never looks across it."""
+
+    def __init__(self, tokenizer_file: str, remembered_words: int = 1_000_000):
+        super().__init__(tokenizer_file)
+        if self._ids(_SPACING_PROBE) != [id_ for word in _SPACING_PROBE.split() for id_ in self._ids(word)]:
+            raise ValueError("This tokenizer encodes white space, so it needs a TextEncoder.")
+        self._memory = WordMemory(remembered_words)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        distinct, codes, word_counts = split_words(texts)
+        ids, lengths = self._memory.spell(distinct, codes, self._encode_words)
+        return ids, run_sums(lengths, word_counts)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        spaces = np.cumsum([len(word) + 1 for word in words]) - 1
+        owners = np.searchsorted(spaces, [start for start, _ in encoding.offsets], side="right")
+        return np.array(encoding.ids, np.uint32), np.bincount(owners, minlength=len(words))
