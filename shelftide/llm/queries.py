@@ -1,14 +1,21 @@
 """The corpus operators with their production settings, applied to whole tables of a folder.
 
-The folder holds ``documents``, ``embeddings``, ``pages``, ``benchmark`` and ``labels`` as
-``NAME.parquet``. Each function returns one row per row of its table.
+The folder holds ``documents``, ``embeddings``, ``pages``, ``benchmark``, ``labels`` and
+``conversations`` as ``NAME.parquet``. Each function judges every row of its table.
 """
 
 import os
+from collections.abc import Iterator
+from hashlib import sha256
+from itertools import groupby, islice
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelftide.llm.alignment import TALLIES, Alignment, Columns, count_pairs, map_alignments, rate_links
+from shelftide.llm.byte_encoders import ByteLevelEncoder, PieceEncoder
 from shelftide.llm.class_lm import score_texts, train_class_model
 from shelftide.llm.decontamination import mark_contamination
 from shelftide.llm.embedding_dedup import embedding_groups
@@ -16,17 +23,21 @@ from shelftide.llm.encoders import WordEncoder
 from shelftide.llm.html_extraction import extract_main_text, label_by_landmarks, learn_token_weights
 from shelftide.llm.language_id import identify_language, learn_dictionaries
 from shelftide.llm.mixing import Recipe, plan_mix
+from shelftide.llm.packing import cut_pieces, packed_sequences, place_pieces
+from shelftide.llm.prefix_trie import PrefixTrie, build_trie, conversation_paths
 from shelftide.llm.secret_scan import BASE_RULES, find_secrets
 from shelftide.llm.simhash import simhash_groups
 from shelftide.llm.token_files import read_token_documents, write_token_files
 from shelftide.llm.toxicity import score_toxicity, train_toxicity
-from shelftide.sources.scratch import scratch_path
+from shelftide.sources.scratch import materialize, scratch_path
 
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
 MIN_COSINE = 0.9
 RECIPE = Recipe(weights=(5, 2, 1), budget=1.5, max_repeats=2)
 BENCHMARK_WINDOW = 10
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 3
+BYTE_TOKENIZER_FILE, PIECE_TOKENIZER_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
+SEQUENCE_TOKENS, PACKED_END_ID = 2048, 0
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,7 +53,7 @@ def is_held_out(folds: int, fold: int) -> Column:
 def export_tokens(docs: DataFrame, target: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Write documents as token files, by default to the shared scratch folder, and list what the files hold."""
     target = target or scratch_path(docs.sparkSession, "tokens")
-    encoder = WordEncoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    encoder = WordEncoder(_tokenizer_path(tokenizer_dir, TOKENIZER_FILE))
     write_token_files(docs, target, encoder, END_ID)
     return read_token_documents(docs.sparkSession, target)
 
@@ -142,6 +153,74 @@ def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def shared_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sequence of turns that conversations begin with, how many share it, and what sharing it saves."""
+    return describe_trie(build_trie(conversation_paths(read_table(spark, folder, "conversations"))))
+
+
+def describe_trie(trie: PrefixTrie) -> DataFrame:
+    """The nodes of a trie, each with a digest of the ids of the conversations that end in it."""
+    in_order = trie.members.repartition("rank").sortWithinPartitions("rank", "conv_id")
+    digests = in_order.mapInArrow(_digest_members, "first_rank long, digest string")
+    ends = F.when(F.col("n_ends") > 0, F.col("digest")).otherwise(sha256().hexdigest()).alias("ends_sha256")
+    figures = "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"
+    return trie.nodes.join(digests, "first_rank").select(*figures, ends)
+
+
+def tokenizer_agreement(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual its links are in the corpus."""
+    a = ByteLevelEncoder(_tokenizer_path(tokenizer_dir, BYTE_TOKENIZER_FILE), plain_specials=True)
+    b = PieceEncoder(_tokenizer_path(tokenizer_dir, PIECE_TOKENIZER_FILE))
+    schema = f"n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, {TALLIES}"
+    tallied = materialize(map_alignments(read_table(spark, folder, "documents"), a, b, _summarize_alignment, schema))
+    return rate_links(tallied, count_pairs(tallied)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def packing_plan(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    pieces = _pieces(spark, folder, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return place_pieces(pieces, SEQUENCE_TOKENS)
+
+
+def training_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed sequences themselves, with their ids and the lengths of their pieces."""
+    return packed_sequences(place_pieces(_pieces(spark, folder, tokenizer_dir), SEQUENCE_TOKENS))
+
+
+def _tokenizer_path(tokenizer_dir: str | None, file: str) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], file)
+
+
+def _pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None) -> DataFrame:
+    encoder = ByteLevelEncoder(_tokenizer_path(tokenizer_dir, BYTE_TOKENIZER_FILE))
+    return cut_pieces(read_table(spark, folder, "documents"), encoder, PACKED_END_ID, SEQUENCE_TOKENS)
+
+
+def _summarize_alignment(aligned: Alignment) -> Columns:
+    digests = [sha256(groups).hexdigest() if groups else "" for groups in aligned.written_groups().to_pylist()]
+    tokens = {"n_a": aligned.a.counts, "n_b": aligned.b.counts}
+    matches = {"n_groups": aligned.group_counts, "n_links": aligned.link_counts, "groups_sha256": pa.array(digests)}
+    return tokens | matches | aligned.tallies()
+
+
+def _digest_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A hash cannot be split, so the ids of a crowd of equal conversations stream through it and are never held."""
+
+    def digests() -> Iterator[dict]:
+        rows = (row for batch in batches for row in zip(batch["rank"].to_pylist(), batch["conv_id"].to_pylist()))
+        for rank, members in groupby(rows, itemgetter(0)):
+            digest = sha256(b"%d" % next(members)[1])
+            for _, conv_id in members:
+                digest.update(b",%d" % conv_id)
+            yield {"first_rank": rank, "digest": digest.hexdigest()}
+
+    found = digests()
+    while some := list(islice(found, 10_000)):
+        yield pa.RecordBatch.from_pylist(some)
+
+
 COMMANDS = {
     query.__name__: query
     for query in (
@@ -155,5 +234,9 @@ COMMANDS = {
         language_model_scores,
         source_mix,
         token_file_index,
+        packing_plan,
+        training_sequences,
+        tokenizer_agreement,
+        shared_prefixes,
     )
 }
