@@ -1,6 +1,6 @@
 """Time arithmetic. Times are ``timestamp_ntz`` values that mean UTC, so the session's zone never matters."""
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,10 +49,17 @@ def within_last(column: str, span: Column, as_of: datetime) -> Column:
     return (F.col(column) > end - span) & (F.col(column) <= end)
 
 
-def on_last_days(column: str, count: int, last_day: date) -> Column:
-    """Whether a time lies on one of the ``count`` whole days that end with ``last_day``."""
-    end = day(last_day).cast("timestamp_ntz") + days(1)
-    return (F.col(column) >= end - days(count)) & (F.col(column) < end)
+def last_hours(count: int, as_of: datetime) -> tuple[datetime, datetime]:
+    """The first and last moment of the hours that end at ``as_of``, as far as the calendar reaches back."""
+    end = as_utc(as_of)
+    if count > (end - datetime.min) // timedelta(hours=1):
+        return datetime.min, end
+    return end - timedelta(hours=count, microseconds=-1), end
+
+
+def last_days(count: int, last_day: date) -> tuple[datetime, datetime]:
+    """The first and last moment of the whole days that end with ``last_day``."""
+    return last_hours(24 * count, datetime.combine(last_day, datetime.max.time()))
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -72,9 +79,19 @@ def week_start(column: str) -> Column:
 
 def utc_time(zoned: Column) -> Column:
     """A zoned ``timestamp`` as UTC wall time."""
-    return moment(_EPOCH) + F.unix_micros(zoned) * seconds(0.000001)
+    return from_micros(F.unix_micros(zoned))
 
 
 def instant(time: Column) -> Column:
     """A UTC wall time as a zoned ``timestamp``, which watermarks insist on."""
     return F.timestamp_seconds((time - moment(_EPOCH)).cast("decimal(18,6)"))
+
+
+def micros(time: Column) -> Column:
+    """A time as microseconds since 1970."""
+    return F.unix_micros(instant(time))
+
+
+def from_micros(count: Column) -> Column:
+    """The time so many microseconds after the start of 1970."""
+    return moment(_EPOCH) + count * seconds(0.000001)

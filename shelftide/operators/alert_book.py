@@ -24,7 +24,7 @@ PAIR = ["user_id", "product_id"]
 # Alerts from favorites have no created_at, so they are older than any from a request.
 ALERT_AGE = ["created_at", "origin_id"]
 
-_ALERT = STATE["price_alerts"].names
+_ALERT = [name for name in STATE["price_alerts"].names if name != "deleted_at"]
 
 
 def default_alerts(favorites: DataFrame) -> DataFrame:

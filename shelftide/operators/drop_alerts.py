@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelftide import rules
 from shelftide.functions import json
@@ -122,10 +123,12 @@ def to_followers(drops: DataFrame, favorites: DataFrame) -> DataFrame:
     return fan_out(drops, materialize(followers(concerned).drop("followed_at")), ["product_id"])
 
 
-def alert_records(alerts: DataFrame, published_at: str) -> DataFrame:
-    """Alerts as keyed JSON records for the notification service. They need every field of that topic."""
-    payload = json.encode(*PAYLOADS[ALERTS_TOPIC].names)
-    return to_records(alerts, ALERTS_TOPIC, alert_key(), payload, F.col(published_at))
+def alert_records(
+    alerts: DataFrame, published_at: str, fields: StructType = PAYLOADS[ALERTS_TOPIC], *also: str | Column
+) -> DataFrame:
+    """Alerts as keyed JSON records for the notification service, with those of the fields that they have."""
+    payload = json.encode(*(name for name in fields.names if name in alerts.columns))
+    return to_records(alerts, ALERTS_TOPIC, alert_key(), payload, F.col(published_at), *also)
 
 
 def _within_reach(changes: DataFrame, updates: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -1,13 +1,13 @@
 """Users' notifications: wording new ones, marking them read and letting them expire."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftide import rules
 from shelftide.functions.text import price_drop_message
-from shelftide.functions.times import days, moment
+from shelftide.functions.times import day, days, moment
 from shelftide.operators.catalog import followers, of_live_products
 from shelftide.operators.joins import fan_out
 from shelftide.operators.timeline import with_next_event
@@ -36,10 +36,14 @@ def restock_notices(stock_history: DataFrame, favorites: DataFrame, products: Da
 
 
 def check_single_marks(notifications: DataFrame, requests: DataFrame) -> DataFrame:
-    """Tell for each mark_read request whether it ``is_found``: its notification was there when it came."""
-    delivered = live(notifications).select(F.col("id").alias("notification_id"), "delivered_at")
-    checked = requests.join(delivered, "notification_id", "left")
-    return checked.withColumn("is_found", F.expr("(delivered_at <= received_at) IS TRUE")).drop("delivered_at")
+    """Tell for each mark_read request whether it ``is_found``: its notification was there when it came.
+
+    Notifications may have a time ``expires_at``, from which on they are no longer there.
+    """
+    times = [name for name in ("delivered_at", "expires_at") if name in notifications.columns]
+    checked = requests.join(live(notifications).selectExpr("id AS notification_id", *times), "notification_id", "left")
+    is_there = "delivered_at <= received_at" + (" AND received_at < expires_at" if "expires_at" in times else "")
+    return checked.withColumn("is_found", F.expr(f"({is_there}) IS TRUE")).drop(*times)
 
 
 def read_marks(notifications: DataFrame, single_marks: DataFrame, mark_all_requests: DataFrame) -> DataFrame:
@@ -70,6 +74,12 @@ def is_expiring(as_of: datetime, retention_days: int = rules.RETENTION_DAYS) ->
     return F.col("deleted_at").isNull() & (F.col("delivered_at") < moment(as_of) - days(retention_days))
 
 
+def expiry(next_cleanup: date, retention_days: int = rules.RETENTION_DAYS) -> Column:
+    """The midnight at which a notification expires, if there is a cleanup at each from a given day on."""
+    due = F.date_add(F.to_date("delivered_at"), retention_days + 1)
+    return F.greatest(due, day(next_cleanup)).cast("timestamp_ntz")
+
+
 def expire(notifications: DataFrame, as_of: datetime, retention_days: int = rules.RETENTION_DAYS) -> DataFrame:
     """Soft-delete what is older than the retention. ``outcome`` is expired, kept or already_deleted."""
     outcome = (

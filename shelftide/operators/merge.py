@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from shelftide.operators.timeline import Timeline, count_before
 from shelftide.session import shuffle_partitions
+from shelftide.sources.schemas import OWN_IDS
 from shelftide.sources.store import overlaid
 
 _LANES_PER_PARTITION = 4
 
 
 def with_new_ids(rows: DataFrame, above: int, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """Give each row an ``id`` above a given one. Among rows of equal ``key`` the ids follow ``order``.
+    """Give each row an ``id`` in the block above a given one. Among rows of equal ``key`` the ids follow ``order``.
 
     Key and order together must identify a row. Rows are hashed into lanes that count on their
     own and take turns in the id space. That leaves gaps, but needs no global sort, and a task
@@ -26,7 +27,9 @@ def with_new_ids(rows: DataFrame, above: int, key: Sequence[str], order: Sequenc
         counted = Timeline.of(in_lanes, ["_lane"], [*key, *order]).add(_turn=count_before()).rows
     else:
         counted = in_lanes.withColumn("_turn", F.row_number().over(Window.partitionBy("_lane").orderBy(*key)) - 1)
-    return counted.withColumn("id", F.expr(f"bigint(_turn) * {lanes} + _lane + {above + 1}")).drop("_lane", "_turn")
+    place = F.expr(f"bigint(_turn) * {lanes} + _lane + 1")
+    new_id = F.when(place <= OWN_IDS.step, place + above).otherwise(F.raise_error("Too many new rows for one run."))
+    return counted.withColumn("id", new_id).drop("_lane", "_turn")
 
 
 def upserted_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str], highest_id: int) -> DataFrame:

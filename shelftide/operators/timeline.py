@@ -71,6 +71,11 @@ def min_before(value: str | Column) -> Scan:
     return Scan(_column(value), F.min, F.least)
 
 
+def max_before(value: str | Column) -> Scan:
+    """The highest value among the earlier rows."""
+    return Scan(_column(value), F.max, F.greatest)
+
+
 def count_before(condition: str | Column | None = None) -> Scan:
     """The number of earlier rows, or of those that meet a condition."""
     return sum_before(F.lit(1) if condition is None else _column(condition).cast("int"))

@@ -1,13 +1,11 @@
-"""Price alerts: who wants them, and which are due. The live job is in :mod:`shelftide.streaming.alerts`."""
+"""Price alerts: who wants them, and which are due. The live jobs are in :mod:`shelftide.streaming`."""
 
-from shelftide.plans.alerts.end_to_end import crawl_to_notification
 from shelftide.plans.alerts.replays import alert_threshold_backtest, custom_threshold_alerts, drop_alert_backfill
 from shelftide.plans.alerts.subscriptions import alert_request_job, restart_state_rebuild, user_price_alerts
 
 __all__ = [
     "alert_request_job",
     "alert_threshold_backtest",
-    "crawl_to_notification",
     "custom_threshold_alerts",
     "drop_alert_backfill",
     "restart_state_rebuild",

@@ -1,24 +1,29 @@
-"""The steps that every incremental alert job shares: a short view of the history, and cooldowns that outlast a run."""
+"""What every incremental alert job shares: lookups of a batch's products, and cooldowns that outlast a run."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftide import rules
-from shelftide.functions.times import moment
 from shelftide.operators.drop_alerts import Inspection, cooldown
 from shelftide.operators.joins import lookup
 from shelftide.operators.personal_alerts import personal_alerts
 from shelftide.plans.crawl.ingest import PRICE_SOURCES
-from shelftide.session import side_by_side
 from shelftide.sources.keyed import KeyedTable
 from shelftide.sources.scratch import materialize
-from shelftide.sources.store import Store
+from shelftide.sources.store import Store, live
 
-# History this much older than the newest update is condensed, once a day. An even older update reads it all.
-_SETTLED_AFTER, _CONDENSED_EVERY = timedelta(days=4), timedelta(days=1)
+
+def products_among(store: Store, keys: DataFrame) -> DataFrame:
+    """A batch's few products, looked up once, so that no later join shuffles the catalog."""
+    products = store.read("products", among=keys.distinct())
+    return materialize(products.select("id", "external_id", "name", "url", "deleted_at"))
+
+
+def favorites_of(store: Store, rows: DataFrame) -> DataFrame:
+    """Favorites, among them all of the products that some rows name."""
+    return store.candidates("user_favorites", rows.select("product_id"))
 
 
 def fire_default_alerts(
@@ -26,7 +31,7 @@ def fire_default_alerts(
 ) -> DataFrame:
     """The drops that product updates, none of them late, alert about. Stages the cooldowns that this starts."""
     ready = with_last_firing(store, cooldowns, updates).where("is_rested")
-    fired = materialize(_inspect(store, cooldowns.name, ready, rules.DEFAULT_THRESHOLD, order).fired_drops())
+    fired = materialize(_inspect(store, ready, rules.DEFAULT_THRESHOLD, order).fired_drops())
     remember_firings(store, cooldowns, fired)
     return fired
 
@@ -35,10 +40,11 @@ def fire_personal_alerts(
     store: Store, cooldowns: KeyedTable, updates: DataFrame, lifetimes: DataFrame, order: Sequence[str] = ("at",)
 ) -> DataFrame:
     """As :func:`fire_default_alerts`, but once per user whose own alert fires, with cooldowns per user and product."""
-    inspection, running = _inspect(store, cooldowns.name, updates, 0.0, order), None
+    inspection, running = _inspect(store, updates, 0.0, order), None
     if store.has(cooldowns.name):
         first_update = inspection.updates.agg(F.min("at")).scalar()
-        running = cooldowns.read(store).where(F.col("fired_at") + cooldown() >= first_update)
+        running = store.read(cooldowns.name, among=inspection.updates.select("product_id").distinct())
+        running = running.where(F.col("fired_at") + cooldown() >= first_update)
     fired = materialize(personal_alerts(lifetimes, inspection, running))
     remember_firings(store, cooldowns, fired)
     return fired
@@ -58,45 +64,13 @@ def remember_firings(store: Store, cooldowns: KeyedTable, fired: DataFrame) -> N
     cooldowns.update(store, fired.groupBy(*cooldowns.key).agg(F.max("at").alias("fired_at")))
 
 
-def visible_history(store: Store, job: str, since: datetime | None) -> DataFrame:
-    """All price changes that a job's updates from a time on can see, with the response of those that ``is_crawled``.
-
-    Of what lies before the job's horizon only each product's last ten are read, from a table of
-    their own. Ids follow arrival, so they show which older rows have come in since that was made.
-    """
-    horizon, highest_id = store.mark(f"{job} horizon", (None, None))
-    if horizon is None or since is not None and since < datetime.fromisoformat(horizon):
-        return _history(store, F.lit(True))
-    is_newer = (F.col("created_at") >= moment(datetime.fromisoformat(horizon))) | (F.col("id") > highest_id)
-    return _history(store, is_newer).unionByName(store.read(f"{job}_settled_changes"))
-
-
-def _inspect(store: Store, job: str, updates: DataFrame, threshold: float, order: Sequence[str]) -> Inspection:
-    first, last = updates.agg(F.min("at"), F.max("at")).first()
-    history = visible_history(store, job, first)
-    inspection, _ = side_by_side(
-        store.spark,
-        lambda: Inspection.of(updates, history, store.read("variants"), threshold, order),
-        lambda: last and _move_horizon(store, job, history, last - _SETTLED_AFTER),
-    )
-    return inspection
-
-
-def _move_horizon(store: Store, job: str, history: DataFrame, horizon: datetime) -> None:
-    former, highest_id = store.mark(f"{job} horizon", (None, -(2**63)))
-    if former and horizon < datetime.fromisoformat(former) + _CONDENSED_EVERY:
-        return
-    newest_first = Window.partitionBy("product_id", "is_crawled").orderBy(F.desc("created_at"), F.desc("id"))
-    aged = history.where(F.col("created_at") < moment(horizon)).withColumn("age", F.row_number().over(newest_first))
-    store.stage(replace={f"{job}_settled_changes": aged.where(F.col("age") <= rules.CHANGES_INSPECTED).drop("age")})
-    highest_id = history.agg(F.greatest(F.max("id"), F.lit(highest_id))).first()[0]
-    store.set_mark(f"{job} horizon", [horizon.isoformat(), highest_id])
-
-
-def _history(store: Store, is_wanted: Column) -> DataFrame:
-    history = store.live("price_histories").where(is_wanted)
-    if store.has(PRICE_SOURCES):
-        history = history.join(store.read(PRICE_SOURCES).where(is_wanted).drop("created_at"), "id", "left")
+def _inspect(store: Store, updates: DataFrame, threshold: float, order: Sequence[str]) -> Inspection:
+    """Inspect the live history of just the updated products, however old, knowing which rows a crawl here has made."""
+    products = updates.select("product_id")
+    stored = live(store.candidates("price_histories", products))
+    if "is_crawled" in order and store.has(PRICE_SOURCES):
+        history = stored.join(store.read(PRICE_SOURCES, among=products.distinct()).drop("product_id"), "id", "left")
     else:
-        history = history.withColumn("fetch_id", F.lit(None).cast("bigint"))
-    return history.withColumn("is_crawled", F.col("fetch_id").isNotNull())
+        history = stored.withColumn("fetch_id", F.lit(None).cast("bigint"))
+    variants = store.candidates("variants", stored.selectExpr("variant_id AS id"))
+    return Inspection.of(updates, history.withColumn("is_crawled", F.isnotnull("fetch_id")), variants, threshold, order)

@@ -4,25 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftide import rules
-from shelftide.operators.alert_book import AlertBook, check_requests, default_alerts
+from shelftide.operators.alert_book import PAIR, AlertBook, check_requests, default_alerts
 from shelftide.operators.catalog import live_products
 from shelftide.operators.joins import union_all
 from shelftide.operators.merge import with_new_ids
 from shelftide.plans.crawl.scheduling import priorities_in_force
+from shelftide.session import side_by_side
+from shelftide.sources.exports import has_own_id
+from shelftide.sources.keyed import KeyedTable
 from shelftide.sources.requests import requests_to
+from shelftide.sources.schemas import STATE
 from shelftide.sources.scratch import materialize
-from shelftide.sources.store import Store
+from shelftide.sources.store import Store, live, no_rows
 
 # One row per request ever applied. It is also what keeps a request from being applied twice.
 OUTCOMES = "alert_request_outcomes"
 REFUSED = "refused_alert_requests"
-# The alerts that have been deleted, and when, so that the past can still be replayed.
-REMOVED = "removed_price_alerts"
-# The favorites that requests have added. They imply no alert, since the request has made one.
-REQUESTED_FAVORITES = "requested_favorites"
+PRICE_ALERTS = KeyedTable("price_alerts", ["origin", "origin_id"])
 
 ALERT_ROUTES = ("create_alert", "delete_alert")
 
+_IMPORTS = "price alerts follow favorites as of"
+
 
 def restart_state_rebuild(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the alerts and crawl priorities that the favorites imply, for a start of the services.
@@ -31,7 +34,7 @@ def restart_state_rebuild(spark: SparkSession, source: str, target: str | None =
     priorities. Returns each favorite's default alert with the priority that it gives its product.
     """
     store = Store.for_job(spark, source, target)
-    store.commit(replace={"price_alerts": _alerts_in_force(store), "crawl_priorities": priorities_in_force(store)})
+    store.commit(replace={PRICE_ALERTS.name: _all_alerts(store), "crawl_priorities": priorities_in_force(store)})
     ranked = live_products(store.read("products"), "external_id", F.lit(rules.FAVORITE_PRIORITY).alias("priority"))
     return (
         default_alerts(store.read("user_favorites"))
@@ -47,7 +50,7 @@ def alert_request_job(spark: SparkSession, source: str, target: str | None = Non
     Returns the outcome of every request applied so far.
     """
     store = Store.for_job(spark, source, target)
-    stage_requests(store, new_requests(store, store.read("api_requests")))
+    stage_requests(store, materialize(new_requests(store, store.read("api_requests"))))
     store.commit()
     return store.read(OUTCOMES).select("request_id", "outcome", "favorite_added", "alerts_after")
 
@@ -70,47 +73,61 @@ def new_requests(store: Store, log: DataFrame) -> DataFrame:
 
 
 def stage_requests(store: Store, requests: DataFrame) -> None:
-    """Stage the alerts, favorites and outcomes that follow from :func:`new_requests`."""
-    book = _replay(store, requests)
-    added = book.implied_favorites(store.read("user_favorites"))
+    """Stage the alerts, favorites and outcomes that follow from :func:`new_requests`.
+
+    Only the alerts of the users and products that they name are read and written. The whole table
+    is written at first, and after an export has changed the favorites, whose alerts it lists.
+    """
+    is_current = store.mark(_IMPORTS) == store.imports("user_favorites")
+    pairs = requests.select(*PAIR).distinct()
+    book = _replay(store, requests, pairs if is_current else None)
+    added = book.implied_favorites(store.candidates("user_favorites", pairs))
     added = materialize(with_new_ids(added, store.highest_id("user_favorites"), ["request_id"]))
     outcomes = (
         book.outcomes()
         .join(added.select("request_id", F.lit(True).alias("favorite_added")), "request_id", "left")
         .fillna({"favorite_added": False})
     )
-    refused = book.outcomes().where("outcome NOT IN ('created', 'deleted')")
-    store.stage(
-        replace={"price_alerts": book.remaining()},
-        append={
-            "user_favorites": added.withColumns(dict.fromkeys(("created_at", "updated_at"), F.col("received_at"))),
-            REQUESTED_FAVORITES: added.select("id", "user_id", "product_id"),
-            OUTCOMES: outcomes,
-            REMOVED: book.lifetimes().where("removed_at IS NOT NULL"),
-            REFUSED: refused.withColumnRenamed("outcome", "reason"),
-        },
-    )
+    refused = book.outcomes().where("outcome NOT IN ('created', 'deleted')").withColumnRenamed("outcome", "reason")
+    favorites = added.withColumns(dict.fromkeys(("created_at", "updated_at"), F.col("received_at")))
+    appended = {"user_favorites": favorites, OUTCOMES: outcomes, REFUSED: refused}
+    alerts = book.lifetimes().withColumnRenamed("removed_at", "deleted_at")
+    if is_current:
+        side_by_side(store.spark, lambda: store.stage(append=appended), lambda: PRICE_ALERTS.update(store, alerts))
+    else:
+        store.set_mark(_IMPORTS, store.imports("user_favorites"))
+        store.stage(append=appended, replace={PRICE_ALERTS.name: alerts.unionByName(_deleted_alerts(store))})
+
 
+def alert_lifetimes(store: Store, pending: DataFrame | None = None, among: DataFrame | None = None) -> DataFrame:
+    """Every alert there has been, with the times it came and went, after the applied and any ``pending`` requests.
 
-def alert_lifetimes(store: Store, pending: DataFrame | None = None) -> DataFrame:
-    """Every alert there has been, with the times it came and went, after the applied and any ``pending`` requests."""
+    ``among`` narrows them to some values of ``product_id`` or ``user_id``.
+    """
     if pending is None:
-        lifetimes = _alerts_in_force(store).withColumn("removed_at", F.lit(None).cast("timestamp_ntz"))
-    else:
-        lifetimes = _replay(store, pending).lifetimes()
-    return lifetimes.unionByName(store.read(REMOVED)) if store.has(REMOVED) else lifetimes
+        return _all_alerts(store, among).withColumnRenamed("deleted_at", "removed_at")
+    removed = _deleted_alerts(store, among).withColumnRenamed("deleted_at", "removed_at")
+    return _replay(store, pending, among).lifetimes().unionByName(removed)
+
+
+def _deleted_alerts(store: Store, among: DataFrame | None = None) -> DataFrame:
+    if not store.has(OUTCOMES):
+        return no_rows(store.spark, STATE[PRICE_ALERTS.name])
+    return store.read(PRICE_ALERTS.name, among=among).where("deleted_at IS NOT NULL")
 
 
-def _alerts_in_force(store: Store) -> DataFrame:
+def _all_alerts(store: Store, among: DataFrame | None = None) -> DataFrame:
     """The alerts after the applied requests. Those of favorites follow the favorites, whenever these come or go."""
-    favorites = store.read("user_favorites")
+    favorites = store.read("user_favorites", among=among)
     if not store.has(OUTCOMES):
-        return default_alerts(favorites)
-    favorites = favorites.join(store.read(REQUESTED_FAVORITES), ["id", "user_id", "product_id"], "left_anti")
-    implied = default_alerts(favorites).join(store.read(REMOVED), ["origin", "origin_id"], "left_anti")
-    return union_all([store.read("price_alerts").where("origin = 'request'"), implied])
+        return union_all([default_alerts(favorites), _deleted_alerts(store)])
+    settled = store.read(PRICE_ALERTS.name, among=among).where("origin = 'request' OR deleted_at IS NOT NULL")
+    # A favorite that a request has added implies no alert, since the request has made one.
+    implied = default_alerts(favorites.where(~has_own_id())).join(settled, list(PRICE_ALERTS.key), "left_anti")
+    return union_all([settled, implied])
 
 
-def _replay(store: Store, requests: DataFrame) -> AlertBook:
-    checked = check_requests(requests, store.read("products"), store.read("users"), store.read("variants"))
-    return AlertBook.replay(_alerts_in_force(store), checked)
+def _replay(store: Store, requests: DataFrame, among: DataFrame | None = None) -> AlertBook:
+    roles = "product", "user", "variant"
+    named = (store.candidates(f"{role}s", requests.selectExpr(f"{role}_id AS id")) for role in roles)
+    return AlertBook.replay(live(_all_alerts(store, among)).drop("deleted_at"), check_requests(requests, *named))

@@ -15,7 +15,7 @@ from shelftide.operators.joins import union_all
 from shelftide.sources.schemas import PRIORITIES_TOPIC
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store
-from shelftide.sources.topics import to_records
+from shelftide.sources.topics import queued, to_records
 
 FINDINGS = "analysis_findings"
 # One row per analysis with the number of products per finding.
@@ -86,7 +86,7 @@ def analyze(store: Store, as_of: datetime) -> None:
     summary = findings.agg(now.alias("as_of"), *(F.count_if(F.col("finding") == name).alias(name) for name in lists))
     payload = json.encode(F.col("external_id").alias("product_id"), "priority")
     records = to_records(findings.where("priority IS NOT NULL"), PRIORITIES_TOPIC, F.col("external_id"), payload, now)
-    store.commit(append={FINDINGS: findings, SUMMARIES: summary, PRIORITIES_TOPIC: records})
+    store.commit(append={FINDINGS: findings, SUMMARIES: summary, **queued(store, PRIORITIES_TOPIC, records)})
     _log.info("Products per finding: %s", summary.first().asDict())
 
 

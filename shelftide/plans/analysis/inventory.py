@@ -11,7 +11,7 @@ from shelftide.functions.measures import is_drop, units_sold
 from shelftide.operators.catalog import live_products
 from shelftide.operators.joins import union_all
 from shelftide.operators.timeline import Timeline, first_after, last_before, sum_before
-from shelftide.sources.store import Store
+from shelftide.sources.store import Store, live
 
 
 def daily_inventory_value(
@@ -89,7 +89,7 @@ def stockout_episodes(spark: SparkSession, source: str) -> DataFrame:
 def stock_cover(spark: SparkSession, source: str, last_day: date = rules.DEFAULT_LAST_DAY, days: int = 14) -> DataFrame:
     """How many days each product's stock lasts at its recent pace, and how many followers a sell-out would hit."""
     store = Store(spark, source)
-    recent = store.live("stock_histories").where(times.on_last_days("created_at", days, last_day))
+    recent = live(store.during("stock_histories", *times.last_days(days, last_day)))
     measures = {
         "units_in_stock": (store.live("variants").where("stock_count > 0"), F.sum("stock_count")),
         "units_sold": (recent, F.sum(units_sold())),

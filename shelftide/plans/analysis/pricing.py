@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from shelftide import rules
 from shelftide.functions.measures import percent_change
-from shelftide.functions.times import on_last_days
+from shelftide.functions.times import last_days
 from shelftide.operators.catalog import live_products, live_variants
 from shelftide.operators.joins import among, lookup, union_all
 from shelftide.operators.ranges import lowest_current_value
 from shelftide.operators.timeline import Timeline, first_after, last_before, sum_after, sum_before
 from shelftide.sources.scratch import materialize
-from shelftide.sources.store import Store
+from shelftide.sources.store import Store, live
 
 
 def variant_price_intervals(spark: SparkSession, source: str) -> DataFrame:
@@ -73,8 +73,7 @@ def discount_claim_audit(
     store = Store(spark, source)
     charged = [_if_charged("previous_price"), _if_charged("new_price")]
     extremes = (
-        store.live("price_histories")
-        .where(on_last_days("created_at", days, last_day))
+        live(store.during("price_histories", *last_days(days, last_day)))
         .groupBy("variant_id")
         .agg(F.min(F.least(*charged)).alias("lowest_price"), F.max(F.greatest(*charged)).alias("highest_price"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftide import rules
-from shelftide.functions.times import hours, moment, within_last
+from shelftide.functions.times import hours, last_hours, moment, within_last
 from shelftide.operators.paging import leaderboard
 from shelftide.sources.store import Store
 
@@ -55,8 +55,7 @@ def biggest_price_drops(
 ) -> DataFrame:
     """The steepest price drops of the day before ``as_of``; of equal ones the first recorded."""
     store = Store(spark, source)
-    is_recent = within_last("created_at", hours(rules.RECENT_HOURS), as_of)
-    drops = store.read("price_histories").where(is_recent & (F.col("change_percent") < 0))
+    drops = store.during("price_histories", *last_hours(rules.RECENT_HOURS, as_of)).where("change_percent < 0")
     names = store.read("products").select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
     named = drops.join(names, "product_id").select(
         F.col("id").alias("history_id"),

@@ -11,6 +11,7 @@ from shelftide.functions import times
 from shelftide.functions.measures import is_drop, trend_summary
 from shelftide.operators.catalog import live_products, live_variants
 from shelftide.operators.timeline import Timeline, count_after
+from shelftide.sources.schemas import MEASURES
 from shelftide.sources.store import Store
 
 
@@ -18,22 +19,22 @@ def daily_price_trend(
     spark: SparkSession, source: str, as_of: datetime = rules.DEFAULT_AS_OF, days: str | int | None = None
 ) -> DataFrame:
     """Per day of the last ``days``: the mean price change in percent and how many prices rose, fell or stayed."""
-    return daily_trend(Store(spark, source).read("price_histories"), "change_percent", as_of, days)
+    return daily_trend(Store(spark, source), "price", as_of, days)
 
 
 def daily_stock_trend(
     spark: SparkSession, source: str, as_of: datetime = rules.DEFAULT_AS_OF, days: str | int | None = None
 ) -> DataFrame:
     """Per day of the last ``days``: the mean stock change in units and how many stocks rose, fell or stayed."""
-    return daily_trend(Store(spark, source).read("stock_histories"), "change_quantity", as_of, days)
+    return daily_trend(Store(spark, source), "stock", as_of, days)
 
 
-def daily_trend(history: DataFrame, column: str, as_of: datetime, days: str | int | None) -> DataFrame:
+def daily_trend(store: Store, measure: str, as_of: datetime, days: str | int | None) -> DataFrame:
     """Summarize a history by date. ``days`` may be raw user input: anything but a positive integer means 30."""
     text = str(days).removeprefix("+")
     span = int(text) if text.isascii() and text.isdigit() and int(text) > 0 else rules.TREND_DAYS
-    recent = history.where(times.within_last("created_at", times.days(min(span, as_of.toordinal())), as_of))
-    return recent.groupBy(F.to_date("created_at").alias("change_date")).agg(*trend_summary(column))
+    recent = store.during(f"{measure}_histories", *times.last_hours(24 * span, as_of))
+    return recent.groupBy(F.to_date("created_at").alias("change_date")).agg(*trend_summary(MEASURES[measure]))
 
 
 def product_price_history(spark: SparkSession, source: str, product_ids: Sequence[int] = ()) -> DataFrame:

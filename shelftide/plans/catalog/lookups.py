@@ -9,7 +9,7 @@ from shelftide.operators.joins import lookup
 from shelftide.plans.crawl.ingest import ingest
 from shelftide.sources.requests import requests_to
 from shelftide.sources.scratch import materialize
-from shelftide.sources.store import Store
+from shelftide.sources.store import Store, live
 
 _PLAIN = "name description url is_active rating rating_count favorite_count comment_count last_updated".split()
 _VARIANT = "price original_price discount_rate stock_count is_active available max_months bank_options".split()
@@ -18,7 +18,8 @@ _VARIANT = "price original_price discount_rate stock_count is_active available m
 def product_lookup(spark: SparkSession, source: str, external_ids: Sequence[str] = ()) -> DataFrame:
     """The live products of a store with these external ids, each with all that belongs to it.
 
-    The ids reach the scans of the product's own tables, and the store is left as it is.
+    The ids reach the scans of the product's own tables. On a compacted store, every table is read only
+    in the buckets or row groups that can hold a wanted row. The store is left as it is.
     """
     store = Store(spark, source)
     products = materialize(store.live("products").where(F.col("external_id").isin(*external_ids)))
@@ -48,9 +49,12 @@ def _in_full(store: Store, products: DataFrame, is_wanted: Column) -> DataFrame:
         return rows.where(is_wanted).join(products, "product_id", "left_semi")
 
     def named(table: str, role: str, by: str, *fields: str) -> DataFrame:
-        return store.live(table).select(F.col(by).alias(f"{role}_{by}"), F.struct("external_id", *fields).alias(role))
+        rows = _live_for(store, table, products, f"{role}_{by} AS {by}")
+        return rows.select(F.col(by).alias(f"{role}_{by}"), F.struct("external_id", *fields).alias(role))
 
-    related = store.live("products").select(F.col("external_id").alias("related_external_id"))
+    relations = own(store.read("product_relations"))
+    related = _live_for(store, "products", relations, "related_external_id AS external_id")
+    related = related.selectExpr("external_id AS related_external_id")
     lists = {
         "images": (own(store.live("images")), F.struct("external_id", "url", "is_main")),
         "videos": (own(store.live("videos")), F.struct("external_id", "url")),
@@ -63,7 +67,7 @@ def _in_full(store: Store, products: DataFrame, is_wanted: Column) -> DataFrame:
             F.struct("external_id", "name", "attribute_values"),
         ),
         "related_ids": (
-            own(store.read("product_relations")).join(related, "related_external_id", "left_semi"),
+            relations.join(related, "related_external_id", "left_semi"),
             F.col("related_external_id"),
         ),
     }
@@ -78,15 +82,21 @@ def _in_full(store: Store, products: DataFrame, is_wanted: Column) -> DataFrame:
 
 def _with_value_keys(store: Store, variants: DataFrame) -> DataFrame:
     variants = variants.withColumnRenamed("id", "variant_id")
-    links = store.read("variant_attribute_values").join(variants, "variant_id", "left_semi")
-    values = store.live("attribute_values").selectExpr("id AS attribute_value_id", "external_id AS value_key")
+    links = store.read("variant_attribute_values", among=variants.select("variant_id"))
+    values = _live_for(store, "attribute_values", links, "attribute_value_id AS id")
+    values = values.selectExpr("id AS attribute_value_id", "external_id AS value_key")
     keys = lookup(links, values, "attribute_value_id", "inner").groupBy("variant_id")
     return variants.join(keys.agg(_sorted(F.col("value_key"), "value_keys")), "variant_id", "left")
 
 
 def _attributes(store: Store, links: DataFrame) -> DataFrame:
     values = links.groupBy("product_id", "attribute_id").agg(_sorted(F.col("value"), "attribute_values"))
-    return lookup(values, store.live("attributes").withColumnRenamed("id", "attribute_id"), "attribute_id", "inner")
+    attributes = _live_for(store, "attributes", links, "attribute_id AS id")
+    return lookup(values, attributes.withColumnRenamed("id", "attribute_id"), "attribute_id", "inner")
+
+
+def _live_for(store: Store, table: str, rows: DataFrame, key: str) -> DataFrame:
+    return live(store.candidates(table, rows.selectExpr(key)))
 
 
 def _sorted(element: Column, name: str) -> Column:

@@ -12,7 +12,7 @@ from shelftide.operators.catalog import live_products
 from shelftide.operators.joins import union_all
 from shelftide.operators.retries import FETCHES_THAT_MATTER, judged_fetches, retry_plan
 from shelftide.plans.crawl.discovery import serve_requests
-from shelftide.plans.crawl.scheduling import CRAWL_FACTS, log_until, stage_schedule
+from shelftide.plans.crawl.scheduling import CRAWL_FACTS, current_schedule, log_until, stage_schedule
 from shelftide.session import side_by_side
 from shelftide.sources.arrivals import new_rows
 from shelftide.sources.keyed import KeyedTable
@@ -46,10 +46,8 @@ def next_fetch_list(
 
 def plan_fetches(store: Store, tiers: Sequence[str], as_of: datetime) -> DataFrame:
     """Commit the priorities, the batches of ``tiers`` and the fetch list. Returns the priority list."""
-    schedule, _ = side_by_side(
-        store.spark, lambda: stage_schedule(store, tiers, as_of), lambda: _stage_fetch_facts(store, as_of)
-    )
-    facts = FETCH_FACTS.read(store)
+    side_by_side(store.spark, lambda: stage_schedule(store, tiers, as_of), lambda: _stage_fetch_facts(store, as_of))
+    schedule, facts = current_schedule(store), FETCH_FACTS.read(store)
     retries = retry_plan(facts.selectExpr("'product' AS kind", "external_id AS target_id", "inline(recent)"))
     known = union_all(
         [
@@ -74,7 +72,7 @@ def plan_fetches(store: Store, tiers: Sequence[str], as_of: datetime) -> DataFra
     reasons = F.array_compact(F.array(*(F.when(causes[name], name) for name in sorted(causes)))).alias("reasons")
     listed = merged.select("external_id", reasons, "priority", F.col("tried_at").alias("last_fetched_at"))
     store.commit(replace={FETCH_LIST: listed.where("external_id != '' AND size(reasons) > 0")})
-    return schedule
+    return current_schedule(store)
 
 
 def _stage_fetch_facts(store: Store, as_of: datetime) -> None:

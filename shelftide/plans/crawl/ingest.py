@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from shelftide.functions import json
 from shelftide.operators import changes, normalize
 from shelftide.operators.catalog import deleted_products, without_deleted_products
-from shelftide.operators.joins import lookup
+from shelftide.operators.joins import lookup, union_all
 from shelftide.operators.merge import with_new_ids
 from shelftide.plans.crawl import upserts
-from shelftide.plans.crawl.tracking import RECORDED, named_catalog, track_variants
+from shelftide.plans.crawl.tracking import named_catalog, track_variants
 from shelftide.session import side_by_side
+from shelftide.sources.arrivals import unhandled
 from shelftide.sources.responses import CRAWL_ORDER, accepted, decode_responses, keep_decoded, newly_refused
 from shelftide.sources.schemas import LINKS, UPDATES_TOPIC
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store, Tables
-from shelftide.sources.topics import to_records
+from shelftide.sources.topics import queued, to_records
 
 # One row per product response ever handled. It is also what keeps a response from being saved twice.
 OUTCOMES = "crawl_outcomes"
@@ -27,9 +28,6 @@ QUARANTINE = "refused_product_responses"
 # The true difference of each stock history row (id) whose change_quantity is null because it does not fit.
 OVERSIZED_STOCK_CHANGES = "oversized_stock_changes"
 
-# The exported entities that this job adds rows to.
-_GROWING = ("categories", "products", "variants", "images", "price_histories", "stock_histories")
-
 
 def product_crawl_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Save the product responses that the store has not seen yet.
@@ -49,7 +47,7 @@ def product_update_records(spark: SparkSession, source: str, target: str | None
     store = Store.for_job(spark, source, target)
     docs = normalize.documents(store.read("crawl_responses"))
     docs = materialize(without_deleted_products(_announced(docs), store.read("products"), "id"))
-    store.commit(append={UPDATES_TOPIC: store.unseen(_update_records(docs), UPDATES_TOPIC, ["payload"])})
+    store.commit(append=queued(store, UPDATES_TOPIC, store.unseen(_update_records(docs), UPDATES_TOPIC, ["payload"])))
     return docs.select(
         "fetch_id",
         F.col("id").alias("record_key"),
@@ -63,51 +61,58 @@ def is_saved() -> Column:
     return F.col("outcome").isin("inserted", "updated")
 
 
-def ingest(store: Store, responses: DataFrame) -> None:
-    """Save new product responses in crawl order. Entities, links, histories and records are one commit."""
-    responses = responses.where("kind = 'product'")
-    if store.has(OUTCOMES):
-        # Comparing ids alone spares the bodies a shuffle.
-        new_ids = materialize(store.unseen(responses.select("fetch_id").distinct(), OUTCOMES, ["fetch_id"]))
-        if new_ids.isEmpty():
-            return
-        responses = responses.join(new_ids, "fetch_id", "left_semi")
+def ingest(store: Store, responses: DataFrame, commit: bool = True) -> None:
+    """Save new product responses in crawl order. Entities, links, histories and records are one commit.
 
-    id_scans = (partial(store.highest_id, table) for table in _GROWING)
-    decoded, *_ = side_by_side(store.spark, lambda: _decode(store, responses), *id_scans)
+    Of the stored tables only the rows that the responses name are read. Without ``commit``, all is only staged.
+    """
+    responses = unhandled(store, OUTCOMES, responses.where("kind = 'product'"), "fetch_id")
+    if responses is None:
+        return
+    decoded = keep_decoded(decode_responses(responses, "product"))
+    usable = accepted(decoded)
+    products, variants = named_catalog(store, usable.select("id"), upserts.documented_variants(usable))
+    decoded, evidence = _refusing_deleted(decoded, products, responses)
     docs = accepted(decoded)
-    products, variants = named_catalog(store, docs, "id")
     changed, attribute_uses, variant_ids, *_ = side_by_side(
         store.spark,
         lambda: _stage_outcomes(store, decoded, products, variants),
         lambda: _stage_attributes(store, docs),
-        lambda: _stage_catalog(store, docs),
+        lambda: _stage_catalog(store, docs, products, variants),
         lambda: upserts.stage_upsert(store, "brands", normalize.brands(docs)),
         lambda: upserts.stage_upsert(store, "sellers", normalize.sellers(docs)),
-        lambda: store.stage(append={UPDATES_TOPIC: _update_records(_announced(docs))}),
-        lambda: store.stage(append={QUARANTINE: newly_refused(store, QUARANTINE, decoded)}),
+        lambda: store.stage(append=queued(store, UPDATES_TOPIC, _update_records(_announced(docs), "fetch_id"))),
+        lambda: store.stage(append={QUARANTINE: newly_refused(store, QUARANTINE, evidence)}),
     )
     # Links and histories point to the ids that the entities have just been given.
-    links = _new_links(store, docs, attribute_uses, variant_ids.where("is_own"))
-    store.commit(append={**links, **_history_rows(store, changed, variant_ids)})
+    side_by_side(
+        store.spark,
+        lambda: _stage_links(store, docs, attribute_uses, variant_ids.where("is_own")),
+        lambda: store.stage(append=_history_rows(store, changed, variant_ids)),
+    )
+    if commit:
+        store.commit()
 
 
-def _decode(store: Store, responses: DataFrame) -> DataFrame:
-    """The responses with their fields, and the ``reason`` why they cannot be saved, if any."""
-    # Seeing how few the deleted products are, Spark need not shuffle the responses.
-    deleted = materialize(deleted_products(store.read("products"), "id").withColumn("is_deleted", F.lit(True)))
-    decoded = lookup(decode_responses(responses, "product"), deleted, "id")
+def _refusing_deleted(decoded: DataFrame, products: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The decoded responses with those of soft-deleted products refused too, and all refused ones with their bodies."""
+    deleted = deleted_products(products, "id").withColumn("is_deleted", F.lit(True))
+    if deleted.isEmpty():
+        return decoded, decoded
     reason = F.coalesce("reason", F.when(F.col("is_deleted"), "deleted_product"))
-    return keep_decoded(decoded.withColumn("reason", reason).drop("is_deleted"))
+    judged = lookup(decoded, deleted, "id").withColumn("reason", reason).drop("is_deleted")
+    # Seeing how few these are, Spark need not shuffle the bodies.
+    unwanted = materialize(judged.where("reason = 'deleted_product'").select("fetch_id", "reason"))
+    return judged, union_all([decoded, lookup(responses, unwanted, "fetch_id", "inner")])
 
 
-def _stage_catalog(store: Store, docs: DataFrame) -> DataFrame:
+def _stage_catalog(store: Store, docs: DataFrame, products: DataFrame, variants: DataFrame) -> DataFrame:
     """Stage products, variants and media. Returns each listed variant's ids, and if it ``is_own`` there."""
-    upserts.stage_products(store, docs)
+    upserts.stage_products(store, docs, products)
 
     def stage_variants() -> DataFrame:
-        claims = upserts.variant_claims(store, docs)
-        upserts.stage_variants(store, claims)
+        claims = upserts.variant_claims(store, docs, variants)
+        upserts.stage_variants(store, claims, variants)
         return claims
 
     claims, *_ = side_by_side(
@@ -136,7 +141,7 @@ def _stage_attributes(store: Store, docs: DataFrame) -> DataFrame:
 def _stage_outcomes(store: Store, decoded: DataFrame, products: DataFrame, variants: DataFrame) -> DataFrame:
     """Stage what became of each response, given the catalog before this run, and return the changes it brought."""
     sightings = normalize.variant_sightings(accepted(decoded))
-    changed = track_variants(store, RECORDED, sightings, changes.stored_states(products, variants))
+    changed = track_variants(store, sightings, changes.stored_states(products, variants))
     counts = changed.groupBy("fetch_id").agg(
         F.expr("count_if(previous_price != new_price) AS price_changes"),
         F.expr("count_if(previous_stock != new_stock) AS stock_changes"),
@@ -156,7 +161,7 @@ def _stage_outcomes(store: Store, decoded: DataFrame, products: DataFrame, varia
     return changed
 
 
-def _new_links(store: Store, docs: DataFrame, attribute_uses: DataFrame, variant_ids: DataFrame) -> Tables:
+def _stage_links(store: Store, docs: DataFrame, attribute_uses: DataFrame, variant_ids: DataFrame) -> None:
     """Links only ever accumulate: a document that omits one does not remove it."""
     uses = attribute_uses.withColumnsRenamed(
         {"attribute_id": "attribute_external_id", "value_key": "attribute_value_external_id"}
@@ -178,14 +183,14 @@ def _new_links(store: Store, docs: DataFrame, attribute_uses: DataFrame, variant
         "variant_attribute_values": carried.distinct().join(values, "attribute_value_external_id"),
         "product_relations": upserts.with_product_ids(store, related),
     }
-    return dict(zip(links, side_by_side(store.spark, *(partial(_unlinked, store, *link) for link in links.items()))))
+    side_by_side(store.spark, *(partial(_stage_unlinked, store, *link) for link in links.items()))
 
 
-def _unlinked(store: Store, table: str, links: DataFrame) -> DataFrame:
-    if not store.has(table):
-        return links
-    links = materialize(links.select(LINKS[table].names))
-    return links.join(store.read(table, among=links), links.columns, "left_anti")
+def _stage_unlinked(store: Store, table: str, links: DataFrame) -> None:
+    if store.has(table):
+        links = materialize(links.select(LINKS[table].names))
+        links = links.join(store.read(table, among=links), links.columns, "left_anti")
+    store.stage(append={table: links})
 
 
 def _history_rows(store: Store, changed: DataFrame, variant_ids: DataFrame) -> Tables:
@@ -204,7 +209,7 @@ def _history_rows(store: Store, changed: DataFrame, variant_ids: DataFrame) -> T
     return {
         "price_histories": prices,
         "stock_histories": stocks.withColumn("change_quantity", fitted),
-        PRICE_SOURCES: prices.select("id", "fetch_id", "created_at"),
+        PRICE_SOURCES: prices.select("id", "fetch_id", "product_id"),
         OVERSIZED_STOCK_CHANGES: oversized,
     }
 
@@ -221,5 +226,5 @@ def _update_payload() -> Column:
     return json.encode(F.col("id").alias("external_id"), *_update_fields())
 
 
-def _update_records(docs: DataFrame) -> DataFrame:
-    return to_records(docs, UPDATES_TOPIC, F.col("id"), _update_payload(), F.col("fetched_at"))
+def _update_records(docs: DataFrame, *also: str) -> DataFrame:
+    return to_records(docs, UPDATES_TOPIC, F.col("id"), _update_payload(), F.col("fetched_at"), *also)

@@ -15,17 +15,20 @@ from shelftide.sources import responses, topics
 from shelftide.sources.arrivals import new_rows
 from shelftide.sources.keyed import KeyedTable
 from shelftide.sources.requests import requests_to
-from shelftide.sources.schemas import PRIORITIES_TOPIC
+from shelftide.sources.schemas import OWN_IDS, PRIORITIES_TOPIC
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store
 
 # What the logs have said of each product: its last priority ``setting``, and when it was last listed and tried.
 CRAWL_FACTS = KeyedTable("crawl_facts", ["external_id"])
+PRIORITIES = KeyedTable("crawl_priorities", ["external_id"])
 REFUSED_MESSAGES = "refused_priority_messages"
 REFUSED_REQUESTS = "refused_priority_requests"
 REFUSED_LISTINGS = "refused_listings"
 
 _LOG_TIMES = {"crawl_responses": "fetched_at", "api_requests": "received_at"}
+# The entities that standing priorities follow from.
+_RANKED_BY = ("products", "user_favorites")
 
 
 def batch_table(tier: str) -> str:
@@ -42,9 +45,9 @@ def crawl_priority_schedule(
     logs are decoded; the store remembers the rest. Returns the priority list with each entry's origin.
     """
     store = Store.for_job(spark, source, target)
-    schedule = stage_schedule(store, tiers)
+    stage_schedule(store, tiers)
     store.commit()
-    return schedule
+    return current_schedule(store)
 
 
 def priority_request_validation(spark: SparkSession, source: str) -> DataFrame:
@@ -59,26 +62,28 @@ def priority_request_validation(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def stage_schedule(store: Store, tiers: Sequence[str], until: datetime | None = None) -> DataFrame:
-    """Stage and return the priority list, and stage the batches of ``tiers``, from the logs up to a time or whole."""
+def stage_schedule(store: Store, tiers: Sequence[str], until: datetime | None = None) -> None:
+    """Stage the priorities that have changed and the batches of ``tiers``, from the logs up to a time or whole."""
     if unknown := set(tiers) - set(rules.TIER_MINUTES):
         raise ValueError(f"Unknown tiers {sorted(unknown)}; choose from {list(rules.TIER_MINUTES)}")
-    _stage_facts(store, until)
-    store.stage(replace={"crawl_priorities": priorities_in_force(store)})
-    last_tries = CRAWL_FACTS.read(store).select("external_id", "tried_at")
-    schedule = materialize(priorities.schedule(store.read("crawl_priorities"), last_tries))
-    due = schedule.where("in_next_batch").drop("in_next_batch")
+    _stage_priorities(store, _stage_facts(store, until))
+    due = current_schedule(store).where("in_next_batch").drop("in_next_batch")
     store.stage(replace={batch_table(tier): due.where(F.col("tier") == tier) for tier in tiers})
-    return schedule
 
 
-def priorities_in_force(store: Store) -> DataFrame:
-    """The priorities that follow from the favorites and from what the store has taken in of the logs."""
-    products, favorites = store.read("products"), store.read("user_favorites")
-    listed = store.read("crawl_priorities").where("origin = 'listing'")
+def current_schedule(store: Store) -> DataFrame:
+    """The stored priority list, with each product's tier and whether it is in that tier's next batch."""
+    return priorities.schedule(PRIORITIES.read(store), CRAWL_FACTS.read(store).select("external_id", "tried_at"))
+
+
+def priorities_in_force(store: Store, among: DataFrame | None = None) -> DataFrame:
+    """The priorities that follow from the favorites and the logs so far: all, or those of some external ids."""
+    products = store.read("products", among=among)
+    favorites = store.read("user_favorites", among=None if among is None else products.selectExpr("id AS product_id"))
+    listed = PRIORITIES.read(store, among).where("origin = 'listing'")
     if not store.has(CRAWL_FACTS.name):
         return priorities.standing_priorities(products, favorites, listed)
-    facts = CRAWL_FACTS.read(store)
+    facts = CRAWL_FACTS.read(store, among)
     listed = union_all([listed, facts.where("listed_at IS NOT NULL")])
     return priorities.resolve(priorities.standing_priorities(products, favorites, listed), facts)
 
@@ -89,7 +94,30 @@ def log_until(store: Store, name: str, until: datetime | None) -> DataFrame:
     return log.where(F.col(_LOG_TIMES.get(name, "published_at")) <= moment(until)) if until else log
 
 
-def _stage_facts(store: Store, until: datetime | None) -> None:
+def _stage_priorities(store: Store, mentioned: DataFrame) -> None:
+    """Work all priorities out at first and after an import, and otherwise those of products with news."""
+    imports = [store.imports(table) for table in _RANKED_BY]
+    products, favorites = (_newly_added(store, table, "id") for table in _RANKED_BY)
+    if store.mark("priorities follow imports") != imports:
+        store.set_mark("priorities follow imports", imports)
+        store.stage(replace={PRIORITIES.name: priorities_in_force(store)})
+        return
+    followed = favorites and store.read("products", among=favorites.selectExpr("product_id AS id").distinct())
+    touched = materialize(union_all(rows.select("external_id") for rows in (mentioned, products, followed) if rows))
+    if not touched.isEmpty():
+        PRIORITIES.update(store, priorities_in_force(store, touched))
+
+
+def _newly_added(store: Store, table: str, row_id: str) -> DataFrame | None:
+    """The rows that jobs have given an id in a table since scheduling last looked, if they have written to it."""
+    mark, highest = f"scheduling has seen {table} up to", store.highest_id(table)
+    seen = store.mark(mark, OWN_IDS.start)
+    store.set_mark(mark, highest)
+    return store.read(table).where(F.col(row_id).between(seen + 1, highest)) if highest > seen else None
+
+
+def _stage_facts(store: Store, until: datetime | None) -> DataFrame:
+    """Stage what the new rows of the logs say, and return the products that they list or set a priority for."""
     fetches, messages, requests = (
         log_until(store, "crawl_responses", until),
         log_until(store, "topic_messages", until).where(F.col("topic") == PRIORITIES_TOPIC),
@@ -110,7 +138,7 @@ def _stage_facts(store: Store, until: datetime | None) -> None:
 
     readable = messages.where("reason IS NULL")
     settings = [priorities.message_priorities(readable), priorities.request_priorities(requests)]
-    if (published := store.unread(PRIORITIES_TOPIC, "scheduling")) is not None:
+    if (published := _newly_added(store, PRIORITIES_TOPIC, "msg_offset")) is not None:
         # What this store's own analysis has published counts at once, without a detour through the broker.
         own = topics.good_messages(published.withColumn("msg_offset", F.lit(None).cast("bigint")), PRIORITIES_TOPIC)
         settings.append(priorities.message_priorities(own).withColumn("origin", F.lit("analysis")))
@@ -132,3 +160,4 @@ def _stage_facts(store: Store, until: datetime | None) -> None:
         lambda: CRAWL_FACTS.fold(store, news, *(F.max(name).alias(name) for name in news.columns[1:])),
         lambda: store.stage(append={**refused, **fetched, **received, **asked}),
     )
+    return news.where("tried_at IS NULL").select("external_id")

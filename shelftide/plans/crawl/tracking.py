@@ -1,12 +1,14 @@
 """Change detection that goes on from run to run."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.operators.changes import VARIANT, detect_changes
 from shelftide.operators.joins import lookup
 from shelftide.session import side_by_side
-from shelftide.sources.arrivals import OVERTAKEN, late_table
+from shelftide.sources.arrivals import stage_late
 from shelftide.sources.keyed import KeyedTable
 from shelftide.sources.responses import CRAWL_ORDER
 from shelftide.sources.scratch import materialize
@@ -16,33 +18,39 @@ from shelftide.sources.store import Store
 RECORDED = KeyedTable("recorded_sightings", VARIANT)
 
 
-def named_catalog(store: Store, rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
-    """The keys of the stored products whose external id is in a column, and the stored variants of those."""
-    named = rows.select(F.col(column).alias("external_id")).distinct()
-    products = materialize(store.read("products", among=named).select("id", "external_id", "deleted_at"))
-    return products, store.read("variants", among=products.selectExpr("id AS product_id"))
+def named_catalog(store: Store, product_ids: DataFrame, variant_ids: DataFrame) -> list[DataFrame]:
+    """The stored products and variants with some external ids, each looked up once and kept for all later steps."""
+
+    def fetch(table: str, external_ids: DataFrame) -> DataFrame:
+        return materialize(store.read(table, tracked=True, among=external_ids.toDF("external_id").distinct()))
+
+    return side_by_side(store.spark, partial(fetch, "products", product_ids), partial(fetch, "variants", variant_ids))
 
 
-def track_variants(store: Store, last_sightings: KeyedTable, sightings: DataFrame, states: DataFrame) -> DataFrame:
-    """The changes that sightings bring after those of earlier runs, or else after the stored ``states``.
+def continue_from(
+    store: Store, name: str, known: DataFrame, sightings: DataFrame, states: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The sightings that are newer than the ``known`` last ones, and the states that they are to be compared with.
 
-    Stages the new last sightings. A sighting that arrives after a newer one of its variant would
-    turn time back, so it brings no change and is recorded as late.
+    A sighting that arrives after a newer one of its variant would turn time back, so it is recorded as late.
     """
-    if store.has(last_sightings.name):
-        known = materialize(last_sightings.read(store, among=sightings))
-        placed, turn = lookup(sightings, known.select(*VARIANT, "seen"), VARIANT), F.struct(*CRAWL_ORDER)
-        late = placed.where(turn < F.col("seen")).drop("seen").distinct().withColumn("reason", F.lit(OVERTAKEN))
-        store.stage(append={late_table(last_sightings.name): late})
-        sightings = placed.where(F.col("seen").isNull() | (turn > F.col("seen"))).drop("seen")
-        states = _overlaid(states, known)
+    placed, turn = lookup(sightings, known.select(*VARIANT, "seen"), VARIANT), F.struct(*CRAWL_ORDER)
+    stage_late(store, name, placed.where(turn < F.col("seen")).drop("seen").distinct())
+    return placed.where(F.col("seen").isNull() | (turn > F.col("seen"))).drop("seen"), _overlaid(states, known)
+
+
+def track_variants(store: Store, sightings: DataFrame, states: DataFrame) -> DataFrame:
+    """The changes that sightings bring after the recorded ones, or else after the stored ``states``. Records them."""
+    if store.has(RECORDED.name):
+        known = materialize(RECORDED.read(store, among=sightings))
+        sightings, states = continue_from(store, RECORDED.name, known, sightings, states)
 
     state = F.expr("struct(struct(fetched_at, fetch_id) AS seen, new_price AS price, new_stock AS stock)")
     latest = sightings.groupBy(*VARIANT).agg(F.max(state).alias("last")).select(*VARIANT, "last.*")
     changed, _ = side_by_side(
         store.spark,
         lambda: materialize(detect_changes(sightings, states)),
-        lambda: last_sightings.update(store, latest),
+        lambda: RECORDED.update(store, latest),
     )
     return changed
 

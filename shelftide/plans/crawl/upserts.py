@@ -4,8 +4,6 @@ Each is a function of the whole log, so running it again changes nothing. They r
 that takes :func:`~shelftide.plans.crawl.ingest.product_crawl_ingest`, which may run before or after them.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -16,7 +14,7 @@ from shelftide.operators.changes import VARIANT, stored_states
 from shelftide.operators.joins import lookup, union_all
 from shelftide.operators.merge import upserted_rows, with_kept_rows, with_new_ids
 from shelftide.plans.crawl.tracking import hold_history
-from shelftide.sources.scratch import materialize
+from shelftide.sources.scratch import materialize, materialize_all
 from shelftide.sources.store import Store
 
 REFUSED_VARIANTS = "refused_variants"
@@ -25,7 +23,7 @@ REFUSED_VARIANTS = "refused_variants"
 def product_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Bring the products up to their latest documents. Returns every product with what happened to it."""
     store = Store.for_job(spark, source, target)
-    merged = with_kept_rows(store.read("products"), stage_products(store, _savable_documents(store)))
+    merged = with_kept_rows(store.read("products"), materialize(stage_products(store, _savable_documents(store))))
     store.commit()
     return _with_external_id(merged, store, "categories", "category").select(
         "external_id", "stored_id", "outcome", "name", "description", "url", "is_active",
@@ -44,9 +42,10 @@ def variant_upsert(spark: SparkSession, source: str, target: str | None = None)
     docs, stored = _savable_documents(store, "variants"), store.read("variants")
     states = stored_states(store.read("products"), stored)
     stage_products(store, docs)
-    claims = variant_claims(store, docs)
+    documented = materialize(store.read("variants", tracked=True, among=documented_variants(docs).distinct()))
+    claims = variant_claims(store, docs, documented)
     hold_history(store, claims, states)
-    saved = stage_variants(store, claims)
+    saved = materialize(stage_variants(store, claims, documented))
     store.commit()
     kept = _with_external_id(with_kept_rows(stored, saved), store, "products", "product")
     # A soft-deleted variant without a product stays so, but is reported under the product that listed it.
@@ -64,7 +63,7 @@ def image_upsert(spark: SparkSession, source: str, target: str | None = None) ->
     store = Store.for_job(spark, source, target)
     docs, stored = _savable_documents(store, "images"), store.read("images")
     stage_products(store, docs)
-    merged = with_kept_rows(stored, stage_children(store, "images", normalize.images(docs)))
+    merged = with_kept_rows(stored, materialize(stage_children(store, "images", normalize.images(docs))))
     store.commit()
     return _with_external_id(merged, store, "products", "product").select(
         "external_id", "stored_id", "outcome", "product_external_id", "url", "is_main"
@@ -76,20 +75,26 @@ def ids_of(entities: DataFrame, role: str) -> DataFrame:
     return entities.select(F.col("id").alias(f"{role}_id"), F.col("external_id").alias(f"{role}_external_id"))
 
 
-def stage_upsert(store: Store, table: str, incoming: DataFrame, key: Sequence[str] = ("external_id",)) -> DataFrame:
-    """Stage the rows of an entity that ``incoming`` touches, and no others. Returns them with their outcome."""
-    # Seeing how few the incoming rows are, Spark need not shuffle the stored ones.
-    touched = _upserted(store, table, materialize(incoming) if store.has(table) else incoming, key)
+def stage_upsert(store: Store, table: str, incoming: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Stage the rows of an entity that ``incoming`` touches, and no others. Returns them with their outcome.
+
+    The ``stored`` rows with those external ids are looked up, unless the caller has them already.
+    """
+    if stored is None:
+        # Seeing how few the incoming rows are, Spark need not shuffle the stored ones.
+        incoming = materialize(incoming) if store.has(table) else incoming
+        stored = store.read(table, tracked=True, among=incoming.select("external_id"))
+    touched = upserted_rows(stored, incoming, ["external_id"], store.highest_id(table))
     store.stage(change={table: touched})
     return touched
 
 
-def stage_products(store: Store, docs: DataFrame) -> DataFrame:
+def stage_products(store: Store, docs: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Stage the documents' products and stubs for their unknown categories. Returns the former with their outcome."""
     stubs = normalize.category_stubs(docs, store.read("categories")).drop("last_seen")
     store.stage(append={"categories": with_new_ids(stubs, store.highest_id("categories"), ["external_id"])})
-    categories = ids_of(store.read("categories"), "category")
-    return stage_upsert(store, "products", normalize.products(docs).join(categories, "category_external_id", "left"))
+    placed = normalize.products(docs).join(ids_of(store.read("categories"), "category"), "category_external_id", "left")
+    return stage_upsert(store, "products", placed, stored)
 
 
 def stage_children(store: Store, table: str, incoming: DataFrame) -> DataFrame:
@@ -98,43 +103,47 @@ def stage_children(store: Store, table: str, incoming: DataFrame) -> DataFrame:
 
 
 def with_product_ids(store: Store, rows: DataFrame) -> DataFrame:
-    """Add the ``product_id`` to rows that name one of the products which have just been staged."""
-    return rows.join(ids_of(store.last_written("products"), "product"), "product_external_id")
+    """Add the ``product_id`` to rows that name one of the products which have just been staged.
+
+    If a later export has brought a product that a crawl had added already, the exported one gets the rows.
+    """
+    products = store.last_written("products").groupBy(F.col("external_id").alias("product_external_id"))
+    return rows.join(products.agg(F.min("id").alias("product_id")), "product_external_id")
 
 
-def variant_claims(store: Store, docs: DataFrame) -> DataFrame:
+def documented_variants(docs: DataFrame) -> DataFrame:
+    """The ``external_id`` of each variant of each document."""
+    return docs.select(F.explode("variants.id").alias("external_id"))
+
+
+def variant_claims(store: Store, docs: DataFrame, stored: DataFrame) -> DataFrame:
     """Each variant of each of the products just staged, as last documented there, and whether it ``is_refused``.
 
-    A variant's id belongs to the stored product that it is stored under, or else to the product
+    A variant's id belongs to the stored product that it is ``stored`` under, or else to the product
     that listed it first. ``known_id`` is the id of the stored variant, whoever has it.
     """
-    entries = with_product_ids(store, normalize.variants(docs))
-    entries = materialize(entries.withColumn("variant_external_id", F.col("external_id")))
-    stored = store.read("variants", among=entries.select("external_id"))
-    stored = materialize(stored.select("external_id", "id", "product_id"))
-    products = store.read("products", among=stored.selectExpr("product_id AS id").distinct())
-    products = products.selectExpr("id AS product_id", "id AS stored_owner")
-    stored = stored.join(products, "product_id", "left").drop("product_id")
-    owner = F.coalesce(F.min("stored_owner"), F.min_by("product_id", "first_seen")).alias("owner")
-    owners = union_all([stored, entries]).groupBy("external_id").agg(owner, F.min("id").alias("known_id"))
-    claims = lookup(entries, owners, "external_id").withColumn("is_refused", F.expr("product_id != owner"))
+    entries = with_product_ids(store, normalize.variants(docs)).withColumn("variant_external_id", F.col("external_id"))
+    # Products are bucketed by external id, so only the rare owners that are not at hand are sought by id.
+    at_hand = store.last_written("products")
+    others = stored.selectExpr("product_id AS id").distinct().join(at_hand, "id", "left_anti")
+    products = at_hand.unionByName(store.read("products", among=others))
+    owned = stored.join(products.selectExpr("id AS product_id", "external_id AS stored_owner"), "product_id", "left")
+    entries, owned = materialize_all(entries, owned.select("external_id", "id", "stored_owner"))
+    owner = F.coalesce(F.min("stored_owner"), F.min_by("product_external_id", "first_seen")).alias("owner")
+    owners = union_all([owned, entries]).groupBy("external_id").agg(owner, F.min("id").alias("known_id"))
+    claims = lookup(entries, owners, "external_id").withColumn("is_refused", F.expr("product_external_id != owner"))
     return materialize(claims.drop("owner", "first_seen"))
 
 
-def stage_variants(store: Store, claims: DataFrame) -> DataFrame:
+def stage_variants(store: Store, claims: DataFrame, stored: DataFrame) -> DataFrame:
     """Stage the :func:`variant_claims` that hold, and quarantine the others. Returns the former with their outcome."""
-    touched = _upserted(store, "variants", claims.where("NOT is_refused"), ["external_id"])
+    touched = upserted_rows(stored, claims.where("NOT is_refused"), ["external_id"], store.highest_id("variants"))
     refused = claims.where("is_refused").selectExpr(*VARIANT, "last_seen.*", "'belongs_to_other_product' AS reason")
     refused = store.unseen(refused, REFUSED_VARIANTS, VARIANT)
     store.stage(change={"variants": touched}, append={REFUSED_VARIANTS: refused})
     return touched
 
 
-def _upserted(store: Store, table: str, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    stored = store.read(table, tracked=True, among=incoming.select(*key))
-    return upserted_rows(stored, incoming, key, store.highest_id(table))
-
-
 def _savable_documents(store: Store, *lists: str) -> DataFrame:
     docs = normalize.documents(store.read("crawl_responses"))
     unused = [field.name for field in docs.schema if isinstance(field.dataType, ArrayType) and field.name not in lists]

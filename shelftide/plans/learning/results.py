@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store
 
 _log = logging.getLogger(__name__)
@@ -16,8 +17,9 @@ def quality_table(name: str) -> str:
 
 def stage_results(store: Store, name: str, results: DataFrame) -> DataFrame:
     """Stage a model's results and return them as written."""
+    results = materialize(results)
     store.stage(replace={name: results})
-    return store.read(name)
+    return results
 
 
 def commit_with_quality(store: Store, name: str, quality: DataFrame) -> None:

@@ -1,12 +1,13 @@
-"""Setting up, checking, compacting, archiving and erasing the data."""
+"""Importing, checking, compacting, archiving and erasing the data."""
 
 from shelftide.plans.maintenance.archive import history_daily_archive
 from shelftide.plans.maintenance.audits import history_chain_audit, store_integrity_audit
 from shelftide.plans.maintenance.compaction import store_compaction
 from shelftide.plans.maintenance.erasure import user_erasure_job
-from shelftide.plans.maintenance.migration import store_migration
+from shelftide.plans.maintenance.migration import export_merge, store_migration
 
 __all__ = [
+    "export_merge",
     "history_chain_audit",
     "history_daily_archive",
     "store_compaction",

@@ -11,8 +11,9 @@ from shelftide.sources.store import Store
 def store_compaction(spark: SparkSession, source: str) -> DataFrame:
     """Rewrite every table of a store that has been written to since its last rewrite. No reader sees a difference.
 
-    Superseded rows go and soft-deleted ones stay. Histories and notifications get one folder per
-    day, and files get the size that ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` asks for.
+    Superseded rows go and soft-deleted ones stay. Each table gets the layout that its readers
+    prune by, in files of about ``spark.shelftide.fileBytes``. Of the histories and notifications, which
+    have one folder per day, only the days that have gained or lost a row are written.
     Jobs and streams resume where they were, even if they have yet to read what was merged.
     Returns each table's number of files before and after.
     """

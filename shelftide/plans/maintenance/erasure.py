@@ -43,7 +43,9 @@ def user_erasure_job(spark: SparkSession, source: str, target: str | None = None
     receipts = union_all([closed, removed]).groupBy(F.col("owner").alias("user_id"))
     kept = {name: lookup(rows, closed, "owner", "left_anti") for name, rows in owned.items()}
     receipts = receipts.agg(F.max("deleted_at").alias("deleted_at"), *counts)
-    store.commit(replace={"users": origin.live("users"), **kept, RECEIPTS: receipts})
+    store.stage(replace={"users": origin.live("users"), **kept, RECEIPTS: receipts})
+    store.continue_ids(origin)
+    store.commit()
     return store.read(RECEIPTS)
 
 

@@ -1,28 +1,26 @@
-"""Turning an export into a store that stands on its own."""
+"""Turning exports into a store that stands on its own."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftide.operators.joins import union_all
-from shelftide.sources.schemas import ENTITIES, UNIQUE_COLUMNS
-from shelftide.sources.store import Store, Tables
-
-
-class BrokenKeys(ValueError):
-    """A table has rows that cannot be told apart by a column that should identify them."""
+from shelftide.session import side_by_side
+from shelftide.sources.exports import check_keys, has_own_id
+from shelftide.sources.schemas import ENTITIES, EXPORTED, OWN_IDS, UNIQUE_COLUMNS
+from shelftide.sources.store import Store, no_rows
 
 
 def store_migration(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Copy each entity that the store does not hold itself from the export, or create it empty.
+    """Copy each entity that the store does not hold itself from the export, in its layout, or create it empty.
 
     Columns that the export lacks become null. If any id, external id or email is missing or
     repeated, nothing is written. Returns the size of each entity as measured on the store.
     """
     store = Store.for_job(spark, source, target)
-    missing = {name: store.read(name) for name in ENTITIES if name not in store.owned()}
-    if missing:
-        check_keys(missing)
-        store.commit(replace=missing)
+    _copy_in(store, list(ENTITIES), UNIQUE_COLUMNS)
     return union_all(
         store.read(name).agg(
             F.lit(name).alias("table_name"),
@@ -34,17 +32,44 @@ def store_migration(spark: SparkSession, source: str, target: str | None = None)
     )
 
 
-def check_keys(tables: Tables) -> None:
-    """Raise :class:`BrokenKeys` unless every identifying column is filled and free of repeats."""
-    values = union_all(
-        rows.select(F.lit(f"{name}.{column}").alias("key"), F.col(column).cast("string").alias("value"))
-        for name, rows in tables.items()
-        for column in UNIQUE_COLUMNS
-        if column in rows.columns
-    )
-    bad = values.groupBy("key", "value").agg(F.count("*").alias("rows")).where("rows > 1 OR value IS NULL")
-    # One row per column.
-    problems = bad.groupBy("key").agg(F.sum("rows"), F.min("value")).orderBy("key").collect()
-    if problems:
-        details = (f"{key} in {rows} rows (such as {example!r})" for key, rows, example in problems)
-        raise BrokenKeys(f"Missing or repeated keys: {', '.join(details)}")
+def export_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Merge a full or partial export into a store by id, after which the store needs no export's entities.
+
+    An exported row replaces its stored version unless a job has changed that more recently. Rows
+    that the export lacks stay, and those that jobs added have ids that no export may use. Null or
+    repeated ids are refused, and merging an export again changes nothing. Returns per table how many
+    exported rows were ``inserted`` and ``replaced``, how many of earlier exports were ``kept`` and how
+    many jobs have ``added``, beside the size of the table.
+    """
+    store, export = Store.for_job(spark, source, target), Store(spark, source)
+    _copy_in(store, list(EXPORTED), ["id"])
+
+    def account(name: str) -> DataFrame:
+        given = export.read(name) if export.has(name) else no_rows(spark, EXPORTED[name])
+        rows = store.read(name).join(given.selectExpr("id", "true AS is_given"), "id", "left")
+        inserted, replaced = export.origin(name) and store.merge_receipt(name) or (F.count("is_given"), 0)
+        return rows.agg(
+            F.lit(name).alias("table_name"),
+            F.lit(inserted).cast("bigint").alias("inserted"),
+            F.lit(replaced).cast("bigint").alias("replaced"),
+            F.count_if(F.isnull("is_given") & ~has_own_id()).alias("kept"),
+            F.count_if(has_own_id()).alias("added"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("id").alias("distinct_ids"),
+            F.count_if(F.isnull("deleted_at")).alias("live_rows"),
+        )
+
+    return union_all(map(account, EXPORTED))
+
+
+def _copy_in(store: Store, entities: Sequence[str], unique_columns: Sequence[str]) -> None:
+    """Give the store its own copy of the entities that it lacks or still reads in an export."""
+    outside = [name for name in entities if not store.has(name) or store.origin(name) in store.folders(name)]
+    if outside:
+        check_keys({name: store.read(name).where(_is_from_export(store, name)) for name in outside}, unique_columns)
+        side_by_side(store.spark, *(partial(store.compact, name) for name in outside))
+        store.commit()
+
+
+def _is_from_export(store: Store, name: str) -> Column:
+    return F.col("id").isNull() | ~F.col("id").between(OWN_IDS.start + 1, store.highest_id(name))

@@ -1,7 +1,7 @@
 """Jobs that change stored notifications."""
 
 import logging
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,8 +53,10 @@ def notification_cleanup_job(
 def clean_up(store: Store, as_of: datetime) -> DataFrame:
     """Commit the notifications that expire, and return all of them with their ``outcome``."""
     notifications = store.read("notifications")
-    store.stage(change={"notifications": inbox.expire(notifications.where(inbox.is_expiring(as_of)), as_of)})
-    summary = store.last_written("notifications").agg(moment(as_of).alias("as_of"), F.count("*").alias("expired"))
+    old = store.during("notifications", datetime.min, as_of - timedelta(days=rules.RETENTION_DAYS))
+    store.stage(change={"notifications": inbox.expire(old.where(inbox.is_expiring(as_of)), as_of)})
+    expired = store.last_written("notifications").count()
+    summary = store.spark.range(1).select(moment(as_of).alias("as_of"), F.lit(expired).cast("bigint").alias("expired"))
     store.commit(append={CLEANUPS: summary})
-    _log.info("Expired %d notifications", store.last_written(CLEANUPS).first().expired)
+    _log.info("Expired %d notifications", expired)
     return inbox.expire(notifications, as_of)

@@ -9,6 +9,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.shelftide.hotKeyRows"
+FILE_BYTES = "spark.shelftide.fileBytes"
+LOOKUP_KEYS = "spark.shelftide.lookupKeys"
 
 # What the command line asks for. Results do not depend on any of it, only speed and memory do.
 SETTINGS = {
@@ -18,6 +20,7 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Jobs consist of many steps and streams repeat them, so compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -34,6 +37,16 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "20000"))
 
 
+def file_bytes(spark: SparkSession) -> int:
+    """About how large the files and buckets of a compacted table are."""
+    return int(spark.conf.get(FILE_BYTES, str(64 << 20)))
+
+
+def lookup_keys(spark: SparkSession) -> int:
+    """How many keys a lookup may turn into a filter that prunes files. More are joined."""
+    return int(spark.conf.get(LOOKUP_KEYS, "2000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The width of the session's shuffles."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelftide.monitoring import counted
 from shelftide.operators.joins import lookup
+from shelftide.sources.keyed import KeyedTable
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store, Tables
 
@@ -18,32 +20,39 @@ def late_table(name: str) -> str:
     return f"late_{name}"
 
 
+def stage_late(store: Store, name: str, rows: DataFrame) -> None:
+    """Record rows that came too late for the step of this name."""
+    store.stage(append={late_table(name): counted(rows.withColumn("reason", F.lit(OVERTAKEN)), late=F.count("*"))})
+
+
+def unhandled(store: Store, table: str, log: DataFrame, row_id: str) -> DataFrame | None:
+    """The rows of a log whose id is not in a table, or None if the table has them all."""
+    if not store.has(table):
+        return log
+    # Comparing ids alone spares the bodies a shuffle, and the span of the new ones spares most of them the scan.
+    ids = materialize(store.unseen(log.select(row_id), table, [row_id]))
+    low, high = ids.agg(F.min(row_id), F.max(row_id)).first()
+    return None if low is None else log.where(F.col(row_id).between(low, high)).join(ids, row_id, "left_semi")
+
+
 def new_rows(store: Store, name: str, log: DataFrame, row_id: str) -> tuple[DataFrame, Tables]:
     """The rows of a log that the step of this name has not had, and what to append so that it has had them."""
-    ids, table = log.select(row_id).distinct(), f"handled_{name}"
-    if not store.has(table):
-        return log, {table: ids}
-    # Comparing ids alone spares the bodies a shuffle.
-    ids = materialize(store.unseen(ids, table, [row_id]))
-    return log.join(ids, row_id, "left_semi"), {table: ids}
+    table = f"handled_{name}"
+    rows = unhandled(store, table, log, row_id)
+    return (log.limit(0), {}) if rows is None else (rows, {table: rows.select(row_id)})
 
 
-def on_time(store: Store, name: str, events: DataFrame, key: Sequence[str], row_id: str = "id") -> DataFrame:
-    """Those of some distinct events that the step of this name can take in the order of their time ``at``.
+def on_time(store: Store, name: str, events: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Those of some new events that the step of this name can take in the order of their time ``at``.
 
-    An event that it has had before is a copy and is left out. One that is older than what it has
-    already handled of the same key would turn time back, so it goes to the :func:`late_table`.
+    The step keeps one clock per key. An event that is older than what it has already handled of
+    the same key would turn time back, so it goes to the :func:`late_table`.
     """
-    table, key = f"handled_{name}", list(key)
-    if not store.has(table):
-        store.stage(append={table: events.withColumn("is_late", F.lit(False))})
-        return store.last_written(table).drop("is_late")
-    recent = store.read(table).where(F.col("at") > events.agg(F.min("at")).scalar())
-    clocks = recent.groupBy(*key).agg(F.max("at").alias("handled_until"))
-    fresh = store.unseen(events, table, [row_id])
-    placed = lookup(fresh, clocks, key) if key else fresh.withColumn("handled_until", clocks.scalar())
-    store.stage(append={table: placed.selectExpr(*events.columns, "(at < handled_until) IS TRUE AS is_late")})
-    judged = store.last_written(table)
-    late = judged.where("is_late").select(*events.columns, F.lit(OVERTAKEN).alias("reason"))
-    store.stage(append={late_table(name): late})
-    return judged.where("NOT is_late").drop("is_late")
+    clocks = KeyedTable(f"{name}_clocks", list(key) or ["line"])
+    timely = materialize(events if key else events.withColumn("line", F.lit(0)))
+    if store.has(clocks.name):
+        placed = materialize(lookup(timely, clocks.read(store, among=timely), clocks.key))
+        stage_late(store, name, placed.where("at < handled_until").select(events.columns))
+        timely = placed.where("(at < handled_until) IS NOT TRUE")
+    clocks.update(store, timely.groupBy(*clocks.key).agg(F.max("at").alias("handled_until")))
+    return timely.select(events.columns)

@@ -1,6 +1,6 @@
 """The few file operations that the library needs, on whatever file system Spark can reach."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -35,6 +35,19 @@ class Folder:
         path = self._hadoop_path(self.uri)
         return self._fs.getContentSummary(path).getLength() if self._fs.exists(path) else 0
 
+    def exists(self) -> bool:
+        """Whether this folder, or a file of its name, exists."""
+        return self._fs.exists(self._hadoop_path(self.uri))
+
+    def create(self) -> "Folder":
+        """This folder, made if need be."""
+        self._fs.mkdirs(self._hadoop_path(self.uri))
+        return self
+
+    def stamp(self) -> str:
+        """A text that is another whenever the folder or file is, or has been written to."""
+        return f"{self.uri} {self.size()} {self._fs.getFileStatus(self._hadoop_path(self.uri)).getModificationTime()}"
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._hadoop_path(self.path(name)))
@@ -43,26 +56,24 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> bool:
-        """Make a small file appear whole, in a subfolder of its own. Returns false if someone else was first.
-
-        It is the subfolder that is drafted and renamed: on a local disk, renaming a file would replace a rival's.
-        """
-        file = self._hadoop_path(self.path(name))
-        draft = file.getParent().suffix(f".{uuid4().hex}.draft")
-        stream = self._fs.create(self._hadoop_path(draft, file.getName()), False)
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file."""
+        stream = self._fs.create(self._hadoop_path(self.path(name)), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return self._fs.rename(draft, file.getParent()) and self.read_text(name) == text
-
-    def publish_folder(self, name: str, write: Callable[[str], None]) -> None:
-        """Let ``write`` fill a subfolder, which gets its name only once it is complete."""
-        draft = self.path(f"_draft-{uuid4().hex}")
-        write(draft)
-        if not self._fs.rename(self._hadoop_path(draft), self._hadoop_path(self.path(name))):
-            raise OSError(f"Could not rename {draft} to {name}")
+
+    def publish(self, draft: "Folder", name: str) -> bool:
+        """Move a finished folder into this one under a name, in one step. Returns false if someone else was first."""
+        source, target = self._hadoop_path(draft.uri), self._hadoop_path(self.path(name))
+        if self._fs.exists(target) or not self._fs.rename(source, target):
+            return False
+        # If a rival took the name just now, the draft has landed inside the rival's folder.
+        misplaced = self._hadoop_path(target, source.getName())
+        if has_lost := self._fs.exists(misplaced):
+            self._fs.rename(misplaced, source)
+        return not has_lost
 
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:

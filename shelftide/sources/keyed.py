@@ -23,7 +23,7 @@ class KeyedTable:
 
     def update(self, store: Store, rows: DataFrame) -> None:
         """Stage new values, at most one row per key, for the store's next commit."""
-        if store.writes(self.name) % _UPDATES_PER_REWRITE == _UPDATES_PER_REWRITE - 1:
+        if len(store.folders(self.name, "changed")) >= _UPDATES_PER_REWRITE:
             store.compact(self.name)
         store.stage(change={self.name: rows}, key=self.key)
 

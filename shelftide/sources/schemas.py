@@ -95,7 +95,8 @@ LINKS = {
     "product_relations": _record(related_external_id=TEXT, product_id=LONG),
 }
 
-# What the services remember between runs. An alert that stems from a favorite has no created_at.
+# What the services remember between runs. An alert that stems from a favorite has no created_at,
+# and a deleted one stays, so that the past can be replayed.
 STATE = {
     "price_alerts": _record(
         origin=TEXT,
@@ -105,6 +106,7 @@ STATE = {
         variant_id=LONG,
         discount_percent=DOUBLE,
         created_at=TIME,
+        deleted_at=TIME,
     ),
     "crawl_priorities": _record(external_id=TEXT, priority=INT, origin=TEXT),
 }
@@ -137,19 +139,22 @@ UPDATES_TOPIC = "product-updates"
 PRIORITIES_TOPIC = "product-priorities"
 ALERTS_TOPIC = "user-notifications"
 
-# The records that jobs queue for each topic. One that ``is_handled`` has had its effect on this store already.
-QUEUES = dict.fromkeys(
-    (UPDATES_TOPIC, PRIORITIES_TOPIC, ALERTS_TOPIC),
-    _record(topic=TEXT, msg_key=TEXT, payload=TEXT, published_at=TIME, is_handled=BOOL),
-)
+# A message that a job queues for a topic. It may name the response (fetch_id) that it stems from,
+# and the one consumer on its own store that is to act on it.
+RECORD = StructType([*LOGS["topic_messages"], *_record(fetch_id=LONG, consumer=TEXT)])
+QUEUES = dict.fromkeys((UPDATES_TOPIC, PRIORITIES_TOPIC, ALERTS_TOPIC), RECORD)
 
 TABLES = ENTITIES | LINKS | STATE | LOGS | QUEUES
 
 # The response that a crawled entity's values stem from. It is stored beside the declared columns.
 LAST_SEEN = StructField("last_seen", _record(fetched_at=TIME, fetch_id=LONG))
 
-# The tables that are kept by day, and the time that says which.
-DATED = {"price_histories": "created_at", "stock_histories": "created_at", "notifications": "delivered_at"}
+# The ids that jobs give, in one block per write to a table. They lie far beyond any that a database's
+# sequence reaches, so that an export and a store can both go on adding rows.
+OWN_IDS = range(62 * 10**17, 69 * 10**17, 5 * 10**10)
+
+# The column that measures a change, in each of the two histories.
+MEASURES = {"price": "change_percent", "stock": "change_quantity"}
 
 # Columns that identify a row of their entity.
 UNIQUE_COLUMNS = ("id", "external_id", "email")

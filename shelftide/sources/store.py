@@ -1,56 +1,64 @@
 """A folder of Parquet tables that jobs change all at once or not at all.
 
 An *export* is a plain folder with one ``NAME.parquet`` file or folder per table. A *store* is a
-folder that jobs write to. They put new or changed rows in fresh folders (``NAME/<random>``) and
-then publish one small JSON file under ``_commits`` that lists the folders of each table. Until then
-readers see the old tables, so a stopped job leaves no trace, and no file is ever changed or removed.
+folder of :mod:`runs <shelftide.sources.runs>`, the last of which lists the folders of each table: a
+base, and those in which later runs have added or changed rows. Reading is a union of scans, less
+the rows whose key a later run has changed.
 
-A job lays its store over a *source*, usually an export: what the store has not written is read
-from there, and adding or changing rows copies nothing. The store remembers where these tables
-are, so it can be read on its own, and a later source need only hold what is new.
+A job lays its store over a *source*, usually an export. Its logs are the job's input. Its entities
+become the base of a new store without being copied, and those of any later source are merged in
+by id. So a later source need only hold what is new, and it can remove no row.
 """
 
 import json
-from collections.abc import Mapping, Sequence
-from datetime import date
+from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 from functools import partial, reduce
+from math import ceil
+from operator import and_
+from threading import Lock
 from typing import Any, TypedDict
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelftide.session import side_by_side
-from shelftide.sources import schemas
+from shelftide.functions.times import moment
+from shelftide.operators.joins import lookup, union_all
+from shelftide.session import file_bytes, lookup_keys, side_by_side
+from shelftide.sources import exports, runs, schemas
 from shelftide.sources.files import Folder
-from shelftide.sources.scratch import scratch_path
+from shelftide.sources.layouts import Layout, layout_of
+from shelftide.sources.runs import CommitConflict
+from shelftide.sources.scratch import materialize, scratch_path
 
 Tables = Mapping[str, DataFrame]
 
-_COMMIT_ATTEMPTS = 10
+# An export that is no longer remembered is compared again, and found to hold no news.
+_REMEMBERED_EXPORTS = 100
+_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 class _Table(TypedDict, total=False):
-    # An exported table, or all rows as of the last rewrite. That may have one subfolder per day.
-    base: str
-    by_day: bool
-    # The folders written since, and those of them whose rows supersede older ones of the same key.
-    parts: list[str]
-    changes: list[str]
+    # An exported table, or all rows as of the last rewrite: one folder, or one per day.
+    base: list[str]
+    is_laid_out: bool
+    buckets: int
+    # The folders written since. A changed row takes the place of older ones with its key.
+    added: list[str]
+    changed: list[str]
     key: list[str]
-    # How many parts were written before the last rewrite, and the commit that still lists them.
-    earlier_parts: int
-    earlier_commit: int
-    # The source's table of the same name, and what that was like when the base took in its rows.
-    under: "_Table"
-    absorbed: str
-    # Needed only for a table that has no declared schema.
+    writes: int
     schema: str
-
-
-class CommitConflict(RuntimeError):
-    """Another job changed the same table meanwhile. Nothing was committed, so the job can be run again."""
+    is_own: bool
+    # The exported table that it began as, with its size then, and what was inserted and replaced by later ones.
+    origin: str
+    origin_bytes: int
+    merges: dict[str, list[int] | None]
+    # The source that it was taken over from, and how often it had been written to there.
+    lender: str
+    lent_at: int
 
 
 def live(rows: DataFrame) -> DataFrame:
@@ -69,35 +77,36 @@ def overlaid(table: DataFrame, rows: DataFrame, key: Sequence[str] = ("id",)) ->
 
 
 class Store:
-    """The tables of an export or store as they were when it was opened, plus what this object has staged."""
+    """The tables of an export or store as they were when it was opened, plus what this object has staged.
+
+    A commit moves the staged files, so a DataFrame that reads them must be made anew afterwards.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, source: str | None = None):
-        self.spark = spark
-        self.folder = Folder(spark, folder)
-        self._source = Store(spark, source) if source else None
-        self._version, self._committed = self._latest_commit()
+    def __init__(self, spark: SparkSession, folder: str, source: "str | Store | None" = None):
+        self.spark, self.folder = spark, Folder(spark, folder)
+        self.run, self._committed = runs.latest_run(self.folder)
+        self._source = Store(spark, source) if isinstance(source, str) else source
+        self._draft, self._lock = runs.new_draft(spark, self.folder), Lock()
         self._staged: dict[str, _Table] = {}
-        self._marks: dict[str, Any] = {}
-        # The tables that lie outside this store's own commits. The newest place of each counts.
-        self._linked = self._committed["linked"] | self._exported()
-        if len(self.layers()) > 1:
-            self._linked |= self._source._tables()
+        self._last_written: dict[str, str] = {}
+        self._marks = dict(self._source._committed["marks"]) if self._source and not self.run else {}
+        self._borrowed = self._exported() | self._lent_by_source()
 
     @classmethod
     def for_job(cls, spark: SparkSession, source: str, target: str | None) -> "Store":
         """The store ``target`` laid over ``source``. Without a target the job is a trial run in a scratch folder."""
-        store = cls(spark, target or scratch_path(spark, "store"), source)
+        store = cls(spark, target or scratch_path(spark, "store"), str(source))
         if not store._source._tables():
             raise FileNotFoundError(f"There are no tables in {source}")
+        later = [name for name in store._source._tables() if store._is_later(name)]
+        side_by_side(spark, *(partial(store._merge, name) for name in later))
+        if store._staged:
+            store.commit()
         return store
 
     def reopen(self) -> "Store":
-        """The same store at its latest commit."""
-        return Store(self.spark, self.folder.uri, self._source and self._source.folder.uri)
-
-    def layers(self) -> list["Store"]:
-        """This store, and its source if that is another folder."""
-        return [self, self._source] if self._source and self._source.folder.uri != self.folder.uri else [self]
+        """The same store at its latest run."""
+        return Store(self.spark, self.folder.uri, self._source)
 
     def has(self, name: str) -> bool:
         """Whether the table exists, here or in a source."""
@@ -105,34 +114,53 @@ class Store:
 
     def owned(self) -> list[str]:
         """The tables that have been written here."""
-        return sorted(self._committed["tables"] | self._staged)
+        return sorted(name for name, table in self._tables().items() if table.get("is_own"))
 
-    def read(
-        self, name: str, day: date | None = None, tracked: bool = False, among: DataFrame | None = None
-    ) -> DataFrame:
+    def folders(self, name: str, *kinds: str) -> list[str]:
+        """A table's folders: all, or those of the kinds ``base``, ``added`` or ``changed``."""
+        return [folder for kind in kinds or ("base", "added", "changed") for folder in self._table(name).get(kind, [])]
+
+    def origin(self, name: str) -> str | None:
+        """The exported table that a table began as, if any."""
+        return self._table(name).get("origin")
+
+    def lender(self, name: str) -> str | None:
+        """The other store that a table was taken over from, if any."""
+        return self._table(name).get("lender")
+
+    def read(self, name: str, tracked: bool = False, among: DataFrame | None = None) -> DataFrame:
         """All rows of a table. To a job, a declared table that nobody has written yet is empty.
 
-        ``day`` picks one day of a history or of the notifications. ``tracked`` adds to an entity the
-        response in which each row was ``last_seen``, which is null for a row that no crawl has written.
-        ``among`` picks the rows that agree with one of its own in all of its columns. If it is a
-        small written table, Spark broadcasts it, and the other rows are scanned but never shuffled.
+        ``tracked`` adds to an entity the response in which each row was ``last_seen``, which is null
+        for a row that no crawl has written. ``among`` picks the rows that agree with one of its own in
+        all of its columns. A few such keys prune the buckets and row groups of a compacted table. Many
+        are joined where the table is scanned, which for its bucketed column takes no shuffle of it.
         """
-        if not self.has(name) and not (self._source and name in schemas.TABLES and name not in schemas.LOGS):
-            raise FileNotFoundError(f"There is no table {name} in {(self._source or self).folder.uri}")
-        rows = _among(self._rows(self._tables().get(name, {}), self._schema(name, tracked), day, among), among)
-        return rows.where(F.to_date(schemas.DATED[name]) == day) if day else rows
+        if among is None:
+            return self._current(name, tracked)
+        is_near = self._pruning_filter(name, among)
+
+        def pick(scan: DataFrame) -> DataFrame:
+            near = scan if is_near is None else scan.where(is_near)
+            is_exact = is_near is not None and len(among.columns) == 1
+            return near if is_exact else lookup(near, among, among.columns, "left_semi")
+
+        return self._current(name, tracked, pick)
+
+    def candidates(self, name: str, keys: DataFrame) -> DataFrame:
+        """For a join on some keys: a table without whatever rows its layout can rule out by them."""
+        is_near = self._pruning_filter(name, keys)
+        return self.read(name) if is_near is None else self.read(name).where(is_near)
+
+    def during(self, name: str, start: datetime, end: datetime) -> DataFrame:
+        """The changes or notifications from one time to another, both included. Only those days' folders are read."""
+        rows = self._current(name, is_wanted_day=F.col("day").between(F.to_date(moment(start)), F.to_date(moment(end))))
+        return rows.where(F.col(self._layout(name).dated_by).between(moment(start), moment(end)))
 
     def live(self, name: str) -> DataFrame:
         """The rows of an entity that are not soft-deleted."""
         return live(self.read(name))
 
-    def exported(self, name: str) -> str | None:
-        """Where the exported table lies that everything written to this table builds on, if there is one."""
-        table = self._tables().get(name, {})
-        while "parts" in table:
-            table = table.get("under", {})
-        return table.get("base")
-
     def unseen(self, rows: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose key a table does not hold yet. Appending only these makes a rerun harmless."""
         if not self.has(name):
@@ -141,47 +169,22 @@ class Store:
         low, high = (rows.agg(end(key[-1])).scalar() for end in (F.min, F.max))
         return rows.join(self.read(name).select(*key).where(F.col(key[-1]).between(low, high)), list(key), "left_anti")
 
-    def writes(self, name: str) -> int:
-        """How often rows have been added to or changed in a table here."""
-        return _writes(self._own(name))
-
-    def written_after(self, name: str, writes: int) -> DataFrame | None:
-        """The rows of all but the first so many :meth:`writes`, or None. Rewrites in between make no difference."""
-        table, paths = self._own(name), []
-        while _writes(table) > writes:
-            paths = table["parts"][max(writes - table["earlier_parts"], 0) :] + paths
-            if table["earlier_parts"] <= writes:
-                break
-            table = self._commit_at(table["earlier_commit"])["tables"][name]
-        return self.spark.read.schema(self._schema(name)).parquet(*paths) if paths else None
-
     def last_written(self, name: str) -> DataFrame:
-        """The rows that were last added to or changed in a table, read back."""
-        return self.written_after(name, self.writes(name) - 1)
-
-    def unread(self, name: str, reader: str) -> DataFrame | None:
-        """The rows written since ``reader`` last asked, or None. They count as read from the next commit on."""
-        cursor = f"{reader} read {name} to"
-        read_to = self.mark(cursor)
-        self.set_mark(cursor, self.writes(name))
-        if read_to is None:
-            return self.read(name) if self.has(name) else None
-        return self.written_after(name, read_to)
+        """The rows that were last staged as added to or changed in a table, read back."""
+        return self.spark.read.schema(self._schema(name)).parquet(self._last_written[name])
 
     def highest_id(self, name: str) -> int:
-        """The highest id that an entity has or is referred to by, so that no new row adopts another's orphans."""
-        mark, ids = f"{name} ids", []
-        for table, column in [(name, "id"), *((t, column) for t, column, to in schemas.FOREIGN_KEYS if to == name)]:
-            reader, stamp = f"{mark} in {table}.{column}", self._stamp(self._linked.get(table, {}))
-            rows = self.unread(table, reader)
-            if self.mark(reader, stamp) != stamp:
-                rows = self.read(table)
-            self.set_mark(reader, stamp)
-            ids += [] if rows is None else [rows.select(F.col(column).alias("id"))]
-        if ids:
-            found = reduce(DataFrame.union, ids).agg(F.max("id")).first()[0]
-            self.set_mark(mark, max(self.mark(mark, 0), found or 0))
-        return self.mark(mark, 0)
+        """The end of the ids that jobs have given in a table. The next write to it has the block of ids above."""
+        return schemas.OWN_IDS[self._table(name).get("writes", 0)]
+
+    def imports(self, name: str) -> list[Any]:
+        """A mark that changes whenever an entity gets rows from elsewhere than the store's own jobs."""
+        in_place = [Folder(self.spark, folder).size() for folder in self.folders(name) if folder == self.origin(name)]
+        return [*in_place, *list(self._table(name).get("merges", {}))[-1:], self.mark(f"{name} received")]
+
+    def merge_receipt(self, name: str) -> list[int] | None:
+        """How many of the source's rows of an entity were new and how many known, unless it became the base."""
+        return self._table(name).get("merges", {}).get(Folder(self.spark, self._source.origin(name)).stamp())
 
     def mark(self, name: str, default: Any = None) -> Any:
         """A small value that a job keeps with its tables, such as how far it has come."""
@@ -200,131 +203,201 @@ class Store:
     ) -> None:
         """Write tables side by side. Only this object sees them until the next commit.
 
-        The rows of a ``change``, one per ``key``, are added or take the place of those with that key.
+        The rows of a ``change``, one per ``key``, are added or take the place of those with that
+        key. A table takes one change per run. Streams on a table see only what is appended to it.
         """
         ways = ((self._replace, replace), (self._add, append), (partial(self._add, key=key), change))
         side_by_side(self.spark, *(partial(way, *table) for way, tables in ways for table in (tables or {}).items()))
 
+    def continue_ids(self, other: "Store") -> None:
+        """Let the staged tables, which hold rows of another store, give no id that it has given."""
+        for name in self._staged:
+            self._update(name, writes=self._table(name)["writes"] + other._table(name).get("writes", 0))
+
     def compact(self, name: str) -> None:
-        """Stage a table as few files without superseded rows, by day if it is dated, unless it is so already."""
-        table = self._own(name)
-        if table["parts"] or name in schemas.DATED and not table["by_day"]:
-            rows = self.read(name, tracked=name in schemas.ENTITIES)
-            if name in schemas.DATED:
-                self._replace(name, rows, by_day=True)
-            else:
-                self._replace(name, rows.hint("rebalance"))
+        """Stage a table in its :mod:`layout <shelftide.sources.layouts>`, without superseded rows, unless it is so.
+
+        Of a table that lies in day folders already, only the days that have gained or lost a row are written.
+        """
+        table, layout = self._table(name), self._layout(name)
+        if not self.folders(name, "added", "changed") and (table.get("is_laid_out") or name not in schemas.ENTITIES):
+            return
+        stale, entry = self.folders(name, "base"), {"is_laid_out": True, "added": [], "changed": []}
+        if stale == [self.origin(name)]:
+            entry["merges"] = table.get("merges", {}) | {Folder(self.spark, *stale).stamp(): None}
+            # Streams go on reading the origin, unless none can have begun with it.
+            entry["origin"] = self._committed["tables"].get(name, {}).get("origin")
+        elif layout.dated_by and table.get("is_laid_out"):
+            stale = self._touched_days(name)
+        rows, path = self._current(name, name in schemas.ENTITIES, base=stale), self._new_path(name, "whole")
+        size = sum(Folder(self.spark, folder).size() for folder in stale + self.folders(name, "added", "changed"))
+        rows = rows if layout.bucketed_by else rows.drop(schemas.LAST_SEEN.name)
+        entry["buckets"] = layout.write(rows, path, max(ceil(size / file_bytes(self.spark)), 1))
+        days = [f"{path}/{day}" for day in sorted(Folder(self.spark, path).names()) if day.startswith("day=")]
+        kept = sorted(set(self.folders(name, "base")) - set(stale))
+        self._update(name, base=kept + days if layout.dated_by else [path], schema=self._schema(name).json(), **entry)
 
     def commit(self, replace: Tables | None = None, append: Tables | None = None, change: Tables | None = None) -> None:
         """Stage the given tables, then make everything staged visible in one step."""
         self.stage(replace, append, change)
-        for _ in range(_COMMIT_ATTEMPTS):
-            version, latest = self._latest_commit()
-            for name in self._staged:
-                if latest["tables"].get(name) != self._committed["tables"].get(name):
+        opened = self._committed["tables"] | self._borrowed
+
+        def next_listing(latest: runs.Listing) -> runs.Listing:
+            moved = {name: table for name, table in latest["tables"].items() if table != self._listed(name)}
+            for name in self._staged.keys() & moved.keys():
+                if moved[name] != opened.get(name):
                     raise CommitConflict(f"Another job changed {name} in {self.folder.uri}")
-            merged = {
-                "tables": latest["tables"] | self._staged,
-                "linked": latest["linked"] | self._linked,
-                "marks": latest["marks"] | self._marks,
-            }
-            if self.folder.publish_text(_commit_file(version + 1), json.dumps(merged, indent=1)):
-                self._version, self._committed, self._staged, self._marks = version + 1, merged, {}, {}
-                return
-        raise CommitConflict(f"Other jobs kept committing to {self.folder.uri}")
-
-    def _latest_commit(self) -> tuple[int, dict[str, Any]]:
-        # Versions have no gaps, so growing and then shrinking steps find the last without listing them all.
-        version, step = 0, 1
-        while step:
-            found = self.folder.has(_commit_file(version + step))
-            version, step = (version + step, 2 * step) if found else (version, step // 2)
-        return version, self._commit_at(version)
-
-    def _commit_at(self, version: int) -> dict[str, Any]:
-        if not version:
-            return {"tables": {}, "linked": {}, "marks": {}}
-        return json.loads(self.folder.read_text(_commit_file(version)))
+            return {"tables": opened | moved | self._staged, "marks": latest["marks"] | self._marks}
 
-    def _exported(self) -> dict[str, _Table]:
-        files = {f"{name}.parquet": name for name in schemas.TABLES}
-        return {files[file]: {"base": self.folder.path(file)} for file in self.folder.names() if file in files}
+        self.run, self._committed = runs.commit_draft(self.folder, self._draft, next_listing)
+        self._staged, self._borrowed, self._last_written, self._marks = {}, {}, {}, {}
+        self._draft = runs.new_draft(self.spark, self.folder)
 
-    def _own(self, name: str) -> _Table:
-        return self._staged.get(name) or self._committed["tables"].get(name, {})
+    def _listed(self, name: str) -> _Table | None:
+        return self._committed["tables"].get(name)
 
     def _tables(self) -> dict[str, _Table]:
-        own = self._committed["tables"] | self._staged
-        return self._linked | {name: table | {"under": self._linked.get(name, {})} for name, table in own.items()}
+        return self._committed["tables"] | self._borrowed | self._staged
+
+    def _table(self, name: str) -> _Table:
+        return self._tables().get(name, {})
 
     def _schema(self, name: str, tracked: bool = False) -> StructType:
-        schema = schemas.TABLES.get(name) or StructType.fromJson(json.loads(self._tables()[name]["schema"]))
+        schema = schemas.TABLES.get(name) or StructType.fromJson(json.loads(self._table(name)["schema"]))
         return StructType([*schema, schemas.LAST_SEEN]) if tracked else schema
 
-    def _stamp(self, table: _Table) -> str:
-        """Something that changes whenever a source's table moves or grows."""
-        if "parts" in table:
-            return f"{table.get('base')} {table['parts'][-1:]} {self._stamp(table['under'])}"
-        return f"{table['base']} {Folder(self.spark, table['base']).size()}" if table else ""
-
-    def _rows(self, table: _Table, schema: StructType, day: date | None, among: DataFrame | None) -> DataFrame:
-        scan, under, changes = self.spark.read.schema(schema).parquet, table.get("under"), table.get("changes", [])
-        layers = []
-        if "base" in table:
-            base = scan(table["base"])
-            if table.get("by_day"):
-                base = (base.where(F.col("day") == day) if day and "day" in base.columns else base).drop("day")
-            # What the source has gained since it was copied is taken in.
-            has_grown = "absorbed" in table and table["absorbed"] != self._stamp(under)
-            layers.append(overlaid(self._rows(under, schema, day, among), base) if has_grown else base)
-        elif under:
-            layers.append(self._rows(under, schema, day, among))
-        if added := [path for path in table.get("parts", []) if path not in changes]:
-            layers.append(scan(*added))
-        if not changes:
-            return reduce(DataFrame.union, layers) if layers else no_rows(self.spark, schema)
-        changed = scan(*changes) if len(changes) == 1 else self._newest(changes, schema, table["key"])
-        return overlaid(_among(reduce(DataFrame.union, layers), among), changed, table["key"]) if layers else changed
-
-    def _newest(self, changes: list[str], schema: StructType, key: list[str]) -> DataFrame:
-        revisions = self.spark.read.schema(StructType([*schema]).add("_revision", "integer")).parquet(*changes)
-        newest = F.max_by(F.struct(*(name for name in schema.names if name not in key)), "_revision").alias("_newest")
-        return revisions.groupBy(*key).agg(newest).select(*key, "_newest.*").select(schema.names)
+    def _layout(self, name: str) -> Layout:
+        return layout_of(name, self._schema(name).names, self._table(name).get("key", ()))
 
-    def _add(self, name: str, rows: DataFrame, key: Sequence[str] | None = None) -> None:
-        table = {"parts": [], "changes": [], "earlier_parts": 0} | self._own(name)
-        rows, path = self._conformed(name, rows), self._new_path(name)
-        (rows.withColumn("_revision", F.lit(_writes(table))) if key else rows).write.parquet(path)
-        if key:
-            table |= {"changes": [*table["changes"], path], "key": list(key)}
-        self._staged[name] = table | {"parts": [*table["parts"], path], "schema": rows.schema.json()}
-
-    def _replace(self, name: str, rows: DataFrame, by_day: bool = False) -> None:
-        rows, path = self._conformed(name, rows), self._new_path(name)
-        table = {"base": path, "by_day": by_day, "parts": [], "changes": [], "schema": rows.schema.json()}
-        table |= {"earlier_parts": _writes(self._committed["tables"].get(name, {})), "earlier_commit": self._version}
-        if name in schemas.ENTITIES and name in self._linked:
-            table["absorbed"] = self._stamp(self._linked[name])
-        if by_day:
-            rows = rows.withColumn("day", F.to_date(schemas.DATED[name])).hint("rebalance", "day")
-        rows.write.parquet(path, partitionBy="day" if by_day else None)
-        self._staged[name] = table
-
-    def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
-        is_tracked = name in schemas.ENTITIES and schemas.LAST_SEEN.name in rows.columns
-        return schemas.conform(rows, self._schema(name, is_tracked)) if name in schemas.TABLES else rows
+    def _current(
+        self,
+        name: str,
+        tracked: bool = False,
+        pick: Callable[[DataFrame], DataFrame] = lambda scan: scan,
+        is_wanted_day: Column | None = None,
+        base: list[str] | None = None,
+    ) -> DataFrame:
+        """What ``pick`` leaves of each scan of a table, without the rows whose key a later run has changed."""
+        if not self.has(name) and not (self._source and name in schemas.TABLES and name not in schemas.LOGS):
+            raise FileNotFoundError(f"There is no table {name} in {(self._source or self).folder.uri}")
+        table, schema, scans = self._table(name), self._schema(name, tracked), []
+        base, plain = table.get("base", []) if base is None else base, self.spark.read.schema(schema).parquet
+        if base and table.get("buckets"):
+            scans.append(self._layout(name).read_buckets(self.spark, *base, schema, table["buckets"]))
+        elif base and table.get("is_laid_out") and self._layout(name).dated_by:
+            days = runs.partitioned_scan(self.spark, base, StructType([*schema]).add("day", "date"))
+            scans.append((days if is_wanted_day is None else days.where(is_wanted_day)).selectExpr(*schema.names))
+        elif base:
+            scans.append(plain(*base))
+        scans = [*map(pick, scans), *([pick(plain(*table["added"]))] if table.get("added") else [])]
+        if table.get("changed"):
+            changes = runs.partitioned_scan(self.spark, table["changed"], schema).drop("table", "part")
+            versions = union_all([*(scan.withColumn("run", F.lit(0)) for scan in scans), pick(changes)])
+            is_alone = not scans and len(table["changed"]) == 1
+            scans = [versions if is_alone else _without_superseded(versions, changes, table["key"])]
+        if not scans:
+            return no_rows(self.spark, schema)
+        return union_all(scans).selectExpr(*(f"`{column}`" for column in schema.names))
+
+    def _pruning_filter(self, name: str, keys: DataFrame) -> Column | None:
+        """A filter by the keys' own values, which reaches the files, if they are few and the layout can use it."""
+        if not self._table(name).get("is_laid_out"):
+            return None
+        few = keys.distinct().take(lookup_keys(self.spark) + 1)
+        if len(few) > lookup_keys(self.spark):
+            return None
+        return reduce(and_, (F.col(column).isin(*{row[column] for row in few} - {None}) for column in keys.columns))
+
+    def _touched_days(self, name: str) -> list[str]:
+        """The day folders in which a row has been added or changed, or from which a change has moved one."""
+        schema, base, key = self._schema(name), self.folders(name, "base"), self._table(name).get("key")
+        scan = self.spark.read.schema(schema).parquet
+        dated = scan(*self.folders(name, "added", "changed"))
+        if base and (changed := self.folders(name, "changed")):
+            dated = dated.unionByName(scan(*base).join(scan(*changed), key, "left_semi"))
+        day = F.coalesce(F.to_date(self._layout(name).dated_by).cast("string"), F.lit(_NULL_DAY))
+        days = {day for (day,) in dated.select(day).distinct().collect()}
+        return [folder for folder in base if folder.rpartition("/day=")[2] in days]
 
-    def _new_path(self, name: str) -> str:
-        return self.folder.path(f"{name}/{uuid4().hex}")
+    def _add(self, name: str, rows: DataFrame, key: Sequence[str] | None = None) -> None:
+        rows, kind = self._conformed(name, rows), "changed" if key else "added"
+        path = self._draft.path(f"table={name}/part=changed") if key else self._new_path(name, kind)
+        rows.write.parquet(path)
+        with self._lock:
+            self._last_written[name] = path
+            self._count_write(name, rows, **{kind: [*self.folders(name, kind), path]}, **{"key": [*key]} if key else {})
 
+    def _replace(self, name: str, rows: DataFrame) -> None:
+        rows, path = self._conformed(name, rows), self._new_path(name, "whole")
+        rows.write.parquet(path)
+        self._count_write(name, rows, base=[path], is_laid_out=False, buckets=0, added=[], changed=[])
 
-def _among(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-    return rows if keys is None else rows.join(keys, keys.columns, "left_semi").select(rows.columns)
+    def _count_write(self, name: str, rows: DataFrame, **entry: Any) -> None:
+        self._update(name, writes=self._table(name).get("writes", 0) + 1, schema=rows.schema.json(), **entry)
 
+    def _update(self, name: str, **entry: Any) -> None:
+        self._staged[name] = self._table(name) | entry | {"is_own": True}
 
-def _writes(table: _Table) -> int:
-    return table.get("earlier_parts", 0) + len(table.get("parts", []))
+    def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
+        is_tracked = name in schemas.ENTITIES and schemas.LAST_SEEN.name in rows.columns
+        return schemas.conform(rows, self._schema(name, is_tracked)) if name in schemas.TABLES else rows
 
+    def _new_path(self, name: str, kind: str) -> str:
+        return self._draft.path(f"table={name}/part={kind}-{uuid4().hex}")
 
-def _commit_file(version: int) -> str:
-    return f"_commits/{version:010d}/commit.json"
+    def _exported(self) -> dict[str, _Table]:
+        files = set() if self.run else set(self.folder.names())
+        paths = {name: self.folder.path(f"{name}.parquet") for name in schemas.TABLES if f"{name}.parquet" in files}
+        return {name: {"base": [path], "origin": path} for name, path in paths.items()}
+
+    def _lent_by_source(self) -> dict[str, _Table]:
+        """The source's logs, the tables that the store lacks, and those of another store that only that one writes."""
+        source, lent = self._source, {}
+        for name, table in source._tables().items() if source and source.folder.uri != self.folder.uri else ():
+            own = self._listed(name)
+            if not own or name in schemas.LOGS or own.get("lender") == source.folder.uri and not own["is_own"]:
+                lent[name] = table | {"is_own": False}
+                if source.run:
+                    lent[name] |= {"lender": source.folder.uri, "lent_at": table.get("writes", 0)}
+                elif name not in schemas.LOGS:
+                    lent[name]["origin_bytes"] = Folder(self.spark, table["origin"]).size()
+        return lent
+
+    def _is_later(self, name: str) -> bool:
+        """Whether the source's table is an exported one that the store has yet to take in."""
+        own, theirs = self._table(name), self._source._table(name)
+        if name in self._borrowed or self._source.folder.uri == self.folder.uri:
+            return False
+        if "schema" in theirs:
+            if (own.get("lender"), own.get("lent_at")) != (self._source.folder.uri, theirs.get("writes", 0)):
+                raise ValueError(f"Both {self._source.folder.uri} and {self.folder.uri} have written {name}.")
+            return False
+        exported = Folder(self.spark, theirs["origin"])
+        if own.get("base") != [exported.uri]:
+            return exported.stamp() not in own.get("merges", {})
+        if exported.size() < own.get("origin_bytes", 0):
+            raise ValueError(f"{exported.uri} has lost files that the store reads. Put a later export in a new folder.")
+        return False
+
+    def _merge(self, name: str) -> None:
+        """Stage the rows of the source's entity that the store lacks, or has in an older version."""
+        exported, place = self._source.read(name), Folder(self.spark, self._source.origin(name))
+        if exported.isEmpty():
+            return
+        stamp, has_grown = place.stamp(), place.uri == self.origin(name)
+        exports.check_keys({name: exported}, ["id"])
+        stored = self.read(name, among=exported.select("id"))
+        compared = materialize(exports.compare_versions(stored, exported, wins_ties=not has_grown))
+        # Streams read the origin themselves, so what that has gained must not reach them as added.
+        is_added = F.lit(False) if has_grown else ~F.col("is_known")
+        ways = {"append": is_added, "change": F.col("is_news") & ~is_added}
+        *sizes, new, known = compared.agg(*map(F.count_if, (*ways.values(), ~F.col("is_known"), "is_known"))).first()
+        self.stage(**{way: {name: compared.where(rule)} for (way, rule), size in zip(ways.items(), sizes) if size})
+        merges = [*self._table(name).get("merges", {}).items(), (stamp, [new, known])]
+        self._update(name, merges=dict(merges[-_REMEMBERED_EXPORTS:]), schema=exported.schema.json())
+
+
+def _without_superseded(versions: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    later = changes.selectExpr(*(f"{column} AS later_{column}" for column in (*key, "run")))
+    has_key = " AND ".join(f"{column} = later_{column}" for column in key)
+    return versions.join(later, F.expr(f"{has_key} AND run < later_run"), "left_anti")

@@ -1,16 +1,18 @@
 """Messages between the services: keyed JSON records on three topics.
 
 Jobs never talk to a broker while they work. They append outgoing records to a store table named
-after the topic, in the same commit as the change that the records announce, and a relay sends
-them on. So no change goes unannounced and no announcement lacks its change.
+after the topic, in the same commit as the change that the records announce, and a streaming
+query publishes them from there. So no change goes unannounced and no announcement lacks its change.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelftide.functions import json
-from shelftide.sources.schemas import LOGS, PAYLOADS
-from shelftide.sources.store import Store
+from shelftide.operators.merge import with_new_ids
+from shelftide.sources.schemas import PAYLOADS
+from shelftide.sources.store import Store, Tables
 
 MESSAGE_ID = ("topic", "msg_offset")
 
@@ -24,9 +26,9 @@ def refusal(decodes: Column) -> Column:
     )
 
 
-def decode_messages(messages: DataFrame, topic: str) -> DataFrame:
+def decode_messages(messages: DataFrame, topic: str, payload: StructType | None = None) -> DataFrame:
     """The messages of one topic with their payload's fields as columns and the ``reason`` to refuse them, if any."""
-    decoded = json.decode(messages.where(F.col("topic") == topic), "payload", PAYLOADS[topic])
+    decoded = json.decode(messages.where(F.col("topic") == topic), "payload", payload or PAYLOADS[topic])
     return decoded.withColumn("reason", refusal(F.col("decodes"))).drop("decodes")
 
 
@@ -41,7 +43,15 @@ def newly_refused(store: Store, table: str, decoded: DataFrame) -> DataFrame:
     return store.unseen(refused.dropDuplicates(list(MESSAGE_ID)), table, MESSAGE_ID)
 
 
-def to_records(rows: DataFrame, topic: str, key: Column, payload: Column, published_at: Column) -> DataFrame:
-    """Outgoing records. They look like messages but have no offset, which only a broker can give."""
-    names = [name for name in LOGS["topic_messages"].names if name != "msg_offset"]
-    return rows.select(F.lit(topic), key, payload, published_at).toDF(*names)
+def to_records(
+    rows: DataFrame, topic: str, key: Column, payload: Column, published_at: Column, *also: str | Column
+) -> DataFrame:
+    """Outgoing records. They look like messages, but get their offset only when they are :func:`queued`."""
+    envelope = {"topic": F.lit(topic), "msg_key": key, "payload": payload, "published_at": published_at}
+    return rows.select(*(column.alias(name) for name, column in envelope.items()), *also)
+
+
+def queued(store: Store, topic: str, records: DataFrame) -> Tables:
+    """What to append to queue records for a topic. A record's offset is its id in that table."""
+    numbered = with_new_ids(records, store.highest_id(topic), records.columns)
+    return {topic: numbered.withColumnRenamed("id", "msg_offset")}

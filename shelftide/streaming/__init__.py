@@ -1,34 +1,36 @@
 """Structured Streaming jobs.
 
 Each takes ``(spark, source, target, feed)``, handles what has arrived since its last run (or keeps
-running, if the feed says so) and returns the table it keeps. Results that need no order use
-Spark's streaming aggregation. Those that do run the batch operators on each micro-batch, with
-their state in store tables, so a hot key is split in a stream exactly as it is in a batch.
+running, if the feed says so) and returns the table it keeps. Offsets, redeliveries, windows and
+keyed state are Spark's. What depends on the order within a micro-batch is left to the batch
+operators, so a hot key is split in a stream exactly as it is in a batch.
 """
 
-from shelftide.streaming.alerts import (
-    notification_ingest_job,
-    price_drop_alert_job,
-    stream_custom_alerts,
-    stream_drop_cooldown,
-)
-from shelftide.streaming.chain import personal_notification_job
+from shelftide.streaming.alerts import price_drop_alert_job, stream_custom_alerts, stream_drop_cooldown
+from shelftide.streaming.chain import crawl_to_notification, personal_notification_job, stream_product_updates
 from shelftide.streaming.changes import stream_unannounced_changes, stream_variant_changes
+from shelftide.streaming.closing import stream_day_closing
 from shelftide.streaming.exchange import database_and_broker_exchange
-from shelftide.streaming.messages import stream_current_priorities, stream_dead_letters
+from shelftide.streaming.messages import stream_current_priorities, stream_dead_letters, stream_intake_report
+from shelftide.streaming.notifications import notification_ingest_job, notification_service_job
 from shelftide.streaming.trends import stream_anomaly_windows, stream_daily_trends
 
 __all__ = [
+    "crawl_to_notification",
     "database_and_broker_exchange",
     "notification_ingest_job",
+    "notification_service_job",
     "personal_notification_job",
     "price_drop_alert_job",
     "stream_anomaly_windows",
     "stream_current_priorities",
     "stream_custom_alerts",
     "stream_daily_trends",
+    "stream_day_closing",
     "stream_dead_letters",
     "stream_drop_cooldown",
+    "stream_intake_report",
+    "stream_product_updates",
     "stream_unannounced_changes",
     "stream_variant_changes",
 ]

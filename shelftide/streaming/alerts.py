@@ -1,25 +1,34 @@
-"""Streams from price drops to alerts, and from alerts to notifications."""
+"""Streams from price drops to alerts."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftide.functions.measures import is_drop
+from shelftide.functions.measures import is_drop, is_true
 from shelftide.functions.text import alert_key
 from shelftide.operators.alert_book import PAIR
 from shelftide.operators.catalog import live_products, named_products
 from shelftide.operators.cooldown import admitted_times
 from shelftide.operators.drop_alerts import alert_records, announced_updates, cooldown, live_drops, to_followers
-from shelftide.operators.inbox import price_drop_notifications
-from shelftide.operators.merge import with_new_ids
-from shelftide.plans.alerts.firing import fire_default_alerts, fire_personal_alerts, remember_firings, with_last_firing
+from shelftide.operators.joins import lookup, union_all
+from shelftide.plans.alerts.firing import (
+    favorites_of,
+    fire_default_alerts,
+    fire_personal_alerts,
+    products_among,
+    remember_firings,
+    with_last_firing,
+)
 from shelftide.plans.alerts.subscriptions import alert_lifetimes, new_requests, stage_requests
-from shelftide.sources.arrivals import on_time
+from shelftide.sources.arrivals import on_time, stage_late
 from shelftide.sources.keyed import KeyedTable
 from shelftide.sources.schemas import ALERTS_TOPIC, UPDATES_TOPIC
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store
-from shelftide.sources.topics import decode_messages, newly_refused
-from shelftide.streaming.runner import Feed, Stream
+from shelftide.sources.topics import newly_refused, queued
+from shelftide.streaming.runner import Feed, Stream, run_queries
+from shelftide.streaming.state import cooldown_verdicts
 
 UPDATE_ALERTS = "update_alerts"
 UPDATE_COOLDOWNS = KeyedTable("update_alert_cooldowns", ["product_id"])
@@ -28,12 +37,15 @@ REFUSED_UPDATES = "refused_update_messages"
 CUSTOM_ALERTS = "custom_alerts"
 CUSTOM_COOLDOWNS = KeyedTable("custom_alert_cooldowns", PAIR)
 
+LIVE_DROPS = "live_drops"
 DROP_ALERTS = "drop_alerts"
-DROP_COOLDOWNS = KeyedTable("drop_alert_cooldowns", ["product_id"])
+# The cooldowns of the few products that drop too often for the stream's state.
+CROWDED_COOLDOWNS = KeyedTable("crowded_drop_cooldowns", ["product_id"])
 
-# The message (msg_offset) that each notification (id) stems from. It also keeps one from being stored twice.
-NOTIFIED_OFFSETS = "notified_offsets"
-REFUSED_ALERTS = "refused_alert_messages"
+_DROP = (
+    "product_id long, at timestamp_ntz, history_id long, variant_id long, "
+    "previous_price double, new_price double, discount_percent double"
+)
 
 
 def price_drop_alert_job(spark: SparkSession, source: str, target: str | None = None, feed: Feed = Feed()) -> DataFrame:
@@ -44,8 +56,7 @@ def price_drop_alert_job(spark: SparkSession, source: str, target: str | None =
     Returns all alerts so far; they are also queued as records for the topic.
     """
     stream = Stream(Store.for_job(spark, source, target), UPDATE_ALERTS, feed, ordered_by=F.col("published_at"))
-    updates = decode_messages(stream.messages(UPDATES_TOPIC), UPDATES_TOPIC)
-    return stream.run(updates, _alert_on_updates).read(UPDATE_ALERTS)
+    return stream.run(stream.decoded(UPDATES_TOPIC), _alert_on_updates).read(UPDATE_ALERTS)
 
 
 def stream_custom_alerts(spark: SparkSession, source: str, target: str | None = None, feed: Feed = Feed()) -> DataFrame:
@@ -54,64 +65,57 @@ def stream_custom_alerts(spark: SparkSession, source: str, target: str | None =
     Each batch first applies the logged requests that are new. Cooldowns are kept per user and product.
     """
     stream = Stream(Store.for_job(spark, source, target), CUSTOM_ALERTS, feed, ordered_by=F.col("published_at"))
-    updates = decode_messages(stream.messages(UPDATES_TOPIC), UPDATES_TOPIC)
-    return stream.run(updates, _alert_by_own_thresholds).read(CUSTOM_ALERTS)
+    return stream.run(stream.decoded(UPDATES_TOPIC), _alert_by_own_thresholds).read(CUSTOM_ALERTS)
 
 
-def stream_drop_cooldown(spark: SparkSession, source: str, target: str | None = None, feed: Feed = Feed()) -> DataFrame:
+def stream_drop_cooldown(
+    spark: SparkSession, source: str, target: str | None = None, feed: Feed = Feed(), max_lateness_hours: int = 7 * 24
+) -> DataFrame:
     """Alert followers straight from the price history: no drop twice, and no product twice within 24 hours.
 
-    Unlike :func:`price_drop_alert_job` this does not depend on updates being announced.
+    Unlike :func:`price_drop_alert_job` this does not depend on updates being announced. Cooldowns
+    are state of the stream and expire by event time. A drop is recorded as late, and alerts nobody,
+    if an earlier micro-batch had a newer drop of its product, or any that is ``max_lateness_hours`` newer.
     """
-    stream = Stream(Store.for_job(spark, source, target), DROP_ALERTS, feed, ordered_by=F.col("created_at"))
-    return stream.run(stream.table("price_histories").where(is_drop()), _alert_on_drops).read(DROP_ALERTS)
-
-
-def notification_ingest_job(
-    spark: SparkSession, source: str, target: str | None = None, feed: Feed = Feed()
-) -> DataFrame:
-    """Word each alert message and store it as an unread notification. Returns all that were stored this way."""
-    stream = Stream(Store.for_job(spark, source, target), NOTIFIED_OFFSETS, feed)
-    store = stream.run(decode_messages(stream.messages(ALERTS_TOPIC), ALERTS_TOPIC), _store_notifications)
-    return (
-        store.read(NOTIFIED_OFFSETS)
-        .join(store.read("notifications"), "id")
-        .select("msg_offset", "user_id", "product_id", "message", "is_read", "delivered_at")
+    store = Store.for_job(spark, source, target)
+    finder = Stream(store, LIVE_DROPS, feed, ordered_by=F.col("created_at"))
+    alerter = Stream(store, DROP_ALERTS, replace(feed, batch_limit=None))
+    drops = alerter.table(LIVE_DROPS, _DROP)
+    verdicts = cooldown_verdicts(drops, max_lateness_hours).select(F.struct("*").alias("verdict"))
+    run_queries(
+        feed,
+        finder.into_store(finder.table("price_histories").where(is_drop()), _stage_live_drops),
+        alerter.into_store(union_all([drops, verdicts]), _alert_on_drops),
     )
+    return store.reopen().read(DROP_ALERTS)
 
 
 def _alert_on_updates(store: Store, messages: DataFrame) -> None:
-    products = _products_among(store, messages.select("external_id"))
+    products = products_among(store, messages.select("external_id"))
     updates = _updates_on_time(store, UPDATE_ALERTS, messages, products)
     alerts = _alerts_about(store, fire_default_alerts(store, UPDATE_COOLDOWNS, updates), products)
     log = alerts.selectExpr(
         "update_id AS msg_offset", "history_id", "user_id", "product_id", "variant_id", "previous_price", "new_price",
         "discount_percent", "product_name", "product_url", "record_key", "at AS published_at",
     )
-    refused = _refused_updates(store, messages, products)
-    store.stage(append={UPDATE_ALERTS: log, ALERTS_TOPIC: alert_records(alerts, "at"), REFUSED_UPDATES: refused})
+    records = queued(store, ALERTS_TOPIC, alert_records(alerts, "at"))
+    store.stage(append={UPDATE_ALERTS: log, REFUSED_UPDATES: _refused_updates(store, messages, products), **records})
 
 
 def _alert_by_own_thresholds(store: Store, messages: DataFrame) -> None:
     requests = materialize(new_requests(store, store.read("api_requests")))
     if not requests.isEmpty():
         stage_requests(store, requests)
-    products = _products_among(store, messages.select("external_id"))
+    products = products_among(store, messages.select("external_id"))
     updates = _updates_on_time(store, CUSTOM_ALERTS, messages, products)
-    fired = fire_personal_alerts(store, CUSTOM_COOLDOWNS, updates, alert_lifetimes(store))
+    lifetimes = alert_lifetimes(store, among=products.selectExpr("id AS product_id"))
+    fired = fire_personal_alerts(store, CUSTOM_COOLDOWNS, updates, lifetimes)
     log = fired.selectExpr(
         "update_id AS msg_offset", "user_id", "history_id", "product_id",
         "threshold", "discount_percent", "at AS published_at",
     )
-    records = alert_records(fired.join(named_products(products), "product_id"), "at")
-    refused = _refused_updates(store, messages, products)
-    store.stage(append={CUSTOM_ALERTS: log, ALERTS_TOPIC: records, REFUSED_UPDATES: refused})
-
-
-def _products_among(store: Store, keys: DataFrame) -> DataFrame:
-    """A batch's few products, looked up once, so that no later join shuffles the catalog."""
-    products = store.read("products", among=keys.distinct())
-    return materialize(products.select("id", "external_id", "name", "url", "deleted_at"))
+    records = queued(store, ALERTS_TOPIC, alert_records(fired.join(named_products(products), "product_id"), "at"))
+    store.stage(append={CUSTOM_ALERTS: log, REFUSED_UPDATES: _refused_updates(store, messages, products), **records})
 
 
 def _updates_on_time(store: Store, job: str, messages: DataFrame, products: DataFrame) -> DataFrame:
@@ -125,42 +129,41 @@ def _refused_updates(store: Store, messages: DataFrame, products: DataFrame) ->
     return newly_refused(store, REFUSED_UPDATES, resolved.withColumn("reason", reason))
 
 
-def _alert_on_drops(store: Store, history: DataFrame) -> None:
-    products = _products_among(store, history.selectExpr("product_id AS id"))
+def _stage_live_drops(store: Store, history: DataFrame) -> None:
+    products = store.read("products", among=history.selectExpr("product_id AS id").distinct())
     variants = store.read("variants", among=history.selectExpr("variant_id AS id").distinct())
-    drops = live_drops(history, products, variants)
-    drops = on_time(store, f"{DROP_ALERTS}_changes", drops, ["product_id"], "history_id")
-    drops = materialize(with_last_firing(store, DROP_COOLDOWNS, drops))
-    admitted = admitted_times(drops.where("is_rested"), ["product_id"], cooldown())
+    store.stage(append={LIVE_DROPS: live_drops(history, products, variants)})
+
+
+def _alert_on_drops(store: Store, batch: DataFrame) -> None:
+    verdicts = batch.where("verdict IS NOT NULL").select("verdict.product_id", "verdict")
+    drops = lookup(batch.where("verdict IS NULL").drop("verdict"), verdicts, "product_id")
+    is_late = F.expr("verdict IS NULL OR (at < verdict.on_time_from) IS TRUE")
+    stage_late(store, f"{DROP_ALERTS}_changes", drops.where(is_late).drop("verdict"))
+
+    timely, is_crowded = drops.where(~is_late), F.isnull("verdict.admitted")
     # The drops of one moment fire together, even if a micro-batch ends among them.
-    continued = drops.where("at = fired_at")
-    fired = materialize(drops.join(admitted, ["product_id", "at"], "left_semi").unionByName(continued))
-    remember_firings(store, DROP_COOLDOWNS, fired)
-    alerts = _alerts_about(store, fired, products)
-    store.stage(
-        append={
-            DROP_ALERTS: alerts.select(
-                "history_id", "user_id", "product_id", "variant_id", "discount_percent", "record_key",
-                F.col("at").alias("alerted_at"),
-            ),
-            ALERTS_TOPIC: alert_records(alerts, "at"),
-        }
+    fired = timely.where(~is_crowded).where("array_contains(verdict.admitted, at) OR at = verdict.fired_at")
+    if not verdicts.where(is_crowded).isEmpty():
+        fired = fired.unionByName(_fired_in_crowds(store, timely.where(is_crowded)))
+    fired = materialize(fired.drop("verdict"))
+    alerts = _alerts_about(store, fired, products_among(store, fired.selectExpr("product_id AS id")))
+    log = alerts.selectExpr(
+        "history_id", "user_id", "product_id", "variant_id", "discount_percent", "record_key", "at AS alerted_at"
     )
+    store.stage(append={DROP_ALERTS: log, **queued(store, ALERTS_TOPIC, alert_records(alerts, "at"))})
+
+
+def _fired_in_crowds(store: Store, drops: DataFrame) -> DataFrame:
+    known = with_last_firing(store, CROWDED_COOLDOWNS, drops)
+    known = materialize(known.withColumn("fired_at", F.greatest("fired_at", "verdict.fired_at")))
+    rested = known.where(~is_true(F.col("at") <= F.col("fired_at") + cooldown()))
+    admitted = known.join(admitted_times(rested, ["product_id"], cooldown()), ["product_id", "at"], "left_semi")
+    fired = materialize(admitted.unionByName(known.where("at = fired_at")).select(drops.columns))
+    remember_firings(store, CROWDED_COOLDOWNS, fired)
+    return fired
 
 
 def _alerts_about(store: Store, drops: DataFrame, products: DataFrame) -> DataFrame:
     named = drops.join(named_products(products), "product_id", "left")
-    return to_followers(named, store.read("user_favorites")).withColumn("record_key", alert_key())
-
-
-def _store_notifications(store: Store, messages: DataFrame) -> None:
-    alerts = messages.where("reason IS NULL").dropDuplicates(["msg_offset"])
-    alerts = store.unseen(alerts, NOTIFIED_OFFSETS, ["msg_offset"])
-    numbered = with_new_ids(alerts, store.highest_id("notifications"), ["msg_offset"])
-    store.stage(
-        append={
-            "notifications": price_drop_notifications(numbered, "published_at"),
-            NOTIFIED_OFFSETS: numbered.select("id", "msg_offset"),
-            REFUSED_ALERTS: newly_refused(store, REFUSED_ALERTS, messages),
-        }
-    )
+    return to_followers(named, favorites_of(store, drops)).withColumn("record_key", alert_key())

@@ -1,25 +1,88 @@
-"""The crawler, the analyzer and the notifier as one stream, each stage reading what the one before has committed."""
+"""The crawler, the analyzer and the notifier as a chain of streams that know each other only by their records.
 
-from pyspark.sql import DataFrame, SparkSession
+::
+
+    responses -> crawler -> topics/product-updates -> analyzer -> topics/user-notifications -> notifier
+
+A stage commits its records together with its tables. A publisher appends them to the topic's folder
+with Spark's file sink, and the next stage streams that folder by the sink's log. Each of these
+queries has its own checkpoint, so a stop at any point loses and repeats nothing.
+"""
+
+from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
+from functools import partial
+from threading import Lock
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from shelftide.monitoring import counted
 from shelftide.operators.alert_book import PAIR
+from shelftide.operators.catalog import live_products
+from shelftide.operators.drop_alerts import alert_records, to_followers
+from shelftide.operators.inbox import price_drop_notifications
 from shelftide.operators.joins import union_all
-from shelftide.plans.alerts.end_to_end import DOCUMENT_ORDER, notified, notify, raise_alerts
-from shelftide.plans.alerts.firing import fire_personal_alerts
+from shelftide.operators.merge import with_new_ids
+from shelftide.plans.alerts.firing import favorites_of, fire_default_alerts, fire_personal_alerts, products_among
 from shelftide.plans.alerts.subscriptions import ALERT_ROUTES, alert_lifetimes, new_requests, stage_requests
 from shelftide.plans.crawl.ingest import ingest
-from shelftide.sources.arrivals import OVERTAKEN, late_table
+from shelftide.sources.arrivals import late_table, on_time, stage_late
 from shelftide.sources.keyed import KeyedTable
+from shelftide.sources.schemas import ALERTS_TOPIC, PAYLOADS, RECORD, UPDATES_TOPIC
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store
-from shelftide.streaming.runner import Feed, Stream
+from shelftide.sources.topics import decode_messages, newly_refused, queued
+from shelftide.streaming.exchange import publisher
+from shelftide.streaming.runner import Feed, Query, Stream, run_queries
+
+# Given a store and updates that are on time, stages the cooldowns and returns one row per user and drop.
+Fire = Callable[[Store, DataFrame], DataFrame]
 
+# The store's subfolder that holds a folder per topic.
+TOPICS = "topics"
+
+CRAWL_ALERTS = "crawl_alerts"
+CRAWL_COOLDOWNS = KeyedTable("crawl_alert_cooldowns", ["product_id"])
 PERSONAL_ALERTS = "personal_alerts"
 PERSONAL_COOLDOWNS = KeyedTable("personal_alert_cooldowns", PAIR)
 LATE_REQUESTS = late_table("alert_requests")
 
-_CLOCK = f"{PERSONAL_ALERTS} clock"
+# A document sees the whole imported history, and of the crawled changes those up to its own.
+_DOCUMENT_ORDER = ("is_crawled", "at", "fetch_id")
+# The payloads as the chain writes them. Other readers of the topics ignore the further fields.
+_UPDATE = StructType([*PAYLOADS[UPDATES_TOPIC]]).add("name", "string").add("is_active", "boolean")
+_ALERT = StructType([*PAYLOADS[ALERTS_TOPIC]]).add("recency", "integer").add("threshold", "double")
+
+
+def stream_product_updates(
+    spark: SparkSession, source: str, target: str | None = None, feed: Feed = Feed()
+) -> DataFrame:
+    """Run the crawler alone: save product responses as their files arrive, and publish an update record for each.
+
+    The records go to the feed's ``topic_folder``, by default ``topics`` in the store, where an
+    analyzer can follow them. Returns all that have been published, as a reader of that folder sees them.
+    """
+    store = Store.for_job(spark, source, target)
+    topics = feed.topic_folder or store.folder.path(TOPICS)
+    crawler = Stream(store, "crawler", feed, ordered_by=F.col("fetched_at"))
+    saving = crawler.into_store(crawler.table("crawl_responses").where("kind = 'product'"), _stage_responses)
+    run_queries(feed, saving, publisher(store, UPDATES_TOPIC, topics))
+    records = decode_messages(spark.read.schema(RECORD).parquet(f"{topics}/{UPDATES_TOPIC}"), UPDATES_TOPIC, _UPDATE)
+    return records.select("fetch_id", F.col("msg_key").alias("record_key"), "name", "is_active", "last_updated")
+
+
+def crawl_to_notification(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Save new responses, alert the followers of products whose price has dropped, and notify them.
+
+    Each stage takes up whatever records the one before has left, so a run that stopped anywhere
+    is finished by the next. Returns all notifications made this way.
+    """
+    store = Store.for_job(spark, source, target)
+    ingest(store, store.read("crawl_responses"))
+    run_queries(Feed(), *_after_the_crawler(store, CRAWL_ALERTS, _alert_followers))
+    return _notified(store.reopen(), CRAWL_ALERTS).drop("threshold")
 
 
 def personal_notification_job(
@@ -27,36 +90,101 @@ def personal_notification_job(
 ) -> DataFrame:
     """From responses and alert requests to notifications, by the alerts that each user has at the time of the crawl.
 
-    A request that arrives after its time was handled counts from then on, and a document that
-    does is saved but alerts nobody; both are recorded as late. Returns all notifications made this way.
+    The analyzer also follows what other jobs save to the store. It never runs while requests that
+    have arrived are still to be applied. A request that arrives after its time was handled counts
+    from then on, and a document that does is saved but alerts nobody; both are recorded as late.
+    Returns all notifications made this way.
     """
-    stream = Stream(Store.for_job(spark, source, target), PERSONAL_ALERTS, feed, ordered_by=F.col("at"))
-    responses = stream.table("crawl_responses").where("kind = 'product'").withColumn("at", F.col("fetched_at"))
-    requests = stream.table("api_requests").where(F.col("route").isin(*ALERT_ROUTES))
-    store = stream.run(union_all([responses, requests.withColumn("at", F.col("received_at"))]), _run_stages)
-    return notified(store, PERSONAL_ALERTS).select(
-        "fetch_id", "recency", "user_id", "product_id", "threshold", "message", "delivered_at"
-    )
+    store, turn = Store.for_job(spark, source, target), Lock()
+    crawler = Stream(store, PERSONAL_ALERTS, feed, ordered_by=F.col("at"))
+    responses = crawler.table("crawl_responses").where("kind = 'product'").withColumn("at", F.col("fetched_at"))
+    requests = crawler.table("api_requests").where(F.col("route").isin(*ALERT_ROUTES))
+    logs = union_all([responses, requests.withColumn("at", F.col("received_at"))])
+    later_stages = _after_the_crawler(store, PERSONAL_ALERTS, _alert_users, feed.batch_limit, turn)
+    run_queries(feed, crawler.into_store(logs, _stage_requests_and_responses, turn=turn), *later_stages)
+    return _notified(store.reopen(), PERSONAL_ALERTS)
 
 
-def _run_stages(store: Store, batch: DataFrame) -> None:
-    """Each stage commits on its own and skips what it has done, so a batch that is repeated is simply finished."""
+def _after_the_crawler(
+    store: Store, chain: str, fire: Fire, batch_limit: int | None = None, turn: AbstractContextManager = nullcontext()
+) -> list[Query]:
+    topics = store.folder.path(TOPICS)
+    analyzer = Stream(store, f"{chain}_analyzer", Feed(batch_limit=batch_limit), ordered_by=F.col("published_at"))
+    notifier = Stream(store, f"{chain}_notifier")
 
-    def alert_users(updates: DataFrame) -> DataFrame:
-        return fire_personal_alerts(store, PERSONAL_COOLDOWNS, updates, alert_lifetimes(store), DOCUMENT_ORDER)
+    def consumed(stream: Stream, topic: str, payload: StructType, is_wanted: str) -> DataFrame:
+        records = stream.handed_over(f"{topics}/{topic}", RECORD).where(is_wanted)
+        return counted(decode_messages(records, topic, payload), refused=F.count("reason"))
 
-    _apply_requests(store, batch)
-    ingest(store, batch.select(store.read("crawl_responses").columns))
-    raise_alerts(store, PERSONAL_ALERTS, alert_users)
-    notify(store, PERSONAL_ALERTS)
+    updates = consumed(analyzer, UPDATES_TOPIC, _UPDATE, "fetch_id IS NOT NULL")
+    alerts = consumed(notifier, ALERTS_TOPIC, _ALERT, f"consumer = '{chain}'")
+    return [
+        publisher(store, UPDATES_TOPIC, topics),
+        analyzer.into_store(updates, partial(_stage_alerts, chain, fire), turn=turn),
+        publisher(store, ALERTS_TOPIC, topics),
+        notifier.into_store(alerts, partial(_stage_notifications, chain)),
+    ]
 
 
-def _apply_requests(store: Store, batch: DataFrame) -> None:
-    clock = F.lit(store.mark(_CLOCK)).cast("timestamp_ntz")
+def _stage_responses(store: Store, batch: DataFrame) -> None:
+    ingest(store, batch.select(store.read("crawl_responses").columns), commit=False)
+
+
+def _stage_requests_and_responses(store: Store, batch: DataFrame) -> None:
+    handled_until = F.greatest(_clock(store, "crawler"), _clock(store, "analyzer"))
     requests = materialize(new_requests(store, batch))
     if not requests.isEmpty() or not store.has("price_alerts"):
         stage_requests(store, requests)
-        late = requests.where(F.col("received_at") < clock)
-        store.stage(append={LATE_REQUESTS: late.withColumn("reason", F.lit(OVERTAKEN))})
-    store.set_mark(_CLOCK, batch.agg(F.greatest(F.max("at"), clock).cast("string")).first()[0])
-    store.commit()
+        stage_late(store, "alert_requests", requests.where(F.col("received_at") < handled_until))
+    _move_clock(store, "crawler", batch)
+    _stage_responses(store, batch)
+
+
+def _stage_alerts(chain: str, fire: Fire, store: Store, messages: DataFrame) -> None:
+    """Let each announced document ``fire`` for its product's latest price changes, and queue the alert records."""
+    documents = messages.where("reason IS NULL")
+    products = products_among(store, documents.select("external_id"))
+    documents = documents.join(live_products(products, "external_id", "url"), "external_id")
+    order = "true AS is_crawled", "published_at AS at", "fetch_id"
+    updates = documents.selectExpr("product_id", *order, "fetch_id AS id")
+    fired = fire(store, on_time(store, f"{chain}_documents", updates, ["product_id"]))
+    named = documents.selectExpr("fetch_id AS update_id", "fetch_id", "name AS product_name", "url AS product_url")
+    records = alert_records(fired.join(named, "update_id"), "at", _ALERT, "fetch_id", F.lit(chain).alias("consumer"))
+    refused = f"refused_{chain}_updates"
+    store.stage(append={**queued(store, ALERTS_TOPIC, records), refused: newly_refused(store, refused, messages)})
+
+
+def _alert_followers(store: Store, updates: DataFrame) -> DataFrame:
+    fired = fire_default_alerts(store, CRAWL_COOLDOWNS, updates, _DOCUMENT_ORDER)
+    return to_followers(fired, favorites_of(store, fired))
+
+
+def _alert_users(store: Store, updates: DataFrame) -> DataFrame:
+    _move_clock(store, "analyzer", updates)
+    lifetimes = alert_lifetimes(store, among=updates.select("product_id").distinct())
+    return fire_personal_alerts(store, PERSONAL_COOLDOWNS, updates, lifetimes, _DOCUMENT_ORDER)
+
+
+def _stage_notifications(chain: str, store: Store, messages: DataFrame) -> None:
+    numbered = with_new_ids(messages.where("reason IS NULL"), store.highest_id("notifications"), ["msg_offset"])
+    store.stage(
+        append={
+            "notifications": price_drop_notifications(numbered, "published_at"),
+            f"notified_{chain}": numbered.select("id", "fetch_id", "recency", "threshold"),
+            f"refused_{chain}": newly_refused(store, f"refused_{chain}", messages),
+        }
+    )
+
+
+def _notified(store: Store, chain: str) -> DataFrame:
+    made = store.read(f"notified_{chain}").join(store.read("notifications"), "id")
+    return made.select("fetch_id", "recency", "user_id", "product_id", "threshold", "message", "delivered_at")
+
+
+def _clock(store: Store, stage: str) -> Column:
+    return F.lit(store.mark(f"{PERSONAL_ALERTS} {stage} clock")).cast("timestamp_ntz")
+
+
+def _move_clock(store: Store, stage: str, rows: DataFrame) -> None:
+    latest = rows.agg(F.greatest(F.max("at"), _clock(store, stage)).cast("string")).first()[0]
+    store.set_mark(f"{PERSONAL_ALERTS} {stage} clock", latest)

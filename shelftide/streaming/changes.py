@@ -1,7 +1,6 @@
 """Streams that watch prices and stock change."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,21 +9,21 @@ from shelftide.functions.measures import is_true
 from shelftide.functions.times import moment, seconds
 from shelftide.operators import normalize
 from shelftide.operators.catalog import live_products, without_deleted_products
-from shelftide.operators.changes import VARIANT, stored_states
+from shelftide.operators.changes import VARIANT, detect_changes, stored_states
 from shelftide.operators.joins import union_all
 from shelftide.operators.timeline import with_next_event
-from shelftide.plans.crawl.tracking import named_catalog, track_variants
+from shelftide.plans.crawl.tracking import continue_from, named_catalog
 from shelftide.sources.arrivals import late_table, on_time
-from shelftide.sources.keyed import KeyedTable
 from shelftide.sources.schemas import UPDATES_TOPIC
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store, live
-from shelftide.sources.topics import good_messages
-from shelftide.streaming.runner import Feed, Stream
+from shelftide.streaming.runner import Feed, Stream, run_queries
+from shelftide.streaming.state import previous_sightings
 
 VARIANT_CHANGES = "variant_changes"
-LAST_SIGHTINGS = KeyedTable("variant_sightings", VARIANT)
-LATE_SIGHTINGS = late_table(LAST_SIGHTINGS.name)
+# The store's subfolder in which one query hands the decoded sightings to the next.
+SIGHTINGS = "variant_sightings"
+LATE_SIGHTINGS = late_table(SIGHTINGS)
 
 UNANNOUNCED = "unannounced_changes"
 AWAITING_ANNOUNCEMENT = "changes_awaiting_announcement"
@@ -42,12 +41,21 @@ def stream_variant_changes(
 ) -> DataFrame:
     """Append a row whenever a crawled variant's price or stock differs from what was last known of it.
 
-    A sighting that arrives after a newer one has been handled would turn time back, so it is set
-    aside in a table of its own.
+    Each variant's last sighting is state of the stream. A sighting that arrives after a newer one has
+    been handled would turn time back, so it is set aside in a table of its own. The bodies are decoded
+    by a query of their own, since the sightings are read twice. All that has arrived is one commit.
     """
-    stream = Stream(Store.for_job(spark, source, target), VARIANT_CHANGES, feed, ordered_by=F.col("fetched_at"))
-    sightings = normalize.variant_sightings(normalize.documents(stream.table("crawl_responses")))
-    return stream.run(sightings, _track_variants).read(VARIANT_CHANGES)
+    store = Store.for_job(spark, source, target)
+    decoder, tracker = Stream(store, SIGHTINGS), Stream(store, VARIANT_CHANGES)
+    decoded = normalize.variant_sightings(normalize.documents(decoder.table("crawl_responses")))
+    sightings = tracker.handed_over(store.folder.path(SIGHTINGS), decoded.schema)
+    previous = previous_sightings(sightings).select(F.struct("*").alias("previous"))
+    run_queries(
+        feed,
+        decoder.into_folder(decoded, store.folder.path(SIGHTINGS)),
+        tracker.into_store(union_all([sightings, previous]), _stage_variant_changes),
+    )
+    return store.reopen().read(VARIANT_CHANGES)
 
 
 def stream_unannounced_changes(
@@ -65,16 +73,16 @@ def stream_unannounced_changes(
     time = F.coalesce("created_at", "published_at")
     stream = Stream(Store.for_job(spark, source, target), UNANNOUNCED, feed, ordered_by=time)
     changes = live(stream.table("price_histories")).where(F.col("created_at") >= moment(since))
-    changes = changes.select(F.col("id").alias("history_id"), "product_id", "change_percent", "created_at")
-    updates = good_messages(stream.messages(UPDATES_TOPIC), UPDATES_TOPIC)
-    match = partial(_match_announcements, change_columns=changes.columns)
-    store = stream.run(union_all([changes, updates.select("msg_offset", "external_id", "published_at")]), match)
+    updates = stream.decoded(UPDATES_TOPIC).where("reason IS NULL").drop("payload")
+    store = stream.run(union_all([changes.withColumnRenamed("id", "history_id"), updates]), _match_announcements)
     return store.read(UNANNOUNCED).unionByName(store.read(AWAITING_ANNOUNCEMENT))
 
 
-def _track_variants(store: Store, sightings: DataFrame) -> None:
-    products, variants = named_catalog(store, sightings, "product_external_id")
-    changed = track_variants(store, LAST_SIGHTINGS, sightings, stored_states(products, variants))
+def _stage_variant_changes(store: Store, batch: DataFrame) -> None:
+    sightings = batch.where("previous IS NULL").drop("previous")
+    known = batch.where("previous IS NOT NULL").select("previous.*")
+    products, variants = named_catalog(store, *map(sightings.select, VARIANT))
+    changed = detect_changes(*continue_from(store, SIGHTINGS, known, sightings, stored_states(products, variants)))
     changed = without_deleted_products(changed, products, "product_external_id").select(
         "fetch_id", "variant_external_id", "product_external_id",
         "previous_price", "new_price", "previous_stock", "new_stock", "changed_at",
@@ -82,17 +90,18 @@ def _track_variants(store: Store, sightings: DataFrame) -> None:
     store.stage(append={VARIANT_CHANGES: changed})
 
 
-def _match_announcements(store: Store, batch: DataFrame, change_columns: list[str]) -> None:
+def _match_announcements(store: Store, batch: DataFrame) -> None:
     def with_kept(table: str, rows: DataFrame) -> DataFrame:
         return rows.unionByName(store.read(table)) if store.has(table) else rows
 
+    change_columns = ["history_id", "product_id", "change_percent", "created_at"]
     products = live_products(store.read("products"), "external_id")
     changes = batch.where("history_id IS NOT NULL").select(*change_columns, F.col("created_at").alias("at"))
-    changes = on_time(store, "announceable_changes", changes, [], "history_id")
+    changes = on_time(store, "announceable_changes", changes, [])
     changes = changes.join(products, "product_id", "left_semi").select(change_columns)
     changes = materialize(with_kept(AWAITING_ANNOUNCEMENT, changes))
     updates = batch.where("history_id IS NULL").selectExpr("msg_offset", "external_id", "published_at AS at")
-    on_time(store, "announcements", updates.distinct(), [], "msg_offset")
+    on_time(store, "announcements", updates, [])
     updates = updates.join(products, "external_id").select("product_id", "at")
     updates = materialize(with_kept(RECENT_ANNOUNCEMENTS, updates).distinct())
     times = with_kept(ANNOUNCEMENT_CLOCKS, batch.select("created_at", "published_at"))

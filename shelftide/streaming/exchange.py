@@ -1,18 +1,19 @@
 """Moving entity tables and messages between a store and the systems that the services run on."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftide.functions.measures import is_true
-from shelftide.operators.joins import union_all
 from shelftide.session import side_by_side
-from shelftide.sources.brokers import KafkaBroker
 from shelftide.sources.databases import SqlDatabase
+from shelftide.sources.files import Folder
 from shelftide.sources.schemas import EXPORTED, QUEUES
 from shelftide.sources.scratch import materialize_all
 from shelftide.sources.store import Store, Tables
+from shelftide.streaming.runner import Feed, Query, Stream, run_queries
 
 
 def database_and_broker_exchange(
@@ -21,23 +22,34 @@ def database_and_broker_exchange(
     target: str | None = None,
     database_url: str | None = None,
     brokers: str | None = None,
+    topic_folder: str | None = None,
 ) -> DataFrame:
-    """Bring the store and a SQL database level, and send Kafka the records that jobs have queued since the last time.
+    """Bring the store and a SQL database level, and publish the records that jobs have queued since the last time.
 
-    The streams read the topics themselves when they are given ``brokers``. Returns how many rows
-    of each table or topic went ``out`` or came ``in``.
+    The records go to Kafka or to a folder, where streams that are given the same ``brokers`` or
+    ``topic_folder`` read them. Returns how many rows of each table or topic went ``out`` or came ``in``.
     """
-    if not database_url and not brokers:
-        raise ValueError("Name a database_url, brokers, or both.")
+    if not (database_url or brokers or topic_folder):
+        raise ValueError("Name a database_url, brokers or a topic_folder.")
     store = Store.for_job(spark, source, target)
-    sent, received = sync_tables(store, SqlDatabase(spark, database_url), list(EXPORTED)) if database_url else ({}, {})
-    if brokers:
-        sent = {**sent, **send_queued(store, KafkaBroker(spark, brokers).publish)}
-    moves = {"out": sent, "in": received}
-    counts = [(name, way, rows.count()) for way, tables in moves.items() for name, rows in tables.items()]
+    moves = sync_tables(store, SqlDatabase(spark, database_url), list(EXPORTED)) if database_url else ()
+    counts = [(name, way, rows.count()) for way, tables in zip(("out", "in"), moves) for name, rows in tables.items()]
+    for topic in filter(store.has, QUEUES):
+        to_kafka = Stream(store, f"{topic}-to-kafka")
+        queries = [to_kafka.into_kafka(to_kafka.table(topic), brokers)] if brokers else []
+        for query in queries + ([publisher(store, topic, topic_folder)] if topic_folder else []):
+            run_queries(Feed(), query)
+            counts += [(topic, "out", sent)] if (sent := query.reporter.totals["rows_read"]) else []
     return spark.createDataFrame(counts, "name string, direction string, row_count bigint")
 
 
+def publisher(store: Store, topic: str, topic_folder: str) -> Query:
+    """The query that appends the records which jobs commit for a topic to that topic's subfolder, once each."""
+    folder = Folder(store.spark, topic_folder)
+    stream = Stream(store, f"{topic}-to-{crc32(folder.uri.encode()):08x}")
+    return stream.into_folder(stream.table(topic), folder.path(topic))
+
+
 def sync_tables(store: Store, database: SqlDatabase, tables: Sequence[str]) -> tuple[Tables, Tables]:
     """Give each side the rows that it lacks, or that the other side has changed or deleted more recently.
 
@@ -51,24 +63,17 @@ def sync_tables(store: Store, database: SqlDatabase, tables: Sequence[str]) -> t
         are_empty = side_by_side(store.spark, *(rows.isEmpty for rows in newer.values()))
         return {table: rows for (table, rows), is_empty in zip(newer.items(), are_empty) if not is_empty}
 
+    def by_id(how: str) -> Tables:
+        return {table: rows.join(ours[table], "id", how) for table, rows in received.items()}
+
     sent, received = news(ours, theirs), news(theirs, ours)
     database.upsert(sent)
-    store.commit(change=received)
+    for table in received:
+        store.set_mark(f"{table} received", store.run)
+    store.commit(append=by_id("left_anti"), change=by_id("left_semi"))
     return sent, received
 
 
-def send_queued(store: Store, publish: Callable[[DataFrame], None]) -> Tables:
-    """Publish, and return, the records that jobs have queued since the last call.
-
-    A failure between publishing and committing repeats these records, as at-least-once delivery allows.
-    """
-    queued = {topic: records for topic in QUEUES if (records := store.unread(topic, "broker")) is not None}
-    if queued:
-        publish(union_all(queued.values()))
-        store.commit()
-    return queued
-
-
 def _newer_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
     changed_at = F.greatest("updated_at", "deleted_at")
     compared = rows.join(others.select("id", changed_at.alias("other_changed_at")), "id", "left")

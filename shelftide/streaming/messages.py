@@ -4,16 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftide.functions import json
+from shelftide.functions.measures import is_true
+from shelftide.functions.times import hour_start, seconds_between
+from shelftide.monitoring import FIGURES, counted
+from shelftide.operators.joins import lookup, union_all
 from shelftide.operators.priorities import tier
+from shelftide.operators.timeline import Timeline, max_before
+from shelftide.session import side_by_side
 from shelftide.sources.keyed import KeyedTable
 from shelftide.sources.schemas import PAYLOADS, PRIORITIES_TOPIC
+from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store
-from shelftide.sources.topics import good_messages, newly_refused, refusal
+from shelftide.sources.topics import decode_messages, newly_refused, refusal
 from shelftide.streaming.runner import Feed, Stream
 
 CURRENT_PRIORITIES = KeyedTable("current_priorities", ["external_id"])
 DEAD_LETTERS = "dead_letters"
 
+HOURLY_INTAKE = KeyedTable("hourly_intake", ["topic", "hour_start"])
+# One row per commit with what that batch has added to the hourly figures.
+INTAKE_BATCHES = "intake_batches"
+# The ``latest`` time of publication that each topic has reached.
+TOPIC_CLOCKS = KeyedTable("topic_clocks", ["topic"])
+
+_COUNTS = (*FIGURES, "on_time")
+
 
 def decoded_table(topic: str) -> str:
     """The table that holds a topic's readable messages as typed rows."""
@@ -25,7 +40,8 @@ def stream_current_priorities(
 ) -> DataFrame:
     """Keep a table of the priority last published for each product. A late message never displaces a newer one."""
     stream = Stream(Store.for_job(spark, source, target), CURRENT_PRIORITIES.name, feed)
-    messages = good_messages(stream.messages(PRIORITIES_TOPIC), PRIORITIES_TOPIC).where("product_id != ''")
+    decoded = counted(decode_messages(stream.messages(PRIORITIES_TOPIC), PRIORITIES_TOPIC), refused=F.count("reason"))
+    messages = decoded.where("reason IS NULL AND product_id != ''")
     latest = (
         messages.groupBy(F.col("product_id").alias("external_id"))
         .agg(F.max(F.struct("published_at", "msg_offset", "priority")).alias("latest"))
@@ -39,16 +55,64 @@ def stream_current_priorities(
 def stream_dead_letters(spark: SparkSession, source: str, target: str | None = None, feed: Feed = Feed()) -> DataFrame:
     """Decode all topics into one typed table each. Returns the messages that were set aside, with the reason."""
     stream = Stream(Store.for_job(spark, source, target), DEAD_LETTERS, feed)
-    decoded = json.decode_mixed(stream.messages(*PAYLOADS), "payload", "topic", PAYLOADS)
-    judged = decoded.withColumn("reason", refusal(F.col("decodes")))
+    return stream.run(_judged(stream.first_deliveries(stream.messages())), _sort_messages).read(DEAD_LETTERS)
+
+
+def stream_intake_report(spark: SparkSession, source: str, target: str | None = None, feed: Feed = Feed()) -> DataFrame:
+    """Account for every message read, per topic and hour, as redelivered, refused, late or on time.
+
+    A message is late if one before it in its topic was published later, and its delay is the
+    distance to the latest of those. One that an earlier batch has read counts as before it. The
+    same figures are logged for each micro-batch, and kept for each commit in a table of their own.
+    """
+    stream = Stream(Store.for_job(spark, source, target), HOURLY_INTAKE.name, feed, ordered_by=F.col("msg_offset"))
+    deliveries = stream.messages()
+    firsts = _judged(stream.first_deliveries(deliveries)).withColumn("is_refused", F.isnotnull("reason"))
+    both = union_all([deliveries, firsts.drop("reason", "decodes", *PAYLOADS)]).drop("msg_key", "payload")
+    return HOURLY_INTAKE.read(stream.run(both, _account_for_messages))
+
+
+def _judged(messages: DataFrame) -> DataFrame:
+    """Messages of any topic with their fields, or with their payload and the ``reason`` to refuse them."""
+    judged = json.decode_mixed(messages, "payload", "topic", PAYLOADS).withColumn("reason", refusal(F.col("decodes")))
     evidence = judged.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-    return stream.run(evidence, _sort_messages).read(DEAD_LETTERS)
+    return counted(evidence, refused=F.count("reason"))
 
 
 def _sort_messages(store: Store, messages: DataFrame) -> None:
     tables = {DEAD_LETTERS: newly_refused(store, DEAD_LETTERS, messages)}
     for topic in PAYLOADS:
         readable = messages.where(F.col("reason").isNull() & (F.col("topic") == topic))
-        typed = readable.select("msg_offset", "msg_key", "published_at", f"`{topic}`.*").distinct()
-        tables[decoded_table(topic)] = store.unseen(typed, decoded_table(topic), ["msg_offset"])
+        tables[decoded_table(topic)] = readable.select("msg_offset", "msg_key", "published_at", f"`{topic}`.*")
     store.stage(append=tables)
+
+
+def _account_for_messages(store: Store, batch: DataFrame) -> None:
+    """A batch holds each delivery, and once more each first delivery, then with whether it ``is_refused``."""
+    in_order = Timeline.of(batch.where("is_refused IS NOT NULL"), ["topic"], ["msg_offset"])
+    firsts, reached = in_order.add(reached=max_before("published_at")).rows, F.col("reached")
+    if store.has(TOPIC_CLOCKS.name):
+        firsts, reached = lookup(firsts, TOPIC_CLOCKS.read(store), "topic"), F.greatest("reached", "latest")
+    is_late = ~F.col("is_refused") & is_true(reached > F.col("published_at"))
+    delayed = firsts.withColumn("delay", F.when(is_late, seconds_between(F.col("published_at"), reached)))
+
+    rows, rows_read = union_all([batch.where("is_refused IS NULL"), delayed]), F.count_if(F.isnull("is_refused"))
+    hours = rows.groupBy("topic", hour_start("published_at").alias("hour_start")).agg(
+        rows_read.alias("rows_read"),
+        (rows_read - F.count("is_refused")).alias("redelivered"),
+        F.count_if("is_refused").alias("refused"),
+        F.count("delay").alias("late"),
+        F.count_if(~F.col("is_refused") & F.isnull("delay")).alias("on_time"),
+        F.max("delay").alias("max_delay_seconds"),
+        F.max("published_at").alias("latest"),
+    )
+    hours = materialize(counted(hours, late=F.sum("late")))
+    totals = [*(F.sum(name).alias(name) for name in _COUNTS), F.max("max_delay_seconds").alias("max_delay_seconds")]
+    number = store.mark(INTAKE_BATCHES, 0) + 1
+    store.set_mark(INTAKE_BATCHES, number)
+    side_by_side(
+        store.spark,
+        lambda: HOURLY_INTAKE.fold(store, hours, *totals),
+        lambda: TOPIC_CLOCKS.fold(store, hours, F.max("latest").alias("latest")),
+        lambda: store.stage(append={INTAKE_BATCHES: hours.groupBy(F.lit(number).alias("batch")).agg(*totals)}),
+    )

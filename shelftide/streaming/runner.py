@@ -1,32 +1,37 @@
-"""Running a stream into a store, so that each row takes effect exactly once, and in time order where that matters."""
+"""Running streams on a store, so that each row takes effect exactly once, and in order where that matters.
 
-from collections.abc import Callable, Iterator
-from contextlib import suppress
+Spark keeps all offsets and operator state in the query's checkpoint. A query ends either in the
+store, where each micro-batch is one run, or in Spark's own file sink, whose log the next query reads.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext, suppress
 from dataclasses import dataclass
-from datetime import datetime
 from functools import partial
 from math import ceil
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from shelftide.functions.times import moment
+from shelftide.monitoring import BatchReporter, counted
 from shelftide.operators.joins import union_all
-from shelftide.operators.merge import with_new_ids
 from shelftide.sources import schemas
 from shelftide.sources.brokers import KafkaBroker
 from shelftide.sources.files import Folder
+from shelftide.sources.runs import CommitConflict, added_pattern, by_root
 from shelftide.sources.scratch import materialize, short_lived_scratch
-from shelftide.sources.store import CommitConflict, Store, no_rows
+from shelftide.sources.store import Store, no_rows
+from shelftide.sources.topics import MESSAGE_ID, decode_messages
 
 StageBatch = Callable[[Store, DataFrame], None]
 
 _LOG = "topic_messages"
 _RETRIES_AFTER_CONFLICT = 3
-_SECONDS_BETWEEN_RELAYS = 3
-# Records that jobs have queued get offsets far above those of any log, in a range of their own per write.
-_FIRST_QUEUED_OFFSET, _OFFSETS_PER_LAYER, _OFFSETS_PER_WRITE = 1 << 62, 1 << 61, 1 << 36
+# Left to itself, Spark ignores a file that is a week older than the newest, such as a backfill copied with its times.
+_ANY_FILE_AGE = "1000000d"
 
 
 @dataclass(frozen=True)
@@ -39,130 +44,215 @@ class Feed:
     batch_limit: int | None = None
     #: Keep running, with a micro-batch at this interval (such as "30 seconds"). Otherwise stop once caught up.
     every: str | None = None
+    #: A folder to read topics from, to which another store publishes its records.
+    topic_folder: str | None = None
+    #: How long after its arrival a message can still be delivered again (such as "14 days"). Otherwise for ever.
+    redelivery_window: str | None = None
+
+
+@dataclass(frozen=True)
+class Query:
+    """A streaming query that is ready to start, and what to do once it has caught up."""
+
+    spark: SparkSession
+    writer: DataStreamWriter
+    reporter: BatchReporter
+    settle: Callable[[], None]
+
+    @contextmanager
+    def running(self, **trigger: Any) -> Iterator[StreamingQuery]:
+        """Run the query for the length of the block at most."""
+        with self.reporter.listening(self.spark):
+            query = self.writer.trigger(**trigger).start()
+            try:
+                yield query
+            finally:
+                query.stop()
+
+
+def run_queries(feed: Feed, *queries: Query) -> None:
+    """Let each query in turn handle all that has arrived. Then, if the feed says so, run all until one ends."""
+    for query in queries:
+        with query.running(availableNow=True) as running:
+            running.awaitTermination()
+        query.settle()
+    if feed.every:
+        with ExitStack() as started:
+            running = [started.enter_context(query.running(processingTime=feed.every)) for query in queries]
+            while not any(query.awaitTermination(1) for query in running):
+                continue
 
 
 class Stream:
-    """One streaming job on a store. Its inputs are the export's files and the rows that jobs commit.
+    """The sources and the sink of one streaming query on a store.
 
     Files and offsets say nothing about time. So a job that needs an order names it as ``ordered_by``:
-    it then takes in all that has arrived, and the feed's limit cuts that backlog by this time.
+    it then takes in all that has arrived, and the feed's limit cuts that backlog in this order. For
+    that, it must pass all columns of its sources that it does not know on to the sink.
     """
 
     def __init__(self, store: Store, name: str, feed: Feed = Feed(), ordered_by: Column | None = None):
-        self._store, self._name, self._feed, self._time = store, name, feed, ordered_by
+        self._store, self._name, self._feed, self._order = store, name, feed, ordered_by
         self._source_limit = feed.batch_limit if ordered_by is None else None
-        self._relays: list[Callable[[Store], None]] = []
+        self._cuts_backlog = ordered_by is not None and bool(feed.batch_limit)
+        self._reporter = BatchReporter(f"{name} on {store.folder.uri}")
+        self._is_new = not store.folder.names(f"_streams/{name}/offsets")
+        if self._is_new and store.mark(f"{name} batch", -1) >= 0:
+            raise FileNotFoundError(f"{name} has run on these tables, but its checkpoint is not in {store.folder.uri}")
 
-    def table(self, name: str) -> DataFrame:
-        """The rows of a table as they arrive."""
-        if name in schemas.LOGS and not self._store.exported(name):
-            raise FileNotFoundError(f"There is no exported table {name} in {self._store.layers()[-1].folder.uri}")
-        return union_all(self._exported(name) + ([] if name in schemas.LOGS else self._committed(name, name)))
+    def table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """The rows of a table as they arrive, from its export and from runs. An undeclared one needs its schema."""
+        return counted(self._arrivals(name, schema or schemas.TABLES[name]), rows_read=F.count("*"))
 
-    def messages(self, *topics: str) -> DataFrame:
-        """Messages as they arrive, among them all of the given topics."""
-        if self._feed.brokers:
-            return KafkaBroker(self._store.spark, self._feed.brokers).stream(topics, self._source_limit)
-        return union_all(self._exported(_LOG) + [rows for topic in topics for rows in self._committed(topic, _LOG)])
+    def handed_over(self, folder: str, schema: StructType | str) -> DataFrame:
+        """The rows that another query writes :meth:`into_folder`, as far as that folder's log says they are whole."""
+        return counted(self._sunk(folder, schema), rows_read=F.count("*"))
 
-    def run(self, rows: DataFrame, stage_batch: StageBatch, output_mode: str = "append") -> Store:
-        """Call ``stage_batch`` for each batch of ``rows``, commit what it stages, and return the store afterwards.
+    def messages(self, topic: str | None = None) -> DataFrame:
+        """The messages of one topic, or of all, as they arrive. Copies are among them."""
+        topics, feed = [topic] if topic else list(schemas.QUEUES), self._feed
+        if feed.brokers:
+            rows = KafkaBroker(self._store.spark, feed.brokers).stream(topics, self._source_limit)
+        elif feed.topic_folder:
+            rows = union_all(self._sunk(f"{feed.topic_folder}/{name}", schemas.RECORD) for name in topics)
+        else:
+            queued = (self._arrivals(name, schemas.RECORD).where("consumer IS NULL") for name in topics)
+            rows = union_all([*self._fixed(self._store.folders(_LOG), schemas.LOGS[_LOG]), *queued])
+        rows = rows.drop(*set(schemas.RECORD.names) - set(schemas.LOGS[_LOG].names))
+        return counted(rows.where(F.col("topic") == topic) if topic else rows, rows_read=F.count("*"))
+
+    def first_deliveries(self, rows: DataFrame, key: Sequence[str] = MESSAGE_ID) -> DataFrame:
+        """The first row of each key, in whatever batch its copies come.
 
-        Output, state and progress are one commit. When Spark repeats a micro-batch after a
-        failure, the progress shows how much of it had already taken effect. A batch that loses a
-        table to another job is worked out again from that job's result.
+        A redelivery window counts from a row's arrival and not from its own time, so no first
+        delivery is ever too late. Whether there is a window is fixed when the stream first starts.
         """
-        if self._cuts_by_time():
-            rows = rows.withColumn("_file", F.input_file_name())
-        handle = partial(self._handle, stage_batch)
-        trigger = {"processingTime": self._feed.every} if self._feed.every else {"availableNow": True}
-        checkpoint = self._store.folder.path(f"_streams/{self._name}")
-        writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-        self._relay()
-        query = writer.foreachBatch(handle).trigger(**trigger).start()
-        while not query.awaitTermination(_SECONDS_BETWEEN_RELAYS):
-            if self._feed.every:
-                self._relay()
-        if self._store.reopen().mark(f"{self._name} batch") is None:
-            # Nothing has ever arrived. An empty batch creates the job's tables all the same.
-            handle(no_rows(self._store.spark, rows.schema), -1)
+        if not self._feed.redelivery_window:
+            return rows.dropDuplicates(list(key))
+        timed = rows.withColumn("_arrived_at", F.current_timestamp())
+        timed = timed.withWatermark("_arrived_at", self._feed.redelivery_window)
+        return timed.dropDuplicatesWithinWatermark(list(key)).drop("_arrived_at")
+
+    def decoded(self, topic: str) -> DataFrame:
+        """Each message of a topic once, with its payload's fields and the ``reason`` to refuse it, if any."""
+        return counted(decode_messages(self.first_deliveries(self.messages(topic)), topic), refused=F.count("reason"))
+
+    def run(self, rows: DataFrame, stage_batch: StageBatch, output_mode: str = "append") -> Store:
+        """Run rows :meth:`into_store` at the feed's pace, and return the store afterwards."""
+        run_queries(self._feed, self.into_store(rows, stage_batch, output_mode))
         return self._store.reopen()
 
-    def _cuts_by_time(self) -> bool:
-        return self._time is not None and bool(self._feed.batch_limit)
-
-    def _handle(self, stage_batch: StageBatch, batch: DataFrame, number: int) -> None:
-        with short_lived_scratch(self._store.spark):
-            # Even a repeated micro-batch is computed, since that is what moves Spark's own state on.
-            # Reading it back in the job's session gives the batch operators adaptive execution.
-            arrived = materialize(batch, self._store.spark)
-            for step, progress in self._steps(arrived, number):
-                for _ in range(_RETRIES_AFTER_CONFLICT):
-                    with suppress(CommitConflict):
-                        self._commit(stage_batch, step, progress)
-                        break
-                else:
-                    self._commit(stage_batch, step, progress)
+    def into_store(
+        self,
+        rows: DataFrame,
+        stage_batch: StageBatch,
+        output_mode: str = "append",
+        turn: AbstractContextManager = nullcontext(),
+    ) -> Query:
+        """Call ``stage_batch`` for each batch of ``rows`` and commit what it stages, all while holding a ``turn``.
+
+        Output and progress are one commit. When Spark repeats a micro-batch after a failure, the
+        progress shows how much of it had already taken effect. A batch that loses a table to
+        another job is worked out again from that job's result.
+        """
+
+        def handle(batch: DataFrame, number: int) -> None:
+            with turn, short_lived_scratch(self._store.spark):
+                # Even a repeated micro-batch is computed, since that is what moves Spark's own state on.
+                # Reading it back in the job's session gives the batch operators adaptive execution.
+                for step, progress in self._steps(materialize(batch, self._store.spark), number):
+                    _despite_conflicts(partial(self._commit, stage_batch, step, number, progress))
+
+        def create_tables() -> None:
+            if self._store.reopen().mark(f"{self._name} batch") is None:
+                handle(no_rows(self._store.spark, rows.schema), -1)
+
+        return self._query(rows.writeStream.outputMode(output_mode).foreachBatch(handle), create_tables)
+
+    def into_folder(self, rows: DataFrame, folder: str) -> Query:
+        """Append rows to a folder with Spark's file sink. Its log shows readers each row once, whatever has failed."""
+        if self._is_new and Folder(self._store.spark, folder).names("_spark_metadata"):
+            raise FileExistsError(f"Another query writes to {folder}")
+        return self._query(rows.writeStream.format("parquet").option("path", folder))
+
+    def into_kafka(self, records: DataFrame, brokers: str) -> Query:
+        """Send records to Kafka, at least once each."""
+        broker = KafkaBroker(self._store.spark, brokers)
+        return self._query(records.writeStream.foreachBatch(lambda batch, _: broker.publish(batch)))
+
+    def _query(self, writer: DataStreamWriter, settle: Callable[[], None] = lambda: None) -> Query:
+        writer = writer.option("checkpointLocation", self._store.folder.path(f"_streams/{self._name}"))
+        return Query(self._store.spark, writer.queryName(self._reporter.query_name), self._reporter, settle)
 
     def _steps(self, arrived: DataFrame, number: int) -> Iterator[tuple[DataFrame, tuple[str, Any]]]:
         """What is left to do of a micro-batch: the rows of each commit, and the mark that says they are done."""
         store, whole, partly = self._store.reopen(), f"{self._name} batch", f"{self._name} batch until"
-        if number <= store.mark(whole, -2):
+        if store.mark(whole) is not None and (number <= store.mark(whole) or arrived.isEmpty()):
             return
-        if self._cuts_by_time():
+        if self._cuts_backlog:
+            kind = arrived.select(self._order).schema[0].dataType
             begun, done_until = store.mark(partly, (None, None))
             if begun == number:
-                arrived = arrived.where(self._time > moment(datetime.fromisoformat(done_until)))
+                arrived = arrived.where(self._order > F.lit(done_until).cast(kind))
             for cut in self._cut_points(arrived):
-                yield arrived.where(self._time <= moment(cut)).drop("_file"), (partly, [number, cut.isoformat()])
-                arrived = arrived.where(self._time > moment(cut))
+                yield arrived.where(self._order <= F.lit(cut).cast(kind)).drop("_file"), (partly, [number, cut])
+                arrived = arrived.where(self._order > F.lit(cut).cast(kind))
         yield arrived.drop("_file"), (whole, number)
 
-    def _cut_points(self, arrived: DataFrame) -> list[datetime]:
+    def _cut_points(self, arrived: DataFrame) -> list[str]:
         size = arrived.agg(F.count("*") if self._feed.brokers else F.count_distinct("_file")).first()[0]
         steps = ceil(size / self._feed.batch_limit)
-        shares = [step / steps for step in range(1, steps)]
-        return sorted(set(arrived.agg(F.percentile_approx(self._time, shares)).first()[0] or [])) if shares else []
+        if steps < 2:
+            return []
+        cuts = F.percentile_approx(self._order, [step / steps for step in range(1, steps)])
+        return arrived.agg(F.array_distinct(cuts).cast("array<string>")).first()[0] or []
+
+    def _commit(self, stage_batch: StageBatch, rows: DataFrame, number: int, progress: tuple[str, Any]) -> None:
+        with self._reporter.counting(number):
+            current = self._store.reopen()
+            stage_batch(current, rows)
+            current.set_mark(*progress)
+            current.commit()
+
+    def _arrivals(self, name: str, schema: StructType | str) -> DataFrame:
+        store, began = self._store, f"{self._name} began {name} with"
+        if name in schemas.LOGS:
+            store.read(name)
+            return union_all(self._fixed(store.folders(name), schema))
+        origin = store.origin(name)
+        if self._is_new and store.folders(name, "base") and not (origin and Folder(store.spark, origin).exists()):
+            # Only a rewritten base still holds the first rows, so the stream begins with the table as it is now.
+            store.set_mark(began, [store.run, store.folders(name, "base", "added"), []])
+            store.commit()
+        elif self._is_new and store.lender(name):
+            store.set_mark(began, [0, [origin] if origin else [], [store.lender(name)]])
+            store.commit()
+        last_run, folders, lenders = store.mark(began, (0, [origin] if origin else [], []))
+        run = F.regexp_extract("_metadata.file_path", r".*/run=(\d+)/table=", 1).cast("int")
+        later = self._files(added_pattern(store.folder.uri, name), schema, run > last_run)
+        lent = (self._files(added_pattern(lender, name), schema) for lender in lenders)
+        return union_all([*self._fixed(folders, schema), *lent, later])
 
-    def _commit(self, stage_batch: StageBatch, rows: DataFrame, progress: tuple[str, Any]) -> None:
-        current = self._store.reopen()
-        stage_batch(current, rows)
-        current.set_mark(*progress)
-        current.commit()
+    def _fixed(self, folders: Sequence[str], schema: StructType | str) -> list[DataFrame]:
+        """Sources for given files or folders. There is always one, since a checkpoint knows its sources by number."""
+        groups = by_root(folders or [self._store.folder.path("nothing")]).items()
+        names = {root: ",".join(folder.removeprefix(f"{root}/") for folder in own) for root, own in groups}
+        return [self._files(f"{root}/{{{listed}}}", schema) for root, listed in names.items()]
 
-    def _files(self, table: str, pattern: str) -> DataFrame:
-        reader = self._store.spark.readStream.schema(schemas.TABLES[table])
+    def _sunk(self, folder: str, schema: StructType | str) -> DataFrame:
+        return self._files(Folder(self._store.spark, folder).create().uri, schema)
+
+    def _files(self, pattern: str, schema: StructType | str, is_wanted: Column | None = None) -> DataFrame:
+        reader = self._store.spark.readStream.schema(schema).options(maxFileAge=_ANY_FILE_AGE)
         if self._source_limit:
             reader = reader.option("maxFilesPerTrigger", self._source_limit)
-        return reader.parquet(pattern)
-
-    def _exported(self, table: str) -> list[DataFrame]:
-        parent, _, last = (self._store.exported(table) or "").rpartition("/")
-        # The file source accepts a single file only if it is given as a pattern.
-        return [self._files(table, parent + "/{" + last + "}")] if last else []
-
-    def _committed(self, table: str, shaped_like: str) -> list[DataFrame]:
-        """What jobs commit to a table. Its folder also holds what they gave up, so rows are relayed to an inbox."""
-        inbox = Folder(self._store.spark, self._store.folder.path(f"_inboxes/{self._name}/{table}"))
-        self._relays.append(partial(_fill_inbox, inbox, table))
-        return [self._files(shaped_like, inbox.path("layer-*"))]
-
-    def _relay(self) -> None:
-        current = self._store.reopen()
-        for relay in self._relays:
-            relay(current)
-
-
-def _fill_inbox(inbox: Folder, table: str, store: Store) -> None:
-    """Copy what has been committed since the last time. Each copy's name says how far it reaches."""
-    for depth, layer in enumerate(store.layers()):
-        prefix = f"layer-{depth}-until-"
-        done = max((int(name.removeprefix(prefix)) for name in inbox.names() if name.startswith(prefix)), default=0)
-        rows = layer.written_after(table, done)
-        if rows is None:
-            continue
-        if table in schemas.QUEUES:
-            above = _FIRST_QUEUED_OFFSET + depth * _OFFSETS_PER_LAYER + done * _OFFSETS_PER_WRITE
-            rows = with_new_ids(rows.where("is_handled IS NOT TRUE"), above, ["published_at", "payload"])
-            rows = rows.withColumnRenamed("id", "msg_offset")
-        inbox.publish_folder(f"{prefix}{layer.writes(table)}", rows.write.parquet)
+        rows = reader.parquet(pattern)
+        rows = rows if is_wanted is None else rows.where(is_wanted)
+        return rows.withColumn("_file", F.xxhash64("_metadata.file_path")) if self._cuts_backlog else rows
+
+
+def _despite_conflicts(commit: Callable[[], None]) -> None:
+    for _ in range(_RETRIES_AFTER_CONFLICT):
+        with suppress(CommitConflict):
+            return commit()
+    return commit()

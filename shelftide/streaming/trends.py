@@ -8,6 +8,7 @@ from shelftide.functions.measures import trend_summary
 from shelftide.functions.times import instant, seconds, utc_time
 from shelftide.operators.joins import union_all
 from shelftide.sources.keyed import KeyedTable
+from shelftide.sources.schemas import MEASURES
 from shelftide.sources.store import Store
 from shelftide.streaming.runner import Feed, Stream
 
@@ -56,10 +57,9 @@ def _add_to_windows(store: Store, anomalies: DataFrame) -> None:
 
 
 def _changes(stream: Stream) -> DataFrame:
-    values = {"price": "change_percent", "stock": "change_quantity"}
     return union_all(
         stream.table(f"{measure}_histories").select(
             F.lit(measure).alias("measure"), "product_id", "created_at", F.col(column).cast("double").alias("value")
         )
-        for measure, column in values.items()
+        for measure, column in MEASURES.items()
     )

@@ -12,12 +12,17 @@ from shelftide.sources.files import Folder
 from tests.support.exports import Export
 from tests.support.failures import with_planned_stops
 
-# The tests run thousands of tiny Spark jobs, whose cost lies in compiling and describing plans.
+# The tests run thousands of tiny Spark jobs, whose cost lies in planning and in bookkeeping files.
 _QUICK_TINY_JOBS = {
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "10000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
     "spark.sql.ui.explainMode": "simple",
 }
 _OUTCOME = pytest.StashKey[Future]()
@@ -49,7 +54,7 @@ def data_dir():
 @pytest.fixture(scope="session", autouse=True)
 def stoppable_commits():
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Folder, "publish_text", with_planned_stops(Folder.publish_text))
+        patch.setattr(Folder, "publish", with_planned_stops(Folder.publish))
         yield
 
 

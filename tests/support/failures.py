@@ -19,15 +19,15 @@ def stopping_at_commit(target, number=1, after_publishing=False):
         del _planned_stops[f"file:{target}"]
 
 
-def with_planned_stops(publish_text):
+def with_planned_stops(publish):
     """Wraps the method that makes a commit visible, so that :func:`stopping_at_commit` takes effect."""
 
-    def publish_or_stop(folder, name, text):
+    def publish_or_stop(folder, draft, name):
         commits, number, after_publishing = _planned_stops.get(folder.uri, (count(), None, False))
         if next(commits) != number:
-            return publish_text(folder, name, text)
+            return publish(folder, draft, name)
         if after_publishing:
-            publish_text(folder, name, text)
+            publish(folder, draft, name)
         raise RuntimeError("stopped on purpose")
 
     return publish_or_stop

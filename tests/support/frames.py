@@ -16,3 +16,10 @@ def final_plan(rows):
     """The physical plan as it was really run, after adaptive execution."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def scanned(rows, metric):
+    """A figure of a query's file scans, summed. The session must run without adaptive execution."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(at).metrics().apply(metric).value() for at in range(leaves.size()))

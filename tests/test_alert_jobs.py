@@ -1,13 +1,11 @@
 import json
 
 from shelftide import streaming
-from shelftide.plans import alerts
+from shelftide.plans import alerts, maintenance
 from shelftide.plans.alerts import subscriptions
-from shelftide.plans.alerts.firing import visible_history
 from shelftide.plans.crawl import variant_upsert
 from shelftide.sources.schemas import ALERTS_TOPIC, UPDATES_TOPIC
 from shelftide.sources.store import Store
-from shelftide.streaming.alerts import UPDATE_COOLDOWNS
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, records, tuples
 from tests.support.exports import at, message, price_change, request, response
@@ -77,9 +75,9 @@ def test_a_crawled_drop_is_notified_once_wherever_the_job_stops(spark, export, t
     # The first attempt gets through saving, the second through alerting.
     for _ in range(2):
         with stopping_at_commit(target, 2):
-            alerts.crawl_to_notification(spark, source, target)
+            streaming.crawl_to_notification(spark, source, target)
     source.add(crawl_responses=[crawl(1, 80), crawl(25, 78), crawl(26, 78)])
-    notified = alerts.crawl_to_notification(spark, source, target)
+    notified = streaming.crawl_to_notification(spark, source, target)
 
     text = "Price drop alert: Lamp is now 80.00 (was 100.00, 20.0% discount)"
     assert tuples(notified) == [(1, 1, 7, 1, text, at(1)), (26, 2, 7, 1, text, at(26))]
@@ -97,6 +95,7 @@ def test_a_crawled_drop_is_notified_once_wherever_the_job_stops(spark, export, t
         "discount_percent": 20.0,
         "product_name": "Lamp",
         "product_url": "u",
+        "recency": 1,
     }
 
 
@@ -105,7 +104,7 @@ def test_an_upsert_before_the_ingest_neither_invents_nor_hides_a_change(spark, e
     rising = [response(hour, {"id": "p1", "variants": variants}) for hour, variants in enumerate(lists)]
     source = export(**ONE_FOLLOWED_PRODUCT, crawl_responses=rising)
     variant_upsert(spark, source, target)
-    assert alerts.crawl_to_notification(spark, source, target).isEmpty()
+    assert streaming.crawl_to_notification(spark, source, target).isEmpty()
     assert tuples(Store(spark, target).read("price_histories"), "previous_price", "new_price") == [(1, 2), (100, 200)]
 
 
@@ -117,7 +116,7 @@ def test_a_later_favorite_gets_its_alert_and_an_own_threshold_survives_a_rebuild
     expected = [(7, 2, 10.0), (8, 1, 40.0), (9, 900, 10.0)]
     assert tuples(alerts.user_price_alerts(spark, target), "user_id", "origin_id", "discount_percent") == expected
     alerts.restart_state_rebuild(spark, source, target)
-    assert tuples(Store(spark, target).read("price_alerts"), "user_id", "origin_id", "discount_percent") == expected
+    assert tuples(Store(spark, target).live("price_alerts"), "user_id", "origin_id", "discount_percent") == expected
 
 
 def test_later_batches_see_ten_old_changes_per_product_and_old_ones_that_came_since(spark, export, target):
@@ -128,7 +127,28 @@ def test_later_batches_see_ten_old_changes_per_product_and_old_ones_that_came_si
     source = export(**ONE_FOLLOWED_PRODUCT, price_histories=old, topic_messages=update(0))
     streaming.price_drop_alert_job(spark, source, target)
     source.add(price_histories=[price_change(100, -20, at(-500))], topic_messages=update(30))
-    visible = visible_history(Store(spark, target), UPDATE_COOLDOWNS.name, at(30))
-    assert tuples(visible, "id") == [(n,) for n in range(90, 101)]
     fired = streaming.price_drop_alert_job(spark, source, target)
     assert tuples(fired, "msg_offset", "history_id") == [(0, 95), (30, 95), (30, 100)]
+
+
+def test_an_old_drop_that_is_deleted_falls_silent_and_one_with_a_low_id_alerts(spark, export, target):
+    def update(hour):
+        return [message(hour, UPDATES_TOPIC, {"external_id": "p1"})]
+
+    drop = price_change(5, -50, at(-1000))
+    source = export(**ONE_FOLLOWED_PRODUCT, price_histories=[drop], topic_messages=update(0))
+    streaming.price_drop_alert_job(spark, source, target)
+    maintenance.store_migration(spark, target, target)
+    corrected = [drop | {"deleted_at": at(1)}, price_change(3, -20, at(-900))]
+    fired = streaming.price_drop_alert_job(spark, export(price_histories=corrected, topic_messages=update(30)), target)
+    assert tuples(fired, "msg_offset", "history_id") == [(0, 5), (30, 3)]
+
+
+def test_a_request_writes_only_the_alerts_of_its_own_user_and_product(spark, export, target):
+    source = export(user_favorites=[{"id": n, "user_id": n // 2, "product_id": 1} for n in range(40)])
+    alerts.alert_request_job(spark, source, target)
+    source.add(api_requests=[request(1, "delete_alert", user_id=3, product_id=1)])
+    alerts.alert_request_job(spark, source, target)
+    written = spark.read.parquet(f"{target}/run=2/table=price_alerts")
+    assert tuples(written, "origin_id", "deleted_at") == [(6, at(1)), (7, None)]
+    assert Store(spark, target).live("price_alerts").count() == 39

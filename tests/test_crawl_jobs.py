@@ -4,7 +4,7 @@ from datetime import timedelta
 
 import pytest
 
-from shelftide.plans import catalog, crawl
+from shelftide.plans import alerts, catalog, crawl
 from shelftide.plans.analysis.findings import SUMMARIES
 from shelftide.plans.crawl import discovery, fetch_list, ingest, scheduling, upserts
 from shelftide.plans.crawl.tracking import RECORDED
@@ -14,7 +14,7 @@ from shelftide.sources.schemas import CRAWLED, LINKS, PRIORITIES_TOPIC, UPDATES_
 from shelftide.sources.store import Store
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, assert_same_records, records, sql_records, tuples
-from tests.support.exports import LONG_AGO, Export, at, message, request, response
+from tests.support.exports import LONG_AGO, Export, at, message, price_change, request, response
 from tests.support.failures import stopping_at_commit
 from tests.support.frames import final_plan
 
@@ -133,7 +133,7 @@ def test_one_response_writes_only_its_own_rows_and_a_huge_stock_change_is_kept(s
     crawl.product_crawl_ingest(spark, source, target)
     store = Store(spark, target)
     for table in ("products", "variants"):
-        assert (spark.read.parquet(f"{target}/{table}/*").count(), store.read(table).count()) == (1, 50)
+        assert (spark.read.parquet(f"{target}/run=*/table={table}/*").count(), store.read(table).count()) == (1, 50)
     assert tuples(store.read(ingest.OVERSIZED_STOCK_CHANGES), "change_quantity") == [(2**31 + 1,)]
 
 
@@ -293,9 +293,40 @@ def test_a_lookup_answers_from_the_saved_tables_and_its_ids_reach_their_scans(sp
     source, store, _ = ingested
     expected = next(row for row in sql_records(source, "product_lookup_job") if row["variants"] and row["attributes"])
     del expected["request_id"], expected["is_found"]
-    commits = store.folder.names("_commits")
+    runs = store.reopen().run
     found = catalog.product_lookup(spark, store.folder.uri, [expected["external_id"], "unknown"])
     assert records(found) == [expected]
     assert not any("crawl_responses" in file for file in found.inputFiles())
     assert re.search(r"PushedFilters: \[[^]]*EqualTo\(product_id", final_plan(found))
-    assert store.folder.names("_commits") == commits
+    assert store.reopen().run == runs
+
+
+def test_a_later_source_with_only_new_rows_removes_nothing(spark, export, target):
+    history = [price_change(n, -5, at(-n)) for n in (1, 2, 3)]
+    first = export(products=[{"id": n} for n in (1, 2, 3)], price_histories=history)
+    first.add(crawl_responses=[response(1, {"id": "p1", "name": "crawled"})])
+    crawl.product_crawl_ingest(spark, first, target)
+    crawl.product_crawl_ingest(spark, export(products=[{"id": 1}, {"id": 50}]), target)
+    store = Store(spark, target)
+    assert tuples(store.read("products"), "id", "name") == [(1, "crawled"), (2, "p2"), (3, "p3"), (50, "p50")]
+    assert store.read("price_histories").count() == 3
+
+
+def test_a_message_and_a_new_favorite_write_only_their_own_priorities(spark, export, target):
+    source = export(
+        products=[{"id": n} for n in range(30)],
+        users=[{"id": 1}],
+        user_favorites=[{"id": n, "user_id": 1, "product_id": n} for n in range(20)],
+    )
+    crawl.crawl_priority_schedule(spark, source, target)
+    source.add(
+        topic_messages=[message(1, PRIORITIES_TOPIC, {"product_id": "p3", "priority": 2})],
+        api_requests=[request(1, "create_alert", user_id=1, product_id=25, discount_percent=5.0)],
+    )
+    alerts.alert_request_job(spark, source, target)
+    assert crawl.crawl_priority_schedule(spark, source, target).count() == 21
+    written = spark.read.parquet(f"{target}/run=3/table=crawl_priorities")
+    assert tuples(written, "external_id", "priority") == [("p25", 10), ("p3", 2)]
+
+    unfollowed = export(user_favorites=[{"id": 4, "user_id": 1, "product_id": 4, "deleted_at": at(0)}])
+    assert ("p4",) not in tuples(crawl.crawl_priority_schedule(spark, unfollowed, target), "external_id")

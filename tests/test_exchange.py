@@ -7,8 +7,9 @@ from shelftide.sources.brokers import from_kafka_rows, to_kafka_rows
 from shelftide.sources.databases import SqlDatabase
 from shelftide.sources.schemas import ALERTS_TOPIC, PRIORITIES_TOPIC
 from shelftide.sources.store import Store
-from shelftide.streaming import database_and_broker_exchange
-from shelftide.streaming.exchange import send_queued, sync_tables
+from shelftide.streaming import database_and_broker_exchange, stream_current_priorities
+from shelftide.streaming.exchange import sync_tables
+from shelftide.streaming.runner import Feed
 from tests.support.awkward import awkward_tables
 from tests.support.compare import records, tuples
 from tests.support.exports import at, message
@@ -60,10 +61,11 @@ def test_only_what_jobs_have_queued_is_sent_and_only_once(spark, export, target)
         topic_messages=[message(0, ALERTS_TOPIC, {"user_id": 1})],
     )
     hourly_analysis_job(spark, source, target)
-    sent = []
-    for _ in range(2):
-        send_queued(Store.for_job(spark, source, target), lambda records: sent.extend(tuples(records, "topic")))
-    assert sent == [(PRIORITIES_TOPIC,)]
+    topics = f"{target}-topics"
+    moves = [tuples(database_and_broker_exchange(spark, source, target, topic_folder=topics)) for _ in range(2)]
+    assert moves == [[(PRIORITIES_TOPIC, "out", 1)], []]
+    elsewhere = stream_current_priorities(spark, export(), feed=Feed(topic_folder=topics))
+    assert tuples(elsewhere, "external_id", "priority") == [("p1", 8)]
 
 
 def test_kafka_rows_become_messages_with_unique_offsets(spark):

@@ -4,10 +4,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from shelftide import streaming
 from shelftide.plans import maintenance
 from shelftide.plans.maintenance.archive import Archive
-from shelftide.plans.maintenance.migration import BrokenKeys
-from shelftide.sources.schemas import ALERTS_TOPIC, ENTITIES, EXPORTED, UPDATES_TOPIC
+from shelftide.sources.exports import BrokenKeys
+from shelftide.sources.schemas import ALERTS_TOPIC, ENTITIES, EXPORTED, OWN_IDS, UPDATES_TOPIC
 from shelftide.sources.store import Store
 from tests.support.awkward import awkward_tables
 from tests.support.compare import records, tuples
@@ -20,7 +21,7 @@ def test_migration_copies_every_value_and_a_rerun_keeps_the_data(spark, export,
     source = export(**awkward_tables(7))
     sizes = tuples(maintenance.store_migration(spark, source, target))
     assert tuples(maintenance.store_migration(spark, export(), target)) == sizes
-    assert all(Path(target, table).is_dir() for table in ENTITIES)
+    assert all(Path(target, "run=1", f"table={table}").is_dir() for table in ENTITIES)
     for table in EXPORTED:
         assert records(Store(spark, target).read(table)) == records(Store(spark, source).read(table))
 
@@ -28,8 +29,8 @@ def test_migration_copies_every_value_and_a_rerun_keeps_the_data(spark, export,
 def test_migration_adds_the_columns_that_an_older_export_lacks(spark, tmp_path, target):
     pq.write_table(pa.table({"id": [1], "external_id": ["p1"]}), tmp_path / "products.parquet")
     maintenance.store_migration(spark, str(tmp_path), target)
-    (written,) = pq.read_table(Path(target, "products")).to_pylist()
-    assert written == dict.fromkeys(ENTITIES["products"].names) | {"id": 1, "external_id": "p1"}
+    (written,) = pq.ParquetFile(*Path(target).glob("*/table=products/*/*.parquet")).read().to_pylist()
+    assert written == dict.fromkeys([*ENTITIES["products"].names, "last_seen"]) | {"id": 1, "external_id": "p1"}
 
 
 def test_migration_refuses_missing_and_repeated_keys(spark, export, target):
@@ -71,7 +72,7 @@ def test_compaction_merges_files_and_drops_superseded_rows_without_changing_a_ta
     store = Store(spark, target)
     assert {table: records(store.read(table)) for table in before} == before
     assert spark.read.parquet(*store.read("users").inputFiles()).count() == 2
-    second_day = store.read("price_histories", day=at(24).date())
+    second_day = store.during("price_histories", at(24), at(47))
     assert tuples(second_day, "id") == [(3,), (4,), (5,)]
     assert "PartitionFilters: [isnotnull(day" in final_plan(second_day)
 
@@ -104,9 +105,50 @@ def test_erasure_leaves_no_row_of_a_closed_account_in_any_file(spark, export, ta
         assert tuples(receipts) == [(1, LONG_AGO, 1, 1, 2, 3), (3, at(0), 0, 0, 0, 0)]
     left = {"users": {2}, "user_favorites": {2, 9}, "notifications": {2}, "api_requests": {2}}
     for table, ids in (left | {"topic_messages": {0, 2, 3}}).items():
-        assert {row[0] for row in spark.read.parquet(f"{target}/{table}/*").collect()} == ids
+        assert {row[0] for row in spark.read.parquet(f"{target}/run=*/table={table}/*").collect()} == ids
     assert Store(spark, target).read("topic_messages").count() == 3
 
     source.add(users=[{"id": 9, "deleted_at": at(1)}])
     with pytest.raises(FileExistsError, match="new store"):
         maintenance.user_erasure_job(spark, source, target)
+
+
+def test_a_partial_export_is_merged_once_and_the_store_then_needs_neither_export(spark, export, target):
+    def notice(row_id, **others):
+        return {"id": row_id, "user_id": 1, "product_id": 1, "is_read": False} | others
+
+    change = price_change(1, -5, at(0))
+    first = export(users=[{"id": 1}], notifications=[notice(1), notice(2)], price_histories=[change])
+    logs = export(topic_messages=[message(n, ALERTS_TOPIC, {"user_id": 7}) for n in range(2)])
+    second = export(
+        notifications=[notice(2, is_read=True), *map(notice, range(3, 13))],
+        price_histories=[change | {"deleted_at": at(5)}, price_change(2, 5, at(1))],
+    )
+    maintenance.export_merge(spark, first, target)
+    notified = tuples(streaming.notification_ingest_job(spark, logs, target))
+    streaming.stream_daily_trends(spark, target, target)
+    with stopping_at_commit(target):
+        maintenance.export_merge(spark, second, target)
+    assert Store(spark, target).read("notifications").count() == 4
+
+    report = tuples(maintenance.export_merge(spark, second, target).where("row_count > 0"))
+    assert report == [
+        ("notifications", 10, 1, 1, 2, 14, 14, 14),
+        ("price_histories", 1, 1, 0, 0, 2, 2, 1),
+        ("users", 0, 0, 1, 0, 1, 1, 1),
+    ]
+    store = Store(spark, target)
+    assert tuples(maintenance.export_merge(spark, second, target).where("row_count > 0")) == report
+    assert store.reopen().run == store.run
+    assert all(target in file for table in EXPORTED for file in store.read(table).inputFiles())
+    assert tuples(store.read("notifications").where("is_read"), "id") == [(2,)]
+    assert tuples(streaming.notification_ingest_job(spark, logs, target)) == notified
+    assert tuples(streaming.stream_daily_trends(spark, target, target), "total_changes") == [(2,)]
+
+
+@pytest.mark.parametrize("bad_id", [2, None, OWN_IDS.start + 1])
+def test_a_later_export_with_a_repeated_missing_or_reserved_id_is_refused(spark, export, target, bad_id):
+    Store.for_job(spark, export(users=[{"id": 1}]), target).commit()
+    with pytest.raises(BrokenKeys, match="users.id"):
+        maintenance.export_merge(spark, export(users=[{"id": 2}, {"id": bad_id}], images=[{"id": 1}]), target)
+    assert Store(spark, target).run == 1

@@ -1,10 +1,15 @@
 from datetime import timedelta
 
+import pytest
+
+from shelftide import streaming
 from shelftide.plans import notifications
 from shelftide.plans.notifications import upkeep
+from shelftide.sources.schemas import ALERTS_TOPIC
 from shelftide.sources.store import Store
+from shelftide.streaming.notifications import UNREAD_COUNTS
 from tests.support.compare import records, tuples
-from tests.support.exports import LONG_AGO, at, request, response
+from tests.support.exports import LONG_AGO, at, message, request, response
 from tests.support.failures import stopping_at_commit
 
 
@@ -84,4 +89,49 @@ def test_upkeep_writes_only_the_rows_it_changes_and_sees_those_added_since(spark
     source.add(notifications=[notification(50, LONG_AGO)])
     outcomes = notifications.notification_cleanup_job(spark, source, target).where("outcome != 'kept'")
     assert tuples(outcomes, "notification_id", "outcome") == [(0, "already_deleted"), (50, "expired")]
-    assert tuples(spark.read.parquet(f"{target}/notifications/*"), "id") == [(0,), (1,), (50,)]
+    assert tuples(spark.read.parquet(f"{target}/run=*/table=notifications/*"), "id") == [(0,), (1,), (50,)]
+
+
+def test_the_service_lets_a_request_reach_only_what_is_live_at_its_time(spark, export, target):
+    def serve(as_of):
+        result = streaming.notification_service_job(spark, source, target, as_of=as_of, first_cleanup=at(24).date())
+        return tuples(result, "origin", "source_id", "is_read", "marked_at", "deleted_at")
+
+    def unread_counts():
+        return tuples(UNREAD_COUNTS.read(Store(spark, target)))
+
+    month_old = at(24) - timedelta(days=30)
+    source = export(
+        notifications=[
+            notification(1, month_old - timedelta(microseconds=1)),
+            notification(2, month_old),
+            notification(3, at(0), is_read=None),
+            notification(4, at(0), user_id=2),
+        ],
+        topic_messages=[message(hour, ALERTS_TOPIC, {"user_id": 1}) for hour in (24, 25, 50)],
+        api_requests=[
+            request(1, "mark_read", at(24), notification_id=1),
+            request(2, "mark_all_read", at(24), user_id=1),
+            request(60, "mark_read", notification_id=4),
+        ],
+    )
+    with stopping_at_commit(target, after_publishing=True):
+        serve(at(30))
+    assert serve(at(30)) == [
+        ("message", 24, True, at(24), None),
+        ("message", 25, False, None, None),
+        ("stored", 1, False, None, at(24)),
+        ("stored", 2, True, at(24), None),
+        ("stored", 3, None, None, None),
+        ("stored", 4, False, None, None),
+    ]
+    assert unread_counts() == [(1, 1), (2, 1)]
+
+    later = serve(at(72))
+    assert later[2:5:2] == [("message", 50, False, None, None), ("stored", 2, True, at(24), at(48))]
+    assert later[-1] == ("stored", 4, True, at(60), None) and unread_counts() == [(1, 2), (2, 0)]
+    store = Store(spark, target)
+    assert tuples(store.read(upkeep.CLEANUPS)) == [(at(24), 1), (at(48), 1), (at(72), 0)]
+    assert tuples(store.read(upkeep.NOT_FOUND), "request_id") == [(1,)]
+    with pytest.raises(ValueError, match="would repeat"):
+        streaming.notification_ingest_job(spark, source, target)

@@ -5,11 +5,13 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from shelftide.operators.merge import with_new_ids
 from shelftide.session import side_by_side
 from shelftide.sources import keyed
 from shelftide.sources.keyed import KeyedTable
+from shelftide.sources.runs import CommitConflict
 from shelftide.sources.scratch import materialize, materialize_all, scratch_path, short_lived_scratch
-from shelftide.sources.store import CommitConflict, Store
+from shelftide.sources.store import Store
 from shelftide.streaming.runner import Stream
 from tests.support.compare import tuples
 from tests.support.frames import final_plan, frame
@@ -66,25 +68,31 @@ def test_no_commit_is_lost_in_a_race(spark, store):
     assert [store.reopen().mark(f"racer {number}") for number in range(8)] == list(range(8))
 
 
-def test_rows_count_as_read_only_once_the_reader_commits(spark, store):
-    store.commit(append={"notes": spark.range(2)})
-    assert ids(store.reopen().unread("notes", "reader")) == [0, 1]
-    assert ids(store.unread("notes", "reader")) == [0, 1]
-    store.commit(append={"notes": spark.range(2, 3)})
-    resumed = store.reopen()
-    assert ids(resumed.unread("notes", "reader")) == [2]
-    assert resumed.unread("notes", "reader") is None
+def test_a_stream_gets_each_committed_row_once_across_compactions_and_no_other(spark, export, target):
+    def follow():
+        stream = Stream(store.reopen(), "reader")
+        return stream.run(stream.table("users"), lambda current, users: current.stage(append={"seen": users}))
 
-
-def test_a_reader_gets_each_row_once_across_compactions(spark, store):
-    store.commit(append={"notes": spark.range(1)})
-    store.unread("notes", "reader")
+    source = export(users=[{"id": 0}])
+    store = Store.for_job(spark, source, target)
+    follow()
+    store.reopen().stage(append={"users": spark.range(90, 99)})
     for number in (1, 2, 3):
-        store.commit(append={"notes": spark.range(number, number + 1)})
+        store.commit(append={"users": spark.range(number, number + 1)}, change={"users": spark.range(1)})
         if number < 3:
-            store.compact("notes")
+            store.compact("users")
             store.commit()
-    assert ids(store.reopen().unread("notes", "reader")) == [1, 2, 3]
+    source.add(users=[{"id": 4}])
+    assert ids(Store.for_job(spark, source, target).read("users")) == [0, 1, 2, 3, 4]
+    assert ids(follow().read("seen")) == [0, 1, 2, 3, 4]
+
+
+def test_the_run_is_a_partition_column_for_any_reader(spark, export, target):
+    store = Store.for_job(spark, export(), target)
+    for number in (7, 8, 9):
+        store.commit(append={"notes": spark.range(number, number + 1)})
+    rows = spark.read.option("basePath", target).parquet(f"{target}/run=*/table=notes")
+    assert ids(rows.where("run > 1")) == [8, 9]
 
 
 def test_a_change_supersedes_rows_and_the_export_may_grow_before_and_after_a_rewrite(spark, export, target):
@@ -97,12 +105,10 @@ def test_a_change_supersedes_rows_and_the_export_may_grow_before_and_after_a_rew
     store.commit(change={"users": emails((1, "changed again"))})
     source.add(users=[{"id": 4, "email": "early"}])
     store.compact("users")
-    assert store.highest_id("users") == 4
     store.commit()
     source.add(users=[{"id": 5, "email": "late"}])
-    found = dict(tuples(store.reopen().read("users"), "id", "email"))
+    found = dict(tuples(Store.for_job(spark, source, target).read("users"), "id", "email"))
     assert found == {1: "changed again", 2: "kept", 3: "new", 4: "early", 5: "late"}
-    assert store.reopen().highest_id("users") == 5
 
 
 def test_rows_are_picked_by_their_current_values_and_once_each(spark, export, target):
@@ -120,11 +126,32 @@ def test_picking_a_few_rows_shuffles_nothing(spark, data_dir):
     assert "Exchange hashpartitioning" not in final_plan(picked)
 
 
-def test_the_highest_id_covers_dangling_keys_and_later_rows(spark, store):
-    assert store.highest_id("users") == 9
-    store.commit(append={"users": spark.range(20, 21)})
-    assert store.reopen().highest_id("users") == 20
-    assert store.highest_id("brands") == 0
+def test_no_id_is_given_twice_nor_one_that_an_export_could_have_or_point_to(spark, export, target):
+    source = export(users=[{"id": 1}], user_favorites=[{"id": 1, "user_id": 2, "product_id": 1}])
+    for exported_id in (3, 4):
+        store = Store.for_job(spark, source, target)
+        store.stage(append={"users": with_new_ids(spark.range(5).toDF("n"), store.highest_id("users"), ["n"])})
+        store.compact("users")
+        store.commit()
+        source.add(users=[{"id": exported_id}])
+    found = ids(Store.for_job(spark, source, target).read("users"))
+    assert found[:3] == [1, 3, 4] and len(set(found)) == len(found) == 13
+
+
+def test_an_export_that_has_lost_files_and_a_second_writing_store_are_refused(spark, export, target):
+    source = export(users=[{"id": n} for n in range(50)])
+    Store.for_job(spark, source, target).commit(append={"products": spark.range(1)})
+    fork = Store.for_job(spark, target, f"{target}-fork")
+    fork.commit(append={"products": spark.range(1, 2)})
+    assert ids(Store.for_job(spark, target, f"{target}-fork").read("products")) == [0, 1]
+    Store(spark, target).commit(append={"products": spark.range(2, 3)})
+    with pytest.raises(ValueError, match="have written products"):
+        Store.for_job(spark, target, f"{target}-fork")
+
+    file = Path("users.parquet", "part-1.parquet")
+    (source / file).write_bytes((export() / file).read_bytes())
+    with pytest.raises(ValueError, match="has lost files"):
+        Store.for_job(spark, source, target)
 
 
 def test_a_mistyped_source_is_an_error(spark, tmp_path, target):

@@ -32,7 +32,12 @@ NEED_TIME_ORDER = {
     "stream_drop_cooldown": ["price_histories"],
     "stream_variant_changes": ["crawl_responses"],
     "stream_unannounced_changes": ["price_histories", "topic_messages"],
+    "stream_day_closing": ["price_histories", "stock_histories"],
+    "stream_intake_report": ["topic_messages"],
 }
+# For these, time is the order of arrival.
+SERIALS = {"stream_day_closing": itemgetter("id"), "stream_intake_report": itemgetter("msg_offset")}
+NEED_ONE_ORDER = {"personal_notification_job": ["crawl_responses"], "notification_service_job": ["api_requests"]}
 TAKE_ANY_ORDER = {
     "notification_ingest_job": ["topic_messages"],
     "stream_current_priorities": ["topic_messages"],
@@ -56,7 +61,9 @@ def cut_into_arrivals(tables, name):
     """Takes a job's streamed tables out of ``tables``, in three parts. Of two, first one leads, then the other."""
     arrivals = [{}, {}, {}]
     for table, shares in zip((NEED_TIME_ORDER | TAKE_ANY_ORDER)[name], [(0, 0.5, 0.6, 1), (0, 0.3, 0.8, 1)]):
-        rows = sorted(tables.pop(table), key=TIME_ORDER[table]) if name in NEED_TIME_ORDER else tables.pop(table)
+        rows = tables.pop(table)
+        if name in NEED_TIME_ORDER:
+            rows.sort(key=SERIALS.get(name) or TIME_ORDER[table])
         for arrival, start, end in zip(arrivals, shares, shares[1:]):
             arrival[table] = rows[int(start * len(rows)) : int(end * len(rows))]
     return arrivals
@@ -93,20 +100,20 @@ def run_file_by_file(request, spark, tmp_path_factory):
 
     def run(name):
         tables = awkward_tables(8)
-        streamed = {table: tables.pop(table) for table in NEED_TIME_ORDER.get(name, ["crawl_responses"])}
+        streamed = {table: tables.pop(table) for table in (NEED_TIME_ORDER | NEED_ONE_ORDER)[name]}
         first, *others = ({table: rows[part::3] for table, rows in streamed.items()} for part in range(3))
         source, target = Export.create(folder / name / "source", **tables, **first), str(folder / name / "store")
         for files in others:
             source.add(**files)
         job = getattr(streaming, name)
-        with stopping_at_commit(target, 2):
+        with stopping_at_commit(target, 1 if name == "stream_variant_changes" else 2):
             job(spark, source, target, Feed(batch_limit=1))
         assert_matches_sql(job(spark, source, target, Feed(batch_limit=1)), source, name)
 
     yield from start_selected(request, run)
 
 
-@pytest.mark.parametrize("name", [*NEED_TIME_ORDER, "personal_notification_job"])
+@pytest.mark.parametrize("name", NEED_ONE_ORDER | NEED_TIME_ORDER)
 def test_a_limit_over_unsorted_files_does_not_change_the_result(run_file_by_file, name):
     run_file_by_file(name=name)
 
@@ -261,8 +268,9 @@ def test_users_are_notified_by_the_alerts_they_have_at_the_time(spark, export, t
         return request(number, "create_alert", user_id=user, product_id=1, discount_percent=percent)
 
     source = export(**ONE_FOLLOWED_PRODUCT, api_requests=[create(0, 8, 40.0)], crawl_responses=[priced(1, 80)])
-    for commit in (2, 3):
-        with stopping_at_commit(target, commit, after_publishing=True):
+    # Each attempt gets one stage further.
+    for _ in range(3):
+        with stopping_at_commit(target, after_publishing=True):
             streaming.personal_notification_job(spark, source, target)
     delete = request(2, "delete_alert", user_id=7, product_id=1)
     source.add(api_requests=[delete, create(-1, 7, 90.0)], crawl_responses=[priced(30, 40), priced(0, 1)])
@@ -270,7 +278,7 @@ def test_users_are_notified_by_the_alerts_they_have_at_the_time(spark, export, t
     assert tuples(notified, "fetch_id", "recency", "user_id", "threshold") == [(1, 1, 7, 10.0), (30, 1, 8, 40.0)]
 
     store = Store(spark, target)
-    assert tuples(store.read("price_alerts"), "user_id", "discount_percent") == [(7, 90.0), (8, 40.0)]
+    assert tuples(store.live("price_alerts"), "user_id", "discount_percent") == [(7, 90.0), (8, 40.0)]
     assert tuples(store.read(chain.LATE_REQUESTS), "request_id") == [(-1,)]
     assert tuples(store.read(late_table("personal_alerts_documents")), "fetch_id") == [(0,)]
     assert store.read(ALERTS_TOPIC).count() == 2 and streaming.notification_ingest_job(spark, source, target).isEmpty()
