@@ -5,40 +5,49 @@ Segmentation" (2009). Spark counts on labelled pages how often each kind of word
 the main content. A word scores that share, which is positive, and a tag its logarithm, which is
 negative. One linear scan then finds the stretch of a page with the highest sum.
 
-A kind is a tag's name, or for a word the link or block around it, and its place. On a page that
-marks its article or main part, the place is inside or outside that mark. On any other page it is
-the core, where the text is densest, or the margin. Labelled pages teach both kinds of place.
+A kind is a tag's name, or for a word the link or block around it, its place, and its cue. On a page
+that marks its article or main part, the place is inside or outside that mark. On any other page it
+is the core, where the text is densest, or the margin. The cue is the furniture, such as a menu or an
+advert, that the markup around a token speaks of. What any of these is worth is learned, and no text
+is left out before the scan.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cache
-from itertools import groupby
 from math import log
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.llm.frames import hash_sample, whole_text, with_fields
-from shelftide.llm.markup import INLINE, PROSE, UNMARKED, Page, Token, read_page
-
-# First guesses at the share of content, by place: for words, for the tags of prose, and for links and layout.
-_GUESSES = {
-    "inside": (0.99, 0.99, 0.99),
-    "outside": (0.001, 0.001, 0.001),
-    "core": (0.95, 0.95, 0.5),
-    "margin": (0.15, 0.5, 0.01),
-}
-# A first guess counts as this many labelled tokens.
-_GUESS_TOKENS = 20
+from shelftide.llm.markup import HINTED, PLAIN, Page, read_page
+
+# What broader kinds say about a kind counts as this many labelled tokens of its own.
+_BACKOFF_TOKENS = 20
+# Even within an article, links are lists of other pages about as often as not.
+_LINK_SHARE = 0.5
 # No single tag may outweigh a sentence.
 _LEAST_TAG_SHARE = 0.01
+_CENTRAL = ("inside", "core")
 _REGION = pa.struct({"content_start": pa.int64(), "content_end": pa.int64()})
 
-# Whether it is a word, its name, and its place.
-Kind = tuple[bool, str, str]
+
+class Kind(NamedTuple):
+    """All that a token's score depends on."""
+
+    is_word: bool
+    name: str
+    place: str
+    cue: str = PLAIN
+
+    @property
+    def is_furniture(self) -> bool:
+        """Whether the markup names the token's surroundings as something other than an article."""
+        return self.cue not in (PLAIN, HINTED)
 
 
 @dataclass(frozen=True)
@@ -48,27 +57,31 @@ class TokenWeights:
     counts: dict[Kind, tuple[int, int]] = field(default_factory=dict)
 
     def of(self, kind: Kind) -> float:
-        """The score of one word or tag."""
-        is_word, name, place = kind
-        for_words, for_prose, guess = _GUESSES[place]
-        # Outside the core, a table cell is more likely a column of the layout than part of the prose.
-        is_prose = name in INLINE or name in PROSE and (name, place) != ("td", "margin")
-        if name != "a" and (is_word or is_prose):
-            guess = for_words if is_word else for_prose
-        content, seen = self.counts.get(kind, (0, 0))
-        share = (content + _GUESS_TOKENS * guess) / (seen + _GUESS_TOKENS)
-        return share if is_word else log(max(share, _LEAST_TAG_SHARE))
+        """The score of one word or tag. Without any counts, only the density of words among tags decides.
+
+        A kind that was seldom seen is taken to be as unlikely as its place or its cue, whichever is less.
+        """
+        by_place = self._share(0.5, lambda other: other.place == kind.place)
+        by_cue = self._share(0.5, lambda other: other.is_furniture) if kind.is_furniture else 1
+        share = self._share(min(by_place, by_cue), lambda other: (other.place, other.cue) == (kind.place, kind.cue))
+        share = self._share(share * (_LINK_SHARE if kind.name == "a" else 1), lambda other: other == kind)
+        return share if kind.is_word else log(min(max(share, _LEAST_TAG_SHARE), 1 - 1e-6))
+
+    def _share(self, guess: float, is_alike: Callable[[Kind], bool]) -> float:
+        alike = [counts for other, counts in self.counts.items() if is_alike(other)]
+        content, seen = map(sum, zip((_BACKOFF_TOKENS * guess, _BACKOFF_TOKENS), *alike))
+        return content / seen
 
 
 def label_by_landmarks(pages: DataFrame, sample_pages: int = 5000) -> DataFrame:
     """Labelled pages where nobody has labelled any: those of a bounded sample that mark their article themselves.
 
-    The longest article, or else the main element, gives ``content_start`` and ``content_end``.
+    The article or main element around the densest text gives ``content_start`` and ``content_end``.
     """
 
     @F.arrow_udf("content_start long, content_end long")
     def regions(htmls: pa.Array) -> pa.Array:
-        return pa.array([_marked_region(read_page(html.as_py()).tokens) for html in htmls], _REGION)
+        return pa.array([_marked_region(read_page(html.as_py())) for html in htmls], _REGION)
 
     sample = hash_sample(pages.select(whole_text("html").alias("html")), ["html"], sample_pages)
     return with_fields(sample, regions("html")).where("content_start IS NOT NULL")
@@ -77,36 +90,43 @@ def label_by_landmarks(pages: DataFrame, sample_pages: int = 5000) -> DataFrame:
 def learn_token_weights(labelled: DataFrame) -> TokenWeights:
     """Count tokens on pages whose content lies in ``html[content_start:content_end]``. Rows with nulls teach nothing.
 
-    The names of tokens come from a fixed list, so the result has a few hundred entries at most.
+    Names and cues come from fixed lists, so the result has a few thousand entries at most.
     """
     pages = labelled.select("html", "content_start", "content_end").dropna()
-    counted = pages.mapInArrow(_count_kinds, "is_word boolean, name string, place string, content long, seen long")
-    totals = counted.groupBy("is_word", "name", "place").agg(F.sum("content"), F.sum("seen")).collect()
-    return TokenWeights({tuple(row[:3]): tuple(row[3:]) for row in totals})
+    schema = "is_word boolean, name string, place string, cue string, content long, seen long"
+    totals = pages.mapInArrow(_count_kinds, schema).groupBy(*Kind._fields).agg(F.sum("content"), F.sum("seen"))
+    return TokenWeights({Kind(*kind): (content, seen) for *kind, content, seen in totals.collect()})
 
 
-def extract_main_text(pages: DataFrame, weights: TokenWeights = TokenWeights()) -> DataFrame:
+def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     """The pages with ``text``: the blocks that the best stretch of their whole ``html`` touches, between blank lines.
 
     Character references are decoded, and white space within a block becomes one space. A line
     break is white space, and two in a row end a block. The text is empty if the page is null,
-    empty or all furniture. Of equally good stretches, the first wins. Broken markup is tolerated.
+    empty or all furniture. Of equally good stretches, the first wins. Broken markup is tolerated, and a
+    very long or deep page takes time in proportion to its length.
     """
 
     @F.arrow_udf("string")
     def main_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weigh = cache(weights.of)
         for htmls in batches:
-            texts = []
-            for html in htmls:
-                page = read_page(html.as_py())
-                scores = [weigh(kind) * count for kind, count in _kinds(page, _clearest_landmark(page.tokens))]
-                texts.append(_render(page.tokens, *best_stretch(scores)))
-            yield pa.array(texts, pa.string())
+            yield pa.array([main_text(html.as_py(), weigh) for html in htmls], pa.string())
 
     return with_fields(pages, F.struct(main_texts(whole_text("html")).alias("text")))
 
 
+def main_text(html: str, weigh: Callable[[Kind], float]) -> str:
+    """The text of one page's best stretch, without what interrupts an article and is more likely furniture than not."""
+    page = read_page(html)
+    kinds = list(_kinds(page, page.landmark))
+    stretch = range(*best_stretch([weigh(kind) * count for kind, count in kinds]))
+    unlikely = {at for at, (kind, _) in enumerate(kinds) if kind.is_word and kind.is_furniture and weigh(kind) < 0.5}
+    if all(at in unlikely or not kinds[at][0].is_word for at in stretch):
+        return ""
+    return _render(page, stretch, {at for at in unlikely if kinds[at][0].place in _CENTRAL})
+
+
 def best_stretch(scores: Sequence[float]) -> tuple[int, int]:
     """The start and end of the first run with the highest sum, by Kadane's scan. Empty if no score is positive."""
     best, best_total, start, total = (0, 0), 0.0, 0, 0.0
@@ -119,18 +139,17 @@ def best_stretch(scores: Sequence[float]) -> tuple[int, int]:
     return best
 
 
-def _clearest_landmark(tokens: list[Token]) -> int:
-    return max((token.landmark for token in tokens), default=UNMARKED)
-
-
-def _kinds(page: Page, mark: int) -> Iterator[tuple[Kind, int]]:
-    """Each token's kind, given which landmark counts as the mark, and how many words or tags it is."""
-    for position, (name, text, _, landmark, _) in enumerate(page.tokens):
-        if mark == UNMARKED:
-            place = "core" if position in page.core else "margin"
+def _kinds(page: Page, landmark: range | None) -> Iterator[tuple[Kind, int]]:
+    """Each token's kind, going by a landmark or else by the core, and how many words or tags it is."""
+    center, places = (page.core, ("margin", "core")) if landmark is None else (landmark, ("outside", "inside"))
+    for position, (name, text, _, element, _) in enumerate(page.tokens):
+        is_central = position in center
+        if text is None:
+            # An advert in the middle of an article must not split it, however many tags it has.
+            kind = Kind(False, name, places[is_central], element.cue)
+            yield kind, 0 if is_central and kind.is_furniture else 1
         else:
-            place = "inside" if landmark == mark else "outside"
-        yield (text is not None, name, place), 1 if text is None else _word_count(text)
+            yield Kind(True, name, places[is_central], element.cue), _word_count(text)
 
 
 def _word_count(text: str) -> int:
@@ -139,13 +158,10 @@ def _word_count(text: str) -> int:
     return max(len(words), sum(map(len, words)) // 10)
 
 
-def _marked_region(tokens: list[Token]) -> tuple[int | None, int | None]:
-    clearest = _clearest_landmark(tokens)
-    if clearest == UNMARKED:
+def _marked_region(page: Page) -> tuple[int | None, int | None]:
+    if not page.landmark:
         return None, None
-    runs = [list(run) for landmark, run in groupby(tokens, lambda token: token.landmark) if landmark == clearest]
-    longest = max(runs, key=lambda run: sum(len(token.text or "") for token in run))
-    return longest[0].offset, longest[-1].offset + 1
+    return page.tokens[page.landmark[0]].offset, page.tokens[page.landmark[-1]].offset + 1
 
 
 def _count_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,27 +169,30 @@ def _count_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
             page = read_page(row["html"])
-            for mark in {UNMARKED, _clearest_landmark(page.tokens)}:
-                for token, (kind, count) in zip(page.tokens, _kinds(page, mark), strict=True):
-                    seen[kind] += count
-                    content[kind] += count * (row["content_start"] <= token.offset < row["content_end"])
+            # A marked page also teaches how far the core can be trusted on pages without a mark.
+            for landmark in {None, page.landmark}:
+                for token, (kind, count) in zip(page.tokens, _kinds(page, landmark), strict=True):
+                    # A labelled region cannot say whether what interrupts it is content.
+                    if not (kind.is_furniture and kind.place in _CENTRAL):
+                        seen[kind] += count
+                        content[kind] += count * (row["content_start"] <= token.offset < row["content_end"])
     if seen:
         columns = zip(*((*kind, content[kind], seen[kind]) for kind in seen))
-        yield pa.record_batch([pa.array(column) for column in columns], ["is_word", "name", "place", "content", "seen"])
+        yield pa.record_batch([pa.array(column) for column in columns], [*Kind._fields, "content", "seen"])
 
 
-def _render(tokens: list[Token], start: int, end: int) -> str:
-    """The blocks that have text within ``tokens[start:end]``, each of them whole."""
+def _render(page: Page, stretch: range, inserts: set[int]) -> str:
+    """The blocks that have text within a stretch, each of them whole but for inserts."""
     blocks, parts, is_chosen, follows_break = [], [], False, False
-    for position, token in enumerate([*tokens, Token("", None, 0, UNMARKED, True)]):
-        if token.text is not None:
-            parts.append(token.text)
-            if not token.text.isspace():
-                is_chosen, follows_break = is_chosen or start <= position < end, False
-        elif token.ends_block or token.name == "br" and follows_break:
+    for position, token in enumerate([*page.tokens, None]):
+        if token is None or token.ends_block or token.name == "br" and follows_break:
             if is_chosen:
                 blocks.append(" ".join("".join(parts).split()))
             parts, is_chosen = [], False
+        elif token.text is not None and position not in inserts:
+            parts.append(token.text)
+            if not token.text.isspace():
+                is_chosen, follows_break = is_chosen or position in stretch, False
         elif token.name == "br":
             parts.append(" ")
             follows_break = True

@@ -18,13 +18,11 @@ PROSE = frozenset(
 )
 # Blocks that lay a page out.
 LAYOUT = frozenset("address article body center details div head header hgroup html main section summary".split())
-# What stands for a whole element that is no part of any article, and for any element not listed above.
-FURNITURE, OTHER = "furniture", "other"
-# How clearly the markup says that something is the main content.
-UNMARKED, IN_MAIN, IN_ARTICLE = range(3)
+# The name of any element not listed above.
+OTHER = "other"
+# The cue of text in no furniture, and of text whose surroundings only mention some, as "related-work" does.
+PLAIN, HINTED = "plain", "hinted"
 
-_BOXES = LAYOUT | {"td"}
-_OUTER_SHARE = 0.6
 # Elements without content or end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # For elements whose end tag may be left out, the start tags that end them.
@@ -37,18 +35,32 @@ _ENDED_BY = {
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
 }
-# Elements, and words in a class, id or role, that mark menus, notices, adverts, forms and reader comments.
-_FURNITURE_ELEMENTS = frozenset(
-    "aside audio button canvas dialog footer form iframe menu nav noscript object select svg template video".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog footer gdpr masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+# The cue that each element gives which is not meant for an article's text.
+_ELEMENT_CUES = {
+    **dict.fromkeys("audio button canvas iframe noscript object select svg template video".split(), "widget"),
+    **{"aside": "sidebar", "dialog": "notice", "footer": "footer", "form": "form", "menu": "menu", "nav": "menu"},
+}
+# The words in a class, id or role that give each cue.
+_CUE_WORDS = {
+    "advert": "ad ads advert advertisement adverts banner promo sponsor sponsored",
+    "comments": "comment comments replies reply",
+    "footer": "contentinfo copyright footer",
+    "header": "header masthead topbar",
+    "menu": "breadcrumb breadcrumbs menu nav navbar navigation pagination toolbar",
+    "notice": "alert consent cookie cookies dialog gdpr modal newsletter notice popup signup subscribe",
+    "sidebar": "complementary related share sharing sidebar social widget",
+}
+_WORD_CUES = {word: cue for cue, words in _CUE_WORDS.items() for word in words.split()}
+# Words that say where or of what shape a thing is, and so leave a cue beside them in force.
+_NEUTRAL_WORDS = frozenset(
+    "area articles bar block bottom box buttons container form inline inner item left links list main page panel "
+    "posts primary reader right section site slot top unit user wrap wrapper".split()
 )
-# Words that make a class describe what an element has, as in "has-sidebar", rather than what it is.
-_QUALIFIERS = frozenset("has no with without".split())
+
+_BOXES = LAYOUT | {"aside", "dialog", "footer", "form", "menu", "nav", "td"}
+# What text counts for in the search for the densest box: in the box around its own, in an article or
+# main element, somewhere below a box with a cue, and in what is furniture beyond doubt.
+_OUTER_SHARE, _MARKED_SHARE, _DOUBTED_SHARE, _FURNITURE_SHARE = 0.6, 2.0, 0.3, 1e-5
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
@@ -57,6 +69,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Eight digits are beyond any character already, and Python refuses to read thousands.
+_LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 
 class Token(NamedTuple):
@@ -65,68 +79,64 @@ class Token(NamedTuple):
     name: str
     text: str | None
     offset: int
-    landmark: int
+    element: "Element"
     ends_block: bool
 
 
 class Page(NamedTuple):
-    """The tokens of a page, and the positions of its ``core``.
+    """All tokens of a page, and the positions of its ``core`` and of the ``landmark`` around that, if any.
 
-    That is the element whose own blocks hold the most text, with its siblings of the same start
-    tag and build and at least half as much: the sections of one piece.
+    The core is the element whose own blocks hold the most text, with its siblings of the same start
+    tag and build and at least half as much: the sections of one piece. A landmark is an article or main element.
     """
 
     tokens: list[Token]
     core: range
+    landmark: range | None
 
 
-@dataclass(slots=True)
-class _Box:
-    """An element that can hold blocks: the tokens within it, and how much text its own blocks have."""
+@dataclass(slots=True, eq=False)
+class Element:
+    """An element and the tokens within it. Its ``cue`` says what kind of furniture it is or lies in."""
 
-    outer: "_Box | None"
+    name: str
     tag: str
+    outer: "Element | None"
     start: int
     end: int | None = None
+    cue: str = PLAIN
+    is_surely_furniture: bool = False
+    holder: str = "body"
+    landmark: "Element | None" = None
+    # The nearest element that can hold blocks, how much text that one's own blocks have, and what text counts for here.
+    box: "Element | None" = None
     weight: float = 0
     has_prose: bool = False
+    share: float = 1
 
-    def is_like(self, other: "_Box") -> bool:
+    def is_like(self, other: "Element") -> bool:
         """Whether two boxes are siblings with one start tag, whose text is bare in both or in neither."""
         return self.outer is other.outer and (self.tag, self.has_prose) == (other.tag, other.has_prose)
 
 
-class _Element(NamedTuple):
-    name: str
-    box: _Box
-    holder: str
-    landmark: int
-    is_furniture: bool
-
-
 def read_page(html: str) -> Page:
-    """Comments, scripts and styles leave no token, and an element of furniture leaves one tag."""
+    """Every run of text becomes a token, wherever it stands. Only comments, scripts and styles leave none."""
+    root = Element("", "", None, 0)
+    root.box = root
     tokens: list[Token] = []
-    boxes, depths, position = [_Box(None, "", 0)], Counter(), 0
-    stack = [_Element("", boxes[0], "body", UNMARKED, False)]
+    elements, stack, depths, position = [root], [root], Counter(), 0
 
     def add_text(end: int) -> None:
-        _, box, holder, landmark, is_furniture = stack[-1]
-        if end > position and not is_furniture:
-            tokens.append(Token(holder, unescape(html[position:end]), position, landmark, False))
-            size = 0 if holder == "a" else len(tokens[-1].text.strip())
-            box.weight += size
-            box.has_prose |= size > 0 and holder not in _BOXES
-            # Text that stands directly in a box may just as well be one paragraph of the box around it.
-            if holder in _BOXES and box.outer:
-                box.outer.weight += size * _OUTER_SHARE
-
-    def close() -> str:
+        if end > position:
+            text = unescape(_LONG_NUMBER.sub(r"&#\1", html[position:end]))
+            tokens.append(Token(stack[-1].holder, text, position, stack[-1], False))
+            _weigh(stack[-1], len(text.strip()))
+
+    def close() -> Element:
         closed = stack.pop()
         depths[closed.name] -= 1
-        if closed.box is not stack[-1].box:
-            closed.box.end = len(tokens)
-        return closed.name
+        closed.end = len(tokens)
+        return closed
 
     for match in _MARKUP.finditer(html):
         add_text(match.start())
@@ -134,57 +144,87 @@ def read_page(html: str) -> Page:
         _, is_end, name, attributes = match.groups()
         if not name:
             continue
-        name = name.lower()
-        known = kind = name if name in INLINE or name in PROSE or name in LAYOUT else OTHER
+        name, element = name.lower(), stack[-1]
+        known = name if name in INLINE or name in PROSE or name in _BOXES else OTHER
         if is_end:
-            is_silent = stack[-1].is_furniture
-            while depths[name] and close() != name:
+            while depths[name] and (element := close()).name != name:
                 pass
-            outer = stack[-1]
         else:
             while name in _ENDED_BY.get(stack[-1].name, ()):
                 close()
-            outer = stack[-1]
-            if name in _BOXES:
-                boxes.append(_Box(outer.box, match[0], len(tokens) + 1))
-            element = _open(name, attributes, outer, boxes[-1] if name in _BOXES else outer.box)
-            is_silent = outer.is_furniture
-            kind = FURNITURE if element.is_furniture else known
+            element = _opened(Element(name, match[0], stack[-1], len(tokens) + 1), attributes)
+            elements.append(element)
             if name not in _VOID and not (known == OTHER and attributes.endswith("/")):
                 stack.append(element)
                 depths[name] += 1
-        if not is_silent:
-            ends_block = name in PROSE or name in LAYOUT or name in _ENDED_BY["p"]
-            tokens.append(Token(kind, None, match.start(), outer.landmark, ends_block))
+        tokens.append(Token(known, None, match.start(), element, name in PROSE or name in _BOXES))
     add_text(len(html))
-    best = max(boxes, key=lambda box: box.weight)
-    core = [box for box in boxes if box.is_like(best) and 2 * box.weight >= best.weight]
-    return Page(tokens, range(core[0].start, len(tokens) if core[-1].end is None else core[-1].end))
 
+    def span(first: Element, last: Element) -> range:
+        return range(first.start, len(tokens) if last.end is None else last.end)
 
-def _open(name: str, attributes: str, outer: _Element, box: _Box) -> _Element:
-    values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())} if attributes else {}
-    landmark = outer.landmark
-    if name == "article" or values.get("itemprop") == "articlebody":
-        landmark = IN_ARTICLE
-    elif name == "main" or values.get("role") == "main":
-        # A page has one main part, so whatever is wrapped around it was no furniture after all.
-        return _Element(name, box, "main", max(landmark, IN_MAIN), False)
-    holder = name if outer.holder != "a" and (name == "a" or name in PROSE or name in LAYOUT) else outer.holder
-    return _Element(name, box, holder, landmark, outer.is_furniture or _is_furniture(name, values, outer.landmark))
+    best = max(elements, key=lambda element: element.weight)
+    core = [box for box in elements if box.is_like(best) and 2 * box.weight >= best.weight]
+    _settle_cues(elements, core)
+    return Page(tokens, span(core[0], core[-1]), best.landmark and span(core[0].landmark, core[-1].landmark))
 
 
-def _is_furniture(name: str, values: dict[str, str], landmark: int) -> bool:
-    # The header of an article holds its title, unlike that of a page.
-    if name in _FURNITURE_ELEMENTS or name == "header" and landmark == UNMARKED:
-        return True
-    if not values or name in ("html", "body"):
-        return False
+def _opened(element: Element, attributes: str) -> Element:
+    name, outer = element.name, element.outer
+    values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())} if attributes else {}
+    is_main = name == "main" or values.get("role") == "main"
+    is_landmark = is_main or name == "article" or values.get("itemprop") == "articlebody"
+    element.landmark = element if is_landmark else outer.landmark
+    element.box = element if name in _BOXES or is_landmark else outer.box
+    element.holder = name if outer.holder != "a" and (name == "a" or name in PROSE or name in _BOXES) else outer.holder
+
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        return True
-    labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    worded = (set(re.findall("[a-z]+", label)) for label in labels)
-    return any(
-        (words & _FURNITURE_WORDS or "header" in words and landmark == UNMARKED) and not words & _QUALIFIERS
-        for words in worded
-    )
+        element.cue, element.is_surely_furniture = "hidden", name not in ("html", "body")
+    elif name in _ELEMENT_CUES or name == "header":
+        element.cue, element.is_surely_furniture = _ELEMENT_CUES.get(name, name), name != "form"
+    elif values and name not in INLINE and not is_main and name not in ("html", "body"):
+        element.cue = _named_cue(" ".join(values.get(key, "") for key in ("class", "id", "role")))
+    # The header of an article holds its title, unlike that of a page.
+    if element.cue == "header" and outer.landmark:
+        element.cue, element.is_surely_furniture = PLAIN, False
+    doubt = _FURNITURE_SHARE if element.is_surely_furniture else 1 if element.cue in (PLAIN, HINTED) else _DOUBTED_SHARE
+    element.share = 1 if is_main else outer.share * doubt
+    return element
+
+
+def _named_cue(labels: str) -> str:
+    found = PLAIN
+    for label in labels.split():
+        cues = [_WORD_CUES.get(word) for word in re.findall("[a-z]+", label) if word not in _NEUTRAL_WORDS]
+        if cues and all(cues):
+            return cues[0]
+        found = HINTED if any(cues) else found
+    return found
+
+
+def _weigh(element: Element, characters: int) -> None:
+    box = element.box
+    if characters and element.holder != "a":
+        size = characters * element.share * (_MARKED_SHARE if element.landmark else 1)
+        size *= 1 if box.cue in (PLAIN, HINTED, "form") else _FURNITURE_SHARE
+        box.weight += size
+        box.has_prose |= element.holder not in _BOXES
+        # Text that stands directly in a box may just as well be one paragraph of the box around it.
+        if element.holder in _BOXES and box.outer:
+            box.outer.box.weight += size * _OUTER_SHARE
+
+
+def _settle_cues(elements: list[Element], core: list[Element]) -> None:
+    """What is wrapped around the core is no furniture, whatever it calls itself. All other cues pass inwards."""
+    frames = {box for box in core if box.cue in (PLAIN, HINTED) or box.cue == "form" and box.has_prose}
+    frame = core[0]
+    while frame := frame.outer:
+        if core[0].landmark or not frame.is_surely_furniture:
+            frames.add(frame)
+    for element in elements[1:]:
+        if element in frames:
+            element.cue = PLAIN
+        elif element.name == "article" and element.cue in (PLAIN, HINTED):
+            element.cue = "teaser"
+        if element.outer.cue != PLAIN and element.cue in (PLAIN, HINTED):
+            element.cue = element.outer.cue

@@ -1,21 +1,25 @@
 import random
 import re
+from functools import cache
 from html import unescape
 
 import pyarrow as pa
 import pytest
 
-from shelftide.llm import queries
+from shelftide.llm import html_extraction, queries
 from shelftide.llm.html_extraction import (
+    Kind,
     TokenWeights,
     best_stretch,
     extract_main_text,
     label_by_landmarks,
     learn_token_weights,
+    main_text,
 )
 from tests.llm.samples import ordered, prose, stored, table
 
 FIRST, SECOND, ASIDE = prose(1, 40), prose(2, 30), prose(3, 25)
+ARTICLE = f"Title\n\n{FIRST}\n\n{SECOND}"
 MENU = "<ul>" + "".join(f"<li><a href='/{n}'>Section {n}</a>" for n in range(6)) + "</ul>"
 
 # Pages, made up for the test, and their main texts.
@@ -45,6 +49,24 @@ PAGES = {
     f"<table><tr><td>{MENU}<td>{FIRST}<br><br>{SECOND}<td>{ASIDE}</table>": f"{FIRST}\n\n{SECOND}",
     f"{MENU}<div>{f'<div>{SECOND}</div>' * 3}</div><div><p>{ASIDE}</div>": "\n\n".join([SECOND] * 3),
     f"<div><p>{ASIDE}</div>" + f"<section>{f'<p>{FIRST}' * 3}</section>" * 2: "\n\n".join([FIRST] * 6),
+    **{
+        f"<nav>{MENU}</nav>{opening}<h1>Title</h1><p>{FIRST}<p>{SECOND}{closing}<footer>{ASIDE}</footer>": ARTICLE
+        for opening, closing in [
+            ("<article class='post tag-social-media'>", "</article>"),
+            ("<article class=category-cookies>", "</article>"),
+            ("<div class=content-sidebar-wrap>", f"<aside>{ASIDE}</aside></div>"),
+            ("<div class=sidebar-wrap><div>", f"</div><div class=sidebar>{ASIDE * 9}</div></div>"),
+            ("<form>", "<button>Send</button></form>"),
+            (f"<form><div>{MENU}</div><article>", f"</article><div id=comments><p>{ASIDE * 9}</div></form>"),
+            ("<article>Read this next</article><main>", "</main>"),
+            ("<main>", "<article><p>Read this next</article></main>"),
+        ]
+    },
+    (
+        f"<article><p>{FIRST}<section id=related-work><p>{SECOND}</section>"
+        "<pre>x = 1 <span class='token comment'># one</span></pre></article>"
+    ): f"{FIRST}\n\n{SECOND}\n\nx = 1 # one",
+    f"<p>a &#{'9' * 5000}; &#{'0' * 5000}98;": "a \ufffd b",
     "<article>" + "<div>" * 20_000 + "<p>deep" * 20_000: "\n\n".join(["deep"] * 20_000),
 }
 
@@ -77,14 +99,25 @@ def test_the_scan_alone_finds_the_articles_of_held_out_pages_whose_parts_are_pla
     assert dict(extract_main_text(pages(spark, expected), weights).collect()) == expected
 
 
-@pytest.mark.parametrize("teacher", ["none", "sample", "themselves"])
+@pytest.mark.parametrize("teacher", ["sample", "themselves"])
 def test_other_layouts_broken_markup_and_repeated_rows(spark, corpus, teacher):
     given = pages(spark, [*PAGES, *PAGES])
-    taught_by = {"none": given.limit(0), "sample": queries.read_table(spark, corpus, "pages"), "themselves": given}
+    taught_by = {"sample": queries.read_table(spark, corpus, "pages"), "themselves": given}
     weights = learn_token_weights(label_by_landmarks(taught_by[teacher].where("length(html) < 50000")))
     assert ordered(extract_main_text(given, weights).collect()) == ordered([*PAGES.items()] * 2)
 
 
+def test_marked_pages_need_both_the_training_and_the_scan(spark, corpus, monkeypatch):
+    def share_right(weights):
+        return sum(main_text(html, cache(weights.of)) == article_of(html) for html in htmls) / len(htmls)
+
+    htmls = [html for (html,) in stored(corpus, "pages", "html")]
+    trained = learn_token_weights(label_by_landmarks(pages(spark, htmls)))
+    assert share_right(trained) == 1 and share_right(TokenWeights()) < 0.1
+    monkeypatch.setattr(html_extraction, "best_stretch", lambda scores: (0, len(scores)))
+    assert share_right(trained) == 0
+
+
 def test_labels_decide_what_counts_as_content(spark):
     def page(seed):
         return f"<div><pre>{prose(seed, 12)}</pre></div>", f"<table><tr><td>{prose(seed + 1, 20)}</td></tr></table>"
@@ -101,8 +134,8 @@ def test_labels_decide_what_counts_as_content(spark):
 
 def test_words_always_score_positive_and_tags_negative():
     for counts in [(0, 10**9), (10**9, 10**9)]:
-        weights = TokenWeights({(is_word, "p", "core"): counts for is_word in (True, False)})
-        assert weights.of((False, "p", "core")) < 0 < weights.of((True, "p", "core"))
+        weights = TokenWeights({Kind(is_word, "p", "core"): counts for is_word in (True, False)})
+        assert weights.of(Kind(False, "p", "core")) < 0 < weights.of(Kind(True, "p", "core"))
 
 
 def test_the_scan_finds_the_highest_sum_and_the_first_of_equals():
@@ -115,4 +148,4 @@ def test_the_scan_finds_the_highest_sum_and_the_first_of_equals():
 
 
 def test_no_pages_give_no_rows(spark):
-    assert extract_main_text(pages(spark, [])).collect() == []
+    assert extract_main_text(pages(spark, []), TokenWeights()).collect() == []
