@@ -10,14 +10,13 @@ from string import ascii_lowercase
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelftide.llm.frames import draw, whole_text, with_fields
+from shelftide.llm.frames import draw, share, whole_text, with_fields
 
 UNDETERMINED = "und"
 
-_EXCERPT_CHARACTERS = 400
 # A long text is encoded in pieces. In one piece it would soon lean on itself more than on the dictionary.
 _PIECE_BYTES = 4096
 # A quick level settles clear cases. Below this margin, a thorough one has the last word.
@@ -26,19 +25,14 @@ _LETTERS_ONLY = bytes(code if code >= 128 or chr(code) in ascii_lowercase else o
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "margin": pa.float64()})
 
 
-def learn_dictionaries(
-    docs: DataFrame, sample_texts: int = 600, dictionary_bytes: int = 128 << 10, max_languages: int = 256
-) -> dict[str, bytes]:
-    """A raw-content dictionary for each ``lang``, from excerpts of at most ``sample_texts`` of its distinct texts.
+def learn_dictionaries(docs: DataFrame, sample_texts: int = 200, max_languages: int = 256) -> dict[str, bytes]:
+    """A raw-content dictionary for each ``lang``: the distinct lines of at most ``sample_texts`` of its whole texts.
 
     Rows with a null ``lang`` or without a letter teach nothing. More than ``max_languages``
-    languages are refused, which bounds what is collected and sent to every task.
+    languages are refused, so the two numbers bound what is collected and sent to every task.
     """
-    # The middle of a text is the part least likely to be a notice or heading that all languages share.
-    middle = F.greatest(F.shiftright(F.length(whole_text()) - _EXCERPT_CHARACTERS, 1), F.lit(1))
-    labelled = docs.where(F.col("lang").isNotNull() & whole_text().rlike(r"\p{L}")).select(
-        "lang", draw("text").alias("draw"), F.substring(whole_text(), middle, _EXCERPT_CHARACTERS).alias("excerpt")
-    )
+    labelled = docs.where(F.col("lang").isNotNull() & has_letter())
+    labelled = labelled.select("lang", draw("text").alias("draw"), whole_text().alias("text"))
     sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("draw")).take(max_languages + 1)
     if len(sizes) > max_languages:
         raise ValueError(f"The documents have more than {max_languages} languages; raise max_languages.")
@@ -46,14 +40,19 @@ def learn_dictionaries(
         return {}
     shares = F.create_map(*(F.lit(value) for lang, size in sizes for value in (lang, 2 * sample_texts / size)))
     drawn = labelled.where(F.col("draw") < shares[F.col("lang")]).distinct()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
     sample = sorted(drawn.withColumn("place", place).where(F.col("place") <= sample_texts).collect())
     return {
-        lang: b"".join(dict.fromkeys(_letters(row.excerpt) for row in rows))[:dictionary_bytes]
+        lang: b"".join(dict.fromkeys(_letters(line) for row in rows for line in row.text.splitlines()))
         for lang, rows in groupby(sample, lambda row: row.lang)
     }
 
 
+def has_letter() -> Column:
+    """Whether the ``text`` has anything that a language could be told by."""
+    return whole_text().rlike(r"\p{L}")
+
+
 def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.02) -> DataFrame:
     """The documents with ``lang_pred``, ``margin`` and ``rejected``, judged by their whole texts alone.
 
@@ -62,10 +61,11 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
     ``rejected``, though ``lang_pred`` still holds the best guess; a tie goes to the first name.
     A text that is null or has no letter is ``und`` with margin 0, as are all without dictionaries.
     """
+    shared = share(docs.sparkSession, dict(dictionaries))
 
     @F.arrow_udf("lang_pred string, margin double")
     def predictions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        classifier = _Classifier(dictionaries)
+        classifier = _Classifier(shared.value)
         for texts in batches:
             yield pa.array([classifier.predict(text.as_py()) for text in texts], _PREDICTION)
 

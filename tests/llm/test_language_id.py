@@ -1,5 +1,6 @@
 import pyarrow as pa
 import pytest
+import zstandard
 
 from shelftide.llm import queries
 from shelftide.llm.language_id import identify_language, learn_dictionaries
@@ -38,6 +39,29 @@ def test_the_whole_text_decides_and_the_label_does_not(spark, dictionaries):
     assert ordered(judged.select("doc_id", "lang_pred", "rejected").collect()) == [(0, "cy", False), (1, "bb", False)]
 
 
+def test_a_dictionary_holds_its_sampled_texts_whole(spark):
+    texts = [speech(n, 30_000, "aa") for n in range(5)]
+    [content] = learn_dictionaries(labelled(spark, [(1, text, "aa") for text in texts]), sample_texts=3).values()
+    assert sum(text.encode() in content for text in texts) == 3
+
+
+def test_language_and_margin_follow_from_plain_compressed_sizes(spark, dictionaries):
+    def judged(text, level):
+        sizes = []
+        for language, content in dictionaries.items():
+            raw = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            compressor = zstandard.ZstdCompressor(level=level, dict_data=raw, write_content_size=False)
+            sizes.append((len(compressor.compress(f" {text} ".encode())), language))
+        (best, language), (second, _), _ = sorted(sizes)
+        return language, 1 - best / second
+
+    texts = [f"{speech(n + 100, n, 'aa')} {speech(n + 200, 60 - n, 'bb')}" for n in range(1, 60, 2)]
+    expected = [quick if (quick := judged(text, 5))[1] >= 0.08 else judged(text, 13) for text in texts]
+    rows = identify_language(documents(spark, enumerate(texts)), dictionaries).orderBy("doc_id").collect()
+    assert [(row.lang_pred, row.margin) for row in rows] == expected
+    assert [row.rejected for row in rows] == [margin < 0.02 for _, margin in expected]
+
+
 def test_texts_without_letters_are_undetermined_and_narrow_margins_are_rejected(spark, dictionaries):
     assert dictionaries.keys() == LETTERS.keys()
     rows = identify_language(labelled(spark, [(None, text, None) for text in ODD_TEXTS * 2]), dictionaries).collect()
