@@ -50,11 +50,13 @@ def is_held_out(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
-def export_tokens(docs: DataFrame, target: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+def export_tokens(
+    docs: DataFrame, target: str | None = None, tokenizer_dir: str | None = None, shuffle_seed: int | None = None
+) -> DataFrame:
     """Write documents as token files, by default to the shared scratch folder, and list what the files hold."""
     target = target or scratch_path(docs.sparkSession, "tokens")
     encoder = WordEncoder(_tokenizer_path(tokenizer_dir, TOKENIZER_FILE))
-    write_token_files(docs, target, encoder, END_ID)
+    write_token_files(docs, target, encoder, END_ID, shuffle_seed=shuffle_seed)
     return read_token_documents(docs.sparkSession, target)
 
 

@@ -42,20 +42,32 @@ _SEQUENCES_PER_BATCH = 256
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, encoder: TextEncoder, end_id: int, sequence_length: int = 2048
+    docs: DataFrame,
+    folder: str,
+    encoder: TextEncoder,
+    end_id: int,
+    sequence_length: int = 2048,
+    shuffle_seed: int | None = None,
 ) -> None:
     """Encode every text, append ``end_id``, and write the ids to a new folder in ascending ``doc_id`` order.
 
     A null or empty text is its end id alone. Rows that share an id are all written, in an order
     that their texts fix, and null ids come last. An empty table gives a manifest without files.
-    Other columns are ignored. The folder must be one that pyarrow can reach from every executor.
+    A very long text runs over as many sequences as it needs. Other columns are ignored. The folder
+    must be one that pyarrow can reach from every executor.
+
+    With a ``shuffle_seed``, the order is a hash of the seed, the id and the row's place in the input.
+    That sends the repeats of a document far apart, so a trainer does not meet them in one sequence.
     """
     spark = docs.sparkSession
     location = Folder(spark, folder)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     # Equal rows are interchangeable, so where they came from may decide their shard. That splits a crowd of them.
-    spread = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+    origin = F.spark_partition_id()
+    if shuffle_seed is not None:
+        order, origin = ["origin"], F.xxhash64(F.lit(shuffle_seed), "doc_id", F.monotonically_increasing_id())
+    spread = texts.withColumn("origin", origin).repartitionByRange(*order, "origin")
     id_type = np.uint16 if max(encoder.largest_id, end_id) < 2**16 else np.uint32
     write = partial(_write_shard, location.uri, share(spark, encoder), end_id, id_type, sequence_length)
     shards = spread.sortWithinPartitions(*order).drop("origin").mapInArrow(write, _MANIFEST)
