@@ -1,46 +1,68 @@
 """From raw documents to token files: identify languages, drop near copies and benchmark leaks, mix, and encode.
 
 Every stage takes a session, the documents that the stage before it kept, and the corpus folder.
-All but the last return documents with the columns they were given.
+All but the last return documents with the columns they were given, whatever their names. Every
+stage judges a text whole, however long it is, and gives an empty table for an empty one.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftide.cli import main
 from shelftide.llm import queries
 from shelftide.llm.decontamination import drop_contaminated
-from shelftide.llm.language_id import identify_language, learn_dictionaries
+from shelftide.llm.language_id import has_letter, identify_language, learn_dictionaries
 from shelftide.llm.mixing import mix_sources
 from shelftide.llm.simhash import drop_near_duplicates
 from shelftide.llm.token_files import read_token_documents
 from shelftide.sources.scratch import materialize, scratch_path, short_lived_scratch
 
+_log = logging.getLogger(__name__)
+
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and texts that no language fits clearly. Without any ``lang``, none stays."""
+    """Drop texts without letters, null and empty ones among them, and texts that no language fits clearly, as in a tie.
+
+    Repeated rows stay or go together. A corpus without any ``lang`` gives nothing to tell languages
+    by, so all texts with a letter stay, with a warning.
+    """
+    dictionaries = learn_dictionaries(docs)
+    if not dictionaries:
+        _log.warning("No document with a letter has a lang, so none is dropped for its language.")
+        return docs.where(has_letter())
     wrapped = docs.select("text", F.struct("*").alias("document"))
-    return identify_language(wrapped, learn_dictionaries(docs)).where("NOT rejected").select("document.*")
+    return identify_language(wrapped, dictionaries).where("NOT rejected").select("document.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies, once even if its row repeats.
+
+    Null and empty texts are one group. A null id stays only if its group has no other.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's benchmark."""
+    """Drop the documents that hold a passage of the folder's benchmark, with all their repeats. Null texts stay."""
     return drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"), queries.BENCHMARK_WINDOW)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source comes near its target. Repeats keep their id."""
+    """Repeat or leave out documents so that each source comes near its target. Repeats keep their id.
+
+    Null is a source like any other, a null text has no words, and rows that are repeated already all count.
+    """
     return mix_sources(docs, queries.RECIPE)
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, target: str | None = None) -> DataFrame:
-    """Write the token files, and return where each document lies in them."""
-    return queries.export_tokens(docs, target)
+    """Write the token files in a shuffled order that parts repeated rows, and return where each row lies in them.
+
+    A null or empty text is its end id alone, and ids may be null.
+    """
+    return queries.export_tokens(docs, target, shuffle_seed=queries.RECIPE.seed)
 
 
 STAGES = [
