@@ -2,8 +2,9 @@
 
 Each module holds one operator or a part that several share; :mod:`shelftide.llm.queries` applies
 them to a folder of tables. Documents have an integer ``doc_id`` and a ``text``. Unless an operator
-says otherwise, a null text is an empty one, repeated rows each get their own result, an empty table
-gives an empty result, and other columns pass through, except that a result replaces a column of its name.
+says otherwise, a null text is an empty one, a very long text is handled whole and like any other,
+repeated rows each get their own result, an empty table gives an empty result, and other columns pass
+through, except that a result replaces a column of its name.
 
 Nothing else in the library imports this package.
 """

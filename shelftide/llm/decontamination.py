@@ -27,7 +27,7 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     item or one without words has none. ``hit_words`` are the ascending positions, from 0, of the
     document's words that lie in an occurrence of a window. ``items`` are the distinct ids of the
     items with such a window, as sorted strings, a null id as the empty string. A null or empty
-    document has no words, and an empty benchmark hits nothing.
+    document has no words, every window of a very long one is looked up, and an empty benchmark hits nothing.
     """
     # Counted before the hits are joined, so that no text is shuffled for a caller who wants only the figures.
     counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(f"[^{_SEPARATORS}]+")).cast("long"))

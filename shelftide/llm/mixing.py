@@ -34,7 +34,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The documents with their ``size``, their source's ``source_size`` and ``target``, and their ``copies``.
 
     A null or empty text has size 0, and a source without words gets no copies. Null is a source
-    like any other. Repeated rows all count, and get the same number of copies.
+    like any other. Repeated rows all count, and get the same number of copies. A very long text
+    is counted in full, and is taken whole or not at all.
     """
     planned, plan = _with_plan(docs.withColumn("size", word_count()), recipe)
     return planned.withColumns({name: F.col(plan)[name] for name in ("source_size", "target", "copies")}).drop(plan)

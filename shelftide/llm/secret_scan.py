@@ -70,6 +70,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, postings: DataF
     Positions count code points from 0, and ends are exclusive. Spans of different kinds may
     overlap. A null or empty text has none, and ids may be null or repeat. ``postings`` is a full
     index of these documents from :func:`~shelftide.llm.trigrams.build_postings`, if one is kept.
+    A very long text is indexed and verified to its end.
     """
     queries = {rule: query for rule in rules if (query := trigram_query(rule.pattern)) != ANY_TEXT}
     if postings is None:

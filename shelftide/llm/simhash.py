@@ -42,7 +42,8 @@ def simhash_groups(
     Fingerprints link when they differ in at most ``max_distance`` bits. A text with fewer words
     than a shingle is one shingle; a null or empty one has fingerprint 0 and links like any other.
     Rows that share an id are still judged by their own texts. A null id passes links on but never
-    names a group, unless the group has no other. Other columns are ignored.
+    names a group, unless the group has no other. Every shingle of a very long text votes.
+    Other columns are ignored.
     """
     prints = materialize(docs.select("doc_id", fingerprint(whole_text(), shingle_words).alias("node")))
     groups = _groups(prints, max_distance, shard_rows)

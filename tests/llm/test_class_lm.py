@@ -106,6 +106,10 @@ def test_no_single_move_improves_a_finished_clustering():
     assert (classes == 0).tolist() == [True] + [False] * 24
 
 
+def test_units_for_which_all_classes_tie_stay_where_they_are():
+    assert exchange_clustering(np.ones((7, 7)), 4, sweeps=3).tolist() == [0, 1, 2, 3, 1, 2, 3]
+
+
 def test_empty_tables(spark):
     model = train_class_model(documents(spark, []))
     assert score_texts(documents(spark, []), model).collect() == []

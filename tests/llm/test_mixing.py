@@ -64,3 +64,10 @@ def test_no_python_runs_on_executors(spark, corpus):
 def test_a_plan_shuffles_no_text(spark, corpus, either_join):
     shuffled = shuffled_columns(queries.source_mix(spark, corpus))
     assert "text" not in shuffled and ("size" in shuffled) == (either_join == "shuffle")
+
+
+def test_a_very_long_text_is_counted_and_repeated_whole(spark):
+    text = "word\t" * 1_000_000
+    docs, recipe = documents(spark, [(1, text, "a")], source=pa.string()), Recipe([1], budget=2)
+    assert plan_mix(docs, recipe).first()["size"] == 1_000_000
+    assert [row.text == text for row in mix_sources(docs, recipe).collect()] == [True, True]

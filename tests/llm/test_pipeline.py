@@ -1,4 +1,5 @@
 import os
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -32,7 +33,7 @@ def corpus_of(spark, rows):
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, folder):
     clean = [(n, speech(n, 80, lang), lang, f"s{n % 4}") for n, lang in enumerate(["aa", "bb"] * 30)]
-    clean += [(60, speech(60, 5000), None, None), (None, speech(61, 80), "aa", "s0")]
+    clean += [(60, speech(60, 150_000), None, None), (None, speech(61, 80), "aa", "s0")]
     unclear = [(100, None, "aa", "s0"), (101, "", "aa", "s0"), (102, "12 + 34", "aa", "s0"), (103, "zzz", None, "s0")]
     copies = [(200, *clean[0][1:]), (201, clean[60][1] + " edited", "aa", "s1"), clean[1]]
     leaks = [(300, f"{speech(300, 50)} {LEAK.upper()} {speech(301, 50)}", "aa", "s0")]
@@ -48,12 +49,21 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, fold
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
     written = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
-    assert ordered(written.collect()) == token_index([row[:2] for row in kept[3]], tokenizer, 2)
+    expected = token_index([row[:2] for row in kept[3]], tokenizer, 2)
+    assert ordered(written.drop("start").collect()) == ordered((row[0], *row[2:]) for row in expected)
+
+
+def test_a_corpus_without_labels_keeps_its_texts(spark, folder, caplog):
+    docs = corpus_of(spark, [(1, "some words", None, None), (2, "123", None, None), (3, None, None, None)])
+    assert [row.doc_id for row in corpus_pipeline.keep_clear_languages(spark, docs, folder).collect()] == [1]
+    assert "none is dropped for its language" in caplog.text
 
 
 def test_a_run_writes_token_files_and_keeps_no_copy_of_the_corpus(spark, data_dir, tmp_path, new_scratch_entries):
     index = corpus_pipeline.run(spark, str(data_dir / "sf0.001"), str(tmp_path / "tokens")).orderBy("start").collect()
     assert [row.start for row in index[1:]] == [row.start + row.n_tokens for row in index[:-1]]
+    repeats = len(index) - len({row.doc_id for row in index})
+    assert repeats > 50 > 10 * sum(before.doc_id == after.doc_id for before, after in pairwise(index))
     assert len(index) > 200 and list((tmp_path / "tokens").glob("*.arrow"))
     left = [file for entry in new_scratch_entries() for file in entry.rglob("*.parquet")]
     assert not any("text" in pq.read_schema(file).names for file in left)

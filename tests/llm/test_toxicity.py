@@ -1,4 +1,6 @@
 import random
+import re
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -6,7 +8,7 @@ import pytest
 
 from shelftide.llm import queries
 from shelftide.llm.frames import hash_sample
-from shelftide.llm.toxicity import Training, score_toxicity, train_toxicity
+from shelftide.llm.toxicity import Training, _gradient, score_toxicity, train_toxicity
 from tests.llm.brute_force import fold
 from tests.llm.samples import ODD_TEXTS, documents, prose, stored, table
 
@@ -104,3 +106,37 @@ def test_empty_tables(spark, model):
     assert scores(spark, model, []) == []
     untaught = train_toxicity(documents(spark, []), labels(spark, []))
     assert 0 < scores(spark, untaught, ["anything"])[0] < 0.5
+
+
+def test_a_score_is_the_softmax_of_the_plain_average_of_the_subwords_vectors(spark, model):
+    def bucket(gram):
+        return reduce(lambda value, letter: (value + ord(letter)) * 0x9E3779B97F4A7C15 % 2**64, gram, 0) >> 42
+
+    def by_hand(text):
+        words = [f" {word} " for word in re.findall("[a-z0-9\x80-\U0010ffff]+", (text or "").lower())]
+        grams = [word[at : at + size] for word in words for size in range(3, 7) for at in range(len(word) - size + 1)]
+        average = model.vectors[[0] * 500 + [rows.get(bucket(gram), 0) for gram in grams]].mean(axis=0)
+        powers = np.exp(average @ model.weights + model.bias)
+        return powers[1] / powers.sum()
+
+    rows = {int(known): row for row, known in enumerate(model.buckets, 1)}
+    texts = [*ODD_TEXTS, text_with(1, 60), text_with(2, 60, INSULTS), text_with(3, 400, MISSPELLED)]
+    assert scores(spark, model, texts) == pytest.approx([by_hand(text) for text in texts])
+
+
+def test_the_gradient_equals_the_slope_of_the_cross_entropy():
+    chance = np.random.default_rng(1)
+    toxic, shares, log_odds = chance.random(7), chance.dirichlet(np.ones(5), 7), chance.normal(size=6)
+
+    def loss(values):
+        likely = 1 / (1 + np.exp(-shares @ values[:-1] - values[-1]))
+        return -(toxic * np.log(likely) + (1 - toxic) * np.log(1 - likely)).sum()
+
+    slopes = [(loss(log_odds + step) - loss(log_odds - step)) / 2e-6 for step in 1e-6 * np.eye(6)]
+    block = toxic, np.full(7, 5), np.tile(np.arange(5), 7), shares.ravel()
+    assert _gradient([block], log_odds) == pytest.approx(slopes, abs=1e-7)
+
+
+def test_tied_labels_leave_a_text_undecided(spark):
+    tied = train_toxicity(documents(spark, [(1, "same words"), (2, "same words")]), labels(spark, [(1, 0), (2, 1)]))
+    assert scores(spark, tied, ["same words"]) == pytest.approx([0.5], abs=0.01)
