@@ -6,29 +6,31 @@ segment tree over the remaining capacities finds that sequence in logarithmic ti
 
 Pieces of one length are interchangeable, and so are sequences with the same room. So the search
 runs on the histogram of lengths, whose size the capacity fixes, and places whole runs at once. Spark
-numbers the pieces of each length and looks their places up. The result is that of one pass over the
-whole corpus: it does not depend on partitions, and none leaves half-empty sequences of its own.
+numbers the pieces of each length and looks their places up. The sequences are as full as after one
+pass over the whole corpus, and no partition leaves half-empty ones of its own.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import partial
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftide.llm.batches import binary_array, document_slices, ranges
 from shelftide.llm.byte_encoders import ByteEncoder
 from shelftide.llm.encoders import TextEncoder
 from shelftide.llm.frames import share, spare_name, whole_text
-from shelftide.operators.timeline import Timeline, count_before
+from shelftide.session import shuffle_partitions
 from shelftide.sources.scratch import materialize
 
 _TEXT_BYTES_PER_STEP = 4 << 20
+_LANES_PER_PARTITION = 4
 
 
 class Placement(NamedTuple):
@@ -90,8 +92,9 @@ def cut_pieces(docs: DataFrame, encoder: ByteEncoder | TextEncoder, end_id: int,
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give each piece its ``sequence_id``, and its ``offset`` there, from 0 and without gaps.
 
-    Pieces of equal ``length`` are taken by ``doc_id`` and ``piece``, and repeated rows each get a
-    place. A length that is null or not from 1 to the capacity is an error. No pieces give no rows.
+    Pieces of equal ``length`` are taken in an order that a hash of their columns fixes, and repeated
+    rows each get a place. A length that is null or not from 1 to the capacity is an error. No
+    pieces give no rows.
     """
     pieces = materialize(pieces)
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
@@ -102,7 +105,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     placements = pa.array(plan_placements(histogram, capacity), pa.struct(dict.fromkeys(Placement._fields, pa.int64())))
     plan = F.broadcast(pieces.sparkSession.createDataFrame(pa.table({step: placements})))
 
-    ranked = Timeline.of(pieces, ["length"], ["doc_id", "piece"]).add(**{rank: count_before()}).rows
+    ranked = _with_rank(pieces, histogram, rank)
     own, place = F.col(step), F.col(rank) - F.col(step).first_rank
     placed = ranked.join(plan, (F.col("length") == own["length"]) & (place >= 0) & (F.col(rank) < own.end_rank))
     sequence_id = own.first_sequence + F.call_function("div", place, own.each)
@@ -142,6 +145,21 @@ def plan_placements(histogram: Mapping[int, int], capacity: int) -> list[Placeme
     return plan
 
 
+def _with_rank(pieces: DataFrame, histogram: Mapping[int, int], rank: str) -> DataFrame:
+    """Number the pieces of each length. A common length, such as the full one, is counted in many lanes."""
+    spark, (lanes, lane, tie) = pieces.sparkSession, (spare_name(pieces, name) for name in ("lanes", "lane", "tie"))
+    lane_rows = sum(histogram.values()) / (_LANES_PER_PARTITION * shuffle_partitions(spark))
+    widths = {lane: list(histogram), lanes: [ceil(count / lane_rows) for count in histogram.values()]}
+    widths = spark.createDataFrame(pa.table({name: pa.array(values, pa.int64()) for name, values in widths.items()}))
+    laned = pieces.withColumn(tie, F.xxhash64("*")).join(F.broadcast(widths), F.col("length") == F.col(lane))
+    laned = laned.withColumn(lane, F.struct("length", F.pmod(tie, lanes).alias("number")))
+    # There is a lane per length and a few more per partition, however many pieces there are.
+    before = F.sum("count").over(Window.partitionBy(F.col(lane)["length"]).orderBy(lane)) - F.col("count")
+    starts = F.broadcast(laned.groupBy(lane).count().select(lane, before.alias(rank)))
+    within = F.row_number().over(Window.partitionBy(lane).orderBy(tie, "doc_id", "piece")) - 1
+    return laned.join(starts, lane).withColumn(rank, F.col(rank) + within).drop(lanes, lane, tie)
+
+
 def _cut_batches(
     encoder: Broadcast, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
