@@ -39,6 +39,8 @@ SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 3
 BYTE_TOKENIZER_FILE, PIECE_TOKENIZER_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 SEQUENCE_TOKENS, PACKED_END_ID = 2048, 0
 
+_ID_SPAN_BITS = 10
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a corpus folder."""
@@ -162,7 +164,9 @@ def shared_prefixes(spark: SparkSession, folder: str) -> DataFrame:
 
 def describe_trie(trie: PrefixTrie) -> DataFrame:
     """The nodes of a trie, each with a digest of the ids of the conversations that end in it."""
-    in_order = trie.members.repartition("rank").sortWithinPartitions("rank", "conv_id")
+    spans = trie.members.groupBy("rank", F.shiftright("conv_id", _ID_SPAN_BITS).alias("span"))
+    written = spans.agg(F.array_join(F.sort_array(F.collect_list("conv_id")), ",").cast("binary").alias("ids"))
+    in_order = written.repartition("rank").sortWithinPartitions("rank", "span")
     digests = in_order.mapInArrow(_digest_members, "first_rank long, digest string")
     ends = F.when(F.col("n_ends") > 0, F.col("digest")).otherwise(sha256().hexdigest()).alias("ends_sha256")
     figures = "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"
@@ -208,14 +212,14 @@ def _summarize_alignment(aligned: Alignment) -> Columns:
 
 
 def _digest_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A hash cannot be split, so the ids of a crowd of equal conversations stream through it and are never held."""
+    """A hash cannot be split. So many tasks sort and write a crowd's ids, and only the bytes stream through one."""
 
     def digests() -> Iterator[dict]:
-        rows = (row for batch in batches for row in zip(batch["rank"].to_pylist(), batch["conv_id"].to_pylist()))
+        rows = (row for batch in batches for row in zip(batch["rank"].to_pylist(), batch["ids"].to_pylist()))
         for rank, members in groupby(rows, itemgetter(0)):
-            digest = sha256(b"%d" % next(members)[1])
-            for _, conv_id in members:
-                digest.update(b",%d" % conv_id)
+            digest = sha256(next(members)[1])
+            for _, ids in members:
+                digest.update(b"," + ids)
             yield {"first_rank": rank, "digest": digest.hexdigest()}
 
     found = digests()
