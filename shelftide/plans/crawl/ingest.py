@@ -183,14 +183,19 @@ def _stage_links(store: Store, docs: DataFrame, attribute_uses: DataFrame, varia
         "variant_attribute_values": carried.distinct().join(values, "attribute_value_external_id"),
         "product_relations": upserts.with_product_ids(store, related),
     }
-    side_by_side(store.spark, *(partial(_stage_unlinked, store, *link) for link in links.items()))
+    owners = {
+        "product_id": upserts.ids_of(store.last_written("products"), "product"),
+        "variant_id": upserts.ids_of(store.last_written("variants"), "variant"),
+        "attribute_value_id": values,
+    }
 
+    def stage_new(table: str, rows: DataFrame) -> None:
+        if store.has(table):
+            column = next(column for column in owners if column in LINKS[table].names)
+            rows = rows.join(store.read(table, among=owners[column].select(column)), LINKS[table].names, "left_anti")
+        store.stage(append={table: rows})
 
-def _stage_unlinked(store: Store, table: str, links: DataFrame) -> None:
-    if store.has(table):
-        links = materialize(links.select(LINKS[table].names))
-        links = links.join(store.read(table, among=links), links.columns, "left_anti")
-    store.stage(append={table: links})
+    side_by_side(store.spark, *(partial(stage_new, *link) for link in links.items()))
 
 
 def _history_rows(store: Store, changed: DataFrame, variant_ids: DataFrame) -> Tables:
