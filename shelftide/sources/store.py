@@ -226,7 +226,7 @@ class Store:
         if stale == [self.origin(name)]:
             entry["merges"] = table.get("merges", {}) | {Folder(self.spark, *stale).stamp(): None}
             # Streams go on reading the origin, unless none can have begun with it.
-            entry["origin"] = self._committed["tables"].get(name, {}).get("origin")
+            entry["origin"] = self.origin(name) if self.run else None
         elif layout.dated_by and table.get("is_laid_out"):
             stale = self._touched_days(name)
         rows, path = self._current(name, name in schemas.ENTITIES, base=stale), self._new_path(name, "whole")
