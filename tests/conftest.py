@@ -38,6 +38,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Far from UTC and not a whole hour, so that any reliance on the session's zone shows.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()

@@ -120,3 +120,29 @@ def test_the_rank_of_a_product_without_links_is_spread_over_all(spark, export):
     scores = np.full(3, 1 / 3) @ np.linalg.matrix_power(0.05 + 0.85 * passed_on, 20)
     found = catalog.related_product_rank(spark, source)
     assert tuples(found) == list(zip("abc", [0, 1, 2], map(pytest.approx, scores)))
+
+
+def test_a_document_is_decoded_once_with_empty_values_for_what_it_lacks(spark, export):
+    full = {"id": "p1", "name": 'a "b"', "rating": 4, "isInStock": True, "brandId": "b", "images": [{}, {}], "new": 1}
+    unusable = [{"id": "p3", "ratingCount": 1.5}, {"id": ""}, "[]"]
+    responses = [response(n, body) for n, body in enumerate([full, {"id": "p2", "name": None}, *unusable])]
+    source = export(crawl_responses=[*responses, responses[0], response(9, full, status=500)])
+    columns = "external_id", "name", "rating", "is_active", "brand_external_id", "image_count", "last_updated"
+    assert tuples(crawl.product_document_decode(spark, source), *columns) == [
+        ("p1", 'a "b"', 4.0, True, "b", 2, at(0)),
+        ("p2", "", 0.0, False, "", 0, at(1)),
+    ]
+
+
+def test_attribute_values_are_told_apart_exactly_and_keyed_as_in_a_url(spark, export):
+    def colors(*values):
+        return {"attributes": [{"id": "c", "value": value} for value in values]}
+
+    overruled, last, nameless = {"id": "v"} | colors("gone"), {"id": "v"} | colors("a b*~", "\u00e9"), colors("none")
+    bodies = [{"id": "p1", "variants": [overruled, last, nameless]} | colors(None), {"id": "p2"} | colors("a b*~")]
+    source = export(crawl_responses=[response(n, body) for n, body in enumerate(bodies * 2)])
+    assert tuples(crawl.attribute_value_catalog(spark, source)) == [
+        ("c", "", "c-", True, False, 1),
+        ("c", "a b*~", "c-a+b%2A~", True, True, 2),
+        ("c", "\u00e9", "c-%C3%A9", False, True, 1),
+    ]

@@ -215,3 +215,24 @@ def test_fatigue_groups_days_by_doubling_loads_and_takes_no_null_text_for_a_repe
     ]
     found = notifications.notification_fatigue(spark, export(notifications=rows))
     assert tuples(found) == [(1, 2, 2, 0.5, 0.0), (4, 1, 4, 0.25, 0.25)]
+
+
+def test_units_sold_count_from_just_after_a_day_before_a_drop_to_a_day_after(spark, export):
+    moves = [(at(-24), -1), (at(-24) + TICK, -2), (at(0), -4), (at(0) + TICK, -8), (at(5), 50), (at(24), -16)]
+    stock = [
+        {"id": n, "product_id": 1, "variant_id": 1, "created_at": time, "change_quantity": quantity}
+        for n, (time, quantity) in enumerate([*moves, (at(24) + TICK, -32), (at(1), None)])
+    ]
+    drops = [price_change(1, -10, at(0)), price_change(2, -9.99, at(0)), price_change(3, -50, at(0), variant_id=2)]
+    found = analysis.price_drop_stock_response(spark, export(price_histories=drops, stock_histories=stock))
+    assert tuples(found) == [(1, 1, -10, 6, 24), (3, 2, -50, 0, 0)]
+
+
+def test_a_price_holds_until_another_follows_and_the_last_of_one_moment_counts(spark, export):
+    moves = [(5, 0), (9, 1), (5, 1), (-100, 4)]
+    history = [price_change(n, percent, at(hour)) for n, (percent, hour) in enumerate(moves)]
+    history += [price_change(8, 7, at(2), **GONE), price_change(9, 7, at(3), new_price=None)]
+    assert tuples(analysis.variant_price_intervals(spark, export(price_histories=history))) == [
+        (1, at(0), at(4), 105),
+        (1, at(4), None, 0),
+    ]
