@@ -5,17 +5,15 @@ between ASCII white space, with A to Z in lower case, and then one end token.
 
 All counts cover all training texts. First a bounded set of *units* is clustered: each of the most
 frequent words is one, and the others move together with the words of the same ending. Then Spark
-counts the neighbors of those others by class, and each that was seen often enough moves to its own
-best class, however many there are. Only rare and unseen words are left to their ending. Every word
+counts the neighbors of those others by class, and each moves to its own best class, however rare it
+is and however many there are. Only words that training never saw are left to their ending. Every word
 keeps its exact count and its class: the common ones are broadcast, and the others are looked up by a join.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, pairwise
 from math import log10
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +24,13 @@ from pyspark.sql import functions as F
 
 from shelftide.llm.batches import list_array, run_sums, split_words, text_slices
 from shelftide.llm.frames import share, whole_text
-from shelftide.llm.word_classes import class_bigrams, exchange_clustering, exchanged_class
+from shelftide.llm.word_classes import class_bigrams, exchange_clustering, exchanged_classes
 from shelftide.operators.joins import lookup
 from shelftide.sources.scratch import materialize
 
 _ENDING_CHARACTERS = 3
 _LONGEST_BROADCAST_WORD = 48
-_MOVES_PER_BATCH = 10_000
+_WORDS_PER_STEP = 500
 _TEXT_BYTES_PER_STEP = 4 << 20
 # A text's tokens that the broadcast lacks: their place, and the classes assumed for them and their two neighbors.
 _RARE = "rare array<struct<word string, place int, before int, assumed int, after int>>"
@@ -50,7 +48,7 @@ class Shape:
     ending_units: int = 766
     sweeps: int = 6
     broadcast_words: int = 400_000
-    min_count: int = 20
+    min_count: int = 1
 
 
 @dataclass(frozen=True)
@@ -288,26 +286,32 @@ def _count_neighbors(units: Units, classes: np.ndarray, batches: Iterator[pa.Rec
 def _move_words(
     classes: np.ndarray, pairs: np.ndarray, min_count: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    def pieces() -> Iterator[tuple[str, int, np.ndarray]]:
-        for batch in filter(len, batches):
-            runs, old = pc.run_end_encode(batch["word"]), classes[batch["unit"].to_numpy()]
-            last = runs.run_ends.to_numpy() - 1
-            slots, counts = (batch[name].flatten().to_numpy() for name in ("slots", "counts"))
-            spans = pairwise([0, *np.cumsum(batch["slots"].value_lengths().to_numpy())[last].tolist()])
-            for word, own, (start, end) in zip(runs.values.to_pylist(), old[last].tolist(), spans, strict=True):
-                yield word, own, np.bincount(slots[start:end], counts[start:end], 2 * len(pairs) + 1)
-
-    schema, moved = pa.schema({"word": pa.string(), "moved_from": pa.int32(), "moved_to": pa.int32()}), []
-    for (word, old), parts in groupby(pieces(), itemgetter(0, 1)):
-        seen = sum(part[2] for part in parts)
-        following, preceding, repeats = seen[: len(pairs)], seen[len(pairs) : -1], seen[-1]
-        if following.sum() + repeats >= min_count:
-            if (new := exchanged_class(pairs, old, following, preceding, repeats)) != old:
-                moved.append({"word": word, "moved_from": old, "moved_to": new})
-        if len(moved) == _MOVES_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(moved, schema)
-            moved = []
-    yield pa.RecordBatch.from_pylist(moved, schema)
+    width = 2 * len(pairs) + 1
+
+    def moved(words: pa.Array, old: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
+        new = exchanged_classes(pairs, old, seen).astype(np.int32)
+        moves = pa.record_batch({"word": words, "moved_from": old.astype(np.int32), "moved_to": new})
+        return moves.filter((new != old) & (seen[:, len(pairs) :].sum(axis=1) >= min_count))
+
+    # A batch's last word is held back, since its rows may go on in the next.
+    held = None
+    for batch in filter(len, batches):
+        runs = pc.run_end_encode(batch["word"])
+        words, ends = runs.values, runs.run_ends.to_numpy()
+        owners = np.repeat(np.arange(len(words)), np.diff(ends, prepend=0)).repeat(batch["slots"].value_lengths())
+        slots, counts = (batch[name].flatten().to_numpy() for name in ("slots", "counts"))
+        seen = np.bincount(owners * width + slots, counts, len(words) * width).reshape(-1, width)
+        old = classes[batch["unit"].to_numpy()[ends - 1]]
+        if held and held[0] == words[:1]:
+            seen[:1] += held[2]
+        elif held:
+            yield moved(*held)
+        for start in range(0, len(words) - 1, _WORDS_PER_STEP):
+            some = slice(start, min(start + _WORDS_PER_STEP, len(words) - 1))
+            yield moved(words[some], old[some], seen[some])
+        held = words[-1:], old[-1:], seen[-1:]
+    if held:
+        yield moved(*held)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -31,11 +31,36 @@ def exchange_clustering(bigrams: np.ndarray, class_count: int, sweeps: int) -> n
     return classes
 
 
-def exchanged_class(pairs: np.ndarray, old: int, following: np.ndarray, preceding: np.ndarray, repeats: float) -> int:
-    """Where one word of class ``old`` moves if all others stay. Its neighbors by class leave out its own repeats."""
-    without = pairs.copy()
-    _add(without, old, -following, -preceding, -repeats)
-    return _best_class(without, old, following, preceding, repeats)
+def exchanged_classes(pairs: np.ndarray, old: np.ndarray, neighbors: np.ndarray) -> np.ndarray:
+    """Where each of many words moves from its ``old`` class if all others stay.
+
+    A word's row of ``neighbors`` counts the classes that follow it, then those that precede it, and
+    last its own repeats. Most words have few neighbors, so only those that occur are worked on.
+    """
+    size, words = len(pairs), np.arange(len(old))
+    following, preceding, repeats = neighbors[:, :size], neighbors[:, size:-1], neighbors[:, -1]
+    inward = following + preceding + repeats[:, None]
+    gains, (word, other) = np.zeros(inward.shape), np.nonzero(inward)
+    added = inward[word, other]
+    gains[word, other] = _growth(pairs[other, other] - added * (other == old[word]), added)
+    for matrix, outgoing, incoming in ((pairs, following, preceding), (pairs.T, preceding, following)):
+        word, other = np.nonzero(outgoing)
+        entries, added, is_own = np.arange(len(word)), outgoing[word, other], other == old[word]
+        without = matrix.T[other]
+        without[entries, old[word]] -= added
+        without[is_own] -= incoming[word[is_own]]
+        terms = _growth(without, added[:, None])
+        terms[entries, other] = 0
+        owners, starts = np.unique(word, return_index=True)
+        gains[owners] += np.add.reduceat(terms, starts)
+
+        totals, counts = matrix.sum(axis=1), outgoing.sum(axis=1) + repeats
+        distinct, codes = np.unique(counts, return_inverse=True)
+        losses = _growth(totals, distinct[:, None])[codes]
+        losses[words, old] = _growth(totals[old] - counts, counts)
+        gains -= losses
+    best = 1 + gains[:, 1:].argmax(axis=1)
+    return np.where(gains[words, best] > gains[words, old] + 1e-9 * counts, best, old)
 
 
 def class_bigrams(bigrams: np.ndarray, classes: np.ndarray, class_count: int) -> np.ndarray:
@@ -69,5 +94,10 @@ def _gains(pairs: np.ndarray, following: np.ndarray, preceding: np.ndarray, repe
     return gains
 
 
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    """How much ``x log x`` grows with a count, exactly even where one is added to billions."""
+    return added * np.log(np.maximum(counts + added, 1)) + counts * np.log1p(added / np.maximum(counts, 1))
+
+
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))

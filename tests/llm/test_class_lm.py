@@ -9,7 +9,7 @@ import pytest
 
 from shelftide.llm import queries
 from shelftide.llm.class_lm import Shape, score_texts, train_class_model
-from shelftide.llm.word_classes import class_bigrams, exchange_clustering
+from shelftide.llm.word_classes import class_bigrams, exchange_clustering, exchanged_classes
 from tests.llm.brute_force import fold, spaced_words, unigram_scores
 from tests.llm.samples import ODD_TEXTS, documents, ordered, prose, stored
 
@@ -84,7 +84,7 @@ def test_words_with_one_ending_are_placed_by_their_own_neighbors(spark, broadcas
     counts = Counter(word for text in training for word in [*text.split(), None])
     words = [*filter(None, counts), "ring"]
     class_of = dict(zip(words, classes_of(model, words))) | {None: 0}
-    assert [class_of[word] for word in [*alike, "king"]] == [class_of[word] for word in ["the", "cat", "sees", "ring"]]
+    assert [class_of[word] for word in [*alike, "king"]] == [class_of[word] for word in ["the", "cat", "sees", "cat"]]
     sizes = [1 + sum(count + bool(word) for word, count in counts.items() if class_of[word] == n) for n in range(4)]
     assert model.class_sizes.tolist() == sizes
     steps = [(class_of[before], class_of[word], word) for before, word in pairwise([None, *alike, None])]
@@ -106,6 +106,21 @@ def test_no_single_move_improves_a_finished_clustering():
     assert (classes == 0).tolist() == [True] + [False] * 24
 
 
+def test_each_of_many_words_moves_to_where_the_likelihood_is_highest():
+    bigrams = np.random.default_rng(1).poisson(np.random.default_rng(2).exponential(0.4, (25, 25))).astype(float)
+    classes, repeats = np.r_[0, 1 + np.arange(24) % 4], bigrams.diagonal()
+
+    def likelihood(unit, target):
+        pairs = class_bigrams(bigrams, np.where(np.arange(25) == unit, target, classes), 5)
+        joint, left, right = ((n * np.log(np.maximum(n, 1))).sum() for n in (pairs, pairs.sum(0), pairs.sum(1)))
+        return joint - left - right
+
+    others, membership = bigrams - np.diag(repeats), np.eye(5)[classes]
+    neighbors = np.column_stack([others @ membership, others.T @ membership, repeats])
+    moved = exchanged_classes(class_bigrams(bigrams, classes, 5), classes[1:], neighbors[1:])
+    assert moved.tolist() == [max(range(1, 5), key=lambda target: likelihood(unit, target)) for unit in range(1, 25)]
+
+
 def test_units_for_which_all_classes_tie_stay_where_they_are():
     assert exchange_clustering(np.ones((7, 7)), 4, sweeps=3).tolist() == [0, 1, 2, 3, 1, 2, 3]
 
