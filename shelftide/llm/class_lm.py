@@ -31,6 +31,8 @@ from shelftide.sources.scratch import materialize
 _ENDING_CHARACTERS = 3
 _LONGEST_BROADCAST_WORD = 48
 _WORDS_PER_STEP = 500
+# Terms of a score are whole multiples of this, so that they add up to the same sum in any order.
+_GRAIN = 2.0**-38
 _TEXT_BYTES_PER_STEP = 4 << 20
 # A text's tokens that the broadcast lacks: their place, and the classes assumed for them and their two neighbors.
 _RARE = "rare array<struct<word string, place int, before int, assumed int, after int>>"
@@ -142,16 +144,14 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     parts = materialize(parts.withColumn("row", F.monotonically_increasing_id()))
 
     rare = lookup(parts.select("row", F.inline("rare")), model.word_counts, "word", "inner")
-    if model.word_counts.where("moved_to IS NOT NULL").count() > len(scorer.lexicon.moved().words):
-        step = F.lit(steps.ravel())
-        change = F.sum((step[F.col("new")] - step[F.col("old")]).cast("decimal(16, 14)")).cast("double")
-        changes = _changed_cells(rare, len(steps)).groupBy("row").agg(change.alias("change"))
-        parts = parts.join(changes, "row", "left").withColumn("class_part", F.expr("class_part + coalesce(change, 0)"))
-    # Decimals add up to the same sum in any order.
-    rare_counted = F.sum(F.log10(F.col("count") + 1).cast("decimal(16, 14)")).cast("double")
-    rare = rare.groupBy("row").agg(F.count("*").alias("rare_known"), rare_counted.alias("rare_counted"))
+    step = F.lit(steps.ravel())
+    rare = _changed_cells(rare, len(steps), F.col("count")).groupBy("row").agg(
+        F.count("carried").alias("rare_known"),
+        _steady_sum(F.log10(F.col("carried") + 1)).alias("rare_counted"),
+        _steady_sum(step[F.col("new")] - step[F.col("old")]).alias("change"),
+    )
     counted = F.col("counted") + F.coalesce("rare_counted", F.lit(0.0)) + log10(model.documents + 1)
-    score = F.col("class_part") + counted
+    score = F.col("class_part") + F.coalesce("change", F.lit(0.0)) + counted
     return parts.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
@@ -229,16 +229,23 @@ def _rare_batches(lexicon: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iter
             yield pa.record_batch({"rare": _rare_tokens(distinct, codes, lengths, *lexicon.value.look_up(distinct))})
 
 
-def _changed_cells(rare: DataFrame, size: int) -> DataFrame:
-    """Each bigram in which a rare token has moved: its ``row``, and its ``old`` and ``new`` cell of class pairs."""
+def _steady_sum(values: Column) -> Column:
+    return F.sum(F.rint(values / _GRAIN)) * _GRAIN
+
+
+def _changed_cells(rare: DataFrame, size: int, carried: Column) -> DataFrame:
+    """Each bigram with a rare token: its ``row``, and its cell of class pairs, ``old`` and ``new`` after all moves.
+
+    A value of each token is ``carried`` along by the bigram that the token ends.
+    """
     sides = F.expr(
-        "stack(2, place, before, assumed, NULL, moved_to, place + 1, assumed, after, moved_to, NULL)"
-        " AS (bigram, old_left, old_right, new_left, new_right)"
+        "stack(2, place, before, assumed, NULL, moved_to, carried, place + 1, assumed, after, moved_to, NULL, NULL)"
+        " AS (bigram, old_left, old_right, new_left, new_right, carried)"
     )
-    bigrams = rare.where("moved_to IS NOT NULL").select("row", sides).groupBy("row", "bigram", "old_left", "old_right")
+    bigrams = rare.withColumn("carried", carried).select("row", sides).groupBy("row", "bigram", "old_left", "old_right")
     left, right = (F.coalesce(F.max(f"new_{side}"), f"old_{side}") for side in ("left", "right"))
-    old = F.col("old_left") * size + F.col("old_right")
-    return bigrams.agg((left * size + right).alias("new")).select("row", old.alias("old"), "new")
+    cells = bigrams.agg((left * size + right).alias("new"), F.max("carried").alias("carried"))
+    return cells.select("row", (F.col("old_left") * size + F.col("old_right")).alias("old"), "new", "carried")
 
 
 def _class_pairs(texts: DataFrame, lexicon: _Lexicon, moves: DataFrame) -> np.ndarray:
@@ -249,7 +256,7 @@ def _class_pairs(texts: DataFrame, lexicon: _Lexicon, moves: DataFrame) -> np.nd
     if moves.count() > len(moved.words):
         rare = texts.mapInArrow(partial(_rare_batches, share(texts.sparkSession, lexicon)), _RARE)
         rare = materialize(rare.withColumn("row", F.monotonically_increasing_id())).select("row", F.inline("rare"))
-        changed = _changed_cells(lookup(rare, moves, "word", "inner"), size).groupBy("old", "new").count()
+        changed = _changed_cells(lookup(rare, moves, "word", "inner"), size, F.lit(0)).groupBy("old", "new").count()
         cells = changed.selectExpr("stack(2, old, -count, new, count) AS (cell, count)")
         pairs += _matrix(cells, size)
     return pairs
