@@ -52,6 +52,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def narrow_session(spark: SparkSession) -> SparkSession:
+    """A session like the given one whose shuffles, and with them a stream's state, have a single partition."""
+    narrow = spark.newSession()
+    for name, value in spark.conf.getAll.items() - narrow.conf.getAll.items():
+        narrow.conf.set(name, value)
+    narrow.conf.set("spark.sql.shuffle.partitions", "1")
+    return narrow
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once and return their results, so that small Spark jobs can share the cluster."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -15,6 +15,7 @@ from shelftide.functions.measures import is_true, trend_summary
 from shelftide.functions.times import micros, seconds
 from shelftide.monitoring import counted
 from shelftide.operators.joins import lookup, union_all
+from shelftide.session import narrow_session
 from shelftide.sources.schemas import MEASURES, TABLES
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store
@@ -108,8 +109,8 @@ def _totals() -> list[Column]:
 
 
 def _publisher(store: Store, measure: str, wait_minutes: int) -> Query:
-    """Each measure has a query of its own, since a query has one watermark."""
-    stream = Stream(store, f"closed_{measure}_days")
+    """Each measure has a query of its own, since a query has one watermark. Its state is a row per open day."""
+    stream = Stream(Store(narrow_session(store.spark), store.folder.uri), f"closed_{measure}_days")
     entries = stream.table(DAY_LEDGER, _ENTRY).where(F.col("measure") == measure)
     timed = entries.withColumn("event_time", F.timestamp_micros(micros(F.col("latest")) + _EVENT_TIME_SHIFT))
     watched = timed.withWatermark("event_time", f"{wait_minutes} minutes")

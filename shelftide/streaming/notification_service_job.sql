@@ -2,7 +2,8 @@ WITH known AS (
     SELECT 'stored' AS origin, id AS source_id, user_id, product_id, message, delivered_at, is_read, deleted_at
     FROM notifications
     UNION ALL
-    SELECT 'message', msg_offset, user_id, product_id, message, delivered_at, false, NULL FROM {{notification_ingest_job}}
+    SELECT 'message', msg_offset, user_id, product_id, message, delivered_at, false, NULL
+    FROM {{notification_ingest_job}}
 ), expiring AS (
     SELECT *, (
         SELECT min(midnight)

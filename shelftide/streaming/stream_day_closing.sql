@@ -9,7 +9,8 @@ WITH changes AS (
     GROUP BY ALL
 )
 SELECT c.measure, change_date,
-       CASE WHEN closed_by_id IS NULL THEN 'open' WHEN id < closed_by_id THEN 'published' ELSE 'correction' END AS status,
+       CASE WHEN closed_by_id IS NULL THEN 'open'
+            WHEN id < closed_by_id THEN 'published' ELSE 'correction' END AS status,
        closed_by_id, avg(value) AS avg_change, count(*) FILTER (value > 0) AS increases,
        count(*) FILTER (value < 0) AS decreases, count(*) FILTER (value = 0) AS no_change, count(*) AS total_changes
 FROM changes c JOIN closings d ON d.measure = c.measure AND change_date = created_at::DATE

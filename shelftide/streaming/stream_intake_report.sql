@@ -10,5 +10,6 @@ SELECT topic, date_trunc('hour', published_at) AS hour_start, sum(copies)::BIGIN
        count(*) FILTER (decodes AND latest = published_at) AS on_time,
        max(epoch_us(latest) - epoch_us(published_at)) FILTER (decodes AND latest > published_at) / 1e6
            AS max_delay_seconds
-FROM judged JOIN (SELECT topic, msg_offset, count(*) AS copies FROM topic_messages GROUP BY ALL) USING (topic, msg_offset)
+FROM judged
+JOIN (SELECT topic, msg_offset, count(*) AS copies FROM topic_messages GROUP BY ALL) USING (topic, msg_offset)
 GROUP BY ALL
