@@ -229,9 +229,9 @@ class Store:
             entry["origin"] = self.origin(name) if self.run else None
         elif layout.dated_by and table.get("is_laid_out"):
             stale = self._touched_days(name)
-        rows, path = self._current(name, name in schemas.ENTITIES, base=stale), self._new_path(name, "whole")
+        is_crawled = name in schemas.ENTITIES and "external_id" in schemas.ENTITIES[name].names
+        rows, path = self._current(name, tracked=is_crawled, base=stale), self._new_path(name, "whole")
         size = sum(Folder(self.spark, folder).size() for folder in stale + self.folders(name, "added", "changed"))
-        rows = rows if layout.bucketed_by else rows.drop(schemas.LAST_SEEN.name)
         entry["buckets"] = layout.write(rows, path, max(ceil(size / file_bytes(self.spark)), 1))
         days = [f"{path}/{day}" for day in sorted(Folder(self.spark, path).names()) if day.startswith("day=")]
         kept = sorted(set(self.folders(name, "base")) - set(stale))
@@ -306,7 +306,7 @@ class Store:
         few = keys.distinct().take(lookup_keys(self.spark) + 1)
         if len(few) > lookup_keys(self.spark):
             return None
-        return reduce(and_, (F.col(column).isin(*{row[column] for row in few} - {None}) for column in keys.columns))
+        return reduce(and_, (_is_one_of(column, {row[column] for row in few}) for column in keys.columns))
 
     def _touched_days(self, name: str) -> list[str]:
         """The day folders in which a row has been added or changed, or from which a change has moved one."""
@@ -397,6 +397,10 @@ class Store:
         self._update(name, merges=dict(merges[-_REMEMBERED_EXPORTS:]), schema=exported.schema.json())
 
 
+def _is_one_of(column: str, values: set[Any]) -> Column:
+    return F.col(column).isin(*(moment(value) if isinstance(value, datetime) else value for value in values - {None}))
+
+
 def _without_superseded(versions: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     later = changes.selectExpr(*(f"{column} AS later_{column}" for column in (*key, "run")))
     has_key = " AND ".join(f"{column} = later_{column}" for column in key)

@@ -4,13 +4,17 @@ import re
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
 from pyspark.sql import functions as F
 
+from shelftide import streaming
+from shelftide.cli import COMMANDS
 from shelftide.plans import analysis, catalog, crawl, maintenance
 from shelftide.plans.crawl.tracking import RECORDED
 from shelftide.session import FILE_BYTES, LOOKUP_KEYS
 from shelftide.sources.store import Store
-from tests.support.compare import records, tuples
+from tests.support.awkward import awkward_tables
+from tests.support.compare import assert_matches_sql, records, tuples
 from tests.support.exports import at, price_change, response
 from tests.support.frames import final_plan, frame, scanned
 
@@ -117,3 +121,21 @@ def test_a_lookup_skips_row_groups_by_their_ranges_and_bloom_filters(spark, expo
     # No product has an odd id, but the range of some row group holds nearly each of these.
     absent = analysis.product_price_history(spark, target, range(1, 20_000, 1000))
     assert absent.isEmpty() and scanned(absent, "numOutputRows") < 2500
+
+
+def test_state_with_a_time_in_its_key_is_found_again_after_a_compaction(spark, export, target):
+    source = export(price_histories=[price_change(1, -40, at(0))])
+    streaming.stream_anomaly_windows(spark, source, target)
+    maintenance.store_compaction(spark, target)
+    source.add(price_histories=[price_change(2, -90, at(0))])
+    assert tuples(streaming.stream_anomaly_windows(spark, source, target), "anomaly_count") == [(2,)] * 24
+
+
+@pytest.mark.parametrize(
+    "name",
+    "alert_request_job notification_service_job price_drop_alert_job product_lookup_job stream_day_closing".split(),
+)
+def test_a_job_gives_the_same_result_on_a_migrated_store(spark, export, target, name):
+    spark, source = session(spark, **{FILE_BYTES: "2000"}), export(**awkward_tables(7))
+    maintenance.store_migration(spark, source, target)
+    assert_matches_sql(COMMANDS[name](spark, target, target), source, name)
