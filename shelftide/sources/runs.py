@@ -25,6 +25,8 @@ from shelftide.sources.files import Folder
 
 Listing = dict[str, dict[str, Any]]
 
+DRAFTS = "_drafts"
+
 _LIST_FILE = "_list.json"
 _ATTEMPTS = 20
 _AFTER_ALL_RUNS = 2**31 - 1
@@ -45,7 +47,7 @@ def latest_run(store: Folder) -> tuple[int, Listing]:
 
 def new_draft(spark: SparkSession, store: Folder) -> Folder:
     """A place for the folders of a run that is yet to be committed."""
-    return Folder(spark, store.path(f"_drafts/{uuid4().hex}"))
+    return Folder(spark, store.path(f"{DRAFTS}/{uuid4().hex}"))
 
 
 def commit_draft(store: Folder, draft: Folder, next_listing: Callable[[Listing], Listing]) -> tuple[int, Listing]:

@@ -5,6 +5,7 @@ store, where each micro-batch is one run, or in Spark's own file sink, whose log
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext, suppress
 from dataclasses import dataclass
 from functools import partial
@@ -21,12 +22,15 @@ from shelftide.operators.joins import union_all
 from shelftide.sources import schemas
 from shelftide.sources.brokers import KafkaBroker
 from shelftide.sources.files import Folder
-from shelftide.sources.runs import CommitConflict, added_pattern, by_root
+from shelftide.sources.readers import note_reader
+from shelftide.sources.runs import CommitConflict, added_pattern, by_root, latest_run
 from shelftide.sources.scratch import materialize, short_lived_scratch
 from shelftide.sources.store import Store, no_rows
 from shelftide.sources.topics import MESSAGE_ID, decode_messages
 
 StageBatch = Callable[[Store, DataFrame], None]
+# Takes the batch that a query has last completed, or None if it has since looked for input and found none.
+NotePosition = Callable[[int | None], None]
 
 _LOG = "topic_messages"
 _RETRIES_AFTER_CONFLICT = 3
@@ -58,6 +62,8 @@ class Query:
     writer: DataStreamWriter
     reporter: BatchReporter
     settle: Callable[[], None]
+    #: Looks how far the store is, and gives the action that notes the query as having read that far.
+    bookmark: Callable[[], NotePosition]
 
     @contextmanager
     def running(self, **trigger: Any) -> Iterator[StreamingQuery]:
@@ -69,16 +75,28 @@ class Query:
             finally:
                 query.stop()
 
+    def keep_bookmarks(self, running: StreamingQuery) -> None:
+        """Until the query ends, note how far it has read whenever it runs out of input."""
+        while running.isActive:
+            note = self.bookmark()
+            running.processAllAvailable()
+            if running.isActive:
+                note(None)
+
 
 def run_queries(feed: Feed, *queries: Query) -> None:
     """Let each query in turn handle all that has arrived. Then, if the feed says so, run all until one ends."""
     for query in queries:
+        note = query.bookmark()
         with query.running(availableNow=True) as running:
             running.awaitTermination()
+            if last := running.lastProgress:
+                note(last.batchId if "addBatch" in last.durationMs else None)
         query.settle()
     if feed.every:
-        with ExitStack() as started:
+        with ThreadPoolExecutor(len(queries)) as watchers, ExitStack() as started:
             running = [started.enter_context(query.running(processingTime=feed.every)) for query in queries]
+            watchers.map(Query.keep_bookmarks, queries, running)
             while not any(query.awaitTermination(1) for query in running):
                 continue
 
@@ -95,6 +113,7 @@ class Stream:
         self._store, self._name, self._feed, self._order = store, name, feed, ordered_by
         self._source_limit = feed.batch_limit if ordered_by is None else None
         self._cuts_backlog = ordered_by is not None and bool(feed.batch_limit)
+        self._followed: set[str] = set()
         self._reporter = BatchReporter(f"{name} on {store.folder.uri}")
         self._is_new = not store.folder.names(f"_streams/{name}/offsets")
         if self._is_new and store.mark(f"{name} batch", -1) >= 0:
@@ -182,7 +201,20 @@ class Stream:
 
     def _query(self, writer: DataStreamWriter, settle: Callable[[], None] = lambda: None) -> Query:
         writer = writer.option("checkpointLocation", self._store.folder.path(f"_streams/{self._name}"))
-        return Query(self._store.spark, writer.queryName(self._reporter.query_name), self._reporter, settle)
+        named = writer.queryName(self._reporter.query_name)
+        return Query(self._store.spark, named, self._reporter, settle, self._bookmark)
+
+    def _bookmark(self) -> NotePosition:
+        folder = self._store.folder
+        run, begun_earlier = latest_run(folder)[0], folder.names(f"_streams/{self._name}/offsets")
+
+        def note(batch: int | None) -> None:
+            # A query may be stopped after any batch, and only a new one without a limit holds all that there was.
+            if batch is None or not self._source_limit and str(batch) not in begun_earlier:
+                for table in self._followed:
+                    note_reader(folder, table, self._name, run)
+
+        return note
 
     def _steps(self, arrived: DataFrame, number: int) -> Iterator[tuple[DataFrame, tuple[str, Any]]]:
         """What is left to do of a micro-batch: the rows of each commit, and the mark that says they are done."""
@@ -220,6 +252,8 @@ class Stream:
             store.read(name)
             return union_all(self._fixed(store.folders(name), schema))
         origin = store.origin(name)
+        self._followed.add(name)
+        note_reader(store.folder, name, self._name)
         if self._is_new and store.folders(name, "base") and not (origin and Folder(store.spark, origin).exists()):
             # Only a rewritten base still holds the first rows, so the stream begins with the table as it is now.
             store.set_mark(began, [store.run, store.folders(name, "base", "added"), []])

@@ -9,6 +9,8 @@ import pytest
 
 from shelftide import streaming
 from shelftide.plans import crawl
+from shelftide.sources.files import Folder
+from shelftide.sources.readers import reader_positions
 from shelftide.sources.schemas import ALERTS_TOPIC, UPDATES_TOPIC
 from shelftide.sources.store import Store
 from shelftide.streaming.chain import TOPICS
@@ -69,6 +71,8 @@ def test_a_chain_that_keeps_running_notifies_of_a_later_response(spark, export,
             wait_until(lambda: len(session.streams.active) == 5)
             source.add(crawl_responses=[priced(1, 80)])
             wait_until(lambda: not Store(spark, target).read("notifications").isEmpty())
+            last_run = Store(spark, target).run
+            wait_until(lambda: min(run for *_, run in reader_positions(Folder(spark, target))) >= last_run)
         finally:
             for query in session.streams.active:
                 query.stop()
