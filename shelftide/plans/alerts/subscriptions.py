@@ -68,8 +68,8 @@ def user_price_alerts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def new_requests(store: Store, log: DataFrame) -> DataFrame:
-    """The requests of a log to create and delete alerts that the store has not applied."""
-    return store.unseen(requests_to(log, *ALERT_ROUTES), OUTCOMES, ["request_id"])
+    """The requests of a log to create and delete alerts that the store has neither applied nor erased."""
+    return store.unseen(store.without_erased(requests_to(log, *ALERT_ROUTES)), OUTCOMES, ["request_id"])
 
 
 def stage_requests(store: Store, requests: DataFrame) -> None:

@@ -1,15 +1,21 @@
-"""Erasing closed accounts for good."""
+"""Erasing closed accounts for good: into a new store, or within one that jobs and streams go on using."""
+
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftide.operators.joins import lookup, union_all
-from shelftide.sources.schemas import ALERTS_TOPIC
-from shelftide.sources.scratch import materialize, materialize_all, scratch_path
-from shelftide.sources.store import Store
-from shelftide.sources.topics import decode_messages
+from shelftide.session import side_by_side
+from shelftide.sources.schemas import ALERTS_TOPIC, LOGS, QUEUES
+from shelftide.sources.scratch import materialize, scratch_path
+from shelftide.sources.store import ERASED_USERS, Store
+from shelftide.sources.topics import MESSAGE_ID, decode_messages
 
 RECEIPTS = "erasure_receipts"
+# One row per sweep, user and table, with the number of rows removed.
+SWEPT_ROWS = "erasure_sweeps"
 
 # The tables that hold rows of a user, and what a receipt calls their count.
 _COUNTED = {
@@ -18,54 +24,140 @@ _COUNTED = {
     "api_requests": "requests",
     "topic_messages": "messages",
 }
+_ENVELOPE = (*MESSAGE_ID, "msg_key", "payload")
 
 
 def user_erasure_job(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Copy users, favorites, notifications, requests and messages to a new store, without the soft-deleted users'.
 
-    No job removes a file, so only a store that never held a row is rid of it: the target must be
-    new, and keeps no link to the source, which is the operator's to retire. Returns the receipt,
+    No job removes a file, so only a store that never held a row is rid of it at once: the target must
+    be new, and keeps no link to the source, which is the operator's to retire. Returns the receipt,
     which counts what was left out of each user. A rerun returns it again and writes nothing.
+    For a store that is in use, see :func:`erasure_sweep_job`.
     """
     origin, store = Store(spark, source), Store(spark, target or scratch_path(spark, "store"))
     closed = materialize(origin.read("users").where("deleted_at IS NOT NULL").selectExpr("id AS owner", "deleted_at"))
     if store.owned() or store.has("users"):
         if store.has(RECEIPTS) and store.unseen(closed.toDF("user_id", "deleted_at"), RECEIPTS, ["user_id"]).isEmpty():
             return store.read(RECEIPTS)
-        raise FileExistsError(f"The files in {target} may hold rows of closed accounts. Erase into a new store.")
-
-    owned = _with_owners(origin, closed)
-    removed = union_all(
-        lookup(rows, closed, "owner", "left_semi").select("owner", F.lit(name).alias("table"))
-        for name, rows in owned.items()
-    )
-    counts = (F.count_if(F.col("table") == name).alias(counted) for name, counted in _COUNTED.items())
-    receipts = union_all([closed, removed]).groupBy(F.col("owner").alias("user_id"))
-    kept = {name: lookup(rows, closed, "owner", "left_anti") for name, rows in owned.items()}
+        raise FileExistsError(f"{target} may hold closed accounts. Erase into a new store, or run erasure_sweep_job.")
+
+    accounts = _Accounts.of(origin, closed.select("owner"))
+    owned = {name: accounts.with_owner(name, origin.read(name)) for name in _COUNTED}
+    counts = (F.count_if(F.col("table_name") == name).alias(counted) for name, counted in _COUNTED.items())
+    receipts = union_all([closed, accounts.belongings(owned)]).groupBy(F.col("owner").alias("user_id"))
     receipts = receipts.agg(F.max("deleted_at").alias("deleted_at"), *counts)
-    store.stage(replace={"users": origin.live("users"), **kept, RECEIPTS: receipts})
+    kept = {name: accounts.others(rows) for name, rows in owned.items()} | {"users": origin.live("users")}
+    store.stage(replace=kept | {RECEIPTS: receipts, ERASED_USERS: accounts.owners.toDF("user_id")})
     store.continue_ids(origin)
     store.commit()
     return store.read(RECEIPTS)
 
 
-def _with_owners(origin: Store, closed: DataFrame) -> dict[str, DataFrame]:
-    """Each table's rows with the user they belong to, as far as that can be a closed account."""
-    notifications = origin.read("notifications").withColumn("owner", F.col("user_id"))
-    messages = origin.read("topic_messages")
-    alerts = decode_messages(messages, ALERTS_TOPIC)
+def erasure_sweep_job(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Remove the soft-deleted users from every table of a store in one commit, while its jobs and streams go on.
+
+    That takes in what jobs have derived: alerts, cooldowns, outcomes, read marks, queued records and
+    refused messages. Only tables that hold such a row are rewritten. The accounts' ids are
+    remembered, so no later export brings their rows back, and the next sweep removes what late
+    messages have left. The old files stay until the operator removes what ``retired_folders``
+    lists. The source and the records already published to a topic are not touched.
+
+    Returns how many rows all sweeps so far have removed, per user and table.
+    """
+    store = Store.for_job(spark, source, target)
+    closed = store.read("users").where("deleted_at IS NOT NULL").selectExpr("id AS user_id")
+    newly_closed = materialize(store.without_erased(closed))
+    erased = [store.read(ERASED_USERS)] if store.has(ERASED_USERS) else []
+    accounts = _Accounts.of(store, union_all([newly_closed, *erased]).toDF("owner"))
+
+    if not (names := _tables_about_users(store)):
+        raise ValueError(f"Every table about users is another store's. Sweep {store.lender('users')} instead.")
+    owned = side_by_side(spark, *(partial(accounts.with_owner, name, store.read(name)) for name in names))
+    found = accounts.belongings(dict(zip(names, owned))).groupBy(F.col("owner").alias("user_id"), "table_name")
+    found = materialize(found.agg(F.count("*").alias("rows_removed")))
+    touched = [name for (name,) in found.select("table_name").distinct().collect()]
+    if touched or not store.has(SWEPT_ROWS):
+        side_by_side(spark, *(partial(store.compact, name, partial(accounts.removed_from, name)) for name in touched))
+        for name in touched:
+            store.note_import(name)
+        store.commit(append={SWEPT_ROWS: found, ERASED_USERS: newly_closed})
+    return store.read(SWEPT_ROWS).groupBy("user_id", "table_name").agg(F.sum("rows_removed").alias("rows_removed"))
+
+
+@dataclass(frozen=True)
+class _Accounts:
+    """Some users, each as ``owner``, and the ``notification_id`` of each of their notifications."""
+
+    owners: DataFrame
+    notifications: DataFrame
+
+    @classmethod
+    def of(cls, store: Store, owners: DataFrame) -> "_Accounts":
+        notifications = store.read("notifications").selectExpr("id AS notification_id", "user_id AS owner")
+        # Seeing how few rows are to go, Spark need not shuffle the tables that refer to them.
+        return cls(owners, materialize(lookup(notifications, owners, "owner", "left_semi")))
+
+    def with_owner(self, name: str, rows: DataFrame) -> DataFrame:
+        """A table's rows with their ``owner``, as far as that can be one of these users.
+
+        It is the recipient of an alert message, or else the user or the owner of the notification that a row names.
+        """
+        columns, claims = rows.columns, []
+        if _holds_alerts(name, columns):
+            alerts = materialize(lookup(_recipients(rows), self.owners, "owner", "left_semi").distinct())
+            rows = lookup(rows, alerts.withColumnRenamed("owner", "recipient"), MESSAGE_ID)
+            claims.append("recipient")
+        if user := _user_column(name, columns):
+            claims.append(user)
+        if notification := _notification_column(name, columns):
+            notified = self.notifications.selectExpr(f"notification_id AS {notification}", "owner AS notified")
+            rows = lookup(rows, notified, notification)
+            claims.append("notified")
+        return rows.select(*columns, F.coalesce(*claims).alias("owner"))
+
+    def belongings(self, owned: dict[str, DataFrame]) -> DataFrame:
+        """The ``owner`` and ``table_name`` of each row of these users, in tables that are :meth:`with_owner`."""
+        return union_all(
+            lookup(rows, self.owners, "owner", "left_semi").select("owner", F.lit(name).alias("table_name"))
+            for name, rows in owned.items()
+        )
+
+    def others(self, owned: DataFrame) -> DataFrame:
+        """The rows that do not belong to these users, in a table that is :meth:`with_owner`."""
+        return lookup(owned, self.owners, "owner", "left_anti")
+
+    def removed_from(self, name: str, rows: DataFrame) -> DataFrame:
+        """A table without the rows of these users."""
+        return self.others(self.with_owner(name, rows))
+
+
+def _tables_about_users(store: Store) -> list[str]:
+    """The tables that can name a user. A source's logs, and what only another store writes, are not this store's."""
+    inherited = (name for name in ("users", *_COUNTED) if name not in LOGS and not store.lender(name))
+    names = sorted({*store.owned(), *inherited} - {RECEIPTS, SWEPT_ROWS, ERASED_USERS})
+    columns = {name: store.read(name).columns for name in names}
+    ways = _holds_alerts, _user_column, _notification_column
+    return [name for name in names if any(way(name, columns[name]) for way in ways)]
+
+
+def _holds_alerts(name: str, columns: list[str]) -> bool:
+    return name == ALERTS_TOPIC if name in QUEUES else set(_ENVELOPE) <= set(columns)
+
+
+def _user_column(name: str, columns: list[str]) -> str | None:
+    column = "id" if name == "users" else "user_id"
+    return column if column in columns else None
+
+
+def _notification_column(name: str, columns: list[str]) -> str | None:
+    """The tables that say where a notification stems from share its id."""
+    column = "id" if name.startswith("notified_") else "notification_id"
+    return column if column in columns else None
+
+
+def _recipients(messages: DataFrame) -> DataFrame:
+    """The ``owner`` of each alert message: the user in its payload, or failing that the one in its key."""
     by_key = F.regexp_extract("msg_key", r"^price-drop-(0|-?[1-9][0-9]*)-", 1).try_cast("bigint")
     recipient = F.when(F.expr("reason IS NULL AND user_id != 0"), F.col("user_id")).otherwise(by_key)
-    alerts = alerts.select("topic", "msg_offset", recipient.alias("owner"))
-    # Seeing how few rows are to go, Spark need not shuffle the logs.
-    their_notifications, their_alerts = materialize_all(
-        lookup(notifications, closed, "owner", "left_semi").selectExpr("id AS notification_id", "owner"),
-        lookup(alerts, closed, "owner", "left_semi").distinct(),
-    )
-    requests = lookup(origin.read("api_requests"), their_notifications, "notification_id")
-    return {
-        "user_favorites": origin.read("user_favorites").withColumn("owner", F.col("user_id")),
-        "notifications": notifications,
-        "api_requests": requests.withColumn("owner", F.coalesce("user_id", "owner")),
-        "topic_messages": lookup(messages, their_alerts, ["topic", "msg_offset"]),
-    }
+    return decode_messages(messages.select(*_ENVELOPE), ALERTS_TOPIC).select(*MESSAGE_ID, recipient.alias("owner"))

@@ -35,6 +35,9 @@ from shelftide.sources.scratch import materialize, scratch_path
 
 Tables = Mapping[str, DataFrame]
 
+# The ``user_id`` of each account that has been erased, which keeps a source from bringing its rows back.
+ERASED_USERS = "erased_users"
+
 # An export that is no longer remembered is compared again, and found to hold no news.
 _REMEMBERED_EXPORTS = 100
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -169,6 +172,12 @@ class Store:
         low, high = (rows.agg(end(key[-1])).scalar() for end in (F.min, F.max))
         return rows.join(self.read(name).select(*key).where(F.col(key[-1]).between(low, high)), list(key), "left_anti")
 
+    def without_erased(self, rows: DataFrame, user: str = "user_id") -> DataFrame:
+        """Those of ``rows`` that do not name an erased account in the column ``user``, if they have it."""
+        if not self.has(ERASED_USERS) or user not in rows.columns:
+            return rows
+        return lookup(rows, self.read(ERASED_USERS).toDF(user), user, "left_anti").select(rows.columns)
+
     def last_written(self, name: str) -> DataFrame:
         """The rows that were last staged as added to or changed in a table, read back."""
         return self.spark.read.schema(self._schema(name)).parquet(self._last_written[name])
@@ -178,10 +187,14 @@ class Store:
         return schemas.OWN_IDS[self._table(name).get("writes", 0)]
 
     def imports(self, name: str) -> list[Any]:
-        """A mark that changes whenever an entity gets rows from elsewhere than the store's own jobs."""
+        """A mark that changes whenever an entity loses rows, or gets some from elsewhere than the store's jobs."""
         in_place = [Folder(self.spark, folder).size() for folder in self.folders(name) if folder == self.origin(name)]
         return [*in_place, *list(self._table(name).get("merges", {}))[-1:], self.mark(f"{name} received")]
 
+    def note_import(self, name: str) -> None:
+        """Change an entity's :meth:`imports` with the next commit, so that what follows from it is worked out anew."""
+        self.set_mark(f"{name} received", self.run)
+
     def merge_receipt(self, name: str) -> list[int] | None:
         """How many of the source's rows of an entity were new and how many known, unless it became the base."""
         return self._table(name).get("merges", {}).get(Folder(self.spark, self._source.origin(name)).stamp())
@@ -214,23 +227,26 @@ class Store:
         for name in self._staged:
             self._update(name, writes=self._table(name)["writes"] + other._table(name).get("writes", 0))
 
-    def compact(self, name: str) -> None:
+    def compact(self, name: str, keep: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Stage a table in its :mod:`layout <shelftide.sources.layouts>`, without superseded rows, unless it is so.
 
         Of a table that lies in day folders already, only the days that have gained or lost a row are written.
+        With ``keep``, the table is written whole in any case, and with only the rows that this leaves of it.
         """
         table, layout = self._table(name), self._layout(name)
-        if not self.folders(name, "added", "changed") and (table.get("is_laid_out") or name not in schemas.ENTITIES):
+        is_tidy = table.get("is_laid_out") or name not in schemas.ENTITIES
+        if is_tidy and not keep and not self.folders(name, "added", "changed"):
             return
         stale, entry = self.folders(name, "base"), {"is_laid_out": True, "added": [], "changed": []}
         if stale == [self.origin(name)]:
             entry["merges"] = table.get("merges", {}) | {Folder(self.spark, *stale).stamp(): None}
             # Streams go on reading the origin, unless none can have begun with it.
             entry["origin"] = self.origin(name) if self.run else None
-        elif layout.dated_by and table.get("is_laid_out"):
+        elif layout.dated_by and table.get("is_laid_out") and not keep:
             stale = self._touched_days(name)
         is_crawled = name in schemas.ENTITIES and "external_id" in schemas.ENTITIES[name].names
         rows, path = self._current(name, tracked=is_crawled, base=stale), self._new_path(name, "whole")
+        rows = keep(rows).select(rows.columns) if keep else rows
         size = sum(Folder(self.spark, folder).size() for folder in stale + self.folders(name, "added", "changed"))
         entry["buckets"] = layout.write(rows, path, max(ceil(size / file_bytes(self.spark)), 1))
         days = [f"{path}/{day}" for day in sorted(Folder(self.spark, path).names()) if day.startswith("day=")]
@@ -386,6 +402,7 @@ class Store:
             return
         stamp, has_grown = place.stamp(), place.uri == self.origin(name)
         exports.check_keys({name: exported}, ["id"])
+        exported = self.without_erased(exported, "id" if name == "users" else "user_id")
         stored = self.read(name, among=exported.select("id"))
         compared = materialize(exports.compare_versions(stored, exported, wins_ties=not has_grown))
         # Streams read the origin themselves, so what that has gained must not reach them as added.

@@ -69,7 +69,7 @@ def sync_tables(store: Store, database: SqlDatabase, tables: Sequence[str]) -> t
     sent, received = news(ours, theirs), news(theirs, ours)
     database.upsert(sent)
     for table in received:
-        store.set_mark(f"{table} received", store.run)
+        store.note_import(table)
     store.commit(append=by_id("left_anti"), change=by_id("left_semi"))
     return sent, received
 
