@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from shelftide.sources.keyed import KeyedTable
 from shelftide.sources.requests import requests_to
 from shelftide.sources.schemas import OWN_IDS, PRIORITIES_TOPIC
 from shelftide.sources.scratch import materialize
-from shelftide.sources.store import Store
+from shelftide.sources.store import Store, Tables
 
 # What the logs have said of each product: its last priority ``setting``, and when it was last listed and tried.
 CRAWL_FACTS = KeyedTable("crawl_facts", ["external_id"])
@@ -26,6 +27,10 @@ REFUSED_MESSAGES = "refused_priority_messages"
 REFUSED_REQUESTS = "refused_priority_requests"
 REFUSED_LISTINGS = "refused_listings"
 
+# What the new rows of a log say of products, and what to append for them. None if there are none.
+_News = tuple[DataFrame, Tables] | None
+
+_FACTS = ("setting", "listed_at", "tried_at")
 _LOG_TIMES = {"crawl_responses": "fetched_at", "api_requests": "received_at"}
 # The entities that standing priorities follow from.
 _RANKED_BY = ("products", "user_favorites")
@@ -94,7 +99,7 @@ def log_until(store: Store, name: str, until: datetime | None) -> DataFrame:
     return log.where(F.col(_LOG_TIMES.get(name, "published_at")) <= moment(until)) if until else log
 
 
-def _stage_priorities(store: Store, mentioned: DataFrame) -> None:
+def _stage_priorities(store: Store, mentioned: DataFrame | None) -> None:
     """Work all priorities out at first and after an import, and otherwise those of products with news."""
     imports = [store.imports(table) for table in _RANKED_BY]
     products, favorites = (_newly_added(store, table, "id") for table in _RANKED_BY)
@@ -103,8 +108,8 @@ def _stage_priorities(store: Store, mentioned: DataFrame) -> None:
         store.stage(replace={PRIORITIES.name: priorities_in_force(store)})
         return
     followed = favorites and store.read("products", among=favorites.selectExpr("product_id AS id").distinct())
-    touched = materialize(union_all(rows.select("external_id") for rows in (mentioned, products, followed) if rows))
-    if not touched.isEmpty():
+    named = [rows.select("external_id") for rows in (mentioned, products, followed) if rows]
+    if named and not (touched := materialize(union_all(named))).isEmpty():
         PRIORITIES.update(store, priorities_in_force(store, touched))
 
 
@@ -116,48 +121,62 @@ def _newly_added(store: Store, table: str, row_id: str) -> DataFrame | None:
     return store.read(table).where(F.col(row_id).between(seen + 1, highest)) if highest > seen else None
 
 
-def _stage_facts(store: Store, until: datetime | None) -> DataFrame:
-    """Stage what the new rows of the logs say, and return the products that they list or set a priority for."""
-    fetches, messages, requests = (
-        log_until(store, "crawl_responses", until),
-        log_until(store, "topic_messages", until).where(F.col("topic") == PRIORITIES_TOPIC),
-        requests_to(log_until(store, "api_requests", until), "set_priority"),
-    )
-    (fetches, fetched), (messages, received), (requests, asked) = side_by_side(
-        store.spark,
-        lambda: new_rows(store, "scheduled_fetches", fetches, "fetch_id"),
-        lambda: new_rows(store, "priority_messages", messages, "msg_offset"),
-        lambda: new_rows(store, "priority_requests", requests, "request_id"),
-    )
-    listings, messages, requests = side_by_side(
-        store.spark,
-        lambda: responses.keep_decoded(responses.decode_responses(fetches, "listing")),
-        lambda: materialize(topics.decode_messages(messages, PRIORITIES_TOPIC)),
-        lambda: materialize(priorities.check_priority_requests(requests, store.read("products"))),
-    )
+def _stage_facts(store: Store, until: datetime | None) -> DataFrame | None:
+    """Stage what the new rows of the logs say, and return the products that they list or set a priority for.
 
-    readable = messages.where("reason IS NULL")
-    settings = [priorities.message_priorities(readable), priorities.request_priorities(requests)]
-    if (published := _newly_added(store, PRIORITIES_TOPIC, "msg_offset")) is not None:
-        # What this store's own analysis has published counts at once, without a detour through the broker.
-        own = topics.good_messages(published.withColumn("msg_offset", F.lit(None).cast("bigint")), PRIORITIES_TOPIC)
-        settings.append(priorities.message_priorities(own).withColumn("origin", F.lit("analysis")))
-    listed = responses.accepted(listings).withColumn("external_id", F.explode(normalize.listed_product_ids()))
-    news = union_all(
-        [
-            priorities.as_setting(union_all(settings)),
-            listed.selectExpr("external_id", "fetched_at AS listed_at"),
-            fetches.where("kind = 'product'").selectExpr("target_id AS external_id", "fetched_at AS tried_at"),
-        ]
-    ).where("external_id IS NOT NULL")
-    refused = {
-        REFUSED_LISTINGS: responses.newly_refused(store, REFUSED_LISTINGS, listings),
-        REFUSED_MESSAGES: topics.newly_refused(store, REFUSED_MESSAGES, messages),
-        REFUSED_REQUESTS: requests.where("outcome != 'accepted'"),
-    }
+    A log without new rows is not decoded, and nothing is written for it.
+    """
+    readers = (partial(read, store, until) for read in (_news_in_fetches, _news_in_messages, _news_in_requests))
+    found = list(filter(None, [*side_by_side(store.spark, *readers), _news_from_analysis(store)]))
+    if not found:
+        return None
+    news = union_all(facts for facts, _ in found).where("external_id IS NOT NULL")
     side_by_side(
         store.spark,
-        lambda: CRAWL_FACTS.fold(store, news, *(F.max(name).alias(name) for name in news.columns[1:])),
-        lambda: store.stage(append={**refused, **fetched, **received, **asked}),
+        lambda: CRAWL_FACTS.fold(store, news, *(F.max(name).alias(name) for name in _FACTS)),
+        lambda: store.stage(append={name: rows for _, tables in found for name, rows in tables.items()}),
     )
-    return news.where("tried_at IS NULL").select("external_id")
+    return news.where("tried_at IS NULL") if "tried_at" in news.columns else news
+
+
+def _news_in_fetches(store: Store, until: datetime | None) -> _News:
+    fetches, handled = new_rows(store, "scheduled_fetches", log_until(store, "crawl_responses", until), "fetch_id")
+    if not handled:
+        return None
+    listings = responses.keep_decoded(responses.decode_responses(fetches, "listing"))
+    listed = responses.accepted(listings).withColumn("external_id", F.explode(normalize.listed_product_ids()))
+    tried = fetches.where("kind = 'product'").selectExpr("target_id AS external_id", "fetched_at AS tried_at")
+    refused = responses.newly_refused(store, REFUSED_LISTINGS, listings)
+    facts = union_all([listed.selectExpr("external_id", "fetched_at AS listed_at"), tried])
+    return facts, {REFUSED_LISTINGS: refused, **handled}
+
+
+def _news_in_messages(store: Store, until: datetime | None) -> _News:
+    log = log_until(store, "topic_messages", until).where(F.col("topic") == PRIORITIES_TOPIC)
+    messages, handled = new_rows(store, "priority_messages", log, "msg_offset")
+    if not handled:
+        return None
+    messages = materialize(topics.decode_messages(messages, PRIORITIES_TOPIC))
+    facts = priorities.as_setting(priorities.message_priorities(messages.where("reason IS NULL")))
+    return facts, {REFUSED_MESSAGES: topics.newly_refused(store, REFUSED_MESSAGES, messages), **handled}
+
+
+def _news_in_requests(store: Store, until: datetime | None) -> _News:
+    log = log_until(store, "api_requests", until).where("route = 'set_priority'")
+    requests, handled = new_rows(store, "priority_requests", log, "request_id")
+    if not handled:
+        return None
+    requests = requests_to(requests, "set_priority")
+    products = store.candidates("products", requests.select("external_id"))
+    checked = materialize(priorities.check_priority_requests(requests, products))
+    facts = priorities.as_setting(priorities.request_priorities(checked))
+    return facts, {REFUSED_REQUESTS: checked.where("outcome != 'accepted'"), **handled}
+
+
+def _news_from_analysis(store: Store) -> _News:
+    """What this store's own analysis has published counts at once, without a detour through the broker."""
+    published = _newly_added(store, PRIORITIES_TOPIC, "msg_offset")
+    if published is None:
+        return None
+    own = topics.good_messages(published.withColumn("msg_offset", F.lit(None).cast("bigint")), PRIORITIES_TOPIC)
+    return priorities.as_setting(priorities.message_priorities(own).withColumn("origin", F.lit("analysis"))), {}

@@ -1,12 +1,16 @@
-"""Telling, run after run, the rows that are new from copies, and those on time from late ones."""
+"""Telling, run after run, the rows that are new from copies, and those on time from late ones.
+
+Ids are remembered and compared as bits, 64 neighbors to a row. They are merged where they are read,
+so a log with dense ids costs a small fraction of a join of all ids, and any id may still come late.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.monitoring import counted
-from shelftide.operators.joins import lookup
+from shelftide.operators.joins import lookup, union_all
 from shelftide.sources.keyed import KeyedTable
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store, Tables
@@ -14,12 +18,20 @@ from shelftide.sources.store import Store, Tables
 # The reason given for a late row.
 OVERTAKEN = "later_rows_were_handled"
 
+_BLOCK_SHIFT = 6
+_LAST_IN_BLOCK = (1 << _BLOCK_SHIFT) - 1
+
 
 def late_table(name: str) -> str:
     """The table in which the step of this name records the rows that came too late."""
     return f"late_{name}"
 
 
+def clock_table(name: str, key: Sequence[str]) -> KeyedTable:
+    """The table in which the step of this name keeps the time that each key is ``handled_until``."""
+    return KeyedTable(f"{name}_clocks", list(key) or ["line"])
+
+
 def stage_late(store: Store, name: str, rows: DataFrame) -> None:
     """Record rows that came too late for the step of this name."""
     store.stage(append={late_table(name): counted(rows.withColumn("reason", F.lit(OVERTAKEN)), late=F.count("*"))})
@@ -29,17 +41,21 @@ def unhandled(store: Store, table: str, log: DataFrame, row_id: str) -> DataFram
     """The rows of a log whose id is not in a table, or None if the table has them all."""
     if not store.has(table):
         return log
-    # Comparing ids alone spares the bodies a shuffle, and the span of the new ones spares most of them the scan.
-    ids = materialize(store.unseen(log.select(row_id), table, [row_id]))
-    low, high = ids.agg(F.min(row_id), F.max(row_id)).first()
-    return None if low is None else log.where(F.col(row_id).between(low, high)).join(ids, row_id, "left_semi")
+    handled = store.read(table).where(F.col(row_id).between(*_span(log, F.col(row_id))))
+    return _rows_in(log, row_id, _new_ids(log, row_id, _as_bits(handled, row_id)))
 
 
 def new_rows(store: Store, name: str, log: DataFrame, row_id: str) -> tuple[DataFrame, Tables]:
-    """The rows of a log that the step of this name has not had, and what to append so that it has had them."""
+    """The rows of a log that the step of this name has not had, and what to append so that it has had them.
+
+    After the step's first time, there is nothing to append unless a row is new.
+    """
     table = f"handled_{name}"
-    rows = unhandled(store, table, log, row_id)
-    return (log.limit(0), {}) if rows is None else (rows, {table: rows.select(row_id)})
+    if not store.has(table):
+        return log, {table: _as_bits(log, row_id).groupBy("id_block").agg(F.bit_or("id_bits").alias("id_bits"))}
+    ids = _new_ids(log, row_id, store.read(table).where(F.col("id_block").between(*_span(log, _block(row_id)))))
+    rows = _rows_in(log, row_id, ids)
+    return (log.limit(0), {}) if rows is None else (rows, {table: ids})
 
 
 def on_time(store: Store, name: str, events: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -48,7 +64,7 @@ def on_time(store: Store, name: str, events: DataFrame, key: Sequence[str]) -> D
     The step keeps one clock per key. An event that is older than what it has already handled of
     the same key would turn time back, so it goes to the :func:`late_table`.
     """
-    clocks = KeyedTable(f"{name}_clocks", list(key) or ["line"])
+    clocks = clock_table(name, key)
     timely = materialize(events if key else events.withColumn("line", F.lit(0)))
     if store.has(clocks.name):
         placed = materialize(lookup(timely, clocks.read(store, among=timely), clocks.key))
@@ -56,3 +72,37 @@ def on_time(store: Store, name: str, events: DataFrame, key: Sequence[str]) -> D
         timely = placed.where("(at < handled_until) IS NOT TRUE")
     clocks.update(store, timely.groupBy(*clocks.key).agg(F.max("at").alias("handled_until")))
     return timely.select(events.columns)
+
+
+def _block(row_id: str) -> Column:
+    return F.shiftright(row_id, _BLOCK_SHIFT)
+
+
+def _bit(row_id: str) -> Column:
+    return F.expr(f"shiftleft(1L, int({row_id} & {_LAST_IN_BLOCK}))")
+
+
+def _as_bits(rows: DataFrame, row_id: str) -> DataFrame:
+    return rows.select(_block(row_id).alias("id_block"), _bit(row_id).alias("id_bits"))
+
+
+def _span(log: DataFrame, value: Column) -> list[Column]:
+    """The lowest and highest value. They spare a source with only recent rows a scan of all old ids."""
+    return [log.agg(end(value)).scalar() for end in (F.min, F.max)]
+
+
+def _new_ids(log: DataFrame, row_id: str, handled: DataFrame) -> DataFrame:
+    """The bits of a log's ids that are not among the handled ones, one row per block that has any."""
+    both = union_all([_as_bits(log, row_id), handled.withColumnRenamed("id_bits", "handled")])
+    new = F.expr("bit_or(id_bits) & ~coalesce(bit_or(handled), 0) AS id_bits")
+    return materialize(both.groupBy("id_block").agg(new).where("id_bits != 0"))
+
+
+def _rows_in(log: DataFrame, row_id: str, ids: DataFrame) -> DataFrame | None:
+    """The rows with the given bits, if any. Their span spares most of the log the scan."""
+    low, high = ids.agg(F.min("id_block"), F.max("id_block")).first()
+    if low is None:
+        return None
+    near = log.where(F.col(row_id).between(low << _BLOCK_SHIFT, high << _BLOCK_SHIFT | _LAST_IN_BLOCK))
+    is_set = (_block(row_id) == F.col("id_block")) & (_bit(row_id).bitwiseAND(F.col("id_bits")) != 0)
+    return near.join(ids, is_set, "left_semi")
