@@ -1,20 +1,52 @@
 """What every incremental alert job shares: lookups of a batch's products, and cooldowns that outlast a run."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftide import rules
+from shelftide.functions.measures import is_true
 from shelftide.operators.drop_alerts import Inspection, cooldown
 from shelftide.operators.joins import lookup
 from shelftide.operators.personal_alerts import personal_alerts
 from shelftide.plans.crawl.ingest import PRICE_SOURCES
+from shelftide.sources.arrivals import clock_table, on_time
 from shelftide.sources.keyed import KeyedTable
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store, live
 
 
+@dataclass(frozen=True)
+class Cooldowns(KeyedTable):
+    """When each key last fired (``fired_at``), for as long as that can silence an update.
+
+    The ``step`` keeps a clock per product and records an update behind it as late. So a cooldown that
+    its product's clock has passed is over for good, and forgetting it changes no result.
+    """
+
+    step: str
+
+    def on_time(self, store: Store, updates: DataFrame) -> DataFrame:
+        """The updates that are not behind their product's clock. Stages the clocks, and the others as late."""
+        return on_time(store, self.step, updates, ["product_id"])
+
+    def expire(self, store: Store, updates: DataFrame) -> None:
+        """Stage the table without the cooldowns that are over, once per day of the updates' own time."""
+
+        def running(cooldowns: DataFrame) -> DataFrame:
+            timed = lookup(cooldowns, clock_table(self.step, ["product_id"]).read(store), "product_id")
+            return timed.where(~is_true(F.col("handled_until") > F.col("fired_at") + cooldown()))
+
+        if not store.has(self.name):
+            return
+        today, mark = updates.agg(F.to_date(F.max("at")).cast("string")).first()[0], f"{self.name} expired on"
+        if today and today != store.mark(mark):
+            store.compact(self.name, running)
+            store.set_mark(mark, today)
+
+
 def products_among(store: Store, keys: DataFrame) -> DataFrame:
     """A batch's few products, looked up once, so that no later join shuffles the catalog."""
     products = store.read("products", among=keys.distinct())
@@ -27,17 +59,18 @@ def favorites_of(store: Store, rows: DataFrame) -> DataFrame:
 
 
 def fire_default_alerts(
-    store: Store, cooldowns: KeyedTable, updates: DataFrame, order: Sequence[str] = ("at",)
+    store: Store, cooldowns: Cooldowns, updates: DataFrame, order: Sequence[str] = ("at",)
 ) -> DataFrame:
     """The drops that product updates, none of them late, alert about. Stages the cooldowns that this starts."""
     ready = with_last_firing(store, cooldowns, updates).where("is_rested")
     fired = materialize(_inspect(store, ready, rules.DEFAULT_THRESHOLD, order).fired_drops())
+    cooldowns.expire(store, updates)
     remember_firings(store, cooldowns, fired)
     return fired
 
 
 def fire_personal_alerts(
-    store: Store, cooldowns: KeyedTable, updates: DataFrame, lifetimes: DataFrame, order: Sequence[str] = ("at",)
+    store: Store, cooldowns: Cooldowns, updates: DataFrame, lifetimes: DataFrame, order: Sequence[str] = ("at",)
 ) -> DataFrame:
     """As :func:`fire_default_alerts`, but once per user whose own alert fires, with cooldowns per user and product."""
     inspection, running = _inspect(store, updates, 0.0, order), None
@@ -46,6 +79,7 @@ def fire_personal_alerts(
         running = store.read(cooldowns.name, among=inspection.updates.select("product_id").distinct())
         running = running.where(F.col("fired_at") + cooldown() >= first_update)
     fired = materialize(personal_alerts(lifetimes, inspection, running))
+    cooldowns.expire(store, updates)
     remember_firings(store, cooldowns, fired)
     return fired
 

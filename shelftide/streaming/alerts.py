@@ -13,6 +13,7 @@ from shelftide.operators.cooldown import admitted_times
 from shelftide.operators.drop_alerts import alert_records, announced_updates, cooldown, live_drops, to_followers
 from shelftide.operators.joins import lookup, union_all
 from shelftide.plans.alerts.firing import (
+    Cooldowns,
     favorites_of,
     fire_default_alerts,
     fire_personal_alerts,
@@ -21,7 +22,7 @@ from shelftide.plans.alerts.firing import (
     with_last_firing,
 )
 from shelftide.plans.alerts.subscriptions import alert_lifetimes, new_requests, stage_requests
-from shelftide.sources.arrivals import on_time, stage_late
+from shelftide.sources.arrivals import stage_late
 from shelftide.sources.keyed import KeyedTable
 from shelftide.sources.schemas import ALERTS_TOPIC, UPDATES_TOPIC
 from shelftide.sources.scratch import materialize
@@ -31,11 +32,11 @@ from shelftide.streaming.runner import Feed, Stream, run_queries
 from shelftide.streaming.state import cooldown_verdicts
 
 UPDATE_ALERTS = "update_alerts"
-UPDATE_COOLDOWNS = KeyedTable("update_alert_cooldowns", ["product_id"])
+UPDATE_COOLDOWNS = Cooldowns("update_alert_cooldowns", ["product_id"], f"{UPDATE_ALERTS}_updates")
 REFUSED_UPDATES = "refused_update_messages"
 
 CUSTOM_ALERTS = "custom_alerts"
-CUSTOM_COOLDOWNS = KeyedTable("custom_alert_cooldowns", PAIR)
+CUSTOM_COOLDOWNS = Cooldowns("custom_alert_cooldowns", PAIR, f"{CUSTOM_ALERTS}_updates")
 
 LIVE_DROPS = "live_drops"
 DROP_ALERTS = "drop_alerts"
@@ -92,7 +93,7 @@ def stream_drop_cooldown(
 
 def _alert_on_updates(store: Store, messages: DataFrame) -> None:
     products = products_among(store, messages.select("external_id"))
-    updates = _updates_on_time(store, UPDATE_ALERTS, messages, products)
+    updates = _updates_on_time(store, UPDATE_COOLDOWNS, messages, products)
     alerts = _alerts_about(store, fire_default_alerts(store, UPDATE_COOLDOWNS, updates), products)
     log = alerts.selectExpr(
         "update_id AS msg_offset", "history_id", "user_id", "product_id", "variant_id", "previous_price", "new_price",
@@ -107,7 +108,7 @@ def _alert_by_own_thresholds(store: Store, messages: DataFrame) -> None:
     if not requests.isEmpty():
         stage_requests(store, requests)
     products = products_among(store, messages.select("external_id"))
-    updates = _updates_on_time(store, CUSTOM_ALERTS, messages, products)
+    updates = _updates_on_time(store, CUSTOM_COOLDOWNS, messages, products)
     lifetimes = alert_lifetimes(store, among=products.selectExpr("id AS product_id"))
     fired = fire_personal_alerts(store, CUSTOM_COOLDOWNS, updates, lifetimes)
     log = fired.selectExpr(
@@ -118,9 +119,8 @@ def _alert_by_own_thresholds(store: Store, messages: DataFrame) -> None:
     store.stage(append={CUSTOM_ALERTS: log, REFUSED_UPDATES: _refused_updates(store, messages, products), **records})
 
 
-def _updates_on_time(store: Store, job: str, messages: DataFrame, products: DataFrame) -> DataFrame:
-    updates = announced_updates(messages.where("reason IS NULL"), products)
-    return on_time(store, f"{job}_updates", updates, ["product_id"])
+def _updates_on_time(store: Store, cooldowns: Cooldowns, messages: DataFrame, products: DataFrame) -> DataFrame:
+    return cooldowns.on_time(store, announced_updates(messages.where("reason IS NULL"), products))
 
 
 def _refused_updates(store: Store, messages: DataFrame, products: DataFrame) -> DataFrame:

@@ -25,11 +25,16 @@ from shelftide.operators.drop_alerts import alert_records, to_followers
 from shelftide.operators.inbox import price_drop_notifications
 from shelftide.operators.joins import union_all
 from shelftide.operators.merge import with_new_ids
-from shelftide.plans.alerts.firing import favorites_of, fire_default_alerts, fire_personal_alerts, products_among
+from shelftide.plans.alerts.firing import (
+    Cooldowns,
+    favorites_of,
+    fire_default_alerts,
+    fire_personal_alerts,
+    products_among,
+)
 from shelftide.plans.alerts.subscriptions import ALERT_ROUTES, alert_lifetimes, new_requests, stage_requests
 from shelftide.plans.crawl.ingest import ingest
-from shelftide.sources.arrivals import late_table, on_time, stage_late
-from shelftide.sources.keyed import KeyedTable
+from shelftide.sources.arrivals import late_table, stage_late
 from shelftide.sources.schemas import ALERTS_TOPIC, PAYLOADS, RECORD, UPDATES_TOPIC
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store
@@ -37,16 +42,16 @@ from shelftide.sources.topics import decode_messages, newly_refused, queued
 from shelftide.streaming.exchange import publisher
 from shelftide.streaming.runner import Feed, Query, Stream, run_queries
 
-# Given a store and updates that are on time, stages the cooldowns and returns one row per user and drop.
+# Given a store and new updates, stages the clocks and cooldowns and returns one row per user and drop.
 Fire = Callable[[Store, DataFrame], DataFrame]
 
 # The store's subfolder that holds a folder per topic.
 TOPICS = "topics"
 
 CRAWL_ALERTS = "crawl_alerts"
-CRAWL_COOLDOWNS = KeyedTable("crawl_alert_cooldowns", ["product_id"])
+CRAWL_COOLDOWNS = Cooldowns("crawl_alert_cooldowns", ["product_id"], f"{CRAWL_ALERTS}_documents")
 PERSONAL_ALERTS = "personal_alerts"
-PERSONAL_COOLDOWNS = KeyedTable("personal_alert_cooldowns", PAIR)
+PERSONAL_COOLDOWNS = Cooldowns("personal_alert_cooldowns", PAIR, f"{PERSONAL_ALERTS}_documents")
 LATE_REQUESTS = late_table("alert_requests")
 
 # A document sees the whole imported history, and of the crawled changes those up to its own.
@@ -146,8 +151,7 @@ def _stage_alerts(chain: str, fire: Fire, store: Store, messages: DataFrame) ->
     products = products_among(store, documents.select("external_id"))
     documents = documents.join(live_products(products, "external_id", "url"), "external_id")
     order = "true AS is_crawled", "published_at AS at", "fetch_id"
-    updates = documents.selectExpr("product_id", *order, "fetch_id AS id")
-    fired = fire(store, on_time(store, f"{chain}_documents", updates, ["product_id"]))
+    fired = fire(store, documents.selectExpr("product_id", *order, "fetch_id AS id"))
     named = documents.selectExpr("fetch_id AS update_id", "fetch_id", "name AS product_name", "url AS product_url")
     records = alert_records(fired.join(named, "update_id"), "at", _ALERT, "fetch_id", F.lit(chain).alias("consumer"))
     refused = f"refused_{chain}_updates"
@@ -155,11 +159,12 @@ def _stage_alerts(chain: str, fire: Fire, store: Store, messages: DataFrame) ->
 
 
 def _alert_followers(store: Store, updates: DataFrame) -> DataFrame:
-    fired = fire_default_alerts(store, CRAWL_COOLDOWNS, updates, _DOCUMENT_ORDER)
+    fired = fire_default_alerts(store, CRAWL_COOLDOWNS, CRAWL_COOLDOWNS.on_time(store, updates), _DOCUMENT_ORDER)
     return to_followers(fired, favorites_of(store, fired))
 
 
 def _alert_users(store: Store, updates: DataFrame) -> DataFrame:
+    updates = PERSONAL_COOLDOWNS.on_time(store, updates)
     _move_clock(store, "analyzer", updates)
     lifetimes = alert_lifetimes(store, among=updates.select("product_id").distinct())
     return fire_personal_alerts(store, PERSONAL_COOLDOWNS, updates, lifetimes, _DOCUMENT_ORDER)
