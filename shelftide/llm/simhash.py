@@ -23,9 +23,9 @@ from xxhash import xxh64_intdigest
 
 from shelftide.llm.batches import list_array, sorted_groups
 from shelftide.llm.components import Forest, with_component_ids
-from shelftide.llm.frames import spare_name, whole_text
+from shelftide.llm.frames import attach, spare_name, whole_text
 from shelftide.llm.gray_index import GrayIndex, gray_rank
-from shelftide.operators.joins import lookup
+from shelftide.operators.joins import lookup, union_all
 from shelftide.sources.scratch import materialize
 
 _SEED = 42
@@ -53,17 +53,31 @@ def simhash_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, shard_rows: int = 50_000
 ) -> DataFrame:
-    """Exactly one row of each group of :func:`simhash_groups`: one with the smallest id, even if that row repeats."""
+    """Exactly one row of each group of :func:`simhash_groups`: one with the smallest id, even if that row repeats.
+
+    Texts stay where they are read while the keys of the rows that go measure small enough to broadcast.
+    Beyond that they are shuffled once. Only survivors whose row repeats are de-duplicated.
+    """
     identity = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", F.xxhash64("text").alias("digest"))
     node = fingerprint(whole_text(), shingle_words).alias("node")
     prints = materialize(docs.select("doc_id", identity.alias("identity"), node))
     firsts = prints.groupBy("node").agg(F.min("identity").alias("identity"))
     grouped = firsts.join(_groups(prints, max_distance, shard_rows), "node")
-    key = spare_name(docs, "identity")
-    # With a plain string as key, the join keeps the partitioning of the step before it, so texts are shuffled once.
-    survivors = grouped.groupBy("component").agg(F.min("identity").cast("string").alias(key))
-    distinct = docs.withColumn(key, identity.cast("string")).dropDuplicates([key])
-    return distinct.join(materialize(survivors.select(key)), key).drop(key)
+    survivors = grouped.groupBy("component").agg(F.min("identity").alias("identity"), F.lit(True).alias("stays"))
+    verdicts = union_all([prints, survivors]).groupBy(F.col("identity").cast("string").alias("key"))
+    verdicts = verdicts.agg(F.count("node").alias("rows"), (F.count("stays") > 0).alias("stays"))
+    surplus = materialize(verdicts.where("rows > 1 OR NOT stays"))
+    listed = spare_name(docs, "listed")
+
+    def marked(keys: DataFrame) -> DataFrame:
+        table = keys.select("key", F.lit(True).alias(listed))
+        return attach(docs, identity.cast("string"), table, F.octet_length("key"))
+
+    kept = marked(surplus).where(F.isnull(listed)).drop(listed)
+    if surplus.where("stays").isEmpty():
+        return kept
+    repeated = marked(surplus.where("stays")).where(F.col(listed)).withColumn(listed, identity.cast("string"))
+    return kept.union(repeated.dropDuplicates([listed]).drop(listed))
 
 
 def fingerprint(text: Column, shingle_words: int) -> Column:

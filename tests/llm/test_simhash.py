@@ -8,7 +8,7 @@ from shelftide.llm import queries
 from shelftide.llm.gray_index import GrayIndex, gray_rank
 from shelftide.llm.simhash import drop_near_duplicates, hamming_links, simhash_groups
 from tests.llm.brute_force import hamming_pairs, simhash, smallest_reachable
-from tests.llm.samples import ODD_TEXTS, documents, ordered, prose, stored, table
+from tests.llm.samples import ODD_TEXTS, documents, ordered, prose, shuffled_columns, stored, table
 
 
 def brute_force(rows):
@@ -39,7 +39,7 @@ def test_odd_rows_and_very_long_near_copies_match_brute_force(spark):
     assert ordered((a, b % 2**64, c) for a, b, c in found) == brute_force(rows)
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays(spark, either_join):
     text = prose(2, 3000)
     firsts = [(3, text), (7, None), (3, "other words"), (None, "alone")]
     rows = [(5, text + " x"), (3, text), (None, text), (8, ""), *firsts]
@@ -48,6 +48,13 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert ordered(row[:2] for row in kept.collect()) == ordered(firsts)
 
 
+def test_dropping_a_few_copies_shuffles_no_text(spark, tmp_path):
+    documents(spark, [(doc_id, prose(doc_id % 5, 50)) for doc_id in range(8)]).write.parquet(str(tmp_path / "docs"))
+    kept = drop_near_duplicates(spark.read.parquet(str(tmp_path / "docs")))
+    assert "text" not in shuffled_columns(kept)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2, 3, 4]
+
+
 def test_no_documents_give_no_rows(spark):
     assert simhash_groups(documents(spark, [])).collect() == drop_near_duplicates(documents(spark, [])).collect() == []
 
