@@ -39,13 +39,13 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The documents in which :func:`mark_contamination` finds nothing, with their columns unchanged."""
     is_hit = spare_name(docs, "is_hit")
-    leaks = _verified_hits(docs, benchmark, window).select("key", F.lit(True).alias(is_hit)).distinct()
+    leaks = _verified_hits(docs, _nameless(benchmark), window).select("key", F.lit(True).alias(is_hit)).distinct()
     return attach(docs, _text_key(), leaks, F.octet_length("key")).where(F.isnull(is_hit)).drop(is_hit)
 
 
 def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """All documents, without the words that are hit and the separators that follow those. Null stays null."""
-    marked, hits = _with_hits(docs, benchmark, window)
+    marked, hits = _with_hits(docs, _nameless(benchmark), window)
     lead = F.regexp_extract(whole_text(), f"^[{_SEPARATORS}]*", 0)
     pieces = F.regexp_extract_all(whole_text(), F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"), 0)
 
@@ -57,6 +57,11 @@ def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window: int =
     return marked.withColumn("text", F.when(F.isnull(hits), F.col("text")).otherwise(cut)).drop(hits)
 
 
+def _nameless(benchmark: DataFrame) -> DataFrame:
+    """A benchmark whose items all have one id, so that an n-gram which many share gathers no list of them."""
+    return benchmark.select(F.lit("").alias("item_id"), "text")
+
+
 def _with_hits(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, str]:
     """The documents with a struct of their hits (null if clean), and the name of that column."""
     found = _verified_hits(docs, benchmark, window)
