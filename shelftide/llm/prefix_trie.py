@@ -8,6 +8,9 @@ All figures of a node are then sums or minima over its interval, so nothing walk
 Spark sorts the conversations into blocks of even size, however many share a first turn, and each
 block has its own table. An interval that reaches a block's edge searches on in a table of the blocks'
 minima to the block where it begins, and its parts are added up under that block's number.
+
+No conversation has to fit a task. It is cut into *legs* of a fixed number of turns, and what is sorted
+is the legs, each behind one key, its *origin*, that stands for all turns before it.
 """
 
 from dataclasses import dataclass
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 from shelftide.llm.batches import ranges, raw_bytes
 from shelftide.llm.frames import share, whole_text
 from shelftide.operators.joins import lookup
+from shelftide.operators.timeline import Timeline, count_before, sum_after, sum_before
 from shelftide.sources.scratch import materialize
 
 # A turn is known by this many bytes of its SHA-256.
@@ -28,13 +32,16 @@ _KEY_BYTES = 16
 # Bounds the table of the blocks' minima, which every task gets. Past it, blocks grow instead.
 _MOST_BLOCKS = 1 << 20
 _SUMS = ("n_convs", "n_ends", "n_children", "n_leaves", "saved_tokens")
-_NODE = ("conv_id", "depth", "parent_conv_id", *_SUMS, "first_rank", "last_rank")
+_NODE = ("conv_id", "leg", "depth", "parent_conv_id", *_SUMS, "first_rank", "last_rank")
 _PART = (*_NODE, "home", "parent_home")
+# A leg's columns for what its conversation adds further down, and the figures that they add to.
+_BEYOND = {"leaves_beyond": "n_leaves", "saved_beyond": "saved_tokens"}
+_IS_OF_MANY = "leg > 0 OR goes_on"
 
 
 @dataclass(frozen=True)
 class PrefixTrie:
-    """``members`` gives each ``conv_id`` a ``rank``, which equal conversations share. ``nodes`` has a row per prefix.
+    """``members`` gives a ``conv_id`` one ``rank`` per leg, which its copies share. ``nodes`` has a row per prefix.
 
     A node's members are those from ``first_rank`` to ``last_rank``: ``n_convs`` in all, of which the
     ``n_ends`` at the first rank end there. It is named by its ``depth`` and smallest member
@@ -73,43 +80,99 @@ class SparseTable:
         return edges
 
 
-def conversation_paths(turns: DataFrame, size: Column | None = None) -> DataFrame:
-    """One row per ``conv_id`` with its ``turns`` in order, each as a ``key`` of role and text and a ``size``.
+def conversation_steps(turns: DataFrame, size: Column | None = None) -> DataFrame:
+    """One row per turn: its ``conv_id``, its ``depth`` from 1, a ``key`` of role and text, and a ``size``.
 
     The size is the text's code points unless an expression, such as a token count, is given. A null
     ``turn`` comes first, tied turns are ordered by role and text, and repeated rows are repeated turns.
     A null role or text is empty, and rows with a null ``conv_id`` belong to no conversation. However
-    long a text is, only its key is shuffled, unless its turn is tied. Other columns are ignored.
+    long a text is, only its key is shuffled, unless its turn is tied. A very long conversation is
+    numbered in slices. Other columns are ignored.
     """
     role, text = whole_text("role"), whole_text()
-    key = F.left(F.sha2(F.concat_ws(":", F.length(role), role, text), 256), F.lit(2 * _KEY_BYTES))
     size = F.length(text) if size is None else F.coalesce(size, F.lit(0))
     named = turns.where(F.col("conv_id").isNotNull()).select(
         F.struct(F.col("conv_id").cast("long").alias("conv_id"), "turn").alias("place"),
-        F.struct(role, text).alias("wording"),
-        F.struct(key.alias("key"), size.cast("long").alias("size")).alias("step"),
+        F.struct(role.alias("role"), text.alias("text")).alias("wording"),
+        _key(F.length(role), role, text).alias("key"),
+        size.cast("long").alias("size"),
     )
     tied = materialize(named.groupBy("place").count().where("count > 1"))
-    entry = F.struct("place.turn", F.when(F.col("count") > 1, F.col("wording")), "step")
-    gathered = named.join(tied, "place", "left").groupBy("place.conv_id")
-    return gathered.agg(F.sort_array(F.collect_list(entry))["step"].alias("turns"))
+    wording = F.when(F.col("count") > 1, F.col("wording")).alias("wording")
+    # Repeated rows are interchangeable, so where they were read may order them. That lets a crowd of them be cut.
+    order = wording, F.spark_partition_id().alias("origin")
+    keyed = materialize(named.join(tied, "place", "left").select("place.*", *order, "key", "size"))
+    counted = Timeline.of(keyed, ["conv_id"], ["turn", "wording", "origin"]).add(before=count_before()).rows
+    return counted.select("conv_id", (F.col("before") + 1).alias("depth"), "key", "size")
+
+
+def build_trie(steps: DataFrame, block_turns: int = 200_000, leg_turns: int = 1000) -> PrefixTrie:
+    """The trie of :func:`conversation_steps`. Neither the size of a block nor that of a leg changes a figure.
+
+    The root has depth 0, no parent, and all conversations as members. A step of depth 0 is no turn, and
+    so makes a member of a conversation that has none. Copies are merged before sorting. Without any
+    conversation there is no node.
+    """
+    legs = _cut_legs(steps, leg_turns).withColumns(dict.fromkeys(_BEYOND, F.lit(0).cast("long")))
+    if not legs.where(_IS_OF_MANY).isEmpty():
+        chained = _with_sums_beyond(_with_origins(legs.where(_IS_OF_MANY), leg_turns), block_turns)
+        legs = legs.where(f"NOT ({_IS_OF_MANY})").unionByName(chained)
+    forest = _search(legs, block_turns)
+    nodes = forest.nodes.where(f"depth BETWEEN IF(leg = 0, 1, 2) AND {leg_turns + 1}")
+    depth, parent = F.col("leg") * leg_turns + F.col("depth") - 1, F.when(F.col("depth") > 1, F.col("parent_conv_id"))
+    return PrefixTrie(nodes.withColumns({"depth": depth, "parent_conv_id": parent}).drop("leg"), forest.members)
+
+
+def _key(*values: Column | str) -> Column:
+    return F.left(F.sha2(F.concat_ws(":", *values), 256), F.lit(2 * _KEY_BYTES))
+
+
+def _cut_legs(steps: DataFrame, leg_turns: int) -> DataFrame:
+    """The ``keys`` and ``sizes`` of each leg, followed by the next one's first key with size 0, to count children by.
+
+    A full leg always ``goes_on``, if only in an empty one, so the next origin has all members of its last node.
+    """
+    own = F.expr(f"greatest(depth - 1, 0) DIV {leg_turns}")
+    legs = F.expr(f"sequence(greatest(depth - 2, 0) DIV {leg_turns}, depth DIV {leg_turns})")
+    size = F.when(F.col("leg") == own, F.col("size")).otherwise(0).alias("size")
+    turn = F.when(F.col("depth") > F.col("leg") * leg_turns, F.struct("depth", "key", size))
+    dealt = steps.withColumn("leg", F.explode(legs)).groupBy("conv_id", "leg")
+    gathered = dealt.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    lists = "array_join(turns.key, '') AS keys", "turns.size AS sizes", f"size(turns) >= {leg_turns} AS goes_on"
+    return materialize(gathered.selectExpr("conv_id", "leg", *lists)).withColumn("origin", _key(F.lit("")))
+
+
+def _with_origins(legs: DataFrame, leg_turns: int) -> DataFrame:
+    """Name all that precedes a later leg by one key. A leg's digest holds its number, so a sum keeps their order."""
+    digest = _key("leg", F.left("keys", F.lit(2 * _KEY_BYTES * leg_turns)))
+    high, low = (sum_before(F.conv(digest.substr(at, 16), 16, 10).cast("decimal(20, 0)")) for at in (1, 17))
+    summed = Timeline.of(legs, ["conv_id"], ["leg"]).add(high=high, low=low).rows
+    origin = F.when(F.col("leg") > 0, _key("leg", "high", "low")).otherwise(F.col("origin"))
+    return materialize(summed.withColumn("origin", origin).select(legs.columns))
 
 
-def build_trie(paths: DataFrame, block_turns: int = 200_000) -> PrefixTrie:
-    """The trie of :func:`conversation_paths`, in blocks of about ``block_turns``, which never changes a figure.
+def _with_sums_beyond(legs: DataFrame, block_turns: int) -> DataFrame:
+    """Give each leg the leaves and savings that the later legs of its conversation stand for.
 
-    The root has depth 0, no parent, and all conversations as members, even those without a turn.
-    Copies are merged before sorting. Without any conversation there is no node.
+    All that lies under one origin is booked to its smallest member, which is a member of every node above too.
     """
-    path = F.unhex(F.array_join("turns.key", "")).alias("path")
-    paths = materialize(paths.select("conv_id", path, F.col("turns.size").alias("sizes")))
-    merged = paths.groupBy("path").agg(F.min("conv_id"), F.count("*"), F.min("sizes"))
-    merged = materialize(merged.toDF("path", "conv_id", "copies", "sizes"))
+    origins = _search(legs.where("leg > 0"), block_turns).nodes.where("depth = 1")
+    booked = materialize(legs.join(origins.select("conv_id", "leg", *_BEYOND.values()), ["conv_id", "leg"], "left"))
+    sums = {name: sum_after(figure) for name, figure in _BEYOND.items()}
+    return materialize(Timeline.of(booked, ["conv_id"], ["leg"]).add(**sums).rows.select(legs.columns))
+
+
+def _search(legs: DataFrame, block_turns: int) -> PrefixTrie:
+    """The trie of the legs' paths, in which the origins have depth 1."""
+    paths = legs.withColumns({"path": F.unhex(F.concat("origin", "keys")), "sizes": F.array_prepend("sizes", 0)})
+    folds = dict.fromkeys(("conv_id", "leg", "goes_on", "sizes"), F.min) | dict.fromkeys(_BEYOND, F.sum)
+    figures = F.count("*").alias("copies"), *(fold(name).alias(name) for name, fold in folds.items())
+    merged = materialize(paths.groupBy("path").agg(*figures))
     prefixes = merged.agg(F.sum(F.size("sizes") + 1)).first()[0] or 1
     in_order = merged.repartitionByRange(min(ceil(prefixes / block_turns), _MOST_BLOCKS), "path")
     numbers = {"block": F.spark_partition_id(), "rank": F.monotonically_increasing_id()}
     ranked = materialize(in_order.sortWithinPartitions("path").withColumns(numbers))
-    edges = share(paths.sparkSession, _Edges.of(ranked))
+    edges = share(legs.sparkSession, _Edges.of(ranked))
 
     def search(block: pa.Table) -> pa.Table:
         return _block_parts(edges.value, block)
@@ -159,7 +222,8 @@ def _block_parts(edges: _Edges, block: pa.Table) -> pa.Table:
     """Each node's part in one block. A node that goes on in others has the ``home`` block where it begins."""
     block = block.sort_by("rank").combine_chunks().to_batches()[0]
     number = np.searchsorted(edges.blocks, block["block"][0].as_py())
-    conv_ids, copies, ranks = (block[name].to_numpy() for name in ("conv_id", "copies", "rank"))
+    conv_ids, legs, copies, ranks = (block[name].to_numpy() for name in ("conv_id", "leg", "copies", "rank"))
+    goes_on, leaves_beyond, saved_beyond = (np.asarray(block[name]) for name in ("goes_on", *_BEYOND))
     lengths = block["sizes"].value_lengths().to_numpy().astype(np.int64)
     # lcps[i] lies between the rows i - 1 and i.
     lcps = np.r_[edges.lcps[number], _lcps(block["path"][:-1], block["path"][1:]), edges.lcps[number + 1]]
@@ -191,13 +255,14 @@ def _block_parts(edges: _Edges, block: pa.Table) -> pa.Table:
     is_whole, smallest = begins_here & ends_here, SparseTable(conv_ids).minimum(left, right + 1)
     columns = {
         "conv_id": smallest,
+        "leg": legs[left],
         "depth": depth,
         "parent_conv_id": pa.array(smallest[parent], mask=depth == 0),
         "n_convs": total(copies),
         "n_ends": copies[left] * (lengths[left] == depth),
         "n_children": np.bincount(parent[begins_here & (depth > 0)], minlength=len(nodes)),
-        "n_leaves": total(lcps[1:] < lengths),
-        "saved_tokens": saved,
+        "n_leaves": total(((lcps[1:] < lengths) & ~goes_on) + leaves_beyond),
+        "saved_tokens": saved + total(saved_beyond),
         "first_rank": ranks[left],
         "last_rank": ranks[right],
         "home": pa.array(home, mask=is_whole),
@@ -208,7 +273,7 @@ def _block_parts(edges: _Edges, block: pa.Table) -> pa.Table:
 
 def _added_up(parts: DataFrame) -> DataFrame:
     """The nodes: parts that are whole, and the sums of the others, whose children learn their smallest member."""
-    folds = {"conv_id": F.min, "first_rank": F.min, "last_rank": F.max, "parent_home": F.min}
+    folds = {"conv_id": F.min, "leg": F.min, "first_rank": F.min, "last_rank": F.max, "parent_home": F.min}
     folds |= dict.fromkeys(_SUMS, F.sum)
     spread = parts.where("home IS NOT NULL").groupBy("home", "depth")
     spread = materialize(spread.agg(*(fold(name).alias(name) for name, fold in folds.items())))

@@ -24,7 +24,7 @@ from shelftide.llm.html_extraction import extract_main_text, label_by_landmarks,
 from shelftide.llm.language_id import identify_language, learn_dictionaries
 from shelftide.llm.mixing import Recipe, plan_mix
 from shelftide.llm.packing import cut_pieces, packed_sequences, place_pieces
-from shelftide.llm.prefix_trie import PrefixTrie, build_trie, conversation_paths
+from shelftide.llm.prefix_trie import PrefixTrie, build_trie, conversation_steps
 from shelftide.llm.secret_scan import BASE_RULES, find_secrets
 from shelftide.llm.simhash import simhash_groups
 from shelftide.llm.token_files import read_token_documents, write_token_files
@@ -159,7 +159,7 @@ def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def shared_prefixes(spark: SparkSession, folder: str) -> DataFrame:
     """Each sequence of turns that conversations begin with, how many share it, and what sharing it saves."""
-    return describe_trie(build_trie(conversation_paths(read_table(spark, folder, "conversations"))))
+    return describe_trie(build_trie(conversation_steps(read_table(spark, folder, "conversations"))))
 
 
 def describe_trie(trie: PrefixTrie) -> DataFrame:

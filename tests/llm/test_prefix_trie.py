@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelftide.llm import queries
-from shelftide.llm.prefix_trie import SparseTable, build_trie, conversation_paths
+from shelftide.llm.prefix_trie import SparseTable, build_trie, conversation_steps
 from tests.llm.samples import ODD_TEXTS, ordered, stored, table
 
 
@@ -58,15 +58,15 @@ def test_sample_conversations_give_the_trie_that_a_walk_builds(spark, corpus):
     assert ordered(queries.shared_prefixes(spark, corpus).collect()) == nodes_by_walking(paths)
 
 
-@pytest.mark.parametrize("block_turns", [6, 70, 10**6])
-def test_nodes_that_span_blocks_are_added_up(spark, block_turns):
+@pytest.mark.parametrize("block_turns, leg_turns", [(6, 1000), (70, 1000), (10**6, 1000), (20, 1), (70, 2), (10**6, 3)])
+def test_nodes_that_span_blocks_and_subtrees_that_span_legs_are_added_up(spark, block_turns, leg_turns):
     rows = branching_rows(block_turns, 120)
-    trie = build_trie(conversation_paths(conversations(spark, rows)), block_turns)
+    trie = build_trie(conversation_steps(conversations(spark, rows)), block_turns, leg_turns)
     paths = turns_by_conversation(rows)
     assert ordered(queries.describe_trie(trie).collect()) == nodes_by_walking(paths)
-    ranks = dict(trie.members.collect())
+    ranks = trie.members.collect()
     for node in trie.nodes.collect():
-        within = {conv_id for conv_id, rank in ranks.items() if node.first_rank <= rank <= node.last_rank}
+        within = {conv_id for conv_id, rank in ranks if node.first_rank <= rank <= node.last_rank}
         prefix = paths[node.conv_id][: node.depth]
         assert within == {conv_id for conv_id, path in paths.items() if path[: node.depth] == prefix}
 
@@ -77,19 +77,30 @@ def test_nulls_ties_repeated_rows_and_very_long_texts_and_conversations(spark):
     rows += [(4, 0, "b", "a"), (4, 0, "a", "b"), (4, 0, "a", "b"), (5, 1, "a", "b"), (5, 2, "a", "b"), (6, 0, "ab", "")]
     rows += [(conv_id, 0, "user", "long " * 400_000 + end) for conv_id, end in ((7, "a"), (8, "a"), (2**63 - 1, "b"))]
     rows += [(conv_id, turn, "user", "again") for conv_id in (10, 11) for turn in range(600 + conv_id)]
-    trie = build_trie(conversation_paths(conversations(spark, rows)), block_turns=300)
+    trie = build_trie(conversation_steps(conversations(spark, rows)), block_turns=300)
     assert ordered(queries.describe_trie(trie).collect()) == nodes_by_walking(turns_by_conversation(rows))
 
 
+def test_conversations_that_hold_most_rows_are_never_gathered(spark, hot_keys):
+    texts = [f"step {n if n % 10 else 0}" for n in range(300)]
+    # The third has the legs of the first in another order, and the fourth differs in a single early turn.
+    stories = [texts, texts[:290], texts[:10] + texts[80:150] + texts[10:80] + texts[150:], ["odd", *texts[1:]], texts]
+    rows = [(conv_id, turn, "user", text) for conv_id, own in enumerate(stories, 2000) for turn, text in enumerate(own)]
+    rows += [(3000, None, "user", "echo")] * 100 + branching_rows(1, 30)
+    trie = build_trie(conversation_steps(conversations(spark, rows)), block_turns=200, leg_turns=10)
+    assert ordered(queries.describe_trie(trie).collect()) == nodes_by_walking(turns_by_conversation(rows))
+    assert trie.members.where("conv_id = 2000").distinct().count() == 300 // 10 + 1
+
+
 def test_sizes_may_be_token_counts_and_a_conversation_may_have_no_turn(spark):
-    paths = conversation_paths(conversations(spark, [(n, 0, "user", "hello") for n in (1, 2, 3)]), F.col("count"))
-    paths = paths.withColumn("turns", F.filter("turns", lambda _: F.col("conv_id") > 1))
-    nodes = build_trie(paths).nodes.select("depth", "conv_id", "n_convs", "n_ends", "saved_tokens")
+    steps = conversation_steps(conversations(spark, [(n, 0, "user", "hello") for n in (1, 2, 3)]), F.col("count"))
+    steps = steps.withColumn("depth", F.expr("IF(conv_id > 1, depth, 0)"))
+    nodes = build_trie(steps).nodes.select("depth", "conv_id", "n_convs", "n_ends", "saved_tokens")
     assert ordered(nodes.collect()) == [(0, 1, 3, 1, 3), (1, 2, 2, 2, 3)]
 
 
 def test_no_conversations_give_no_nodes(spark):
-    assert queries.describe_trie(build_trie(conversation_paths(conversations(spark, [])))).collect() == []
+    assert queries.describe_trie(build_trie(conversation_steps(conversations(spark, [])))).collect() == []
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 7, 8, 33])
