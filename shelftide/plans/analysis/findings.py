@@ -1,6 +1,7 @@
 """Products that stand out: lasting trends, sudden moves and popularity."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -54,8 +55,7 @@ TRENDING = Finding("favorite_count", rules.TRENDING_FAVORITES)
 
 def product_trend_flags(spark: SparkSession, source: str, as_of: datetime = rules.DEFAULT_AS_OF) -> DataFrame:
     """For every product, its mean price and stock change and which of the four movements it shows."""
-    flags = (finding.holds().alias(name) for name, finding in MOVEMENTS.items())
-    return _movements(Store(spark, source), as_of).select("product_id", "avg_price_change", "avg_stock_change", *flags)
+    return flagged(_movements(Store(spark, source), as_of))
 
 
 def hourly_analysis_job(
@@ -67,15 +67,29 @@ def hourly_analysis_job(
     """
     store = Store.for_job(spark, source, target)
     analyze(store, as_of)
+    return findings_at(store, as_of)
+
+
+def flagged(products: DataFrame) -> DataFrame:
+    """Measured products with their mean changes and a flag for each movement."""
+    flags = (finding.holds().alias(name) for name, finding in MOVEMENTS.items())
+    return products.select("product_id", "avg_price_change", "avg_stock_change", *flags)
+
+
+def findings_at(store: Store, as_of: datetime) -> DataFrame:
+    """What the analysis of one moment has recorded."""
     return store.read(FINDINGS).where(F.col("as_of") == moment(as_of)).drop("as_of")
 
 
-def analyze(store: Store, as_of: datetime) -> None:
-    """Commit the findings at ``as_of``, their summary and the priority records, unless the store has them."""
+def analyze(store: Store, as_of: datetime, measure: Callable[[Store, datetime], DataFrame] | None = None) -> None:
+    """Commit the findings at ``as_of``, their summary and the priority records, unless the store has them.
+
+    The products are measured by a scan of both histories, unless another way to ``measure`` them is given.
+    """
     now = moment(as_of)
     if store.has(SUMMARIES) and not store.read(SUMMARIES).where(F.col("as_of") == now).isEmpty():
         return
-    products = materialize(_movements(store, as_of))
+    products = materialize((measure or _movements)(store, as_of))
     lists = {name: finding.strongest(products) for name, finding in MOVEMENTS.items()}
     trending = TRENDING.strongest(products.where("is_active"))
     lists["trending"] = trending.withColumn("priority", F.lit(rules.TRENDING_PRIORITY))

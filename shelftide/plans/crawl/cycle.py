@@ -41,7 +41,7 @@ def scheduled_crawl_feedback(
         store.stage(append=handled)
         sync_categories(store, category_lists)
     ingest(store, responses)
-    if _begins_period(store, "analysis", timedelta(hours=1), as_of):
+    if claim_analysis(store, as_of):
         analyze(store, as_of)
     if _begins_period(store, "cleanup", timedelta(days=1), as_of):
         clean_up(store, as_of)
@@ -56,6 +56,11 @@ def scheduled_crawl_feedback(
     )
 
 
+def claim_analysis(store: Store, as_of: datetime) -> bool:
+    """Whether the hour that holds ``as_of`` has yet to be analyzed. The next commit notes that it has been."""
+    return _begins_period(store, "analysis", timedelta(hours=1), as_of)
+
+
 def _begins_period(store: Store, task: str, period: timedelta, as_of: datetime) -> bool:
     """Whether a task has yet to run in the period that holds ``as_of``. The next commit notes that it has."""
     number = (as_of - datetime.min) // period

@@ -1,6 +1,6 @@
-"""Structured Streaming jobs.
+"""Structured Streaming jobs, and reports on what they have handed over and what they remember.
 
-Each takes ``(spark, source, target, feed)``, handles what has arrived since its last run (or keeps
+A job takes ``(spark, source, target, feed)``, handles what has arrived since its last run (or keeps
 running, if the feed says so) and returns the table it keeps. Offsets, redeliveries, windows and
 keyed state are Spark's. What depends on the order within a micro-batch is left to the batch
 operators, so a hot key is split in a stream exactly as it is in a batch.
@@ -11,17 +11,23 @@ from shelftide.streaming.chain import crawl_to_notification, personal_notificati
 from shelftide.streaming.changes import stream_unannounced_changes, stream_variant_changes
 from shelftide.streaming.closing import stream_day_closing
 from shelftide.streaming.exchange import database_and_broker_exchange
+from shelftide.streaming.handovers import handover_audit
+from shelftide.streaming.memory import remembered_variants, running_cooldowns, stream_state_sizes, stream_variant_state
 from shelftide.streaming.messages import stream_current_priorities, stream_dead_letters, stream_intake_report
 from shelftide.streaming.notifications import notification_ingest_job, notification_service_job
+from shelftide.streaming.totals import stream_hourly_analysis, stream_trend_flags
 from shelftide.streaming.trends import stream_anomaly_windows, stream_daily_trends
 
 __all__ = [
     "crawl_to_notification",
     "database_and_broker_exchange",
+    "handover_audit",
     "notification_ingest_job",
     "notification_service_job",
     "personal_notification_job",
     "price_drop_alert_job",
+    "remembered_variants",
+    "running_cooldowns",
     "stream_anomaly_windows",
     "stream_current_priorities",
     "stream_custom_alerts",
@@ -29,8 +35,12 @@ __all__ = [
     "stream_day_closing",
     "stream_dead_letters",
     "stream_drop_cooldown",
+    "stream_hourly_analysis",
     "stream_intake_report",
     "stream_product_updates",
+    "stream_state_sizes",
+    "stream_trend_flags",
     "stream_unannounced_changes",
     "stream_variant_changes",
+    "stream_variant_state",
 ]

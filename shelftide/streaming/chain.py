@@ -58,7 +58,7 @@ LATE_REQUESTS = late_table("alert_requests")
 _DOCUMENT_ORDER = ("is_crawled", "at", "fetch_id")
 # The payloads as the chain writes them. Other readers of the topics ignore the further fields.
 _UPDATE = StructType([*PAYLOADS[UPDATES_TOPIC]]).add("name", "string").add("is_active", "boolean")
-_ALERT = StructType([*PAYLOADS[ALERTS_TOPIC]]).add("recency", "integer").add("threshold", "double")
+ALERT_FIELDS = StructType([*PAYLOADS[ALERTS_TOPIC]]).add("recency", "integer").add("threshold", "double")
 
 
 def stream_product_updates(
@@ -122,7 +122,7 @@ def _after_the_crawler(
         return counted(decode_messages(records, topic, payload), refused=F.count("reason"))
 
     updates = consumed(analyzer, UPDATES_TOPIC, _UPDATE, "fetch_id IS NOT NULL")
-    alerts = consumed(notifier, ALERTS_TOPIC, _ALERT, f"consumer = '{chain}'")
+    alerts = consumed(notifier, ALERTS_TOPIC, ALERT_FIELDS, f"consumer = '{chain}'")
     return [
         publisher(store, UPDATES_TOPIC, topics),
         analyzer.into_store(updates, partial(_stage_alerts, chain, fire), turn=turn),
@@ -153,7 +153,8 @@ def _stage_alerts(chain: str, fire: Fire, store: Store, messages: DataFrame) ->
     order = "true AS is_crawled", "published_at AS at", "fetch_id"
     fired = fire(store, documents.selectExpr("product_id", *order, "fetch_id AS id"))
     named = documents.selectExpr("fetch_id AS update_id", "fetch_id", "name AS product_name", "url AS product_url")
-    records = alert_records(fired.join(named, "update_id"), "at", _ALERT, "fetch_id", F.lit(chain).alias("consumer"))
+    consumer = F.lit(chain).alias("consumer")
+    records = alert_records(fired.join(named, "update_id"), "at", ALERT_FIELDS, "fetch_id", consumer)
     refused = f"refused_{chain}_updates"
     store.stage(append={**queued(store, ALERTS_TOPIC, records), refused: newly_refused(store, refused, messages)})
 

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -26,6 +26,11 @@ _FIRST_EVENT_TIME, _LAST_EVENT_TIME = 1000, 9 * 10**15
 _MOST_TIMES = 1000
 
 
+def remembered_time(value: Column) -> Column:
+    """The time that a number in the state stands for, or null for never."""
+    return from_micros(F.nullif(value, F.lit(_NEVER)))
+
+
 def previous_sightings(sightings: DataFrame) -> DataFrame:
     """For each variant in a micro-batch that earlier ones had too: its ``price`` and ``stock`` when last ``seen``.
 
@@ -109,5 +114,5 @@ def cooldown_verdicts(drops: DataFrame, max_lateness_hours: int) -> DataFrame:
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
-    times = {name: from_micros(F.nullif(name, F.lit(_NEVER))) for name in ("on_time_from", "fired_at")}
+    times = {name: remembered_time(F.col(name)) for name in ("on_time_from", "fired_at")}
     return verdicts.withColumns(times | {"admitted": F.transform("admitted", from_micros)})

@@ -44,6 +44,8 @@ TAKE_ANY_ORDER = {
     "stream_dead_letters": ["topic_messages"],
     "stream_daily_trends": ["price_histories", "stock_histories"],
     "stream_anomaly_windows": ["price_histories", "stock_histories"],
+    "stream_trend_flags": ["price_histories", "stock_histories"],
+    "stream_variant_state": ["crawl_responses"],
 }
 ONE_FOLLOWED_PRODUCT = {
     "products": [{"id": 1}],
