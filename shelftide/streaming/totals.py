@@ -3,7 +3,7 @@
 A stream folds each change once into one row of totals per product. An analysis then reads those
 totals and the day folders of the last 24 hours. Two kinds of product are looked up in the history
 instead: those with a change after the analyzed moment, and those of which an import has rewritten a
-row, which no stream sees. So the measures are always those that a scan of everything would give.
+row, which no stream sees. So the means are those of a scan of all that had arrived when the stream ran.
 """
 
 from dataclasses import dataclass
