@@ -84,14 +84,25 @@ def resolve(standing: DataFrame, settings: DataFrame) -> DataFrame:
     return overlaid(standing, settled, ["external_id"])
 
 
-def schedule(priorities: DataFrame, last_tries: DataFrame, batch_size: int = rules.REGULAR_BATCH_SIZE) -> DataFrame:
-    """Add each product's ``tier``, its ``interval_minutes``, and whether it is ``in_next_batch``.
+def next_batch(priorities: DataFrame, last_tries: DataFrame, name: str) -> DataFrame:
+    """The priorities that the tier of this name crawls next, with their ``tier`` and ``interval_minutes``.
 
     The high tier is crawled whole. The regular tier gets one batch per run: the products whose last
     fetch (``tried_at``), successful or not, is longest ago, so that each gets its turn.
     """
-    tiered = priorities.withColumn("tier", tier()).withColumn("interval_minutes", tier_minutes(F.col("tier") == "high"))
-    waiting = tiered.where("tier = 'regular'").join(last_tries, "external_id", "left")
-    batch = waiting.orderBy(F.asc_nulls_first("tried_at"), "external_id").limit(batch_size)
-    flagged = tiered.join(F.broadcast(batch.select("external_id", F.lit(True).alias("is_due"))), "external_id", "left")
+    members = _tiered(priorities).where(F.col("tier") == name)
+    if name == "high":
+        return members
+    waiting = members.join(last_tries, "external_id", "left").orderBy(F.asc_nulls_first("tried_at"), "external_id")
+    return waiting.limit(rules.REGULAR_BATCH_SIZE).select(members.columns)
+
+
+def schedule(priorities: DataFrame, regular_batch: DataFrame) -> DataFrame:
+    """Add each product's ``tier``, its ``interval_minutes``, and whether it is in its tier's :func:`next_batch`."""
+    due = F.broadcast(regular_batch.select("external_id", F.lit(True).alias("is_due")))
+    flagged = _tiered(priorities).join(due, "external_id", "left")
     return flagged.withColumn("in_next_batch", F.expr("tier = 'high' OR is_due IS TRUE")).drop("is_due")
+
+
+def _tiered(priorities: DataFrame) -> DataFrame:
+    return priorities.withColumn("tier", tier()).withColumn("interval_minutes", tier_minutes(F.col("tier") == "high"))

@@ -47,7 +47,7 @@ def next_fetch_list(
 def plan_fetches(store: Store, tiers: Sequence[str], as_of: datetime) -> DataFrame:
     """Commit the priorities, the batches of ``tiers`` and the fetch list. Returns the priority list."""
     side_by_side(store.spark, lambda: stage_schedule(store, tiers, as_of), lambda: _stage_fetch_facts(store, as_of))
-    schedule, facts = current_schedule(store), FETCH_FACTS.read(store)
+    schedule, facts = current_schedule(store, tiers), FETCH_FACTS.read(store)
     retries = retry_plan(facts.selectExpr("'product' AS kind", "external_id AS target_id", "inline(recent)"))
     known = union_all(
         [
@@ -72,7 +72,7 @@ def plan_fetches(store: Store, tiers: Sequence[str], as_of: datetime) -> DataFra
     reasons = F.array_compact(F.array(*(F.when(causes[name], name) for name in sorted(causes)))).alias("reasons")
     listed = merged.select("external_id", reasons, "priority", F.col("tried_at").alias("last_fetched_at"))
     store.commit(replace={FETCH_LIST: listed.where("external_id != '' AND size(reasons) > 0")})
-    return current_schedule(store)
+    return current_schedule(store, tiers)
 
 
 def _stage_fetch_facts(store: Store, as_of: datetime) -> None:

@@ -17,7 +17,7 @@ from shelftide.sources.arrivals import new_rows
 from shelftide.sources.keyed import KeyedTable
 from shelftide.sources.requests import requests_to
 from shelftide.sources.schemas import OWN_IDS, PRIORITIES_TOPIC
-from shelftide.sources.scratch import materialize
+from shelftide.sources.scratch import materialize, materialize_all
 from shelftide.sources.store import Store, Tables
 
 # What the logs have said of each product: its last priority ``setting``, and when it was last listed and tried.
@@ -52,7 +52,7 @@ def crawl_priority_schedule(
     store = Store.for_job(spark, source, target)
     stage_schedule(store, tiers)
     store.commit()
-    return current_schedule(store)
+    return current_schedule(store, tiers)
 
 
 def priority_request_validation(spark: SparkSession, source: str) -> DataFrame:
@@ -72,23 +72,29 @@ def stage_schedule(store: Store, tiers: Sequence[str], until: datetime | None =
     if unknown := set(tiers) - set(rules.TIER_MINUTES):
         raise ValueError(f"Unknown tiers {sorted(unknown)}; choose from {list(rules.TIER_MINUTES)}")
     _stage_priorities(store, _stage_facts(store, until))
-    due = current_schedule(store).where("in_next_batch").drop("in_next_batch")
-    store.stage(replace={batch_table(tier): due.where(F.col("tier") == tier) for tier in tiers})
+    store.stage(replace={batch_table(tier): _next_batch(store, tier) for tier in tiers})
 
 
-def current_schedule(store: Store) -> DataFrame:
-    """The stored priority list, with each product's tier and whether it is in that tier's next batch."""
-    return priorities.schedule(PRIORITIES.read(store), CRAWL_FACTS.read(store).select("external_id", "tried_at"))
+def current_schedule(store: Store, fresh_tiers: Sequence[str] = ()) -> DataFrame:
+    """The stored priority list, with each product's tier and whether it is in that tier's next batch.
+
+    The batches of ``fresh_tiers`` have just been written, and are read instead of being picked again.
+    """
+    batch = store.read(batch_table("regular")) if "regular" in fresh_tiers else _next_batch(store, "regular")
+    return priorities.schedule(PRIORITIES.read(store), batch)
 
 
 def priorities_in_force(store: Store, among: DataFrame | None = None) -> DataFrame:
     """The priorities that follow from the favorites and the logs so far: all, or those of some external ids."""
-    products = store.read("products", among=among)
+    products = store.read("products", among=among).select("id", "external_id", "deleted_at")
+    facts = CRAWL_FACTS.read(store, among) if store.has(CRAWL_FACTS.name) else None
+    if among is not None and facts is not None:
+        # Each is used several times, and looked up once.
+        products, facts = materialize_all(products, facts)
     favorites = store.read("user_favorites", among=None if among is None else products.selectExpr("id AS product_id"))
     listed = PRIORITIES.read(store, among).where("origin = 'listing'")
-    if not store.has(CRAWL_FACTS.name):
+    if facts is None:
         return priorities.standing_priorities(products, favorites, listed)
-    facts = CRAWL_FACTS.read(store, among)
     listed = union_all([listed, facts.where("listed_at IS NOT NULL")])
     return priorities.resolve(priorities.standing_priorities(products, favorites, listed), facts)
 
@@ -99,6 +105,11 @@ def log_until(store: Store, name: str, until: datetime | None) -> DataFrame:
     return log.where(F.col(_LOG_TIMES.get(name, "published_at")) <= moment(until)) if until else log
 
 
+def _next_batch(store: Store, tier: str) -> DataFrame:
+    last_tries = CRAWL_FACTS.read(store).select("external_id", "tried_at")
+    return priorities.next_batch(PRIORITIES.read(store), last_tries, tier)
+
+
 def _stage_priorities(store: Store, mentioned: DataFrame | None) -> None:
     """Work all priorities out at first and after an import, and otherwise those of products with news."""
     imports = [store.imports(table) for table in _RANKED_BY]
