@@ -21,13 +21,15 @@ class Rule:
 
     Both are Java regular expressions without capturing groups, and ``secret`` matches no empty
     text. Matches are leftmost and do not overlap. One whose secret has fewer than ``min_length``
-    characters is dropped, but still uses up its text.
+    characters is dropped, but still uses up its text. A span covers the secret alone, or with
+    ``spans_lead`` the whole match.
     """
 
     kind: str
     secret: str
     lead: str = ""
     min_length: int = 1
+    spans_lead: bool = False
 
     @property
     def pattern(self) -> str:
@@ -42,6 +44,7 @@ BASE_RULES = (
         r"[A-Za-z0-9+/_.=-]+",
         lead=r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""",
         min_length=8,
+        spans_lead=True,
     ),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
@@ -103,11 +106,14 @@ def _spans(rule: Rule, number: int) -> Column:
     gaps = F.split(whole_text(), rule.pattern)
     strides = F.zip_with(gaps, matches, lambda gap, match: F.length(F.concat_ws("", gap, match)))
 
-    def span(secret: Column, end: Column) -> Column:
-        return F.struct(end - F.length(secret), F.lit(number), end, F.lit(rule.kind))
+    def width(match: Column, secret: Column) -> Column:
+        return F.when(F.length(secret) >= rule.min_length, F.length(match if rule.spans_lead else secret))
 
-    spans = F.zip_with(secrets, _running_sums(strides), span).cast(_SPANS)
-    return F.filter(spans, lambda found: found["end"] - found["start"] >= rule.min_length)
+    def span(length: Column, end: Column) -> Column:
+        return F.struct(end - length, F.lit(number), end, F.lit(rule.kind))
+
+    spans = F.zip_with(F.zip_with(matches, secrets, width), _running_sums(strides), span).cast(_SPANS)
+    return F.filter(spans, lambda found: found["start"].isNotNull())
 
 
 def _running_sums(values: Column) -> Column:

@@ -55,6 +55,15 @@ def test_odd_rows_match_a_plain_scan(spark, either_join):
     assert sorted(found.columns) == ["_candidates", "doc_id", "secrets", "text"]
 
 
+def test_an_assignment_spans_its_whole_match_but_only_its_value_counts_as_length(spark):
+    expected = {
+        "é Token = 'abcdefgh'": [("assign", 2, 19)],
+        "password=abcdefg": [],
+        f"secret:{HEX}": [("assign", 0, 39), ("hex", 7, 39)],
+    }
+    assert spans_by_text(find_secrets(documents(spark, enumerate(expected)))) == ordered(expected.items())
+
+
 def test_each_format_is_found_through_a_full_index_too(spark):
     made_up = {
         "private_key": ("", "-----BEGIN EC PRIVATE" + " KEY-----", ""),
