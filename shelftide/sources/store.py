@@ -40,6 +40,8 @@ ERASED_USERS = "erased_users"
 
 # An export that is no longer remembered is compared again, and found to hold no news.
 _REMEMBERED_EXPORTS = 100
+# Spark decides on a broadcast by the size of compressed files, and keys take many times that in the driver's memory.
+_MOST_BROADCAST_KEYS = 200_000
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -51,6 +53,7 @@ class _Table(TypedDict, total=False):
     # The folders written since. A changed row takes the place of older ones with its key.
     added: list[str]
     changed: list[str]
+    changed_rows: int
     key: list[str]
     writes: int
     schema: str
@@ -310,7 +313,7 @@ class Store:
             changes = runs.partitioned_scan(self.spark, table["changed"], schema).drop("table", "part")
             versions = union_all([*(scan.withColumn("run", F.lit(0)) for scan in scans), pick(changes)])
             is_alone = not scans and len(table["changed"]) == 1
-            scans = [versions if is_alone else _without_superseded(versions, changes, table["key"])]
+            scans = [versions if is_alone else _without_superseded(versions, changes, table)]
         if not scans:
             return no_rows(self.spark, schema)
         return union_all(scans).selectExpr(*(f"`{column}`" for column in schema.names))
@@ -339,9 +342,13 @@ class Store:
         rows, kind = self._conformed(name, rows), "changed" if key else "added"
         path = self._draft.path(f"table={name}/part=changed") if key else self._new_path(name, kind)
         rows.write.parquet(path)
+        entry = {}
+        if key:
+            earlier = self._table(name).get("changed_rows", 0) if self.folders(name, kind) else 0
+            entry = {"key": [*key], "changed_rows": earlier + self.spark.read.schema(rows.schema).parquet(path).count()}
         with self._lock:
             self._last_written[name] = path
-            self._count_write(name, rows, **{kind: [*self.folders(name, kind), path]}, **{"key": [*key]} if key else {})
+            self._count_write(name, rows, **{kind: [*self.folders(name, kind), path]}, **entry)
 
     def _replace(self, name: str, rows: DataFrame) -> None:
         rows, path = self._conformed(name, rows), self._new_path(name, "whole")
@@ -418,7 +425,10 @@ def _is_one_of(column: str, values: set[Any]) -> Column:
     return F.col(column).isin(*(moment(value) if isinstance(value, datetime) else value for value in values - {None}))
 
 
-def _without_superseded(versions: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+def _without_superseded(versions: DataFrame, changes: DataFrame, table: _Table) -> DataFrame:
+    key = table["key"]
     later = changes.selectExpr(*(f"{column} AS later_{column}" for column in (*key, "run")))
+    if table.get("changed_rows", 0) > _MOST_BROADCAST_KEYS:
+        later = later.hint("merge")
     has_key = " AND ".join(f"{column} = later_{column}" for column in key)
     return versions.join(later, F.expr(f"{has_key} AND run < later_run"), "left_anti")

@@ -88,6 +88,22 @@ def test_few_keys_prune_buckets_and_many_are_joined_without_a_shuffle_of_the_tab
     assert "Bucketed: true" in final_plan(many) and final_plan(many).count("Exchange") == 1
 
 
+def test_changed_keys_are_broadcast_only_while_they_are_few(spark, export, target):
+    store = Store.for_job(spark, export(), target)
+
+    def broadcasts_after(run, keys):
+        store.commit(change={"visits": spark.range(keys).withColumn("visit", F.lit(run))})
+        return "Broadcast" in final_plan(store.read("visits").groupBy("visit").count())
+
+    broadcasts_after(1, 150_000)
+    assert broadcasts_after(2, 10)
+    assert not broadcasts_after(3, 100_000)
+    store.compact("visits")
+    store.commit()
+    assert broadcasts_after(4, 10)
+    assert tuples(store.read("visits").groupBy("visit").count()) == [(1, 50_000), (3, 99_990), (4, 10)]
+
+
 def test_a_report_reads_its_own_days_and_a_new_row_rewrites_one(spark, export, target):
     spark = session(spark, **_PLAIN_PLANS)
     source = export(products=[{"id": 1}], price_histories=[price_change(n, -n, at(-12 * n)) for n in range(1, 181)])
