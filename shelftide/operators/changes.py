@@ -30,7 +30,9 @@ def detect_changes(sightings: DataFrame, states: DataFrame) -> DataFrame:
     A variant's first sighting is compared with its state; without one it is new, not changed.
     Deleted variants are not tracked.
     """
-    timeline = Timeline.of(materialize(sightings.distinct()), VARIANT, CRAWL_ORDER)
+    # A copy repeats the sighting before it, so it takes no shuffle to drop. The task's number lets a crowd be cut.
+    sightings = materialize(sightings.withColumn("_task", F.spark_partition_id()))
+    timeline = Timeline.of(sightings, VARIANT, [*CRAWL_ORDER, "new_price", "new_stock", "_task"])
     lagged = timeline.add(previous_price=last_before("new_price"), previous_stock=last_before("new_stock")).rows
     # Most sightings repeat the one before, and those need not meet their state at all.
     open_cases = lagged.where("NOT (previous_price <=> new_price AND previous_stock <=> new_stock)")
@@ -40,7 +42,7 @@ def detect_changes(sightings: DataFrame, states: DataFrame) -> DataFrame:
         .withColumn("previous_stock", F.coalesce("previous_stock", "stock"))
         .where("is_deleted IS NOT TRUE AND (previous_price != new_price OR previous_stock != new_stock)")
         .withColumnRenamed("fetched_at", "changed_at")
-        .drop("price", "stock", "is_deleted")
+        .drop("price", "stock", "is_deleted", "_task")
     )
 
 

@@ -110,11 +110,12 @@ def variants(docs: DataFrame) -> DataFrame:
 
 def variant_sightings(docs: DataFrame) -> DataFrame:
     """The price and stock of each variant in each document."""
-    return _items(docs, _variant_entries()).select(
+    entries = _items(docs.withColumn("entries", _variant_entries("price", "stockCount")), "entries")
+    return entries.where("item.id != ''").select(
         F.col("id").alias("product_external_id"),
         F.col("item.id").alias("variant_external_id"),
         *CRAWL_ORDER,
-        "item.position",
+        "position",
         F.col("item.price").alias("new_price"),
         F.col("item.stockCount").alias("new_stock"),
     )
@@ -127,8 +128,8 @@ def attribute_uses(docs: DataFrame) -> DataFrame:
     name that counts, since a product's own wording goes before a variant's, and later before earlier.
     """
     own = F.struct(F.lit(None).cast("string").alias("id"), "attributes")
-    of_variants = F.transform(_variant_entries(), lambda entry: F.struct(entry.id, entry.attributes))
-    carriers = _items(docs, F.concat(F.array(own), of_variants)).select(
+    entries = _items(docs.withColumn("entries", F.concat(F.array(own), _variant_entries("attributes"))), "entries")
+    carriers = entries.where("position = 0 OR item.id != ''").select(
         F.col("id").alias("product_external_id"),
         F.col("item.id").alias("variant_external_id"),
         "item.attributes",
@@ -182,23 +183,28 @@ def related_products(docs: DataFrame, stored_products: DataFrame) -> DataFrame:
     return relations(docs).join(sources, "source").join(targets, "target").drop("source", "target")
 
 
-def _items(rows: DataFrame, items: str | Column) -> DataFrame:
+def _items(rows: DataFrame, items: str) -> DataFrame:
     # The inner form of explode makes Spark compute the list a second time, to test it for emptiness.
     return rows.select("*", F.posexplode_outer(items).alias("position", "item")).where("position IS NOT NULL")
 
 
-def _variant_entries() -> Column:
-    """The variants of a document that have an id, with their ``position``. Of a repeated id only the last counts."""
+def _variant_entries(*fields: str) -> Column:
+    """The ``id`` and some fields of a document's variants. Of a repeated id only the last counts; the others are ''."""
 
     def last_of_each_id(by_id: Column) -> Column:
-        return F.filter(by_id, lambda entry, i: (entry.id != "") & ~entry.id.eqNullSafe(F.get(by_id, i + 1).id))
-
-    def in_full(entry: Column) -> Column:
-        return F.get("variants", entry.position).withField("position", entry.position)
-
-    by_id = F.sort_array(F.transform("variants", lambda variant, i: F.struct(variant.id, i.alias("position"))))
-    # Passing the sorted list as a lambda argument sorts it once, however often the filter looks at it.
-    return F.transform(F.transform(F.array(by_id), last_of_each_id)[0], in_full)
+        def placed(entry: Column, i: Column) -> Column:
+            is_repeated = entry.id == F.get(by_id, i + 1).id
+            return F.struct(entry.position, F.when(is_repeated, "").otherwise(entry.id).alias("id"))
+
+        return F.transform(by_id, placed)
+
+    ids = F.col("variants.id")
+    by_id = F.sort_array(F.transform(ids, lambda listed, i: F.struct(listed.alias("id"), i.alias("position"))))
+    # Passing the sorted list as a lambda argument sorts it once, however often it is looked at.
+    unrepeated = F.sort_array(F.transform(F.array(by_id), last_of_each_id)[0])["id"]
+    # Spark interprets lambdas, so only the documents that do repeat an id go through them.
+    counted = F.when(F.size(F.array_distinct(ids)) < F.size(ids), unrepeated).otherwise(ids)
+    return F.arrays_zip(counted.alias("id"), *(F.col(f"variants.{field}").alias(field) for field in fields))
 
 
 def _media(docs: DataFrame, items: str, *fields: str | Column) -> DataFrame:

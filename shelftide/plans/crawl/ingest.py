@@ -202,7 +202,7 @@ def _history_rows(store: Store, changed: DataFrame, variant_ids: DataFrame) -> T
     # Readers order a product's history by time and id, so ids must follow the crawl within one time.
     changed = with_new_ids(changed, 0, ["product_external_id", "changed_at"], ["fetch_id", "position"])
     times = dict.fromkeys(("created_at", "updated_at"), F.col("changed_at"))
-    changed = changed.join(variant_ids, list(changes.VARIANT)).withColumns(times)
+    changed = materialize(changed.join(variant_ids, list(changes.VARIANT)).drop(*changes.VARIANT)).withColumns(times)
 
     def numbered(table: str, rows: DataFrame) -> DataFrame:
         return rows.withColumn("id", F.col("id") + store.highest_id(table))

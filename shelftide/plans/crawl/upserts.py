@@ -80,9 +80,9 @@ def stage_upsert(store: Store, table: str, incoming: DataFrame, stored: DataFram
 
     The ``stored`` rows with those external ids are looked up, unless the caller has them already.
     """
+    # The incoming rows are read more than once. Seeing how few they are, Spark need not shuffle the stored ones.
+    incoming = materialize(incoming) if store.has(table) else incoming
     if stored is None:
-        # Seeing how few the incoming rows are, Spark need not shuffle the stored ones.
-        incoming = materialize(incoming) if store.has(table) else incoming
         stored = store.read(table, tracked=True, among=incoming.select("external_id"))
     touched = upserted_rows(stored, incoming, ["external_id"], store.highest_id(table))
     store.stage(change={table: touched})

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelftide.operators.catalog import live_products
 from shelftide.operators.joins import lookup, union_all
@@ -24,6 +25,8 @@ from shelftide.streaming import chain
 
 _CHAINS = {chain.CRAWL_ALERTS: chain.CRAWL_COOLDOWNS, chain.PERSONAL_ALERTS: chain.PERSONAL_COOLDOWNS}
 _SIDES = ("sent", "received", "erased")
+_DIGEST = ("high", "low")
+_ALERT_IDS = StructType([chain.ALERT_FIELDS[name] for name in ("user_id", "product_id", "recency")])
 
 
 @dataclass(frozen=True)
@@ -37,10 +40,12 @@ class _Handover:
     erased: DataFrame | None = None
 
     def entries(self) -> Iterator[DataFrame]:
-        record = F.unhex(F.md5(F.to_json(F.struct(*self.fields)))).alias("record")
+        # The hash skips a null, so it is told which fields are null. Two salts make a digest of 128 bits.
+        values = [*self.fields, *map(F.isnull, self.fields)]
+        record = [F.xxhash64(F.lit(half), *values).alias(half) for half in _DIGEST]
         for side, rows in zip(_SIDES, (self.sent, self.received, self.erased)):
             if rows is not None:
-                yield rows.select(F.lit(self.stage).alias("stage"), "published_at", record, F.lit(side).alias("side"))
+                yield rows.select(F.lit(self.stage).alias("stage"), "published_at", *record, F.lit(side).alias("side"))
 
 
 def handover_audit(spark: SparkSession, source: str, topic_folder: str | None = None) -> DataFrame:
@@ -73,8 +78,12 @@ def _published(store: Store, topics: Folder, topic: str) -> DataFrame:
     records = no_rows(store.spark, RECORD)
     if topics.names(f"{topic}/_spark_metadata"):
         records = store.spark.read.schema(RECORD).parquet(topics.path(topic))
-    records = records.where(F.col("msg_offset") <= store.highest_id(topic))
-    return decode_messages(records, topic, chain.ALERT_FIELDS) if topic == ALERTS_TOPIC else records
+    return records.where(F.col("msg_offset") <= store.highest_id(topic))
+
+
+def _identified(alerts: DataFrame) -> DataFrame:
+    """Alert records with those fields of their payload that say whose they are, and for which drop."""
+    return decode_messages(alerts, ALERTS_TOPIC, _ALERT_IDS)
 
 
 def _crawler(store: Store) -> _Handover:
@@ -86,7 +95,7 @@ def _crawler(store: Store) -> _Handover:
 def _publisher(store: Store, topic: str, published: DataFrame) -> _Handover:
     queued, erased = store.read(topic), None
     if topic == ALERTS_TOPIC and store.has(ERASED_USERS):
-        queued = store.without_erased(decode_messages(queued, topic, chain.ALERT_FIELDS))
+        queued, published = store.without_erased(_identified(queued)), _identified(published)
         erased = lookup(published, store.read(ERASED_USERS), "user_id", "left_semi")
     fields = "msg_offset", "msg_key", "payload"
     return _Handover(f"{topic} publisher", fields, queued, store.without_erased(published), erased)
@@ -102,7 +111,7 @@ def _analyzer(store: Store, name: str, cooldowns: Cooldowns, published: DataFram
 
 
 def _notifier(store: Store, name: str, published: DataFrame) -> _Handover:
-    alerts, made = store.without_erased(published.where(F.col("consumer") == name)), None
+    alerts, made = store.without_erased(_identified(published.where(F.col("consumer") == name))), None
     if store.has(f"notified_{name}"):
         made = store.read(f"notified_{name}").join(store.read("notifications"), "id")
         made = store.without_erased(made.withColumnRenamed("delivered_at", "published_at"))
@@ -111,7 +120,7 @@ def _notifier(store: Store, name: str, published: DataFrame) -> _Handover:
 
 def _reconciled(entries: DataFrame) -> DataFrame:
     sides = (F.count_if(F.col("side") == side).alias(side) for side in _SIDES)
-    records = entries.groupBy("stage", "published_at", "record").agg(*sides)
+    records = entries.groupBy("stage", "published_at", *_DIGEST).agg(*sides)
     return records.groupBy("stage", F.to_date("published_at").alias("record_date")).agg(
         F.expr("sum(sent) AS sent"),
         F.expr("sum(least(sent, received)) AS passed_on"),

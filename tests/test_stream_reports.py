@@ -16,6 +16,7 @@ from shelftide.streaming.totals import PRICES
 from tests.support.compare import assert_same_records, records, tuples
 from tests.support.exports import at, message, price_change
 from tests.support.failures import stopping_at_commit
+from tests.support.frames import final_plan
 from tests.test_streams import ONE_FOLLOWED_PRODUCT, priced
 
 ANALYZER, NOTIFIER = "crawl_alerts analyzer", "crawl_alerts notifier"
@@ -54,6 +55,14 @@ def test_the_audit_finds_repeated_and_altered_records(spark, export, target):
     assert faults(spark, target) == dict.fromkeys(expected, 1)
 
 
+def test_the_audit_parses_each_alert_once_and_encodes_no_record(spark, export, target):
+    streaming.crawl_to_notification(spark, export(**ONE_FOLLOWED_PRODUCT, crawl_responses=[priced(1, 80)]), target)
+    audit = streaming.handover_audit(spark, target)
+    plan = final_plan(audit)
+    assert plan.count("from_json(") == 1 and "md5(" not in plan
+    assert tuples(audit, "sent", "passed_on") == [(1, 1)] * 5
+
+
 def test_the_audit_tells_the_records_of_an_erased_account_from_lost_ones(spark, export, target):
     streaming.crawl_to_notification(spark, export(**ONE_FOLLOWED_PRODUCT, crawl_responses=[priced(1, 80)]), target)
     maintenance.erasure_sweep_job(spark, export(users=[{"id": 7, "updated_at": at(5), "deleted_at": at(5)}]), target)
