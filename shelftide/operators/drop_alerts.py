@@ -48,13 +48,14 @@ class Inspection:
 
     A product's changes are counted in time order, and an update notes how many it has ``seen``. A
     drop is visible to the updates that have seen it and fewer than ten more, which is an equi-join
-    of ten rows per drop, however many updates and changes the product has.
+    of at most ten rows per drop, however many updates and changes the product has.
     """
 
     #: The updates that see a drop: product_id, at, update_id, seen, and the ``deepest`` discount.
     #: Of a product's updates at one time that see the same, only the first is here: the cooldown silences the others.
     updates: DataFrame
     #: Each drop once per value of ``seen`` that it is visible at, with its ``recency`` (1 is the latest change).
+    #: Values before those of a product's first update, or after those of its last, are left out.
     drops: DataFrame
 
     @classmethod
@@ -91,9 +92,8 @@ class Inspection:
             .join(live_variants(variants, F.lit(True).alias("is_live")), "variant_id", "left")
             .where("is_live OR is_crawled")
             .drop("is_live", "is_crawled")
-            .withColumn("recency", F.explode(F.sequence(F.lit(1), F.lit(rules.CHANGES_INSPECTED))))
-            .withColumn("seen", F.col("seen") + F.col("recency"))
         )
+        drops = _while_visible(drops, counted.where("is_update"))
         depths = drops.groupBy("product_id", "seen").agg(F.max("discount_percent").alias("deepest"))
         finding = lookup(counted.where("is_update"), depths, ["product_id", "seen"], "inner")
         firsts = finding.groupBy("product_id", "at", "seen", "deepest").agg(F.min("id").alias("update_id"))
@@ -143,6 +143,18 @@ def _within_reach(changes: DataFrame, updates: DataFrame, order: Sequence[str])
     return union_all([earlier, placed.where(moment.between(F.col("first"), F.col("last")))]).select(changes.columns)
 
 
+def _while_visible(drops: DataFrame, updates: DataFrame) -> DataFrame:
+    """Repeat each drop for the values of ``seen`` at which it is visible, as far as its product's updates range."""
+    spans = updates.groupBy("product_id").agg(F.min("seen").alias("first"), F.max("seen").alias("last"))
+    recencies = {
+        "first": F.greatest(F.col("first") - F.col("seen"), F.lit(1)),
+        "last": F.least(F.col("last") - F.col("seen"), F.lit(rules.CHANGES_INSPECTED)),
+    }
+    visible = materialize(lookup(drops, spans, "product_id", "inner").withColumns(recencies).where("first <= last"))
+    repeated = visible.select(*drops.columns, F.explode(F.expr("sequence(int(first), int(last))")).alias("recency"))
+    return repeated.withColumn("seen", F.col("seen") + F.col("recency"))
+
+
 def _drop_fields() -> list[Column | str]:
     discount = (-F.col("change_percent")).alias("discount_percent")
     return [F.col("id").alias("history_id"), "variant_id", "previous_price", "new_price", discount]

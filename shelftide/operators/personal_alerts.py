@@ -26,12 +26,18 @@ _FEW_ALERTS = 500
 _TERMS = ("threshold", "armed_at", "removed_at")
 
 
-def personal_alerts(lifetimes: DataFrame, inspection: Inspection, last_firings: DataFrame | None = None) -> DataFrame:
+def personal_alerts(
+    lifetimes: DataFrame,
+    inspection: Inspection,
+    last_firings: DataFrame | None = None,
+    details: DataFrame | None = None,
+) -> DataFrame:
     """One row per update, user it fires for, and drop that reaches the ``threshold`` of the firing alert.
 
     Of a user's alerts in force, the oldest that matches fires. It starts a cooldown for all of the
     user's alerts on that product, present and future. ``last_firings`` (user, product, ``fired_at``)
-    holds the cooldowns that are still running from before these updates.
+    holds the cooldowns that are still running from before these updates. ``details`` has further
+    columns for every ``update_id``, which are added before a product's followers multiply the rows.
     """
     concerned = lookup(lifetimes, inspection.updates.select("product_id").distinct(), "product_id", "left_semi")
     alerts = concerned.selectExpr(
@@ -44,14 +50,18 @@ def personal_alerts(lifetimes: DataFrame, inspection: Inspection, last_firings:
     alerts = materialize(lookup(alerts, customized, PAIR))
     shared, personal = side_by_side(
         alerts.sparkSession,
-        lambda: _under_shared_cooldown(alerts.where("is_custom IS NULL"), inspection),
-        lambda: _under_own_cooldown(alerts.where("is_custom"), inspection),
+        lambda: _under_shared_cooldown(alerts.where("is_custom IS NULL"), inspection, details),
+        lambda: _detailed(_under_own_cooldown(alerts.where("is_custom"), inspection), details),
     )
     return shared.unionByName(personal)
 
 
-def _under_shared_cooldown(alerts: DataFrame, inspection: Inspection) -> DataFrame:
-    fired = inspection.at_least(rules.DEFAULT_THRESHOLD).fired_drops()
+def _detailed(drops: DataFrame, details: DataFrame | None) -> DataFrame:
+    return drops if details is None else lookup(drops, details, "update_id", "inner")
+
+
+def _under_shared_cooldown(alerts: DataFrame, inspection: Inspection, details: DataFrame | None) -> DataFrame:
+    fired = _detailed(inspection.at_least(rules.DEFAULT_THRESHOLD).fired_drops(), details)
     return fan_out(fired, alerts.select(*PAIR, "threshold").distinct(), ["product_id"])
 
 

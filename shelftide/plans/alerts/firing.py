@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from shelftide import rules
 from shelftide.functions.measures import is_true
 from shelftide.operators.drop_alerts import Inspection, cooldown
-from shelftide.operators.joins import lookup
+from shelftide.operators.joins import lookup, union_all
 from shelftide.operators.personal_alerts import personal_alerts
 from shelftide.plans.crawl.ingest import PRICE_SOURCES
 from shelftide.sources.arrivals import clock_table, on_time
+from shelftide.sources.exports import has_own_id
 from shelftide.sources.keyed import KeyedTable
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store, live
@@ -70,7 +71,12 @@ def fire_default_alerts(
 
 
 def fire_personal_alerts(
-    store: Store, cooldowns: Cooldowns, updates: DataFrame, lifetimes: DataFrame, order: Sequence[str] = ("at",)
+    store: Store,
+    cooldowns: Cooldowns,
+    updates: DataFrame,
+    lifetimes: DataFrame,
+    order: Sequence[str] = ("at",),
+    details: DataFrame | None = None,
 ) -> DataFrame:
     """As :func:`fire_default_alerts`, but once per user whose own alert fires, with cooldowns per user and product."""
     inspection, running = _inspect(store, updates, 0.0, order), None
@@ -78,7 +84,7 @@ def fire_personal_alerts(
         first_update = inspection.updates.agg(F.min("at")).scalar()
         running = store.read(cooldowns.name, among=inspection.updates.select("product_id").distinct())
         running = running.where(F.col("fired_at") + cooldown() >= first_update)
-    fired = materialize(personal_alerts(lifetimes, inspection, running))
+    fired = materialize(personal_alerts(lifetimes, inspection, running, details))
     cooldowns.expire(store, updates)
     remember_firings(store, cooldowns, fired)
     return fired
@@ -103,7 +109,10 @@ def _inspect(store: Store, updates: DataFrame, threshold: float, order: Sequence
     products = updates.select("product_id")
     stored = live(store.candidates("price_histories", products))
     if "is_crawled" in order and store.has(PRICE_SOURCES):
-        history = stored.join(store.read(PRICE_SOURCES, among=products.distinct()).drop("product_id"), "id", "left")
+        sources = store.read(PRICE_SOURCES, among=products.distinct()).drop("product_id")
+        # A crawl gives ids of the store's own, so the imported history need not be shuffled by id.
+        own, imported = stored.where(has_own_id()), stored.where(~is_true(has_own_id()))
+        history = union_all([own.join(sources, "id", "left"), imported])
     else:
         history = stored.withColumn("fetch_id", F.lit(None).cast("bigint"))
     variants = store.candidates("variants", stored.selectExpr("variant_id AS id"))

@@ -42,8 +42,8 @@ from shelftide.sources.topics import decode_messages, newly_refused, queued
 from shelftide.streaming.exchange import publisher
 from shelftide.streaming.runner import Feed, Query, Stream, run_queries
 
-# Given a store and new updates, stages the clocks and cooldowns and returns one row per user and drop.
-Fire = Callable[[Store, DataFrame], DataFrame]
+# Given a store, new updates and their names, stages the clocks and cooldowns and returns a named row per user and drop.
+Fire = Callable[[Store, DataFrame, DataFrame], DataFrame]
 
 # The store's subfolder that holds a folder per topic.
 TOPICS = "topics"
@@ -119,7 +119,9 @@ def _after_the_crawler(
 
     def consumed(stream: Stream, topic: str, payload: StructType, is_wanted: str) -> DataFrame:
         records = stream.handed_over(f"{topics}/{topic}", RECORD).where(is_wanted)
-        return counted(decode_messages(records, topic, payload), refused=F.count("reason"))
+        # Each micro-batch is written out, so only refused messages keep their text, as evidence.
+        evidence = {column: F.when(F.isnotnull("reason"), F.col(column)) for column in ("msg_key", "payload")}
+        return counted(decode_messages(records, topic, payload).withColumns(evidence), refused=F.count("reason"))
 
     updates = consumed(analyzer, UPDATES_TOPIC, _UPDATE, "fetch_id IS NOT NULL")
     alerts = consumed(notifier, ALERTS_TOPIC, ALERT_FIELDS, f"consumer = '{chain}'")
@@ -151,24 +153,24 @@ def _stage_alerts(chain: str, fire: Fire, store: Store, messages: DataFrame) ->
     products = products_among(store, documents.select("external_id"))
     documents = documents.join(live_products(products, "external_id", "url"), "external_id")
     order = "true AS is_crawled", "published_at AS at", "fetch_id"
-    fired = fire(store, documents.selectExpr("product_id", *order, "fetch_id AS id"))
     named = documents.selectExpr("fetch_id AS update_id", "fetch_id", "name AS product_name", "url AS product_url")
+    fired = fire(store, documents.selectExpr("product_id", *order, "fetch_id AS id"), named)
     consumer = F.lit(chain).alias("consumer")
-    records = alert_records(fired.join(named, "update_id"), "at", ALERT_FIELDS, "fetch_id", consumer)
+    records = alert_records(fired, "at", ALERT_FIELDS, "fetch_id", consumer)
     refused = f"refused_{chain}_updates"
     store.stage(append={**queued(store, ALERTS_TOPIC, records), refused: newly_refused(store, refused, messages)})
 
 
-def _alert_followers(store: Store, updates: DataFrame) -> DataFrame:
+def _alert_followers(store: Store, updates: DataFrame, named: DataFrame) -> DataFrame:
     fired = fire_default_alerts(store, CRAWL_COOLDOWNS, CRAWL_COOLDOWNS.on_time(store, updates), _DOCUMENT_ORDER)
-    return to_followers(fired, favorites_of(store, fired))
+    return to_followers(materialize(fired.join(named, "update_id")), favorites_of(store, fired))
 
 
-def _alert_users(store: Store, updates: DataFrame) -> DataFrame:
+def _alert_users(store: Store, updates: DataFrame, named: DataFrame) -> DataFrame:
     updates = PERSONAL_COOLDOWNS.on_time(store, updates)
     _move_clock(store, "analyzer", updates)
     lifetimes = alert_lifetimes(store, among=updates.select("product_id").distinct())
-    return fire_personal_alerts(store, PERSONAL_COOLDOWNS, updates, lifetimes, _DOCUMENT_ORDER)
+    return fire_personal_alerts(store, PERSONAL_COOLDOWNS, updates, lifetimes, _DOCUMENT_ORDER, named)
 
 
 def _stage_notifications(chain: str, store: Store, messages: DataFrame) -> None:
