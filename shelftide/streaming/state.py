Give the variant state function one value column instead of four

Symptom: stream_variant_changes spends 187 of its 221 CPU seconds in Python on 0.03 GB of input.
Evidence: Nearly all of it is the stateful step, where PySpark converts every column to pandas anew for each variant before the small state function runs.
Fix: A sighting's four values reach the function as one JSON text. The stored state keeps its schema.
Effect: at 1 GB of input CPU 2206 -> 1626 s, shuffle 0.66 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 111 -> 111 MB; at 6 GB of input CPU 10362 -> 6364 s, shuffle 4.14 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 4.62 GB, longest task 62 -> 30 s, peak JVM execution memory of a task 354 -> 354 MB; with hot keys, at 1 GB of input CPU 1566 -> 1380 s, shuffle 0.65 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 111 -> 111 MB.

@@ -6,6 +6,7 @@ per key, from which the batch operators, which can split a hot key, judge the ro
 """
 
 from collections.abc import Iterator
+from json import loads
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelftide import rules
+from shelftide.functions import json
 from shelftide.functions.times import from_micros, micros
 from shelftide.operators.changes import VARIANT
 from shelftide.session import hot_key_rows
@@ -44,8 +46,13 @@ def previous_sightings(sightings: DataFrame) -> DataFrame:
         for chunk in chunks:
             yield chunk.sort_values(values[:2]).drop_duplicates(key, keep="last")
 
+    def as_state(sighting: str) -> tuple:
+        at, fetch_id, price, stock = loads(sighting).values()
+        # JSON has an infinite price as text.
+        return _NEVER if at is None else at, fetch_id, float(price), stock
+
     def exchange(variant: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        latest = max(sighting for chunk in chunks for sighting in zip(*(chunk[name].tolist() for name in values)))
+        latest = max(as_state(sighting) for chunk in chunks for sighting in chunk["sighting"])
         if state.exists:
             previous = state.get
             state.update(max(previous, latest))
@@ -54,9 +61,11 @@ def previous_sightings(sightings: DataFrame) -> DataFrame:
             state.update(latest)
 
     plain = sightings.select(*key, micros(F.col("fetched_at")), "fetch_id", "new_price", "new_stock")
-    by_variant = plain.toDF(*key, *values).mapInPandas(latest_of_each, schema).groupBy(*key)
+    condensed = plain.toDF(*key, *values).mapInPandas(latest_of_each, schema)
+    # Spark converts each column to pandas anew for every key, which costs far more than the function. So it gets one.
+    by_variant = condensed.select(*key, json.encode(*values).alias("sighting")).groupBy(*key)
     previous = by_variant.applyInPandasWithState(exchange, schema, remembered, "append", GroupStateTimeout.NoTimeout)
-    seen = F.struct(from_micros(F.col("at")).alias("fetched_at"), "fetch_id").alias("seen")
+    seen = F.struct(remembered_time(F.col("at")).alias("fetched_at"), "fetch_id").alias("seen")
     return previous.select(*key, seen, "price", "stock")
 
 

@@ -2,21 +2,24 @@
 
 import logging
 import os
+import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
 from logging.handlers import BufferingHandler
+from math import inf
 from pathlib import Path
 from time import time
 
 import pytest
 
 from shelftide import monitoring, streaming
+from shelftide.operators import normalize
 from shelftide.session import HOT_KEY_ROWS
 from shelftide.sources.arrivals import late_table
-from shelftide.sources.schemas import ALERTS_TOPIC, UPDATES_TOPIC
+from shelftide.sources.schemas import ALERTS_TOPIC, LOGS, UPDATES_TOPIC
 from shelftide.sources.store import Store
-from shelftide.streaming import alerts, changes, closing, messages
+from shelftide.streaming import alerts, changes, closing, messages, state
 from shelftide.streaming.runner import Feed
 from tests.support.compare import assert_matches_sql, records, tuples
 from tests.support.exports import LONG_AGO, at, message, price_change, response
@@ -67,6 +70,28 @@ def test_a_hot_variant_leaves_one_sighting_in_the_state_and_loses_no_change(spar
     assert tuples(state_of(spark, target, changes.VARIANT_CHANGES), "value.groupState.fetch_id") == [(3999,)]
 
 
+def test_the_state_function_gets_one_column_besides_its_key(spark, tmp_path):
+    responses = spark.readStream.schema(LOGS["crawl_responses"]).parquet(str(tmp_path))
+    previous = state.previous_sightings(normalize.variant_sightings(normalize.documents(responses)))
+    [columns] = re.findall(r"WithState exchange\((.*?)\)", previous._jdf.queryExecution().analyzed().toString())
+    assert len(columns.split(", ")) == 3
+
+
+def test_the_state_keeps_odd_sightings_exactly(spark, export, target):
+    def crawl(fetch_id, hour, *prices):
+        variants = ", ".join(f'{{"id": "v{n}", "price": {price}}}' for n, price in enumerate(prices))
+        return response(fetch_id, f'{{"id": "p1", "variants": [{variants}, {{"id": null}}]}}', at(hour))
+
+    # These prices and the missing body are made up for this test. No double holds the id.
+    first = crawl(2**62 + 1, 1, "1e999", 0.1 + 0.2, "null")
+    source = export(crawl_responses=[first, first, response(1, None)])
+    assert tuples(streaming.stream_variant_state(spark, source, target), "fetch_id") == [(2**62 + 1,)] * 3
+    source.add(crawl_responses=[first, crawl(2**62 + 2, 1, 5, 5, 5)])
+    changed = streaming.stream_variant_changes(spark, source, target)
+    assert tuples(changed, "variant_external_id", "previous_price") == [("v0", inf), ("v1", 0.1 + 0.2), ("v2", 0)]
+    assert Store(spark, target).read(changes.LATE_SIGHTINGS).isEmpty()
+
+
 def test_cooldowns_expire_with_the_days_and_a_drop_behind_the_watermark_is_recorded(spark, export, target):
     def alerted(*drops):
         source.add(price_histories=[price_change(n, -50, at(hour), product) for n, hour, product in drops])
