@@ -96,14 +96,15 @@ def ingest(store: Store, responses: DataFrame, commit: bool = True) -> None:
 
 def _refusing_deleted(decoded: DataFrame, products: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The decoded responses with those of soft-deleted products refused too, and all refused ones with their bodies."""
-    deleted = deleted_products(products, "id").withColumn("is_deleted", F.lit(True))
+    deleted = materialize(deleted_products(products, "id").withColumn("is_deleted", F.lit(True)))
     if deleted.isEmpty():
         return decoded, decoded
     reason = F.coalesce("reason", F.when(F.col("is_deleted"), "deleted_product"))
-    judged = lookup(decoded, deleted, "id").withColumn("reason", reason).drop("is_deleted")
+    # Every table of the run is made from these rows, and each would repeat the join.
+    judged = materialize(lookup(decoded, deleted, "id").withColumn("reason", reason).drop("is_deleted"))
     # Seeing how few these are, Spark need not shuffle the bodies.
     unwanted = materialize(judged.where("reason = 'deleted_product'").select("fetch_id", "reason"))
-    return judged, union_all([decoded, lookup(responses, unwanted, "fetch_id", "inner")])
+    return judged, union_all([decoded, materialize(lookup(responses, unwanted, "fetch_id", "inner"))])
 
 
 def _stage_catalog(store: Store, docs: DataFrame, products: DataFrame, variants: DataFrame) -> DataFrame:

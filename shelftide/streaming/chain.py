@@ -35,6 +35,7 @@ from shelftide.plans.alerts.firing import (
 from shelftide.plans.alerts.subscriptions import ALERT_ROUTES, alert_lifetimes, new_requests, stage_requests
 from shelftide.plans.crawl.ingest import ingest
 from shelftide.sources.arrivals import late_table, stage_late
+from shelftide.sources.exports import has_own_id
 from shelftide.sources.schemas import ALERTS_TOPIC, PAYLOADS, RECORD, UPDATES_TOPIC
 from shelftide.sources.scratch import materialize
 from shelftide.sources.store import Store
@@ -185,7 +186,8 @@ def _stage_notifications(chain: str, store: Store, messages: DataFrame) -> None:
 
 
 def _notified(store: Store, chain: str) -> DataFrame:
-    made = store.read(f"notified_{chain}").join(store.read("notifications"), "id")
+    # The chain gives ids of the store's own, so the imported notifications need be neither read nor shuffled.
+    made = store.read(f"notified_{chain}").join(store.read("notifications").where(has_own_id()), "id")
     return made.select("fetch_id", "recency", "user_id", "product_id", "threshold", "message", "delivered_at")
 
 

@@ -11,12 +11,13 @@ from shelftide import streaming
 from shelftide.plans import crawl
 from shelftide.sources.files import Folder
 from shelftide.sources.readers import reader_positions
-from shelftide.sources.schemas import ALERTS_TOPIC, UPDATES_TOPIC
+from shelftide.sources.schemas import ALERTS_TOPIC, OWN_IDS, UPDATES_TOPIC
 from shelftide.sources.store import Store
 from shelftide.streaming.chain import TOPICS
 from shelftide.streaming.runner import Feed
 from tests.support.compare import tuples
-from tests.support.exports import at, request
+from tests.support.exports import at, request, response
+from tests.support.frames import final_plan
 from tests.test_streams import ONE_FOLLOWED_PRODUCT, priced
 
 
@@ -40,6 +41,16 @@ def test_every_query_of_the_chain_may_repeat_its_last_batch_and_leave_stray_file
     assert sent == [("price-drop-7-1", 80.0)] * 2
 
 
+def test_imported_notifications_are_ruled_out_at_their_scan(spark, export, target):
+    # The copy and the missing body are made up for this test.
+    log, imported = [priced(1, 80), priced(1, 80), response(2, None)], {"id": 1, "user_id": 7, "product_id": 1}
+    source = export(**ONE_FOLLOWED_PRODUCT, crawl_responses=log, notifications=[imported])
+    notified = streaming.personal_notification_job(spark, source, target)
+    scans = [line for line in final_plan(notified).splitlines() if "FileScan" in line]
+    assert scans and all(f">= {OWN_IDS.start}" in scan for scan in scans)
+    assert tuples(notified, "fetch_id", "recency", "user_id") == [(1, 1, 7)]
+
+
 def test_a_limit_lets_no_document_of_another_job_overtake_a_request(spark, export, target):
     source = export(**ONE_FOLLOWED_PRODUCT, crawl_responses=[priced(hour, 100) for hour in (1, 2, 3)])
     source.add(api_requests=[request(9, "delete_alert", user_id=7, product_id=1)], crawl_responses=[priced(10, 50)])

@@ -10,6 +10,7 @@ from shelftide.plans.crawl import discovery, fetch_list, ingest, scheduling, ups
 from shelftide.plans.crawl.tracking import RECORDED
 from shelftide.plans.notifications.upkeep import CLEANUPS
 from shelftide.sources.arrivals import late_table
+from shelftide.sources.responses import decode_responses, keep_decoded
 from shelftide.sources.schemas import CRAWLED, LINKS, PRIORITIES_TOPIC, UPDATES_TOPIC
 from shelftide.sources.store import Store
 from tests.support.awkward import awkward_tables
@@ -100,6 +101,20 @@ def test_ingest_records_each_change_announcement_and_refusal_once(ingested):
     assert tuples(store.read(ingest.QUARANTINE), "fetch_id", "reason") == refused
 
 
+def test_no_reader_of_the_responses_repeats_their_join_with_deleted_products(spark, export):
+    # The copy, the missing body and the missing id are made up for this test.
+    gone = response(1, {"id": "p1"})
+    log = [gone, gone, response(2, {"id": "p2"}), response(3, None), response(4, {"id": None})]
+    store = Store(spark, export(products=[{"id": 1, "deleted_at": LONG_AGO}, {"id": 2}], crawl_responses=log))
+    responses = store.read("crawl_responses")
+    decoded = keep_decoded(decode_responses(responses, "product"))
+    judged, evidence = ingest._refusing_deleted(decoded, store.read("products"), responses)
+    assert "Join" not in final_plan(judged) + final_plan(evidence)
+    reasons = [(1, "deleted_product"), (1, "deleted_product"), (2, None), (3, "malformed"), (4, "missing_id")]
+    assert tuples(judged, "fetch_id", "reason") == reasons
+    assert set(tuples(evidence.where("reason = 'deleted_product'"), "body")) == {(gone["body"],)}
+
+
 def test_a_late_document_adds_what_is_new_but_turns_nothing_back(spark, export, target):
     newer = {"id": "p1", "name": "new", "variants": [{"id": "v", "price": 5}]}
     late = {
